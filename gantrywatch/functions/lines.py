@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantrywatch.functions.columns import computed_once
 from gantrywatch.schemas import PASSAGE_FIELDS
 
 WRONG_FIELD_COUNT = "fields"
@@ -19,7 +20,7 @@ def split_lines(lines: DataFrame, fields: Sequence[str] = PASSAGE_FIELDS) -> Dat
     fits = F.array_size(values) == len(fields)
     columns = {field: F.when(fits, F.get(values, index)) for index, field in enumerate(fields)}
     reason = F.when(fits, F.lit(None)).otherwise(WRONG_FIELD_COUNT)
-    split = lines.withColumn("_values", F.split("line", "\t"))
+    split = computed_once(lines, _values=F.split("line", "\t"))
     return split.withColumns({**columns, "reject_reason": reason}).drop("_values")
 
 

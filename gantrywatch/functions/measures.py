@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.text import as_column
+from gantrywatch.functions.columns import as_column
 
 # The speed bands, fastest first, and the lowest speed of each in km/h. Medium is faster than normal.
 SPEED_BANDS = ("high", "medium", "normal", "low")

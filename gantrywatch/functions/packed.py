@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.text import as_column
+from gantrywatch.functions.columns import as_column
 
 
 def count_list(item: Column | str, count: Column | str) -> Column:

@@ -3,10 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """A column, given either itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
+from gantrywatch.functions.columns import as_column
 
 
 def is_present(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.text import as_column
+from gantrywatch.functions.columns import as_column
 
 MINUTE = 60
 QUARTER_HOUR = 15 * MINUTE
@@ -21,6 +21,7 @@ OTHER_DAYS = "other"
 
 _DAY_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
 _CLOCK_PATTERN = r" \d\d:[0-5]\d:[0-5]\d"
+_ZERO_TO_59 = " ".join(f"{number:02}" for number in range(60))
 
 
 def parse_day(text: Column | str) -> Column:
@@ -40,20 +41,17 @@ def day_partition(text: Column | str) -> Column:
     return F.when(parse_day(text).isNotNull(), as_column(text)).otherwise(OTHER_DAYS)
 
 
-def is_valid_time(text: Column | str) -> Column:
-    """Whether the text is exactly ``yyyy-MM-dd HH:mm:ss`` on a real day. Hours up to 99 are allowed."""
-    return as_column(text).rlike(_DAY_PATTERN + _CLOCK_PATTERN + r"\z") & _written_day(text).isNotNull()
-
-
-def epoch_second(valid_time: Column | str) -> Column:
-    """Seconds since 1970 of text that ``is_valid_time``. Hours from 24 roll over into later days."""
-    hours, minutes, seconds = (F.substring(valid_time, start, 2).try_cast("int") for start in (12, 15, 18))
-    return F.unix_date(_written_day(valid_time)).cast("long") * DAY + hours * HOUR + minutes * MINUTE + seconds
-
-
 def parse_time(text: Column | str) -> Column:
-    """Seconds since 1970 if the text is a valid time, else null."""
-    return F.when(is_valid_time(text), epoch_second(text))
+    """Seconds since 1970 of a time written exactly as ``yyyy-MM-dd HH:mm:ss`` on a real day, else null.
+
+    Hours from 24 to 99 roll over into later days. Only those few times are put together field by field.
+    """
+    text = as_column(text)
+    ordinary = (text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (12, 15, 18))
+    rolled_over = day * DAY + hours * HOUR + minutes * MINUTE + seconds
+    return F.when(text.rlike(_DAY_PATTERN + _CLOCK_PATTERN + r"\z"), F.coalesce(ordinary, rolled_over))
 
 
 def start_of(day: datetime.date) -> int:
@@ -107,10 +105,6 @@ def time_text(second: Column | str) -> Column:
     return F.concat(_minute_text(second), F.lit(":"), _two_digits(F.pmod(second, F.lit(MINUTE))))
 
 
-def _written_day(text: Column | str) -> Column:
-    return F.substring(text, 1, 10).try_cast("date")
-
-
 def _day_text(second: Column | str) -> Column:
     return day_of(second).cast("string")
 
@@ -124,5 +118,6 @@ def _minute_text(second: Column | str) -> Column:
     return F.concat(_day_text(second), F.lit(" "), hour, F.lit(":"), minute)
 
 
-def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
+def _two_digits(below_sixty: Column) -> Column:
+    """A lookup in a constant array, which is several times faster than formatting."""
+    return F.get(F.split(F.lit(_ZERO_TO_59), " "), below_sixty.cast("int"))

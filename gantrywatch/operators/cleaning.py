@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions import times
+from gantrywatch.functions.columns import computed_once
 from gantrywatch.functions.lines import accepted, reject_unless, split_lines
 from gantrywatch.functions.measures import parse_speed
 from gantrywatch.functions.text import is_present, null_if_empty, zero_padded
@@ -28,13 +29,13 @@ def type_passages(raw: DataFrame, day: Column | None = None) -> DataFrame:
     ``reject_reason`` names the first required field that is then null. ``day`` replaces the usual
     reading of ``date``.
     """
-    typed = {
-        **{field: null_if_empty(field) for field in PASSAGE_FIELDS},
-        "date": times.parse_day("date") if day is None else day,
-        "action_time": F.timestamp_seconds(times.parse_time("action_time")),
-        "speed": parse_speed("speed"),
-    }
-    return reject_unless(raw.withColumns(typed), **{field: F.col(field).isNotNull() for field in REQUIRED_FIELDS})
+    typed = computed_once(
+        raw.withColumns({field: null_if_empty(field) for field in (*ID_WIDTHS, "car", "road_id")}),
+        date=times.parse_day("date") if day is None else day,
+        action_time=F.timestamp_seconds(times.parse_time("action_time")),
+        speed=parse_speed("speed"),
+    )
+    return reject_unless(typed, **{field: F.col(field).isNotNull() for field in REQUIRED_FIELDS})
 
 
 def normalize_passages(raw: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def quality_report(passages: DataFrame, areas: DataFrame) -> DataFrame:
     distinct_rows = (
         passages.groupBy(*PASSAGE_FIELDS)
         .agg(F.count("*").alias("copies"))
-        .withColumns({"monitor_id": null_if_empty("monitor_id"), "time_ok": times.is_valid_time("action_time")})
+        .withColumns({"monitor_id": null_if_empty("monitor_id"), "time_ok": times.parse_time("action_time").isNotNull()})
     )
 
     def rows_where(fault: Column) -> Column:
@@ -73,7 +74,7 @@ def quality_report(passages: DataFrame, areas: DataFrame) -> DataFrame:
         "row_count": F.sum("copies"),
         "extra_copies": F.sum(F.col("copies") - 1),
         "missing_car": rows_where(~is_present("car")),
-        "bad_time": rows_where(~F.col("time_ok").eqNullSafe(True)),
+        "bad_time": rows_where(~F.col("time_ok")),
         "bad_speed": rows_where(parse_speed("speed").isNull()),
         "misfiled": rows_where(F.col("time_ok") & ~F.col("date").eqNullSafe(F.substring("action_time", 1, 10))),
     }

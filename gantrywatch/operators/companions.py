@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gantrywatch.functions.times import DAY, MINUTE, floor_to
 from gantrywatch.operators.filters import timed
 from gantrywatch.operators.graphs import connected_components
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import broadcast_if_small, materialize
 
 # Checking a candidate pair costs about as much as finding this many meetings.
 _CHECK_COST = 25
@@ -27,7 +27,7 @@ def companion_cars(passages: DataFrame, max_gap: int = 5, min_monitors: int = 3,
     # A passage just after midnight can still meet one of the day before.
     days = F.array_distinct(F.array(floor_to("second", DAY), floor_to(F.col("second") - max_gap, DAY)))
     rows = timed(passages, "car", "monitor_id").select("car", "monitor_id", "second", F.explode(days).alias("day"))
-    crowding = materialize(_crowding(rows))
+    crowding = broadcast_if_small(_crowding(rows))
     sightings = materialize(_distinct_sightings(rows, crowding, min_monitors))
 
     skipped_days = _swamped_days(crowding, min_days - 1)
@@ -40,9 +40,10 @@ def companion_cars(passages: DataFrame, max_gap: int = 5, min_monitors: int = 3,
         .where(F.col("days") >= min_days - len(skipped_days))
     )
 
-    lookups = _rarer_car_first(candidates, sightings).join(sightings, "car")
+    candidates = broadcast_if_small(_rarer_car_first(candidates, sightings))
+    partners = sightings.join(candidates.select(F.col("other").alias("car")), "car", "left_semi")
     shared_days = (
-        _meetings(lookups, sightings, max_gap, "other")
+        _meetings(sightings.join(candidates, "car"), partners, max_gap, "other")
         .groupBy(F.least("car", "other").alias("car_a"), F.greatest("car", "other").alias("car_b"), "day")
         .agg(F.size(F.collect_set("monitor_id")).alias("monitors"))
         .where(F.col("monitors") >= min_monitors)

@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.times import epoch_second, is_valid_time, parse_day
+from gantrywatch.functions.columns import computed_once
+from gantrywatch.functions.times import parse_day, parse_time
 from gantrywatch.schemas import DETAIL_FIELDS
 
 
@@ -43,11 +44,10 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 def timed(passages: DataFrame, *required: str) -> DataFrame:
     """The passages ``having`` the required fields and a valid ``action_time``, which is added as ``second``."""
-    usable = having(passages, *required).where(is_valid_time("action_time"))
-    return usable.withColumn("second", epoch_second("action_time"))
+    parsed = computed_once(having(passages, *required), second=parse_time("action_time"))
+    return parsed.where(F.col("second").isNotNull())
 
 
 def dated(passages: DataFrame, *required: str) -> DataFrame:
     """The passages ``having`` the required fields and a real ``date``, which is added as ``day``."""
-    usable = having(passages, *required).where(parse_day("date").isNotNull())
-    return usable.withColumn("day", F.col("date").try_cast("date"))
+    return computed_once(having(passages, *required), day=parse_day("date")).where(F.col("day").isNotNull())

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import broadcast_if_small, materialize
 
 # How many steps run as one job between two checkpoints.
 _WALK_STEPS = 10
@@ -55,7 +55,7 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     edges = materialize(edges.select("source", "target", "cost", F.lit(1).alias("hops")))
     nodes = edges.select("target").union(origin).distinct()
     stays = nodes.select(F.col("target").alias("source"), "target", F.lit(0).alias("cost"), F.lit(0).alias("hops"))
-    options = materialize(edges.unionByName(stays))
+    options = broadcast_if_small(edges.unionByName(stays))
 
     nothing = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops"))
     reached = origin.select("node", nothing.alias("best"), F.lit(True).alias("improved"))
@@ -72,7 +72,7 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
             return reached.select("node", "best.*")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Each ``node``'s ``score`` in a graph of ``source``, ``target`` and ``weight``.
 
     Scores sum to one, and their errors to at most ``tolerance``. Jumps land evenly, so the scores are
@@ -85,9 +85,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
     # A loop without a share carries each node's earlier iterates through the aggregate.
-    options = materialize(flows.union(nodes.select("node", "node", F.lit(None))))
+    options = broadcast_if_small(flows.union(nodes.select("node", "node", F.lit(None))))
     loop = F.col("share").isNull()
-    guess = options.where(loop).select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("x0"))
+    guess = nodes.withColumn("x0", F.lit(1 / (1 - damping)))
 
     extrapolate, last_error = True, math.inf
     while True:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch.operators.graphs import page_rank, relabelled, shortest_paths
 from gantrywatch.operators.moves import LINK, link_travel_times, links, steps
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import broadcast_if_small, materialize
 
 
 def monitor_importance(passages: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -35,7 +35,7 @@ def feeder_probability(passages: DataFrame, target: str, max_moves: int = 10) ->
 
     # A car that has arrived stays arrived.
     staying = monitors.where(is_target).select("monitor_id", "monitor_id", F.lit(1.0))
-    rates = materialize(leaving.select(*LINK, (F.col("count") / F.col("passages")).alias("rate")).union(staying))
+    rates = broadcast_if_small(leaving.select(*LINK, (F.col("count") / F.col("passages")).alias("rate")).union(staying))
 
     chances = passages.sparkSession.range(1).select(F.lit(target).alias("monitor_id"), F.lit(1.0).alias("probability"))
     for _ in range(max_moves):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import HOUR, day_of, floor_to, hour_key, hour_of
 from gantrywatch.operators.filters import project_detail, timed
-from gantrywatch.operators.ranking import rows_within_quota, tiers_within_quota
-from gantrywatch.scratch import materialize
+from gantrywatch.operators.ranking import broadcast_if_short, rows_within_quota, tiers_within_quota
+from gantrywatch.scratch import broadcast_if_small, materialize
 
 DEFAULT_SAMPLE_SIZE = 50
 DEFAULT_SEED = 42
@@ -35,20 +35,16 @@ def sample_quotas(hourly: DataFrame, size: int = DEFAULT_SAMPLE_SIZE) -> DataFra
 def stratified_sample(passages: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw each hour's quota of different cars, as ``date``, ``date_hour``, ``draw_no`` and ``car``.
 
-    The first pass counts tickets per hour and tier, which fixes the quotas and shows which few tiers hold
-    the winners. The second pass ranks only these, so no hour's cars ever meet in one task.
+    Counting tickets per hour and tier fixes the quotas and shows which few tiers hold the winners. Only
+    these are ranked, so no hour's cars ever meet in one task.
     """
     ticket = F.md5(F.concat_ws("|", F.lit(str(seed)), hour_key("hour_start"), "car"))
-
-    def with_tickets(car_hours: DataFrame) -> DataFrame:
-        return car_hours.withColumn("ticket", ticket).withColumn("tier", F.substring("ticket", 1, _TIER_DIGITS))
-
-    car_hours = _car_hours(passages)
-    tiers = materialize(with_tickets(car_hours.distinct()).groupBy("hour_start", "tier").agg(F.count("*").alias("size")))
+    entrants = materialize(_car_hours(passages).distinct().withColumn("tier", F.substring(ticket, 1, _TIER_DIGITS)))
+    tiers = materialize(entrants.groupBy("hour_start", "tier").agg(F.count("*").alias("size")))
     quotas = _quotas(tiers.groupBy("hour_start").agg(F.sum("size").alias("car_count")), size)
-    winning_tiers = tiers_within_quota(tiers, quotas, ["hour_start"])
-    contenders = with_tickets(car_hours).join(winning_tiers, ["hour_start", "tier"]).distinct()
-    return rows_within_quota(contenders, ["hour_start"], ["ticket", "car"]).select(
+    winning_tiers = broadcast_if_short(tiers_within_quota(tiers, quotas, ["hour_start"]), size)
+    contenders = entrants.join(winning_tiers, ["hour_start", "tier"])
+    return rows_within_quota(contenders, ["hour_start"], [ticket, "car"]).select(
         day_of("hour_start").cast("string").alias("date"),
         hour_key("hour_start").alias("date_hour"),
         F.col("place").alias("draw_no"),
@@ -61,7 +57,7 @@ def sampled_details(passages: DataFrame, sample: DataFrame) -> DataFrame:
     drawn = sample.groupBy("car").agg(
         F.count("*").cast("int").alias("times_drawn"), F.min("date_hour").alias("first_drawn")
     )
-    return project_detail(timed(passages).join(drawn, "car"), "car", "times_drawn", "first_drawn")
+    return project_detail(timed(passages.join(broadcast_if_small(drawn), "car")), "car", "times_drawn", "first_drawn")
 
 
 def _car_hours(passages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from gantrywatch.operators.ranking import rows_within_quota, tiers_within_quota
 from gantrywatch.operators.tasks import task_requests
 from gantrywatch.operators.timeline import Timeline, car_timeline, upcoming
 from gantrywatch.schemas import PASSAGE_FIELDS
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import broadcast_if_small, materialize
 
 RANGE = ["start_date", "end_date"]
 
@@ -58,26 +58,27 @@ def all_tasks_route_counts(passages: DataFrame, tasks: DataFrame) -> DataFrame:
     first, last, longest = requests.agg(F.min("start_date"), F.max("end_date"), F.max(F.array_size("route"))).first()
     steps = requests.select("*", F.posexplode("route").alias("n", "monitor_id")).withColumn("step", F.col("n") + 1)
     steps = steps.withColumn("prefix", F.slice("route", 1, F.col("step")))
+    asked = broadcast_if_small(steps.select("prefix", *RANGE).distinct())
 
     kept = filter_date_range(passages, first, last)
     reach = max(longest or 0, 2) - 1
     timeline = _with_filing_order(car_timeline(kept, "date").unfolded_for_runs(reach + 1), reach)
 
-    plain = _wanted_prefixes(timeline.rows().where(~F.col("tangled")), steps)
+    plain = _wanted_prefixes(timeline.rows().where(~F.col("tangled")), asked)
     spans = plain.groupBy("prefix", "date", F.get("dates", F.col("step") - 1).alias("last_date"))
     plain_counts = (
         spans.agg(F.sum("copies").alias("copies"))
-        .join(steps.select("prefix", *RANGE).distinct(), "prefix")
+        .join(asked, "prefix")
         .where(_in_range("date") & _in_range("last_date"))
     )
 
-    memberships = materialize(dates_in_ranges(kept, requests))
+    memberships = broadcast_if_small(dates_in_ranges(kept, requests))
     per_range = (
         timeline.transform(lambda rows: rows.where("near_misfiled").drop("run", "dates").join(memberships, "date"))
         .regrouped(RANGE, ["position"])
         .look(lambda window: {"run": upcoming("monitor_id", window, reach)}, ahead=reach)
     )
-    tangled_counts = _wanted_prefixes(per_range.rows().where("tangled"), steps)
+    tangled_counts = _wanted_prefixes(per_range.rows().where("tangled"), asked)
 
     key = [*RANGE, "prefix"]
     both = plain_counts.select(*key, "copies").unionByName(tangled_counts.select(*key, "copies"))
@@ -133,12 +134,12 @@ def _with_filing_order(timeline: Timeline, reach: int) -> Timeline:
     )
 
 
-def _wanted_prefixes(starts: DataFrame, steps: DataFrame) -> DataFrame:
+def _wanted_prefixes(starts: DataFrame, asked: DataFrame) -> DataFrame:
     """One row per start and ``prefix`` of its run that some task asks for.
 
     A run is only cut into as many prefixes as the longest route with the same first two monitors has.
     """
-    depths = steps.groupBy(F.slice("route", 1, 2).alias("opening")).agg(F.max("step").alias("depth"))
+    depths = asked.groupBy(F.slice("prefix", 1, 2).alias("opening")).agg(F.max(F.size("prefix")).alias("depth"))
     opened = starts.join(depths, F.slice("run", 1, 2) == F.col("opening"), "left")
     cut = opened.withColumn("step", F.explode(F.sequence(F.lit(1), F.coalesce("depth", F.lit(1)))))
-    return cut.withColumn("prefix", F.slice("run", 1, F.col("step"))).join(steps.select("prefix"), "prefix", "left_semi")
+    return cut.withColumn("prefix", F.slice("run", 1, F.col("step"))).join(asked, "prefix", "left_semi")

@@ -68,12 +68,12 @@ class Timeline:
         """
         single = {"copies": F.lit(1).cast("long"), "slice": F.lit(0).cast("long")}
         if not slice_lengths:
-            return cls(rows.withColumns(single), None, ("car",), tuple(order))
+            return cls(rows.repartition("car").withColumns(single), None, ("car",), tuple(order))
         is_heavy = F.col("car").isin(list(slice_lengths))
         length = F.create_map(*(F.lit(item) for entry in slice_lengths.items() for item in entry))[F.col("car")]
         folded = rows.where(is_heavy).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         heavy = folded.withColumn("slice", F.coalesce(F.floor(F.col("second") / length), F.lit(0)))
-        return cls(rows.where(~is_heavy).withColumns(single), heavy, ("car",), tuple(order))
+        return cls(rows.where(~is_heavy).repartition("car").withColumns(single), heavy, ("car",), tuple(order))
 
     def rows(self) -> DataFrame:
         """Both parts as one DataFrame."""

@@ -55,8 +55,7 @@ def frequent_routes(
 ) -> DataFrame:
     """The sequences of ``shortest`` to ``longest`` consecutive stops that at least ``min_cars`` cars drove."""
     onward = F.when(~F.col("starts_trip"), F.col("monitor_id"))
-    stops = _marked(passages, gap).where(_is_new_stop())
-    following = stops.look(
+    following = _stops(passages, gap).look(
         lambda window: {f"stop_{step}": F.lead(onward, step).over(window) for step in range(1, longest)},
         ahead=longest - 1,
     )
@@ -77,7 +76,7 @@ def frequent_routes(
 
 def commuter_routes(passages: DataFrame, min_days: int = 3, gap: int = TRIP_GAP) -> DataFrame:
     """Each car's usual route in the morning and the evening peak, if it drove it on ``min_days`` days."""
-    trips = assemble(_numbered(_marked(passages, gap).where(_is_new_stop())), ["trip_no"])
+    trips = assemble(_numbered(_stops(passages, gap)), ["trip_no"])
     peak = F.coalesce(*(F.when(hour_of("start").between(*hours), name) for name, hours in PEAK_HOURS.items()))
     routes = (
         trips.where((F.col("passage_count") > 1) & peak.isNotNull())
@@ -98,6 +97,11 @@ def _marked(passages: DataFrame, gap: int) -> Timeline:
     return timeline.transform(lambda rows: rows.withColumn("starts_trip", starts_trip))
 
 
+def _stops(passages: DataFrame, gap: int) -> Timeline:
+    firsts = _marked(passages, gap).where(_is_new_stop())
+    return firsts.transform(lambda rows: rows.withColumn("copies", F.lit(1).cast("long")))
+
+
 def _numbered(marked: Timeline) -> Timeline:
     return marked.running_sum("trip_no", F.col("starts_trip").cast("long"))
 

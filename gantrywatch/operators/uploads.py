@@ -21,13 +21,3 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     correctable = [field for field in PASSAGE_FIELDS if field not in IDENTITY]
     last = lines.groupBy(*IDENTITY).agg(F.max(F.struct("file_name", "position", *correctable)).alias("last"))
     return last.select(*IDENTITY, "last.*").select(*PASSAGE_FIELDS)
-
-
-def superseded(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """The stored rows for which ``versions`` has a replacement."""
-    return stored.join(versions, list(IDENTITY), "left_semi")
-
-
-def apply_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """``stored`` with each of ``versions`` in place of all rows of its identity, or added if there are none."""
-    return stored.join(versions, list(IDENTITY), "left_anti").unionByName(versions).select(*stored.columns)

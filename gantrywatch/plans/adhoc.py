@@ -24,12 +24,12 @@ SQL_FUNCTIONS = {
     ),
 }
 
-# The entries of a count list, for use with inline(); a bare id counts once.
+# A table function with one row per entry of a count list; a bare id counts once.
 COUNT_ENTRIES_FUNCTION = r"""
-count_entries(list STRING) RETURNS ARRAY<STRUCT<id: STRING, n: BIGINT>> RETURN transform(
-    filter(split(list, '\\|'), piece -> piece RLIKE '\\A[^=]+(=\\d{1,18})?\\z'),
-    piece -> named_struct('id', split_part(piece, '=', 1), 'n', coalesce(try_cast(split_part(piece, '=', 2) AS BIGINT), 1))
-)
+count_entries(list STRING) RETURNS TABLE (id STRING, n BIGINT) RETURN
+SELECT split_part(piece, '=', 1), coalesce(try_cast(split_part(piece, '=', 2) AS BIGINT), 1)
+FROM explode(split(list, '[|]')) AS pieces(piece)
+WHERE piece RLIKE r'\A[^=]+(=\d{1,18})?\z'
 """
 
 

@@ -66,7 +66,7 @@ def car_sample(warehouse: Warehouse, task: Task) -> Results:
         "random_extract_car": sample,
         "random_extract_car_detail_info": details,
         "car_track": tracks.sampled_tracks(details),
-        PRESENCE_INDEX: presence.presence_entries(details),
+        PRESENCE_INDEX: presence.presence_index(details),
     }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gantrywatch import schemas
 from gantrywatch.functions.lines import passages_of
 from gantrywatch.operators.health import passages_per_monitor
-from gantrywatch.operators.presence import presence_entries
+from gantrywatch.operators.presence import presence_index
 from gantrywatch.parallel import run_together
 from gantrywatch.plans.analyses import ANALYSES, Results
 from gantrywatch.plans.maintenance import upsert_presence_index
@@ -158,7 +158,7 @@ def presence_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     index = upsert_presence_index(path, warehouse.table(schemas.PRESENCE_INDEX))
     try:
         task = first_task(warehouse.tasks(), "car_sample")
-        return upsert_presence_index(path, _stamped(presence_entries(warehouse.passages(task.days())), task))
+        return upsert_presence_index(path, _stamped(presence_index(warehouse.passages(task.days())), task))
     except TaskError as error:
         logger.warning("%s", error)
         return index

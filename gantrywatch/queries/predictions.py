@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gantrywatch.models import faults, forecast, journeys, rhythms, usage
 from gantrywatch.queries import REPORT_DAYS
 from gantrywatch.schemas import CAR_LABELS
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import broadcast_if_small, materialize
 from gantrywatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -20,14 +20,14 @@ HELD_OUT_DAY = datetime.date.fromisoformat(REPORT_DAYS[1])
 def next_monitor_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and the true next monitor of every move from the held-out day on."""
     training, held_out = _split_journeys(spark, folder)
-    model = materialize(journeys.fit_successors(training))
+    model = broadcast_if_small(journeys.fit_successors(training))
     return _reported("Next monitor", journeys.predict_successors(model, held_out), journeys.successor_accuracy)
 
 
 def travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and the true duration of every move from the held-out day on."""
     training, held_out = _split_journeys(spark, folder)
-    model = materialize(journeys.fit_durations(training))
+    model = broadcast_if_small(journeys.fit_durations(training))
     return _reported("Travel time", journeys.predict_durations(model, held_out), journeys.duration_error)
 
 

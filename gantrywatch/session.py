@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs leave a checkpoint per pass; let Spark drop those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sketches and lists for a few thousand monitors or roads fit in memory; Spark would sort from 128 on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Iterative and streaming jobs run the same stages over and over; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -73,7 +73,7 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` into their partitions; ``combine`` folds old and new rows into one per key."""
         if partitions := self.partitions_of(changes):
-            self.rewrite(partitions, lambda stored: combine(stored.unionByName(changes)))
+            self.rewrite(partitions, lambda stored: combine(stored.select(*changes.columns).union(changes)))
 
     @property
     def _staging(self) -> str:

@@ -80,7 +80,6 @@ class AreaTopRoads(LiveJob):
         changes = counts.select(
             F.col("window.start").alias("window_start"),
             "area_name",
-            F.lit(None).cast("int").alias("place"),
             "road_id",
             F.col("count").alias("car_count"),
             floor_to(F.unix_seconds("window.start"), HOUR).alias("hour"),

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gantrywatch.functions.columns import computed_once
 from gantrywatch.functions.lines import reject_unless, split_lines
 from gantrywatch.functions.text import is_present
 from gantrywatch.functions.times import parse_time
@@ -51,7 +52,7 @@ def check_fields(messages: DataFrame, *required: str) -> DataFrame:
 
 def check_time(messages: DataFrame, *required: str) -> DataFrame:
     """``check_fields`` that also needs a valid ``action_time``, and adds it as ``second`` and ``passed_at``."""
-    parsed = check_fields(messages, *required).withColumn("second", parse_time("action_time"))
+    parsed = computed_once(check_fields(messages, *required), second=parse_time("action_time"))
     checked = reject_unless(parsed, action_time=F.col("second").isNotNull())
     return checked.withColumn("passed_at", F.timestamp_seconds("second"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch.functions.lines import accepted, split_lines
 from gantrywatch.operators.cleaning import type_passages
-from gantrywatch.operators.presence import BUCKET, merge_by_time, presence_entries
+from gantrywatch.operators.presence import BUCKET, merge_by_time, presence_index
 from gantrywatch.plans.loading import TYPED_SCHEMA
 from gantrywatch.schemas import PASSAGE_FIELDS
 from gantrywatch.sources.partitioned import PartitionedTable
@@ -69,9 +69,8 @@ class PresenceIndex(LiveJob):
 
     def writers(self, feed: DataFrame) -> Writers:
         checked = check_time(feed, "car", "monitor_id")
-        hour = F.replace(F.substring("range_time", 1, len("yyyy-MM-dd HH")), F.lit(" "), F.lit("_"))
-        entries = presence_entries(accepted(checked)).withColumn("date_hour", hour)
-        return {"index": each_batch(entries, self._merge, reads=2), "quarantine": self._quarantine(checked)}
+        passages = accepted(checked).select("monitor_id", "car", "action_time")
+        return {"index": each_batch(passages, self._merge, reads=2), "quarantine": self._quarantine(checked)}
 
     def result(self) -> DataFrame:
         return self._index.read().drop("date_hour")
@@ -81,8 +80,9 @@ class PresenceIndex(LiveJob):
         schema = "monitor_id string, range_time string, cars string, visits bigint, date_hour string"
         return self._table("index", schema, "date_hour")
 
-    def _merge(self, entries: DataFrame, batch_id: int) -> None:
-        buckets = entries.withColumn("visits", F.lit(1))
+    def _merge(self, passages: DataFrame, batch_id: int) -> None:
+        hour = F.replace(F.substring("range_time", 1, len("yyyy-MM-dd HH")), F.lit(" "), F.lit("_"))
+        buckets = presence_index(passages).withColumn("date_hour", hour)
         self._index.upsert(buckets, lambda rows: merge_by_time(rows, [*BUCKET, "date_hour"]))
 
 

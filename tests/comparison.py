@@ -26,8 +26,8 @@ def to_arrow(rows: DataFrame) -> pa.Table:
     return table.cast(pa.schema(fields))
 
 
-def assert_matches_sql(rows: DataFrame, statement: str, folder: str | Path) -> None:
-    """The same column names, types and rows, in any order; doubles to nine decimals."""
+def assert_matches_sql(rows: DataFrame, statement: str, folder: str | Path) -> int:
+    """The same column names, types and rows, in any order, doubles to nine decimals. Returns the row count."""
     with connect(folder) as connection:
         connection.register("actual", to_arrow(rows))
         connection.sql(f"CREATE TABLE expected AS {statement}")
@@ -42,3 +42,12 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str | Path) -> N
             for one, other in (("actual", "expected"), ("expected", "actual"))
         )
         assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
+        return len(connection.table("expected"))
+
+
+def fetch(folder: str | Path, statement: str, **results: DataFrame) -> list[tuple]:
+    """Run SQL over the folder's tables and the named ``results``."""
+    with connect(folder) as connection:
+        for name, rows in results.items():
+            connection.register(name, to_arrow(rows))
+        return connection.sql(statement).fetchall()
