@@ -90,18 +90,7 @@ def collapse_double_reads(passages: DataFrame, max_gap: int = 5) -> DataFrame:
     reads = car_timeline(passages, "camera_id", "speed").regrouped(["monitor_id"], ["second", "camera_id", "speed"])
     continues = F.col("second") - F.col("prev_second") <= max_gap
     visits = reads.with_previous("second").running_max("visit", F.when(continues, None).otherwise(F.col("second")))
-    return (
-        visits.rows()
-        .groupBy("car", "monitor_id", "visit", null_if_empty("camera_id").alias("camera_id"))
-        .agg(F.max("second").alias("second"), F.sum("copies").alias("reads"), F.max(parse_speed("speed")).alias("speed"))
-        .groupBy("car", "monitor_id", F.timestamp_seconds("visit").alias("first_time"))
-        .agg(
-            F.timestamp_seconds(F.max("second")).alias("last_time"),
-            F.sum("reads").alias("read_count"),
-            F.count("camera_id").alias("camera_count"),
-            F.max("speed").alias("top_speed"),
-        )
-    )
+    return visits.summarize(_visit_summaries)
 
 
 def feed_lateness(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -121,3 +110,15 @@ def feed_lateness(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS) ->
         F.max(delay).alias("max_delay"),
     )
     return summary.select("monitor_id", "messages", "early", "late", "p50_delay", "p99_delay", "max_delay")
+
+
+def _visit_summaries(reads: DataFrame) -> DataFrame:
+    cameras = reads.groupBy("car", "monitor_id", "visit", null_if_empty("camera_id").alias("camera_id")).agg(
+        F.max("second").alias("second"), F.sum("copies").alias("reads"), F.max(parse_speed("speed")).alias("speed")
+    )
+    return cameras.groupBy("car", "monitor_id", F.timestamp_seconds("visit").alias("first_time")).agg(
+        F.timestamp_seconds(F.max("second")).alias("last_time"),
+        F.sum("reads").alias("read_count"),
+        F.count("camera_id").alias("camera_count"),
+        F.max("speed").alias("top_speed"),
+    )

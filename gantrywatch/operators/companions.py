@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gantrywatch.functions.times import DAY, MINUTE, floor_to
 from gantrywatch.operators.filters import timed
 from gantrywatch.operators.graphs import connected_components
-from gantrywatch.scratch import broadcast_if_small, materialize
+from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.scratch import materialize
 
 # Checking a candidate pair costs about as much as finding this many meetings.
 _CHECK_COST = 25

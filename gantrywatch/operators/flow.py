@@ -88,11 +88,11 @@ def new_and_returning_cars(passages: DataFrame) -> DataFrame:
     )
 
 
-def daily_flow(passages: DataFrame, late: DataFrame) -> DataFrame:
-    """Distinct sightings and cars per filing date and monitor, and how many sightings only ``late`` has."""
-    both = passages.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+def daily_flow(passages: DataFrame) -> DataFrame:
+    """Distinct sightings and cars per filing date and monitor, and the sightings that only ``late`` rows have."""
     sighting = (null_if_empty(field).alias(field) for field in ("camera_id", "car", "action_time"))
-    sightings = having(both, "date", "monitor_id").groupBy("date", "monitor_id", *sighting).agg(F.every("late").alias("late"))
+    copies = having(passages, "date", "monitor_id").groupBy("date", "monitor_id", *sighting)
+    sightings = copies.agg(F.every("late").alias("late"))
     return sightings.groupBy("date", "monitor_id").agg(
         F.count("*").alias("sightings"),
         F.count_distinct("car").alias("cars"),

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.scratch import broadcast_if_small, materialize
+from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.scratch import materialize
 
 # How many steps run as one job between two checkpoints.
 _WALK_STEPS = 10

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.graphs import page_rank, relabelled, shortest_paths
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.moves import LINK, link_travel_times, links, steps
-from gantrywatch.scratch import broadcast_if_small, materialize
+from gantrywatch.scratch import materialize
 
 
 def monitor_importance(passages: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import HOUR, day_of, floor_to, hour_key, hour_of
 from gantrywatch.operators.filters import project_detail, timed
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.ranking import broadcast_if_short, rows_within_quota, tiers_within_quota
-from gantrywatch.scratch import broadcast_if_small, materialize
+from gantrywatch.scratch import materialize
 
 DEFAULT_SAMPLE_SIZE = 50
 DEFAULT_SEED = 42

@@ -4,16 +4,17 @@ Many tasks ask about the same days. Passages are therefore summarized once, by d
 are combined per distinct range of days. Tasks join in last, so their number never multiplies passages.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.filters import filter_date_range
 from gantrywatch.operators.health import registered_only
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.ranking import rows_within_quota, tiers_within_quota
 from gantrywatch.operators.tasks import task_requests
 from gantrywatch.operators.timeline import Timeline, car_timeline, upcoming
 from gantrywatch.schemas import PASSAGE_FIELDS
-from gantrywatch.scratch import broadcast_if_small, materialize
+from gantrywatch.scratch import materialize
 
 RANGE = ["start_date", "end_date"]
 
@@ -74,7 +75,7 @@ def all_tasks_route_counts(passages: DataFrame, tasks: DataFrame) -> DataFrame:
 
     memberships = broadcast_if_small(dates_in_ranges(kept, requests))
     per_range = (
-        timeline.transform(lambda rows: rows.where("near_misfiled").drop("run", "dates").join(memberships, "date"))
+        timeline.transform(lambda rows: rows.where("near_kink").drop("run", "dates").join(memberships, "date"))
         .regrouped(RANGE, ["position"])
         .look(lambda window: {"run": upcoming("monitor_id", window, reach)}, ahead=reach)
     )
@@ -111,27 +112,28 @@ def _in_range(date: str) -> Column:
 def _with_filing_order(timeline: Timeline, reach: int) -> Timeline:
     """Add each row's ``position``, the ``run`` and ``dates`` that start there, and how close disorder is.
 
-    A row is misfiled if an earlier row has a later date or a later row an earlier one. ``tangled`` rows have
-    one within ``reach`` ahead. Whatever range is kept, their next ``reach`` rows are all ``near_misfiled``.
+    A row is misfiled if an earlier row has a later date or a later row an earlier one. Rows that a range
+    drops from between kept ones are always misfiled, and they begin and end at a ``kink``, a misfiled row
+    next to another date. ``tangled`` rows have a kink within ``reach`` ahead. Whatever range is kept, their
+    next ``reach`` rows are all ``near_kink``.
     """
     date = F.col("date")
     misfiled = (date < F.col("latest_before")) | (date > F.col("earliest_after"))
+
+    def kink(window: WindowSpec) -> dict[str, Column]:
+        return {"kink": misfiled & ((date != F.lag(date).over(window)) | (date != F.lead(date).over(window)))}
+
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "run": upcoming("monitor_id", window, reach),
+            "dates": upcoming("date", window, reach),
+            "tangled": F.bool_or("kink").over(window.rowsBetween(1, reach)).eqNullSafe(True),
+            "near_kink": F.bool_or("kink").over(window.rowsBetween(-reach, reach)),
+        }
+
     bounded = timeline.remaining_min("earliest_after", date).running_max("latest_before", date)
-    return (
-        bounded.running_sum("position", F.lit(1))
-        .settled()
-        .transform(lambda rows: rows.withColumn("misfiled", misfiled))
-        .look(
-            lambda window: {
-                "run": upcoming("monitor_id", window, reach),
-                "dates": upcoming("date", window, reach),
-                "tangled": F.coalesce(F.bool_or("misfiled").over(window.rowsBetween(1, reach)), F.lit(False)),
-                "near_misfiled": F.bool_or("misfiled").over(window.rowsBetween(-reach, reach)),
-            },
-            behind=reach,
-            ahead=reach,
-        )
-    )
+    marked = bounded.running_sum("position", F.lit(1)).settled().look(kink, behind=1, ahead=1)
+    return marked.look(surroundings, behind=reach, ahead=reach)
 
 
 def _wanted_prefixes(starts: DataFrame, asked: DataFrame) -> DataFrame:

@@ -73,12 +73,17 @@ class Timeline:
         length = F.create_map(*(F.lit(item) for entry in slice_lengths.items() for item in entry))[F.col("car")]
         folded = rows.where(is_heavy).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         heavy = folded.withColumn("slice", F.coalesce(F.floor(F.col("second") / length), F.lit(0)))
-        return cls(rows.where(~is_heavy).repartition("car").withColumns(single), heavy, ("car",), tuple(order))
+        light = rows.where(~is_heavy).repartition("car").withColumns(single)
+        return cls(light, materialize(heavy), ("car",), tuple(order))
 
     def rows(self) -> DataFrame:
         """Both parts as one DataFrame."""
         return (self.light if self.heavy is None else self.light.unionByName(self.heavy)).drop("slice")
 
+    def summarize(self, per_car: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of an aggregate whose keys include ``car``. The light part needs no shuffle for it."""
+        return self.transform(per_car).rows()
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Apply a filter, projection or join that keeps the key, order, ``slice`` and ``copies`` columns."""
         return replace(self, light=change(self.light), heavy=None if self.heavy is None else change(self.heavy))

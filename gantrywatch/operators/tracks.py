@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.filters import filter_monitors, timed
+from gantrywatch.operators.joins import summarize_only
 from gantrywatch.operators.timeline import Timeline, car_timeline
 
 
@@ -57,9 +58,9 @@ def assemble(timeline: Timeline, by: Sequence[str] = (), separator: str = ",") -
     return light.unionByName(heavy)
 
 
-def car_tracks(passages: DataFrame, separator: str = "->", cars: DataFrame | None = None) -> DataFrame:
-    """The whole ``track`` and ``passage_count`` of every car, or of those in ``cars``. Repeats stay."""
-    return assemble(_timeline_of(passages, cars), separator=separator).select("car", "passage_count", "track")
+def car_tracks(passages: DataFrame, separator: str = "->") -> DataFrame:
+    """The whole ``track`` and ``passage_count`` of every car. Repeated rows and monitors stay."""
+    return assemble(car_timeline(passages), separator=separator).select("car", "passage_count", "track")
 
 
 def timed_tracks(passages: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def cohort_passages(passages: DataFrame, monitor_id: str) -> DataFrame:
 
 def cohort_tracks(passages: DataFrame, monitor_id: str, separator: str = "->") -> DataFrame:
     """The whole tracks of the cars that passed one monitor."""
-    return car_tracks(passages, separator, cars_at_monitor(passages, monitor_id))
+    return summarize_only(passages, cars_at_monitor(passages, monitor_id), lambda rows: car_tracks(rows, separator))
 
 
 def passage_gaps(passages: DataFrame) -> DataFrame:
@@ -111,8 +112,3 @@ def passage_gaps(passages: DataFrame) -> DataFrame:
             F.when(is_repeat, 0).otherwise(F.col("second") - F.col("prev_second")).alias("gap_seconds"),
         )
     )
-
-
-def _timeline_of(passages: DataFrame, cars: DataFrame | None) -> Timeline:
-    timeline = car_timeline(passages)
-    return timeline if cars is None else timeline.transform(lambda rows: rows.join(cars, "car", "left_semi"))

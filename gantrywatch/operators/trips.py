@@ -32,14 +32,10 @@ def car_trips(passages: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
 def origin_destination_matrix(passages: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
     """Trips that pass two or more monitors, counted by first monitor, last monitor and hour of departure."""
     stop = F.struct("second", "monitor_id")
-    trips = (
-        _numbered(_marked(passages, gap))
-        .rows()
-        .groupBy("car", "trip_no")
-        .agg(F.min(stop).alias("first"), F.max(stop).alias("last"), F.count_if(_is_new_stop()).alias("stops"))
-        .where(F.col("stops") > 1)
-    )
-    return trips.groupBy(
+    ends = F.min(stop).alias("first"), F.max(stop).alias("last"), F.count_if(_is_new_stop()).alias("stops")
+    trips = _numbered(_marked(passages, gap)).summarize(lambda rows: rows.groupBy("car", "trip_no").agg(*ends))
+    journeys = trips.where(F.col("stops") > 1)
+    return journeys.groupBy(
         F.col("first.monitor_id").alias("origin"),
         F.col("last.monitor_id").alias("destination"),
         hour_of("first.second").alias("hour"),

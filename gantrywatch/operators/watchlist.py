@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.filters import having, timed
+from gantrywatch.operators.joins import summarize_only
 from gantrywatch.operators.timeline import Timeline, heavy_plates
 
 
@@ -14,20 +15,8 @@ def watchlist_hits(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def watchlist_history(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """For every watched plate, seen or not: how often and at how many monitors it was seen, when, and where last."""
-    seen = (
-        timed(watchlist_hits(passages, watchlist), "monitor_id")
-        .groupBy("car", "monitor_id")
-        .agg(F.count("*").alias("sightings"), F.min("second").alias("first"), F.max("second").alias("last"))
-        .groupBy("car")
-        .agg(
-            F.sum("sightings").alias("sightings"),
-            F.count("*").alias("monitors"),
-            F.timestamp_seconds(F.min("first")).alias("first_time"),
-            F.timestamp_seconds(F.max("last")).alias("last_time"),
-            F.max(F.struct("last", "monitor_id"))["monitor_id"].alias("last_monitor_id"),
-        )
-    )
     watched = having(watchlist, "car").select("car").distinct()
+    seen = summarize_only(passages, watched, _history)
     return watched.join(seen, "car", "left").fillna(0, ["sightings", "monitors"])
 
 
@@ -51,3 +40,19 @@ def hits_under_edits(messages: DataFrame, watchlist: DataFrame, edits: DataFrame
     initially = watchlist.select("car", F.lit(True).alias("initially_listed")).distinct()
     alerting = decided.join(initially, "car", "left").where(F.coalesce("deciding.listed", "initially_listed"))
     return alerting.select("message_id", "car", "monitor_id", "deciding.edit_id")
+
+
+def _history(passages: DataFrame) -> DataFrame:
+    return (
+        timed(passages, "car", "monitor_id")
+        .groupBy("car", "monitor_id")
+        .agg(F.count("*").alias("sightings"), F.min("second").alias("first"), F.max("second").alias("last"))
+        .groupBy("car")
+        .agg(
+            F.sum("sightings").alias("sightings"),
+            F.count("*").alias("monitors"),
+            F.timestamp_seconds(F.min("first")).alias("first_time"),
+            F.timestamp_seconds(F.max("last")).alias("last_time"),
+            F.max(F.struct("last", "monitor_id"))["monitor_id"].alias("last_monitor_id"),
+        )
+    )

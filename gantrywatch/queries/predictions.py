@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch.models import faults, forecast, journeys, rhythms, usage
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.queries import REPORT_DAYS
 from gantrywatch.schemas import CAR_LABELS
-from gantrywatch.scratch import broadcast_if_small, materialize
+from gantrywatch.scratch import materialize
 from gantrywatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

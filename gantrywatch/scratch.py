@@ -5,16 +5,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-BROADCAST_BYTES_SETTING = "spark.gantrywatch.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# About what a row takes in a hash table besides its values.
-_ROW_OVERHEAD_BYTES = 64
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,15 +31,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize and measure ``rows``, and mark them for broadcast only if they are under the size limit.
-
-    Spark cannot tell in advance that a result derived from the passages is small, and would shuffle the
-    other side of a join before it finds out. Above the limit the join is an ordinary shuffled one.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows

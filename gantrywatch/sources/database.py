@@ -1,15 +1,22 @@
 """Tables in a relational database, through Spark's JDBC connector."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from gantrywatch.scratch import materialize
+
 SETTINGS_PREFIX = "spark.gantrywatch.jdbc."
 
 # Rows per insert statement, and the most connections that one write opens.
 WRITE_DEFAULTS = {"batchsize": "500", "numPartitions": "10"}
 
+_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,6 +41,55 @@ class Database:
         """A table of the database."""
         return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Append to a table, creating it if needed. Each partition is one transaction; a failure raises."""
+    def append(self, rows: DataFrame, table: str, replacing_task: int | None = None) -> None:
+        """Add all ``rows`` exactly once, or raise and add none. A missing table is created.
+
+        With ``replacing_task``, that task's earlier rows are deleted in the same transaction.
+
+        Spark commits each partition by itself, and inserts it again if its executor is lost right after.
+        So executors fill a staging table, and the database takes it over only if its row count is right.
+        """
+        rows = materialize(rows)
+        self._insert(rows.limit(0), table)
+        for _ in range(_ATTEMPTS):
+            with self._staging_table(rows) as staging:
+                self._insert(rows, staging)
+                if self._take_over(staging, table, rows.count(), replacing_task):
+                    return
+        raise RuntimeError(f"Rows for {table} were repeated in each of {_ATTEMPTS} attempts; nothing was added.")
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**{**WRITE_DEFAULTS, **self.options}, dbtable=table).save(mode="append")
+
+    def _take_over(self, staging: str, table: str, expected_rows: int, replacing_task: int | None) -> bool:
+        with self._transaction() as statement:
+            staged = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+            if not staged.next() or staged.getLong(1) != expected_rows:
+                return False
+            if replacing_task is not None:
+                quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+                statement.executeUpdate(f"DELETE FROM {table} WHERE {quote}task_id{quote} = {replacing_task:d}")
+            statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
+            return True
+
+    @contextmanager
+    def _staging_table(self, like: DataFrame) -> Iterator[str]:
+        name = f"staging_{uuid.uuid4().hex[:20]}"
+        self._insert(like.limit(0), name)
+        try:
+            yield name
+        finally:
+            with self._transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {name}")
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        credentials = self.options.get("user"), self.options.get("password")
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], *credentials)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()

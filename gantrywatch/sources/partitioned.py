@@ -97,16 +97,16 @@ class PartitionedTable:
 
     def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
         old_files = {value: self._data_files(value) for value in partitions}
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", several=len(partitions) > 1, partitionOverwriteMode="dynamic")
         # A dynamic overwrite leaves a partition alone when there is no new row for it.
         for value, names in old_files.items():
             if names and names & self._data_files(value):
                 self._empty().drop(self.partition).write.parquet(self._folder(value), mode="overwrite")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, several: bool = True, **options: str) -> None:
         """Rebalancing gives small partitions one file each and spreads a large one over many tasks."""
-        writer = rows.hint("rebalance", self.partition).write.options(**options)
-        writer.parquet(self.path, mode=mode, partitionBy=self.partition)
+        balanced = rows.hint("rebalance", self.partition) if several else rows.hint("rebalance")
+        balanced.write.options(**options).parquet(self.path, mode=mode, partitionBy=self.partition)
 
     def _within(self, partitions: Partitions) -> Column:
         return F.col(self.partition).isin(list(partitions))

@@ -13,7 +13,7 @@ from gantrywatch.sources.partitioned import PartitionedTable
 class ResultStore:
     """A folder of Parquet tables partitioned by ``task_id``.
 
-    With ``database`` each stored result is also appended to the database table of the same name.
+    With ``database`` each stored result is also copied to the database table of the same name.
     """
 
     spark: SparkSession
@@ -30,5 +30,5 @@ class ResultStore:
         table = PartitionedTable(self.spark, self.path(name), stamped.schema.toNullable().toDDL(), "task_id")
         table.replace([task_id], stamped)
         if self.database:
-            self.database.append(table.read([task_id]).select("task_id", *rows.columns), name)
+            self.database.append(table.read([task_id]).select("task_id", *rows.columns), name, replacing_task=task_id)
         return table

@@ -14,21 +14,22 @@ from gantrywatch.operators.overlap import AREA_PAIR
 from gantrywatch.operators.routes import prefix_counts, with_route_depth
 from gantrywatch.operators.timeline import Timeline, heavy_plates, upcoming
 from gantrywatch.operators.trips import TRIP_GAP
+from gantrywatch.session import temporary_settings
 from gantrywatch.sources import files
 from gantrywatch.streaming.feed import check_timely
 from gantrywatch.streaming.job import DEFAULT_INTERVAL, LiveJob, Writers, each_batch
 from gantrywatch.streaming.keyed import KeyedTable
 
 # With this, each task merges a car's messages into sessions before the shuffle.
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class Trips(LiveJob):
     """Assembles each car's trips, and writes a trip once the car has not been seen for half an hour."""
 
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        self.spark.conf.set(_MERGE_SESSIONS_EARLY, "true")
-        return super().start(feed, interval)
+        with temporary_settings(self.spark, _MERGE_SESSIONS_EARLY):
+            return super().start(feed, interval)
 
     def writers(self, feed: DataFrame) -> Writers:
         checked = check_timely(feed, "car", "monitor_id")

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from gantrywatch.operators.joins import BROADCAST_BYTES_SETTING
 from gantrywatch.operators.timeline import HEAVY_ROWS_SETTING
-from gantrywatch.scratch import BROADCAST_BYTES_SETTING
 from gantrywatch.session import build_session
 from tests.city import awkward_city
 from tests.rows import write_warehouse

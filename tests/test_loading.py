@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from gantrywatch import schemas
 from gantrywatch.plans import loading, maintenance
 from gantrywatch.sources.database import SETTINGS_PREFIX, Database
+from gantrywatch.sources.results import ResultStore
 from gantrywatch.sources.warehouse import Warehouse, as_stored
 from tests.rows import drive, frame, in_order, line, listed, passage, passages
 
@@ -81,14 +82,19 @@ def test_the_daily_flow_counts_late_files_once_and_keeps_earlier_ones(spark, tmp
     assert listed(summary.read().drop("date")) == [("1", 3, 2, 2), ("2", 1, 1, 0), ("3", 1, 0, 1)]
 
 
-def test_the_database_keeps_text_unchanged_and_reports_failures(spark):
+@pytest.fixture
+def database(spark) -> Database:
     session = spark.newSession()
     with pytest.raises(ValueError, match="No database"):
         Database.from_settings(session)
     session._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     session.conf.set(f"{SETTINGS_PREFIX}url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     session.conf.set(f"{SETTINGS_PREFIX}pushDownPredicate", "false")
-    database = Database.from_settings(session)
+    return Database.from_settings(session)
+
+
+def test_the_database_keeps_text_unchanged_and_reports_failures(database):
+    session = database.spark
     database.append(frame(session, schemas.AREAS, [("01", "岚汀区 'north'"), ("02", None)]), schemas.AREAS)
 
     for day in (0, 1):
@@ -96,3 +102,17 @@ def test_the_database_keeps_text_unchanged_and_reports_failures(spark):
     assert listed(table) == [("2024-03-11", "岚汀区 'north'", 3, 2), ("2024-03-12", "岚汀区 'north'", 3, 2)]
     with pytest.raises(Py4JJavaError, match="not found"):
         Database(session, {"url": "jdbc:derby:memory:absent"}).append(table, "copy")
+
+
+def test_neither_a_retried_insert_nor_a_rerun_repeats_rows_in_the_database(database, tmp_path, monkeypatch):
+    insert, repeats = Database._insert, iter([2])
+
+    def insert_twice_at_first(self, rows, table):
+        for _ in range(1 if rows.isEmpty() else next(repeats, 1)):
+            insert(self, rows, table)
+
+    monkeypatch.setattr(Database, "_insert", insert_twice_at_first)
+    store = ResultStore(database.spark, str(tmp_path), database)
+    for task_id, numbers in [(1, 2), (2, 3), (2, 1)]:
+        store.write("numbers", task_id, database.spark.range(numbers))
+    assert listed(database.read("numbers")) == [(1, 0), (1, 1), (2, 0)]

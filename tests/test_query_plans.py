@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from gantrywatch import scratch
-from gantrywatch.operators import health, speed
+from gantrywatch.operators import health, joins, speed
 from gantrywatch.queries import flow, jobs, quality, tracks
 from gantrywatch.sources.warehouse import Warehouse, as_stored
 from tests.rows import drive, listed, passage, passages
@@ -61,6 +60,6 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data, plan_of):
 def test_a_derived_table_is_broadcast_only_under_the_size_limit(strained_spark, plan_of):
     session = strained_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(scratch.BROADCAST_BYTES_SETTING, "10000")
-    small, large = (plan_of(session.range(10).join(scratch.broadcast_if_small(session.range(size)), "id")) for size in (10, 1000))
+    session.conf.set(joins.BROADCAST_BYTES_SETTING, "10000")
+    small, large = (plan_of(session.range(10).join(joins.broadcast_if_small(session.range(size)), "id")) for size in (10, 1000))
     assert "BroadcastHashJoin" in small and "Broadcast" not in large
