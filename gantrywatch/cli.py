@@ -60,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``gantrywatch.queries`` that take a session and a folder, by name."""
-    modules = (importlib.import_module(info.name) for info in pkgutil.iter_modules(queries.__path__, "gantrywatch.queries."))
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = (importlib.import_module(info.name) for info in found)
     return {
         name: function
         for module in modules
@@ -134,7 +135,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         "route": args.route,
         "disorder_seconds": args.disorder_seconds,
     }
-    job = kind(spark, args.folder, **{name: inputs[name] for name in inspect.signature(kind).parameters if name in inputs})
+    needed = inputs.keys() & inspect.signature(kind).parameters
+    job = kind(spark, args.folder, **{name: inputs[name] for name in needed})
     feed = open_feed(spark, args.source, **dict(args.option))
     if args.catch_up:
         adhoc.preview(job.catch_up(feed))
@@ -153,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gantrywatch", description="Analytics for road checkpoint cameras.")
     parser.add_argument("--warehouse", default=".", metavar="FOLDER", help="where the tables lie, as NAME.parquet")
     parser.add_argument("--catalog", metavar="DATABASE", help="the catalog database of the passages and the registry")
-    parser.add_argument("--jdbc", action="store_true", help="read tasks and areas from the database, and add results to it")
+    parser.add_argument("--jdbc", action="store_true", help="use the database for tasks, areas and results")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *positionals: str, returns_rows: bool = False) -> argparse.ArgumentParser:
@@ -180,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, "table").add_argument("--days", nargs=2, metavar=("FIRST", "LAST"))
 
     tracks = command(_tracks, "monitor", "first_day", "last_day", returns_rows=True)
-    tracks.add_argument("--files", nargs=2, metavar=("PASSAGES", "QUARANTINE"), help="read text files, not the warehouse")
+    tracks.add_argument("--files", nargs=2, metavar=("PASSAGES", "QUARANTINE"), help="read text files instead")
 
     names = sorted(ready_made_queries())
     command(_query, returns_rows=True).add_argument("name", choices=names, metavar="name", help=", ".join(names))

@@ -39,7 +39,8 @@ def camera_fault_scores(passages: DataFrame, registry: DataFrame, alarm: float =
     neighbours_seen, neighbours_usual = (F.sum(value).over(monitor_day) - value for value in (seen, usual))
     monitor_down = (seen == 0) & (neighbours_seen == 0)
     road_level = (neighbours_seen + _NEIGHBOUR_PRIOR) / (neighbours_usual + _NEIGHBOUR_PRIOR)
-    judged = days.withColumns({"monitor_down": monitor_down, "expected": F.when(monitor_down, usual).otherwise(usual * road_level)})
+    expected = F.when(monitor_down, usual).otherwise(usual * road_level)
+    judged = days.withColumns({"monitor_down": monitor_down, "expected": expected})
 
     # A day counts against a camera only if its history and its neighbours both say so.
     deviation = F.least(_deviation(seen, F.col("expected")), _deviation(seen, usual))
@@ -76,7 +77,8 @@ def _camera_days(passages: DataFrame, registry: DataFrame) -> DataFrame:
     traffic = materialize(daily_camera_traffic(passages))
     days = traffic.groupBy("day").agg(F.sum("car_count").alias("city"))
     full_days = materialize(days.where(F.col("city") >= _FULL_DAY_SHARE * days.agg(F.max("city")).scalar()))
-    shares = traffic.join(full_days, "day").groupBy(*CAMERA).agg(F.median(F.col("car_count") / F.col("city")).alias("share"))
+    usual_share = F.median(F.col("car_count") / F.col("city"))
+    shares = traffic.join(full_days, "day").groupBy(*CAMERA).agg(usual_share.alias("share"))
     cameras = materialize(registered_cameras(registry).join(shares, list(CAMERA), "left"))
 
     at_monitor = F.avg("share").over(Window.partitionBy("monitor_id"))

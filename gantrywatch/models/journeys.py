@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import hour_of, is_weekend, start_of
-from gantrywatch.operators.moves import LINK, is_move
-from gantrywatch.operators.timeline import car_timeline
-from gantrywatch.operators.trips import TRIP_GAP
+from gantrywatch.operators.moves import LINK, moves_of
 
 Levels = Sequence[Sequence[str]]
 
@@ -38,29 +36,8 @@ _FALLBACK_SECONDS = 300
 
 
 def journeys(passages: DataFrame) -> DataFrame:
-    """Every move with what is known when it starts.
-
-    ``came_from`` is where the car's previous move of the same trip started, and '' at the start of a trip.
-    """
-    start, end = F.col("from_monitor"), F.col("to_monitor")
-    moves = (
-        car_timeline(passages)
-        .with_previous("second", "monitor_id")
-        .transform(lambda rows: rows.withColumnsRenamed({"prev_second": "from_second", "prev_monitor_id": "from_monitor"}))
-        .transform(lambda rows: rows.withColumns({"to_monitor": F.col("monitor_id"), "seconds": _since("from_second")}))
-        .where(is_move(start, end, F.col("seconds")))
-        .with_previous("second", *LINK)
-    )
-    continues = (F.col("prev_to_monitor") == start) & (F.col("from_second") - F.col("prev_second") <= TRIP_GAP)
-    return moves.rows().select(
-        "car",
-        "from_second",
-        *LINK,
-        "seconds",
-        F.when(continues, F.col("prev_from_monitor")).otherwise("").alias("came_from"),
-        is_weekend("from_second").alias("weekend"),
-        hour_of("from_second").alias("hour"),
-    )
+    """Every move with what is known when it starts: where the car came from, the kind of day and the hour."""
+    return moves_of(passages).withColumns({"weekend": is_weekend("from_second"), "hour": hour_of("from_second")})
 
 
 def split_at(moves: DataFrame, day: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -72,10 +49,12 @@ def split_at(moves: DataFrame, day: datetime.date) -> tuple[DataFrame, DataFrame
 def fit_successors(training: DataFrame) -> DataFrame:
     """Per context, the most frequent next monitor with the confidence that it deserves."""
     columns = _columns(SUCCESSOR_LEVELS)
-    counts = training.groupingSets([[*level, "to_monitor"] for level in SUCCESSOR_LEVELS], *columns, "to_monitor").count()
+    sets = [[*level, "to_monitor"] for level in SUCCESSOR_LEVELS]
+    counts = training.groupingSets(sets, *columns, "to_monitor").count()
     favourite = F.min(F.struct(-F.col("count"), "to_monitor"))["to_monitor"]
     confidence = F.max("count") / (F.sum("count") + _SUCCESSOR_PRIOR)
-    return counts.groupBy(*columns).agg(F.struct(confidence.alias("confidence"), favourite.alias("monitor")).alias("learnt"))
+    learnt = F.struct(confidence.alias("confidence"), favourite.alias("monitor"))
+    return counts.groupBy(*columns).agg(learnt.alias("learnt"))
 
 
 def predict_successors(model: DataFrame, moves: DataFrame) -> DataFrame:
@@ -116,10 +95,6 @@ def duration_error(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.count("*").alias("moves"), F.avg(error).alias("mean_absolute_error"))
 
 
-def _since(earlier: str) -> Column:
-    return F.col("second") - F.col(earlier)
-
-
 def _described() -> list[Column | str]:
     return ["car", F.timestamp_seconds("from_second").alias("from_time"), *LINK]
 

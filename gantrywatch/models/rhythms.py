@@ -11,6 +11,9 @@ from gantrywatch.scratch import materialize
 
 _PROFILES_PER_PARTITION = 100_000
 
+# k-means can leave a cluster empty; it is then started again from other centres.
+_ATTEMPTS = 3
+
 
 def monitor_profiles(passages: DataFrame, min_passages: int = 100) -> DataFrame:
     """Each sufficiently busy monitor's ``profile``: the 24 shares of its passages by hour of the day."""
@@ -26,7 +29,9 @@ def monitor_profiles(passages: DataFrame, min_passages: int = 100) -> DataFrame:
     return busy.select("monitor_id", "car_count", array_to_vector(profile).alias("profile"))
 
 
-def monitor_profile_clusters(passages: DataFrame, clusters: int = 4, min_passages: int = 100, seed: int = 42) -> DataFrame:
+def monitor_profile_clusters(
+    passages: DataFrame, clusters: int = 4, min_passages: int = 100, seed: int = 42
+) -> DataFrame:
     """Assign each of the ``monitor_profiles`` to a ``cluster`` by k-means."""
     profiles = materialize(monitor_profiles(passages, min_passages))
     monitors = profiles.count()
@@ -34,6 +39,10 @@ def monitor_profile_clusters(passages: DataFrame, clusters: int = 4, min_passage
         return profiles.select("monitor_id", "car_count", F.lit(0).alias("cluster"))
 
     # The first centres are drawn by position, so the layout must follow from the data alone.
-    layout = profiles.repartition(2 + monitors // _PROFILES_PER_PARTITION, "monitor_id").sortWithinPartitions("monitor_id")
-    model = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed).fit(materialize(layout))
+    partitions = 2 + monitors // _PROFILES_PER_PARTITION
+    layout = materialize(profiles.repartition(partitions, "monitor_id").sortWithinPartitions("monitor_id"))
+    for attempt in range(_ATTEMPTS):
+        model = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed + attempt).fit(layout)
+        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, monitors):
+            break
     return model.transform(profiles).drop("profile")

@@ -71,7 +71,8 @@ def classify_usage(passages: DataFrame, labels: DataFrame, seed: int = 42) -> Da
 def accuracy_by_label(predictions: DataFrame) -> DataFrame:
     """For each label, its held-out ``cars`` and the share of them that was predicted right."""
     right = (F.col("predicted_usage") == F.col("car_usage")).cast("int")
-    return predictions.where("held_out").groupBy("car_usage").agg(F.count("*").alias("cars"), F.avg(right).alias("accuracy"))
+    by_label = predictions.where("held_out").groupBy("car_usage")
+    return by_label.agg(F.count("*").alias("cars"), F.avg(right).alias("accuracy"))
 
 
 def _distinct_of_64(number: Column) -> Column:

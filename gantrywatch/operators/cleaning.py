@@ -64,7 +64,8 @@ def quality_report(passages: DataFrame, areas: DataFrame) -> DataFrame:
     distinct_rows = (
         passages.groupBy(*PASSAGE_FIELDS)
         .agg(F.count("*").alias("copies"))
-        .withColumns({"monitor_id": null_if_empty("monitor_id"), "time_ok": times.parse_time("action_time").isNotNull()})
+        .withColumn("monitor_id", null_if_empty("monitor_id"))
+        .withColumn("time_ok", times.parse_time("action_time").isNotNull())
     )
 
     def rows_where(fault: Column) -> Column:

@@ -96,7 +96,11 @@ def _meetings(these: DataFrame, those: DataFrame, max_gap: int, *keys: str) -> D
     second, other_second, width = F.col("second"), F.col("other_second"), 2 * max_gap + 1
     cells = F.array_distinct(F.array(floor_to(second - max_gap, width), floor_to(second + max_gap, width)))
     others = those.select(
-        "day", "monitor_id", floor_to(second, width).alias("cell"), F.col("car").alias("other"), second.alias("other_second")
+        "day",
+        "monitor_id",
+        floor_to(second, width).alias("cell"),
+        F.col("car").alias("other"),
+        second.alias("other_second"),
     )
     pairs = these.withColumn("cell", F.explode(cells)).join(others, ["day", "monitor_id", "cell", *keys])
     on_that_day = floor_to(F.least(second, other_second), DAY) == F.col("day")

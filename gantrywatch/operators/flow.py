@@ -77,8 +77,9 @@ def monitor_peak_hour(passages: DataFrame) -> DataFrame:
 
 def new_and_returning_cars(passages: DataFrame) -> DataFrame:
     """Each area's distinct cars per day: first-time visitors, returning ones, and those of the day before."""
-    visits = dated(passages, "area_id", "car").groupBy("area_id", "car").agg(F.collect_set("day").alias("days"))
-    days = visits.select("area_id", F.sort_array("days").alias("days")).select("*", F.posexplode("days").alias("n", "day"))
+    cars = dated(passages, "area_id", "car").groupBy("area_id", "car")
+    visits = cars.agg(F.sort_array(F.collect_set("day")).alias("days"))
+    days = visits.select("*", F.posexplode("days").alias("n", "day"))
     is_new = F.col("n") == 0
     return days.groupBy("area_id", "day").agg(
         F.count("*").alias("cars"),

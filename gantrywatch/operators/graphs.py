@@ -62,12 +62,11 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     reached = origin.select("node", nothing.alias("best"), F.lit(True).alias("improved"))
     offer = F.struct(*((F.col(f"best.{part}") + F.col(part)).alias(part) for part in ("cost", "hops")))
     stay = F.col("hops") == 0
+    sends = (F.col("node") == F.col("source")) & (F.col("improved") | stay)
+    outcome = F.min(offer).alias("best"), (~F.min(offer).eqNullSafe(F.min(F.when(stay, offer)))).alias("improved")
     while True:
         for _ in range(_RELAXATIONS):
-            offers = reached.join(options, F.col("node") == F.col("source")).where(F.col("improved") | stay)
-            improved = ~F.min(offer).eqNullSafe(F.min(F.when(stay, offer)))
-            by_target = offers.groupBy(F.col("target").alias("node"))
-            reached = by_target.agg(F.min(offer).alias("best"), improved.alias("improved"))
+            reached = reached.join(options, sends).groupBy(F.col("target").alias("node")).agg(*outcome)
         reached = materialize(reached)
         if reached.where("improved").isEmpty():
             return reached.select("node", "best.*")
@@ -82,22 +81,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     """
     edges = materialize(edges)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    flows = edges.join(outflow, "source").select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    passed_on = damping * F.col("weight") / F.col("outflow")
+    flows = edges.join(outflow, "source").select("source", "target", passed_on.alias("share"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
     # A loop without a share carries each node's earlier iterates through the aggregate.
     options = broadcast_if_small(flows.union(nodes.select("node", "node", F.lit(None))))
-    loop = F.col("share").isNull()
-    guess = nodes.withColumn("x0", F.lit(1 / (1 - damping)))
+    share, leaves = F.col("share"), F.col("node") == F.col("source")
+    steps = range(_WALK_STEPS)
+    carried = [F.max(F.when(share.isNull(), F.col(f"x{step}"))).alias(f"x{step}") for step in steps]
+    following = [F.sum(F.coalesce(share * F.col(f"x{step}"), F.lit(1.0))).alias(f"x{step + 1}") for step in steps]
 
+    iterates = nodes.withColumn("x0", F.lit(1 / (1 - damping)))
     extrapolate, last_error = True, math.inf
     while True:
-        iterates = guess
-        for step in range(_WALK_STEPS):
-            carried = (F.max(F.when(loop, F.col(f"x{earlier}"))).alias(f"x{earlier}") for earlier in range(step + 1))
-            following = F.sum(F.coalesce(F.col("share") * F.col(f"x{step}"), F.lit(1.0))).alias(f"x{step + 1}")
-            joined = iterates.join(options, F.col("node") == F.col("source"))
-            iterates = joined.groupBy(F.col("target").alias("node")).agg(*carried, following)
+        for step in steps:
+            arriving = iterates.join(options, leaves).groupBy(F.col("target").alias("node"))
+            iterates = arriving.agg(*carried[: step + 1], following[step])
         iterates = materialize(iterates)
 
         weights = _blend_weights(iterates) if extrapolate else np.eye(_WALK_STEPS)[-1]
@@ -109,7 +109,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
 
         # Plain steps always converge, so fall back to them if blending ever does worse.
         extrapolate &= error < last_error * damping**_WALK_STEPS
-        guess, last_error = iterates.select("node", after.alias("x0")), error
+        iterates, last_error = iterates.select("node", after.alias("x0")), error
 
 
 def _blend(weights: np.ndarray, first: int) -> Column:

@@ -1,56 +1,79 @@
 """Moves: a car's step from one monitor to the next, and what they tell about roads, areas and plates."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import HOUR, floor_to
 from gantrywatch.operators.filters import having
 from gantrywatch.operators.ranking import exact_percentiles
-from gantrywatch.operators.timeline import car_timeline
+from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.operators.trips import TRIP_GAP
 
 LINK = ("from_monitor", "to_monitor")
 
 
-def is_move(from_monitor: Column, to_monitor: Column, seconds: Column) -> Column:
-    """Whether two consecutive passages are a move: at different monitors, within one trip, not at once."""
-    return (from_monitor != to_monitor) & seconds.between(1, TRIP_GAP)
+def steps(passages: DataFrame) -> Timeline:
+    """Each passage as ``to_monitor``, with the same car's ``from_monitor`` at ``from_second``, ``seconds`` earlier.
 
-
-def steps(passages: DataFrame) -> DataFrame:
-    """Each passage as ``to_monitor``, with the same car's ``from_monitor`` before it and the ``seconds`` between.
-
-    ``is_move`` is true for the steps that are moves.
+    A step ``is_move`` if it goes to another monitor, takes some time, and stays within one trip.
     """
-    pairs = car_timeline(passages).with_previous("second", "monitor_id").rows()
-    named = pairs.select(
-        "car",
-        F.col("prev_second").alias("from_second"),
-        F.col("prev_monitor_id").alias("from_monitor"),
-        F.col("monitor_id").alias("to_monitor"),
-        (F.col("second") - F.col("prev_second")).alias("seconds"),
-    )
-    return named.withColumn("is_move", is_move(F.col("from_monitor"), F.col("to_monitor"), F.col("seconds")))
+    seconds = F.col("second") - F.col("prev_second")
+    columns = {
+        "from_second": F.col("prev_second"),
+        "from_monitor": F.col("prev_monitor_id"),
+        "to_monitor": F.col("monitor_id"),
+        "seconds": seconds,
+        "is_move": (F.col("prev_monitor_id") != F.col("monitor_id")) & seconds.between(1, TRIP_GAP),
+    }
+    return car_timeline(passages).with_previous("second", "monitor_id").with_columns(columns)
 
 
-def moves(passages: DataFrame) -> DataFrame:
-    """The ``steps`` that are moves."""
-    return steps(passages).where("is_move").drop("is_move")
+def moves_of(passages: DataFrame) -> DataFrame:
+    """The ``steps`` that are moves.
+
+    ``came_from`` is where the car's previous move started if this one continues it, and otherwise ''.
+    """
+    chained = steps(passages).where(F.col("is_move")).with_previous("second", *LINK).rows()
+    pause = F.col("from_second") - F.col("prev_second")
+    continues = (F.col("prev_to_monitor") == F.col("from_monitor")) & (pause <= TRIP_GAP)
+    came_from = F.when(continues, F.col("prev_from_monitor")).otherwise("")
+    return chained.select("car", "from_second", *LINK, "seconds", came_from.alias("came_from"))
 
 
 def links(passages: DataFrame) -> DataFrame:
     """The road network as traffic uses it: the number of ``moves`` from each monitor to each other."""
-    return moves(passages).groupBy(*LINK).agg(F.count("*").alias("moves"))
+    return steps(passages).rows().where("is_move").groupBy(*LINK).agg(F.count("*").alias("moves"))
 
 
 def link_travel_times(passages: DataFrame) -> DataFrame:
     """The ``links`` with their share of what leaves the first monitor, and their median and slow durations."""
     percents = {"median_seconds": 50, "p90_seconds": 90}
-    timings = exact_percentiles(moves(passages), LINK, "seconds", percents, F.sum("frequency").alias("moves"))
+    moved = steps(passages).rows().where("is_move")
+    timings = exact_percentiles(moved, LINK, "seconds", percents, F.sum("frequency").alias("moves"))
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_monitor"))
     return timings.select(*LINK, "moves", share.alias("share"), *percents)
 
 
+def monitor_capture_rates(passages: DataFrame, min_drives: int = 20) -> DataFrame:
+    """The share of passing cars that each monitor records, judged by the monitors before and after it.
+
+    A monitor lies on the stretch between two others if at least ``min_drives`` cars, and more than went
+    directly or by any other monitor, were seen at all three in a row. The direct ones were then ``missed``.
+    """
+    direct = F.array("from_monitor", F.lit(None), "to_monitor")
+    drives = moves_of(passages).select(F.explode(F.array(direct, F.array("came_from", *LINK))).alias("drive"))
+    start, via, end = (F.get("drive", index) for index in range(3))
+    counts = drives.where((start != "") & (start != end)).groupBy("drive").count()
+    stretches = counts.groupBy(start, end).agg(
+        F.max(F.when(via.isNotNull(), F.struct(F.col("count").alias("seen"), via.alias("monitor_id")))).alias("usual"),
+        F.sum(F.when(via.isNull(), F.col("count")).otherwise(0)).alias("missed"),
+    )
+    seen, missed = F.col("usual.seen"), F.col("missed")
+    judged = stretches.where((seen >= min_drives) & (seen > missed)).groupBy("usual.monitor_id")
+    rate = F.sum(seen) / F.sum(seen + missed)
+    return judged.agg(F.sum(seen).alias("seen"), F.sum(missed).alias("missed"), rate.alias("capture_rate"))
+
+
 def area_crossings(passages: DataFrame) -> DataFrame:
     """The moves from one area into another, and their distinct cars, by the hour of arrival."""
     crossings = _area_changes(passages).where(F.col("gap").between(1, TRIP_GAP))

@@ -26,6 +26,7 @@ def feeder_probability(passages: DataFrame, target: str, max_moves: int = 10) ->
     is_repeat = (F.col("from_monitor") == F.col("to_monitor")) & (F.col("seconds") == 0)
     arrivals = materialize(
         steps(passages)
+        .rows()
         .where(~is_repeat.eqNullSafe(True))
         .groupBy(F.when(F.col("is_move"), F.col("from_monitor")).alias("from_monitor"), "to_monitor")
         .count()

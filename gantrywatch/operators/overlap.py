@@ -58,7 +58,8 @@ def area_overlap_matrix(passages: DataFrame) -> DataFrame:
     cars = having(passages, "area_id", "car").groupBy("car").agg(F.sort_array(F.collect_set("area_id")).alias("areas"))
     firsts = cars.groupBy("areas").count().select("*", F.posexplode("areas").alias("n", "area_a"))
     seconds = F.explode(F.slice("areas", F.col("n") + 1, F.array_size("areas"))).alias("area_b")
-    shared = firsts.select("area_a", seconds, "count").groupBy("area_a", "area_b").agg(F.sum("count").alias("shared_cars"))
+    pairs = firsts.select("area_a", seconds, "count")
+    shared = pairs.groupBy("area_a", "area_b").agg(F.sum("count").alias("shared_cars"))
 
     own_total = F.max(F.when(F.col("area_a") == F.col("area_b"), F.col("shared_cars")))
     totals = (own_total.over(Window.partitionBy(f"area_{side}")).alias(f"cars_{side}") for side in "ab")

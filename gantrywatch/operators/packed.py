@@ -38,7 +38,8 @@ def merge_count_lists(rows: DataFrame, keys: Sequence[str], column: str) -> Data
     pair = F.split("piece", "=", 2)
     weight = F.when(F.col("piece").contains("="), parse_count(F.get(pair, 1))).otherwise(1)
     weighted = parts.select(*keys, F.get(pair, 0).alias("item"), weight.alias("weight"))
-    sums = having(weighted, "item").dropna(subset=["weight"]).groupBy(*keys, "item").agg(F.sum("weight").alias("weight"))
+    usable = having(weighted, "item").where(F.col("weight").isNotNull())
+    sums = usable.groupBy(*keys, "item").agg(F.sum("weight").alias("weight"))
     return sums.groupBy(*keys).agg(count_list("item", "weight").alias("tally"), F.sum("weight").alias("total"))
 
 

@@ -24,7 +24,7 @@ def with_route_depth(timeline: Timeline, route: Sequence[str]) -> Timeline:
     return (
         timeline.unfolded_for_runs(len(route))
         .look(lambda window: {"run": upcoming("monitor_id", window, reach)}, ahead=reach)
-        .transform(lambda rows: rows.withColumn("depth", depth))
+        .with_columns({"depth": depth})
     )
 
 

@@ -76,7 +76,8 @@ def approx_heavy_cars(passages: DataFrame, share: float = 0.02, min_road_count:
     # A frequent-items sketch of m entries errs by at most 3.5 / m of its stream.
     tracked = math.ceil(3.5 / (share / 4))
     leaders = F.call_function("approx_top_k", F.col("car"), F.lit(math.ceil(2 / share)), F.lit(tracked))
-    roads = having(passages, "road_id", "car").groupBy("road_id").agg(F.count("*").alias("road_count"), leaders.alias("top"))
+    by_road = having(passages, "road_id", "car").groupBy("road_id")
+    roads = by_road.agg(F.count("*").alias("road_count"), leaders.alias("top"))
     cars = roads.where(F.col("road_count") >= min_road_count).select(
         "road_id", "road_count", F.inline("top").alias("car", "approx_count")
     )

@@ -26,12 +26,9 @@ def with_measured_speed(passages: DataFrame) -> DataFrame:
 def speed_profile(passages: DataFrame, floors: Sequence[int] = BAND_FLOORS) -> DataFrame:
     """Each monitor's passages by speed band; ``unbanded`` counts negative, missing and invalid speeds."""
     speeds = having(passages, "monitor_id").select("monitor_id", parse_speed("speed").alias("speed"))
-    band = F.col("band")
-    return (
-        speeds.withColumn("band", speed_band("speed", floors))
-        .groupBy("monitor_id")
-        .agg(*(F.count_if(band == name).alias(name) for name in SPEED_BANDS), F.count_if(band.isNull()).alias("unbanded"))
-    )
+    by_monitor = speeds.withColumn("band", speed_band("speed", floors)).groupBy("monitor_id")
+    banded = (F.count_if(F.col("band") == name).alias(name) for name in SPEED_BANDS)
+    return by_monitor.agg(*banded, F.count_if(F.col("band").isNull()).alias("unbanded"))
 
 
 def ranked_speed_profile(profile: DataFrame) -> DataFrame:
@@ -116,7 +113,9 @@ def congestion_episodes(passages: DataFrame, crawl_speed: int = 30, min_passages
     )
 
 
-def sliding_speed(readings: DataFrame, time_column: str, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+def sliding_speed(
+    readings: DataFrame, time_column: str, size: str = "60 seconds", slide: str = "10 seconds"
+) -> DataFrame:
     """Each monitor's traffic and whole-number average speed in sliding windows, for a table or a stream.
 
     ``readings`` has ``monitor_id``, a numeric ``speed`` and the timestamp ``time_column``.

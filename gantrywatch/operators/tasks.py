@@ -40,5 +40,6 @@ def task_requests(tasks: DataFrame) -> DataFrame:
 
 def task_params(tasks: DataFrame) -> DataFrame:
     """Each task's parameters as typed columns, and whether its range of days is usable (``range_ok``)."""
-    typed = task_requests(tasks).drop("task_type").withColumns({day: parse_day(day) for day in ("start_date", "end_date")})
+    days = {name: parse_day(name) for name in ("start_date", "end_date")}
+    typed = task_requests(tasks).drop("task_type").withColumns(days)
     return typed.withColumn("range_ok", F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(False)))

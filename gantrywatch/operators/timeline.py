@@ -11,14 +11,12 @@ A plate with n rows gets about sqrt(n) slices, so neither a slice nor the seams
 sqrt(n). Which part a plate lands in affects the plan only, never the result.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.times import parse_time
 from gantrywatch.operators.filters import having, timed
 from gantrywatch.scratch import materialize
 
@@ -35,20 +33,16 @@ _PROBED_ROWS = 100
 _COPIES_PER_CHUNK = 10_000
 
 
-def heavy_plates(rows: DataFrame, second: Column) -> dict[str, int]:
-    """The plates with too many rows for one task, each with the length in seconds of its slices.
+def heavy_plates(rows: DataFrame) -> list[str]:
+    """The plates with too many rows for one task.
 
-    Like a range partitioner, this runs a job that estimates sizes from a thin sample.
+    Like a range partitioner, this runs a job that estimates sizes from a thin sample of one column.
     """
     threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
     fraction = min(1.0, _PROBED_ROWS / threshold)
-    sizes = (
-        having(rows.sample(fraction, seed=0), "car")
-        .groupBy("car")
-        .agg((F.count(second) / fraction).alias("size"), F.percentile_approx(second, [0.1, 0.9], 100).alias("span"))
-    )
-    heaviest = sizes.where(F.col("size") >= threshold).orderBy(F.desc("size"), "car").take(MOST_HEAVY_PLATES)
-    return {car: max(1, int((last - first) / math.sqrt(size))) for car, size, (first, last) in heaviest}
+    probed = having(rows.select("car").sample(fraction, seed=0), "car").groupBy("car").count()
+    heaviest = probed.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), "car")
+    return [row.car for row in heaviest.take(MOST_HEAVY_PLATES)]
 
 
 @dataclass(frozen=True)
@@ -61,20 +55,15 @@ class Timeline:
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], slice_lengths: Mapping[str, int]) -> "Timeline":
-        """Arrange rows that have ``car`` and ``second``, given the result of ``heavy_plates``.
+    def of(cls, rows: DataFrame, order: Sequence[str], heavy: Collection[str]) -> "Timeline":
+        """Arrange rows that have ``car`` and ``second``, slicing the ``heavy`` plates.
 
         ``order`` starts with ``second`` and must tell apart any two different rows of a car.
         """
+        is_heavy = F.col("car").isin(list(heavy)) if heavy else F.lit(False)
         single = {"copies": F.lit(1).cast("long"), "slice": F.lit(0).cast("long")}
-        if not slice_lengths:
-            return cls(rows.repartition("car").withColumns(single), None, ("car",), tuple(order))
-        is_heavy = F.col("car").isin(list(slice_lengths))
-        length = F.create_map(*(F.lit(item) for entry in slice_lengths.items() for item in entry))[F.col("car")]
-        folded = rows.where(is_heavy).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        heavy = folded.withColumn("slice", F.coalesce(F.floor(F.col("second") / length), F.lit(0)))
         light = rows.where(~is_heavy).repartition("car").withColumns(single)
-        return cls(light, materialize(heavy), ("car",), tuple(order))
+        return cls(light, _folded_and_sliced(rows.where(is_heavy)) if heavy else None, ("car",), tuple(order))
 
     def rows(self) -> DataFrame:
         """Both parts as one DataFrame."""
@@ -88,6 +77,10 @@ class Timeline:
         """Apply a filter, projection or join that keeps the key, order, ``slice`` and ``copies`` columns."""
         return replace(self, light=change(self.light), heavy=None if self.heavy is None else change(self.heavy))
 
+    def with_columns(self, columns: dict[str, Column]) -> "Timeline":
+        """Add or replace columns that depend on their own row only."""
+        return self.transform(lambda rows: rows.withColumns(columns))
+
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows; those around a dropped row become neighbours."""
         return self.transform(lambda rows: rows.where(condition))
@@ -195,4 +188,16 @@ def car_timeline(passages: DataFrame, *extra: str) -> Timeline:
     """
     order = ("second", "monitor_id", *extra)
     sightings = timed(passages, "car", "monitor_id").select("car", *order)
-    return Timeline.of(sightings, order, heavy_plates(passages, parse_time("action_time")))
+    return Timeline.of(sightings, order, heavy_plates(passages))
+
+
+def _folded_and_sliced(rows: DataFrame) -> DataFrame | None:
+    """Count identical rows, and give each plate slices of a length that suits the bulk of its times."""
+    folded = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    bulk = F.percentile_approx("second", [0.1, 0.9], 100)
+    length = F.greatest(F.lit(1), F.floor((bulk[1] - bulk[0]) / F.sqrt(F.count("*"))))
+    lengths = folded.groupBy("car").agg(length).collect()
+    if not lengths:
+        return None
+    length_of = F.create_map(*(F.lit(value) for plate in lengths for value in plate))
+    return folded.withColumn("slice", F.floor(F.col("second") / length_of[F.col("car")]))

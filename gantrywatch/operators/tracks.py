@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.filters import filter_monitors, timed
-from gantrywatch.operators.joins import summarize_only
+from gantrywatch.operators.joins import broadcast_if_small, summarize_only
 from gantrywatch.operators.timeline import Timeline, car_timeline
 
 
@@ -88,7 +88,8 @@ def cars_at_monitor(passages: DataFrame, monitor_id: str) -> DataFrame:
 
 def cohort_passages(passages: DataFrame, monitor_id: str) -> DataFrame:
     """Every passage, earlier or later, of the cars that passed one monitor."""
-    return passages.join(cars_at_monitor(passages, monitor_id), "car", "left_semi").select(*passages.columns)
+    cohort = broadcast_if_small(cars_at_monitor(passages, monitor_id))
+    return passages.join(cohort, "car", "left_semi").select(*passages.columns)
 
 
 def cohort_tracks(passages: DataFrame, monitor_id: str, separator: str = "->") -> DataFrame:

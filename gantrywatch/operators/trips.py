@@ -89,13 +89,11 @@ def commuter_routes(passages: DataFrame, min_days: int = 3, gap: int = TRIP_GAP)
 
 def _marked(passages: DataFrame, gap: int) -> Timeline:
     starts_trip = F.coalesce(F.col("second") - F.col("prev_second") > gap, F.lit(True))
-    timeline = car_timeline(passages).with_previous("second", "monitor_id")
-    return timeline.transform(lambda rows: rows.withColumn("starts_trip", starts_trip))
+    return car_timeline(passages).with_previous("second", "monitor_id").with_columns({"starts_trip": starts_trip})
 
 
 def _stops(passages: DataFrame, gap: int) -> Timeline:
-    firsts = _marked(passages, gap).where(_is_new_stop())
-    return firsts.transform(lambda rows: rows.withColumn("copies", F.lit(1).cast("long")))
+    return _marked(passages, gap).where(_is_new_stop()).with_columns({"copies": F.lit(1).cast("long")})
 
 
 def _numbered(marked: Timeline) -> Timeline:

@@ -35,7 +35,7 @@ def hits_under_edits(messages: DataFrame, watchlist: DataFrame, edits: DataFrame
     events = having(events, "car").withColumn("second", F.unix_seconds("at"))
 
     # An edit has no message id, so it sorts before the messages of the same instant.
-    timeline = Timeline.of(events, ["second", "at", "message_id", "edit"], heavy_plates(events, F.col("second")))
+    timeline = Timeline.of(events, ["second", "at", "message_id", "edit"], heavy_plates(events))
     decided = timeline.running_max("deciding", F.col("edit")).rows().where(F.col("message_id").isNotNull())
     initially = watchlist.select("car", F.lit(True).alias("initially_listed")).distinct()
     alerting = decided.join(initially, "car", "left").where(F.coalesce("deciding.listed", "initially_listed"))

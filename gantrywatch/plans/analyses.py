@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gantrywatch.functions.measures import parse_speed
 from gantrywatch.operators import filters, health, overlap, presence, roads, routes, sampling, speed, tracks

@@ -15,7 +15,9 @@ def approx_distinct_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_range_cars(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per road and day, and estimate each road's cars over three days from the stored sketches."""
-    table = PartitionedTable(spark, new_folder(spark, "road-sketches"), "road_id string, sketch binary, day date", "day")
+    table = PartitionedTable(
+        spark, new_folder(spark, "road-sketches"), "road_id string, sketch binary, day date", "day"
+    )
     table.overwrite(sketches.daily_road_sketches(Warehouse(spark, folder).passages()))
     return sketches.approx_range_cars(table.read())
 

@@ -22,7 +22,8 @@ def export_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 EXPORT_TEXT_FILES_SQL = rf"""
 SELECT source,
-    array_to_string(list_transform(fields, lambda field: regexp_replace(coalesce(field, ''), '[\t\r\n]', ' ', 'g')), chr(9)) AS line
+    array_to_string(list_transform(fields, lambda field: regexp_replace(coalesce(field, ''), '[\t\r\n]', ' ', 'g')),
+    chr(9)) AS line
 FROM (
     SELECT 'monitor_flow_action' AS source, [{", ".join(schemas.PASSAGE_FIELDS)}] AS fields FROM monitor_flow_action
     UNION ALL
@@ -52,7 +53,8 @@ def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
 
 SQL_OVER_VIEWS_SQL = f"""{sql.WITH},
 faulty AS (SELECT monitor_id FROM cameras ANTI JOIN passages USING (monitor_id, camera_id))
-SELECT area_road, sum(n)::BIGINT AS car_count, string_agg(monitor_id || '=' || n, '|' ORDER BY monitor_id) AS monitor_infos,
+SELECT area_road, sum(n)::BIGINT AS car_count,
+    string_agg(monitor_id || '=' || n, '|' ORDER BY monitor_id) AS monitor_infos,
     sum(if(monitor_id IN (FROM faulty), n, 0))::BIGINT AS at_faulty_monitors
 FROM (
     SELECT area_name || ':' || road_id AS area_road, monitor_id, count(*) AS n

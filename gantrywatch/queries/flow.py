@@ -27,6 +27,15 @@ GROUP BY area_name, road_id
 """
 
 
+def road_flow_salted(spark: SparkSession, folder: str) -> DataFrame:
+    """The same traffic as ``road_flow``, counted in two phases under salted keys."""
+    warehouse = Warehouse(spark, folder)
+    return roads.road_flow_salted(warehouse.passages(), warehouse.areas())
+
+
+ROAD_FLOW_SALTED_SQL = ROAD_FLOW_SQL
+
+
 def daily_road_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Every road's flow level per day, next to that of the day before."""
     return roads.daily_road_levels(Warehouse(spark, folder).passages())
@@ -76,7 +85,9 @@ def monitor_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MONITOR_PEAK_HOUR_SQL = f"""{sql.WITH},
-used AS (SELECT monitor_id, t, {sql.floor_to("t", 86400)} AS midnight FROM passages WHERE monitor_id <> '' AND t IS NOT NULL),
+used AS (
+    SELECT monitor_id, t, {sql.floor_to("t", 86400)} AS midnight FROM passages
+    WHERE monitor_id <> '' AND t IS NOT NULL),
 days AS (SELECT monitor_id, midnight, count(*) AS day_count FROM used GROUP BY ALL),
 periods AS (
     SELECT monitor_id, midnight, begins, count(*) AS peak_count
@@ -98,7 +109,8 @@ NEW_AND_RETURNING_CARS_SQL = f"""{sql.WITH},
 visits AS (SELECT DISTINCT area_id, car, filed FROM passages WHERE area_id <> '' AND car <> '' AND filed IS NOT NULL)
 SELECT area_id, filed AS day, count(*) AS cars, count(*) - count(earlier) AS new_cars, count(earlier) AS returning_cars,
     count(*) FILTER (earlier = filed - 1) AS from_day_before
-FROM (SELECT *, lag(filed) OVER (PARTITION BY area_id, car ORDER BY filed) AS earlier FROM visits) GROUP BY area_id, filed
+FROM (SELECT *, lag(filed) OVER (PARTITION BY area_id, car ORDER BY filed) AS earlier FROM visits)
+GROUP BY area_id, filed
 """
 
 
@@ -127,9 +139,11 @@ def daily_flow_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_FLOW_REFRESH_SQL = f"""{sql.WITH}
-SELECT date, monitor_id, count(*) AS sightings, count(DISTINCT plate) AS cars, count(*) FILTER (only_late) AS late_sightings
+SELECT date, monitor_id, count(*) AS sightings, count(DISTINCT plate) AS cars,
+    count(*) FILTER (only_late) AS late_sightings
 FROM (
-    SELECT date, monitor_id, nullif(camera_id, ''), nullif(car, '') AS plate, nullif(action_time, ''), bool_and(late) AS only_late
+    SELECT date, monitor_id, nullif(camera_id, ''), nullif(car, '') AS plate, nullif(action_time, ''),
+        bool_and(late) AS only_late
     FROM (SELECT *, false AS late FROM passages UNION ALL BY NAME SELECT *, true AS late FROM uploads)
     WHERE date <> '' AND monitor_id <> '' GROUP BY ALL)
 GROUP BY ALL

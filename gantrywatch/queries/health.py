@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantrywatch.operators import health
+from gantrywatch.operators import health, moves
 from gantrywatch.queries import REPORT_DAYS, sql
 from gantrywatch.sources.warehouse import Warehouse
 
@@ -28,7 +28,8 @@ def monitor_health(spark: SparkSession, folder: str) -> DataFrame:
 
 MONITOR_HEALTH_SQL = f"""{sql.WITH},
 seen AS (SELECT DISTINCT monitor_id, camera_id, true AS works FROM passages),
-traffic AS (SELECT monitor_id, count(*) AS cars, count(DISTINCT nullif(camera_id, '')) AS recording FROM passages GROUP BY 1)
+traffic AS (
+    SELECT monitor_id, count(*) AS cars, count(DISTINCT nullif(camera_id, '')) AS recording FROM passages GROUP BY 1)
 SELECT monitor_id, string_agg(camera_id, ',' ORDER BY camera_id) AS expected_ids,
     coalesce(string_agg(camera_id, ',' ORDER BY camera_id) FILTER (works IS NULL), '') AS missing_ids,
     count(works) AS normal_cameras, count(*) - count(works) AS abnormal_cameras, count(*) = count(works) AS is_normal,
@@ -44,7 +45,9 @@ def camera_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CAMERA_RECONCILIATION_SQL = f"""{sql.WITH},
-seen AS (SELECT monitor_id, camera_id, count(*) AS cars FROM passages WHERE monitor_id <> '' AND camera_id <> '' GROUP BY ALL)
+seen AS (
+    SELECT monitor_id, camera_id, count(*) AS cars FROM passages WHERE monitor_id <> '' AND camera_id <> ''
+    GROUP BY ALL)
 SELECT monitor_id, camera_id, 'silent' AS status, 0::BIGINT AS car_count
 FROM cameras ANTI JOIN seen USING (monitor_id, camera_id)
 UNION ALL
@@ -82,7 +85,8 @@ days AS (SELECT DISTINCT filed FROM seen),
 monitors AS (
     SELECT filed, count(works) AS up, count(*) - count(works) AS down
     FROM (FROM days, cameras) LEFT JOIN seen USING (filed, monitor_id, camera_id) GROUP BY filed, monitor_id)
-SELECT filed AS day, count(*) FILTER (down = 0) AS normal_monitor_count, coalesce(sum(up), 0)::BIGINT AS normal_camera_count,
+SELECT filed AS day, count(*) FILTER (down = 0) AS normal_monitor_count,
+    coalesce(sum(up), 0)::BIGINT AS normal_camera_count,
     count(*) FILTER (down > 0) AS abnormal_monitor_count, coalesce(sum(down), 0)::BIGINT AS abnormal_camera_count,
     count(*) FILTER (up = 0) AS silent_monitor_count
 FROM days LEFT JOIN monitors USING (filed) GROUP BY filed
@@ -96,7 +100,8 @@ def camera_outages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CAMERA_OUTAGES_SQL = f"""{sql.WITH},
-days AS (SELECT unnest(generate_series(DATE '{REPORT_DAYS[0]}', DATE '{REPORT_DAYS[1]}', INTERVAL 1 DAY))::DATE AS filed),
+days AS (
+    SELECT unnest(generate_series(DATE '{REPORT_DAYS[0]}', DATE '{REPORT_DAYS[1]}', INTERVAL 1 DAY))::DATE AS filed),
 traffic AS (SELECT monitor_id, filed, count(*) AS cars FROM passages GROUP BY ALL),
 silent AS (
     SELECT *, filed - (row_number() OVER (PARTITION BY monitor_id, camera_id ORDER BY filed))::INT AS outage
@@ -105,3 +110,24 @@ SELECT monitor_id, camera_id, min(filed) AS first_day, max(filed) AS last_day, c
     coalesce(sum(cars), 0)::BIGINT AS monitor_passages
 FROM silent LEFT JOIN traffic USING (monitor_id, filed) GROUP BY monitor_id, camera_id, outage
 """
+
+
+def monitor_capture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the cars that must have passed each monitor it recorded."""
+    return moves.monitor_capture_rates(Warehouse(spark, folder).passages())
+
+
+MONITOR_CAPTURE_RATES_SQL = f"""{sql.WITH},
+drives AS (
+    SELECT lag(from_monitor) OVER w AS a, from_monitor AS monitor_id, to_monitor AS b
+    FROM moves WINDOW w AS (PARTITION BY car ORDER BY t)
+    QUALIFY lag(to_monitor) OVER w = from_monitor AND t - lag(t + gap) OVER w <= 1800 AND a <> b),
+usual AS (
+    SELECT a, monitor_id, b, count(*) AS through FROM drives GROUP BY a, monitor_id, b
+    QUALIFY row_number() OVER (PARTITION BY a, b ORDER BY through DESC, monitor_id DESC) = 1),
+stretches AS (
+    SELECT monitor_id, through, (SELECT count(*) FROM moves WHERE from_monitor = a AND to_monitor = b) AS direct
+    FROM usual WHERE through >= 20)
+SELECT monitor_id, sum(through)::BIGINT AS seen, sum(direct)::BIGINT AS missed, seen / (seen + missed) AS capture_rate
+FROM stretches WHERE through > direct GROUP BY monitor_id
+"""

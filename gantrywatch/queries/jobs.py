@@ -43,7 +43,8 @@ MONITOR_STATE_JOB_SQL = f"""{sql.with_task("monitor_state")},
 monitors AS (
     SELECT monitor_id, count(works) AS up, count(*) - count(works) AS down,
         string_agg(camera_id, ',' ORDER BY camera_id) FILTER (works IS NULL) AS silent
-    FROM cameras LEFT JOIN (SELECT DISTINCT monitor_id, camera_id, true AS works FROM kept) USING (monitor_id, camera_id)
+    FROM cameras LEFT JOIN (SELECT DISTINCT monitor_id, camera_id, true AS works
+        FROM kept) USING (monitor_id, camera_id)
     GROUP BY monitor_id),
 totals AS (
     SELECT count(*) FILTER (down = 0) AS normal_monitor_count, coalesce(sum(up), 0)::BIGINT AS normal_camera_count,
@@ -61,7 +62,11 @@ def speeding_job(spark: SparkSession, folder: str) -> DataFrame:
         " speed int, road_id string"
     )
     warehouse = Warehouse(spark, folder)
-    return _for_first(warehouse, "monitor_state", schema, lambda task: _stored(warehouse, task, "speeding")["top10_speed_detail"])
+
+    def fastest(task: Task) -> DataFrame:
+        return _stored(warehouse, task, "speeding")["top10_speed_detail"]
+
+    return _for_first(warehouse, "monitor_state", schema, fastest)
 
 
 SPEEDING_JOB_SQL = f"""{sql.with_task("monitor_state")},
@@ -91,10 +96,12 @@ def overlap_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OVERLAP_JOB_SQL = f"""{sql.with_task("monitor_state")}
-SELECT task_id, 'area' AS kind, car FROM kept WHERE car <> '' GROUP BY ALL HAVING bool_or(area_id = '01') AND bool_or(area_id = '02')
+SELECT task_id, 'area' AS kind, car FROM kept WHERE car <> '' GROUP BY ALL
+HAVING bool_or(area_id = '01') AND bool_or(area_id = '02')
 UNION ALL
 SELECT task_id, 'monitors', car FROM kept WHERE car <> '' GROUP BY ALL
-HAVING bool_or(monitor_id IN ('0000', '0001', '0002', '0003')) AND bool_or(monitor_id IN ('0004', '0005', '0006', '0007'))
+HAVING bool_or(monitor_id IN ('0000', '0001', '0002', '0003')) AND bool_or(monitor_id IN ('0004', '0005', '0006',
+'0007'))
 """
 
 
@@ -107,14 +114,17 @@ def car_sample_job(spark: SparkSession, folder: str) -> DataFrame:
         joined = stored["random_extract_car"].join(stored["car_track"], ["task_id", "car"])
         return joined.select("task_id", "date_hour", "draw_no", "car", "track")
 
-    return _for_first(warehouse, "car_sample", "task_id bigint, date_hour string, draw_no int, car string, track string", draws)
+    return _for_first(
+        warehouse, "car_sample", "task_id bigint, date_hour string, draw_no int, car string, track string", draws
+    )
 
 
 CAR_SAMPLE_JOB_SQL = f"""{sql.with_task("car_sample")},
 used AS (SELECT * FROM kept WHERE monitor_id <> '' AND t IS NOT NULL),
 {sql.draws("used", "(SELECT extract_num FROM task)", "(SELECT task_id FROM task)")}
 SELECT task_id, date_hour, draw_no, car, track
-FROM draws JOIN (SELECT task_id, car, string_agg(monitor_id, ',' ORDER BY t, monitor_id) AS track FROM used GROUP BY ALL) USING (car)
+FROM draws JOIN (SELECT task_id, car, string_agg(monitor_id, ',' ORDER BY t, monitor_id) AS track FROM used
+    GROUP BY ALL) USING (car)
 """
 
 
@@ -146,7 +156,8 @@ def route_conversion_job(spark: SparkSession, folder: str) -> DataFrame:
     return _for_first(warehouse, "route_conversion", schema, lambda task: analyse(warehouse, task)["route_conversion"])
 
 
-ROUTE_CONVERSION_JOB_SQL = f"""{sql.with_task("route_conversion")}, {sql.route_matches("kept", "SELECT route FROM task")}
+ROUTE_CONVERSION_JOB_SQL = f"""{sql.with_task("route_conversion")},
+{sql.route_matches("kept", "SELECT route FROM task")}
 SELECT step, prefix, match_count, ((200 * match_count + earlier) // (2 * earlier)) / 100 AS rate
 FROM (SELECT *, nullif(lag(match_count) OVER (ORDER BY step), 0) AS earlier FROM matched)
 """
@@ -165,9 +176,11 @@ def presence_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRESENCE_INDEX_UPSERT_SQL = f"""{sql.with_task("car_sample")}
-SELECT task_id, monitor_id, range_time, coalesce(string_agg(DISTINCT entry, '|' ORDER BY entry) FILTER (entry <> ''), '') AS cars
+SELECT task_id, monitor_id, range_time,
+    coalesce(string_agg(DISTINCT entry, '|' ORDER BY entry) FILTER (entry <> ''), '') AS cars
 FROM (
-    SELECT task_id, monitor_id, range_time, unnest(string_split(coalesce(cars, ''), '|')) AS entry FROM monitor_range_time_car
+    SELECT task_id, monitor_id, range_time, unnest(string_split(coalesce(cars, ''), '|')) AS entry
+    FROM monitor_range_time_car
     UNION ALL
     SELECT task_id, monitor_id, {sql.range_time("t")}, car || strftime({sql.time("t")}, '=%Y-%m-%d %H:%M:%S')
     FROM kept WHERE t IS NOT NULL AND monitor_id <> '' AND regexp_full_match(car, '[^|=]+'))
@@ -207,7 +220,11 @@ def task_runner(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(task: Task) -> DataFrame:
         sizes = (
-            rows.select(F.lit(task.task_type).alias("task_type"), F.lit(name).alias("result_table"), F.count("*").alias("row_count"))
+            rows.select(
+                F.lit(task.task_type).alias("task_type"),
+                F.lit(name).alias("result_table"),
+                F.count("*").alias("row_count"),
+            )
             for name, rows in store_results(store, task.task_id, analyse(warehouse, task)).items()
         )
         return _stamped(reduce(DataFrame.union, sizes), task)

@@ -16,7 +16,9 @@ from gantrywatch.streaming.job import LiveJob
 def replay(warehouse: Warehouse, job: type[LiveJob], *settings: object) -> DataFrame:
     """Stream the recorded feed through a job that starts from nothing, and return its result."""
     spark = warehouse.spark
-    return job(spark, new_folder(spark, job.__name__), *settings).catch_up(open_feed(spark, warehouse.path(schemas.FEED)))
+    return job(
+        spark, new_folder(spark, job.__name__), *settings
+    ).catch_up(open_feed(spark, warehouse.path(schemas.FEED)))
 
 
 def live_road_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +118,9 @@ def stream_monitor_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_MONITOR_STATE_SQL = f"""{sql.WITH},
-heard AS (SELECT DISTINCT {sql.time(sql.floor_to("arrived", 3600))} AS hour_start, monitor_id, camera_id, true AS works FROM messages)
+heard AS (
+    SELECT DISTINCT {sql.time(sql.floor_to("arrived", 3600))} AS hour_start, monitor_id, camera_id,
+        true AS works FROM messages)
 SELECT hour_start, monitor_id, string_agg(camera_id, ',' ORDER BY camera_id) FILTER (works IS NULL) AS missing_ids,
     count(*) - count(works) AS abnormal_cameras, count(works) AS normal_cameras
 FROM (FROM cameras, (SELECT DISTINCT hour_start FROM heard)) LEFT JOIN heard USING (hour_start, monitor_id, camera_id)
@@ -132,7 +136,8 @@ def stream_area_top_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_AREA_TOP_ROADS_SQL = f"""{sql.WITH}
 SELECT window_start, area_name,
-    (row_number() OVER (PARTITION BY window_start, area_name ORDER BY car_count DESC, road_id))::INT AS place, road_id, car_count
+    (row_number() OVER (PARTITION BY window_start, area_name ORDER BY car_count DESC, road_id))::INT AS place,
+    road_id, car_count
 FROM (
     SELECT {sql.time(sql.floor_to("arrived", 900))} AS window_start, area_name, road_id, count(*) AS car_count
     FROM messages JOIN area_names USING (area_id) WHERE road_id <> '' GROUP BY ALL)

@@ -47,8 +47,10 @@ def similar_track_cars(spark: SparkSession, folder: str) -> DataFrame:
 SIMILAR_TRACK_CARS_SQL = """
 WITH uses AS (
     SELECT *, count(*) OVER (PARTITION BY car) AS size
-    FROM (SELECT DISTINCT car, monitor_id FROM monitor_flow_action WHERE car <> '' AND monitor_id <> '') QUALIFY size >= 10)
-SELECT a.car AS car_a, b.car AS car_b, count(*)::INT AS shared_monitors, count(*) / (a.size + b.size - count(*)) AS jaccard
+    FROM (SELECT DISTINCT car, monitor_id FROM monitor_flow_action WHERE car <> '' AND monitor_id <> '')
+    QUALIFY size >= 10)
+SELECT a.car AS car_a, b.car AS car_b, count(*)::INT AS shared_monitors,
+    count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM uses a JOIN uses b ON a.monitor_id = b.monitor_id AND a.car < b.car
 GROUP BY a.car, b.car, a.size, b.size HAVING jaccard >= 0.8
 """

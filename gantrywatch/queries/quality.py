@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch import schemas
-from gantrywatch.operators import cleaning
+from gantrywatch.operators import cleaning, misreads
 from gantrywatch.plans.loading import store_normalized
 from gantrywatch.queries import sql
 from gantrywatch.scratch import new_folder
@@ -32,7 +32,9 @@ FROM (
 
 def passage_time_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage with the day, hour, minute and five-minute keys that reports group by."""
-    return cleaning.time_keys(Warehouse(spark, folder).passages()).drop("date", "action_time", "speed", "road_id", "area_id")
+    return cleaning.time_keys(Warehouse(spark, folder).passages()).drop(
+        "date", "action_time", "speed", "road_id", "area_id"
+    )
 
 
 PASSAGE_TIME_KEYS_SQL = f"""{sql.WITH}
@@ -52,7 +54,8 @@ def passage_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 PASSAGE_QUALITY_REPORT_SQL = f"""{sql.WITH}
 SELECT nullif(monitor_id, '') AS monitor_id, count(*) AS row_count,
     count(*) - count(DISTINCT [{", ".join(f"passages.{field}" for field in schemas.PASSAGE_FIELDS)}]) AS extra_copies,
-    count(*) - count(nullif(car, '')) AS missing_car, count(*) - count(t) AS bad_time, count(*) - count(kmh) AS bad_speed,
+    count(*) - count(nullif(car, '')) AS missing_car, count(*) - count(t) AS bad_time,
+    count(*) - count(kmh) AS bad_speed,
     count(t) FILTER (date IS DISTINCT FROM action_time[:10]) AS misfiled,
     count(*) - count(*) FILTER (area_id IN (SELECT area_id FROM area_info WHERE area_id <> '')) AS unknown_area
 FROM passages GROUP BY 1
@@ -65,7 +68,8 @@ def collapse_double_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COLLAPSE_DOUBLE_READS_SQL = f"""{sql.WITH},
-marked AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY car, monitor_id ORDER BY t) > 5, true) AS opens FROM sightings)
+marked AS (
+    SELECT *, coalesce(t - lag(t) OVER (PARTITION BY car, monitor_id ORDER BY t) > 5, true) AS opens FROM sightings)
 SELECT car, monitor_id, {sql.time("min(t)")} AS first_time, {sql.time("max(t)")} AS last_time, count(*) AS read_count,
     count(DISTINCT nullif(camera_id, '')) AS camera_count, max(kmh) AS top_speed
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY car, monitor_id ORDER BY t) AS visit FROM marked)
@@ -79,10 +83,30 @@ def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FEED_LATENESS_SQL = f"""{sql.WITH}
-SELECT monitor_id, n AS messages, early, late, delays[(n + 1) // 2] AS p50_delay, delays[(n * 99 + 99) // 100] AS p99_delay,
+SELECT monitor_id, n AS messages, early, late, delays[(n + 1) // 2] AS p50_delay,
+    delays[(n * 99 + 99) // 100] AS p99_delay,
     delays[-1] AS max_delay
 FROM (
-    SELECT monitor_id, count(*) AS n, count(*) FILTER (arrived < t) AS early, count(*) FILTER (arrived - t > 120) AS late,
+    SELECT monitor_id, count(*) AS n, count(*) FILTER (arrived < t) AS early,
+        count(*) FILTER (arrived - t > 120) AS late,
         list_sort(list(arrived - t)) AS delays
     FROM messages WHERE monitor_id <> '' AND t IS NOT NULL GROUP BY monitor_id)
 """
+
+
+def misread_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rarely seen plates that are one character off a known car which was on the road at the time."""
+    return misreads.misread_plates(Warehouse(spark, folder).passages())
+
+
+MISREAD_PLATES_SQL = f"""{sql.WITH},
+plates AS (SELECT car, count(*) AS n, list(t) AS times FROM passages WHERE car <> '' AND t IS NOT NULL GROUP BY car),
+variants AS (
+    SELECT *, left(car, i) AS head, substr(car, i + 2) AS tail
+    FROM (SELECT *, unnest(range(length(car))) AS i FROM plates))
+SELECT rare.car, rare.n AS sightings, known.car AS likely_car, known.n AS likely_sightings
+FROM variants rare JOIN variants known USING (head, tail)
+WHERE rare.n <= 2 AND known.n >= 5
+    AND list_min([least(abs(t - rare.times[1]), abs(t - rare.times[-1])) FOR t IN known.times]) <= 1800
+QUALIFY row_number() OVER (PARTITION BY rare.car ORDER BY known.n DESC, known.car) = 1
+"""

@@ -33,8 +33,10 @@ REWRITE_REPORT_FIELD_SQL = rf"""{sql.WITH}
 SELECT report_id, rewritten AS infos, rewritten IS DISTINCT FROM original AS changed
 FROM (
     SELECT DISTINCT report_id, infos AS original,
-        regexp_replace(infos, '(^|\|)cameraCount(=[^|]*)?(\||$)', '\1cameraCount=' || coalesce(n, 0) || '\3') AS rewritten
-    FROM monitor_report LEFT JOIN (SELECT monitor_id, count(*) AS n FROM cameras GROUP BY monitor_id) USING (monitor_id))
+        regexp_replace(infos, '(^|\|)cameraCount(=[^|]*)?(\||$)', '\1cameraCount=' || coalesce(n, 0) || '\3')
+        AS rewritten
+    FROM monitor_report LEFT JOIN (SELECT monitor_id, count(*) AS n FROM cameras
+        GROUP BY monitor_id) USING (monitor_id))
 """
 
 
@@ -46,8 +48,10 @@ def merge_camera_tallies(spark: SparkSession, folder: str) -> DataFrame:
 MERGE_CAMERA_TALLIES_SQL = r"""
 SELECT monitor_id, string_agg(id || '=' || weight, '|' ORDER BY id) AS tally, sum(weight)::BIGINT AS total
 FROM (
-    SELECT monitor_id, split_part(piece, '=', 1) AS id, sum(coalesce(try_cast(split_part(piece, '=', 2) AS INT), 1)) AS weight
-    FROM (SELECT monitor_id, unnest(string_split(camera_tally, '|')) AS piece FROM (SELECT DISTINCT * FROM monitor_report))
+    SELECT monitor_id, split_part(piece, '=', 1) AS id,
+        sum(coalesce(try_cast(split_part(piece, '=', 2) AS INT), 1)) AS weight
+    FROM (SELECT monitor_id, unnest(string_split(camera_tally, '|')) AS piece
+        FROM (SELECT DISTINCT * FROM monitor_report))
     WHERE monitor_id <> '' AND regexp_full_match(piece, '[^=]+(=\d{1,9})?') GROUP BY ALL)
 GROUP BY monitor_id
 """

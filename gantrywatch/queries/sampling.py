@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantrywatch.operators import sampling
+from gantrywatch.operators import sampling, tracks
 from gantrywatch.queries import sql
 from gantrywatch.sources.warehouse import Warehouse
 
@@ -27,6 +27,19 @@ def seeded_sample_details(spark: SparkSession, folder: str) -> DataFrame:
 
 SEEDED_SAMPLE_DETAILS_SQL = f"""{sql.WITH}, {sql.draws("passages", str(SAMPLE_SIZE), "42")}
 SELECT car, times_drawn, first_drawn, date, monitor_id, camera_id, action_time, speed, road_id
-FROM passages JOIN (SELECT car, count(*)::INT AS times_drawn, min(date_hour) AS first_drawn FROM draws GROUP BY car) USING (car)
+FROM passages JOIN (SELECT car, count(*)::INT AS times_drawn, min(date_hour) AS first_drawn FROM draws
+    GROUP BY car) USING (car)
 WHERE t IS NOT NULL
 """
+
+
+def sampled_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The track of each car of the seeded sample, dated by its last passage."""
+    return tracks.sampled_tracks(seeded_sample_details(spark, folder))
+
+
+SAMPLED_TRACKS_SQL = f"""{sql.WITH}, {sql.draws("passages", str(SAMPLE_SIZE), "42")}
+SELECT last(date ORDER BY t, monitor_id, date NULLS FIRST) AS date, car,
+    string_agg(monitor_id, ',' ORDER BY t, monitor_id) AS track
+FROM sightings SEMI JOIN draws USING (car) GROUP BY car
+"""

@@ -2,7 +2,8 @@
 
 from gantrywatch.schemas import PASSAGE_FIELDS
 
-SECOND = r"""CASE WHEN regexp_full_match(action_time, '\d{4}-\d\d-\d\d \d\d:[0-5]\d:[0-5]\d') AND action_time[:4] <> '0000'
+SECOND = r"""CASE
+    WHEN regexp_full_match(action_time, '\d{4}-\d\d-\d\d \d\d:[0-5]\d:[0-5]\d') AND action_time[:4] <> '0000'
     THEN (try_cast(action_time[:10] AS DATE) - DATE '1970-01-01') * 86400
         + action_time[12:13]::INT * 3600 + action_time[15:16]::INT * 60 + action_time[18:19]::INT END"""
 
@@ -11,7 +12,8 @@ SPEED = r"CASE WHEN regexp_full_match(speed, '[+-]?\d{1,9}') THEN speed::INT END
 FLOW_LEVEL = """CASE WHEN car_count > 170 THEN 'A LEVEL' WHEN car_count > 160 THEN 'B LEVEL'
     WHEN car_count > 150 THEN 'C LEVEL' ELSE 'D LEVEL' END"""
 
-REJECT_REASON = """CASE WHEN date IS NULL THEN 'date' WHEN monitor_id IS NULL THEN 'monitor_id' WHEN car IS NULL THEN 'car'
+REJECT_REASON = """CASE
+    WHEN date IS NULL THEN 'date' WHEN monitor_id IS NULL THEN 'monitor_id' WHEN car IS NULL THEN 'car'
     WHEN action_time IS NULL THEN 'action_time' WHEN speed IS NULL THEN 'speed' END"""
 
 
@@ -44,7 +46,8 @@ def _split(table: str) -> str:
 
 def _parameter(key: str) -> str:
     return f"""CASE WHEN json_valid(task_param) THEN
-        CASE WHEN json_type(task_param, '$.{key}') = 'ARRAY' THEN json_extract_string(task_param, '$.{key}[0]') END END"""
+        CASE WHEN json_type(task_param, '$.{key}') = 'ARRAY' THEN json_extract_string(task_param, '$.{key}[0]') END
+    END"""
 
 
 def _typed(rows: str) -> str:
@@ -107,7 +110,8 @@ quotas AS (
         FROM (SELECT begins, count(*) AS car_count FROM car_hours GROUP BY begins))),
 draws AS (
     SELECT date_hour, car,
-        (row_number() OVER (PARTITION BY begins ORDER BY md5({seed} || '|' || date_hour || '|' || car), car))::INT AS draw_no
+        (row_number() OVER (PARTITION BY begins ORDER BY md5({seed} || '|' || date_hour || '|' || car), car))::INT
+        AS draw_no
     FROM (SELECT *, strftime(begins, '%Y-%m-%d_%H') AS date_hour FROM car_hours JOIN quotas USING (begins))
     QUALIFY draw_no <= quota)
 """
@@ -116,12 +120,14 @@ draws AS (
 def route_matches(rows: str, route: str) -> str:
     """A named subquery ``matched`` with the ``step``, ``prefix`` and ``match_count`` of a route over ``rows``."""
     return f"""
-prefixes AS (SELECT step, route[:step] AS wanted FROM (SELECT route, unnest(range(1, len(route) + 1)) AS step FROM ({route}))),
+prefixes AS (
+    SELECT step, route[:step] AS wanted FROM (SELECT route, unnest(range(1, len(route) + 1)) AS step FROM ({route}))),
 paths AS (
     SELECT list(monitor_id ORDER BY t, monitor_id) AS path FROM {rows}
     WHERE car <> '' AND monitor_id <> '' AND t IS NOT NULL GROUP BY car),
 matched AS (
     SELECT step::INT AS step, array_to_string(wanted, ',') AS prefix,
-        coalesce(sum(len(list_filter(range(len(path)), lambda i: path[i + 1:i + step] = wanted))), 0)::BIGINT AS match_count
+        coalesce(sum(len(list_filter(range(len(path)), lambda i: path[i + 1:i + step] = wanted))), 0)::BIGINT
+        AS match_count
     FROM prefixes LEFT JOIN paths ON true GROUP BY ALL)
 """

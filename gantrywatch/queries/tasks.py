@@ -16,7 +16,8 @@ def task_parameters(spark: SparkSession, folder: str) -> DataFrame:
 TASK_PARAMETERS_SQL = f"""{sql.WITH}
 SELECT *, coalesce(start_date <= end_date, false) AS range_ok
 FROM (
-    SELECT task_id, {sql.day("start_date")} AS start_date, {sql.day("end_date")} AS end_date, top_num, extract_num, route, cars
+    SELECT task_id, {sql.day("start_date")} AS start_date, {sql.day("end_date")} AS end_date, top_num, extract_num,
+        route, cars
     FROM requests)
 """
 
@@ -29,7 +30,8 @@ def task_car_search(spark: SparkSession, folder: str) -> DataFrame:
 
 TASK_CAR_SEARCH_SQL = f"""{sql.WITH}
 SELECT task_id, monitor_flow_action.*
-FROM monitor_flow_action JOIN (SELECT DISTINCT task_id, start_date, end_date, unnest(cars) AS plate FROM requests) ON car = plate
+FROM monitor_flow_action JOIN (SELECT DISTINCT task_id, start_date, end_date, unnest(cars) AS plate FROM requests)
+    ON car = plate
 WHERE date BETWEEN start_date AND end_date
 """
 
@@ -45,7 +47,8 @@ daily AS (SELECT date, monitor_id, count(*) AS n FROM passages SEMI JOIN cameras
 totals AS (
     SELECT task_id, top_num, monitor_id, sum(n)::BIGINT AS car_count
     FROM requests JOIN daily ON date BETWEEN start_date AND end_date WHERE top_num IS NOT NULL GROUP BY ALL)
-SELECT task_id, (row_number() OVER (PARTITION BY task_id ORDER BY car_count DESC, monitor_id))::INT AS place, monitor_id, car_count
+SELECT task_id, (row_number() OVER (PARTITION BY task_id ORDER BY car_count DESC, monitor_id))::INT AS place,
+    monitor_id, car_count
 FROM totals QUALIFY place <= top_num
 """
 
@@ -61,7 +64,8 @@ asked AS (
     SELECT task_id, start_date, end_date, generate_subscripts(route, 1)::INT AS step, unnest(route) AS monitor_id
     FROM requests WHERE start_date IS NOT NULL AND end_date IS NOT NULL),
 kept AS MATERIALIZED (
-    SELECT start_date, end_date, car, monitor_id, row_number() OVER (ORDER BY start_date, end_date, car, t, monitor_id) AS n
+    SELECT start_date, end_date, car, monitor_id,
+        row_number() OVER (ORDER BY start_date, end_date, car, t, monitor_id) AS n
     FROM sightings JOIN (SELECT DISTINCT start_date, end_date FROM asked) ON date BETWEEN start_date AND end_date),
 runs(task_id, step, car, n) AS (
     SELECT task_id, step, car, n FROM asked JOIN kept USING (start_date, end_date, monitor_id) WHERE step = 1

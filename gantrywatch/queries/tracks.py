@@ -22,6 +22,16 @@ GROUP BY car HAVING bool_or(monitor_id = '{MAIN_MONITOR}')
 """
 
 
+def cohort_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage, anywhere, of the cars that passed the main monitor."""
+    return tracks.cohort_passages(Warehouse(spark, folder).passages(), MAIN_MONITOR)
+
+
+COHORT_PASSAGES_SQL = f"""{sql.WITH}
+SELECT * FROM monitor_flow_action WHERE car IN (SELECT car FROM sightings WHERE monitor_id = '{MAIN_MONITOR}')
+"""
+
+
 def car_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The timed track of every car."""
     return tracks.timed_tracks(Warehouse(spark, folder).passages())
@@ -95,7 +105,8 @@ def commuter_routes(spark: SparkSession, folder: str) -> DataFrame:
 COMMUTER_ROUTES_SQL = f"""{sql.WITH},
 trips AS (
     SELECT car, {sql.time("min(t)")} AS begins, string_agg(monitor_id, ',' ORDER BY seq) AS route,
-        CASE WHEN hour(begins) BETWEEN 6 AND 9 THEN 'morning' WHEN hour(begins) BETWEEN 16 AND 19 THEN 'evening' END AS peak
+        CASE WHEN hour(begins) BETWEEN 6 AND 9 THEN 'morning'
+            WHEN hour(begins) BETWEEN 16 AND 19 THEN 'evening' END AS peak
     FROM trip_steps WHERE new_stop GROUP BY car, trip_no HAVING count(DISTINCT monitor_id) > 1),
 habits AS (SELECT car, peak, route, count(DISTINCT begins::DATE)::INT AS route_days FROM trips GROUP BY ALL),
 activity AS (SELECT car, peak, count(DISTINCT begins::DATE)::INT AS active_days FROM trips GROUP BY ALL)
@@ -154,7 +165,9 @@ def route_exits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROUTE_EXITS_SQL = f"""{sql.WITH},
-runs AS (SELECT list(monitor_id) OVER (PARTITION BY car ORDER BY seq ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run FROM steps),
+runs AS (
+    SELECT list(monitor_id) OVER (PARTITION BY car ORDER BY seq ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
+    FROM steps),
 matches AS (
     SELECT step::INT AS step, run[step + 1] AS next_monitor_id, count(*) OVER (PARTITION BY step) AS total
     FROM runs, range(1, 5) numbers(step) WHERE run[:step] = {list(MAIN_ROUTE)}[:step])

@@ -73,4 +73,6 @@ class Warehouse:
 
 def as_stored(passages: DataFrame, origin: str = "stored") -> DataFrame:
     """Passages with their partition and their ``origin``: 'stored' from a full load, 'upload' from a late file."""
-    return passages.select(*schemas.PASSAGE_FIELDS, F.lit(origin).alias("origin"), day_partition("date").alias(FILED_DAY))
+    return passages.select(
+        *schemas.PASSAGE_FIELDS, F.lit(origin).alias("origin"), day_partition("date").alias(FILED_DAY)
+    )

@@ -8,7 +8,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from gantrywatch.functions.lines import accepted
 from gantrywatch.operators.watchlist import hits_under_edits, watchlist_hits
 from gantrywatch.schemas import SCHEMAS, WATCHLIST
 from gantrywatch.scratch import materialize
@@ -42,18 +41,20 @@ class WatchlistAlerts(LiveJob):
 
     watchlist: Callable[[], DataFrame]
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_fields(feed)
-        messages = accepted(checked).select("message_id", "arrived_at", "car", "monitor_id", "action_time", "line")
-        return {"alerts": each_batch(messages, self._alert), "quarantine": self._quarantine(checked)}
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_fields(feed)
+
+    def writers(self, messages: DataFrame) -> Writers:
+        sightings = messages.select("message_id", "arrived_at", "car", "monitor_id", "action_time", "line")
+        return {"alerts": each_batch(sightings, self._alert)}
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("batch_id")
 
     @property
     def _alerts(self) -> PartitionedTable:
-        schema = "message_id bigint, arrived_at timestamp, car string, monitor_id string, action_time string, line string"
-        return self._batch_table("alerts", schema)
+        passage = "car string, monitor_id string, action_time string, line string"
+        return self._batch_table("alerts", f"message_id bigint, arrived_at timestamp, {passage}")
 
     def _alert(self, messages: DataFrame, batch_id: int) -> None:
         write_batch(self._alerts, watchlist_hits(messages, self.watchlist()), batch_id)
@@ -69,10 +70,12 @@ class EditedWatchlistAlerts(LiveJob):
     watchlist: Callable[[], DataFrame]
     edits: Callable[[], DataFrame]
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_fields(feed, "car")
-        messages = accepted(checked).select("message_id", "arrived_at", "car", "monitor_id")
-        return {"alerts": each_batch(messages, self._alert, reads=2), "quarantine": self._quarantine(checked)}
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_fields(feed, "car")
+
+    def writers(self, messages: DataFrame) -> Writers:
+        sightings = messages.select("message_id", "arrived_at", "car", "monitor_id")
+        return {"alerts": each_batch(sightings, self._alert, reads=2)}
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("batch_id")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.lines import accepted
 from gantrywatch.functions.text import sorted_list
 from gantrywatch.functions.times import HOUR, floor_to
 from gantrywatch.operators.health import CAMERA, registered_cameras
@@ -25,12 +24,14 @@ class SilentCameras(LiveJob):
 
     registry: Callable[[], DataFrame]
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_fields(feed)
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_fields(feed)
+
+    def writers(self, messages: DataFrame) -> Writers:
         hour = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), HOUR)).alias("hour_start")
-        heard = accepted(checked).select(hour, *CAMERA).withWatermark("hour_start", f"{HOUR + self.disorder_seconds} seconds")
+        heard = messages.select(hour, *CAMERA).withWatermark("hour_start", f"{HOUR + self.disorder_seconds} seconds")
         news = heard.dropDuplicates().select(*CAMERA, F.unix_seconds("hour_start").alias("hour"))
-        return {"report": each_batch(news, self._judge, reads=2), "quarantine": self._quarantine(checked)}
+        return {"report": each_batch(news, self._judge, reads=2)}
 
     def result(self) -> DataFrame:
         return self._report.read().drop("hour")
@@ -42,7 +43,9 @@ class SilentCameras(LiveJob):
     @property
     def _report(self) -> PartitionedTable:
         counts = "abnormal_cameras bigint, normal_cameras bigint"
-        return self._table("report", f"hour_start timestamp, monitor_id string, missing_ids string, {counts}, hour bigint", "hour")
+        return self._table(
+            "report", f"hour_start timestamp, monitor_id string, missing_ids string, {counts}, hour bigint", "hour"
+        )
 
     def _judge(self, news: DataFrame, batch_id: int) -> None:
         hours = self._heard.partitions_of(news)
@@ -73,9 +76,11 @@ class AreaTopRoads(LiveJob):
 
     areas: Callable[[], DataFrame]
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_fields(feed, "road_id")
-        named = enrich_area(self._by_arrival(accepted(checked)), self.areas())
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_fields(feed, "road_id")
+
+    def writers(self, messages: DataFrame) -> Writers:
+        named = enrich_area(self._by_arrival(messages), self.areas())
         counts = named.groupBy(F.window("arrived_at", "15 minutes"), "area_name", "road_id").count()
         changes = counts.select(
             F.col("window.start").alias("window_start"),
@@ -84,7 +89,7 @@ class AreaTopRoads(LiveJob):
             F.col("count").alias("car_count"),
             floor_to(F.unix_seconds("window.start"), HOUR).alias("hour"),
         )
-        return {"board": each_batch(changes, self._update, reads=2), "quarantine": self._quarantine(checked)}
+        return {"board": each_batch(changes, self._update, reads=2)}
 
     def result(self) -> DataFrame:
         return self._board.read().drop("hour")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch.functions.columns import computed_once
 from gantrywatch.functions.lines import reject_unless, split_lines
+from gantrywatch.functions.measures import parse_speed
 from gantrywatch.functions.text import is_present
 from gantrywatch.functions.times import parse_time
 from gantrywatch.operators.cleaning import LATE_AFTER_SECONDS
@@ -41,7 +42,9 @@ def kafka_messages(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     topic = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
     message_id = F.shiftleft(F.shiftleft(topic, _PARTITION_BITS) + F.col("partition"), _OFFSET_BITS) + F.col("offset")
     return records.select(
-        message_id.alias("message_id"), F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("line")
+        message_id.alias("message_id"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("line"),
     )
 
 
@@ -67,6 +70,11 @@ def check_timely(messages: DataFrame, *required: str) -> DataFrame:
     return reject_unless(check_time(messages, *required), untimely=F.abs(delay) <= LATE_AFTER_SECONDS * 1_000_000)
 
 
+def check_speed(checked: DataFrame) -> DataFrame:
+    """Turn the ``speed`` of split messages into a number, and reject those without a valid one."""
+    return reject_unless(computed_once(checked, speed=parse_speed("speed")), speed=F.col("speed").isNotNull())
+
+
 def _file_messages(files: DataFrame) -> DataFrame:
     """Each line of each file as a message that arrived when the file was written."""
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")

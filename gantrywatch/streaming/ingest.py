@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.lines import accepted, split_lines
+from gantrywatch.functions.lines import split_lines
 from gantrywatch.operators.cleaning import type_passages
 from gantrywatch.operators.presence import BUCKET, merge_by_time, presence_index
 from gantrywatch.plans.loading import TYPED_SCHEMA
@@ -17,10 +17,12 @@ from gantrywatch.streaming.keyed import KeyedTable
 class PassageIngest(LiveJob):
     """Appends usable messages, however late, to a typed table partitioned by ``date``, and quarantines the rest."""
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = type_passages(split_lines(feed))
-        usable = accepted(checked).select("message_id", *PASSAGE_FIELDS)
-        return {"passages": self._append("passages", usable).partitionBy("date"), "quarantine": self._quarantine(checked)}
+    def check(self, feed: DataFrame) -> DataFrame:
+        return type_passages(split_lines(feed))
+
+    def writers(self, messages: DataFrame) -> Writers:
+        usable = messages.select("message_id", *PASSAGE_FIELDS)
+        return {"passages": self._append("passages", usable).partitionBy("date")}
 
     def passages(self) -> DataFrame:
         """The typed table."""
@@ -35,25 +37,31 @@ class PassageIngest(LiveJob):
 class Deduplicate(LiveJob):
     """Passes on each timely line once. A line is remembered only until no timely copy of it can follow."""
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_timely(feed)
-        timely = accepted(checked).select("line", "message_id", "monitor_id", "car", "passed_at")
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_timely(feed)
+
+    def writers(self, messages: DataFrame) -> Writers:
+        timely = messages.select("line", "message_id", "monitor_id", "car", "passed_at")
         once = self._by_passing(timely).dropDuplicates(["line", "passed_at"])
-        return {"passages": self._append("passages", once), "quarantine": self._quarantine(checked)}
+        return {"passages": self._append("passages", once)}
 
     def result(self) -> DataFrame:
-        return self._appended("passages", "line string, message_id bigint, monitor_id string, car string, passed_at timestamp")
+        return self._appended(
+            "passages", "line string, message_id bigint, monitor_id string, car string, passed_at timestamp"
+        )
 
 
 class CarLastSeen(LiveJob):
     """Keeps one row per car with its latest passage and its number of sightings. Late messages count too."""
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_time(feed, "car", "monitor_id")
-        sightings = accepted(checked).select(
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_time(feed, "car", "monitor_id")
+
+    def writers(self, messages: DataFrame) -> Writers:
+        sightings = messages.select(
             "car", F.col("passed_at").alias("last_time"), "monitor_id", "message_id", F.lit(1).alias("sightings")
         )
-        return {"last_seen": each_batch(sightings, self._cars.upsert), "quarantine": self._quarantine(checked)}
+        return {"last_seen": each_batch(sightings, self._cars.upsert)}
 
     def result(self) -> DataFrame:
         return self._cars.read()
@@ -67,10 +75,12 @@ class CarLastSeen(LiveJob):
 class PresenceIndex(LiveJob):
     """Keeps the five-minute presence index current. A late message extends its old bucket."""
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_time(feed, "car", "monitor_id")
-        passages = accepted(checked).select("monitor_id", "car", "action_time")
-        return {"index": each_batch(passages, self._merge, reads=2), "quarantine": self._quarantine(checked)}
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_time(feed, "car", "monitor_id")
+
+    def writers(self, messages: DataFrame) -> Writers:
+        passages = messages.select("monitor_id", "car", "action_time")
+        return {"index": each_batch(passages, self._merge, reads=2)}
 
     def result(self) -> DataFrame:
         return self._index.read().drop("date_hour")

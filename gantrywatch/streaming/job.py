@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gantrywatch.functions.lines import rejected
+from gantrywatch.functions.lines import accepted, rejected
 from gantrywatch.operators.cleaning import LATE_AFTER_SECONDS
 from gantrywatch.schemas import FEED, SCHEMAS
 from gantrywatch.sources.partitioned import PartitionedTable
@@ -35,19 +35,29 @@ class LiveJob(ABC):
     disorder_seconds: int = field(default=DEFAULT_DISORDER_SECONDS, kw_only=True)
 
     @abstractmethod
-    def writers(self, feed: DataFrame) -> Writers:
-        """The job's outputs by name, ready to start."""
+    def check(self, feed: DataFrame) -> DataFrame:
+        """The messages split into fields, with a ``reject_reason`` for those that the job cannot use."""
+
+    @abstractmethod
+    def writers(self, messages: DataFrame) -> Writers:
+        """What the job does with the usable messages, by name."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The answer for all messages processed so far, from what the job has stored."""
 
+    def outputs(self, feed: DataFrame) -> Writers:
+        """The job's ``writers`` and its quarantine, ready to start."""
+        checked = self.check(feed)
+        set_aside = rejected(checked).select("message_id", "arrived_at", "line", "reject_reason")
+        return {**self.writers(accepted(checked)), "quarantine": self._append("quarantine", set_aside)}
+
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start all outputs with a batch every ``interval``; with None they stop once they have caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start()
-            for name, writer in self.writers(feed).items()
+            for name, writer in self.outputs(feed).items()
         ]
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -80,9 +90,6 @@ class LiveJob(ABC):
     def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
-    def _quarantine(self, checked: DataFrame) -> DataStreamWriter:
-        return self._append("quarantine", rejected(checked).select("message_id", "arrived_at", "line", "reject_reason"))
-
     def _table(self, name: str, schema: str, partition: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gantrywatch.functions.lines import accepted
 from gantrywatch.functions.times import MINUTE
 from gantrywatch.operators.filters import filter_area
 from gantrywatch.operators.overlap import AREA_PAIR
@@ -31,15 +30,17 @@ class Trips(LiveJob):
         with temporary_settings(self.spark, _MERGE_SESSIONS_EARLY):
             return super().start(feed, interval)
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_timely(feed, "car", "monitor_id")
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_timely(feed, "car", "monitor_id")
+
+    def writers(self, messages: DataFrame) -> Writers:
         stop = F.struct("second", "monitor_id")
         sessions = (
-            self._by_passing(accepted(checked))
+            self._by_passing(messages)
             .groupBy(F.session_window("passed_at", f"{TRIP_GAP} seconds"), "car")
             .agg(F.min(stop).alias("min"), F.max(stop).alias("max"), F.count("*").alias("count"))
         )
-        return {"trips": self._append("trips", _as_trips(sessions)), "quarantine": self._quarantine(checked)}
+        return {"trips": self._append("trips", _as_trips(sessions))}
 
     def closed(self) -> DataFrame:
         """The trips that no message can extend any more."""
@@ -68,10 +69,12 @@ class RouteCounts(LiveJob):
 
     route: Sequence[str]
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_timely(feed, "car", "monitor_id")
-        passages = accepted(checked).select("car", "second", "monitor_id", F.lit(0).alias("depth"), F.lit(1).alias("copies"))
-        return {"runs": each_batch(passages, self._runs.upsert, reads=3), "quarantine": self._quarantine(checked)}
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_timely(feed, "car", "monitor_id")
+
+    def writers(self, messages: DataFrame) -> Writers:
+        passages = messages.select("car", "second", "monitor_id", F.lit(0).alias("depth"), F.lit(1).alias("copies"))
+        return {"runs": each_batch(passages, self._runs.upsert, reads=3)}
 
     def result(self) -> DataFrame:
         return prefix_counts(self._runs.current_rows(), self.route).drop("previous_count")
@@ -86,7 +89,7 @@ class RouteCounts(LiveJob):
         second, reach = F.col("second"), len(self.route) - 1
         passages = rows.where(F.col("car").isNotNull()).select("car", "second", "monitor_id")
         horizon = (passages.agg(F.max(second)).first()[0] or 0) - self._passing_disorder
-        timeline = Timeline.of(passages.distinct(), ["second", "monitor_id"], heavy_plates(passages, second))
+        timeline = Timeline.of(passages.distinct(), ["second", "monitor_id"], heavy_plates(passages))
 
         # A run is decided by the passage that leaves or completes the route, once none can slip in before it.
         decided_at = F.get("seconds", F.least("depth", F.lit(reach)))
@@ -113,10 +116,12 @@ class AreaOverlap(LiveJob):
     areas: tuple[str, str] = AREA_PAIR
     within: int = 30 * MINUTE
 
-    def writers(self, feed: DataFrame) -> Writers:
-        checked = check_timely(feed, "car")
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_timely(feed, "car")
+
+    def writers(self, messages: DataFrame) -> Writers:
         two_periods = F.window("passed_at", f"{2 * self.within} seconds", f"{self.within} seconds").alias("periods")
-        messages = self._by_passing(filter_area(accepted(checked), *self.areas)).select("car", "area_id", "second", two_periods)
+        sightings = self._by_passing(filter_area(messages, *self.areas)).select("car", "area_id", "second", two_periods)
         is_later = F.col("second") >= F.unix_seconds("periods.start") + self.within
 
         def seen(area: str, period: Column) -> Column:
@@ -128,8 +133,8 @@ class AreaOverlap(LiveJob):
             return F.when(preceded, first)
 
         first_match = F.timestamp_seconds(F.least(match_in(*self.areas), match_in(*reversed(self.areas))))
-        matches = messages.groupBy("periods", "car").agg(first_match.alias("first_match")).drop("periods").dropna()
-        return {"matches": each_batch(matches, self._matches.upsert), "quarantine": self._quarantine(checked)}
+        matches = sightings.groupBy("periods", "car").agg(first_match.alias("first_match")).drop("periods").dropna()
+        return {"matches": each_batch(matches, self._matches.upsert)}
 
     def result(self) -> DataFrame:
         return self._matches.read()

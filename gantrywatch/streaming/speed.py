@@ -7,12 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.lines import accepted, reject_unless
-from gantrywatch.functions.measures import parse_speed
 from gantrywatch.operators.speed import sliding_speed
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.alerts import WatchlistAlerts
-from gantrywatch.streaming.feed import check_fields, check_timely
+from gantrywatch.streaming.feed import check_fields, check_speed, check_timely
 from gantrywatch.streaming.job import LiveJob, Writers, each_batch, write_batch
 
 
@@ -29,17 +27,18 @@ class _SlidingSpeed(LiveJob):
         keys = "window_start timestamp, window_end timestamp, monitor_id string"
         return self._batch_table("windows", f"{keys}, car_count bigint, speed_sum bigint, avg_speed bigint")
 
-    def _speed_writers(self, messages: DataFrame, time_column: str, watermarked: Callable[[DataFrame], DataFrame]) -> Writers:
-        checked = reject_unless(messages.withColumn("speed", parse_speed("speed")), speed=F.col("speed").isNotNull())
-        windows = sliding_speed(watermarked(accepted(checked)), time_column)
-        return {"windows": each_batch(windows, partial(write_batch, self._windows)), "quarantine": self._quarantine(checked)}
+    def _window_writers(self, readings: DataFrame, time_column: str) -> Writers:
+        return {"windows": each_batch(sliding_speed(readings, time_column), partial(write_batch, self._windows))}
 
 
 class EventTimeSpeed(_SlidingSpeed):
     """Windows by the time at which cars passed, over the timely messages."""
 
-    def writers(self, feed: DataFrame) -> Writers:
-        return self._speed_writers(check_timely(feed, "monitor_id"), "passed_at", self._by_passing)
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_speed(check_timely(feed, "monitor_id"))
+
+    def writers(self, messages: DataFrame) -> Writers:
+        return self._window_writers(self._by_passing(messages), "passed_at")
 
 
 @dataclass(frozen=True)
@@ -48,9 +47,15 @@ class LiveRoad(_SlidingSpeed):
 
     watchlist: Callable[[], DataFrame]
 
-    def writers(self, feed: DataFrame) -> Writers:
-        speeds = self._speed_writers(check_fields(feed, "monitor_id"), "arrived_at", self._by_arrival)
-        return {**speeds, "alerts": self._alerting.writers(feed)["alerts"]}
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_speed(check_fields(feed, "monitor_id"))
+
+    def writers(self, messages: DataFrame) -> Writers:
+        return self._window_writers(self._by_arrival(messages), "arrived_at")
+
+    def outputs(self, feed: DataFrame) -> Writers:
+        """A message without a monitor or a speed counts in no window, but still raises its alert."""
+        return {**super().outputs(feed), "alerts": self._alerting.outputs(feed)["alerts"]}
 
     def alerts(self) -> DataFrame:
         """The alerts raised so far."""

@@ -22,15 +22,25 @@ FAULTS = {
     "action_time": [
         *(None, "", "2024-03-11T08:00:00", "2024-03-11 08:00", "2024-03-11 08:61:00", "2024-02-30 08:00:00"),
         *("0000-00-00 00:00:00", "2024-03-11 08:00:00 ", "２024-03-11 08:00:00", "2024-03-11 24:00:00"),
-        *("2024-03-14 32:10:00", "2024-02-28 99:59:59", "2024-03-10 02:30:00", "1969-12-31 23:59:58", "2034-03-11 08:00:00"),
+        *("2024-03-14 32:10:00", "2024-02-28 99:59:59", "2024-03-10 02:30:00"),
+        *("1969-12-31 23:59:58", "2034-03-11 08:00:00"),
     ],
     "speed": [None, "", "N/A", "72.5", " 72", "0072", "+130", "-1", "-0", "-200", "999999999", "4294967295", "７2"],
     "road_id": [None, "", "01", "10"],
     "area_id": [None, "", "1", "00", "02", "09"],
 }
 
-AREAS = [("01", "岚汀区"), ("01", "岚汀区"), ("02", "Dock_Zone:2"), ("03", "岚汀区"), ("03", "Second name"), ("09", None),
-         ("00", ""), (None, "Nowhere"), ("12", "No traffic")]
+AREAS = [
+    ("01", "岚汀区"),
+    ("01", "岚汀区"),
+    ("02", "Dock_Zone:2"),
+    ("03", "岚汀区"),
+    ("03", "Second name"),
+    ("09", None),
+    ("00", ""),
+    (None, "Nowhere"),
+    ("12", "No traffic"),
+]
 
 ODD_PARAMETERS = [
     None,
@@ -52,10 +62,25 @@ ODD_PARAMETERS = [
 
 ODD_LINES = ["", "\t" * 7, "a,b,c", "one\ttwo", "\t".join(schemas.PASSAGE_FIELDS), "\t".join("123456789")]
 
-ODD_RECORDS = [None, "", "|", "|a=1|b=|c=1=2|a=3|=4", "cameraCount", "cameraCount=|cameraCount=9", "CameraCount=1| a=1,2",
-               "x=1|cameraCount=2=3|y", "cameraCounts=4|cameraCount=2"]
+ODD_RECORDS = [
+    None,
+    "",
+    "|",
+    "|a=1|b=|c=1=2|a=3|=4",
+    "cameraCount",
+    "cameraCount=|cameraCount=9",
+    "CameraCount=1| a=1,2",
+    "x=1|cameraCount=2=3|y",
+    "cameraCounts=4|cameraCount=2",
+]
 
-ODD_TALLIES = [None, "", "a|a=5|b", "=3|c=|d=1=2|e=x|f=1234567890|g=0", "1=999999999|11=999999999|1=999999999|1=999999999"]
+ODD_TALLIES = [
+    None,
+    "",
+    "a|a=5|b",
+    "=3|c=|d=1=2|e=x|f=1234567890|g=0",
+    "1=999999999|11=999999999|1=999999999|1=999999999",
+]
 
 
 def awkward_city(seed: int = 1) -> dict[str, list[tuple]]:
@@ -63,7 +88,7 @@ def awkward_city(seed: int = 1) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     stored = _with_faults(chance, _traffic(chance, days=range(-2, 5)))
     return {
-        schemas.PASSAGES: stored + [passage("tab\tand\nbreak\r")],
+        schemas.PASSAGES: stored + [passage("tab\tand\nbreak\r"), passage("沪B0000O"), passage("沪B000I1", at=-4 * DAY)],
         schemas.REGISTRY: _registry(),
         schemas.AREAS: AREAS,
         schemas.TASKS: _tasks(chance),
@@ -71,7 +96,12 @@ def awkward_city(seed: int = 1) -> dict[str, list[tuple]]:
         schemas.FEED: _feed(chance),
         schemas.WATCHLIST: [(car,) for car in [*CARS[:6], CARS[0], HEAVY_PLATE, "", "沪B00001 ", "never seen"]],
         schemas.WATCHLIST_EDITS: [
-            (edit_id, chance.choice([*CARS[3:9], *[HEAVY_PLATE] * 3, ""]), chance.random() < 0.5, after(chance.randrange(-2, 20) * 600))
+            (
+                edit_id,
+                chance.choice([*CARS[3:9], *[HEAVY_PLATE] * 3, ""]),
+                chance.random() < 0.5,
+                after(chance.randrange(-2, 20) * 600),
+            )
             for edit_id in chance.sample(range(1000), 60)
         ],
         schemas.PRESENCE_INDEX: [
@@ -88,7 +118,11 @@ def awkward_city(seed: int = 1) -> dict[str, list[tuple]]:
 def _sighting(chance: random.Random, car: str, monitor: str, at: int) -> tuple:
     number = int(monitor)
     speed = chance.randrange(35) if number == 4 else chance.choice([0, 59, 60, 89, 90, 119, 120, 150])
-    place = {"camera_id": f"{chance.randrange(2):05}", "road_id": str(number // 2 + chance.randrange(2)), "area_id": f"0{number % 3 + 1}"}
+    place = {
+        "camera_id": f"{chance.randrange(2):05}",
+        "road_id": str(number // 2 + chance.randrange(2)),
+        "area_id": f"0{number % 3 + 1}",
+    }
     return passage(car, monitor, at, speed=str(speed), **place)
 
 
@@ -107,14 +141,20 @@ def _traffic(chance: random.Random, days: range) -> list[tuple]:
     for _ in range(len(rows) // 14):
         at = chance.randrange(days.start * DAY, days.stop * DAY)
         monitors = MONITORS[1:6] if chance.random() < 0.5 else chance.choices(MONITORS, k=5)
-        rows += [_sighting(chance, HEAVY_PLATE, monitor, at + step * chance.choice([3, 900])) for step, monitor in enumerate(monitors)]
+        rows += [
+            _sighting(chance, HEAVY_PLATE, monitor, at + step * chance.choice([3, 900]))
+            for step, monitor in enumerate(monitors)
+        ]
     surge = [_sighting(chance, f"visitor {number}", "0012", 3 * DAY + number * 9) for number in range(70)]
     return rows + surge + [passage(HEAVY_PLATE)] * (len(rows) // 10)
 
 
 def _with_faults(chance: random.Random, rows: list[tuple]) -> list[tuple]:
     faulty = [
-        tuple(chance.choice(FAULTS[field]) if chance.random() < 0.025 else value for field, value in zip(FAULTS, row, strict=True))
+        tuple(
+            chance.choice(FAULTS[field]) if chance.random() < 0.025 else value
+            for field, value in zip(FAULTS, row, strict=True)
+        )
         for row in rows
     ]
     faulty += chance.sample(faulty, len(faulty) // 30)
@@ -153,9 +193,12 @@ def _tasks(chance: random.Random) -> list[tuple]:
 
 def _uploads(chance: random.Random, stored: list[tuple]) -> list[tuple]:
     """New passages, and stored ones that come again, several times, with another date and speed."""
-    corrected = [(chance.choice(["2024-03-12", ""]), *row[1:5], str(chance.randrange(200)), *row[6:]) for row in stored[:60] * 3]
+    corrected = [
+        (chance.choice(["2024-03-12", ""]), *row[1:5], str(chance.randrange(200)), *row[6:]) for row in stored[:60] * 3
+    ]
     lines = [*map(line, corrected + _with_faults(chance, _traffic(chance, days=range(4, 5)))), *ODD_LINES]
-    return [(chance.choice(["a", "a.tsv", "b 1=2%.tsv", "10", "9"]), number, text) for number, text in enumerate(lines)]
+    numbered = zip(chance.sample(range(len(lines)), len(lines)), lines, strict=True)
+    return [(chance.choice(["a", "a.tsv", "b 1=2%.tsv", "10", "9"]), number, text) for number, text in numbered]
 
 
 def _feed(chance: random.Random) -> list[tuple]:
@@ -169,7 +212,9 @@ def _feed(chance: random.Random) -> list[tuple]:
     messages = [(chance.randrange(10_000), text) for text in [None, *ODD_LINES]]
     for at, row in timed:
         text = line(_with_faults(chance, [row])[0])
-        delays = chance.choices([0, 0.5, 60, 120, -120, 120.5, -120.5, 4000], [9, 9, 9, 4, 4, 1, 1, 1], k=chance.choice([1, 1, 1, 2]))
+        delays = chance.choices(
+            [0, 0.5, 60, 120, -120, 120.5, -120.5, 4000], [9, 9, 9, 4, 4, 1, 1, 1], k=chance.choice([1, 1, 1, 2])
+        )
         messages += [(at + delay, text) for delay in delays]
     messages.sort(key=lambda message: message[0])
     ids = chance.sample(range(10**10, 10**10 + len(messages)), len(messages))

@@ -22,7 +22,9 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
 def to_arrow(rows: DataFrame) -> pa.Table:
     """The rows, with their timestamps as plain UTC times like DuckDB's."""
     table = rows.toArrow()
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     return table.cast(pa.schema(fields))
 
 
@@ -32,16 +34,20 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str | Path) -> i
         connection.register("actual", to_arrow(rows))
         connection.sql(f"CREATE TABLE expected AS {statement}")
         actual, expected = (
-            [column[:2] for column in connection.sql(f"DESCRIBE {table}").fetchall()] for table in ("actual", "expected")
+            [
+                column[:2] for column in connection.sql(f"DESCRIBE {table}").fetchall()
+            ] for table in ("actual", "expected")
         )
         assert actual == expected, f"columns {actual} instead of {expected}"
 
         columns = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in expected)
         surplus, missing = (
-            connection.sql(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} ORDER BY ALL").fetchall()
+            connection.sql(
+                f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} ORDER BY ALL"
+            ).fetchall()
             for one, other in (("actual", "expected"), ("expected", "actual"))
         )
-        assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
+        assert not surplus + missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
         return len(connection.table("expected"))
 
 

@@ -12,7 +12,9 @@ def test_an_unregistered_camera_does_not_hide_a_dead_one(spark):
     registry = frame(spark, schemas.REGISTRY, [("M", "1"), ("M", "2"), ("N", "1"), ("N", "1")])
     seen = passages(spark, [passage("A", monitor, camera_id=camera) for monitor in "MN" for camera in ("1", "11")])
     report = health.monitor_health(seen, registry)
-    assert listed(report, "monitor_id", "missing_ids", "is_normal", "counts_match") == [("M", "2", False, True), ("N", "", True, False)]
+    assert listed(
+        report, "monitor_id", "missing_ids", "is_normal", "counts_match"
+    ) == [("M", "2", False, True), ("N", "", True, False)]
 
 
 def test_an_empty_registry_gives_a_summary_of_zeros(spark):
@@ -41,12 +43,17 @@ def test_routes_match_whole_ids_and_may_overlap(spark, track, route, counts):
 
 
 def test_a_trip_ends_after_more_than_half_an_hour(spark):
-    seen = passages(spark, [passage("A", "2", 0), passage("A", "1", 0), passage("A", "3", 1800), passage("A", "4", 3601)])
+    seen = passages(
+        spark, [passage("A", "2", 0), passage("A", "1", 0), passage("A", "3", 1800), passage("A", "4", 3601)]
+    )
     assert listed(trips.car_trips(seen), "trip_no", "route", "seconds") == [(1, "1,2,3", 1800), (2, "4", 0)]
 
 
 def test_a_visit_is_a_chain_of_close_reads(spark):
-    reads = [passage(at=at, camera_id=camera, speed=kmh) for at, camera, kmh in [(0, "1", "40"), (5, "2", "x"), (10, "", "45"), (16, "1", None)]]
+    reads = [
+        passage(at=at, camera_id=camera, speed=kmh)
+        for at, camera, kmh in [(0, "1", "40"), (5, "2", "x"), (10, "", "45"), (16, "1", None)]
+    ]
     visits = cleaning.collapse_double_reads(passages(spark, reads)).drop("car", "monitor_id")
     assert listed(visits) == [(after(0), after(10), 3, 2, 45), (after(16), after(16), 1, 1, None)]
 
@@ -54,7 +61,10 @@ def test_a_visit_is_a_chain_of_close_reads(spark):
 def test_a_car_drawn_twice_keeps_each_passage_once(spark):
     seen = passages(spark, [passage("A", "1", 0), passage("A", "2", 86_400, date="2024-03-14")])
     details = sampling.sampled_details(seen, sampling.stratified_sample(seen, 1_000_000))
-    assert listed(details, "monitor_id", "times_drawn", "first_drawn") == [("1", 2, "2024-03-11_08"), ("2", 2, "2024-03-11_08")]
+    assert listed(details, "monitor_id", "times_drawn", "first_drawn") == [
+        ("1", 2, "2024-03-11_08"),
+        ("2", 2, "2024-03-11_08"),
+    ]
     assert listed(tracks.sampled_tracks(details)) == [("2024-03-14", "A", "1,2")]
 
 
@@ -65,7 +75,10 @@ def test_quotas_are_computed_in_doubles_from_left_to_right(spark):
 
 def test_the_seed_alone_decides_the_draw(spark):
     seen = passages(spark, [passage(f"car {number}") for number in range(200)])
-    first, again, other = (listed(sampling.stratified_sample(rows, 20, seed)) for rows, seed in [(seen, 1), (seen.repartition(5), 1), (seen, 2)])
+    first, again, other = (
+        listed(sampling.stratified_sample(rows, 20, seed))
+        for rows, seed in [(seen, 1), (seen.repartition(5), 1), (seen, 2)]
+    )
     assert [draw[2] for draw in first] == list(range(1, 21))
     assert first == again != other
 
@@ -75,14 +88,18 @@ def test_a_sample_smaller_than_the_number_of_days_is_empty(spark):
 
 
 def test_merging_buckets_again_changes_nothing(spark):
-    index = presence.presence_index(passages(spark, [passage("B", at=1), passage("B", at=1), passage("B", at=299), passage("A=", at=2)]))
+    index = presence.presence_index(
+        passages(spark, [passage("B", at=1), passage("B", at=1), passage("B", at=299), passage("A=", at=2)])
+    )
     expected = [("0001", "2024-03-11 08:00~2024-03-11 08:05", "B=2024-03-11 08:00:01|B=2024-03-11 08:04:59")]
     assert listed(index) == listed(presence.merge_presence_index(index.union(index))) == expected
 
 
 def test_count_lists_add_up(spark):
     lists = ["001=15|002=15|003=10", "001=25|002=15|003=20", "004=5|005", None]
-    merged = packed.merge_count_lists(frame(spark, "road string, counts string", [("1", text) for text in lists]), ["road"], "counts")
+    merged = packed.merge_count_lists(
+        frame(spark, "road string, counts string", [("1", text) for text in lists]), ["road"], "counts"
+    )
     assert listed(merged) == [("1", "001=40|002=30|003=30|004=5|005=1", 106)]
 
 

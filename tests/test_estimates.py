@@ -20,10 +20,14 @@ def busy_city(tmp_path_factory) -> str:
     chance = random.Random(11)
     cars = [f"car {chance.randrange(40_000)}" for _ in range(90_000)] + ["bus"] * 2000 + ["taxi"] * 5000 + ["van"] * 900
     crowd = [
-        passage(car, at=chance.randrange(3) * 86_400, area_id=chance.choice(["01", "02"]), speed=str(chance.randrange(5000)))
+        passage(
+            car, at=chance.randrange(3) * 86_400, area_id=chance.choice(["01", "02"]), speed=str(chance.randrange(5000))
+        )
         for car in cars
     ]
-    return write_warehouse(tmp_path_factory.mktemp("busy"), **{schemas.PASSAGES: awkward_city()[schemas.PASSAGES] + crowd})
+    return write_warehouse(
+        tmp_path_factory.mktemp("busy"), **{schemas.PASSAGES: awkward_city()[schemas.PASSAGES] + crowd}
+    )
 
 
 def keyed(rows: list[tuple], width: int) -> dict[tuple, tuple]:
@@ -33,22 +37,29 @@ def keyed(rows: list[tuple], width: int) -> dict[tuple, tuple]:
 def test_distinct_cars(spark, busy_city):
     exact = """SELECT date, monitor_id, count(*), count(DISTINCT car) FROM monitor_flow_action
         WHERE date <> '' AND monitor_id <> '' AND car <> '' GROUP BY ALL"""
-    expected = {key: (rows, pytest.approx(cars, rel=0.05)) for key, (rows, cars) in keyed(fetch(busy_city, exact), 2).items()}
+    expected = {
+        key: (rows, pytest.approx(cars, rel=0.05)) for key, (rows, cars) in keyed(fetch(busy_city, exact), 2).items()
+    }
     assert keyed(listed(estimates.approx_distinct_cars(spark, busy_city)), 2) == expected
 
 
 def test_order_and_repeats_do_not_change_an_estimate(spark, busy_city):
     seen = Warehouse(spark, busy_city).passages()
-    once, twice = (sketches.approx_distinct_cars(rows).drop("car_count") for rows in (seen, seen.union(seen).repartition(7)))
+    once, twice = (
+        sketches.approx_distinct_cars(rows).drop("car_count") for rows in (seen, seen.union(seen).repartition(7))
+    )
     assert listed(once) == listed(twice)
 
 
 def test_cars_over_three_days(spark, busy_city):
-    exact = f"""{sql.WITH}, used AS (SELECT DISTINCT road_id, filed, car FROM passages WHERE road_id <> '' AND car <> '')
+    exact = f"""{sql.WITH},
+        used AS (SELECT DISTINCT road_id, filed, car FROM passages WHERE road_id <> '' AND car <> '')
         SELECT road_id, day, count(DISTINCT filed), count(DISTINCT car)
         FROM used JOIN (SELECT DISTINCT road_id, filed AS day FROM used) USING (road_id)
         WHERE day - filed BETWEEN 0 AND 2 GROUP BY ALL"""
-    expected = {key: (days, pytest.approx(cars, rel=0.05)) for key, (days, cars) in keyed(fetch(busy_city, exact), 2).items()}
+    expected = {
+        key: (days, pytest.approx(cars, rel=0.05)) for key, (days, cars) in keyed(fetch(busy_city, exact), 2).items()
+    }
     assert keyed(listed(estimates.approx_range_cars(spark, busy_city)), 2) == expected
 
 
@@ -57,7 +68,9 @@ def test_area_overlap(spark, busy_city):
         WHERE date <> '' AND area_id <> '' AND car <> '' GROUP BY ALL"""
     cars = {(date, area): set(plates) for date, area, plates in fetch(busy_city, exact)}
     estimated = keyed(listed(estimates.approx_area_overlap(spark, busy_city)), 3)
-    assert estimated.keys() == {(date, a, b) for date, a in cars for other_date, b in cars if date == other_date and a < b}
+    assert estimated.keys() == {
+        (date, a, b) for date, a in cars for other_date, b in cars if date == other_date and a < b
+    }
     for (date, a, b), figures in estimated.items():
         either, both = len(cars[date, a] | cars[date, b]), len(cars[date, a] & cars[date, b])
         assert figures == pytest.approx((either, both), abs=0.05 * either)
@@ -66,7 +79,9 @@ def test_area_overlap(spark, busy_city):
 def test_speed_quantiles(spark, busy_city):
     exact = f"""{sql.WITH} SELECT road_id, hour({sql.time("t")}), list(kmh ORDER BY kmh) FROM passages
         WHERE road_id <> '' AND t IS NOT NULL AND kmh >= 0 GROUP BY ALL"""
-    groups, estimated = keyed(fetch(busy_city, exact), 2), keyed(listed(estimates.approx_speed_quantiles(spark, busy_city)), 2)
+    groups, estimated = keyed(fetch(busy_city, exact), 2), keyed(
+        listed(estimates.approx_speed_quantiles(spark, busy_city)), 2
+    )
     assert estimated.keys() == groups.keys()
     for key, (speeds,) in groups.items():
         count, *quantiles = estimated[key]
@@ -78,10 +93,14 @@ def test_speed_quantiles(spark, busy_city):
 
 
 def test_heavy_cars(spark, busy_city):
-    exact = """SELECT road_id, car, sum(count(*)) OVER (PARTITION BY road_id) AS total, count(*) FROM monitor_flow_action
-        WHERE road_id <> '' AND car <> '' GROUP BY road_id, car QUALIFY total >= 200"""
-    counts, estimated = keyed(fetch(busy_city, exact), 2), keyed(listed(estimates.approx_heavy_cars(spark, busy_city)), 2)
-    assert {("1", "bus"), ("1", "taxi")} <= {key for key, (total, count) in counts.items() if count >= 0.02 * total} <= estimated.keys()
+    exact = """SELECT road_id, car, sum(count(*)) OVER (PARTITION BY road_id) AS total, count(*)
+        FROM monitor_flow_action WHERE road_id <> '' AND car <> '' GROUP BY road_id, car QUALIFY total >= 200"""
+    counts, estimated = keyed(fetch(busy_city, exact), 2), keyed(
+        listed(estimates.approx_heavy_cars(spark, busy_city)), 2
+    )
+    assert {("1", "bus"), ("1", "taxi")} <= {
+        key for key, (total, count) in counts.items() if count >= 0.02 * total
+    } <= estimated.keys()
     for key, (total, count) in estimated.items():
         assert counts[key] == (total, pytest.approx(count, abs=0.005 * total))
         assert counts[key][1] >= 0.01 * total

@@ -26,19 +26,33 @@ def test_times_must_be_written_exactly_and_hours_roll_over(spark):
         "0001-01-01 00:00:00": second("0001-01-01 00:00:00"),
     }
     invalid = [None, "", "2024-03-10T02:30:00", "2024-03-10 02:30", "2024-03-10 02:60:00", "2024-03-10 02:30:60"]
-    invalid += ["2023-02-29 00:00:00", "0000-01-01 00:00:00", "2024-03-10 02:30:00\n", " 2024-03-10 2:30:00", "２024-03-10 02:30:00"]
+    invalid += [
+        "2023-02-29 00:00:00",
+        "0000-01-01 00:00:00",
+        "2024-03-10 02:30:00\n",
+        " 2024-03-10 2:30:00",
+        "２024-03-10 02:30:00",
+    ]
     assert_maps(spark, times.parse_time("value"), valid | dict.fromkeys(invalid))
 
 
 def test_days_must_be_real(spark):
     leap_day = datetime.date(2024, 2, 29)
-    assert_maps(spark, times.parse_day("value"), {"2024-02-29": leap_day, "2023-02-29": None, "2024-2-29": None, "2024-02-29 ": None})
-    assert_maps(spark, times.parse_day_key("value"), {"20240229": leap_day, "20241301": None, "202402290": None, None: None})
+    assert_maps(
+        spark,
+        times.parse_day("value"),
+        {"2024-02-29": leap_day, "2023-02-29": None, "2024-2-29": None, "2024-02-29 ": None},
+    )
+    assert_maps(
+        spark, times.parse_day_key("value"), {"20240229": leap_day, "20241301": None, "202402290": None, None: None}
+    )
 
 
 def test_the_last_range_of_a_day_ends_on_the_next(spark):
     late = second("2018-06-27 23:58:07")
-    keys = F.array(*(key("value") for key in (times.day_key, times.hour_key, times.minute_key, times.range_key, times.time_text)))
+    keys = F.array(
+        *(key("value") for key in (times.day_key, times.hour_key, times.minute_key, times.range_key, times.time_text))
+    )
     expected = ["20180627", "2018-06-27_23", "201806272358", "2018-06-27 23:55~2018-06-28 00:00", "2018-06-27 23:58:07"]
     assert_maps(spark, keys, {late: expected}, "bigint")
 
@@ -50,17 +64,34 @@ def test_speeds_are_signed_whole_numbers(spark):
 
 
 def test_speed_bands_include_their_floor(spark):
-    bands = {-1: None, 0: "low", 59: "low", 60: "normal", 89: "normal", 90: "medium", 119: "medium", 120: "high", None: None}
+    bands = {
+        -1: None,
+        0: "low",
+        59: "low",
+        60: "normal",
+        89: "normal",
+        90: "medium",
+        119: "medium",
+        120: "high",
+        None: None,
+    }
     assert_maps(spark, measures.speed_band("value"), bands, "int")
 
 
 def test_flow_levels_exclude_their_bound(spark):
     levels = {150: "D", 151: "C", 160: "C", 161: "B", 170: "B", 171: "A"}
-    assert_maps(spark, measures.flow_level("value"), {count: f"{level} LEVEL" for count, level in levels.items()}, "int")
+    assert_maps(
+        spark, measures.flow_level("value"), {count: f"{level} LEVEL" for count, level in levels.items()}, "int"
+    )
 
 
 def test_rates_take_exact_halves_up(spark):
-    assert_maps(spark, measures.two_place_rate(F.lit(29), F.col("value")), {200: 0.15, 87: 0.33, 29: 1.0, 0: None, None: None}, "bigint")
+    assert_maps(
+        spark,
+        measures.two_place_rate(F.lit(29), F.col("value")),
+        {200: 0.15, 87: 0.33, 29: 1.0, 0: None, None: None},
+        "bigint",
+    )
 
 
 def test_padding_never_shortens(spark):
@@ -68,7 +99,14 @@ def test_padding_never_shortens(spark):
 
 
 def test_only_the_first_piece_of_a_field_is_rewritten(spark):
-    rewritten = {"a=1|b=2|a=3": "a=9|b=2|a=3", "|b|a|": "|b|a=9|", "aa=1|a=1=2": "aa=1|a=9", "A=1": "A=1", "": "", None: None}
+    rewritten = {
+        "a=1|b=2|a=3": "a=9|b=2|a=3",
+        "|b|a|": "|b|a=9|",
+        "aa=1|a=1=2": "aa=1|a=9",
+        "A=1": "A=1",
+        "": "",
+        None: None,
+    }
     assert_maps(spark, packed.with_field("value", "a", F.lit(9)), rewritten)
 
 

@@ -19,13 +19,20 @@ from tests.rows import after, drive, line, listed, passage, write_warehouse
 
 def task(task_id: int, task_type: str, **parameters: str) -> tuple:
     given = {"startDate": "2024-03-11", "endDate": "2024-03-11", **parameters}
-    return (task_id, None, None, None, None, task_type, None, json.dumps({key: [value] for key, value in given.items()}))
+    return (
+        task_id, None, None, None, None, task_type, None, json.dumps({key: [value] for key, value in given.items()})
+    )
 
 
 @pytest.fixture(scope="module")
 def town(tmp_path_factory) -> str:
     tables = {
-        schemas.PASSAGES: [*drive("A", "121"), *drive("o'B", "13"), passage("C", "2", speed="fast"), passage("D", at=86_400)],
+        schemas.PASSAGES: [
+            *drive("A", "121"),
+            *drive("o'B", "13"),
+            passage("C", "2", speed="fast"),
+            passage("D", at=86_400),
+        ],
         schemas.REGISTRY: [("1", "00001"), ("2", "00001"), ("2", "00002")],
         schemas.AREAS: [("01", "Old_Town")],
         schemas.FEED: [(1, after(1), line(passage("A")))],
@@ -90,7 +97,9 @@ def test_without_a_task_a_query_warns_and_has_no_rows(spark, tmp_path, caplog, n
 
 def test_sql_binds_parameters_and_has_the_helpers(spark, town):
     warehouse = Warehouse(spark, town)
-    assert listed(adhoc.run_sql(warehouse, "SELECT count(*) FROM area_passages WHERE car = :car", {"car": "o'B"})) == [(2,)]
+    assert listed(
+        adhoc.run_sql(warehouse, "SELECT count(*) FROM area_passages WHERE car = :car", {"car": "o'B"})
+    ) == [(2,)]
 
     salted = spark.sql("SELECT random_prefix('Old_Town', 3) AS key FROM range(200)")
     assert listed(salted.distinct()) == [("0_Old_Town",), ("1_Old_Town",), ("2_Old_Town",)]

@@ -37,7 +37,11 @@ def test_loading_replaces_the_tables_and_an_export_gives_the_lines_back(spark, t
 
     assert listed(spark.table("loaded.monitor_flow_action"), *schemas.PASSAGE_FIELDS) == in_order(rows)
     assert listed(spark.table("loaded.monitor_camera_info")) == [("0001", "00001")]
-    assert listed(spark.read.parquet(f"{tmp_path}/aside/*")) == [("cameras", "0002", "fields"), ("day", "", "fields"), ("day", "a\tb", "fields")]
+    assert listed(spark.read.parquet(f"{tmp_path}/aside/*")) == [
+        ("cameras", "0002", "fields"),
+        ("day", "", "fields"),
+        ("day", "a\tb", "fields"),
+    ]
 
     for _ in range(2):
         exported = loading.export_text_files(warehouse, str(tmp_path / "export"))
@@ -53,8 +57,12 @@ def test_tracks_from_files_set_malformed_lines_aside(spark, tmp_path):
 
 def test_normalizing_keeps_rejected_rows_raw(spark, tmp_path):
     usable, unusable = passage("A", "7", date="20240311", speed="-1"), passage("B", "7", speed="72.5")
-    table = loading.store_normalized(passages(spark, [usable, unusable]), str(tmp_path / "typed"), str(tmp_path / "aside"))
-    assert listed(table.read(["2024-03-11"]), "date", "monitor_id", "speed") == [(datetime.date(2024, 3, 11), "0007", -1)]
+    table = loading.store_normalized(
+        passages(spark, [usable, unusable]), str(tmp_path / "typed"), str(tmp_path / "aside")
+    )
+    assert listed(
+        table.read(["2024-03-11"]), "date", "monitor_id", "speed"
+    ) == [(datetime.date(2024, 3, 11), "0007", -1)]
     assert listed(spark.read.parquet(str(tmp_path / "aside"))) == [(*unusable, "speed")]
 
 
@@ -64,13 +72,17 @@ def test_the_last_uploaded_line_wins_even_in_a_file_that_is_read_in_splits(spark
     misfiled, untouched = passage(date="2024-03-01"), [passage("B", at=10**6, camera_id=None)] * 2
     warehouse = holding(session, tmp_path / "warehouse", [misfiled, misfiled, *untouched])
     corrections = [line(passage(speed=str(kmh))) for kmh in range(300, 99, -1)]
-    files = write_files(tmp_path / "files", a=[line(passage(speed="999")), line(passage("C")), line(passage("")), "cut"], b=corrections)
+    files = write_files(
+        tmp_path / "files", a=[line(passage(speed="999")), line(passage("C")), line(passage("")), "cut"], b=corrections
+    )
 
     expected = [(*passage(speed="100"), "upload"), (*passage("C"), "upload"), *((*row, "stored") for row in untouched)]
     for _ in range(2):
         maintenance.merge_late_uploads(warehouse, files, str(tmp_path / "aside"))
         assert listed(warehouse.passage_table().read().drop("filed_day")) == in_order(expected)
-    assert listed(spark.read.parquet(str(tmp_path / "aside")), "file_name", "reject_reason") == [("a", "car"), ("a", "fields")]
+    assert listed(
+        spark.read.parquet(str(tmp_path / "aside")), "file_name", "reject_reason"
+    ) == [("a", "car"), ("a", "fields")]
 
 
 def test_the_daily_flow_counts_late_files_once_and_keeps_earlier_ones(spark, tmp_path):
@@ -98,7 +110,9 @@ def test_the_database_keeps_text_unchanged_and_reports_failures(database):
     database.append(frame(session, schemas.AREAS, [("01", "岚汀区 'north'"), ("02", None)]), schemas.AREAS)
 
     for day in (0, 1):
-        table = loading.publish_area_flow(passages(session, [*drive("A", "121", day * 86_400), passage(area_id="02")]), database)
+        table = loading.publish_area_flow(
+            passages(session, [*drive("A", "121", day * 86_400), passage(area_id="02")]), database
+        )
     assert listed(table) == [("2024-03-11", "岚汀区 'north'", 3, 2), ("2024-03-12", "岚汀区 'north'", 3, 2)]
     with pytest.raises(Py4JJavaError, match="not found"):
         Database(session, {"url": "jdbc:derby:memory:absent"}).append(table, "copy")

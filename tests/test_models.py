@@ -24,7 +24,9 @@ def test_next_monitor_beats_the_most_frequent_successor(spark, medium_data):
             count(*) FILTER (guess = to_monitor)
         FROM (SELECT *, epoch(from_time) AS t FROM result) FULL JOIN held_out USING (car, t, from_monitor, to_monitor)
         LEFT JOIN usual USING (from_monitor)"""
-    [(rows, predicted, moves, right, guessed)] = fetch(medium_data, scores, result=predictions.next_monitor_model(spark, medium_data))
+    [(rows, predicted, moves, right, guessed)] = fetch(
+        medium_data, scores, result=predictions.next_monitor_model(spark, medium_data)
+    )
     assert rows == predicted == moves > 1000
     assert right > 1.25 * guessed
 
@@ -33,8 +35,11 @@ def test_travel_times_beat_the_overall_median(spark, medium_data):
     scores = f"""{SPLIT}
         SELECT count(*), count(*) FILTER (predicted_seconds > 0 AND seconds = gap), avg(abs(predicted_seconds - gap)),
             avg(abs((SELECT median(gap) FROM training) - gap))
-        FROM (SELECT *, epoch(from_time) AS t FROM result) FULL JOIN held_out USING (car, t, from_monitor, to_monitor)"""
-    [(rows, sound, error, naive_error)] = fetch(medium_data, scores, result=predictions.travel_time_model(spark, medium_data))
+        FROM (SELECT *, epoch(from_time) AS t FROM result)
+        FULL JOIN held_out USING (car, t, from_monitor, to_monitor)"""
+    [(rows, sound, error, naive_error)] = fetch(
+        medium_data, scores, result=predictions.travel_time_model(spark, medium_data)
+    )
     assert rows == sound > 1000
     assert error < 0.7 * naive_error
 
@@ -45,9 +50,17 @@ def test_moves_are_predicted_from_earlier_days_only(spark):
     training, held_out = journeys.split_at(journeys.journeys(passages(spark, habit + changed)), after(3 * DAY).date())
 
     successors = journeys.predict_successors(journeys.fit_successors(training), held_out)
-    expected = [("A", "1", "2"), ("A", "2", "3"), ("stranger", "2", "5"), ("stranger", "4", "2"), ("stranger", "7", "7")]
+    expected = [
+        ("A", "1", "2"),
+        ("A", "2", "3"),
+        ("stranger", "2", "5"),
+        ("stranger", "4", "2"),
+        ("stranger", "7", "7"),
+    ]
     assert listed(successors, "car", "from_monitor", "predicted_monitor") == expected
-    assert listed(journeys.predict_durations(journeys.fit_durations(training), held_out), "predicted_seconds") == [(60.0,)] * 5
+    assert listed(
+        journeys.predict_durations(journeys.fit_durations(training), held_out), "predicted_seconds"
+    ) == [(60.0,)] * 5
 
 
 def test_the_forecast_beats_a_flat_rate(spark, medium_data):
@@ -59,14 +72,18 @@ def test_the_forecast_beats_a_flat_rate(spark, medium_data):
         SELECT count(*), count(rate) FILTER (actual_count = coalesce(n, 0) AND predicted_count >= 0),
             sum(abs(predicted_count - actual_count)), sum(abs(rate - actual_count))
         FROM result FULL JOIN flat USING (road_id, hour) LEFT JOIN actual USING (road_id, hour)"""
-    [(rows, sound, error, flat_error)] = fetch(medium_data, scores, result=predictions.hourly_flow_forecast(spark, medium_data))
+    [(rows, sound, error, flat_error)] = fetch(
+        medium_data, scores, result=predictions.hourly_flow_forecast(spark, medium_data)
+    )
     assert rows == sound
     assert error < 0.6 * flat_error
 
 
 def test_the_forecast_ignores_its_own_day(spark):
     earlier, day = [passage(at=back * DAY) for back in range(-3, 0)], datetime.date(2024, 3, 11)
-    quiet, busy = (forecast.hourly_flow_forecast(passages(spark, earlier + [passage()] * cars), day) for cars in (0, 50))
+    quiet, busy = (
+        forecast.hourly_flow_forecast(passages(spark, earlier + [passage()] * cars), day) for cars in (0, 50)
+    )
     assert listed(quiet, "hour", "predicted_count") == listed(busy, "hour", "predicted_count")
     assert listed(forecast.forecast_error(busy), "passages") == [(50,)]
 
@@ -99,18 +116,27 @@ def test_usage_is_mostly_right_and_held_out_labels_play_no_part(spark, medium_da
 
     warehouse = Warehouse(spark, medium_data)
     spoilt = F.when(F.col("car").rlike("[012]$"), "tractor").otherwise(F.col("car_usage"))
-    again = usage.classify_usage(warehouse.passages(), warehouse.table(schemas.CAR_LABELS).withColumn("car_usage", spoilt))
+    again = usage.classify_usage(
+        warehouse.passages(), warehouse.table(schemas.CAR_LABELS).withColumn("car_usage", spoilt)
+    )
     assert listed(again, "car", "predicted_usage") == listed(result, "car", "predicted_usage")
 
 
 def test_faults_are_told_from_quiet_lanes_and_busy_days(spark):
     # Usual passages per day, and on Wednesday, for each camera.
     rates = {
-        ("steady", "1"): (80, 80), ("steady", "quiet lane"): (1, 0), ("steady", "dead"): (0, 0),
-        ("fair", "1"): (60, 200), ("fair", "2"): (60, 200),
-        ("lens", "1"): (80, 80), ("lens", "covered"): (80, 0), ("lens", "dirty"): (120, 12),
-        ("power", "1"): (70, 0), ("power", "2"): (70, 0),
-        ("echo", "1"): (80, 80), ("echo", "stuck"): (60, 400),
+        ("steady", "1"): (80, 80),
+        ("steady", "quiet lane"): (1, 0),
+        ("steady", "dead"): (0, 0),
+        ("fair", "1"): (60, 200),
+        ("fair", "2"): (60, 200),
+        ("lens", "1"): (80, 80),
+        ("lens", "covered"): (80, 0),
+        ("lens", "dirty"): (120, 12),
+        ("power", "1"): (70, 0),
+        ("power", "2"): (70, 0),
+        ("echo", "1"): (80, 80),
+        ("echo", "stuck"): (60, 400),
         ("rest of the city", "1"): (1500, 1500),
     }
     chance = random.Random(2)
@@ -120,7 +146,9 @@ def test_faults_are_told_from_quiet_lanes_and_busy_days(spark):
         for day in range(7)
         for _ in range(chance.binomialvariate(2 * (wednesday if day == 2 else usual), 0.5))
     ]
-    scores = faults.camera_fault_scores(passages(spark, [*seen, passage(at=30 * DAY), passage(date=None)]), frame(spark, schemas.REGISTRY, rates))
+    scores = faults.camera_fault_scores(
+        passages(spark, [*seen, passage(at=30 * DAY), passage(date=None)]), frame(spark, schemas.REGISTRY, rates)
+    )
     assert scores.count() == len(rates)
     assert listed(scores.where(F.col("verdict") != "ok"), "monitor_id", "camera_id", "verdict") == [
         ("echo", "stuck", "high"),

@@ -50,7 +50,9 @@ def test_page_rank_with_dead_ends_and_a_closed_loop(spark):
 
 
 def test_fastest_times_use_median_times_of_well_used_links(spark, city):
-    edges = [(source, target, gaps[(len(gaps) - 1) // 2]) for source, target, gaps in fetch(city, LINKS) if len(gaps) >= 5]
+    edges = [
+        (source, target, gaps[(len(gaps) - 1) // 2]) for source, target, gaps in fetch(city, LINKS) if len(gaps) >= 5
+    ]
     assert listed(queries.fastest_travel_times(spark, city)) == dijkstra(edges, MAIN_MONITOR)
 
 
@@ -69,11 +71,15 @@ def test_feeder_probability_chains_ten_rates(spark, city):
         for source, target, gaps in links:
             following[source] += len(gaps) / passed[source] * chances[target]
         chances = following | {MAIN_MONITOR: 1.0}
-    assert dict(listed(queries.feeder_probability(spark, city))) == pytest.approx({monitor: chances[monitor] for monitor in passed})
+    assert dict(listed(queries.feeder_probability(spark, city))) == pytest.approx(
+        {monitor: chances[monitor] for monitor in passed}
+    )
 
 
 def test_components_span_long_chains(spark):
-    edges = [(f"a{node}", f"a{node + 1}") for node in range(60)] + [("hub", f"b{node}") for node in range(30)] + [("x", "y")]
+    edges = [
+        (f"a{node}", f"a{node + 1}") for node in range(60)
+    ] + [("hub", f"b{node}") for node in range(30)] + [("x", "y")]
     members = defaultdict(set)
     for node, component in listed(graphs.connected_components(frame(spark, "one string, other string", edges))):
         members[component].add(node)

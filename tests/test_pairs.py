@@ -18,7 +18,12 @@ def together(first: str, second: str, monitors: str, start: int, apart: int = 5,
 
 
 def test_companions_are_found_at_the_most_crowded_monitors(spark):
-    crowd = [passage(f"other {number}", monitor, day * DAY + 5000) for number in range(50) for monitor in "12" for day in (0, 1)]
+    crowd = [
+        passage(f"other {number}", monitor, day * DAY + 5000)
+        for number in range(50)
+        for monitor in "12"
+        for day in (0, 1)
+    ]
     detours = drive("A", "789", 9000) + drive("B", "456", DAY + 9000)
     seen = crowd + detours + together("A", "B", "123", 0) + together("B", "A", "123", DAY)
     assert listed(companion_cars(passages(spark, seen))) == [("A", "B", 2, 6)]

@@ -1,28 +1,49 @@
 """Every query that has SQL beside it returns what that SQL does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gantrywatch.cli import ready_made_queries
 from tests.comparison import assert_matches_sql
 
-WITH_SQL = [
-    pytest.param(query, statement, id=name)
-    for name, query in ready_made_queries().items()
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_on_the_sample_data(spark, small_data, query, statement):
-    assert_matches_sql(query(spark, small_data), statement, small_data)
+def compare(spark, folder: str, name: str):
+    result = QUERIES[name](spark, folder)
+    return result, assert_matches_sql(result, STATEMENTS[name], folder)
 
 
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_on_awkward_data_with_the_plans_for_large_data(strained_spark, city, query, statement, capsys):
-    result = query(strained_spark, city)
-    assert assert_matches_sql(result, statement, city) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, strained_spark, city):
+    """The selected tests' comparisons, several at a time: small queries mostly wait for Spark's scheduler."""
+    inputs = {test_on_the_sample_data: (spark, small_data), test_on_awkward_data: (strained_spark, city)}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item: pool.submit(compare, *inputs[item.function], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function in inputs
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_data(comparisons, request, name):
+    comparisons[request.node].result()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_data(comparisons, request, name, capsys):
+    """With the plans that large data gets, which must pair rows by key and stay out of Python."""
+    result, rows = comparisons[request.node].result()
+    assert rows > 0
 
     result.explain()
     plan = capsys.readouterr().out

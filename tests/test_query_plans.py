@@ -40,7 +40,14 @@ def test_filters_and_columns_reach_the_scan(spark, small_data, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [jobs.overlap_job, quality.collapse_double_reads, tracks.car_tracks, tracks.car_trips, tracks.commuter_routes, tracks.passage_gaps],
+    [
+        jobs.overlap_job,
+        quality.collapse_double_reads,
+        tracks.car_tracks,
+        tracks.car_trips,
+        tracks.commuter_routes,
+        tracks.passage_gaps,
+    ],
 )
 def test_work_per_car_needs_one_scan_and_one_shuffle(spark, small_data, plan_of, query):
     plan = plan_of(query(spark, small_data))
@@ -53,7 +60,9 @@ def test_a_time_is_parsed_once(spark, small_data, plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_data, plan_of):
     warehouse = Warehouse(spark, small_data)
-    plan = plan_of(speed.fastest_passages(warehouse.passages(), health.top_monitors(warehouse.passages(), warehouse.registry())))
+    plan = plan_of(
+        speed.fastest_passages(warehouse.passages(), health.top_monitors(warehouse.passages(), warehouse.registry()))
+    )
     assert "TakeOrderedAndProject" in plan and re.search(r"row_number\(\), 10, Partial", plan)
 
 
@@ -61,5 +70,7 @@ def test_a_derived_table_is_broadcast_only_under_the_size_limit(strained_spark,
     session = strained_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(joins.BROADCAST_BYTES_SETTING, "10000")
-    small, large = (plan_of(session.range(10).join(joins.broadcast_if_small(session.range(size)), "id")) for size in (10, 1000))
+    small, large = (
+        plan_of(session.range(10).join(joins.broadcast_if_small(session.range(size)), "id")) for size in (10, 1000)
+    )
     assert "BroadcastHashJoin" in small and "Broadcast" not in large

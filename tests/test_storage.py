@@ -33,7 +33,12 @@ def table(spark, tmp_path) -> PartitionedTable:
 def test_an_upsert_leaves_other_partitions_and_no_staging_behind(spark, table):
     untouched = set(Path(table.path, "day=tue").iterdir())
     table.upsert(frame(spark, SCHEMA, [("a", 5, "mon"), ("d", 1, "wed")]), highest)
-    assert listed(spark.read.parquet(table.path)) == [("a", 5, "mon"), ("b", 1, "mon"), ("c", 1, "tue"), ("d", 1, "wed")]
+    assert listed(spark.read.parquet(table.path)) == [
+        ("a", 5, "mon"),
+        ("b", 1, "mon"),
+        ("c", 1, "tue"),
+        ("d", 1, "wed"),
+    ]
     assert set(Path(table.path, "day=tue").iterdir()) == untouched
     assert not list(Path(table.path, "_staging").iterdir())
 
@@ -55,7 +60,11 @@ def test_a_stop_halfway_through_a_swap_loses_nothing(spark, table, monkeypatch):
 
     for value in (6, 7):
         table.upsert(frame(spark, SCHEMA, [("b", value, "mon")]), highest)
-    assert listed(table.read()) == listed(spark.read.parquet(table.path)) == [("a", 5, "mon"), ("b", 7, "mon"), ("c", 1, "tue")]
+    assert listed(table.read()) == listed(spark.read.parquet(table.path)) == [
+        ("a", 5, "mon"),
+        ("b", 7, "mon"),
+        ("c", 1, "tue"),
+    ]
 
 
 def test_a_rerun_replaces_only_its_task_and_a_failed_one_replaces_nothing(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch import schemas
 from gantrywatch.queries import MAIN_ROUTE, live, sql
+from gantrywatch.session import temporary_settings
 from gantrywatch.sources.warehouse import Warehouse
 from gantrywatch.streaming import alerts, boards, ingest, journeys, speed
 from gantrywatch.streaming.feed import kafka_messages, open_feed
@@ -75,10 +76,9 @@ def run_with_a_crash(job: LiveJob, feed: Feed, city: str):
 
 @pytest.fixture
 def one_batch_per_file(spark):
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+    with temporary_settings(spark, settings):
+        yield
 
 
 @pytest.mark.usefixtures("one_batch_per_file")
@@ -142,7 +142,10 @@ def test_a_trip_is_written_once_it_cannot_grow(spark, feed, tmp_path):
 def test_route_counts_keep_only_what_can_still_matter(spark, feed, tmp_path):
     job = journeys.RouteCounts(spark, str(tmp_path / "job"), ["1", "2", "3"])
     tracks = {"done": "123", "left": "19", "parked": "912", "elsewhere": "99"}
-    feed.send(*(on_time(car, monitor, at) for car, track in tracks.items() for at, monitor in enumerate(track)), on_time("new", "9", 50_000))
+    feed.send(
+        *(on_time(car, monitor, at) for car, track in tracks.items() for at, monitor in enumerate(track)),
+        on_time("new", "9", 50_000),
+    )
     job.catch_up(feed.stream)
     kept = spark.read.parquet(f"{job.folder}/runs").where(F.col("car").isNotNull())
     assert listed(kept, "car", "monitor_id") == [("new", "9"), ("parked", "1"), ("parked", "2")]
@@ -162,5 +165,9 @@ def test_text_files_are_a_feed(spark, tmp_path):
 def test_kafka_records_get_distinct_ids(spark):
     places = [(topic, partition, offset) for topic in "ab" for partition in (0, 4095) for offset in (0, 2**44 - 1)]
     records = frame(spark, "topic string, partition int, offset bigint", places)
-    messages = kafka_messages(records.withColumns({"timestamp": F.current_timestamp(), "value": F.lit("京A".encode())}), ["a", "b"])
-    assert len({row.message_id for row in messages.collect() if row.message_id >= 0 and row.line == "京A"}) == len(places)
+    messages = kafka_messages(
+        records.withColumns({"timestamp": F.current_timestamp(), "value": F.lit("京A".encode())}), ["a", "b"]
+    )
+    assert len(
+        {row.message_id for row in messages.collect() if row.message_id >= 0 and row.line == "京A"}
+    ) == len(places)

@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.times import parse_time
 from gantrywatch.operators import routes, tracks
 from gantrywatch.operators.timeline import Timeline, car_timeline, heavy_plates, upcoming
 from tests.rows import drive, frame, listed, passage, passages
@@ -13,8 +12,14 @@ from tests.rows import drive, frame, listed, passage, passages
 
 @pytest.fixture(scope="module")
 def rows(spark):
+    """Cars with evenly spread rows, with bursts between lonely rows, and with a single row."""
     chance = random.Random(3)
-    values = [(car, second, chance.randrange(50)) for car in "ABC" for second in chance.sample(range(-300, 300), 120)]
+    times = {
+        "even": chance.sample(range(-300, 300), 200),
+        "bursts": [*range(40), *range(5000, 5003), *range(1000, 90_000, 3000)],
+        "single": [7],
+    }
+    values = [(car, second, chance.randrange(50)) for car, seconds in times.items() for second in seconds]
     return frame(spark, "car string, second bigint, value bigint", values)
 
 
@@ -25,17 +30,22 @@ def with_all_windows(timeline: Timeline) -> list[tuple]:
         ahead=3,
     )
     value = F.col("value")
-    return listed(looked.settled().running_sum("sum", value).running_max("max", value).remaining_min("min", value).rows())
+    return listed(
+        looked.settled().running_sum("sum", value).running_max("max", value).remaining_min("min", value).rows()
+    )
 
 
-@pytest.mark.parametrize("slice_lengths", [{"A": 1, "B": 7}, {"A": 60, "B": 10_000}])
-def test_any_slicing_gives_the_same_result(rows, slice_lengths):
-    assert with_all_windows(Timeline.of(rows, ["second"], slice_lengths)) == with_all_windows(Timeline.of(rows, ["second"], {}))
+@pytest.mark.parametrize("heavy", [["even", "bursts", "single"], ["absent"]])
+def test_slicing_gives_the_same_result(rows, heavy):
+    sliced, whole = (with_all_windows(Timeline.of(rows, ["second"], plates)) for plates in (heavy, []))
+    assert sliced == whole
 
 
 def test_only_large_plates_are_sliced_and_their_slices_are_small(strained_spark):
-    seen = passages(strained_spark, drive("heavy", ["1"] * 2500, pace=7) + drive("light", ["1"] * 99) + drive("", ["1"] * 500))
-    assert list(heavy_plates(seen, parse_time("action_time"))) == ["heavy"]
+    seen = passages(
+        strained_spark, drive("heavy", ["1"] * 2500, pace=7) + drive("light", ["1"] * 99) + drive("", ["1"] * 500)
+    )
+    assert heavy_plates(seen) == ["heavy"]
     sizes = [size for _, size in listed(car_timeline(seen).heavy.groupBy("slice").count())]
     assert sum(sizes) == 2500 and max(sizes) <= 100 and len(sizes) <= 100
 
@@ -47,5 +57,7 @@ def test_a_flood_of_copies_is_folded_and_restored(strained_spark):
 
     gaps = listed(tracks.passage_gaps(seen), "seq", "prev_monitor_id", "gap_seconds")
     assert gaps == [(1, None, None), *((seq, "1", 0) for seq in range(2, copies + 1)), (copies + 1, "1", 9)]
-    assert listed(routes.route_prefix_counts(seen, ["1", "1", "2"]), "step", "match_count") == [(1, copies), (2, copies - 1), (3, 1)]
+    assert listed(
+        routes.route_prefix_counts(seen, ["1", "1", "2"]), "step", "match_count"
+    ) == [(1, copies), (2, copies - 1), (3, 1)]
     assert listed(tracks.car_tracks(seen, ""), "track") == [("1" * copies + "2",)]

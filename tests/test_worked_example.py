@@ -48,11 +48,18 @@ def test_filters(seen):
 def test_health(seen, registry):
     assert listed(health.registry_summary(registry))[-1] == ("0005", "00051,00052", 2)
     assert listed(health.missing_cameras(seen, registry)) == [("0002", "00022"), ("0005", "00051"), ("0005", "00052")]
-    assert listed(health.health_summary(health.monitor_health(seen, registry))) == [(3, 5, 2, 3, "0002:00022~0005:00051,00052")]
+    assert listed(
+        health.health_summary(health.monitor_health(seen, registry))
+    ) == [(3, 5, 2, 3, "0002:00022~0005:00051,00052")]
 
 
 def test_only_registered_monitors_with_traffic_rank(seen, registry):
-    assert listed(health.top_monitors(seen, registry)) == [("0001", 4, 1), ("0002", 3, 2), ("0003", 2, 3), ("0004", 2, 4)]
+    assert listed(health.top_monitors(seen, registry)) == [
+        ("0001", 4, 1),
+        ("0002", 3, 2),
+        ("0003", 2, 3),
+        ("0004", 2, 4),
+    ]
 
 
 def test_speeding(seen):
@@ -60,7 +67,13 @@ def test_speeding(seen):
     expected = [(1, "0002", 1, 1, 1, 0), (2, "0001", 1, 1, 0, 2), (3, "0004", 1, 0, 1, 0)]
     assert listed(top, "place", "monitor_id", "high", "medium", "normal", "low") == expected
     fastest = speed.fastest_passages(seen, top, 3, per_monitor=3).where(F.col("monitor_id") != "0002")
-    assert listed(fastest, "monitor_id", "place", "speed") == [("0001", 1, 130), ("0001", 2, 90), ("0001", 3, 59), ("0004", 1, 199), ("0004", 2, 89)]
+    assert listed(fastest, "monitor_id", "place", "speed") == [
+        ("0001", 1, 130),
+        ("0001", 2, 90),
+        ("0001", 3, 59),
+        ("0004", 1, 199),
+        ("0004", 2, 89),
+    ]
 
 
 def test_top_roads(spark, seen):
@@ -99,7 +112,9 @@ def test_quotas(seen):
 
 
 def test_presence(seen):
-    first_bucket = ("0001", "2018-06-27 08:00~2018-06-27 08:05", "京B00002=2018-06-27 08:00:35|沪A00001=2018-06-27 08:00:05")
+    first_bucket = (
+        "0001", "2018-06-27 08:00~2018-06-27 08:05", "京B00002=2018-06-27 08:00:35|沪A00001=2018-06-27 08:00:05"
+    )
     assert listed(presence.presence_index(seen))[0] == first_bucket
 
 
