@@ -143,5 +143,6 @@ def _wanted_prefixes(starts: DataFrame, asked: DataFrame) -> DataFrame:
     """
     depths = asked.groupBy(F.slice("prefix", 1, 2).alias("opening")).agg(F.max(F.size("prefix")).alias("depth"))
     opened = starts.join(depths, F.slice("run", 1, 2) == F.col("opening"), "left")
-    cut = opened.withColumn("step", F.explode(F.sequence(F.lit(1), F.coalesce("depth", F.lit(1)))))
+    depth = F.least(F.coalesce("depth", F.lit(1)), F.size("run"))
+    cut = opened.withColumn("step", F.explode(F.sequence(F.lit(1), depth)))
     return cut.withColumn("prefix", F.slice("run", 1, F.col("step"))).join(asked, "prefix", "left_semi")

@@ -69,6 +69,10 @@ class Timeline:
         """Both parts as one DataFrame."""
         return (self.light if self.heavy is None else self.light.unionByName(self.heavy)).drop("slice")
 
+    def parts(self) -> tuple["Timeline", "Timeline | None"]:
+        """The light plates and, if there are any, the heavy ones as timelines of their own."""
+        return replace(self, heavy=None), None if self.heavy is None else replace(self, light=self.light.limit(0))
+
     def summarize(self, per_car: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of an aggregate whose keys include ``car``. The light part needs no shuffle for it."""
         return self.transform(per_car).rows()
@@ -177,8 +181,8 @@ class Timeline:
 
 
 def upcoming(column: str, window: WindowSpec, ahead: int) -> Column:
-    """For ``Timeline.look``: an array of a row's value and those of the next ``ahead`` rows, null past the end."""
-    return F.array(column, *(F.lead(column, offset).over(window) for offset in range(1, ahead + 1)))
+    """For ``Timeline.look``: a non-null column's value in a row and in the up to ``ahead`` rows after it."""
+    return F.collect_list(column).over(window.rowsBetween(Window.currentRow, ahead))
 
 
 def car_timeline(passages: DataFrame, *extra: str) -> Timeline:

@@ -1,9 +1,10 @@
 """Trips: the stretches of a track without a long pause."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import MINUTE, day_of, hour_of
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.operators.tracks import assemble
 
@@ -72,21 +73,40 @@ def frequent_routes(
 
 def commuter_routes(passages: DataFrame, min_days: int = 3, gap: int = TRIP_GAP) -> DataFrame:
     """Each car's usual route in the morning and the evening peak, if it drove it on ``min_days`` days."""
-    trips = assemble(_numbered(_stops(passages, gap)), ["trip_no"])
+    trips = _comparable_trips(_numbered(_stops(passages, gap)), min_days)
     peak = F.coalesce(*(F.when(hour_of("start").between(*hours), name) for name, hours in PEAK_HOURS.items()))
     routes = (
         trips.where((F.col("passage_count") > 1) & peak.isNotNull())
         .groupBy("car", peak.alias("peak"), "track")
         .agg(F.collect_set(day_of("start")).alias("days"))
     )
+    route_days = F.when(F.col("track").isNotNull(), F.size("days")).otherwise(0)
     habits = routes.groupBy("car", "peak").agg(
-        F.min(F.struct(-F.size("days"), "track"))["track"].alias("route"),
-        F.max(F.size("days")).alias("route_days"),
+        F.min(F.struct(-route_days, "track"))["track"].alias("route"),
+        F.max(route_days).alias("route_days"),
         F.size(F.array_distinct(F.flatten(F.collect_list("days")))).alias("active_days"),
     )
     return habits.where(F.col("route_days") >= min_days)
 
 
+def _comparable_trips(stops: Timeline, min_repeats: int) -> DataFrame:
+    """Each trip's ``start``, ``passage_count`` and ``track``, which may be null if it cannot be a repeated one.
+
+    A heavy plate never pauses, so its trips can be too long for one row. They are only spelt out if
+    ``min_repeats`` of them have the same length.
+    """
+    outline = ["car", "trip_no", "start", "passage_count"]
+    light, heavy = stops.parts()
+    trips = assemble(light, ["trip_no"]).select(*outline, "track")
+    if heavy is None:
+        return trips
+    equally_long = F.count("*").over(Window.partitionBy("car", "passage_count"))
+    outlines = broadcast_if_small(assemble(heavy, ["trip_no"]).select(*outline, equally_long.alias("repeats")))
+    repeatable = outlines.where(F.col("repeats") >= min_repeats)
+    spelt = assemble(heavy.transform(lambda rows: rows.join(repeatable, ["car", "trip_no"], "left_semi")), ["trip_no"])
+    return trips.union(outlines.join(spelt, outline, "left").select(*trips.columns))
+
+
 def _marked(passages: DataFrame, gap: int) -> Timeline:
     starts_trip = F.coalesce(F.col("second") - F.col("prev_second") > gap, F.lit(True))
     return car_timeline(passages).with_previous("second", "monitor_id").with_columns({"starts_trip": starts_trip})

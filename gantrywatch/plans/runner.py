@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gantrywatch.parallel import run_together
 from gantrywatch.plans.analyses import ANALYSES, Results
 from gantrywatch.plans.maintenance import upsert_presence_index
-from gantrywatch.plans.tasks import Task, TaskError, load_task
+from gantrywatch.plans.tasks import TaskError, load_task
 from gantrywatch.schemas import PRESENCE_INDEX
 from gantrywatch.sources.results import ResultStore
 from gantrywatch.sources.warehouse import Warehouse
@@ -21,15 +21,10 @@ def run_task(warehouse: Warehouse, store: ResultStore, task_id: int, analysis: s
     parameter raises ``TaskError`` before anything is written.
     """
     task = load_task(warehouse.tasks(), task_id)
-    return store_results(store, task_id, analyse(warehouse, task, analysis))
-
-
-def analyse(warehouse: Warehouse, task: Task, analysis: str | None = None) -> Results:
-    """The result tables of a task's analysis, or of the named one, without storing them."""
     name = analysis or task.task_type
     if name not in ANALYSES:
-        raise TaskError(f"Task {task.task_id} asks for {name!r}; the analyses are {', '.join(ANALYSES)}.")
-    return ANALYSES[name](warehouse, task)
+        raise TaskError(f"Task {task_id} asks for {name!r}; the analyses are {', '.join(ANALYSES)}.")
+    return store_results(store, task_id, ANALYSES[name](warehouse, task))
 
 
 def store_results(store: ResultStore, task_id: int, results: Results) -> Results:

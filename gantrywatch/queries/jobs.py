@@ -1,7 +1,7 @@
-"""The task-driven jobs, each run for the first task of its type.
+"""The task-driven jobs as queries.
 
-If there is no such task or it lacks a parameter, a query warns and returns no rows. To run a particular
-task and get an error instead, use ``gantrywatch.plans.runner.run_task``.
+Given a ``task_id``, a job runs that task and raises ``TaskError`` if it is unknown or lacks a parameter.
+Otherwise it runs the first task of its type, and if there is no usable one it warns and returns no rows.
 """
 
 import logging
@@ -16,10 +16,10 @@ from gantrywatch.functions.lines import passages_of
 from gantrywatch.operators.health import passages_per_monitor
 from gantrywatch.operators.presence import presence_index
 from gantrywatch.parallel import run_together
-from gantrywatch.plans.analyses import ANALYSES, Results
+from gantrywatch.plans import analyses
 from gantrywatch.plans.maintenance import upsert_presence_index
-from gantrywatch.plans.runner import analyse, store_results
-from gantrywatch.plans.tasks import Task, TaskError, first_task
+from gantrywatch.plans.runner import run_task, store_results
+from gantrywatch.plans.tasks import Task, TaskError, first_task, load_task
 from gantrywatch.queries import sql
 from gantrywatch.scratch import new_folder
 from gantrywatch.sources.partitioned import empty_frame
@@ -28,15 +28,20 @@ from gantrywatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Job = Callable[[Warehouse, Task], DataFrame]
 
-def monitor_state_job(spark: SparkSession, folder: str) -> DataFrame:
+
+def monitor_state_job(spark: SparkSession, folder: str, task_id: int | None = None) -> DataFrame:
     """Store the state of all monitors and the busiest ones with their passages; return the state."""
     schema = (
         "task_id bigint, normal_monitor_count bigint, normal_camera_count bigint, abnormal_monitor_count bigint,"
         " abnormal_camera_count bigint, abnormal_monitor_camera_infos string"
     )
-    warehouse = Warehouse(spark, folder)
-    return _for_first(warehouse, "monitor_state", schema, lambda task: _stored(warehouse, task)["monitor_state"])
+
+    def state(warehouse: Warehouse, task: Task) -> DataFrame:
+        return _stored(spark, task, analyses.monitor_state(warehouse, task))["monitor_state"]
+
+    return _run(state, Warehouse(spark, folder), schema, "monitor_state", task_id)
 
 
 MONITOR_STATE_JOB_SQL = f"""{sql.with_task("monitor_state")},
@@ -55,18 +60,17 @@ SELECT task_id, totals.* FROM task, totals WHERE top_num IS NOT NULL
 """
 
 
-def speeding_job(spark: SparkSession, folder: str) -> DataFrame:
+def speeding_job(spark: SparkSession, folder: str, task_id: int | None = None) -> DataFrame:
     """Store and return the ten fastest passages of the five monitors most often passed fast."""
     schema = (
         "task_id bigint, monitor_id string, place int, date string, camera_id string, car string, action_time string,"
         " speed int, road_id string"
     )
-    warehouse = Warehouse(spark, folder)
 
-    def fastest(task: Task) -> DataFrame:
-        return _stored(warehouse, task, "speeding")["top10_speed_detail"]
+    def fastest(warehouse: Warehouse, task: Task) -> DataFrame:
+        return _stored(spark, task, analyses.speeding(warehouse, task))["top10_speed_detail"]
 
-    return _for_first(warehouse, "monitor_state", schema, fastest)
+    return _run(fastest, Warehouse(spark, folder), schema, "monitor_state", task_id)
 
 
 SPEEDING_JOB_SQL = f"""{sql.with_task("monitor_state")},
@@ -85,14 +89,13 @@ FROM used JOIN fastest USING (monitor_id) QUALIFY place <= 10
 """
 
 
-def overlap_job(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_job(spark: SparkSession, folder: str, task_id: int | None = None) -> DataFrame:
     """The cars seen in both of two areas, and those seen at both of two sets of monitors."""
-    warehouse = Warehouse(spark, folder)
 
-    def overlaps(task: Task) -> DataFrame:
-        return _stamped(analyse(warehouse, task, "overlap")["car_overlap"], task)
+    def overlaps(warehouse: Warehouse, task: Task) -> DataFrame:
+        return _stamped(analyses.car_overlap(warehouse, task)["car_overlap"], task)
 
-    return _for_first(warehouse, "monitor_state", "task_id bigint, kind string, car string", overlaps)
+    return _run(overlaps, Warehouse(spark, folder), "task_id bigint, kind string, car string", "monitor_state", task_id)
 
 
 OVERLAP_JOB_SQL = f"""{sql.with_task("monitor_state")}
@@ -105,18 +108,16 @@ HAVING bool_or(monitor_id IN ('0000', '0001', '0002', '0003')) AND bool_or(monit
 """
 
 
-def car_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+def car_sample_job(spark: SparkSession, folder: str, task_id: int | None = None) -> DataFrame:
     """Store a sample of cars with their passages, tracks and visits; return each draw with its car's track."""
-    warehouse = Warehouse(spark, folder)
+    schema = "task_id bigint, date_hour string, draw_no int, car string, track string"
 
-    def draws(task: Task) -> DataFrame:
-        stored = _stored(warehouse, task)
+    def draws(warehouse: Warehouse, task: Task) -> DataFrame:
+        stored = _stored(spark, task, analyses.car_sample(warehouse, task))
         joined = stored["random_extract_car"].join(stored["car_track"], ["task_id", "car"])
         return joined.select("task_id", "date_hour", "draw_no", "car", "track")
 
-    return _for_first(
-        warehouse, "car_sample", "task_id bigint, date_hour string, draw_no int, car string, track string", draws
-    )
+    return _run(draws, Warehouse(spark, folder), schema, "car_sample", task_id)
 
 
 CAR_SAMPLE_JOB_SQL = f"""{sql.with_task("car_sample")},
@@ -128,11 +129,14 @@ FROM draws JOIN (SELECT task_id, car, string_agg(monitor_id, ',' ORDER BY t, mon
 """
 
 
-def area_top_roads_job(spark: SparkSession, folder: str) -> DataFrame:
+def area_top_roads_job(spark: SparkSession, folder: str, task_id: int | None = None) -> DataFrame:
     """The three busiest roads of each area, with their traffic per monitor and their flow level."""
     schema = "area_name string, place int, road_id string, car_count bigint, monitor_infos string, flow_level string"
-    warehouse = Warehouse(spark, folder)
-    return _for_first(warehouse, "top_roads", schema, lambda task: analyse(warehouse, task)["area_top_road"])
+
+    def top_roads(warehouse: Warehouse, task: Task) -> DataFrame:
+        return analyses.top_roads(warehouse, task)["area_top_road"]
+
+    return _run(top_roads, Warehouse(spark, folder), schema, "top_roads", task_id)
 
 
 AREA_TOP_ROADS_JOB_SQL = f"""{sql.with_task("top_roads")},
@@ -149,11 +153,14 @@ FROM roads QUALIFY place <= 3
 """
 
 
-def route_conversion_job(spark: SparkSession, folder: str) -> DataFrame:
+def route_conversion_job(spark: SparkSession, folder: str, task_id: int | None = None) -> DataFrame:
     """How much of the traffic at each step of the task's route goes on to the next monitor."""
     schema = "step int, prefix string, match_count bigint, rate double"
-    warehouse = Warehouse(spark, folder)
-    return _for_first(warehouse, "route_conversion", schema, lambda task: analyse(warehouse, task)["route_conversion"])
+
+    def conversion(warehouse: Warehouse, task: Task) -> DataFrame:
+        return analyses.route_conversion(warehouse, task)["route_conversion"]
+
+    return _run(conversion, Warehouse(spark, folder), schema, "route_conversion", task_id)
 
 
 ROUTE_CONVERSION_JOB_SQL = f"""{sql.with_task("route_conversion")},
@@ -215,35 +222,30 @@ WHERE date BETWEEN start_date AND end_date AND monitor_id <> '' GROUP BY ALL
 
 def task_runner(spark: SparkSession, folder: str) -> DataFrame:
     """Run and store the first task of every type; return how many rows each stored in each result table."""
-    warehouse, store = Warehouse(spark, folder), ResultStore(spark, new_folder(spark, "results"))
+    store = ResultStore(spark, new_folder(spark, "results"))
     schema = "task_id bigint, task_type string, result_table string, row_count bigint"
 
-    def run(task: Task) -> DataFrame:
-        sizes = (
-            rows.select(
-                F.lit(task.task_type).alias("task_type"),
-                F.lit(name).alias("result_table"),
-                F.count("*").alias("row_count"),
-            )
-            for name, rows in store_results(store, task.task_id, analyse(warehouse, task)).items()
-        )
-        return _stamped(reduce(DataFrame.union, sizes), task)
-
-    runs = (partial(_for_first, warehouse, task_type, schema, run) for task_type in ANALYSES)
+    def stored_sizes(warehouse: Warehouse, task: Task) -> DataFrame:
+        stored = run_task(warehouse, store, task.task_id)
+        sizes = (rows.select(F.lit(task.task_type), F.lit(name), F.count("*")) for name, rows in stored.items())
+        return _stamped(reduce(DataFrame.union, sizes).toDF("task_type", "result_table", "row_count"), task)
+
+    runs = (partial(_run, stored_sizes, Warehouse(spark, folder), schema, task_type) for task_type in analyses.ANALYSES)
     return reduce(DataFrame.union, run_together(spark, runs))
 
 
-def _for_first(warehouse: Warehouse, task_type: str, schema: str, job: Callable[[Task], DataFrame]) -> DataFrame:
+def _run(job: Job, warehouse: Warehouse, schema: str, task_type: str, task_id: int | None = None) -> DataFrame:
+    if task_id is not None:
+        return job(warehouse, load_task(warehouse.tasks(), task_id))
     try:
-        return job(first_task(warehouse.tasks(), task_type))
+        return job(warehouse, first_task(warehouse.tasks(), task_type))
     except TaskError as error:
         logger.warning("%s", error)
         return empty_frame(warehouse.spark, schema)
 
 
-def _stored(warehouse: Warehouse, task: Task, analysis: str | None = None) -> Results:
-    store = ResultStore(warehouse.spark, new_folder(warehouse.spark, "results"))
-    return store_results(store, task.task_id, analyse(warehouse, task, analysis))
+def _stored(spark: SparkSession, task: Task, results: analyses.Results) -> analyses.Results:
+    return store_results(ResultStore(spark, new_folder(spark, "results")), task.task_id, results)
 
 
 def _stamped(rows: DataFrame, task: Task) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Models trained on the warehouse. Those with held-out data log how well they do on it."""
+"""Models trained on the warehouse. Those with held-out data store and log how well they do on it."""
 
 import datetime
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch.models import faults, forecast, journeys, rhythms, usage
 from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.plans.evaluation import store_and_score
 from gantrywatch.queries import REPORT_DAYS
 from gantrywatch.schemas import CAR_LABELS
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import materialize, new_folder
 from gantrywatch.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 HELD_OUT_DAY = datetime.date.fromisoformat(REPORT_DAYS[1])
 
 
@@ -22,27 +20,27 @@ def next_monitor_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and the true next monitor of every move from the held-out day on."""
     training, held_out = _split_journeys(spark, folder)
     model = broadcast_if_small(journeys.fit_successors(training))
-    return _reported("Next monitor", journeys.predict_successors(model, held_out), journeys.successor_accuracy)
+    return _scored("next-monitor", journeys.predict_successors(model, held_out), journeys.successor_accuracy)
 
 
 def travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and the true duration of every move from the held-out day on."""
     training, held_out = _split_journeys(spark, folder)
     model = broadcast_if_small(journeys.fit_durations(training))
-    return _reported("Travel time", journeys.predict_durations(model, held_out), journeys.duration_error)
+    return _scored("travel-time", journeys.predict_durations(model, held_out), journeys.duration_error)
 
 
 def hourly_flow_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each road's predicted and true traffic for every hour of the held-out day."""
     predictions = forecast.hourly_flow_forecast(Warehouse(spark, folder).passages(), HELD_OUT_DAY)
-    return _reported("Hourly flow", predictions, forecast.forecast_error)
+    return _scored("hourly-flow", predictions, forecast.forecast_error)
 
 
 def car_usage_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted use of every car, next to its label if it has one."""
     warehouse = Warehouse(spark, folder)
     predictions = usage.classify_usage(warehouse.passages(), warehouse.table(CAR_LABELS))
-    return _reported("Car usage", predictions, usage.accuracy_by_label)
+    return _scored("car-usage", predictions, usage.accuracy_by_label)
 
 
 def monitor_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +58,5 @@ def _split_journeys(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return journeys.split_at(materialize(journeys.journeys(Warehouse(spark, folder).passages())), HELD_OUT_DAY)
 
 
-def _reported(model: str, predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    predictions = materialize(predictions)
-    for figures in evaluate(predictions).collect():
-        logger.info("%s on held-out data: %s", model, figures.asDict())
-    return predictions
+def _scored(model: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return store_and_score(predictions, score, new_folder(predictions.sparkSession, model))

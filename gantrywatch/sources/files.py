@@ -1,8 +1,10 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_COMPLETE"
@@ -14,12 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, listed only as far as they are asked for; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return set()
-    return {status.getPath().getName() for status in file_system.listStatus(location)}
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
@@ -61,6 +64,6 @@ class StagingFolder:
             file_system.delete(location, True)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -60,7 +60,7 @@ class PartitionedTable:
         writer finishes any swap that it finds unfinished.
         """
         self._finish_stopped_rewrites()
-        if not any(self._data_files(value) for value in partitions):
+        if not any(self._some_file(value) for value in partitions):
             self._swap(partitions, change(self._empty()))
             return
         stage = files.StagingFolder(self.spark, self._staging)
@@ -96,11 +96,11 @@ class PartitionedTable:
             files.write_note(self.spark, f"{stage}/_APPLIED")
 
     def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
-        old_files = {value: self._data_files(value) for value in partitions}
+        old_files = {value: self._some_file(value) for value in partitions}
         self._write(rows, "overwrite", several=len(partitions) > 1, partitionOverwriteMode="dynamic")
         # A dynamic overwrite leaves a partition alone when there is no new row for it.
-        for value, names in old_files.items():
-            if names and names & self._data_files(value):
+        for value, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
                 self._empty().drop(self.partition).write.parquet(self._folder(value), mode="overwrite")
 
     def _write(self, rows: DataFrame, mode: str, several: bool = True, **options: str) -> None:
@@ -114,8 +114,10 @@ class PartitionedTable:
     def _folder(self, value: str | int) -> str:
         return f"{self.path}/{self.partition}={value}"
 
-    def _data_files(self, value: str | int) -> set[str]:
-        return {name for name in files.names_in(self.spark, self._folder(value)) if name.endswith(".parquet")}
+    def _some_file(self, value: str | int) -> str | None:
+        folder = self._folder(value)
+        names = (name for name in files.names_in(self.spark, folder) if name.endswith(".parquet"))
+        return next((f"{folder}/{name}" for name in names), None)
 
     def _parquet(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)

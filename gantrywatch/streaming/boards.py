@@ -31,7 +31,7 @@ class SilentCameras(LiveJob):
         hour = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), HOUR)).alias("hour_start")
         heard = messages.select(hour, *CAMERA).withWatermark("hour_start", f"{HOUR + self.disorder_seconds} seconds")
         news = heard.dropDuplicates().select(*CAMERA, F.unix_seconds("hour_start").alias("hour"))
-        return {"report": each_batch(news, self._judge, reads=2)}
+        return {"report": each_batch(news, self._update, reads=2)}
 
     def result(self) -> DataFrame:
         return self._report.read().drop("hour")
@@ -42,12 +42,11 @@ class SilentCameras(LiveJob):
 
     @property
     def _report(self) -> PartitionedTable:
-        counts = "abnormal_cameras bigint, normal_cameras bigint"
-        return self._table(
-            "report", f"hour_start timestamp, monitor_id string, missing_ids string, {counts}, hour bigint", "hour"
-        )
+        cameras = "missing_ids string, abnormal_cameras bigint, normal_cameras bigint"
+        return self._table("report", f"hour_start timestamp, monitor_id string, {cameras}, hour bigint", "hour")
 
-    def _judge(self, news: DataFrame, batch_id: int) -> None:
+    def _update(self, news: DataFrame, batch_id: int) -> None:
+        """A replayed batch appends its cameras twice, which changes no report."""
         hours = self._heard.partitions_of(news)
         if not hours:
             return

@@ -115,14 +115,27 @@ def write_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended, warning of rows that come too late. If one fails, stop all and raise."""
+    seen_batches = dict.fromkeys(queries, -1)
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while seen_batches:
+            for query, batch_id in list(seen_batches.items()):
+                ended = query.awaitTermination(1)
+                seen_batches[query] = _warn_of_late_rows(query, after_batch=batch_id)
+                if ended:
+                    del seen_batches[query]
     finally:
         for query in queries:
             query.stop()
-    operators = [state for query in queries for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+
+
+def _warn_of_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Log what the batches since ``after_batch`` left out, and return the id of the latest one."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= after_batch or not latest.stateOperators:
+        return after_batch
+    batches = [latest] if latest.batchId == after_batch + 1 else query.recentProgress
+    states = (state for batch in batches if batch.batchId > after_batch for state in batch.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
         logger.warning("%d rows came too far out of order and were not counted; raise disorder_seconds.", dropped)
+    return latest.batchId

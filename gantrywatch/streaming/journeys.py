@@ -50,7 +50,7 @@ class Trips(LiveJob):
     def result(self) -> DataFrame:
         """The closed trips, and those still under way as the stream's state holds them."""
         checkpoint = self._checkpoint("trips")
-        if not files.names_in(self.spark, f"{checkpoint}/commits"):
+        if not any(name.isdigit() for name in files.names_in(self.spark, f"{checkpoint}/commits")):
             return self.closed()
         under_way = _as_trips(self.spark.read.format("statestore").load(checkpoint).select("value.*"))
 
@@ -86,6 +86,7 @@ class RouteCounts(LiveJob):
         return KeyedTable(self.spark, f"{self.folder}/runs", schema, self._advance, fold_every=1)
 
     def _advance(self, rows: DataFrame) -> DataFrame:
+        """Match the kept and the new passages together, and move those that are no longer needed to the tally."""
         second, reach = F.col("second"), len(self.route) - 1
         passages = rows.where(F.col("car").isNotNull()).select("car", "second", "monitor_id")
         horizon = (passages.agg(F.max(second)).first()[0] or 0) - self._passing_disorder

@@ -87,6 +87,12 @@ def test_an_unusable_task_is_reported_before_anything_is_written(spark, town, tm
     assert not list(tmp_path.iterdir())
 
 
+def test_a_query_runs_the_task_that_it_is_given(spark, town):
+    assert listed(jobs.speeding_job(spark, town, 6).select("task_id").distinct()) == [(6,)]
+    with pytest.raises(TaskError, match="roadFlow"):
+        jobs.route_conversion_job(spark, town, 6)
+
+
 @pytest.mark.parametrize("name", [name.removesuffix("_SQL").lower() for name in vars(jobs) if name.endswith("_SQL")])
 def test_without_a_task_a_query_warns_and_has_no_rows(spark, tmp_path, caplog, name):
     folder = write_warehouse(tmp_path, **{schemas.PASSAGES: [passage()]})

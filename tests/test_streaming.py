@@ -132,6 +132,14 @@ def test_a_clock_far_ahead_costs_no_other_message_its_place(spark, feed, tmp_pat
     assert listed(job.quarantined(), "message_id", "reject_reason") == [(1, "untimely"), (2, "fields"), (3, "speed")]
 
 
+def test_a_message_beyond_the_allowed_disorder_is_reported(spark, feed, tmp_path, caplog):
+    job = ingest.Deduplicate(spark, str(tmp_path / "job"))
+    for at in (5000, 0):
+        feed.send(on_time("A", "1", at))
+        job.catch_up(feed.stream)
+    assert caplog.text.count("1 rows came too far out of order") == 1
+
+
 def test_a_trip_is_written_once_it_cannot_grow(spark, feed, tmp_path):
     job = journeys.Trips(spark, str(tmp_path / "job"))
     feed.send(on_time("A", "1", 0), on_time("A", "2", 1800), on_time("B", "1", 9000))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gantrywatch.operators import routes, tracks
+from gantrywatch.operators import routes, tracks, trips
 from gantrywatch.operators.timeline import Timeline, car_timeline, heavy_plates, upcoming
 from tests.rows import drive, frame, listed, passage, passages
 
@@ -61,3 +61,9 @@ def test_a_flood_of_copies_is_folded_and_restored(strained_spark):
         routes.route_prefix_counts(seen, ["1", "1", "2"]), "step", "match_count"
     ) == [(1, copies), (2, copies - 1), (3, 1)]
     assert listed(tracks.car_tracks(seen, ""), "track") == [("1" * copies + "2",)]
+
+
+def test_a_heavy_plate_can_commute_despite_one_endless_trip(strained_spark):
+    commutes = [row for day in range(3) for row in drive("A", "1223", day * 86_400)]
+    seen = passages(strained_spark, commutes + drive("A", "45" * 200, 3 * 86_400))
+    assert listed(trips.commuter_routes(seen)) == [("A", "morning", "1,2,3", 3, 4)]
