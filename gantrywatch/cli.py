@@ -90,7 +90,7 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _normalize(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the passages as a typed table, and the unusable ones to a quarantine."""
-    loading.store_normalized(warehouse.passages(), args.table, args.quarantine)
+    loading.store_normalized(warehouse.passages(), args.folder)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -148,7 +148,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        adhoc.preview(rows, args.rows)
+        adhoc.preview(rows, args.rows, keep_order=args.command == "sql")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load, "passages", "registry", "quarantine")
     command(_merge, "uploads", "quarantine")
-    command(_normalize, "table", "quarantine")
+    command(_normalize, "folder")
     command(_export, "folder")
     command(_publish, "table").add_argument("--days", nargs=2, metavar=("FIRST", "LAST"))
 

@@ -1,13 +1,28 @@
 """SQL for analysts: named views, helper functions, bound parameters and previews."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch import schemas
-from gantrywatch.operators import cleaning, health, presence, roads, speed
+from gantrywatch.operators import cleaning, health, presence, roads, speed, tasks
 from gantrywatch.sources.warehouse import Warehouse
 
+# The input tables under their own names, and the usual intermediate results.
+VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    **{table: partial(Warehouse.table, name=table) for table in schemas.SCHEMAS},
+    "typed_passages": lambda tables: cleaning.normalize_passages(tables.passages()),
+    "area_passages": lambda tables: roads.enrich_area(tables.passages(), tables.areas()),
+    "road_flow": lambda tables: roads.road_flow(tables.passages(), tables.areas()),
+    "monitor_traffic": lambda tables: health.monitor_traffic(tables.passages()),
+    "monitor_health": lambda tables: health.monitor_health(tables.passages(), tables.registry()),
+    "speed_profile": lambda tables: speed.speed_profile(tables.passages()),
+    "presence_index": lambda tables: presence.presence_index(tables.passages()),
+    "task_parameters": lambda tables: tasks.task_params(tables.tasks()),
+}
+
 # Functions defined in SQL are inlined into the query, so they cost no more than built-in ones.
 SQL_FUNCTIONS = {
     # A composite key; null if any part is null.
@@ -40,33 +55,19 @@ def register_functions(spark: SparkSession) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {COUNT_ENTRIES_FUNCTION}")
 
 
-def register_views(warehouse: Warehouse) -> list[str]:
-    """Name the tables and the usual intermediate results for SQL. A view is computed only when it is queried."""
-    passages, registry, areas = warehouse.passages(), warehouse.registry(), warehouse.areas()
-    views = {
-        schemas.PASSAGES: passages,
-        schemas.REGISTRY: registry,
-        schemas.AREAS: areas,
-        "typed_passages": cleaning.normalize_passages(passages),
-        "area_passages": roads.enrich_area(passages, areas),
-        "road_flow": roads.road_flow(passages, areas),
-        "monitor_traffic": health.monitor_traffic(passages),
-        "monitor_health": health.monitor_health(passages, registry),
-        "speed_profile": speed.speed_profile(passages),
-        "presence_index": presence.presence_index(passages),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+def register_views(warehouse: Warehouse, names: Iterable[str] = tuple(VIEWS)) -> None:
+    """Make some or all of the ``VIEWS`` known to SQL. A view is computed only when it is queried."""
+    for name in names:
+        VIEWS[name](warehouse).createOrReplaceTempView(name)
 
 
 def run_sql(warehouse: Warehouse, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run SQL over the views. ``:name`` markers are bound to ``parameters``, never pasted into the text."""
+    """Run SQL over the views that it mentions. ``:name`` markers are bound to ``parameters``, never pasted in."""
     register_functions(warehouse.spark)
-    register_views(warehouse)
+    register_views(warehouse, VIEWS.keys() & re.findall(r"\w+", query.lower()))
     return warehouse.spark.sql(query, dict(parameters or {}))
 
 
-def preview(rows: DataFrame, limit: int = 20) -> None:
-    """Print the first rows of a result with their values in full."""
-    rows.show(limit, truncate=False)
+def preview(rows: DataFrame, limit: int = 20, keep_order: bool = False) -> None:
+    """Print the first rows of a result in full, sorted by its columns unless it has an order to keep."""
+    (rows if keep_order else rows.orderBy(*rows.columns)).show(limit, truncate=False)

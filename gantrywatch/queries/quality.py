@@ -12,10 +12,8 @@ from gantrywatch.sources.warehouse import Warehouse
 
 def normalize_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Store the passages as a typed table and a quarantine, and return the rows of both, typed."""
-    output = new_folder(spark, "normalized")
-    table = store_normalized(Warehouse(spark, folder).passages(), f"{output}/passages", f"{output}/quarantine")
-    unusable = spark.read.schema(schemas.SCHEMAS[schemas.PASSAGES]).parquet(f"{output}/quarantine")
-    return cleaning.normalize_passages(unusable).unionByName(table.read(), allowMissingColumns=True)
+    typed, quarantined = store_normalized(Warehouse(spark, folder).passages(), new_folder(spark, "normalized"))
+    return cleaning.normalize_passages(quarantined).unionByName(typed, allowMissingColumns=True)
 
 
 NORMALIZE_PASSAGES_SQL = rf"""{sql.WITH}

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from gantrywatch.functions.text import sorted_list
 from gantrywatch.functions.times import HOUR, floor_to
 from gantrywatch.operators.health import CAMERA, registered_cameras
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.roads import busiest_roads, enrich_area
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.feed import check_fields
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch, first_of_each
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class SilentCameras(LiveJob):
     def writers(self, messages: DataFrame) -> Writers:
         hour = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), HOUR)).alias("hour_start")
         heard = messages.select(hour, *CAMERA).withWatermark("hour_start", f"{HOUR + self.disorder_seconds} seconds")
-        news = heard.dropDuplicates().select(*CAMERA, F.unix_seconds("hour_start").alias("hour"))
+        news = first_of_each(heard, heard.columns).select(*CAMERA, F.unix_seconds("hour_start").alias("hour"))
         return {"report": each_batch(news, self._update, reads=2)}
 
     def result(self) -> DataFrame:
@@ -71,6 +72,7 @@ class AreaTopRoads(LiveJob):
     """Keeps each area's three busiest roads for every quarter hour.
 
     Counts only grow, so the new leaders are always among the old leaders and the roads that just changed.
+    The area names are read when the job starts.
     """
 
     areas: Callable[[], DataFrame]
@@ -79,7 +81,7 @@ class AreaTopRoads(LiveJob):
         return check_fields(feed, "road_id")
 
     def writers(self, messages: DataFrame) -> Writers:
-        named = enrich_area(self._by_arrival(messages), self.areas())
+        named = enrich_area(self._by_arrival(messages), broadcast_if_small(self.areas()))
         counts = named.groupBy(F.window("arrived_at", "15 minutes"), "area_name", "road_id").count()
         changes = counts.select(
             F.col("window.start").alias("window_start"),

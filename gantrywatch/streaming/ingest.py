@@ -1,5 +1,7 @@
 """Landing the feed in tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from gantrywatch.plans.loading import TYPED_SCHEMA
 from gantrywatch.schemas import PASSAGE_FIELDS
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.feed import check_time, check_timely
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch, first_of_each, write_batch
 from gantrywatch.streaming.keyed import KeyedTable
 
 
@@ -41,14 +43,17 @@ class Deduplicate(LiveJob):
         return check_timely(feed)
 
     def writers(self, messages: DataFrame) -> Writers:
-        timely = messages.select("line", "message_id", "monitor_id", "car", "passed_at")
-        once = self._by_passing(timely).dropDuplicates(["line", "passed_at"])
-        return {"passages": self._append("passages", once)}
+        keys = ["line", "monitor_id", "car", "passed_at"]
+        once = first_of_each(self._by_passing(messages), keys, F.min("message_id").alias("message_id"))
+        return {"passages": each_batch(once, partial(write_batch, self._passages))}
 
     def result(self) -> DataFrame:
-        return self._appended(
-            "passages", "line string, message_id bigint, monitor_id string, car string, passed_at timestamp"
-        )
+        return self._passages.read().drop("batch_id")
+
+    @property
+    def _passages(self) -> PartitionedTable:
+        schema = "line string, message_id bigint, monitor_id string, car string, passed_at timestamp"
+        return self._batch_table("passages", schema)
 
 
 class CarLastSeen(LiveJob):

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -97,6 +97,17 @@ class LiveJob(ABC):
         return self._table(name, f"{schema}, batch_id bigint", "batch_id")
 
 
+def first_of_each(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per distinct key, in the batch in which it first occurs. One key needs a watermark.
+
+    ``dropDuplicates`` would send every copy of a key to one task; an aggregate combines them before the
+    shuffle. A key is new if all its rows bear the same batch time, which Spark keeps when it replays a batch.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups.agg(is_new.alias("_new"), *aggregates).where("_new").drop("_new")
+
+
 def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], reads: int = 1) -> DataStreamWriter:
     """Hand each batch's new or updated rows to ``process``, cached if it ``reads`` them more than once."""
 

@@ -37,7 +37,7 @@ def test_loading_replaces_the_tables_and_an_export_gives_the_lines_back(spark, t
 
     assert listed(spark.table("loaded.monitor_flow_action"), *schemas.PASSAGE_FIELDS) == in_order(rows)
     assert listed(spark.table("loaded.monitor_camera_info")) == [("0001", "00001")]
-    assert listed(spark.read.parquet(f"{tmp_path}/aside/*")) == [
+    assert listed(spark.read.parquet(str(tmp_path / "aside")).drop("source")) == [
         ("cameras", "0002", "fields"),
         ("day", "", "fields"),
         ("day", "a\tb", "fields"),
@@ -52,18 +52,15 @@ def test_tracks_from_files_set_malformed_lines_aside(spark, tmp_path):
     files = write_files(tmp_path / "files", a=[*map(line, drive("A", "321")), "cut"], b=[*map(line, drive("B", "23"))])
     found = loading.cohort_tracks_from_files(spark, files, "1", ("2024-03-11", "2024-03-11"), str(tmp_path / "aside"))
     assert listed(found) == [("A", "3>>2>>1")]
-    assert listed(spark.read.parquet(str(tmp_path / "aside"))) == [("a", "cut", "fields")]
+    assert listed(spark.read.parquet(str(tmp_path / "aside")).drop("source")) == [("a", "cut", "fields")]
 
 
 def test_normalizing_keeps_rejected_rows_raw(spark, tmp_path):
     usable, unusable = passage("A", "7", date="20240311", speed="-1"), passage("B", "7", speed="72.5")
-    table = loading.store_normalized(
-        passages(spark, [usable, unusable]), str(tmp_path / "typed"), str(tmp_path / "aside")
-    )
-    assert listed(
-        table.read(["2024-03-11"]), "date", "monitor_id", "speed"
-    ) == [(datetime.date(2024, 3, 11), "0007", -1)]
-    assert listed(spark.read.parquet(str(tmp_path / "aside"))) == [(*unusable, "speed")]
+    typed, quarantined = loading.store_normalized(passages(spark, [usable, unusable]), str(tmp_path))
+    assert listed(typed, "date", "monitor_id", "speed") == [(datetime.date(2024, 3, 11), "0007", -1)]
+    assert (tmp_path / "typed_passages" / "date=2024-03-11").is_dir()
+    assert listed(quarantined) == [(*unusable, "speed")]
 
 
 def test_the_last_uploaded_line_wins_even_in_a_file_that_is_read_in_splits(spark, tmp_path):
