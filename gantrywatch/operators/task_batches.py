@@ -61,30 +61,18 @@ def all_tasks_route_counts(passages: DataFrame, tasks: DataFrame) -> DataFrame:
     steps = steps.withColumn("prefix", F.slice("route", 1, F.col("step")))
     asked = broadcast_if_small(steps.select("prefix", *RANGE).distinct())
 
-    kept = filter_date_range(passages, first, last)
     reach = max(longest or 0, 2) - 1
-    timeline = _with_filing_order(car_timeline(kept, "date").unfolded_for_runs(reach + 1), reach)
-
-    plain = _wanted_prefixes(timeline.rows().where(~F.col("tangled")), asked)
-    spans = plain.groupBy("prefix", "date", F.get("dates", F.col("step") - 1).alias("last_date"))
-    plain_counts = (
+    runs = _wanted_prefixes(_runs(filter_date_range(passages, first, last), requests, reach), asked)
+    spans = runs.groupBy("only_for", "prefix", "date", F.get("dates", F.col("step") - 1).alias("last_date"))
+    serves = F.coalesce(F.col("only_for") == _range_name(), _in_range("date") & _in_range("last_date"))
+    counts = (
         spans.agg(F.sum("copies").alias("copies"))
         .join(asked, "prefix")
-        .where(_in_range("date") & _in_range("last_date"))
-    )
-
-    memberships = broadcast_if_small(dates_in_ranges(kept, requests))
-    per_range = (
-        timeline.transform(lambda rows: rows.where("near_kink").drop("run", "dates").join(memberships, "date"))
-        .regrouped(RANGE, ["position"])
-        .look(lambda window: {"run": upcoming("monitor_id", window, reach)}, ahead=reach)
+        .where(serves)
+        .groupBy(*asked.columns)
+        .agg(F.sum("copies").alias("match_count"))
     )
-    tangled_counts = _wanted_prefixes(per_range.rows().where("tangled"), asked)
-
-    key = [*RANGE, "prefix"]
-    both = plain_counts.select(*key, "copies").unionByName(tangled_counts.select(*key, "copies"))
-    counts = both.groupBy(*key).agg(F.sum("copies").alias("match_count"))
-    return steps.join(counts, key, "left").select("task_id", "step", "monitor_id", "match_count").fillna(0)
+    return steps.join(counts, asked.columns, "left").select("task_id", "step", "monitor_id", "match_count").fillna(0)
 
 
 def dates_in_ranges(dates: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -109,8 +97,36 @@ def _in_range(date: str) -> Column:
     return F.col(date).between(F.col("start_date"), F.col("end_date"))
 
 
-def _with_filing_order(timeline: Timeline, reach: int) -> Timeline:
-    """Add each row's ``position``, the ``run`` and ``dates`` that start there, and how close disorder is.
+def _range_name() -> Column:
+    return F.concat_ws(" ", F.length("start_date"), *RANGE)
+
+
+def _runs(passages: DataFrame, ranges: DataFrame, reach: int) -> DataFrame:
+    """The ``run`` of monitors that starts at each passage.
+
+    A plain run comes once, with its ``dates``. A tangled one comes once for each range, as ``only_for`` it.
+    """
+    memberships = dates_in_ranges(passages, ranges).select("date", _range_name().alias("only_for"))
+    with_plain = F.explode(F.array("only_for", F.lit(None))).alias("only_for")
+    views = broadcast_if_small(memberships.select("date", with_plain).distinct())
+    is_plain = F.col("only_for").isNull()
+
+    def following(window: WindowSpec) -> dict[str, Column]:
+        return {"run": upcoming("monitor_id", window, reach), "dates": upcoming("plain_date", window, reach)}
+
+    return (
+        _with_disorder(car_timeline(passages, "date").unfolded_for_runs(reach + 1), reach)
+        .transform(lambda rows: rows.join(views, "date").where(is_plain | F.col("near_kink")))
+        .with_columns({"plain_date": F.when(is_plain, F.col("date"))})
+        .regrouped(["only_for"], ["position"])
+        .look(following, ahead=reach)
+        .rows()
+        .where(is_plain != F.col("tangled"))
+    )
+
+
+def _with_disorder(timeline: Timeline, reach: int) -> Timeline:
+    """Add each row's ``position``, and how close it is to rows that are filed out of order.
 
     A row is misfiled if an earlier row has a later date or a later row an earlier one. Rows that a range
     drops from between kept ones are always misfiled, and they begin and end at a ``kink``, a misfiled row
@@ -123,17 +139,15 @@ def _with_filing_order(timeline: Timeline, reach: int) -> Timeline:
     def kink(window: WindowSpec) -> dict[str, Column]:
         return {"kink": misfiled & ((date != F.lag(date).over(window)) | (date != F.lead(date).over(window)))}
 
-    def surroundings(window: WindowSpec) -> dict[str, Column]:
+    def closeness(window: WindowSpec) -> dict[str, Column]:
         return {
-            "run": upcoming("monitor_id", window, reach),
-            "dates": upcoming("date", window, reach),
             "tangled": F.bool_or("kink").over(window.rowsBetween(1, reach)).eqNullSafe(True),
             "near_kink": F.bool_or("kink").over(window.rowsBetween(-reach, reach)),
         }
 
     bounded = timeline.remaining_min("earliest_after", date).running_max("latest_before", date)
     marked = bounded.running_sum("position", F.lit(1)).settled().look(kink, behind=1, ahead=1)
-    return marked.look(surroundings, behind=reach, ahead=reach)
+    return marked.look(closeness, behind=reach, ahead=reach)
 
 
 def _wanted_prefixes(starts: DataFrame, asked: DataFrame) -> DataFrame:
