@@ -134,6 +134,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         "areas": warehouse.areas,
         "route": args.route,
         "disorder_seconds": args.disorder_seconds,
+        "echo": args.echo,
     }
     needed = inputs.keys() & inspect.signature(kind).parameters
     job = kind(spark, args.folder, **{name: inputs[name] for name in needed})
@@ -196,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--route", nargs="+", default=queries.MAIN_ROUTE, metavar="MONITOR")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
     stream.add_argument("--disorder-seconds", type=int, default=DEFAULT_DISORDER_SECONDS)
+    stream.add_argument("--echo", action="store_true", help="print the first speeds or alerts of every batch")
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the feed and print the result")
     stream.add_argument("--option", help="an option for Spark's stream reader", **pair)
     return parser

@@ -11,6 +11,7 @@ from gantrywatch.functions.times import DAY, MINUTE, floor_to
 from gantrywatch.operators.filters import timed
 from gantrywatch.operators.graphs import connected_components
 from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.scratch import materialize
 
 # Checking a candidate pair costs about as much as finding this many meetings.
@@ -26,10 +27,10 @@ def companion_cars(passages: DataFrame, max_gap: int = 5, min_monitors: int = 3,
     still turns up. The few candidates are then checked at all monitors by direct lookup.
     """
     # A passage just after midnight can still meet one of the day before.
-    days = F.array_distinct(F.array(floor_to("second", DAY), floor_to(F.col("second") - max_gap, DAY)))
-    rows = timed(passages, "car", "monitor_id").select("car", "monitor_id", "second", F.explode(days).alias("day"))
-    crowding = broadcast_if_small(_crowding(rows))
-    sightings = materialize(_distinct_sightings(rows, crowding, min_monitors))
+    day = F.explode(F.array_distinct(F.array(floor_to("second", DAY), floor_to(F.col("second") - max_gap, DAY))))
+    crowding = broadcast_if_small(_crowding(timed(passages, "monitor_id").withColumn("day", day)))
+    timeline = car_timeline(passages).with_columns({"day": day})
+    sightings = materialize(_distinct_sightings(timeline, crowding, min_monitors))
 
     skipped_days = _swamped_days(crowding, min_days - 1)
     quiet = sightings.where(F.col("quiet") & ~F.col("day").isin(skipped_days))
@@ -68,16 +69,24 @@ def _crowding(rows: DataFrame) -> DataFrame:
     return minutes.groupBy("day", "monitor_id").agg(F.sum(F.pow("count", 2)).alias("crowding"))
 
 
-def _distinct_sightings(rows: DataFrame, crowding: DataFrame, min_monitors: int) -> DataFrame:
-    """The sightings of each car's days with enough monitors; ``quiet`` unless at one of its most crowded."""
-    visits = rows.groupBy("car", "day", "monitor_id").agg(F.collect_set("second").alias("seconds"))
+def _distinct_sightings(timeline: Timeline, crowding: DataFrame, min_monitors: int) -> DataFrame:
+    """The sightings of each car's days with enough monitors; ``quiet`` unless at one of its most crowded.
+
+    A heavy plate's day is too large to rank in one task. It skips no monitor, which can only add candidates.
+    """
+    columns = ["car", "day", "monitor_id", "second"]
     car_day = Window.partitionBy("car", "day").orderBy(F.desc("crowding"), "monitor_id")
     whole_day = car_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = visits.join(crowding, ["day", "monitor_id"]).withColumns(
-        {"quiet": F.row_number().over(car_day) >= min_monitors, "monitors": F.count("*").over(whole_day)}
+    light = (
+        timeline.light.select(*columns)
+        .distinct()
+        .join(crowding, ["day", "monitor_id"])
+        .withColumn("quiet", F.dense_rank().over(car_day) >= min_monitors)
+        .withColumn("enough_monitors", F.bool_or("quiet").over(whole_day))
+        .where("enough_monitors")
+        .select(*columns, "quiet")
     )
-    enough = ranked.where(F.col("monitors") >= min_monitors)
-    return enough.select("car", "day", "monitor_id", "quiet", F.explode("seconds").alias("second"))
+    return light if timeline.heavy is None else light.union(timeline.heavy.select(*columns, F.lit(True)))
 
 
 def _swamped_days(crowding: DataFrame, most: int) -> list[int]:

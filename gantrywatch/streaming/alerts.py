@@ -13,7 +13,7 @@ from gantrywatch.schemas import SCHEMAS, WATCHLIST
 from gantrywatch.scratch import materialize
 from gantrywatch.sources.partitioned import PartitionedTable, empty_frame
 from gantrywatch.streaming.feed import check_fields
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch, write_batch
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class WatchlistAlerts(LiveJob):
         return self._batch_table("alerts", f"message_id bigint, arrived_at timestamp, {passage}")
 
     def _alert(self, messages: DataFrame, batch_id: int) -> None:
-        write_batch(self._alerts, watchlist_hits(messages, self.watchlist()), batch_id)
+        self._write_batch(self._alerts, watchlist_hits(messages, self.watchlist()), batch_id)
 
 
 @dataclass(frozen=True)
@@ -85,4 +85,4 @@ class EditedWatchlistAlerts(LiveJob):
         return self._batch_table("alerts", "message_id bigint, car string, monitor_id string, edit_id bigint")
 
     def _alert(self, messages: DataFrame, batch_id: int) -> None:
-        write_batch(self._alerts, hits_under_edits(messages, self.watchlist(), self.edits()), batch_id)
+        self._write_batch(self._alerts, hits_under_edits(messages, self.watchlist(), self.edits()), batch_id)

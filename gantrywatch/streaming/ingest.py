@@ -12,7 +12,7 @@ from gantrywatch.plans.loading import TYPED_SCHEMA
 from gantrywatch.schemas import PASSAGE_FIELDS
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.feed import check_time, check_timely
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch, first_of_each, write_batch
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch, first_of_each
 from gantrywatch.streaming.keyed import KeyedTable
 
 
@@ -45,7 +45,7 @@ class Deduplicate(LiveJob):
     def writers(self, messages: DataFrame) -> Writers:
         keys = ["line", "monitor_id", "car", "passed_at"]
         once = first_of_each(self._by_passing(messages), keys, F.min("message_id").alias("message_id"))
-        return {"passages": each_batch(once, partial(write_batch, self._passages))}
+        return {"passages": each_batch(once, partial(self._write_batch, self._passages))}
 
     def result(self) -> DataFrame:
         return self._passages.read().drop("batch_id")

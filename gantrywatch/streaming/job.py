@@ -28,11 +28,13 @@ class LiveJob(ABC):
 
     Starting a job again on the same folder resumes it without losing or repeating output. Jobs that keep
     state need the feed to deliver messages in order of ``arrived_at`` to within ``disorder_seconds``.
+    With ``echo``, jobs that write batch by batch also print the first rows of each.
     """
 
     spark: SparkSession
     folder: str
     disorder_seconds: int = field(default=DEFAULT_DISORDER_SECONDS, kw_only=True)
+    echo: bool = field(default=False, kw_only=True)
 
     @abstractmethod
     def check(self, feed: DataFrame) -> DataFrame:
@@ -96,6 +98,12 @@ class LiveJob(ABC):
     def _batch_table(self, name: str, schema: str) -> PartitionedTable:
         return self._table(name, f"{schema}, batch_id bigint", "batch_id")
 
+    def _write_batch(self, table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in a partition of their own, so that a replayed batch replaces its first attempt."""
+        table.replace([batch_id], rows.withColumn("batch_id", F.lit(batch_id)))
+        if self.echo and not (written := table.read([batch_id])).isEmpty():
+            written.show(truncate=False)
+
 
 def first_of_each(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per distinct key, in the batch in which it first occurs. One key needs a watermark.
@@ -120,11 +128,6 @@ def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], rea
     return stream.writeStream.outputMode("update").foreachBatch(cached if reads > 1 else process)
 
 
-def write_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch's rows in a partition of their own, so that a replayed batch replaces its first attempt."""
-    table.replace([batch_id], rows.withColumn("batch_id", F.lit(batch_id)))
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended, warning of rows that come too late. If one fails, stop all and raise."""
     seen_batches = dict.fromkeys(queries, -1)

@@ -11,7 +11,7 @@ from gantrywatch.operators.speed import sliding_speed
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.alerts import WatchlistAlerts
 from gantrywatch.streaming.feed import check_fields, check_speed, check_timely
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch, write_batch
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch
 
 
 class _SlidingSpeed(LiveJob):
@@ -28,7 +28,7 @@ class _SlidingSpeed(LiveJob):
         return self._batch_table("windows", f"{keys}, car_count bigint, speed_sum bigint, avg_speed bigint")
 
     def _window_writers(self, readings: DataFrame, time_column: str) -> Writers:
-        return {"windows": each_batch(sliding_speed(readings, time_column), partial(write_batch, self._windows))}
+        return {"windows": each_batch(sliding_speed(readings, time_column), partial(self._write_batch, self._windows))}
 
 
 class EventTimeSpeed(_SlidingSpeed):

@@ -127,6 +127,7 @@ def test_sql_binds_parameters_and_has_the_helpers(spark, town):
         (["query", "camera_reconciliation"], "unregistered_monitor"),
         (["sql", "SELECT missing_ids FROM monitor_health WHERE monitor_id = :id", "--bind", "id", "2"], "00002"),
         (["stream", "alerts", "{town}/road_realtime_log.parquet", "{tmp}", "--catch-up"], "2024-03-11 08:00:00"),
+        (["stream", "road", "{town}/road_realtime_log.parquet", "{tmp}", "--catch-up", "--echo"], "avg_speed|batch_id"),
     ],
 )
 def test_commands_print_their_result(spark, town, tmp_path, capsys, arguments, printed):

@@ -29,6 +29,12 @@ def test_companions_are_found_at_the_most_crowded_monitors(spark):
     assert listed(companion_cars(passages(spark, seen))) == [("A", "B", 2, 6)]
 
 
+def test_a_heavy_plate_can_be_a_companion(strained_spark):
+    everywhere = drive("heavy", "123456" * 100, 10_000, pace=7)
+    seen = everywhere + together("heavy", "B", "123", 0) + together("B", "heavy", "3456", DAY)
+    assert listed(companion_cars(passages(strained_spark, seen))) == [("B", "heavy", 2, 7)]
+
+
 def test_near_misses_are_no_companions(spark):
     seen = together("A", "B", "123", 0) + together("A", "B", "123", DAY, apart=6) + together("A", "B", "1212", 2 * DAY)
     assert companion_cars(passages(spark, seen)).isEmpty()
