@@ -1,6 +1,6 @@
 """Iterative graph computations as joins and aggregates.
 
-Each pass ends in a checkpoint in the shared folder, which keeps plans short and lets a job go on after
+Each pass leaves its state in the shared folder, which keeps plans short and lets a job go on after
 an executor is lost. Messages to a hub are combined before the shuffle, and no adjacency list is built.
 """
 

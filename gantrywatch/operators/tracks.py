@@ -9,6 +9,9 @@ from gantrywatch.operators.filters import filter_monitors, timed
 from gantrywatch.operators.joins import broadcast_if_small, summarize_only
 from gantrywatch.operators.timeline import Timeline, car_timeline
 
+# How many passages a piece of a track holds.
+PIECE_SIZE = 500
+
 
 def assemble(timeline: Timeline, by: Sequence[str] = (), separator: str = ",") -> DataFrame:
     """One row per car and group of ``by``, holding the group's passages in order.
@@ -65,13 +68,7 @@ def car_tracks(passages: DataFrame, separator: str = "->") -> DataFrame:
 
 def timed_tracks(passages: DataFrame) -> DataFrame:
     """Every car's ``monitors`` in order, with the seconds since its first passage as ``offsets``."""
-    return assemble(car_timeline(passages)).select(
-        "car",
-        F.timestamp_seconds("start").alias("first_time"),
-        F.timestamp_seconds("end").alias("last_time"),
-        "monitors",
-        F.transform("seconds", lambda second: second - F.col("start")).alias("offsets"),
-    )
+    return _timed(assemble(car_timeline(passages)))
 
 
 def sampled_tracks(details: DataFrame) -> DataFrame:
@@ -113,3 +110,24 @@ def passage_gaps(passages: DataFrame) -> DataFrame:
             F.when(is_repeat, 0).otherwise(F.col("second") - F.col("prev_second")).alias("gap_seconds"),
         )
     )
+
+
+def track_pieces(passages: DataFrame, size: int = PIECE_SIZE) -> DataFrame:
+    """``timed_tracks`` in consecutive pieces of ``size`` passages, so that no plate is too heavy for its rows."""
+    piece_no = (F.floor((F.col("seq") - 1) / size) + 1).alias("piece_no")
+    stop = F.struct("seq", "monitor_id", F.unix_seconds("passed_at").alias("second"))
+    pieces = passage_gaps(passages).groupBy("car", piece_no).agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+    seconds = F.col("stops.second")
+    spans = {"start": F.array_min(seconds), "end": F.array_max(seconds), "seconds": seconds}
+    return _timed(pieces.withColumns({**spans, "monitors": F.col("stops.monitor_id")}), "piece_no")
+
+
+def _timed(tracks: DataFrame, *keys: str) -> DataFrame:
+    return tracks.select(
+        "car",
+        *keys,
+        F.timestamp_seconds("start").alias("first_time"),
+        F.timestamp_seconds("end").alias("last_time"),
+        "monitors",
+        F.transform("seconds", lambda second: second - F.col("start")).alias("offsets"),
+    )

@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from gantrywatch.scratch import written
+
 logger = logging.getLogger(__name__)
 
 
@@ -13,12 +15,7 @@ def store_and_score(predictions: DataFrame, score: Callable[[DataFrame], DataFra
 
     Returns the predictions as read back, so they are exactly the ones that were scored.
     """
-    stored = _written(predictions, f"{folder}/predictions")
-    for figures in _written(score(stored), f"{folder}/scores").collect():
+    stored = written(predictions, f"{folder}/predictions")
+    for figures in written(score(stored), f"{folder}/scores").collect():
         logger.info("Held-out scores of %s: %s", folder, figures.asDict())
     return stored
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

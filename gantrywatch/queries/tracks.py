@@ -44,6 +44,19 @@ FROM (SELECT *, min(t) OVER (PARTITION BY car) AS earliest FROM sightings) GROUP
 """
 
 
+def car_track_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The timed track of every car, whole, but cut into rows of bounded size."""
+    return tracks.track_pieces(Warehouse(spark, folder).passages())
+
+
+CAR_TRACK_PIECES_SQL = f"""{sql.WITH},
+pieces AS (SELECT *, (seq - 1) // {tracks.PIECE_SIZE} + 1 AS piece_no FROM steps)
+SELECT car, piece_no, {sql.time("min(t)")} AS first_time, {sql.time("max(t)")} AS last_time,
+    list(monitor_id ORDER BY seq) AS monitors, list(t - earliest ORDER BY seq) AS offsets
+FROM (SELECT *, min(t) OVER (PARTITION BY car, piece_no) AS earliest FROM pieces) GROUP BY car, piece_no
+"""
+
+
 def passage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each passage with the same car's previous monitor and the seconds since."""
     return tracks.passage_gaps(Warehouse(spark, folder).passages())

@@ -31,3 +31,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop that joins it with itself.
+
+    A checkpoint inherits Spark's size estimate, and a join multiplies estimates. In such a loop the number
+    of digits grows exponentially, until planning never ends. A written table has its true size.
+    """
+    return written(rows, new_folder(rows.sparkSession, "state"))
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

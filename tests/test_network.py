@@ -77,9 +77,8 @@ def test_feeder_probability_chains_ten_rates(spark, city):
 
 
 def test_components_span_long_chains(spark):
-    edges = [
-        (f"a{node}", f"a{node + 1}") for node in range(60)
-    ] + [("hub", f"b{node}") for node in range(30)] + [("x", "y")]
+    chain, star = [(f"a{node}", f"a{node + 1}") for node in range(60)], [("hub", f"b{node}") for node in range(30)]
+    edges = [*chain, *star, ("x", "y")]
     members = defaultdict(set)
     for node, component in listed(graphs.connected_components(frame(spark, "one string, other string", edges))):
         members[component].add(node)

@@ -44,6 +44,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_data, plan_of):
         jobs.overlap_job,
         quality.collapse_double_reads,
         tracks.car_tracks,
+        tracks.car_track_pieces,
         tracks.car_trips,
         tracks.commuter_routes,
         tracks.passage_gaps,
