@@ -11,6 +11,8 @@ from gantrywatch.operators.filters import dated, having, timed
 # The levels of the rollup by how many of area, road and monitor a row names.
 ROLLUP_LEVELS = ("city", "area", "road", "monitor")
 
+CAR_DAY = ("date", "monitor_id", "car")
+
 
 def flow_rollup(passages: DataFrame) -> DataFrame:
     """Passages, exact distinct cars and mean measured speed for the city, each area, road and monitor.
@@ -89,13 +91,25 @@ def new_and_returning_cars(passages: DataFrame) -> DataFrame:
     )
 
 
-def daily_flow(passages: DataFrame) -> DataFrame:
-    """Distinct sightings and cars per filing date and monitor, and the sightings that only ``late`` rows have."""
-    sighting = (null_if_empty(field).alias(field) for field in ("camera_id", "car", "action_time"))
-    copies = having(passages, "date", "monitor_id").groupBy("date", "monitor_id", *sighting)
-    sightings = copies.agg(F.every("late").alias("late"))
-    return sightings.groupBy("date", "monitor_id").agg(
-        F.count("*").alias("sightings"),
-        F.count_distinct("car").alias("cars"),
-        F.count_if("late").alias("late_sightings"),
+def as_sightings(passages: DataFrame, late: bool) -> DataFrame:
+    """The passages with a date and a monitor, cut down to what tells sightings apart. Null becomes ''."""
+    identity = ["camera_id", "car", "action_time"]
+    rows = having(passages, "date", "monitor_id").select("date", "monitor_id", *identity)
+    return rows.fillna("", identity).withColumn("late", F.lit(late))
+
+
+def sightings_per_car(sightings: DataFrame) -> DataFrame:
+    """Per date, monitor and car, the distinct ``as_sightings``, and those of them that only late rows have."""
+    distinct = sightings.groupBy(*CAR_DAY, "camera_id", "action_time").agg(F.every("late").alias("late"))
+    return distinct.groupBy(*CAR_DAY).agg(F.count("*").alias("sightings"), F.count_if("late").alias("late_sightings"))
+
+
+def daily_flow(per_car: DataFrame) -> DataFrame:
+    """``sightings_per_car`` summed per date and monitor, with the cars, and the cars that only late rows have."""
+    has_plate = F.col("car") != ""
+    return per_car.groupBy("date", "monitor_id").agg(
+        F.sum("sightings").alias("sightings"),
+        F.count_if(has_plate).alias("cars"),
+        F.sum("late_sightings").alias("late_sightings"),
+        F.count_if(has_plate & (F.col("late_sightings") == F.col("sightings"))).alias("late_cars"),
     )

@@ -2,14 +2,17 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _MOST_AT_ONCE = 4
 
 
-def run_together[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions in the caller's job group and return their results in order. The first failure raises."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -16,9 +16,8 @@ from gantrywatch.streaming.job import LiveJob
 def replay(warehouse: Warehouse, job: type[LiveJob], *settings: object) -> DataFrame:
     """Stream the recorded feed through a job that starts from nothing, and return its result."""
     spark = warehouse.spark
-    return job(
-        spark, new_folder(spark, job.__name__), *settings
-    ).catch_up(open_feed(spark, warehouse.path(schemas.FEED)))
+    feed = open_feed(spark, warehouse.path(schemas.FEED))
+    return job(spark, new_folder(spark, job.__name__), *settings).catch_up(feed)
 
 
 def live_road_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gantrywatch.sources import files
@@ -38,19 +38,23 @@ class PartitionedTable:
         """The partitions that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Lay out rows so that a small partition becomes one file and a large one is written by many tasks."""
+        return rows.hint("rebalance", self.partition)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._writer(self.balanced(rows)).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._finish_stopped_rewrites()
-        self._write(rows, "append")
+        self._writer(self.balanced(rows)).parquet(self.path, "append")
 
     def replace(self, partitions: Partitions, rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``. The old content stays if computing them fails."""
         self._finish_stopped_rewrites()
-        self._swap(partitions, rows)
+        self._swap(partitions, self.balanced(rows) if len(partitions) > 1 else rows.hint("rebalance"))
 
     def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` by ``change`` of what they hold. Applying ``change`` twice must equal once.
@@ -58,13 +62,15 @@ class PartitionedTable:
         Spark swaps a partition by deleting it and then moving the new one in, so a stop in between would
         lose rows that exist nowhere else. The new content is therefore staged in full first, and the next
         writer finishes any swap that it finds unfinished.
+
+        Rows that ``change`` merely passes on are never shuffled; it should make any others ``balanced``.
         """
         self._finish_stopped_rewrites()
         if not any(self._some_file(value) for value in partitions):
             self._swap(partitions, change(self._empty()))
             return
         stage = files.StagingFolder(self.spark, self._staging)
-        change(self.read(partitions)).write.parquet(stage.path)
+        self._writer(change(self.read(partitions))).parquet(stage.path)
         files.write_note(self.spark, f"{stage.path}/_partitions/list", "".join(f"{value}\n" for value in partitions))
         files.mark_complete(self.spark, stage.path)
         self._swap(partitions, self._parquet(stage.path))
@@ -72,8 +78,12 @@ class PartitionedTable:
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` into their partitions; ``combine`` folds old and new rows into one per key."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return self.balanced(combine(stored.select(*changes.columns).union(changes)))
+
         if partitions := self.partitions_of(changes):
-            self.rewrite(partitions, lambda stored: combine(stored.select(*changes.columns).union(changes)))
+            self.rewrite(partitions, merged)
 
     @property
     def _staging(self) -> str:
@@ -97,16 +107,14 @@ class PartitionedTable:
 
     def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
         old_files = {value: self._some_file(value) for value in partitions}
-        self._write(rows, "overwrite", several=len(partitions) > 1, partitionOverwriteMode="dynamic")
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         # A dynamic overwrite leaves a partition alone when there is no new row for it.
         for value, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._empty().drop(self.partition).write.parquet(self._folder(value), mode="overwrite")
 
-    def _write(self, rows: DataFrame, mode: str, several: bool = True, **options: str) -> None:
-        """Rebalancing gives small partitions one file each and spreads a large one over many tasks."""
-        balanced = rows.hint("rebalance", self.partition) if several else rows.hint("rebalance")
-        balanced.write.options(**options).parquet(self.path, mode=mode, partitionBy=self.partition)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition)
 
     def _within(self, partitions: Partitions) -> Column:
         return F.col(self.partition).isin(list(partitions))

@@ -3,6 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,10 +58,13 @@ class LiveJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start all outputs with a batch every ``interval``; with None they stop once they have caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start()
-            for name, writer in self.outputs(feed).items()
-        ]
+        queries = []
+        with ExitStack() as unless_all_start:
+            for name, writer in self.outputs(feed).items():
+                queries.append(writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start())
+                unless_all_start.callback(queries[-1].stop)
+            unless_all_start.pop_all()
+        return queries
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process what the feed holds now, stop, and return the result."""

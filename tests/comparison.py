@@ -33,20 +33,13 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str | Path) -> i
     with connect(folder) as connection:
         connection.register("actual", to_arrow(rows))
         connection.sql(f"CREATE TABLE expected AS {statement}")
-        actual, expected = (
-            [
-                column[:2] for column in connection.sql(f"DESCRIBE {table}").fetchall()
-            ] for table in ("actual", "expected")
-        )
+        actual, expected = _columns(connection, "actual"), _columns(connection, "expected")
         assert actual == expected, f"columns {actual} instead of {expected}"
 
         columns = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in expected)
-        surplus, missing = (
-            connection.sql(
-                f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} ORDER BY ALL"
-            ).fetchall()
-            for one, other in (("actual", "expected"), ("expected", "actual"))
-        )
+        difference = f"SELECT {columns} FROM {{}} EXCEPT ALL SELECT {columns} FROM {{}} ORDER BY ALL"
+        surplus = connection.sql(difference.format("actual", "expected")).fetchall()
+        missing = connection.sql(difference.format("expected", "actual")).fetchall()
         assert not surplus + missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
         return len(connection.table("expected"))
 
@@ -57,3 +50,7 @@ def fetch(folder: str | Path, statement: str, **results: DataFrame) -> list[tupl
         for name, rows in results.items():
             connection.register(name, to_arrow(rows))
         return connection.sql(statement).fetchall()
+
+
+def _columns(connection: duckdb.DuckDBPyConnection, table: str) -> list[tuple[str, str]]:
+    return [column[:2] for column in connection.sql(f"DESCRIBE {table}").fetchall()]

@@ -15,6 +15,7 @@ from tests.rows import write_warehouse
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone whose clocks change within the test week shows any dependence on the session's zone.

@@ -12,9 +12,8 @@ def test_an_unregistered_camera_does_not_hide_a_dead_one(spark):
     registry = frame(spark, schemas.REGISTRY, [("M", "1"), ("M", "2"), ("N", "1"), ("N", "1")])
     seen = passages(spark, [passage("A", monitor, camera_id=camera) for monitor in "MN" for camera in ("1", "11")])
     report = health.monitor_health(seen, registry)
-    assert listed(
-        report, "monitor_id", "missing_ids", "is_normal", "counts_match"
-    ) == [("M", "2", False, True), ("N", "", True, False)]
+    expected = [("M", "2", False, True), ("N", "", True, False)]
+    assert listed(report, "monitor_id", "missing_ids", "is_normal", "counts_match") == expected
 
 
 def test_an_empty_registry_gives_a_summary_of_zeros(spark):

@@ -98,9 +98,8 @@ def test_heavy_cars(spark, busy_city):
     counts, estimated = keyed(fetch(busy_city, exact), 2), keyed(
         listed(estimates.approx_heavy_cars(spark, busy_city)), 2
     )
-    assert {("1", "bus"), ("1", "taxi")} <= {
-        key for key, (total, count) in counts.items() if count >= 0.02 * total
-    } <= estimated.keys()
+    heavy = {key for key, (total, count) in counts.items() if count >= 0.02 * total}
+    assert {("1", "bus"), ("1", "taxi")} <= heavy <= estimated.keys()
     for key, (total, count) in estimated.items():
         assert counts[key] == (total, pytest.approx(count, abs=0.005 * total))
         assert counts[key][1] >= 0.01 * total

@@ -102,10 +102,8 @@ def test_without_a_task_a_query_warns_and_has_no_rows(spark, tmp_path, caplog, n
 
 
 def test_sql_binds_parameters_and_has_the_helpers(spark, town):
-    warehouse = Warehouse(spark, town)
-    assert listed(
-        adhoc.run_sql(warehouse, "SELECT count(*) FROM area_passages WHERE car = :car", {"car": "o'B"})
-    ) == [(2,)]
+    passages_of_car = "SELECT count(*) FROM area_passages WHERE car = :car"
+    assert listed(adhoc.run_sql(Warehouse(spark, town), passages_of_car, {"car": "o'B"})) == [(2,)]
 
     salted = spark.sql("SELECT random_prefix('Old_Town', 3) AS key FROM range(200)")
     assert listed(salted.distinct()) == [("0_Old_Town",), ("1_Old_Town",), ("2_Old_Town",)]

@@ -77,9 +77,8 @@ def test_the_last_uploaded_line_wins_even_in_a_file_that_is_read_in_splits(spark
     for _ in range(2):
         maintenance.merge_late_uploads(warehouse, files, str(tmp_path / "aside"))
         assert listed(warehouse.passage_table().read().drop("filed_day")) == in_order(expected)
-    assert listed(
-        spark.read.parquet(str(tmp_path / "aside")), "file_name", "reject_reason"
-    ) == [("a", "car"), ("a", "fields")]
+    set_aside = spark.read.parquet(str(tmp_path / "aside"))
+    assert listed(set_aside, "file_name", "reject_reason") == [("a", "car"), ("a", "fields")]
 
 
 def test_the_daily_flow_counts_late_files_once_and_keeps_earlier_ones(spark, tmp_path):

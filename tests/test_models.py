@@ -1,7 +1,6 @@
 """The models beat simple guesses on held-out data, and never learn from it."""
 
 import datetime
-import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,9 +57,8 @@ def test_moves_are_predicted_from_earlier_days_only(spark):
         ("stranger", "7", "7"),
     ]
     assert listed(successors, "car", "from_monitor", "predicted_monitor") == expected
-    assert listed(
-        journeys.predict_durations(journeys.fit_durations(training), held_out), "predicted_seconds"
-    ) == [(60.0,)] * 5
+    durations = journeys.predict_durations(journeys.fit_durations(training), held_out)
+    assert listed(durations, "predicted_seconds") == [(60.0,)] * 5
 
 
 def test_the_forecast_beats_a_flat_rate(spark, medium_data):
@@ -139,12 +137,12 @@ def test_faults_are_told_from_quiet_lanes_and_busy_days(spark):
         ("echo", "stuck"): (60, 400),
         ("rest of the city", "1"): (1500, 1500),
     }
-    chance = random.Random(2)
+    chance = np.random.default_rng(2)
     seen = [
         passage("A", monitor, day * DAY, camera_id=camera)
         for (monitor, camera), (usual, wednesday) in rates.items()
         for day in range(7)
-        for _ in range(chance.binomialvariate(2 * (wednesday if day == 2 else usual), 0.5))
+        for _ in range(chance.binomial(2 * (wednesday if day == 2 else usual), 0.5))
     ]
     scores = faults.camera_fault_scores(
         passages(spark, [*seen, passage(at=30 * DAY), passage(date=None)]), frame(spark, schemas.REGISTRY, rates)

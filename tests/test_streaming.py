@@ -176,6 +176,5 @@ def test_kafka_records_get_distinct_ids(spark):
     messages = kafka_messages(
         records.withColumns({"timestamp": F.current_timestamp(), "value": F.lit("京A".encode())}), ["a", "b"]
     )
-    assert len(
-        {row.message_id for row in messages.collect() if row.message_id >= 0 and row.line == "京A"}
-    ) == len(places)
+    ids = {row.message_id for row in messages.collect() if row.line == "京A"}
+    assert len(ids) == len(places) and min(ids) == 0

@@ -57,9 +57,8 @@ def test_a_flood_of_copies_is_folded_and_restored(strained_spark):
 
     gaps = listed(tracks.passage_gaps(seen), "seq", "prev_monitor_id", "gap_seconds")
     assert gaps == [(1, None, None), *((seq, "1", 0) for seq in range(2, copies + 1)), (copies + 1, "1", 9)]
-    assert listed(
-        routes.route_prefix_counts(seen, ["1", "1", "2"]), "step", "match_count"
-    ) == [(1, copies), (2, copies - 1), (3, 1)]
+    matches = routes.route_prefix_counts(seen, ["1", "1", "2"])
+    assert listed(matches, "step", "match_count") == [(1, copies), (2, copies - 1), (3, 1)]
     assert listed(tracks.car_tracks(seen, ""), "track") == [("1" * copies + "2",)]
 
 

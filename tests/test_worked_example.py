@@ -48,9 +48,8 @@ def test_filters(seen):
 def test_health(seen, registry):
     assert listed(health.registry_summary(registry))[-1] == ("0005", "00051,00052", 2)
     assert listed(health.missing_cameras(seen, registry)) == [("0002", "00022"), ("0005", "00051"), ("0005", "00052")]
-    assert listed(
-        health.health_summary(health.monitor_health(seen, registry))
-    ) == [(3, 5, 2, 3, "0002:00022~0005:00051,00052")]
+    summary = health.health_summary(health.monitor_health(seen, registry))
+    assert listed(summary) == [(3, 5, 2, 3, "0002:00022~0005:00051,00052")]
 
 
 def test_only_registered_monitors_with_traffic_rank(seen, registry):
