@@ -24,6 +24,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
+def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of ``keys`` if these are few enough to broadcast, and otherwise all rows.
+
+    It is for callers to whom the other rows make no difference, and saves shuffling them where that is cheap.
+    """
+    keys = materialize(keys)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else rows
+
+
 def summarize_only(rows: DataFrame, keys: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``summarize(rows)`` for just the distinct ``keys``, whose columns the summary is grouped by.
 

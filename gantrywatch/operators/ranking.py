@@ -1,5 +1,6 @@
 """Rankings and exact percentiles that never sort a large group in one task."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +20,11 @@ def numbered(rows: DataFrame, order: Order) -> DataFrame:
     The rows are cut into ranges that are numbered in parallel and offset by the sizes of the ranges before.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_range").count().select("_range", F.sum("count").over(before).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.coalesce("_before", F.lit(0))
-    return ranged.join(offsets, "_range").select(*rows.columns, place.alias("place"))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    before = F.lit(list(offsets)).cast("array<long>")[F.col("_range")]
+    place = before + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.select(*rows.columns, place.alias("place"))
 
 
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A *match* of a route's first k monitors is a run of k consecutive passages of one car at exactly these
 monitors. Runs may overlap and have no time limit. Each passage looks ahead along its car's timeline,
-so no track is ever assembled.
+so no track is ever assembled, and cars that never pass the first monitor need not be sorted at all.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.measures import two_place_rate
+from gantrywatch.operators.filters import filter_monitors
+from gantrywatch.operators.joins import thinned_to
 from gantrywatch.operators.timeline import Timeline, car_timeline, upcoming
 
 
@@ -67,7 +69,9 @@ def route_exits(passages: DataFrame, route: Sequence[str]) -> DataFrame:
 
 
 def _starts(passages: DataFrame, route: Sequence[str]) -> DataFrame:
-    return with_route_depth(car_timeline(passages), route).rows().where(F.col("monitor_id") == route[0])
+    entering = filter_monitors(passages, route[:1]).select("car").distinct()
+    timeline = car_timeline(thinned_to(passages, entering))
+    return with_route_depth(timeline, route).rows().where(F.col("monitor_id") == route[0])
 
 
 def _reaching(step: int) -> Column:
