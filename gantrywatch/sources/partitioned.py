@@ -25,11 +25,13 @@ class PartitionedTable:
     partition: str
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The table, or some of its partitions; empty before the first write.
+        """The table, or some of its partitions without listing the others; empty before the first write.
 
         A rewrite that was staged but stopped before its end reads as if it had finished.
         """
-        rows = self._parquet(self.path) if files.exists(self.spark, self.path) else self._empty()
+        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        rows = self._parquet(self.path, *folders) if folders else self._empty()
         for staged in self._unfinished():
             rows = rows.where(~self._within(self._staged_partitions(staged))).unionByName(self._parquet(staged))
         return rows if partitions is None else rows.where(self._within(partitions))
@@ -127,8 +129,8 @@ class PartitionedTable:
         names = (name for name in files.names_in(self.spark, folder) if name.endswith(".parquet"))
         return next((f"{folder}/{name}" for name in names), None)
 
-    def _parquet(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _parquet(self, root: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("basePath", root).parquet(*folders or [root])
 
     def _empty(self) -> DataFrame:
         return empty_frame(self.spark, self.schema)

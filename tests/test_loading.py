@@ -12,7 +12,7 @@ from gantrywatch.plans import loading, maintenance
 from gantrywatch.sources.database import SETTINGS_PREFIX, Database
 from gantrywatch.sources.results import ResultStore
 from gantrywatch.sources.warehouse import Warehouse, as_stored
-from tests.rows import drive, frame, in_order, line, listed, passage, passages
+from tests.rows import drive, frame, in_order, line, listed, passage, passages, write_warehouse
 
 
 def write_files(folder: Path, **files: list[str]) -> str:
@@ -48,6 +48,20 @@ def test_loading_replaces_the_tables_and_an_export_gives_the_lines_back(spark, t
     assert listed(spark.read.text(exported[schemas.PASSAGES])) == in_order((line(row),) for row in rows)
 
 
+def test_a_managed_table_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable(f"taken.{schemas.PASSAGES}")
+    with pytest.raises(ValueError, match="not an external table"):
+        loading.register_tables(Warehouse(spark, str(tmp_path), catalog_database="taken"))
+    assert spark.table(f"taken.{schemas.PASSAGES}").count() == 3
+
+
+def test_uploads_are_not_merged_into_an_unpartitioned_table(spark, tmp_path):
+    warehouse = Warehouse(spark, write_warehouse(tmp_path / "warehouse"))
+    with pytest.raises(ValueError, match="not partitioned"):
+        maintenance.merge_late_uploads(warehouse, write_files(tmp_path / "files"), str(tmp_path / "aside"))
+
+
 def test_tracks_from_files_set_malformed_lines_aside(spark, tmp_path):
     files = write_files(tmp_path / "files", a=[*map(line, drive("A", "321")), "cut"], b=[*map(line, drive("B", "23"))])
     found = loading.cohort_tracks_from_files(spark, files, "1", ("2024-03-11", "2024-03-11"), str(tmp_path / "aside"))
