@@ -120,14 +120,14 @@ draws AS (
 def route_matches(rows: str, route: str) -> str:
     """A named subquery ``matched`` with the ``step``, ``prefix`` and ``match_count`` of a route over ``rows``."""
     return f"""
-prefixes AS (
-    SELECT step, route[:step] AS wanted FROM (SELECT route, unnest(range(1, len(route) + 1)) AS step FROM ({route}))),
-paths AS (
-    SELECT list(monitor_id ORDER BY t, monitor_id) AS path FROM {rows}
-    WHERE car <> '' AND monitor_id <> '' AND t IS NOT NULL GROUP BY car),
+wanted AS (SELECT route, generate_subscripts(route, 1)::INT AS step, unnest(route) AS monitor_id FROM ({route})),
+placed AS (
+    SELECT car, monitor_id, row_number() OVER (PARTITION BY car ORDER BY t, monitor_id) AS n FROM {rows}
+    WHERE car <> '' AND monitor_id <> '' AND t IS NOT NULL),
+hits AS (
+    SELECT step, n FROM placed JOIN wanted USING (monitor_id)
+    QUALIFY step = row_number() OVER (PARTITION BY car, n - step ORDER BY step)),
 matched AS (
-    SELECT step::INT AS step, array_to_string(wanted, ',') AS prefix,
-        coalesce(sum(len(list_filter(range(len(path)), lambda i: path[i + 1:i + step] = wanted))), 0)::BIGINT
-        AS match_count
-    FROM prefixes LEFT JOIN paths ON true GROUP BY ALL)
+    SELECT step, array_to_string(route[:step], ',') AS prefix, count(n) AS match_count
+    FROM wanted LEFT JOIN hits USING (step) GROUP BY step, route)
 """
