@@ -30,7 +30,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     members = edges.select("node", F.col("node").alias("component")).distinct()
     for salt in itertools.count():
         own, peers = (F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in ("node", "peer"))
-        merges = edges.groupBy("node").agg(F.min(F.least(own, peers))["id"])
+        # Dealt out anew, so that the joins with it can split a component that holds much of the graph.
+        merges = edges.groupBy("node").agg(F.min(F.least(own, peers))["id"]).hint("rebalance")
         members = materialize(relabelled(members, merges, "component"))
         contracted = relabelled(edges, merges, "node", "peer")
         edges = materialize(contracted.where(F.col("node") != F.col("peer")).distinct())

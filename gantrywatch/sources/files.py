@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark assumes for it, for readers with other defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, listed only as far as they are asked for; none if it does not exist."""
     file_system, location = _locate(spark, folder)
