@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gantrywatch.llm.arrays import binary_column, ranges
 from gantrywatch.llm.tables import stored, type_of, whole_text
 from gantrywatch.llm.texts import text_blocks
-from gantrywatch.llm.tokenizing import shared_encoder
+from gantrywatch.llm.tokenizing import ENCODED_BLOCK_BYTES, shared_encoder
 
 CAPACITY = 4096
 
@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacit
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, ENCODED_BLOCK_BYTES):
             ids, bounds = encoder.get().encode(block)
             counts = -(-np.diff(bounds) // capacity)
             row, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)

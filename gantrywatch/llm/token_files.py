@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gantrywatch.llm.arrays import binary_column, list_column
 from gantrywatch.llm.tables import Corpus, type_of
 from gantrywatch.llm.texts import text_blocks
-from gantrywatch.llm.tokenizing import TOKEN_ID, shared_encoder
+from gantrywatch.llm.tokenizing import ENCODED_BLOCK_BYTES, TOKEN_ID, shared_encoder
 from gantrywatch.sources import files
 
 SEQUENCE_LENGTH = 2048
@@ -51,7 +51,7 @@ def write_token_files(
     uri, encoder = files.full_uri(corpus.spark, folder), shared_encoder(corpus.spark, tokenizer_file, end_id)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches)
+        blocks = text_blocks(batches, ENCODED_BLOCK_BYTES)
         if (first := next(blocks, None)) is None:
             return
         name = f"shard-{TaskContext.get().partitionId():08d}.arrow"

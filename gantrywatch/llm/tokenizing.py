@@ -5,30 +5,34 @@ can reach across, each worker has every distinct part encoded once, and the ids
 """
 
 import os
-from itertools import chain
+import re
+import string
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from gantrywatch.llm.arrays import binary_column, bounds_of, flat_bytes, portions
+from gantrywatch.llm.arrays import as_numpy, binary_column, flat_bytes
 from gantrywatch.llm.texts import PerWorker, TextBlock, WordMemo, text_blocks
 
 # How ids are laid out in binary columns.
 TOKEN_ID = np.dtype("<u4")
 
-# A token of our own that stands between the parts of one call to the tokenizer.
-_SEPARATOR = "\x1e"
-_CALL_BYTES = 4096
+# Every block is matched with all known parts, so blocks should not be small.
+ENCODED_BLOCK_BYTES = 8 << 20
 
 # Bytes that are white space, or may begin a character that is.
 _MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
-_STOPS = b",.!?;:"
+
+# Latin, Greek and Cyrillic letters, which tokenizers normalize one by one.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 # Made-up text with every kind of cut in it. A tokenizer that encodes it differently in parts gets whole texts.
-_PROBE = "It's a test,  isn't it?\n\nYes.\nNo: 12 345\t\n x  y é́ ́z ΟΔΟΣ. 路 口!  \n"
+_PROBE = "It's a test,  isn't it?\n\nYes.\nNo: 12 345\t\n x  y é ́z ΟΔΟΣ. 路 口!  \n"
 
 
 def vocabulary_file(name: str) -> Path:
@@ -49,36 +53,43 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._definition, self._end_id = definition, end_id
-        self._tokenizer = self._load()
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenize = self._tokenizer.model.tokenize
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
 
-        # A special token ends the text before it, which changes how white space in front of it is encoded.
-        special = bytes(token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._opens_word = bytes(code not in _MAYBE_SPACE + special for code in range(256))
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._unchanged_tokenizer = None
-        self._memo = WordMemo(self._encode_each)
+        # No cut may fall in a special token, or before one, where it would change how white space is encoded.
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation) - set(special)
+        avoided = _MAYBE_SPACE + "".join(set(string.punctuation) - marks).encode()
+        self._opens_word = bytes(code not in avoided for code in range(256))
+        self._is_mark = bytes(chr(code) in marks for code in range(256))
+        self._spelling = self._model_spelling()
+        self._is_plain = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+").fullmatch
+        self._memo = WordMemo(lambda parts: _encoded(parts, self._part_ids))
 
-        probe = next(text_blocks([pa.record_batch({"text": [_PROBE]})]))
-        self._cuts_are_safe = self._encode_in_parts(probe).equals(self._encode_each(probe.rows["text"]))
+        probe = next(text_blocks([pa.record_batch({"text": [_PROBE, f"a\n\n{special} b"]})]))
+        self._cuts_are_safe = self._encode_cut(probe).equals(_encoded(probe.rows["text"], self._ids))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and the bounds of the texts among them."""
-        encoded = self._encode_in_parts(block) if self._cuts_are_safe else self._encode_each(block.rows["text"])
+        encoded = self._encode_cut(block) if self._cuts_are_safe else _encoded(block.rows["text"], self._ids)
         data, bounds = flat_bytes(encoded)
         bounds //= TOKEN_ID.itemsize
         return np.insert(data.view(TOKEN_ID), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _encode_in_parts(self, block: TextBlock) -> pa.Array:
-        """Cut before the blank or line break that precedes a word, and between a letter and a punctuation mark."""
+    def _encode_cut(self, block: TextBlock) -> pa.Array:
+        """Cut before a blank and around a line break that a word follows, and between a letter and punctuation."""
         data, raw = block.data, block.data.tobytes()
-        opens_word = np.frombuffer(raw.translate(self._opens_word), bool)
-        stops = np.frombuffer(raw.translate(bytes(code in _STOPS for code in range(256))), bool)
+        opens_word, is_mark = (np.frombuffer(raw.translate(kind), bool) for kind in (self._opens_word, self._is_mark))
+        breaks = (data[:-1] == ord("\n")) & opens_word[1:]
+        # A to Z in either case, and the second byte of À to ÿ except × and ÷.
+        ends_letter = (data | 0x20) - ord("a") < 26
+        ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & opens_word[1:]
-        cut[1:-1] |= ((data | 0x20) - ord("a") < 26)[:-1] & stops[1:]
+        cut[:-2] = breaks | (data[:-1] == ord(" ")) & opens_word[1:]
+        cut[1:-1] |= breaks | ends_letter[:-1] & is_mark[1:]
         cut[block.bounds] = True
         cuts = np.flatnonzero(cut)
 
@@ -86,29 +97,28 @@ class Encoder:
         ids, bounds = flat_bytes(known.take(places))
         return binary_column(ids, bounds[np.searchsorted(cuts, block.bounds)])
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as a binary column. Many short texts share one call to the tokenizer."""
-        data, bounds = flat_bytes(texts)
-        if ord(_SEPARATOR) in data:
-            return self._encode_singly(texts)
-        sizes = np.diff(bounds) + 1
-        joined, starts = np.insert(data, bounds[1:], ord(_SEPARATOR)).tobytes(), bounds_of(sizes)
-        calls = (joined[starts[part.start] : starts[part.stop]] for part in portions(sizes, _CALL_BYTES))
-        ids = np.fromiter(chain.from_iterable(_ids(self._tokenizer, call) for call in calls), TOKEN_ID)
-        ends = np.flatnonzero(ids == self._separator_id)
-        return binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    def _encode_singly(self, texts: pa.Array) -> pa.Array:
-        self._unchanged_tokenizer = self._unchanged_tokenizer or self._load()
-        each = [_ids(self._unchanged_tokenizer, text) for text in texts.cast(pa.binary()).to_pylist()]
-        return binary_column(np.fromiter(chain.from_iterable(each), TOKEN_ID), bounds_of(list(map(len, each))))
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
-    return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+    def _model_spelling(self) -> dict[int, str]:
+        """What the tokenizer turns a leading blank and each plain letter into before its model sees a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for character in f" {_PLAIN_LETTERS}" if splitter else "":
+            sample = f"{character}a"
+            words = splitter.pre_tokenize_str(normalizer.normalize_str(sample) if normalizer else sample)
+            if len(words) == 1:
+                spelling[ord(character)] = words[0][0][:-1]
+        return spelling
+
+    def _part_ids(self, part: str) -> list[int]:
+        """A plain word goes straight to the model. The steps before it cost three times as much, to track offsets."""
+        if self._is_plain(part):
+            return [token.id for token in self._tokenize(part.translate(self._spelling))]
+        return self._ids(part)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encoded(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    """The ids of each text, as a binary column."""
+    each = (array("I", ids_of(text.decode(errors="replace"))).tobytes() for text in as_numpy(texts.cast(pa.binary())))
+    return pa.array(each, pa.binary())
