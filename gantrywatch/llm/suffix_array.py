@@ -7,7 +7,7 @@ Past its end, the text reads as zero bytes.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gantrywatch.llm.arrays import owners_of, ranges, run_bounds
+from gantrywatch.llm.arrays import ranges, run_bounds
 
 _COMPARED_AT_ONCE = 4096
 
@@ -21,9 +21,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     if not len(text):
         return np.empty(0, np.int64)
     runs = run_bounds(text)
-    run, run_bytes = owners_of(runs), text[runs[:-1]]
-    smaller = np.append(run_bytes[:-1] < run_bytes[1:], False)[run]
-    equal_before = np.arange(len(text)) - runs[run]
+    run_bytes = text[runs[:-1]]
+    smaller = np.repeat(np.append(run_bytes[:-1] < run_bytes[1:], False), np.diff(runs))
+    equal_before = ranges(0, np.diff(runs)).astype(np.int32)
     prefixes = _prefixes(text, depth)
 
     direct = _buckets(text, np.flatnonzero(smaller))

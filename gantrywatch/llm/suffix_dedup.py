@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from gantrywatch.llm.arrays import as_numpy, changes, flat_bytes, flat_values, owners_of, ranges, sliding_min
 from gantrywatch.llm.spans import cut_documents, merge_spans, remaining_bytes, with_spans
 from gantrywatch.llm.suffix_array import adjacent_common_prefixes, suffix_array
-from gantrywatch.llm.tables import Corpus, Workspace, stored, type_of
+from gantrywatch.llm.tables import Corpus, Workspace, stored, type_of, with_totals
 from gantrywatch.llm.texts import text_blocks
 
 REPEAT_BYTES = 200
 SHARD_BYTES = 256 << 10
 
+# An anchor is crowded if its snippets would fill this many shards of the usual size.
+_CROWDED_SHARDS = 16
 _ANCHOR_BYTES = (32, 128)
 _STRIP_WINDOWS = 1 << 16
 _SNIPPET_WINDOWS = 1024
@@ -61,40 +64,41 @@ def _repeated_spans(corpus: Corpus, length: int, shard_bytes: int) -> DataFrame:
         raise ValueError("A repeat must be at least one byte long.")
     widths = [width for width in _ANCHOR_BYTES if width < length] + [length]
     with Workspace(corpus.spark) as work:
-        texts = corpus.texts.withColumn("copies", F.lit(1).cast("long"))
+        texts = corpus.texts.selectExpr("key AS text_id", "key", "0 AS start", "text", "1L AS copies")
         return stored(merge_spans(_search(work, texts, length, widths, shard_bytes)), "repeats")
 
 
 def _search(work: Workspace, texts: DataFrame, length: int, widths: list[int], shard_bytes: int) -> DataFrame:
-    """The ``start`` and ``end`` of repeats in rows of ``key`` and ``text``, each of which stands for ``copies``."""
+    """The document ``key``, ``start`` and ``end`` of the repeats among texts that each stand for ``copies``.
+
+    A text has its own ``text_id``, and lies at ``start`` in the document ``key``.
+    """
     width, *longer_widths = widths
-    key = f"key {type_of(texts, 'key')}"
-    runs = work.store(
-        texts.mapInArrow(
-            partial(_anchor_runs, length=length, width=width), f"{key}, start int, size int, anchor long, seen long"
-        )
-    )
+    schema = f"text_id {type_of(texts, 'text_id')}, start int, size int, anchor long, seen long"
+    runs = work.store(texts.mapInArrow(partial(_anchor_runs, length=length, width=width), schema))
     totals = runs.groupBy("anchor").agg(F.sum("seen").alias("seen"), F.sum("size").alias("bytes"))
-    crowded = (F.col("bytes") > shard_bytes) & F.lit(bool(longer_widths))
+    crowded = (F.col("bytes") > _CROWDED_SHARDS * shard_bytes) & F.lit(bool(longer_widths))
     shared = work.store(totals.where("seen > 1").select("anchor", "bytes", crowded.alias("crowded")))
     sorted_bytes, any_crowded = shared.agg(F.sum(F.when(~F.col("crowded"), F.col("bytes"))), F.max("crowded")).first()
 
     cuts = F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("cuts")
-    wanted = texts.join(runs.join(shared, "anchor").groupBy("key").agg(cuts), "key")
-    schema = f"{key}, copies long, start int, anchor long, crowded boolean, text binary, digest binary"
-    snippets = work.store(wanted.mapInArrow(_cut_snippets, schema))
-
-    alike = [F.any_value(name).alias(name) for name in ("anchor", "text")] + [F.sum("copies").alias("copies")]
-    ordinary = snippets.where("NOT crowded").groupBy("digest").agg(*alike)
-    shards = ordinary.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit((sorted_bytes or 0) // shard_bytes + 1)))
-    found = shards.groupBy("shard").applyInArrow(
-        lambda shard: _repeats_in_shard(shard, length), "digest binary, first long, end long"
+    wanted = runs.join(shared, "anchor").repartition("text_id").groupBy("text_id").agg(cuts)
+    schema = "key long, copies long, start int, size int, anchor long, crowded boolean, text binary, digest binary"
+    snippets = work.store(texts.join(wanted, "text_id").mapInArrow(_cut_snippets, schema))
+
+    # Equal snippets are sorted once, at one of their places. All of their places repeat from end to end.
+    one = F.any_value(F.struct("key", "start", "anchor", "text")).alias("one"), F.sum("copies").alias("copies")
+    ordinary, crowd = (
+        snippets.where(kind).groupBy(F.col("digest").alias("text_id")).agg(*one).select("text_id", "copies", "one.*")
+        for kind in ("NOT crowded", "crowded")
     )
-    if any_crowded:
-        crowd = work.store(snippets.where("crowded").groupBy(F.col("digest").alias("key")).agg(*alike[1:]))
-        found = found.union(_search(work, crowd, length, longer_widths, shard_bytes))
-    placed = snippets.select("key", "digest", F.col("start").alias("base")).join(found, "digest")
-    return placed.selectExpr("key", "base + first AS start", "base + end AS end")
+    copied = with_totals(snippets, snippets.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+
+    shard = F.pmod(F.xxhash64("anchor"), F.lit((sorted_bytes or 0) // shard_bytes + 1))
+    shards = ordinary.drop("text_id").withColumn("shard", shard).groupBy("shard")
+    found = shards.applyInArrow(lambda rows: _repeats_in_shard(rows, length), "key long, start long, end long")
+    found = found.union(copied.selectExpr("key", "start", "start + size"))
+    return found.union(_search(work, work.store(crowd), length, longer_widths, shard_bytes)) if any_crowded else found
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +113,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int, width: int) ->
         starts, windows, anchors, recurs = map(np.concatenate, zip(*found))
         row = block.row_at(starts)
         columns = {
-            "key": block.rows["key"].take(row),
+            "text_id": block.rows["text_id"].take(row),
             "start": (starts - block.bounds[row]).astype(np.int32),
             "size": (windows + length - 1).astype(np.int32),
             "anchor": anchors.view(np.int64),
@@ -154,24 +158,30 @@ def _cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = starts + cuts.field("size").to_numpy()
         texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         columns = {name: block.rows[name].take(row) for name in ("key", "copies")}
-        columns |= {name: cuts.field(name) for name in ("start", "anchor", "crowded")}
+        columns["start"] = as_numpy(block.rows["start"])[row] + cuts.field("start").to_numpy()
+        columns |= {name: cuts.field(name) for name in ("size", "anchor", "crowded")}
         digests = pa.array(map(xxhash.xxh3_128_digest, texts), pa.binary())
         yield pa.record_batch({**columns, "text": pa.array(texts, pa.binary()), "digest": digests})
 
 
 def _repeats_in_shard(snippets: pa.Table, length: int) -> pa.Table:
-    """A window repeats if a neighbour in the suffix array shares all its bytes, or if its snippet has copies."""
+    """A window repeats if a neighbour in the suffix array shares all its bytes.
+
+    Snippets with copies are sorted only for the sake of those without that have their anchor.
+    """
+    undecided = snippets["anchor"].filter(pc.equal(snippets["copies"], 1))
+    snippets = snippets.filter(pc.is_in(snippets["anchor"], undecided))
     text, bounds = flat_bytes(snippets["text"])
-    row = owners_of(bounds)
-    is_window = np.arange(len(text)) + length <= bounds[row + 1]
-    suffixes = suffix_array(text, length)
-    windows = suffixes[is_window[suffixes]]
+    is_window = np.zeros(len(text), bool)
+    is_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
+    windows = suffix_array(text, length)
+    windows = windows[is_window[windows]]
     equals_next = adjacent_common_prefixes(text, windows, length) == length
 
-    repeated = is_window & (as_numpy(snippets["copies"]) > 1)[row]
+    repeated = np.zeros(len(text), bool)
     repeated[windows[:-1][equals_next]] = repeated[windows[1:][equals_next]] = True
-    starts = np.flatnonzero(changes(repeated) | changes(row))
-    ends = np.append(starts[1:], len(text))[repeated[starts]] + length - 1
-    starts = starts[repeated[starts]]
-    base = bounds[row[starts]]
-    return pa.table({"digest": snippets["digest"].take(row[starts]), "first": starts - base, "end": ends - base})
+    edges = np.union1d(np.flatnonzero(changes(repeated)), bounds)
+    starts, ends = edges[:-1][repeated[edges[:-1]]], edges[1:][repeated[edges[:-1]]] + length - 1
+    row = np.searchsorted(bounds, starts, "right") - 1
+    shift = as_numpy(snippets["start"])[row] - bounds[row]
+    return pa.table({"key": snippets["key"].take(row), "start": starts + shift, "end": ends + shift})
