@@ -154,5 +154,6 @@ def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFr
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     lot_starts = dealt.groupBy("length", "lot").count().select("length", "lot", earlier.alias("lot_start"))
-    in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece")) - 1
+    order = (f"row.{name}" for name in ("doc_id", "piece", "ids") if name in pieces.schema["row"].dataType.names)
+    in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy(*order)) - 1
     return dealt.join(lot_starts, ["length", "lot"]).withColumn("rank", F.col("lot_start") + in_lot)
