@@ -178,11 +178,11 @@ def _aligned_all(parts: list[Part]) -> Part:
     return reduce(align, parts)
 
 
-def _outline(part: Part) -> str | tuple:
+def _outline(part: Part, depth: int = 2) -> str | tuple:
     """What two parts must agree in to be repetitions. Plain containers are told apart by what is in them."""
-    if part.is_slot or part.tag in RUNNING_TEXT or part.tag in ITEMS or "." in part.label:
+    if not depth or part.is_slot or part.tag in RUNNING_TEXT or part.tag in ITEMS or "." in part.label:
         return part.label
-    return part.label, frozenset(inner.label for inner in _ungrouped(part.parts))
+    return part.label, frozenset(_outline(inner, depth - 1) for inner in _ungrouped(part.parts))
 
 
 def _content(part: Part) -> tuple:
