@@ -24,6 +24,7 @@ _SURROUNDING_WORDS = frozenset(
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _PROSE_TAGS = RUNNING_TEXT | {"ul", "ol", "dl", "figure"}
 _CELL_TAGS = ITEMS | {"tr", "td", "th"}
+_LABEL_TAGS = HEADINGS | _CELL_TAGS
 
 
 def article_marks(page: Part) -> list[int]:
@@ -72,16 +73,15 @@ def _article(part: Part) -> Part:
     titled = any(inner.tag == "h1" for inner in part.parts if _weight(inner))
     if best.repeated or twins and best.tag not in _CELL_TAGS or titled or 2 * own >= _weight(best):
         # Of the containers beside the text, lists of records are comments or teasers.
-        return part._replace(parts=tuple(inner for inner in part.parts if not _is_appendix(inner, part, own)))
+        return part._replace(parts=tuple(inner for inner in part.parts if not _is_appendix(inner, part)))
     return _article(best)
 
 
-def _is_appendix(part: Part, article: Part, own_weight: float) -> bool:
-    records = (inner for inner in _descendants(part) if inner.repeated and _is_record(inner))
-    others = own_weight + sum(_weight(inner) for inner in article.parts if inner is not part and not _is_prose(inner))
+def _is_appendix(part: Part, article: Part) -> bool:
+    """Whether a part is a list of records without headings that weighs less than the rest of the article."""
+    records = [inner for inner in _descendants(part) if inner.repeated and _is_record(inner)]
     has_heading = any(inner.tag in HEADINGS for record in records for inner in _descendants(record))
-    is_list = any(inner.repeated and _is_record(inner) for inner in _descendants(part))
-    return is_list and not has_heading and others > _weight(part)
+    return bool(records) and not has_heading and 2 * _weight(part) < _weight(article)
 
 
 def _is_record(part: Part) -> bool:
@@ -112,19 +112,21 @@ def _is_template(slot: Part) -> bool:
 
 
 def _prose(article: Part) -> Iterator[Part]:
-    """The slots of the article, without the template and the lists of links within it."""
+    """The slots of the article, without the template and the lists of links within it.
+
+    Headings and cells often are the same on every page, or are links, and still belong to what is around them.
+    """
     for part in article.parts:
         if part.is_slot:
-            if article.tag in HEADINGS | _CELL_TAGS or not (_is_template(part) or part.label == LINKS):
+            if article.tag in _LABEL_TAGS or not (_is_template(part) or part.label == LINKS):
                 yield part
-        elif part.tag in HEADINGS | _CELL_TAGS or part.label == "p" or not _is_mostly_links(part):
-            if part.tag in HEADINGS | _CELL_TAGS or not all(map(_is_template, part.slots())):
-                yield from _prose(part)
+        elif part.tag in _LABEL_TAGS or not (_is_mostly_links(part) or all(map(_is_template, part.slots()))):
+            yield from _prose(part)
 
 
 def _is_mostly_links(part: Part) -> bool:
     usages = [slot.usage for slot in part.slots() if not _is_template(slot)]
-    return 2 * sum(usage.linked for usage in usages) > sum(usage.characters for usage in usages)
+    return part.label != "p" and 2 * sum(usage.linked for usage in usages) > sum(usage.characters for usage in usages)
 
 
 def _descendants(part: Part) -> Iterator[Part]:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gantrywatch.llm.article_slots import article_marks
 from gantrywatch.llm.html_tokens import Text, tokenize
@@ -24,8 +25,16 @@ from gantrywatch.operators.joins import broadcast_if_small
 FAN_IN = 256
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_USAGE = "struct<blocks: long, characters: long, linked: long, constant: long>"
-_PARSED = f"layout string, layout_id binary, article long, usages array<{_USAGE}>, blocks array<string>, slots array<int>"
+_PARSED = pa.schema(
+    {
+        "layout": pa.string(),
+        "layout_id": pa.binary(),
+        "article": pa.int64(),
+        "usages": pa.list_(pa.struct(dict.fromkeys(Usage._fields[1:], pa.int64()))),
+        "blocks": pa.list_(pa.string()),
+        "slots": pa.list_(pa.int32()),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
@@ -59,17 +68,15 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 def _parse(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
     rows = pages.select("page_id", F.col("url").cast("string"), host, whole_text("html").alias("text"))
-    return rows.mapInArrow(_parse_pages, f"{rows.drop('text').schema.toDDL()}, {_PARSED}")
+    return rows.mapInArrow(_parse_pages, f"{rows.drop('text').schema.toDDL()}, {from_arrow_schema(_PARSED).toDDL()}")
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    usages = pa.list_(pa.struct(dict.fromkeys(Usage._fields[1:], pa.int64())))
-    types = pa.string(), pa.binary(), pa.int64(), usages, pa.list_(pa.string()), pa.list_(pa.int32())
-    names = "layout", "layout_id", "article", "usages", "blocks", "slots"
     for block in text_blocks(batches):
         pages = (page.decode(errors="replace") for page in block.rows["text"].cast(pa.binary()).to_pylist())
         columns = {name: block.rows[name] for name in ("page_id", "url", "host")}
-        yield pa.record_batch(columns | dict(zip(names, map(pa.array, zip(*map(_parse_page, pages)), types))))
+        parsed = map(pa.array, zip(*map(_parse_page, pages)), _PARSED.types)
+        yield pa.record_batch(columns | dict(zip(_PARSED.names, parsed)))
 
 
 def _parse_page(page: str) -> tuple:
@@ -83,8 +90,8 @@ def _parse_page(page: str) -> tuple:
         usages.append((len(own), sum(map(len, own)), sum(texts[mark].linked for mark in slot.marks), constant))
         for mark in slot.marks:
             slots[mark] = number
-    layout = expression.to_json()
-    return layout, xxhash.xxh3_128_digest(layout.encode()), _hash(max(blocks, key=len, default="")), usages, blocks, slots
+    layout, article = expression.to_json(), _hash(max(blocks, key=len, default=""))
+    return layout, xxhash.xxh3_128_digest(layout.encode()), article, usages, blocks, slots
 
 
 def _hash(text: str) -> int:

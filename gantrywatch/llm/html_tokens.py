@@ -33,6 +33,8 @@ _MARKUP = re.compile(
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for name in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read numbers of thousands of digits. No character has one, so they stand for an unknown one.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -102,7 +104,7 @@ class _Stream:
         self._linked = 0
 
     def add_text(self, raw: str) -> None:
-        text = html.unescape(raw)
+        text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
         self._text.append(text)
         if self.in_link:
             self._linked += len(text.strip())

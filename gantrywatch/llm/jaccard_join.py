@@ -154,9 +154,7 @@ class _Join:
 
     def _compare(self, meetings: DataFrame) -> DataFrame:
         """Per tile and linked set: the ``root`` of its tree in the tile, and its ``links`` there."""
-        own, other = (
-            F.struct(F.col(f"{side}group").alias("group"), F.col(f"{side}page").alias("page")) for side in ("", "other_")
-        )
+        own, other = F.struct("group", "page"), F.expr("struct(other_group AS group, other_page AS page)")
         tile = F.concat_ws(" ", F.least(own, other).cast("string"), F.greatest(own, other).cast("string"))
         sides = (own <= other).alias("indexed"), (own >= other).alias("probes")
         tiles = meetings.select("set_id", tile.alias("tile"), *sides)

@@ -2,7 +2,8 @@
 
 A language is a probability for each piece. A text's likelihood is not that of one tokenization but the sum over
 all of them, so each language may cut a word in its own way. Pieces stay within words, which makes the likelihood a
-product over words: each distinct word goes through the forward algorithm once.
+product over words: each distinct word goes through the forward algorithm once. One more model, in which all pieces
+are equally likely, stands for every language that was not learned.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ MIN_SCORE = 0.5
 _HAS_LETTER = r"\p{L}"
 # The share of each language's probability that is spread evenly, so that an unseen piece rules out none.
 _SMOOTHING = 0.001
+# How likely a text is, before it is read, to be in none of the learned languages.
+_FOREIGN_PRIOR = 0.001
 _LATTICE_CELLS = 1 << 18
 
 
@@ -72,14 +75,17 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the most probable language of each ``text`` as ``lang_pred``, and that probability as ``score``.
+    """Add the most probable learned language of each ``text`` as ``lang_pred``, and its probability as ``score``.
 
-    Nothing but the text is looked at, and all of it however long. Ties go to the label that sorts first. A text
-    that is null, empty or without a letter gets 'und' and 0, and so do all texts if the model has no languages.
+    The score is near 0 for a text in none of these languages. Nothing but the text is looked at, and all of it
+    however long. Ties go to the label that sorts first. A text that is null, empty or without a letter gets 'und'
+    and 0, and so do all texts if the model has no languages.
     Every row is kept, repeated ones too, and so is every column that does not have one of the two new names.
     """
-    parts = tuple(model.vocabulary), model.log_probabilities.astype(np.float32)
-    memo, labels, log_priors = PerWorker(docs.sparkSession, _word_scorer, *parts), model.languages, model.log_priors
+    foreign = np.full((model.vocabulary.size, 1), -np.log(model.vocabulary.size))
+    weights = np.hstack([model.log_probabilities, foreign]).astype(np.float32)
+    memo = PerWorker(docs.sparkSession, _word_scorer, tuple(model.vocabulary), weights)
+    labels, log_priors = model.languages, np.append(model.log_priors, np.log(_FOREIGN_PRIOR))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -88,9 +94,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             blocks = text_blocks([pa.record_batch({"text": texts})])
             joint = np.concatenate([_log_likelihoods(block, memo.get()) for block in blocks]) + log_priors
             lettered = as_numpy(pc.match_substring_regex(texts, _HAS_LETTER))
-            choice[lettered] = joint.argmax(axis=1)[lettered]
-            score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[lettered]
-        return pa.StructArray.from_arrays([pa.array([*labels, UNDETERMINED]).take(choice), score], ["lang_pred", "score"])
+            choice[lettered] = joint[lettered, :-1].argmax(axis=1)
+            score[lettered] = np.exp(joint[:, :-1].max(axis=1) - np.logaddexp.reduce(joint, axis=1))[lettered]
+        guess = pa.array([*labels, UNDETERMINED]).take(choice)
+        return pa.StructArray.from_arrays([guess, score], ["lang_pred", "score"])
 
     rows = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), predict(whole_text()).alias("guess"))
     return rows.select("row.*", "guess.*")

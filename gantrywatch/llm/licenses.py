@@ -133,7 +133,7 @@ class NoticeSearch:
         for start in (start for start in starts if start == 0 or text[start - 1] == " "):
             for end in (end for end in ends if end == len(text) or text[end] == " "):
                 words = text[start:end]
-                if all(_bytewise(word) in words.split(" ") for word in notice.decisive) and patterns[-1].fullmatch(words):
+                if set(map(_bytewise, notice.decisive)) <= set(words.split(" ")) and patterns[-1].fullmatch(words):
                     yield next(edits for edits, pattern in enumerate(patterns) if pattern.fullmatch(words)), start, end
 
 

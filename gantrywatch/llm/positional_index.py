@@ -63,7 +63,7 @@ class PositionalIndex:
         return self.rows.select(F.inline("documents"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every match of rows of ``phrase`` (any id) and ``words``: ``phrase``, ``key``, ``doc_id``, ``start``, ``end``.
+        """The ``phrase``, ``key``, ``doc_id``, ``start`` and ``end`` of each match of a ``phrase`` id's ``words``.
 
         A match has the words in their order within one document, with at most ``slop`` others among them in all.
         ``start`` and ``end`` count the document's words from 0, the end excluded. With slop, each place of the first

@@ -32,7 +32,7 @@ _MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 # Made-up text with every kind of cut in it. A tokenizer that encodes it differently in parts gets whole texts.
-_PROBE = "It's a test,  isn't it?\n\nYes.\nNo: 12 345\t\n x  y é ́z ΟΔΟΣ. 路 口!  \n"
+_PROBE = "It's a test,  isn't it?\n\nYes.\nNo: 12 345\t\n x \u00a0y e\u0301 \u0301z ΟΔΟΣ. 路 口!  \n"
 
 
 def vocabulary_file(name: str) -> Path:

@@ -150,7 +150,7 @@ def _folded(parts: list[Part]) -> tuple[Part, ...]:
                 folded.append(parts[start])
                 start += 1
             else:
-                folded.append(_repeated([_aligned_all(parts[first:end:width]) for first in range(start, start + width)]))
+                folded.append(_repeated([_aligned_all(parts[start + place : end : width]) for place in range(width)]))
                 start = end
         parts = folded
     if len(parts) > _MOST_PARTS:

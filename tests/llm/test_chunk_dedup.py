@@ -2,7 +2,14 @@ from itertools import groupby
 
 import numpy as np
 
-from gantrywatch.llm.chunk_dedup import GEAR, MAX_CHUNK_BYTES, MIN_PASSAGE_BYTES, chunk_bounds, dedup_chunks, gear_hashes
+from gantrywatch.llm.chunk_dedup import (
+    GEAR,
+    MAX_CHUNK_BYTES,
+    MIN_PASSAGE_BYTES,
+    chunk_bounds,
+    dedup_chunks,
+    gear_hashes,
+)
 from tests.llm.corpora import block_of, documents, odd_rows, prose
 from tests.rows import in_order, listed
 

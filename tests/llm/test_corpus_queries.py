@@ -36,7 +36,8 @@ def test_results_equal_their_sql(spark, small_data, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings", "benchmark"):
             connection.sql(f"CREATE VIEW {table} AS FROM '{small_data}/{table}.parquet'")
-        expected, result = connection.sql(getattr(queries, f"{name.upper()}_SQL")), getattr(queries, name)(spark, small_data)
+        expected = connection.sql(getattr(queries, f"{name.upper()}_SQL"))
+        result = getattr(queries, name)(spark, small_data)
         assert result.columns == expected.columns and listed(result) == sorted(expected.fetchall())
 
 

@@ -58,8 +58,9 @@ def wrapper_of(*pages: str) -> str:
         ("<p>a<p>b<br>c</div></p></p>d", ["a", "b", "c", "d"]),
         ("<P title='>'>1 < 2<!-- <p>x --></P><STYLE>p{}</STYLE><script>'<p>x'", ["1 < 2"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["inline", "unbalanced", "hidden", "deep"],
+    ids=["inline", "unbalanced", "hidden", "deep", "huge reference"],
 )
 def test_broken_markup_gives_a_balanced_stream(page, blocks):
     tokens = tokenize(page)
@@ -68,7 +69,8 @@ def test_broken_markup_gives_a_balanced_stream(page, blocks):
 
 
 def test_mismatches_become_optional_and_repeated_parts():
-    assert wrapper_of("<h1>a</h1><p>b", "<h1>c</h1><h2>d</h2><p>e<p>f") == "<h1>#text</h1>(<h2>#text</h2>)?(<p>#text</p>)+"
+    stories = "<h1>a</h1><p>b", "<h1>c</h1><h2>d</h2><p>e<p>f"
+    assert wrapper_of(*stories) == "<h1>#text</h1>(<h2>#text</h2>)?(<p>#text</p>)+"
     pair = "<dt>a<dd>b"
     assert wrapper_of(f"<dl>{pair}", f"<dl>{pair * 3}", "") == "(<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>)?"
 

@@ -52,23 +52,27 @@ def test_the_lattice_sums_over_every_segmentation():
 
 def test_unseen_texts_get_their_language_and_odd_ones_a_defined_result(spark, model):
     rows = [(n, speech(language, n), language) for n in range(100, 130) for language in SYLLABLES]
-    odd = [(doc_id, text, "three" if any(map(str.isalpha, text or "")) else "und") for doc_id, text in odd_rows()]
-    judged = listed(identify_languages(documents(spark, rows + odd, LABELLED), model), "lang", "lang_pred", "score", "key")
-    assert model.languages == ("one", "three", "two") and len(judged) == len(rows + odd)
-    assert all(lang == guess and key == "given" for lang, guess, _, key in judged)
-    assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for lang, _, score, _ in judged)
+    odd = [(doc_id, text, "any" if any(map(str.isalpha, text or "")) else "und") for doc_id, text in odd_rows()]
+    judged = identify_languages(documents(spark, rows + odd, LABELLED), model).collect()
+    assert model.languages == ("one", "three", "two") and [row.key for row in judged] == ["given"] * len(rows + odd)
+    for row in judged:
+        if row.lang == "any":
+            assert row.lang_pred in model.languages and 0 <= row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == (row.lang, pytest.approx(int(row.lang != "und")))
 
 
 def test_only_wanted_languages_are_kept(spark, model):
-    docs = documents(spark, [(1, speech("one", 1)), (1, speech("one", 1)), (2, speech("two", 1)), (3, "42"), (4, None)])
-    kept = keep_languages(docs, model, languages=("one",))
+    rows = [*[(1, speech("one", 1))] * 2, (2, speech("two", 1)), (3, "42"), (4, None), (5, "жук жужжит")]
+    docs = documents(spark, rows)
+    kept = keep_languages(docs, model, languages=("one", "three"))
     assert kept.dtypes == docs.dtypes and Counter(listed(kept, "doc_id", "score")) == {(1, "given"): 2}
 
 
 def test_a_tie_goes_to_the_first_label(spark):
     docs = documents(spark, [(1, "ab", "y"), (2, "ab", "x")], LABELLED)
     tied = fit_language_model(docs, Vocabulary.of(PIECES), passes=1)
-    assert listed(identify_languages(docs, tied), "lang_pred", "score") == [("x", 0.5)] * 2
+    assert listed(identify_languages(docs, tied), "lang_pred", "score") == [("x", pytest.approx(0.5))] * 2
 
 
 def test_no_documents(spark, model):

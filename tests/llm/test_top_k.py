@@ -11,7 +11,8 @@ from tests.rows import listed
 
 def table(spark, rows, name="vector", kind=pa.int64()):
     ids, values = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.list_(kind))
-    return spark.createDataFrame(pa.table({"vec_id": ids, name: values})).withColumns(dict.fromkeys(CLASHING, F.lit("")))
+    vectors = spark.createDataFrame(pa.table({"vec_id": ids, name: values}))
+    return vectors.withColumns(dict.fromkeys(CLASHING, F.lit("given")))
 
 
 def brute_force(rows, k):
@@ -25,7 +26,8 @@ def brute_force(rows, k):
 def test_results_equal_brute_force_across_tiles_and_ties(spark):
     chance = random.Random(1)
     rows = [(n, [chance.randint(-3, 3) for _ in range(4)] if n % 3 else [1, 1, 0, 2]) for n in range(-40, 160)]
-    rows += [(200, [0] * 4), (220, [2]), (240, []), (260, None), (280, [1, None]), (None, [9] * 4), *[(300, [3] * 4)] * 2]
+    rows += [(200, [0] * 4), (220, [2]), (240, []), (260, None), (280, [1, None])]
+    rows += [(None, [9] * 4), *[(300, [3] * 4)] * 2]
     vectors = table(spark, rows)
     found = top_k(vectors.where("vec_id % 20 = 0"), vectors, k=7, bins=6, block_values=48)
     assert listed(found) == sorted(brute_force(rows, 7))
