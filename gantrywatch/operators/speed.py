@@ -1,5 +1,6 @@
 """How fast traffic passes the monitors."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,8 @@ from gantrywatch.operators.ranking import (
     top_rows,
 )
 
+SPEED_WINDOW = ("window_start", "window_end", "monitor_id")
+
 
 def with_measured_speed(passages: DataFrame) -> DataFrame:
     """The passages with a valid speed that is not negative, with ``speed`` as a number."""
@@ -113,24 +116,22 @@ def congestion_episodes(passages: DataFrame, crawl_speed: int = 30, min_passages
     )
 
 
-def sliding_speed(
-    readings: DataFrame, time_column: str, size: str = "60 seconds", slide: str = "10 seconds"
-) -> DataFrame:
-    """Each monitor's traffic and whole-number average speed in sliding windows, for a table or a stream.
+def sliding_speed(readings: DataFrame, time_column: str, size: int = 60, slide: int = 10) -> DataFrame:
+    """Each monitor's traffic and whole-number average speed in windows of ``size`` seconds, one every ``slide``.
 
-    ``readings`` has ``monitor_id``, a numeric ``speed`` and the timestamp ``time_column``.
+    ``readings`` has ``monitor_id``, a numeric ``speed`` and the timestamp ``time_column``. They are first added up
+    in the panes that windows consist of, so only these sums are copied into several windows.
     """
-    windows = readings.groupBy(F.window(time_column, size, slide), "monitor_id").agg(
-        F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum")
-    )
-    return windows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "monitor_id",
-        "car_count",
-        "speed_sum",
-        F.expr("speed_sum div car_count").alias("avg_speed"),
-    )
+    pane = F.timestamp_seconds(floor_to(F.unix_seconds(time_column), math.gcd(size, slide))).alias("pane")
+    panes = readings.groupBy(pane, "monitor_id").agg(F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum"))
+    spread = panes.select("*", F.window("pane", f"{size} seconds", f"{slide} seconds"))
+    return summed_windows(spread.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}))
+
+
+def summed_windows(parts: DataFrame) -> DataFrame:
+    """One row of ``sliding_speed`` per window and monitor, from any number of partial counts and sums."""
+    totals = parts.groupBy(*SPEED_WINDOW).agg(*(F.sum(name).alias(name) for name in ("car_count", "speed_sum")))
+    return totals.withColumn("avg_speed", F.expr("speed_sum div car_count"))
 
 
 def _fastest_first() -> Order:

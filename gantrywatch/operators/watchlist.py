@@ -39,7 +39,7 @@ def hits_under_edits(messages: DataFrame, watchlist: DataFrame, edits: DataFrame
     decided = timeline.running_max("deciding", F.col("edit")).rows().where(F.col("message_id").isNotNull())
     initially = watchlist.select("car", F.lit(True).alias("initially_listed")).distinct()
     alerting = decided.join(initially, "car", "left").where(F.coalesce("deciding.listed", "initially_listed"))
-    return alerting.select("message_id", "car", "monitor_id", "deciding.edit_id")
+    return alerting.select("message_id", F.col("at").alias("arrived_at"), "car", "monitor_id", "deciding.edit_id")
 
 
 def _history(passages: DataFrame) -> DataFrame:

@@ -36,6 +36,18 @@ class PartitionedTable:
             rows = rows.where(~self._within(self._staged_partitions(staged))).unionByName(self._parquet(staged))
         return rows if partitions is None else rows.where(self._within(partitions))
 
+    def partitions(self) -> list[str]:
+        """The names of the partitions that ``read`` would look at, from the folder alone."""
+        prefix = f"{self.partition}="
+        listed = (name for folder in (self.path, *self._unfinished()) for name in files.names_in(self.spark, folder))
+        return sorted({name.removeprefix(prefix) for name in listed if name.startswith(prefix)})
+
+    def version_of(self, partition: str | int) -> str:
+        """A name for the present content of a partition, which changes whenever the partition is replaced."""
+        self._finish_stopped_rewrites()
+        names = files.names_in(self.spark, self._folder(partition))
+        return min((name for name in names if name.endswith(".parquet")), default="")
+
     def partitions_of(self, rows: DataFrame) -> list[str | int]:
         """The partitions that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
@@ -138,4 +150,4 @@ class PartitionedTable:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).where(F.lit(False))
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").where("false")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gantrywatch.operators.watchlist import hits_under_edits, watchlist_hits
 from gantrywatch.schemas import SCHEMAS, WATCHLIST
 from gantrywatch.scratch import materialize
-from gantrywatch.sources.partitioned import PartitionedTable, empty_frame
+from gantrywatch.sources.partitioned import empty_frame
 from gantrywatch.streaming.feed import check_fields
 from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.running import RunningTable
 
 logger = logging.getLogger(__name__)
 
@@ -49,15 +50,16 @@ class WatchlistAlerts(LiveJob):
         return {"alerts": each_batch(sightings, self._alert)}
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("batch_id")
+        return self._alerts.read()
 
     @property
-    def _alerts(self) -> PartitionedTable:
+    def _alerts(self) -> RunningTable:
         passage = "car string, monitor_id string, action_time string, line string"
-        return self._batch_table("alerts", f"message_id bigint, arrived_at timestamp, {passage}")
+        return self._running("alerts", f"message_id bigint, arrived_at timestamp, {passage}", "arrived_at")
 
     def _alert(self, messages: DataFrame, batch_id: int) -> None:
-        self._write_batch(self._alerts, watchlist_hits(messages, self.watchlist()), batch_id)
+        self._alerts.add(watchlist_hits(messages, self.watchlist()), batch_id)
+        self._echo_batch(self._alerts, batch_id)
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,13 @@ class EditedWatchlistAlerts(LiveJob):
         return {"alerts": each_batch(sightings, self._alert, reads=2)}
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("batch_id")
+        return self._alerts.read().drop("arrived_at")
 
     @property
-    def _alerts(self) -> PartitionedTable:
-        return self._batch_table("alerts", "message_id bigint, car string, monitor_id string, edit_id bigint")
+    def _alerts(self) -> RunningTable:
+        schema = "message_id bigint, arrived_at timestamp, car string, monitor_id string, edit_id bigint"
+        return self._running("alerts", schema, "arrived_at")
 
     def _alert(self, messages: DataFrame, batch_id: int) -> None:
-        self._write_batch(self._alerts, hits_under_edits(messages, self.watchlist(), self.edits()), batch_id)
+        self._alerts.add(hits_under_edits(messages, self.watchlist(), self.edits()), batch_id)
+        self._echo_batch(self._alerts, batch_id)

@@ -1,26 +1,28 @@
-"""Live boards: stored reports by period of arrival, of which each batch rewrites the periods it touches."""
+"""Live boards: stored reports by period of arrival, of which each batch rewrites the hours it changes."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.text import sorted_list
-from gantrywatch.functions.times import HOUR, floor_to
+from gantrywatch.functions.times import HOUR, QUARTER_HOUR, floor_to
 from gantrywatch.operators.health import CAMERA, registered_cameras
-from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.roads import busiest_roads, enrich_area
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.feed import check_fields
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch, first_of_each
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.running import RunningTable
+
+_BOARD = ("window_start", "area_name")
 
 
 @dataclass(frozen=True)
 class SilentCameras(LiveJob):
     """Lists for every hour with messages the registered monitors that have cameras from which none came.
 
-    The stream's state lets each camera through once per hour, so a batch carries only news.
+    Each camera is noted once per hour, and an hour's report is written again only when one is new.
     """
 
     registry: Callable[[], DataFrame]
@@ -29,35 +31,32 @@ class SilentCameras(LiveJob):
         return check_fields(feed)
 
     def writers(self, messages: DataFrame) -> Writers:
-        hour = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), HOUR)).alias("hour_start")
-        heard = messages.select(hour, *CAMERA).withWatermark("hour_start", f"{HOUR + self.disorder_seconds} seconds")
-        news = first_of_each(heard, heard.columns).select(*CAMERA, F.unix_seconds("hour_start").alias("hour"))
-        return {"report": each_batch(news, self._update, reads=2)}
+        cameras = messages.select(_arrival_period(HOUR).alias("hour_start"), *CAMERA)
+        return {"report": each_batch(cameras, self._update, reads=2)}
 
     def result(self) -> DataFrame:
         return self._report.read().drop("hour")
 
     @property
-    def _heard(self) -> PartitionedTable:
-        return self._table("heard", "monitor_id string, camera_id string, hour bigint", "hour")
+    def _heard(self) -> RunningTable:
+        return self._running("heard", "hour_start timestamp, monitor_id string, camera_id string", "hour_start")
 
     @property
     def _report(self) -> PartitionedTable:
         cameras = "missing_ids string, abnormal_cameras bigint, normal_cameras bigint"
         return self._table("report", f"hour_start timestamp, monitor_id string, {cameras}, hour bigint", "hour")
 
-    def _update(self, news: DataFrame, batch_id: int) -> None:
-        """A replayed batch appends its cameras twice, which changes no report."""
-        hours = self._heard.partitions_of(news)
+    def _update(self, cameras: DataFrame, batch_id: int) -> None:
+        self._heard.add_unseen(cameras.distinct(), batch_id, cameras.columns)
+        hours = self._heard.hours_of(self._heard.added_by(batch_id))
         if not hours:
             return
-        self._heard.append(news)
-        heard = self._heard.read(hours).distinct().withColumn("heard", F.lit(True))
         expected = registered_cameras(self.registry()).withColumn("hour", F.explode(F.lit(hours).cast("array<long>")))
         silent = F.col("heard").isNull()
         monitors = (
-            expected.join(heard, [*CAMERA, "hour"], "left")
-            .groupBy("hour", F.timestamp_seconds("hour").alias("hour_start"), "monitor_id")
+            expected.withColumn("hour_start", F.timestamp_seconds("hour"))
+            .join(self._heard.read(hours).withColumn("heard", F.lit(True)), cameras.columns, "left")
+            .groupBy("hour", "hour_start", "monitor_id")
             .agg(
                 sorted_list(F.when(silent, F.col("camera_id"))).alias("missing_ids"),
                 F.count_if(silent).alias("abnormal_cameras"),
@@ -69,10 +68,9 @@ class SilentCameras(LiveJob):
 
 @dataclass(frozen=True)
 class AreaTopRoads(LiveJob):
-    """Keeps each area's three busiest roads for every quarter hour.
+    """Keeps each area's three busiest roads for every quarter hour, from running counts of all roads.
 
-    Counts only grow, so the new leaders are always among the old leaders and the roads that just changed.
-    The area names are read when the job starts.
+    The area names are read anew for every batch.
     """
 
     areas: Callable[[], DataFrame]
@@ -81,29 +79,33 @@ class AreaTopRoads(LiveJob):
         return check_fields(feed, "road_id")
 
     def writers(self, messages: DataFrame) -> Writers:
-        named = enrich_area(self._by_arrival(messages), broadcast_if_small(self.areas()))
-        counts = named.groupBy(F.window("arrived_at", "15 minutes"), "area_name", "road_id").count()
-        changes = counts.select(
-            F.col("window.start").alias("window_start"),
-            "area_name",
-            "road_id",
-            F.col("count").alias("car_count"),
-            floor_to(F.unix_seconds("window.start"), HOUR).alias("hour"),
-        )
-        return {"board": each_batch(changes, self._update, reads=2)}
+        roads = messages.select(_arrival_period(QUARTER_HOUR).alias("window_start"), "area_id", "road_id")
+        return {"board": each_batch(roads, self._update)}
 
     def result(self) -> DataFrame:
         return self._board.read().drop("hour")
 
+    @property
+    def _counts(self) -> RunningTable:
+        schema = "window_start timestamp, area_name string, road_id string, car_count bigint"
+        return self._running("counts", schema, "window_start", _summed_per_road)
+
     @property
     def _board(self) -> PartitionedTable:
         schema = "window_start timestamp, area_name string, place int, road_id string, car_count bigint, hour bigint"
         return self._table("board", schema, "hour")
 
-    def _update(self, changes: DataFrame, batch_id: int) -> None:
-        self._board.upsert(changes, _leaders)
+    def _update(self, roads: DataFrame, batch_id: int) -> None:
+        counts = roads.groupBy(roads.columns).agg(F.count("*").alias("car_count"))
+        self._counts.add(enrich_area(counts, self.areas()).drop("area_id"), batch_id)
+        if hours := self._counts.hours_of(self._counts.added_by(batch_id)):
+            leaders = busiest_roads(self._counts.read(hours), _BOARD)
+            self._board.replace(hours, leaders.withColumn("hour", floor_to(F.unix_seconds("window_start"), HOUR)))
+
+
+def _arrival_period(seconds: int) -> Column:
+    return F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), seconds))
 
 
-def _leaders(rows: DataFrame) -> DataFrame:
-    board = ["hour", "window_start", "area_name"]
-    return busiest_roads(rows.groupBy(*board, "road_id").agg(F.max("car_count").alias("car_count")), board)
+def _summed_per_road(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_BOARD, "road_id").agg(F.sum("car_count").alias("car_count"))

@@ -23,7 +23,7 @@ def open_feed(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Open a feed; ``options`` go to Spark's reader, such as ``maxFilesPerTrigger`` or ``startingOffsets``.
 
     * ``kafka://host:port,host:port/topic,topic`` subscribes to topics, which needs Spark's Kafka connector;
-    * ``lines:PATH`` watches a folder for small text files of passage lines;
+    * ``lines:PATH`` watches a folder for text files of passage lines;
     * any other path is a Parquet file of messages, or a folder in which such files appear.
     """
     reader = spark.readStream.options(**options)
@@ -32,7 +32,7 @@ def open_feed(spark: SparkSession, source: str, **options: str) -> DataFrame:
         records = reader.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", topics).load()
         return kafka_messages(records, topics.split(","))
     if source.startswith("lines:"):
-        return _file_messages(reader.text(source.removeprefix("lines:"), wholetext=True))
+        return _file_messages(reader.text(source.removeprefix("lines:"), lineSep="\n"))
     # The file source takes a folder or a pattern, but no single file. This pattern matches either.
     return reader.schema(SCHEMAS[FEED]).parquet(re.sub(r"(\w)/*\Z", r"[\1]", source))
 
@@ -63,8 +63,7 @@ def check_time(messages: DataFrame, *required: str) -> DataFrame:
 def check_timely(messages: DataFrame, *required: str) -> DataFrame:
     """``check_time`` that also rejects a message whose time is over two minutes from its arrival, either way.
 
-    This comes before any watermark. Otherwise one station with its clock years ahead would push the
-    watermark there and make every other message late.
+    Such a message comes from a station whose clock is wrong, or is too old to tell about traffic now.
     """
     delay = F.unix_micros("arrived_at") - F.unix_micros("passed_at")
     return reject_unless(check_time(messages, *required), untimely=F.abs(delay) <= LATE_AFTER_SECONDS * 1_000_000)
@@ -75,12 +74,13 @@ def check_speed(checked: DataFrame) -> DataFrame:
     return reject_unless(computed_once(checked, speed=parse_speed("speed")), speed=F.col("speed").isNotNull())
 
 
-def _file_messages(files: DataFrame) -> DataFrame:
-    """Each line of each file as a message that arrived when the file was written."""
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    numbered = files.select("_metadata", F.posexplode(lines).alias("line_no", "line"))
-    return numbered.select(
-        F.xxhash64("_metadata.file_path", "line_no").alias("message_id"),
+def _file_messages(lines: DataFrame) -> DataFrame:
+    """Each line as a message that arrived when its file was written.
+
+    Files are read in splits, which do not know their line numbers, so each line draws a random id.
+    """
+    return lines.select(
+        F.xxhash64(F.expr("uuid()")).alias("message_id"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        "line",
+        F.col("value").alias("line"),
     )

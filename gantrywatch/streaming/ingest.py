@@ -1,19 +1,17 @@
 """Landing the feed in tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.lines import split_lines
+from gantrywatch.functions.times import parse_time
 from gantrywatch.operators.cleaning import type_passages
 from gantrywatch.operators.presence import BUCKET, merge_by_time, presence_index
 from gantrywatch.plans.loading import TYPED_SCHEMA
 from gantrywatch.schemas import PASSAGE_FIELDS
-from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.streaming.feed import check_time, check_timely
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch, first_of_each
-from gantrywatch.streaming.keyed import KeyedTable
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.running import RunningTable
 
 
 class PassageIngest(LiveJob):
@@ -37,23 +35,27 @@ class PassageIngest(LiveJob):
 
 
 class Deduplicate(LiveJob):
-    """Passes on each timely line once. A line is remembered only until no timely copy of it can follow."""
+    """Passes on each timely line once. A line holds its own time, so its copies are looked for in that hour only."""
 
     def check(self, feed: DataFrame) -> DataFrame:
         return check_timely(feed)
 
     def writers(self, messages: DataFrame) -> Writers:
-        keys = ["line", "monitor_id", "car", "passed_at"]
-        once = first_of_each(self._by_passing(messages), keys, F.min("message_id").alias("message_id"))
-        return {"passages": each_batch(once, partial(self._write_batch, self._passages))}
+        lines = messages.select("line", "message_id", "monitor_id", "car", "passed_at")
+        return {"passages": each_batch(lines, self._pass_on, reads=2)}
 
     def result(self) -> DataFrame:
-        return self._passages.read().drop("batch_id")
+        return self._passages.read()
 
     @property
-    def _passages(self) -> PartitionedTable:
+    def _passages(self) -> RunningTable:
         schema = "line string, message_id bigint, monitor_id string, car string, passed_at timestamp"
-        return self._batch_table("passages", schema)
+        return self._running("passages", schema, "passed_at")
+
+    def _pass_on(self, lines: DataFrame, batch_id: int) -> None:
+        once = lines.groupBy("line", "monitor_id", "car", "passed_at").agg(F.min("message_id").alias("message_id"))
+        self._passages.add_unseen(once, batch_id, ["line"])
+        self._echo_batch(self._passages, batch_id)
 
 
 class CarLastSeen(LiveJob):
@@ -66,15 +68,15 @@ class CarLastSeen(LiveJob):
         sightings = messages.select(
             "car", F.col("passed_at").alias("last_time"), "monitor_id", "message_id", F.lit(1).alias("sightings")
         )
-        return {"last_seen": each_batch(sightings, self._cars.upsert)}
+        return {"last_seen": each_batch(sightings, self._cars.add)}
 
     def result(self) -> DataFrame:
         return self._cars.read()
 
     @property
-    def _cars(self) -> KeyedTable:
+    def _cars(self) -> RunningTable:
         schema = "car string, last_time timestamp, monitor_id string, message_id bigint, sightings bigint"
-        return KeyedTable(self.spark, f"{self.folder}/last_seen", schema, _latest_per_car)
+        return self._running("last_seen", schema, None, _latest_per_car)
 
 
 class PresenceIndex(LiveJob):
@@ -85,20 +87,19 @@ class PresenceIndex(LiveJob):
 
     def writers(self, messages: DataFrame) -> Writers:
         passages = messages.select("monitor_id", "car", "action_time")
-        return {"index": each_batch(passages, self._merge, reads=2)}
+        return {"index": each_batch(passages, self._extend)}
 
     def result(self) -> DataFrame:
-        return self._index.read().drop("date_hour")
+        return self._index.read().drop("begins")
 
     @property
-    def _index(self) -> PartitionedTable:
-        schema = "monitor_id string, range_time string, cars string, visits bigint, date_hour string"
-        return self._table("index", schema, "date_hour")
-
-    def _merge(self, passages: DataFrame, batch_id: int) -> None:
-        hour = F.replace(F.substring("range_time", 1, len("yyyy-MM-dd HH")), F.lit(" "), F.lit("_"))
-        buckets = presence_index(passages).withColumn("date_hour", hour)
-        self._index.upsert(buckets, lambda rows: merge_by_time(rows, [*BUCKET, "date_hour"]))
+    def _index(self) -> RunningTable:
+        schema = "monitor_id string, range_time string, cars string, visits bigint, begins timestamp"
+        return self._running("index", schema, "begins", lambda rows: merge_by_time(rows, [*BUCKET, "begins"]))
+
+    def _extend(self, passages: DataFrame, batch_id: int) -> None:
+        begins = F.timestamp_seconds(parse_time(F.concat(F.substring_index("range_time", "~", 1), F.lit(":00"))))
+        self._index.add(presence_index(passages).withColumns({"visits": F.lit(None), "begins": begins}), batch_id)
 
 
 def _latest_per_car(rows: DataFrame) -> DataFrame:

@@ -1,40 +1,36 @@
-"""What all live jobs share: checkpoints, triggers, sinks and the quarantine."""
+"""What all live jobs share: checkpoints, triggers, stored state and the quarantine."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gantrywatch.functions.lines import accepted, rejected
-from gantrywatch.operators.cleaning import LATE_AFTER_SECONDS
 from gantrywatch.schemas import FEED, SCHEMAS
 from gantrywatch.sources.partitioned import PartitionedTable
-
-logger = logging.getLogger(__name__)
+from gantrywatch.streaming.running import DEFAULT_FOLD_EVERY, RunningTable, as_they_are
 
 Writers = dict[str, DataStreamWriter]
 
 DEFAULT_INTERVAL = "5 seconds"
-DEFAULT_DISORDER_SECONDS = 600
 
 
 @dataclass(frozen=True)
 class LiveJob(ABC):
     """Streaming queries over one feed that keep their tables and checkpoints under ``folder``.
 
-    Starting a job again on the same folder resumes it without losing or repeating output. Jobs that keep
-    state need the feed to deliver messages in order of ``arrived_at`` to within ``disorder_seconds``.
-    With ``echo``, jobs that write batch by batch also print the first rows of each.
+    No job has a watermark. What a job must remember is stored as partial results that merge in any order, so its
+    answer depends neither on the order of the messages nor on how they fall into batches. Starting it again on the
+    same folder, with the same ``fold_every``, resumes it without losing or repeating output. With ``echo``, jobs
+    that report batch by batch also print the first rows of each.
     """
 
     spark: SparkSession
     folder: str
-    disorder_seconds: int = field(default=DEFAULT_DISORDER_SECONDS, kw_only=True)
+    fold_every: int = field(default=DEFAULT_FOLD_EVERY, kw_only=True)
     echo: bool = field(default=False, kw_only=True)
 
     @abstractmethod
@@ -61,7 +57,8 @@ class LiveJob(ABC):
         queries = []
         with ExitStack() as unless_all_start:
             for name, writer in self.outputs(feed).items():
-                queries.append(writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start())
+                checkpoint = f"{self.folder}/checkpoints/{name}"
+                queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
                 unless_all_start.callback(queries[-1].stop)
             unless_all_start.pop_all()
         return queries
@@ -75,20 +72,6 @@ class LiveJob(ABC):
         """The messages that were set aside, each with its ``reject_reason``."""
         return self._appended("quarantine", f"{SCHEMAS[FEED]}, reject_reason string")
 
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.folder}/checkpoints/{name}"
-
-    def _by_arrival(self, stream: DataFrame) -> DataFrame:
-        return stream.withWatermark("arrived_at", f"{self.disorder_seconds} seconds")
-
-    def _by_passing(self, timely: DataFrame) -> DataFrame:
-        return timely.withWatermark("passed_at", f"{self._passing_disorder} seconds")
-
-    @property
-    def _passing_disorder(self) -> int:
-        """One timely message can be two minutes early and the next two minutes late."""
-        return self.disorder_seconds + 2 * LATE_AFTER_SECONDS + 1
-
     def _append(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose log makes every row appear exactly once."""
         return stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
@@ -99,29 +82,24 @@ class LiveJob(ABC):
     def _table(self, name: str, schema: str, partition: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def _batch_table(self, name: str, schema: str) -> PartitionedTable:
-        return self._table(name, f"{schema}, batch_id bigint", "batch_id")
+    def _running(
+        self, name: str, schema: str, time: str | None, combine: Callable[[DataFrame], DataFrame] = as_they_are
+    ) -> RunningTable:
+        return RunningTable(self.spark, f"{self.folder}/{name}", schema, time, combine, self.fold_every)
 
-    def _write_batch(self, table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows in a partition of their own, so that a replayed batch replaces its first attempt."""
-        table.replace([batch_id], rows.withColumn("batch_id", F.lit(batch_id)))
-        if self.echo and not (written := table.read([batch_id])).isEmpty():
-            written.show(truncate=False)
+    def _echo_batch(self, table: RunningTable, batch_id: int) -> None:
+        if self.echo:
+            show_if_any(table.added_by(batch_id))
 
 
-def first_of_each(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per distinct key, in the batch in which it first occurs. One key needs a watermark.
-
-    ``dropDuplicates`` would send every copy of a key to one task; an aggregate combines them before the
-    shuffle. A key is new if all its rows bear the same batch time, which Spark keeps when it replays a batch.
-    """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    return groups.agg(is_new.alias("_new"), *aggregates).where("_new").drop("_new")
+def show_if_any(rows: DataFrame) -> None:
+    """Print the first rows, or nothing."""
+    if not rows.isEmpty():
+        rows.show(truncate=False)
 
 
 def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], reads: int = 1) -> DataStreamWriter:
-    """Hand each batch's new or updated rows to ``process``, cached if it ``reads`` them more than once."""
+    """Hand each batch's rows to ``process``, cached if it ``reads`` them more than once."""
 
     def cached(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -129,31 +107,15 @@ def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], rea
         finally:
             batch.unpersist()
 
-    return stream.writeStream.outputMode("update").foreachBatch(cached if reads > 1 else process)
+    return stream.writeStream.foreachBatch(cached if reads > 1 else process)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, warning of rows that come too late. If one fails, stop all and raise."""
-    seen_batches = dict.fromkeys(queries, -1)
+    """Wait until all queries have ended. If one fails, stop all and raise."""
+    running = list(queries)
     try:
-        while seen_batches:
-            for query, batch_id in list(seen_batches.items()):
-                ended = query.awaitTermination(1)
-                seen_batches[query] = _warn_of_late_rows(query, after_batch=batch_id)
-                if ended:
-                    del seen_batches[query]
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
-
-
-def _warn_of_late_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Log what the batches since ``after_batch`` left out, and return the id of the latest one."""
-    latest = query.lastProgress
-    if latest is None or latest.batchId <= after_batch or not latest.stateOperators:
-        return after_batch
-    batches = [latest] if latest.batchId == after_batch + 1 else query.recentProgress
-    states = (state for batch in batches if batch.batchId > after_batch for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("%d rows came too far out of order and were not counted; raise disorder_seconds.", dropped)
-    return latest.batchId

@@ -1,70 +1,77 @@
-"""Following cars live, by the time at which they passed and whatever the order of their messages."""
+"""Following cars live, by the time at which they passed and whatever the order of their messages.
+
+Each job cuts time into periods and keeps a small summary per car and period. A message, however late, changes the
+summary of its own period and no other.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from gantrywatch.functions.times import MINUTE
+from gantrywatch.functions.times import HOUR, MINUTE, floor_to
 from gantrywatch.operators.filters import filter_area
 from gantrywatch.operators.overlap import AREA_PAIR
 from gantrywatch.operators.routes import prefix_counts, with_route_depth
-from gantrywatch.operators.timeline import Timeline, heavy_plates, upcoming
+from gantrywatch.operators.timeline import Timeline, heavy_plates
 from gantrywatch.operators.trips import TRIP_GAP
-from gantrywatch.session import temporary_settings
-from gantrywatch.sources import files
 from gantrywatch.streaming.feed import check_timely
-from gantrywatch.streaming.job import DEFAULT_INTERVAL, LiveJob, Writers, each_batch
-from gantrywatch.streaming.keyed import KeyedTable
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.running import RunningTable
 
-# With this, each task merges a car's messages into sessions before the shuffle.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STOP = ("second", "monitor_id")
+_STOP_FIELDS = "second: bigint, monitor_id: string"
 
 
 class Trips(LiveJob):
-    """Assembles each car's trips, and writes a trip once the car has not been seen for half an hour."""
+    """Assembles each car's trips, which end when the car has not been seen for half an hour.
 
-    def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        with temporary_settings(self.spark, _MERGE_SESSIONS_EARLY):
-            return super().start(feed, interval)
+    All messages of a car within one half hour on the clock belong to the same trip, so each such fragment is
+    stored as its first and last stop and its size.
+    """
 
     def check(self, feed: DataFrame) -> DataFrame:
         return check_timely(feed, "car", "monitor_id")
 
     def writers(self, messages: DataFrame) -> Writers:
-        stop = F.struct("second", "monitor_id")
-        sessions = (
-            self._by_passing(messages)
-            .groupBy(F.session_window("passed_at", f"{TRIP_GAP} seconds"), "car")
-            .agg(F.min(stop).alias("min"), F.max(stop).alias("max"), F.count("*").alias("count"))
+        ends = (F.struct(*_STOP).alias(end) for end in ("first", "last"))
+        fragments = messages.select("car", _period(TRIP_GAP), *ends, F.lit(1).alias("passage_count"))
+        return {"trips": each_batch(fragments, self._fragments.add)}
+
+    def result(self) -> DataFrame:
+        """All trips, also those still under way."""
+        in_order = Window.partitionBy("car").orderBy("period")
+        pause = F.col("first.second") - F.lag("last.second").over(in_order)
+        fragments = self._fragments.read().withColumn("pause", pause)
+        numbered = fragments.withColumn("trip", F.count_if(F.col("pause") > TRIP_GAP).over(in_order))
+        return _joined_fragments(numbered, "trip").select(
+            "car",
+            F.timestamp_seconds("first.second").alias("start_time"),
+            F.timestamp_seconds("last.second").alias("end_time"),
+            F.col("first.monitor_id").alias("origin"),
+            F.col("last.monitor_id").alias("destination"),
+            "passage_count",
         )
-        return {"trips": self._append("trips", _as_trips(sessions))}
 
     def closed(self) -> DataFrame:
-        """The trips that no message can extend any more."""
-        ends = "start_time timestamp, end_time timestamp, origin string, destination string"
-        return self._appended("trips", f"car string, {ends}, passage_count bigint")
+        """The trips that ended more than half an hour before the latest passage so far."""
+        latest = self._fragments.read().agg(F.max("last.second")).scalar()
+        return self.result().where(F.unix_seconds("end_time") + TRIP_GAP < latest)
 
-    def result(self) -> DataFrame:
-        """The closed trips, and those still under way as the stream's state holds them."""
-        checkpoint = self._checkpoint("trips")
-        if not any(name.isdigit() for name in files.names_in(self.spark, f"{checkpoint}/commits")):
-            return self.closed()
-        under_way = _as_trips(self.spark.read.format("statestore").load(checkpoint).select("value.*"))
-
-        # The sink commits just before the state does, so a trip can briefly be in both.
-        closed = self.closed()
-        return closed.unionByName(under_way.join(closed, ["car", "start_time"], "left_anti"))
+    @property
+    def _fragments(self) -> RunningTable:
+        ends = f"first struct<{_STOP_FIELDS}>, last struct<{_STOP_FIELDS}>"
+        schema = f"car string, period timestamp, {ends}, passage_count bigint"
+        return self._running("fragments", schema, "period", _joined_fragments)
 
 
 @dataclass(frozen=True)
 class RouteCounts(LiveJob):
     """Counts how often each prefix of ``route`` has been driven.
 
-    Between batches it keeps a tally of the runs that are decided, and only the passages that a later
-    message could still matter to: recent ones, and the ends of tracks that are partway along the route.
+    A batch recounts the hours in which it has passages of a car. The summary of a car's hour has the ``depths`` of
+    the runs that end within it, and its first and last few passages, from which runs across hours are put together.
     """
 
     route: Sequence[str]
@@ -73,36 +80,45 @@ class RouteCounts(LiveJob):
         return check_timely(feed, "car", "monitor_id")
 
     def writers(self, messages: DataFrame) -> Writers:
-        passages = messages.select("car", "second", "monitor_id", F.lit(0).alias("depth"), F.lit(1).alias("copies"))
-        return {"runs": each_batch(passages, self._runs.upsert, reads=3)}
+        return {"runs": each_batch(messages.select("car", _period(HOUR), *_STOP), self._recount)}
 
     def result(self) -> DataFrame:
-        return prefix_counts(self._runs.current_rows(), self.route).drop("previous_count")
+        summaries = self._summaries.read()
+        within_hours = summaries.select(F.posexplode("depths").alias("depth", "copies"))
+
+        edges = summaries.select("car", F.inline("edges"))
+        entering = edges.where(F.col("runs_on") & (F.col("monitor_id") == self.route[0]))
+        timeline = Timeline.of(edges.join(entering, "car", "left_semi"), _STOP, heavy=[])
+        across_hours = with_route_depth(timeline, self.route).rows().where("runs_on").select("depth", "copies")
+        return prefix_counts(within_hours.union(across_hours), self.route).drop("previous_count")
+
+    @property
+    def _passages(self) -> RunningTable:
+        schema = "car string, period timestamp, second bigint, monitor_id string"
+        return self._running("passages", schema, "period", _distinct)
 
     @property
-    def _runs(self) -> KeyedTable:
-        """Kept passages with the ``depth`` of their run so far, and without a car the tally of decided depths."""
-        schema = "car string, second bigint, monitor_id string, depth int, copies bigint"
-        return KeyedTable(self.spark, f"{self.folder}/runs", schema, self._advance, fold_every=1)
-
-    def _advance(self, rows: DataFrame) -> DataFrame:
-        """Match the kept and the new passages together, and move those that are no longer needed to the tally."""
-        second, reach = F.col("second"), len(self.route) - 1
-        passages = rows.where(F.col("car").isNotNull()).select("car", "second", "monitor_id")
-        horizon = (passages.agg(F.max(second)).first()[0] or 0) - self._passing_disorder
-        timeline = Timeline.of(passages.distinct(), ["second", "monitor_id"], heavy_plates(passages))
-
-        # A run is decided by the passage that leaves or completes the route, once none can slip in before it.
-        decided_at = F.get("seconds", F.least("depth", F.lit(reach)))
-        undecided = (F.col("depth") > 0) & F.coalesce(decided_at >= horizon, F.lit(True))
-        judged = (
-            with_route_depth(timeline, self.route)
-            .look(lambda window: {"seconds": upcoming("second", window, reach)}, ahead=reach)
-            .look(lambda window: {"needed": F.bool_or(undecided).over(window.rowsBetween(-reach, 0))}, behind=reach)
+    def _summaries(self) -> RunningTable:
+        edges = f"edges array<struct<{_STOP_FIELDS}, runs_on: boolean>>"
+        schema = f"car string, period timestamp, depths array<bigint>, {edges}, batch_id bigint"
+        return self._running("summaries", schema, "period", _latest_summaries)
+
+    def _recount(self, passages: DataFrame, batch_id: int) -> None:
+        self._passages.add(passages, batch_id)
+        added, reach = self._passages.added_by(batch_id), len(self.route) - 1
+        stored = self._passages.read(self._passages.hours_of(added))
+        touched = stored.join(added.select("car", "period"), ["car", "period"], "left_semi")
+
+        hourly = Timeline.of(touched, _STOP, heavy_plates(stored)).regrouped(["period"], _STOP)
+        judged = with_route_depth(hourly, self.route).look(
+            lambda window: {"early": F.lag("second", reach).over(window).isNull()}, behind=reach
         )
-        kept = (F.when(F.col("needed") | (second >= horizon), F.col(name)).alias(name) for name in passages.columns)
-        updated = judged.rows().select(*kept, "depth", "copies").unionByName(rows.where(F.col("car").isNull()))
-        return updated.groupBy(*passages.columns, "depth").agg(F.sum("copies").alias("copies"))
+        runs_on = F.size("run") <= reach
+        depths = (F.count_if(~runs_on & (F.col("depth") == depth)) for depth in range(len(self.route) + 1))
+        edge = F.when(runs_on | F.col("early"), F.struct(*_STOP, runs_on.alias("runs_on")))
+        summary = F.array(*depths).alias("depths"), F.collect_list(edge).alias("edges")
+        summaries = judged.summarize(lambda rows: rows.groupBy("car", "period").agg(*summary))
+        self._summaries.add(summaries.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
 
 @dataclass(frozen=True)
@@ -111,7 +127,7 @@ class AreaOverlap(LiveJob):
 
     Joining the stream with itself would pair all messages of a busy plate. Instead time is cut into periods
     of ``within`` seconds. Two messages of one period always match, and across two periods only the last
-    before the border and the first after it matter, so a few times per car and period decide.
+    before the border and the first after it matter, so a car's first and last time per area and period decide.
     """
 
     areas: tuple[str, str] = AREA_PAIR
@@ -121,40 +137,55 @@ class AreaOverlap(LiveJob):
         return check_timely(feed, "car")
 
     def writers(self, messages: DataFrame) -> Writers:
-        two_periods = F.window("passed_at", f"{2 * self.within} seconds", f"{self.within} seconds").alias("periods")
-        sightings = self._by_passing(filter_area(messages, *self.areas)).select("car", "area_id", "second", two_periods)
-        is_later = F.col("second") >= F.unix_seconds("periods.start") + self.within
+        ends = (F.col("second").alias(end) for end in ("first", "last"))
+        visits = filter_area(messages, *self.areas).select("car", "area_id", _period(self.within), *ends)
+        return {"matches": each_batch(visits, self._match)}
 
-        def seen(area: str, period: Column) -> Column:
-            return F.when((F.col("area_id") == area) & period, F.col("second"))
+    def result(self) -> DataFrame:
+        return _earliest_per_car(self._matches.read())
 
-        def match_in(area: str, other: str) -> Column:
-            first = F.min(seen(area, is_later))
-            preceded = (F.min(seen(other, is_later)) <= first) | (first - F.max(seen(other, ~is_later)) <= self.within)
-            return F.when(preceded, first)
+    @property
+    def _visits(self) -> RunningTable:
+        schema = "car string, area_id string, period timestamp, first bigint, last bigint"
+        return self._running("visits", schema, "period", _joined_visits)
 
-        first_match = F.timestamp_seconds(F.least(match_in(*self.areas), match_in(*reversed(self.areas))))
-        matches = sightings.groupBy("periods", "car").agg(first_match.alias("first_match")).drop("periods").dropna()
-        return {"matches": each_batch(matches, self._matches.upsert)}
+    @property
+    def _matches(self) -> RunningTable:
+        return self._running("matches", "car string, first_match timestamp", "first_match", _distinct)
 
-    def result(self) -> DataFrame:
-        return self._matches.read()
+    def _match(self, visits: DataFrame, batch_id: int) -> None:
+        """Look at the batch's cars in the periods that it touches and in those beside them."""
+        self._visits.add(visits, batch_id)
+        added, margin = self._visits.added_by(batch_id), -(-self.within // HOUR) * HOUR
+        hours = {hour + shift for hour in self._visits.hours_of(added) for shift in range(-margin, margin + 1, HOUR)}
+        nearby = self._visits.read(hours).join(added.select("car"), "car", "left_semi")
 
-    @property
-    def _matches(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/matches", "car string, first_match timestamp", _earliest_per_car)
-
-
-def _as_trips(sessions: DataFrame) -> DataFrame:
-    """Sessions as trips. The aggregates carry the names that the state store gives them."""
-    return sessions.select(
-        "car",
-        F.timestamp_seconds("min.second").alias("start_time"),
-        F.timestamp_seconds("max.second").alias("end_time"),
-        F.col("min.monitor_id").alias("origin"),
-        F.col("max.monitor_id").alias("destination"),
-        F.col("count").alias("passage_count"),
-    )
+        here, there = (filter_area(nearby, area).alias(side) for area, side in zip(self.areas, ("here", "there")))
+        arrival, departure = F.greatest("here.first", "there.first"), F.least("here.last", "there.last")
+        pairs = here.join(there, "car").where(arrival - departure <= self.within)
+        self._matches.add(_earliest_per_car(pairs.withColumn("first_match", F.timestamp_seconds(arrival))), batch_id)
+
+
+def _period(seconds: int) -> Column:
+    return F.timestamp_seconds(floor_to("second", seconds)).alias("period")
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def _joined_fragments(fragments: DataFrame, by: str = "period") -> DataFrame:
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return fragments.groupBy("car", by).agg(*ends, F.sum("passage_count").alias("passage_count"))
+
+
+def _joined_visits(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("car", "area_id", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _latest_summaries(summaries: DataFrame) -> DataFrame:
+    latest = (F.max_by(name, "batch_id").alias(name) for name in ("depths", "edges", "batch_id"))
+    return summaries.groupBy("car", "period").agg(*latest)
 
 
 def _earliest_per_car(matches: DataFrame) -> DataFrame:

@@ -2,33 +2,38 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gantrywatch.operators.speed import sliding_speed
-from gantrywatch.sources.partitioned import PartitionedTable
+from gantrywatch.operators.speed import SPEED_WINDOW, sliding_speed, summed_windows
 from gantrywatch.streaming.alerts import WatchlistAlerts
 from gantrywatch.streaming.feed import check_fields, check_speed, check_timely
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch, show_if_any
+from gantrywatch.streaming.running import RunningTable
 
 
 class _SlidingSpeed(LiveJob):
-    """Writes a window whenever a batch changes it, so readers need not wait for it to close."""
+    """Adds each batch's counts and sums to its windows, so readers need not wait for a window to close."""
 
     def result(self) -> DataFrame:
         """The latest figures of every window."""
-        latest = (F.max_by(name, "batch_id").alias(name) for name in ("car_count", "speed_sum", "avg_speed"))
-        return self._windows.read().groupBy("window_start", "window_end", "monitor_id").agg(*latest)
+        return self._windows.read()
 
     @property
-    def _windows(self) -> PartitionedTable:
+    def _windows(self) -> RunningTable:
         keys = "window_start timestamp, window_end timestamp, monitor_id string"
-        return self._batch_table("windows", f"{keys}, car_count bigint, speed_sum bigint, avg_speed bigint")
+        schema = f"{keys}, car_count bigint, speed_sum bigint, avg_speed bigint"
+        return self._running("windows", schema, "window_start", summed_windows)
 
     def _window_writers(self, readings: DataFrame, time_column: str) -> Writers:
-        return {"windows": each_batch(sliding_speed(readings, time_column), partial(self._write_batch, self._windows))}
+        def update(batch: DataFrame, batch_id: int) -> None:
+            self._windows.add(sliding_speed(batch, time_column), batch_id)
+            if self.echo:
+                changed = self._windows.added_by(batch_id)
+                totals = self._windows.read(self._windows.hours_of(changed))
+                show_if_any(totals.join(changed, list(SPEED_WINDOW), "left_semi"))
+
+        return {"windows": each_batch(readings.select("monitor_id", "speed", time_column), update)}
 
 
 class EventTimeSpeed(_SlidingSpeed):
@@ -38,7 +43,7 @@ class EventTimeSpeed(_SlidingSpeed):
         return check_speed(check_timely(feed, "monitor_id"))
 
     def writers(self, messages: DataFrame) -> Writers:
-        return self._window_writers(self._by_passing(messages), "passed_at")
+        return self._window_writers(messages, "passed_at")
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,7 @@ class LiveRoad(_SlidingSpeed):
         return check_speed(check_fields(feed, "monitor_id"))
 
     def writers(self, messages: DataFrame) -> Writers:
-        return self._window_writers(self._by_arrival(messages), "arrived_at")
+        return self._window_writers(messages, "arrived_at")
 
     def outputs(self, feed: DataFrame) -> Writers:
         """A message without a monitor or a speed counts in no window, but still raises its alert."""

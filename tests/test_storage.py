@@ -1,5 +1,6 @@
 """Stored tables survive reruns, failed writes and stops."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.sources.results import ResultStore
-from gantrywatch.streaming.keyed import KeyedTable
-from tests.rows import frame, listed
+from gantrywatch.streaming.running import RunningTable
+from tests.rows import after, frame, listed
 
 SCHEMA = "key string, value int, day string"
 
@@ -80,15 +81,40 @@ def test_a_rerun_replaces_only_its_task_and_a_failed_one_replaces_nothing(spark,
     assert listed(store.write("numbers", 1, spark.range(0)).read()) == [(0, large_id)]
 
 
-def test_a_keyed_table_counts_replayed_batches_once_and_stays_small(spark, tmp_path):
+@pytest.fixture
+def running(spark, tmp_path) -> RunningTable:
     def summed(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+        return rows.groupBy("hour").agg(F.sum("n").alias("n"))
+
+    return RunningTable(spark, str(tmp_path), "hour timestamp, n bigint", "hour", summed, fold_every=3)
+
+
+def add_hours(table: RunningTable, hours: str, batch_id: int) -> None:
+    table.add(frame(table.spark, table.schema, [(after(3600 * int(hour)), 1) for hour in hours]), batch_id)
+
 
-    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", summed, fold_every=3)
-    totals = {}
-    for batch_id, keys in enumerate(["", "ab", "b", "c", "", "aa", "d", "a"]):
+def test_a_running_table_counts_replayed_batches_once_and_rewrites_only_touched_hours(running, tmp_path):
+    totals, first_hour = Counter(), set()
+    for batch_id, hours in enumerate(["", "01", "1", "2", "", "11", "3", "1", "2", "3", "3"]):
         for _ in range(1 + batch_id % 2):
-            table.upsert(frame(spark, table.schema, [(key, 1) for key in keys]), batch_id)
-        totals |= {key: totals.get(key, 0) + keys.count(key) for key in keys}
-        assert dict(listed(table.read())) == totals
-    assert len(list(tmp_path.glob("slot=*"))) == 4
+            add_hours(running, hours, batch_id)
+        totals.update(after(3600 * int(hour)) for hour in hours)
+        assert listed(running.read()) == sorted(totals.items())
+        if batch_id >= 3:
+            first_hour |= set(min(tmp_path.glob("part=[0-9]*")).glob("*.parquet"))
+    assert len(first_hour) == 1
+    assert len(list(tmp_path.glob("part=*"))) == len(totals) + 4
+
+
+def test_a_stop_during_a_fold_counts_nothing_twice(running, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    for batch_id in range(3):
+        add_hours(running, "0", batch_id)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PartitionedTable, "_swap", stop)
+        add_hours(running, "0", 3)
+    assert listed(running.read(), "n") == [(3,)]
+    add_hours(running, "0", 3)
+    assert listed(running.read(), "n") == [(4,)]

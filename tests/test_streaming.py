@@ -1,4 +1,4 @@
-"""The live jobs give the same result however the feed is cut into batches, and after a crash."""
+"""The live jobs give the same result however the feed is ordered and cut into batches, and after a crash."""
 
 import logging
 from functools import partial
@@ -62,7 +62,7 @@ def on_time(car: str, monitor_id: str, at: int) -> tuple[int, str]:
 
 
 def run_with_a_crash(job: LiveJob, feed: Feed, city: str):
-    """Deliver the city's feed in three parts. The second is written out but not committed, so it runs twice."""
+    """Deliver the city's unsorted feed in three parts. The second is written but not committed, and runs twice."""
     messages = pq.read_table(f"{city}/{schemas.FEED}.parquet")
     third = len(messages) // 3 + 1
     for part in range(3):
@@ -75,28 +75,28 @@ def run_with_a_crash(job: LiveJob, feed: Feed, city: str):
 
 
 @pytest.fixture
-def one_batch_per_file(spark):
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": "2"}
-    with temporary_settings(spark, settings):
+def few_partitions(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
-@pytest.mark.usefixtures("one_batch_per_file")
+@pytest.mark.usefixtures("few_partitions")
 class TestBatchesAndCrashes:
     @pytest.mark.parametrize(("kind", "tables", "statement"), JOBS, ids=[job[0].__name__ for job in JOBS])
     def test_result_equals_sql(self, spark, city, feed, tmp_path, kind, tables, statement):
-        job = kind(spark, str(tmp_path / "job"), *(partial(Warehouse(spark, city).table, name) for name in tables))
+        inputs = (partial(Warehouse(spark, city).table, name) for name in tables)
+        job = kind(spark, str(tmp_path / "job"), *inputs, fold_every=2)
         assert_matches_sql(run_with_a_crash(job, feed, city), statement, city)
         if kind is speed.LiveRoad:
             watched = f"{sql.WITH} SELECT message_id FROM messages SEMI JOIN control_car USING (car) WHERE car <> ''"
             assert_matches_sql(job.alerts().select("message_id"), watched, city)
 
     def test_route_counts(self, spark, city, feed, tmp_path):
-        job = journeys.RouteCounts(spark, str(tmp_path / "job"), MAIN_ROUTE, disorder_seconds=0)
+        job = journeys.RouteCounts(spark, str(tmp_path / "job"), MAIN_ROUTE, fold_every=2)
         assert_matches_sql(run_with_a_crash(job, feed, city), live.STREAM_ROUTE_COUNTS_SQL, city)
 
     def test_each_timely_line_is_passed_on_once_and_the_rest_set_aside(self, spark, city, feed, tmp_path):
-        job = ingest.Deduplicate(spark, str(tmp_path / "job"), disorder_seconds=0)
+        job = ingest.Deduplicate(spark, str(tmp_path / "job"), fold_every=2)
         result = run_with_a_crash(job, feed, city)
         lines = f"{sql.WITH} SELECT DISTINCT line, monitor_id, car, {sql.time('t')} AS passed_at FROM timely"
         assert_matches_sql(result.drop("message_id"), lines, city)
@@ -132,34 +132,36 @@ def test_a_clock_far_ahead_costs_no_other_message_its_place(spark, feed, tmp_pat
     assert listed(job.quarantined(), "message_id", "reject_reason") == [(1, "untimely"), (2, "fields"), (3, "speed")]
 
 
-def test_a_message_beyond_the_allowed_disorder_is_reported(spark, feed, tmp_path, caplog):
+def test_a_timely_message_counts_however_late_it_is_delivered(spark, feed, tmp_path):
     job = ingest.Deduplicate(spark, str(tmp_path / "job"))
-    for at in (5000, 0):
-        feed.send(on_time("A", "1", at))
+    for times in ([500_000], [0, 500_000]):
+        feed.send(*(on_time("A", "1", at) for at in times))
         job.catch_up(feed.stream)
-    assert caplog.text.count("1 rows came too far out of order") == 1
+    assert listed(job.result(), "passed_at", "message_id") == [(after(0), 1), (after(500_000), 0)]
 
 
-def test_a_trip_is_written_once_it_cannot_grow(spark, feed, tmp_path):
+def test_a_trip_is_closed_after_half_an_hour(spark, feed, tmp_path):
     job = journeys.Trips(spark, str(tmp_path / "job"))
     feed.send(on_time("A", "1", 0), on_time("A", "2", 1800), on_time("B", "1", 9000))
     assert listed(job.catch_up(feed.stream), "car", "passage_count") == [("A", 2), ("B", 1)]
     assert listed(job.closed()) == [("A", after(0), after(1800), "1", "2", 2)]
 
 
-def test_route_counts_keep_only_what_can_still_matter(spark, feed, tmp_path):
+def test_late_passages_complete_and_break_runs_across_hours(spark, feed, tmp_path):
     job = journeys.RouteCounts(spark, str(tmp_path / "job"), ["1", "2", "3"])
-    tracks = {"done": "123", "left": "19", "parked": "912", "elsewhere": "99"}
-    feed.send(
-        *(on_time(car, monitor, at) for car, track in tracks.items() for at, monitor in enumerate(track)),
-        on_time("new", "9", 50_000),
-    )
-    job.catch_up(feed.stream)
-    kept = spark.read.parquet(f"{job.folder}/runs").where(F.col("car").isNotNull())
-    assert listed(kept, "car", "monitor_id") == [("new", "9"), ("parked", "1"), ("parked", "2")]
-
-    feed.send(on_time("parked", "3", 90_000))
-    assert listed(job.catch_up(feed.stream), "step", "match_count") == [(1, 3), (2, 2), (3, 2)]
+    feed.send(*(on_time("A", monitor, 4000 * step) for step, monitor in enumerate("123")), on_time("B", "3", 90_000))
+    assert listed(job.catch_up(feed.stream), "step", "match_count") == [(1, 1), (2, 1), (3, 1)]
+    feed.send(on_time("A", "9", 7999), on_time("B", "1", 0), on_time("B", "2", 1), on_time("C", "1", 0))
+    assert listed(job.catch_up(feed.stream), "step", "match_count") == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_the_latest_edit_up_to_a_messages_arrival_decides(spark, feed, tmp_path):
+    edits = [(1, "A", False, after(10)), (3, "B", True, after(10)), (2, "B", False, after(10))]
+    edits.append((0, "B", False, after(20)))
+    lists = partial(frame, spark, schemas.WATCHLIST, [("A",)]), partial(frame, spark, schemas.WATCHLIST_EDITS, edits)
+    feed.send(*(on_time(car, "1", at) for car in "AB" for at in (9, 10, 20)))
+    raised = alerts.EditedWatchlistAlerts(spark, str(tmp_path / "job"), *lists).catch_up(feed.stream)
+    assert listed(raised) == [(0, "A", "1", None), (4, "B", "1", 3)]
 
 
 def test_text_files_are_a_feed(spark, tmp_path):
