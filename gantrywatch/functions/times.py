@@ -16,6 +16,9 @@ QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Hour 99 lies this far after the day that is written in front of it.
+LONGEST_ROLLOVER = datetime.timedelta(days=4)
+
 # Text that is no real day shares this one partition, so that junk cannot multiply folders.
 OTHER_DAYS = "other"
 

@@ -4,15 +4,14 @@ Silence alone says little: a camera on a quiet lane has empty days, and a closed
 camera of its monitor. Each camera is therefore compared with what it should have recorded.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.health import CAMERA, daily_camera_traffic, registered_cameras
 from gantrywatch.scratch import materialize
 
-# A day with less than this share of the busiest day's passages is incomplete and is not judged.
-_FULL_DAY_SHARE = 0.1
-
 # The relative day-to-day variation of a healthy camera, on top of counting noise.
 _NORMAL_VARIATION = 0.1
 
@@ -23,10 +22,11 @@ _NEIGHBOUR_PRIOR = 10
 def camera_fault_scores(passages: DataFrame, registry: DataFrame, alarm: float = 4.0) -> DataFrame:
     """One row per registered camera with its ``fault_score``, its ``verdict`` and its worst day.
 
-    A camera's history gives its usual share of the city's traffic; one that never recorded is assumed to
-    be like the others at its monitor, or like the city's. Its neighbours show how busy the road was on
-    each day. The score is the largest deviation from the resulting expectation, in standard deviations,
-    where all silent days count together. From ``alarm`` on, the verdict names the fault:
+    A camera's history gives its usual daily traffic; one that never recorded is assumed to be like the others
+    at its monitor, or like the city's. Every day on which any monitor recorded is judged. Those monitors show how
+    busy the city was, and the camera's neighbours how busy its road was. The score is the largest deviation from
+    the resulting expectation, in standard deviations, where all silent days count together; ``silent_days`` are
+    those on which a car was expected. From ``alarm`` on, the verdict names the fault:
 
     * 'dead': it never recorded anything;
     * 'monitor_down': it was silent along with all its neighbours;
@@ -46,7 +46,7 @@ def camera_fault_scores(passages: DataFrame, registry: DataFrame, alarm: float =
     deviation = F.least(_deviation(seen, F.col("expected")), _deviation(seen, usual))
     cameras = judged.groupBy(*CAMERA).agg(
         F.sum(seen).alias("car_count"),
-        F.count_if(seen == 0).cast("int").alias("silent_days"),
+        F.count_if((seen == 0) & (F.round(usual) > 0)).cast("int").alias("silent_days"),
         F.sum(F.when(seen == 0, F.col("expected"))).alias("missed"),
         F.max(F.struct(deviation.alias("deviation"), "day", "car_count", "expected", "monitor_down")).alias("worst"),
     )
@@ -73,22 +73,38 @@ def camera_fault_scores(passages: DataFrame, registry: DataFrame, alarm: float =
 
 
 def _camera_days(passages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every registered camera on every full day, with its ``car_count`` and what is ``usual`` for it."""
+    """Every registered camera on every day, with its ``car_count`` and what is ``usual`` for it on such a day."""
     traffic = materialize(daily_camera_traffic(passages))
-    days = traffic.groupBy("day").agg(F.sum("car_count").alias("city"))
-    full_days = materialize(days.where(F.col("city") >= _FULL_DAY_SHARE * days.agg(F.max("city")).scalar()))
-    usual_share = F.median(F.col("car_count") / F.col("city"))
-    shares = traffic.join(full_days, "day").groupBy(*CAMERA).agg(usual_share.alias("share"))
-    cameras = materialize(registered_cameras(registry).join(shares, list(CAMERA), "left"))
-
-    at_monitor = F.avg("share").over(Window.partitionBy("monitor_id"))
-    in_city = cameras.agg(F.percentile_approx("share", 0.5)).scalar()
-    calendar = full_days.agg(F.collect_list(F.struct("day", "city"))).scalar()
-    assumed = cameras.withColumns({"share": F.coalesce("share", at_monitor, in_city, F.lit(0.0)), "calendar": calendar})
-    grid = assumed.select(*CAMERA, "share", F.inline("calendar")).withColumn("usual", F.col("share") * F.col("city"))
+    recorded = traffic.join(traffic.groupBy("day").agg(F.sum("car_count").alias("city")), "day")
+    typical = _typical_day(recorded, CAMERA)
+    cameras = materialize(registered_cameras(registry).join(typical, list(CAMERA), "left"))
+
+    at_monitor = F.avg("typical").over(Window.partitionBy("monitor_id"))
+    in_city = cameras.agg(F.percentile_approx("typical", 0.5)).scalar()
+    calendar = _day_levels(recorded).agg(F.collect_list(F.struct("day", "level"))).scalar()
+    assumed = {"typical": F.coalesce("typical", at_monitor, in_city, F.lit(0.0)), "calendar": calendar}
+    grid = cameras.withColumns(assumed).select(*CAMERA, "typical", F.inline("calendar"))
+    grid = grid.withColumn("usual", F.col("typical") * F.col("level"))
     return grid.join(traffic, [*CAMERA, "day"], "left").fillna(0, ["car_count"])
 
 
+def _typical_day(recorded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The median count of the days with any. A day weighs as much as the city's traffic, so stray dates hardly do."""
+    return recorded.groupBy(*keys).agg(F.percentile("car_count", 0.5, F.col("city")).alias("typical"))
+
+
+def _day_levels(recorded: DataFrame) -> DataFrame:
+    """How busy each day was against a typical one: the median over the monitors that recorded, so outages do not count.
+
+    A monitor is only among these because of its first passage, which therefore says nothing and is not counted.
+    That gives a date with a few misfiled rows the level 0.
+    """
+    monitors = recorded.groupBy("monitor_id", "day", "city").agg(F.sum("car_count").alias("car_count"))
+    compared = monitors.join(_typical_day(monitors, ["monitor_id"]), "monitor_id")
+    ratio = (F.col("car_count") - 1) / F.greatest(F.col("typical") - 1, F.lit(1))
+    return compared.groupBy("day").agg(F.percentile(ratio, 0.5, F.ceil(F.sqrt("typical"))).alias("level"))
+
+
 def _deviation(seen: Column, expected: Column) -> Column:
     """How far a count is from its expectation: the Poisson deviance residual, widened by normal variation."""
     deviance = 2 * (F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0)) - (seen - expected))

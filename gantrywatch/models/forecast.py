@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.times import DAY, hour_of, is_weekend, start_of
-from gantrywatch.operators.filters import timed
+from gantrywatch.functions.times import hour_of, is_weekend, start_of
+from gantrywatch.operators.filters import timed_within
 from gantrywatch.scratch import materialize
 
 # What a weekend day counts for when a working day is forecast, and the other way around.
@@ -29,8 +29,7 @@ def hourly_flow_forecast(passages: DataFrame, day: datetime.date, training_days:
     second = F.col("second")
     weight = F.when(second >= midnight, 0.0).when(is_weekend(second) == weekend, 1.0).otherwise(_UNLIKE_DAY_WEIGHT)
     hours = materialize(
-        timed(passages, "road_id")
-        .where(second.between(midnight - training_days * DAY, midnight + DAY - 1))
+        timed_within(passages, day - datetime.timedelta(days=training_days), day, "road_id")
         .groupBy("road_id", hour_of(second).alias("hour"))
         .agg(F.sum(weight).alias("trained"), F.count_if(second >= midnight).alias("actual_count"))
     )

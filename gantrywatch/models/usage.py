@@ -3,11 +3,11 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.measures import measured_speed
-from gantrywatch.functions.times import DAY, hour_of, is_weekend, parse_time
+from gantrywatch.functions.times import day_of, hour_of, is_weekend, parse_time
 from gantrywatch.operators.filters import having
 from gantrywatch.scratch import materialize
 
@@ -32,14 +32,14 @@ def driving_features(passages: DataFrame) -> DataFrame:
     )
     hour = hour_of("second")
     monitors = F.approx_count_distinct("monitor_id", rsd=0.15)
-    days = _distinct_of_64(F.floor(F.col("second") / DAY))
+    days = F.size(F.collect_set(day_of("second")))
     features = {
         "passages": F.count("*"),
         "monitors": monitors,
         "passages_per_monitor": F.try_divide(F.count("*"), monitors),
         "days": days,
         "passages_per_day": F.try_divide(F.count("*"), days),
-        "hours": _distinct_of_64(hour),
+        "hours": F.size(F.collect_set(hour)),
         "weekend": F.avg(is_weekend("second").cast("int")),
         **{part: F.avg(hour.between(*hours).cast("int")) for part, hours in DAY_PARTS.items()},
         "mean_speed": F.avg("speed"),
@@ -73,9 +73,3 @@ def accuracy_by_label(predictions: DataFrame) -> DataFrame:
     right = (F.col("predicted_usage") == F.col("car_usage")).cast("int")
     by_label = predictions.where("held_out").groupBy("car_usage")
     return by_label.agg(F.count("*").alias("cars"), F.avg(right).alias("accuracy"))
-
-
-def _distinct_of_64(number: Column) -> Column:
-    """Aggregate: the distinct values modulo 64, counted in the bits of one word."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
-    return F.bit_count(F.bit_or(bit))

@@ -1,12 +1,13 @@
 """Row and column selections that analyses start with."""
 
+import datetime
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.columns import computed_once
-from gantrywatch.functions.times import parse_day, parse_time
+from gantrywatch.functions.times import LONGEST_ROLLOVER, parse_day, parse_time, start_of
 from gantrywatch.schemas import DETAIL_FIELDS
 
 
@@ -48,6 +49,13 @@ def timed(passages: DataFrame, *required: str) -> DataFrame:
     return parsed.where(F.col("second").isNotNull())
 
 
+def timed_within(passages: DataFrame, first: datetime.date, last: datetime.date, *required: str) -> DataFrame:
+    """The ``timed`` passages of some days. Bounds on the stored text let the scan skip the others unparsed."""
+    end, text = last + datetime.timedelta(days=1), F.col("action_time")
+    near = passages.where((text >= str(first - LONGEST_ROLLOVER)) & (text < str(end)))
+    return timed(near, *required).where(F.col("second").between(start_of(first), start_of(end) - 1))
+
+
 def dated(passages: DataFrame, *required: str) -> DataFrame:
     """The passages ``having`` the required fields and a real ``date``, which is added as ``day``."""
     return computed_once(having(passages, *required), day=parse_day("date")).where(F.col("day").isNotNull())

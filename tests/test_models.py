@@ -156,3 +156,8 @@ def test_faults_are_told_from_quiet_lanes_and_busy_days(spark):
         ("power", "2", "monitor_down"),
         ("steady", "dead", "dead"),
     ]
+
+
+def test_every_day_of_a_long_history_is_counted(spark):
+    features = usage.driving_features(passages(spark, [passage(at=day * DAY) for day in range(200)]))
+    assert listed(features, "days", "passages_per_day") == [(200, 1.0)]
