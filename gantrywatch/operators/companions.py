@@ -4,7 +4,7 @@ Two cars *meet* when they pass one monitor within a few seconds. They *share a d
 several monitors on it, and they are *companions* when they share several days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import DAY, MINUTE, floor_to
@@ -14,17 +14,24 @@ from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.scratch import materialize
 
-# Checking a candidate pair costs about as much as finding this many meetings.
-_CHECK_COST = 25
+# More cars than this at one monitor within a few seconds are not paired there; that takes a stuck clock.
+SWAMPED_CARS = 128
 
+_PLACE = ["day", "monitor_id", "cell"]
 
-def companion_cars(passages: DataFrame, max_gap: int = 5, min_monitors: int = 3, min_days: int = 2) -> DataFrame:
+
+def companion_cars(
+    passages: DataFrame, max_gap: int = 5, min_monitors: int = 3, min_days: int = 2, swamped_cars: int = SWAMPED_CARS
+) -> DataFrame:
     """The pairs of cars that share ``min_days`` days, with those days and their meeting monitors counted.
 
     Order each day's monitors by how crowded they are. If two cars meet at ``min_monitors`` of them, the
     quietest of these has ``min_monitors - 1`` more crowded ones in the day of both cars. So each car can
     skip that many of its most crowded monitors, where nearly all chance meetings are, and every true pair
     still turns up. The few candidates are then checked at all monitors by direct lookup.
+
+    Where even a quiet monitor is swamped with cars at one moment, these are not paired. Companions share another
+    day, and turn up there, unless it is swamped too: so only cars that share two swamped moments are paired.
     """
     # A passage just after midnight can still meet one of the day before.
     day = F.explode(F.array_distinct(F.array(floor_to("second", DAY), floor_to(F.col("second") - max_gap, DAY))))
@@ -32,15 +39,14 @@ def companion_cars(passages: DataFrame, max_gap: int = 5, min_monitors: int = 3,
     timeline = car_timeline(passages).with_columns({"day": day})
     sightings = materialize(_distinct_sightings(timeline, crowding, min_monitors))
 
-    skipped_days = _swamped_days(crowding, min_days - 1)
-    quiet = sightings.where(F.col("quiet") & ~F.col("day").isin(skipped_days))
-    candidates = (
-        _meetings(quiet, quiet, max_gap)
-        .where(F.col("car") < F.col("other"))
-        .groupBy("car", "other")
-        .agg(F.count_distinct("day").alias("days"))
-        .where(F.col("days") >= min_days - len(skipped_days))
-    )
+    quiet = sightings.where("quiet").withColumn("cell", _cell(max_gap))
+    crowds = broadcast_if_small(quiet.groupBy(_PLACE).count().where((F.col("count") > swamped_cars) & (min_days > 1)))
+    if crowds.isEmpty():
+        candidates = _days_met(quiet, quiet, max_gap, "car < other").where(F.col("days") >= min_days)
+    else:
+        swamped = F.col("count").isNotNull() & ~F.col("heavy")
+        marked = quiet.join(crowds, _PLACE, "left").withColumn("swamped", swamped)
+        candidates = _candidates_beside_swamps(marked, max_gap, min_days, swamped_cars)
 
     candidates = broadcast_if_small(_rarer_car_first(candidates, sightings))
     partners = sightings.join(candidates.select(F.col("other").alias("car")), "car", "left_semi")
@@ -84,34 +90,54 @@ def _distinct_sightings(timeline: Timeline, crowding: DataFrame, min_monitors: i
         .withColumn("quiet", F.dense_rank().over(car_day) >= min_monitors)
         .withColumn("enough_monitors", F.bool_or("quiet").over(whole_day))
         .where("enough_monitors")
-        .select(*columns, "quiet")
+        .select(*columns, "quiet", F.lit(False).alias("heavy"))
     )
-    return light if timeline.heavy is None else light.union(timeline.heavy.select(*columns, F.lit(True)))
+    return light if timeline.heavy is None else light.union(timeline.heavy.select(*columns, F.lit(True), F.lit(True)))
 
 
-def _swamped_days(crowding: DataFrame, most: int) -> list[int]:
-    """Up to ``most`` days whose meetings dwarf all others, as when many clocks are stuck on one time.
+def _candidates_beside_swamps(quiet: DataFrame, max_gap: int, min_days: int, block: int) -> DataFrame:
+    """The pairs whose ordinary meetings and swamped days together could be enough, and those in two swamps."""
+    swamped = quiet.where("swamped")
+    credits = swamped.groupBy("car").agg(F.count_distinct("day").alias("credit"))
+    met = _days_met(quiet.where("NOT swamped"), quiet, max_gap, "car != other")
+    met = met.join(credits, "car", "left").join(credits.toDF("other", "other_credit"), "other", "left").fillna(0)
+    ordinary = met.where(F.col("days") + F.least("credit", "other_credit") >= min_days).select("car", "other")
 
-    Companions share more days than that, so they can be found without searching these.
-    """
-    days = crowding.groupBy("day").agg(F.sum("crowding").alias("crowding"))
-    worst = days.withColumn("total", crowding.agg(F.sum("crowding")).scalar()).orderBy(F.desc("crowding")).take(most)
-    swamping = sum(day.crowding for day in worst)
-    return [day.day for day in worst if swamping > _CHECK_COST * (day.total - swamping)]
+    def two_places(rows: DataFrame) -> DataFrame:
+        places = rows.select("car", F.struct(*_PLACE).alias("first")).distinct()
+        return places.join(places.toDF("car", "then"), "car").where("first.day < `then`.day")
+
+    # Cars that are swamped together twice are paired in blocks, so that many tasks share the work.
+    keys, others = ["first", "then"], two_places(swamped).withColumnRenamed("car", "other")
+    sizes = others.groupBy(keys).agg(F.ceil(F.count("*") / block).alias("blocks")).hint("rebalance")
+    others = others.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("other"), F.col("blocks")))
+    near = two_places(swamped.withColumn("cell", _cells_in_reach(max_gap))).join(sizes, keys)
+    near = near.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    twice = near.join(others, [*keys, "block"]).where("car < other").select("car", "other")
+    return ordinary.union(twice).distinct()
+
+
+def _days_met(these: DataFrame, those: DataFrame, max_gap: int, wanted: str) -> DataFrame:
+    meetings = _meetings(these, those, max_gap).where(wanted)
+    pairs = meetings.groupBy(F.least("car", "other").alias("car"), F.greatest("car", "other").alias("other"))
+    return pairs.agg(F.count_distinct("day").alias("days"))
+
+
+def _cell(max_gap: int, shift: int = 0) -> Column:
+    return floor_to(F.col("second") + shift, 2 * max_gap + 1)
+
+
+def _cells_in_reach(max_gap: int) -> Column:
+    return F.explode(F.array_distinct(F.array(_cell(max_gap, -max_gap), _cell(max_gap, max_gap))))
 
 
 def _meetings(these: DataFrame, those: DataFrame, max_gap: int, *keys: str) -> DataFrame:
     """Pair sightings with those of ``other`` cars that they meet, by an equi-join on short cells of time."""
-    second, other_second, width = F.col("second"), F.col("other_second"), 2 * max_gap + 1
-    cells = F.array_distinct(F.array(floor_to(second - max_gap, width), floor_to(second + max_gap, width)))
+    second, other_second = F.col("second"), F.col("other_second")
     others = those.select(
-        "day",
-        "monitor_id",
-        floor_to(second, width).alias("cell"),
-        F.col("car").alias("other"),
-        second.alias("other_second"),
+        "day", "monitor_id", _cell(max_gap).alias("cell"), F.col("car").alias("other"), second.alias("other_second")
     )
-    pairs = these.withColumn("cell", F.explode(cells)).join(others, ["day", "monitor_id", "cell", *keys])
+    pairs = these.withColumn("cell", _cells_in_reach(max_gap)).join(others, [*_PLACE, *keys])
     on_that_day = floor_to(F.least(second, other_second), DAY) == F.col("day")
     return pairs.where((F.abs(second - other_second) <= max_gap) & on_that_day)
 

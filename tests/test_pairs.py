@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -51,6 +52,31 @@ def test_a_day_of_stuck_clocks_is_not_searched_but_still_counts(spark):
     assert listed(companion_cars(passages(spark, stuck + together("A", "B", "123", DAY)))) == [("A", "B", 2, 7)]
 
 
+def test_two_days_of_stuck_clocks_pair_only_the_cars_that_are_stuck_together_twice(spark):
+    stuck = [row for day in (-9000, 3000) for n in range(6000) for row in drive(f"{day}-{n}", "123", day * DAY, 0)]
+    ordinary = [row for n in range(6000) for row in drive(f"3000-{n}", "456", 7 * n)]
+    twice = [row for day in (-9000, 3000) for row in together("A", "B", "123", day * DAY, apart=0, pace=0)]
+    assert listed(companion_cars(passages(spark, stuck + ordinary + twice))) == [("A", "B", 2, 6)]
+
+
+def test_companions_equal_comparing_all_pairs_when_many_moments_are_swamped(spark):
+    chance = random.Random(3)
+    reads = {
+        (str(car), monitor, day * DAY + chance.randrange(-12, 25))
+        for car in range(14)
+        for day in range(3)
+        for monitor in chance.sample("12345", 4)
+    }
+    met = defaultdict(lambda: defaultdict(set))
+    for (car, monitor, at), (other, other_monitor, other_at) in itertools.permutations(reads, 2):
+        if car < other and monitor == other_monitor and abs(at - other_at) <= 5:
+            met[car, other][min(at, other_at) // DAY].add(monitor)
+    shared = {pair: [len(places) for places in days.values() if len(places) >= 2] for pair, days in met.items()}
+    expected = sorted((*pair, len(days), sum(days)) for pair, days in shared.items() if len(days) >= 2)
+    rows = [passage(car, monitor, MIDNIGHT + at) for car, monitor, at in reads]
+    assert expected and listed(companion_cars(passages(spark, rows), min_monitors=2, swamped_cars=1)) == expected
+
+
 @pytest.mark.parametrize("min_jaccard", [0.5, 0.8])
 def test_similar_cars_equal_comparing_all_pairs(spark, min_jaccard):
     chance = random.Random(5)
