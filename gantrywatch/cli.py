@@ -1,6 +1,7 @@
 """The command line: ``python -m gantrywatch COMMAND``, or the same through ``spark-submit``."""
 
 import argparse
+import datetime
 import importlib
 import inspect
 import logging
@@ -11,18 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch import queries, schemas
+from gantrywatch.functions.lines import accepted
 from gantrywatch.operators.tracks import cohort_tracks
 from gantrywatch.plans import adhoc, loading, maintenance
 from gantrywatch.plans.analyses import ANALYSES
 from gantrywatch.plans.runner import run_task
-from gantrywatch.plans.tasks import TaskError
+from gantrywatch.plans.tasks import TaskError, load_task
 from gantrywatch.session import build_session
 from gantrywatch.sources.database import Database
 from gantrywatch.sources.results import ResultStore
+from gantrywatch.sources.text import read_tsv
 from gantrywatch.sources.warehouse import Warehouse
 from gantrywatch.streaming import alerts, boards, ingest, journeys, speed
 from gantrywatch.streaming.feed import open_feed
-from gantrywatch.streaming.job import DEFAULT_DISORDER_SECONDS, DEFAULT_INTERVAL, await_all
+from gantrywatch.streaming.job import DEFAULT_INTERVAL, await_all
 
 logger = logging.getLogger(__name__)
 
@@ -88,6 +91,19 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     maintenance.merge_late_uploads(warehouse, args.uploads, args.quarantine)
 
 
+def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Erase the passages before a day, except those of watched cars, and keep their totals."""
+    maintenance.expire_passages(warehouse, args.first_kept_day)
+
+
+def _index(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge passage files into a task's buckets of the presence index in the configured database."""
+    database, lines = Database.from_settings(warehouse.spark), read_tsv(warehouse.spark, args.passages)
+    task = load_task(database.read(schemas.TASKS), args.task_id)
+    loading.quarantine_lines(lines, args.passages, args.quarantine)
+    maintenance.extend_database_index(database, accepted(lines), task)
+
+
 def _normalize(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the passages as a typed table, and the unusable ones to a quarantine."""
     loading.store_normalized(warehouse.passages(), args.folder)
@@ -133,7 +149,6 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         "registry": warehouse.registry,
         "areas": warehouse.areas,
         "route": args.route,
-        "disorder_seconds": args.disorder_seconds,
         "echo": args.echo,
     }
     needed = inputs.keys() & inspect.signature(kind).parameters
@@ -178,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load, "passages", "registry", "quarantine")
     command(_merge, "uploads", "quarantine")
+    command(_expire).add_argument("first_kept_day", type=datetime.date.fromisoformat)
+    command(_index, "passages", "quarantine").add_argument("task_id", type=int)
     command(_normalize, "folder")
     command(_export, "folder")
     command(_publish, "table").add_argument("--days", nargs=2, metavar=("FIRST", "LAST"))
@@ -196,7 +213,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--watchlist", metavar="FILE", help="a text file of plates, instead of the warehouse's list")
     stream.add_argument("--route", nargs="+", default=queries.MAIN_ROUTE, metavar="MONITOR")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
-    stream.add_argument("--disorder-seconds", type=int, default=DEFAULT_DISORDER_SECONDS)
     stream.add_argument("--echo", action="store_true", help="print the first speeds or alerts of every batch")
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the feed and print the result")
     stream.add_argument("--option", help="an option for Spark's stream reader", **pair)

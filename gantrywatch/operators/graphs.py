@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.joins import broadcast_if_small
-from gantrywatch.scratch import materialize
+from gantrywatch.scratch import materialize, materialize_as_table
 
 # How many steps run as one job between two checkpoints.
 _WALK_STEPS = 10
@@ -24,12 +24,15 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     In each pass every node merges into its neighbour with the smallest hash, so even a long chain is gone
     after a logarithmic number of passes (Bögeholz et al., "In-database connected component analysis", 2020).
+    The first pass goes by the nodes themselves, which finishes at once every component that is a clique, or a star
+    around its smallest node.
     """
     both_ways = F.array(F.struct("node", "peer"), F.struct(F.col("peer").alias("node"), F.col("node").alias("peer")))
     edges = materialize(pairs.toDF("node", "peer").select(F.inline(both_ways)))
     members = edges.select("node", F.col("node").alias("component")).distinct()
     for salt in itertools.count():
-        own, peers = (F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in ("node", "peer"))
+        ranks = {end: F.xxhash64(end, F.lit(salt)) if salt else F.lit(0) for end in ("node", "peer")}
+        own, peers = (F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items())
         # Dealt out anew, so that the joins with it can split a component that holds much of the graph.
         merges = edges.groupBy("node").agg(F.min(F.least(own, peers))["id"]).hint("rebalance")
         members = materialize(relabelled(members, merges, "component"))
@@ -73,6 +76,65 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
             return reached.select("node", "best.*")
 
 
+def shortest_ways(edges: DataFrame, pairs: DataFrame, hubs: int = 16) -> DataFrame:
+    """For pairs of different nodes that a way joins: ``source``, ``target``, its least ``cost`` and its inner nodes.
+
+    The columns of ``edges`` are a source, a target and a positive cost, and those of ``pairs`` a source and a target.
+    Searching outwards from every source would flood the graph through its junctions. So the ways from and to the
+    ``hubs`` nodes with most edges are found first. They give each pair an upper bound, and a search from a source
+    then goes no further than its pairs' bounds, and never through a hub.
+    """
+    edges = materialize_as_table(edges.toDF("source", "target", "cost"))
+    pairs = pairs.toDF("source", "target").distinct()
+    ends = edges.select(F.explode(F.array("source", "target")).alias("origin")).groupBy("origin").count()
+    junctions = materialize_as_table(ends.orderBy(F.desc("count"), "origin").limit(hubs).select("origin"))
+
+    onward, unlimited = edges.withColumn("back", F.lit(False)), F.lit(2**62)
+    both_ways = onward.union(edges.select("target", "source", "cost", F.lit(True)))
+    directions = {"back": F.explode(F.lit([False, True])), "budget": unlimited}
+    spokes = _ways_within_budget(both_ways, junctions.withColumns(directions))
+    to_hub = spokes.where("back").selectExpr("node AS source", "origin", "cost AS first", "reverse(way) AS there")
+    from_hub = spokes.where("NOT back").selectExpr("node AS target", "origin", "cost", "slice(way, 2, size(way)) AS on")
+    through = pairs.join(to_hub, "source").join(from_hub, ["target", "origin"])
+    through = through.selectExpr("source", "target", "first + cost AS cost", "concat(there, `on`) AS way")
+    through = materialize_as_table(_cheapest(through))
+
+    hopeful = pairs.join(edges.select("target"), "target", "left_semi").join(through, ["source", "target"], "left")
+    budgets = hopeful.groupBy(F.col("source").alias("origin")).agg(F.max(F.coalesce("cost", unlimited)).alias("budget"))
+    side_roads = onward.join(junctions.toDF("source"), "source", "left_anti")
+    direct = _ways_within_budget(side_roads, budgets.withColumn("back", F.lit(False)))
+    direct = direct.selectExpr("origin AS source", "node AS target", "cost", "way").join(pairs, pairs.columns)
+    return _cheapest(through.union(direct)).withColumn("way", F.slice("way", 2, F.size("way") - 2))
+
+
+def _cheapest(ways: DataFrame) -> DataFrame:
+    best = ways.groupBy("source", "target").agg(F.min(F.struct("cost", "way")).alias("best"))
+    return best.select("source", "target", "best.*")
+
+
+def _ways_within_budget(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """The cheapest ``way``, ends included, from each ``origin`` to every ``node`` within the origin's ``budget``.
+
+    Searches with ``back`` and those without use their own edges.
+    """
+    nodes = edges.select("back", F.explode(F.array("source", "target")).alias("node")).distinct()
+    stays = nodes.selectExpr("back", "node", "node AS target", "0 AS step")
+    options = broadcast_if_small(edges.selectExpr("back", "source AS node", "target", "cost AS step").union(stays))
+
+    stay, cost = F.col("step") == 0, F.col("cost") + F.col("step")
+    way = F.when(stay, F.col("way")).otherwise(F.array_append("way", F.col("target")))
+    best = F.min(F.struct(cost.alias("cost"), (~stay).alias("improved"), way.alias("way"))).alias("best")
+    reached = origins.selectExpr("*", "origin AS node", "0L AS cost", "true AS improved", "array(origin) AS way")
+    while True:
+        for _ in range(_RELAXATIONS):
+            offers = reached.join(options, ["back", "node"]).where(stay | F.col("improved") & (cost < F.col("budget")))
+            reached = offers.groupBy(*origins.columns, F.col("target").alias("node")).agg(best)
+            reached = reached.select(*origins.columns, "node", "best.*")
+        reached = materialize_as_table(reached)
+        if reached.where("improved").isEmpty():
+            return reached
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Each ``node``'s ``score`` in a graph of ``source``, ``target`` and ``weight``.
 

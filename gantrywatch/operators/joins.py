@@ -21,16 +21,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Above the limit the join is a shuffled one, whose hot keys adaptive execution splits.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if _fits_broadcast(rows) else rows
-
-
-def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of ``keys`` if these are few enough to broadcast, and otherwise all rows.
-
-    It is for callers to whom the other rows make no difference, and saves shuffling them where that is cheap.
-    """
-    keys = materialize(keys)
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def summarize_only(rows: DataFrame, keys: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -40,12 +31,13 @@ def summarize_only(rows: DataFrame, keys: DataFrame, summarize: Callable[[DataFr
     because a shuffled join with the raw rows would gather a hot key in one task.
     """
     keys = materialize(keys)
-    if _fits_broadcast(keys):
+    if fits_broadcast(keys):
         return summarize(rows.join(F.broadcast(keys), keys.columns, "left_semi"))
     return summarize(rows).join(keys, keys.columns)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether materialized rows are under the size limit for a broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0]
     return (size or 0) <= limit

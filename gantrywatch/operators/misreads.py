@@ -3,44 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantrywatch.functions.times import floor_to
 from gantrywatch.operators.filters import timed
-from gantrywatch.operators.joins import broadcast_if_small, summarize_only
+from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.moves import LINK, links
 from gantrywatch.operators.ranking import top_per_group
+from gantrywatch.operators.timeline import Timeline, heavy_plates
 from gantrywatch.operators.trips import TRIP_GAP
 from gantrywatch.scratch import materialize
 
+# No car gets from one monitor to another in less than this many seconds.
+_QUICKEST_MOVE = 5
+
 
 def misread_plates(passages: DataFrame, rare: int = 2, established: int = 5, within: int = TRIP_GAP) -> DataFrame:
-    """For plates seen at most ``rare`` times, the ``likely_car`` that was really there.
+    """For plates with at most ``rare`` distinct sightings, the ``likely_car`` that was really there.
 
-    That is a plate with ``established`` or more sightings that differs in one character and was seen within
-    ``within`` seconds of the rare one; of several, the one seen most. Plates are matched by leaving out each
-    character in turn, so only those that agree in all others ever meet.
+    That is a plate with ``established`` or more sightings that differs in one character, and whose track a sighting
+    of the rare one fits; of several, the one seen most. A sighting fits if the known car's previous or next one is
+    at most ``within`` seconds away, at the same monitor or at one that traffic moves to or from it, and neither puts
+    the known car elsewhere at that moment. Plates are matched by leaving out each character in turn, so only those
+    that agree in all others ever meet.
     """
-    sightings = timed(passages, "car").select("car", "second")
+    sightings = materialize(timed(passages, "car", "monitor_id").select("car", "second", "monitor_id").distinct())
     plates = materialize(sightings.groupBy("car").agg(F.count("*").alias("sightings")))
     suspects = _with_gaps(plates.where(F.col("sightings") <= rare))
     known = _with_gaps(plates.where(F.col("sightings") >= established)).toDF("likely_car", "likely_sightings", "gap")
     look_alikes = broadcast_if_small(suspects.join(known, "gap").drop("gap"))
 
-    def spans(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("car", floor_to("second", within)).agg(F.min("second"), F.max("second"))
-
-    # Sightings in one period are always close enough; in adjacent ones the nearest ends decide.
-    involved = look_alikes.select(F.explode(F.array("car", "likely_car")).alias("car")).distinct()
-    seen = materialize(summarize_only(sightings, involved, spans)).toDF("car", "period", "first", "last")
-    adjacent = F.explode(F.sequence(F.col("period") - within, F.col("period") + within, F.lit(within)))
-    nearby = (
-        seen.join(look_alikes, "car")
-        .withColumn("period", adjacent)
-        .join(seen.toDF("likely_car", "period", "likely_first", "likely_last"), ["likely_car", "period"])
-        .where(F.greatest(F.col("first") - F.col("likely_last"), F.col("likely_first") - F.col("last")) <= within)
-    )
-    best = top_per_group(nearby, ["car"], [F.desc("likely_sightings"), "likely_car"], 1)
+    placed, fits, elsewhere = _placed_in_tracks(sightings, look_alikes), F.lit(False), F.lit(False)
+    roads = links(passages).select(F.array(*LINK))
+    for side, move in (("before", ("before.monitor_id", "monitor_id")), ("after", ("monitor_id", "after.monitor_id"))):
+        road = F.col(f"road_{side}")
+        placed = placed.join(roads.toDF(f"road_{side}"), F.array(*move) == road, "left")
+        apart, here = F.abs(F.col("second") - F.col(side)["second"]), F.col("monitor_id") == F.col(side)["monitor_id"]
+        fits |= (apart <= within) & (here | road.isNotNull())
+        elsewhere |= ((apart < _QUICKEST_MOVE) & ~here).eqNullSafe(True)
+
+    fitting = look_alikes.join(placed.where(fits & ~elsewhere), ["car", "likely_car"], "left_semi")
+    best = top_per_group(fitting, ["car"], [F.desc("likely_sightings"), "likely_car"], 1)
     return best.select("car", "sightings", "likely_car", "likely_sightings")
 
 
+def _placed_in_tracks(sightings: DataFrame, look_alikes: DataFrame) -> DataFrame:
+    """Each sighting of a rare plate with the sightings of a ``likely_car`` just ``before`` and ``after`` it."""
+    own = sightings.join(look_alikes.select(F.col("likely_car").alias("car")), "car", "left_semi")
+    foreign = sightings.join(look_alikes, "car")
+    foreign = foreign.selectExpr("likely_car AS car", "second", "monitor_id", "car AS suspect")
+    mixed = own.unionByName(foreign, allowMissingColumns=True)
+    stop = F.when(F.col("suspect").isNull(), F.struct("second", "monitor_id"))
+    timeline = Timeline.of(mixed, ["second", "monitor_id", "suspect"], heavy_plates(sightings))
+    placed = timeline.running_max("before", stop).remaining_min("after", stop).rows().dropna(subset="suspect")
+    return placed.withColumnsRenamed({"car": "likely_car", "suspect": "car"})
+
+
 def _with_gaps(plates: DataFrame) -> DataFrame:
     """One row per plate and character, whose ``gap`` is a digest of the position and all other characters."""
     spread = plates.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("car"))))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import HOUR, floor_to
-from gantrywatch.operators.filters import having
-from gantrywatch.operators.ranking import exact_percentiles
+from gantrywatch.operators.filters import having, timed
+from gantrywatch.operators.ranking import exact_medians, exact_percentiles
 from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.operators.trips import TRIP_GAP
 
@@ -54,24 +54,50 @@ def link_travel_times(passages: DataFrame) -> DataFrame:
     return timings.select(*LINK, "moves", share.alias("share"), *percents)
 
 
-def monitor_capture_rates(passages: DataFrame, min_drives: int = 20) -> DataFrame:
+def monitor_capture_rates(passages: DataFrame, road_map: DataFrame | None = None, min_drives: int = 20) -> DataFrame:
     """The share of passing cars that each monitor records, judged by the monitors before and after it.
 
-    A monitor lies on the stretch between two others if at least ``min_drives`` cars, and more than went
-    directly or by any other monitor, were seen at all three in a row. The direct ones were then ``missed``.
+    A monitor lies between two others if some car was ``seen`` at all three in a row, and ``road_map`` has no
+    section that joins the two directly. The cars that seem to go directly were then ``missed``; where several
+    monitors lie between, they share these in proportion. No rate is left out, however low, but one that rests
+    on fewer than ``min_drives`` cars has ``thin_evidence``.
     """
     direct = F.array("from_monitor", F.lit(None), "to_monitor")
     drives = moves_of(passages).select(F.explode(F.array(direct, F.array("came_from", *LINK))).alias("drive"))
     start, via, end = (F.get("drive", index) for index in range(3))
     counts = drives.where((start != "") & (start != end)).groupBy("drive").count()
-    stretches = counts.groupBy(start, end).agg(
-        F.max(F.when(via.isNotNull(), F.struct(F.col("count").alias("seen"), via.alias("monitor_id")))).alias("usual"),
-        F.sum(F.when(via.isNull(), F.col("count")).otherwise(0)).alias("missed"),
+    if road_map is not None:
+        joined = F.sort_array(F.array(start, end)) == F.sort_array(F.array(*LINK))
+        counts = counts.join(road_map.select(*LINK), joined, "left_anti")
+
+    stretch, count = Window.partitionBy(start, end), F.col("count")
+    passed = count * F.sum(count).over(stretch) / F.sum(F.when(via.isNotNull(), count)).over(stretch)
+    monitors = counts.withColumn("passed", passed).where(via.isNotNull()).groupBy(via.alias("monitor_id"))
+    seen, passed = F.sum(count), F.round(F.sum("passed"), 6)
+    return monitors.agg(
+        seen.alias("seen"),
+        (passed - seen).alias("missed"),
+        (seen / passed).alias("capture_rate"),
+        (passed < min_drives).alias("thin_evidence"),
     )
-    seen, missed = F.col("usual.seen"), F.col("missed")
-    judged = stretches.where((seen >= min_drives) & (seen > missed)).groupBy("usual.monitor_id")
-    rate = F.sum(seen) / F.sum(seen + missed)
-    return judged.agg(F.sum(seen).alias("seen"), F.sum(missed).alias("missed"), rate.alias("capture_rate"))
+
+
+def monitor_clock_offsets(passages: DataFrame, min_moves: int = 5) -> DataFrame:
+    """How many seconds each monitor's clock is ahead, and on how many ``neighbours`` that estimate rests.
+
+    A clock that is ahead makes the drives to its monitor look longer and those from it shorter. Half the difference
+    of the two medians is the lead over one neighbour, which needs ``min_moves`` moves each way. The offset is the
+    median lead, and null without a neighbour.
+    """
+    moved = steps(passages).rows().where("is_move")
+    timings = exact_medians(moved, LINK, "seconds").where(F.col("total") >= min_moves).select(*LINK, "median")
+    both = timings.toDF("neighbour", "monitor_id", "inward").join(
+        timings.toDF("monitor_id", "neighbour", "outward"), ["monitor_id", "neighbour"]
+    )
+    offset = F.median((F.col("inward") - F.col("outward")) / 2).alias("offset_seconds")
+    leads = both.groupBy("monitor_id").agg(F.count("*").cast("int").alias("neighbours"), offset)
+    monitors = timed(passages, "car", "monitor_id").select("monitor_id").distinct()
+    return monitors.join(leads, "monitor_id", "left").fillna(0, ["neighbours"])
 
 
 def area_crossings(passages: DataFrame) -> DataFrame:

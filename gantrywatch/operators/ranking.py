@@ -71,15 +71,25 @@ def exact_percentiles(
     Rows are counted by value first, so a group costs only as much as it has distinct values. The
     ``others`` are further aggregates over that histogram, whose counts are in ``frequency``.
     """
+    picks = (
+        F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    )
+    return _histogram(rows, keys, value).groupBy(*keys).agg(*others, *picks)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``total`` of rows and its ``median``, which for an even number is the mean of the middle two."""
+    lower, upper = (F.min(F.when(F.expr(f"2 * _reached {past} _total"), F.col(value))) for past in (">=", ">"))
+    groups = _histogram(rows, keys, value).groupBy(*keys)
+    return groups.agg(F.sum("frequency").alias("total"), ((lower + upper) / 2).alias("median"))
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(value)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = (
+    return (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("frequency"))
         .withColumns({"_reached": F.sum("frequency").over(group), "_total": F.sum("frequency").over(whole)})
     )
-    picks = (
-        F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    )
-    return histogram.groupBy(*keys).agg(*others, *picks)

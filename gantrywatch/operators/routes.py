@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.measures import two_place_rate
-from gantrywatch.operators.filters import filter_monitors
-from gantrywatch.operators.joins import thinned_to
-from gantrywatch.operators.timeline import Timeline, car_timeline, upcoming
+from gantrywatch.operators.timeline import Timeline, cohort_timeline, upcoming
 
 
 def with_route_depth(timeline: Timeline, route: Sequence[str]) -> Timeline:
@@ -69,9 +67,8 @@ def route_exits(passages: DataFrame, route: Sequence[str]) -> DataFrame:
 
 
 def _starts(passages: DataFrame, route: Sequence[str]) -> DataFrame:
-    entering = filter_monitors(passages, route[:1]).select("car").distinct()
-    timeline = car_timeline(thinned_to(passages, entering))
-    return with_route_depth(timeline, route).rows().where(F.col("monitor_id") == route[0])
+    enters = F.col("monitor_id").isin(list(route[:1]))
+    return with_route_depth(cohort_timeline(passages, enters), route).rows().where(enters)
 
 
 def _reaching(step: int) -> Column:

@@ -40,11 +40,11 @@ def stratified_sample(passages: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed
     these are ranked, so no hour's cars ever meet in one task.
     """
     ticket = F.md5(F.concat_ws("|", F.lit(str(seed)), hour_key("hour_start"), "car"))
-    entrants = materialize(_car_hours(passages).distinct().withColumn("tier", F.substring(ticket, 1, _TIER_DIGITS)))
-    tiers = materialize(entrants.groupBy("hour_start", "tier").agg(F.count("*").alias("size")))
+    tier = F.substring(ticket, 1, _TIER_DIGITS).alias("tier")
+    tiers = materialize(_car_hours(passages).distinct().groupBy("hour_start", tier).agg(F.count("*").alias("size")))
     quotas = _quotas(tiers.groupBy("hour_start").agg(F.sum("size").alias("car_count")), size)
     winning_tiers = broadcast_if_short(tiers_within_quota(tiers, quotas, ["hour_start"]), size)
-    contenders = entrants.join(winning_tiers, ["hour_start", "tier"])
+    contenders = _car_hours(passages).select("*", tier).join(winning_tiers, ["hour_start", "tier"]).distinct()
     return rows_within_quota(contenders, ["hour_start"], [ticket, "car"]).select(
         day_of("hour_start").cast("string").alias("date"),
         hour_key("hour_start").alias("date_hour"),
@@ -61,6 +61,11 @@ def sampled_details(passages: DataFrame, sample: DataFrame) -> DataFrame:
     return project_detail(timed(passages.join(broadcast_if_small(drawn), "car")), "car", "times_drawn", "first_drawn")
 
 
+def passages_of_sample(passages: DataFrame, sample: DataFrame, size: int) -> DataFrame:
+    """The plain rows of ``sampled_details``, for a sample that was drawn with ``size`` and so needs no measuring."""
+    return project_detail(timed(passages.join(broadcast_if_short(sample.select("car"), size), "car", "left_semi")))
+
+
 def _car_hours(passages: DataFrame) -> DataFrame:
     return timed(passages, "car").select(floor_to("second", HOUR).alias("hour_start"), "car")
 

@@ -4,6 +4,8 @@ Many tasks ask about the same days. Passages are therefore summarized once, by d
 are combined per distinct range of days. Tasks join in last, so their number never multiplies passages.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +22,27 @@ RANGE = ["start_date", "end_date"]
 
 _DAY_LENGTH = len("yyyy-MM-dd")
 
+# How many separate ranges of days a scan is filtered by.
+_MOST_RANGES = 32
+
+# Routes are matched together if their lengths lie between the same two powers of this number.
+_ROUTE_CLASS = 8
+
+
+def requested_days(tasks: DataFrame, parameter: str) -> list[tuple[str, str]]:
+    """A few ranges of days that cover those of all tasks with a parameter, to prune the scan of passages by."""
+    ranges = _requests(tasks, parameter).where("start_date <= end_date").groupBy("start_date")
+    ranges = ranges.agg(F.max("end_date").alias("end_date"))
+    merged, starts = [], ranges.orderBy("start_date").take(_MOST_RANGES + 1)
+    if len(starts) > _MOST_RANGES:
+        starts[-1] = starts[-1].start_date, ranges.agg(F.max("end_date")).first()[0]
+    for start, end in starts:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
 
 def task_car_search(passages: DataFrame, tasks: DataFrame) -> DataFrame:
     """For every task that lists plates, all passages of those cars within its days."""
@@ -54,15 +77,30 @@ def all_tasks_route_counts(passages: DataFrame, tasks: DataFrame) -> DataFrame:
     run there is counted once, with its first and last date, and serves every range that covers both.
     Near a row that is filed out of order, dropping other days can make new neighbours. Only these
     stretches are filtered and matched again for each distinct range.
+
+    Routes of very different lengths are matched in separate passes. Those for the long ones, which must look far
+    ahead, take only the cars that pass one of their first monitors.
     """
-    requests = materialize(_requests(tasks, "route"))
-    first, last, longest = requests.agg(F.min("start_date"), F.max("end_date"), F.max(F.array_size("route"))).first()
+    length = F.array_size("route")
+    kind = F.ceil(F.log(float(_ROUTE_CLASS), F.greatest(length, F.lit(2))))
+    requests = materialize(_requests(tasks, "route").withColumn("kind", kind))
+    kinds = requests.groupBy("kind").agg(F.min("start_date"), F.max("end_date"), F.max(length)).collect()
+    counts = []
+    for kind, first, last, longest in kinds or [(1, "", "", 0)]:
+        alike, kept = requests.where(F.col("kind") == kind), filter_date_range(passages, first, last)
+        if kind > 1:
+            entering = kept.join(alike.select(F.get("route", 0).alias("monitor_id")), "monitor_id", "left_semi")
+            kept = materialize(kept.join(broadcast_if_small(entering.select("car").distinct()), "car", "left_semi"))
+        counts.append(_route_counts(kept, alike, longest))
+    return reduce(DataFrame.union, counts)
+
+
+def _route_counts(passages: DataFrame, requests: DataFrame, longest: int) -> DataFrame:
     steps = requests.select("*", F.posexplode("route").alias("n", "monitor_id")).withColumn("step", F.col("n") + 1)
     steps = steps.withColumn("prefix", F.slice("route", 1, F.col("step")))
     asked = broadcast_if_small(steps.select("prefix", *RANGE).distinct())
 
-    reach = max(longest or 0, 2) - 1
-    runs = _wanted_prefixes(_runs(filter_date_range(passages, first, last), requests, reach), asked)
+    runs = _wanted_prefixes(_runs(passages, requests, reach=max(longest, 2) - 1), asked)
     spans = runs.groupBy("only_for", "prefix", "date", F.get("dates", F.col("step") - 1).alias("last_date"))
     serves = F.coalesce(F.col("only_for") == _range_name(), _in_range("date") & _in_range("last_date"))
     counts = (

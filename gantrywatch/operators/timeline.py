@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.filters import having, timed
+from gantrywatch.operators.joins import fits_broadcast
 from gantrywatch.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.gantrywatch.heavyPlateRows"
@@ -38,13 +39,18 @@ def heavy_plates(rows: DataFrame) -> list[str]:
 
     Like a range partitioner, this runs a job that estimates sizes from a thin sample of one column.
     """
-    threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    fraction = min(1.0, _PROBED_ROWS / threshold)
+    fraction, enough = _probe(rows)
     probed = having(rows.select("car").sample(fraction, seed=0), "car").groupBy("car").count()
-    heaviest = probed.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), "car")
+    heaviest = probed.where(F.col("count") >= enough).orderBy(F.desc("count"), "car")
     return [row.car for row in heaviest.take(MOST_HEAVY_PLATES)]
 
 
+def _probe(rows: DataFrame) -> tuple[float, int]:
+    """The share of the rows to sample, and how many sampled rows make a plate heavy."""
+    threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    return min(1.0, _PROBED_ROWS / threshold), min(threshold, _PROBED_ROWS)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``. Each row stands for ``copies`` identical ones."""
@@ -195,6 +201,30 @@ def car_timeline(passages: DataFrame, *extra: str) -> Timeline:
     return Timeline.of(sightings, order, heavy_plates(passages))
 
 
+def cohort_timeline(passages: DataFrame, joins_cohort: Column) -> Timeline:
+    """The ``car_timeline`` of just the cars that have a passage for which ``joins_cohort`` holds.
+
+    One pass finds both these cars and the heavy plates. A small cohort is broadcast and thins out the passages
+    before they are shuffled. A large one meets them in the shuffle by car that the timeline needs anyway.
+    """
+    fraction, enough = _probe(passages)
+    marked = having(passages, "car").select("car", joins_cohort.alias("member"), (F.rand(0) < fraction).alias("probed"))
+    facts = F.count_if("member").alias("visits"), F.count_if("probed").alias("probes")
+    cars = marked.where("member OR probed").groupBy("car").agg(*facts)
+    cars = materialize(cars.where(f"visits > 0 OR probes >= {enough}"))
+    cohort = cars.where("visits > 0").select("car")
+    heaviest = cars.where(F.col("probes") >= enough).orderBy(F.desc("probes"), "car").take(MOST_HEAVY_PLATES)
+
+    def arranged(rows: DataFrame) -> Timeline:
+        sightings = timed(rows, "car", "monitor_id").select("car", "second", "monitor_id")
+        return Timeline.of(sightings, ("second", "monitor_id"), [plate.car for plate in heaviest if plate.visits])
+
+    if fits_broadcast(cohort):
+        return arranged(passages.join(F.broadcast(cohort), "car", "left_semi"))
+    timeline = arranged(passages.where(~F.col("car").isin([plate.car for plate in heaviest if not plate.visits])))
+    return replace(timeline, light=timeline.light.join(cohort, "car", "left_semi"))
+
+
 def _folded_and_sliced(rows: DataFrame) -> DataFrame | None:
     """Count identical rows, and give each plate slices of a length that suits the bulk of its times."""
     folded = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantrywatch.functions.times import parse_time
 from gantrywatch.operators.filters import filter_monitors, timed
-from gantrywatch.operators.joins import broadcast_if_small, summarize_only
-from gantrywatch.operators.timeline import Timeline, car_timeline
+from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.timeline import Timeline, car_timeline, cohort_timeline
 
 # How many passages a piece of a track holds.
 PIECE_SIZE = 500
@@ -16,8 +17,8 @@ PIECE_SIZE = 500
 def assemble(timeline: Timeline, by: Sequence[str] = (), separator: str = ",") -> DataFrame:
     """One row per car and group of ``by``, holding the group's passages in order.
 
-    The columns are ``start`` and ``end`` (seconds), ``origin``, ``destination``, ``passage_count``, the
-    arrays ``monitors`` and ``seconds``, and the text ``track``; Spark skips those that go unused. A heavy
+    The columns are ``start`` and ``end`` (seconds), ``origin``, ``destination``, ``passage_count``, the ``last``
+    passage, the arrays ``monitors`` and ``seconds``, and the text ``track``; Spark skips those that go unused. A heavy
     plate's track is sorted and rendered slice by slice, and the last step only joins finished pieces.
     """
     keys = ("car", *by)
@@ -27,6 +28,7 @@ def assemble(timeline: Timeline, by: Sequence[str] = (), separator: str = ",") -
             F.min("second").alias("start"),
             F.max("second").alias("end"),
             F.sum("copies").alias("passage_count"),
+            F.max(F.struct(*timeline.order)).alias("last"),
             stops.alias("stops"),
         )
         monitors = F.col("stops.monitor_id")
@@ -52,6 +54,7 @@ def assemble(timeline: Timeline, by: Sequence[str] = (), separator: str = ",") -
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("passage_count").alias("passage_count"),
+        F.max("last").alias("last"),
         F.min_by("origin", "slice").alias("origin"),
         F.max_by("destination", "slice").alias("destination"),
         F.flatten(in_order("monitors")).alias("monitors"),
@@ -73,9 +76,7 @@ def timed_tracks(passages: DataFrame) -> DataFrame:
 
 def sampled_tracks(details: DataFrame) -> DataFrame:
     """One comma-joined ``track`` per car, with the ``date`` under which its last passage was filed."""
-    timeline = car_timeline(details, "date")
-    last_dates = timeline.rows().groupBy("car").agg(F.max(F.struct(*timeline.order))["date"].alias("date"))
-    return assemble(timeline).join(last_dates, "car").select("date", "car", "track")
+    return assemble(car_timeline(details, "date")).select("last.date", "car", "track")
 
 
 def cars_at_monitor(passages: DataFrame, monitor_id: str) -> DataFrame:
@@ -91,7 +92,8 @@ def cohort_passages(passages: DataFrame, monitor_id: str) -> DataFrame:
 
 def cohort_tracks(passages: DataFrame, monitor_id: str, separator: str = "->") -> DataFrame:
     """The whole tracks of the cars that passed one monitor."""
-    return summarize_only(passages, cars_at_monitor(passages, monitor_id), lambda rows: car_tracks(rows, separator))
+    timeline = cohort_timeline(passages, (F.col("monitor_id") == monitor_id) & parse_time("action_time").isNotNull())
+    return assemble(timeline, separator=separator).select("car", "passage_count", "track")
 
 
 def passage_gaps(passages: DataFrame) -> DataFrame:

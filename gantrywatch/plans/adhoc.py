@@ -64,6 +64,7 @@ def register_views(warehouse: Warehouse, names: Iterable[str] = tuple(VIEWS)) ->
 def run_sql(warehouse: Warehouse, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL over the views that it mentions. ``:name`` markers are bound to ``parameters``, never pasted in."""
     register_functions(warehouse.spark)
+    warehouse.enter_in_catalog()
     register_views(warehouse, VIEWS.keys() & re.findall(r"\w+", query.lower()))
     return warehouse.spark.sql(query, dict(parameters or {}))
 

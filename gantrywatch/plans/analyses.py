@@ -60,7 +60,7 @@ def car_sample(warehouse: Warehouse, task: Task) -> Results:
     """``extractNum`` cars drawn by hour, with their passages, tracks and visits. The task id seeds the draw."""
     passages = filters.having(warehouse.passages(task.days()), "monitor_id")
     sample = materialize(sampling.stratified_sample(passages, task.extract_num, seed=task.task_id))
-    details = materialize(filters.project_detail(sampling.sampled_details(passages, sample)))
+    details = materialize(sampling.passages_of_sample(passages, sample, task.extract_num))
     return {
         "random_extract_car": sample,
         "random_extract_car_detail_info": details,

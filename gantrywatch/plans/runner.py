@@ -3,13 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gantrywatch.parallel import run_together
 from gantrywatch.plans.analyses import ANALYSES, Results
-from gantrywatch.plans.maintenance import upsert_presence_index
 from gantrywatch.plans.tasks import TaskError, load_task
-from gantrywatch.schemas import PRESENCE_INDEX
 from gantrywatch.sources.results import ResultStore
 from gantrywatch.sources.warehouse import Warehouse
 
@@ -34,8 +31,4 @@ def store_results(store: ResultStore, task_id: int, results: Results) -> Results
 
 
 def _store(store: ResultStore, task_id: int, name: str, rows: DataFrame) -> DataFrame:
-    if name == PRESENCE_INDEX:
-        table = upsert_presence_index(store.path(name), rows.withColumn("task_id", F.lit(task_id).cast("long")))
-    else:
-        table = store.write(name, task_id, rows).read()
-    return table.where(F.col("task_id") == task_id).select("task_id", *rows.columns)
+    return store.write(name, task_id, rows).read([task_id]).select("task_id", *rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch import schemas
 from gantrywatch.plans import adhoc, loading
-from gantrywatch.queries import sql
+from gantrywatch.queries import REPORT_DAYS, sql
 from gantrywatch.scratch import new_folder
 from gantrywatch.sources.text import read_lines
 from gantrywatch.sources.warehouse import Warehouse
@@ -61,3 +61,30 @@ FROM (
     FROM passages JOIN area_names USING (area_id) WHERE road_id <> '' AND monitor_id <> '' GROUP BY ALL)
 GROUP BY area_road
 """
+
+# Count lists are built from the day's counts, and merged by taking them apart again.
+CAMERA_TRAFFIC = """
+WITH counted AS (
+    SELECT monitor_id, date, camera_id, count(*) AS n
+    FROM IDENTIFIER(:passages) SEMI JOIN IDENTIFIER(:registry) USING (monitor_id, camera_id)
+    WHERE date BETWEEN :first_day AND :last_day AND (filed_day BETWEEN :first_day AND :last_day OR filed_day = 'other')
+        AND monitor_id <> '' AND camera_id <> '' AND NOT camera_id RLIKE '[|=]'
+    GROUP BY ALL),
+daily AS (
+    SELECT monitor_id, date, car_count, count_list(entries) AS camera_counts
+    FROM (SELECT monitor_id, date, sum(n) AS car_count, collect_list(struct(camera_id, n)) AS entries
+        FROM counted GROUP BY ALL)),
+added AS (SELECT monitor_id, id, sum(n) AS n FROM daily, LATERAL count_entries(camera_counts) GROUP BY ALL),
+merged AS (SELECT monitor_id, sum(n) AS car_count, collect_list(struct(id, n)) AS entries FROM added GROUP BY ALL)
+SELECT * FROM daily UNION ALL SELECT monitor_id, NULL, car_count, count_list(entries) FROM merged
+"""
+
+
+def camera_traffic_report(warehouse: Warehouse, days: tuple[str, str] = REPORT_DAYS) -> DataFrame:
+    """Each monitor's passages per registered camera, by ``date`` and, with a null date, over all ``days``.
+
+    The report is SQL over the catalog names of a loaded warehouse, and runs in any later session.
+    """
+    passages, registry = (f"{warehouse.catalog_database}.{name}" for name in (schemas.PASSAGES, schemas.REGISTRY))
+    parameters = {"passages": passages, "registry": registry, "first_day": days[0], "last_day": days[1]}
+    return adhoc.run_sql(warehouse, CAMERA_TRAFFIC, parameters)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch.operators import health, moves
 from gantrywatch.queries import REPORT_DAYS, sql
+from gantrywatch.schemas import ROAD_MAP
 from gantrywatch.sources.warehouse import Warehouse
 
 
@@ -114,7 +115,8 @@ FROM silent LEFT JOIN traffic USING (monitor_id, filed) GROUP BY monitor_id, cam
 
 def monitor_capture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the cars that must have passed each monitor it recorded."""
-    return moves.monitor_capture_rates(Warehouse(spark, folder).passages())
+    warehouse = Warehouse(spark, folder)
+    return moves.monitor_capture_rates(warehouse.passages(), warehouse.table(ROAD_MAP))
 
 
 MONITOR_CAPTURE_RATES_SQL = f"""{sql.WITH},
@@ -122,12 +124,29 @@ drives AS (
     SELECT lag(from_monitor) OVER w AS a, from_monitor AS monitor_id, to_monitor AS b
     FROM moves WINDOW w AS (PARTITION BY car ORDER BY t)
     QUALIFY lag(to_monitor) OVER w = from_monitor AND t - lag(t + gap) OVER w <= 1800 AND a <> b),
-usual AS (
-    SELECT a, monitor_id, b, count(*) AS through FROM drives GROUP BY a, monitor_id, b
-    QUALIFY row_number() OVER (PARTITION BY a, b ORDER BY through DESC, monitor_id DESC) = 1),
 stretches AS (
-    SELECT monitor_id, through, (SELECT count(*) FROM moves WHERE from_monitor = a AND to_monitor = b) AS direct
-    FROM usual WHERE through >= 20)
-SELECT monitor_id, sum(through)::BIGINT AS seen, sum(direct)::BIGINT AS missed, seen / (seen + missed) AS capture_rate
-FROM stretches WHERE through > direct GROUP BY monitor_id
+    SELECT monitor_id, count(*) AS through, sum(count(*)) OVER (PARTITION BY a, b) AS any_way,
+        (SELECT count(*) FROM moves WHERE from_monitor = a AND to_monitor = b) AS direct
+    FROM drives ANTI JOIN road_section ON list_sort([a, b]) = list_sort([from_monitor, to_monitor])
+    GROUP BY a, monitor_id, b)
+SELECT monitor_id, seen, passed - seen AS missed, seen / passed AS capture_rate, passed < 20 AS thin_evidence
+FROM (
+    SELECT monitor_id, sum(through)::BIGINT AS seen, round(sum(through * (any_way + direct) / any_way), 6) AS passed
+    FROM stretches GROUP BY monitor_id)
+"""
+
+
+def monitor_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each monitor's clock is off, judged by the travel times to and from its neighbours."""
+    return moves.monitor_clock_offsets(Warehouse(spark, folder).passages())
+
+
+MONITOR_CLOCK_OFFSETS_SQL = f"""{sql.WITH},
+timings AS (SELECT from_monitor, to_monitor, median(gap) AS usual FROM moves GROUP BY ALL HAVING count(*) >= 5),
+leads AS (
+    SELECT inward.to_monitor AS monitor_id, (inward.usual - outward.usual) / 2 AS ahead
+    FROM timings inward JOIN timings outward
+        ON inward.to_monitor = outward.from_monitor AND inward.from_monitor = outward.to_monitor)
+SELECT monitor_id, count(ahead)::INT AS neighbours, median(ahead) AS offset_seconds
+FROM (SELECT DISTINCT monitor_id FROM sightings) LEFT JOIN leads USING (monitor_id) GROUP BY monitor_id
 """

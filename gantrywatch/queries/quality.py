@@ -93,18 +93,28 @@ FROM (
 
 
 def misread_plates(spark: SparkSession, folder: str) -> DataFrame:
-    """The rarely seen plates that are one character off a known car which was on the road at the time."""
+    """The rarely seen plates that are one character off a known car and fit into its track."""
     return misreads.misread_plates(Warehouse(spark, folder).passages())
 
 
 MISREAD_PLATES_SQL = f"""{sql.WITH},
-plates AS (SELECT car, count(*) AS n, list(t) AS times FROM passages WHERE car <> '' AND t IS NOT NULL GROUP BY car),
+roads AS (SELECT list(DISTINCT [from_monitor, to_monitor]) AS driven FROM moves),
+plates AS (
+    SELECT car, list(DISTINCT {{t: t, place: monitor_id}}) AS stops, len(stops) AS n FROM sightings GROUP BY car),
 variants AS (
     SELECT *, left(car, i) AS head, substr(car, i + 2) AS tail
-    FROM (SELECT *, unnest(range(length(car))) AS i FROM plates))
-SELECT rare.car, rare.n AS sightings, known.car AS likely_car, known.n AS likely_sightings
-FROM variants rare JOIN variants known USING (head, tail)
-WHERE rare.n <= 2 AND known.n >= 5
-    AND list_min([least(abs(t - rare.times[1]), abs(t - rare.times[-1])) FOR t IN known.times]) <= 1800
-QUALIFY row_number() OVER (PARTITION BY rare.car ORDER BY known.n DESC, known.car) = 1
+    FROM (SELECT *, unnest(range(length(car))) AS i FROM plates)),
+placed AS (
+    SELECT *, list_max([own FOR own IN track IF own <= stop]) AS earlier,
+        list_min([own FOR own IN track IF own > stop]) AS later
+    FROM (
+        SELECT rare.car, rare.n AS sightings, known.car AS likely_car, known.n AS likely_sightings,
+            unnest(rare.stops) AS stop, known.stops AS track
+        FROM variants rare JOIN variants known USING (head, tail) WHERE rare.n <= 2 AND known.n >= 5))
+SELECT car, sightings, likely_car, likely_sightings FROM placed, roads
+WHERE (stop.t - earlier.t <= 1800 AND (earlier.place = stop.place OR list_contains(driven, [earlier.place, stop.place]))
+        OR later.t - stop.t <= 1800 AND (later.place = stop.place OR list_contains(driven, [stop.place, later.place])))
+    AND (stop.t - earlier.t < 5 AND earlier.place <> stop.place) IS NOT TRUE
+    AND (later.t - stop.t < 5 AND later.place <> stop.place) IS NOT TRUE
+QUALIFY row_number() OVER (PARTITION BY car ORDER BY likely_sightings DESC, likely_car) = 1
 """

@@ -25,7 +25,7 @@ FROM (
 def task_car_search(spark: SparkSession, folder: str) -> DataFrame:
     """For every task that lists plates, the passages of those cars within its days."""
     warehouse = Warehouse(spark, folder)
-    return task_batches.task_car_search(warehouse.passages(), warehouse.tasks())
+    return task_batches.task_car_search(_requested(warehouse, "cars"), warehouse.tasks())
 
 
 TASK_CAR_SEARCH_SQL = f"""{sql.WITH}
@@ -39,7 +39,8 @@ WHERE date BETWEEN start_date AND end_date
 def all_tasks_top_monitors(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to all busiest-monitor requests."""
     warehouse = Warehouse(spark, folder)
-    return task_batches.all_tasks_top_monitors(warehouse.passages(), warehouse.registry(), warehouse.tasks())
+    passages = _requested(warehouse, "top_num")
+    return task_batches.all_tasks_top_monitors(passages, warehouse.registry(), warehouse.tasks())
 
 
 ALL_TASKS_TOP_MONITORS_SQL = f"""{sql.WITH},
@@ -56,7 +57,7 @@ FROM totals QUALIFY place <= top_num
 def all_tasks_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to all route requests."""
     warehouse = Warehouse(spark, folder)
-    return task_batches.all_tasks_route_counts(warehouse.passages(), warehouse.tasks())
+    return task_batches.all_tasks_route_counts(_requested(warehouse, "route"), warehouse.tasks())
 
 
 ALL_TASKS_ROUTE_COUNTS_SQL = f"""{sql.WITH},
@@ -75,3 +76,7 @@ runs(task_id, step, car, n) AS (
     SEMI JOIN asked USING (task_id, step, start_date, end_date, monitor_id))
 SELECT task_id, step, monitor_id, count(n) AS match_count FROM asked LEFT JOIN runs USING (task_id, step) GROUP BY ALL
 """
+
+
+def _requested(warehouse: Warehouse, parameter: str) -> DataFrame:
+    return warehouse.passages_within(task_batches.requested_days(warehouse.tasks(), parameter))

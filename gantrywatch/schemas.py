@@ -15,6 +15,7 @@ WATCHLIST_EDITS = "control_car_edit"
 PRESENCE_INDEX = "monitor_range_time_car"
 STATUS_REPORTS = "monitor_report"
 CAR_LABELS = "car_label"
+ROAD_MAP = "road_section"
 
 # The fields of a passage line and of a registry line, in file order.
 PASSAGE_FIELDS = ("date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id")
@@ -38,4 +39,5 @@ SCHEMAS = {
     PRESENCE_INDEX: "task_id bigint, monitor_id string, range_time string, cars string",
     STATUS_REPORTS: "report_id bigint, monitor_id string, reported_at timestamp, infos string, camera_tally string",
     CAR_LABELS: "car string, car_usage string",
+    ROAD_MAP: "section_id bigint, from_monitor string, to_monitor string, distance_m int, speed_limit int",
 }

@@ -37,9 +37,10 @@ class Database:
             raise ValueError(f"No database is configured: set {SETTINGS_PREFIX}url.")
         return cls(spark, options)
 
-    def read(self, table: str) -> DataFrame:
-        """A table of the database."""
-        return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
+    def read(self, table: str, of_task: int | None = None) -> DataFrame:
+        """A table of the database, or one task's rows of it."""
+        rows = self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
+        return rows if of_task is None else rows.where(rows.task_id == of_task)
 
     def append(self, rows: DataFrame, table: str, replacing_task: int | None = None) -> None:
         """Add all ``rows`` exactly once, or raise and add none. A missing table is created.

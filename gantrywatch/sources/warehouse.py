@@ -1,17 +1,20 @@
 """The input tables, wherever they are kept."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantrywatch import schemas
 from gantrywatch.functions.times import OTHER_DAYS, day_partition
-from gantrywatch.operators.filters import filter_date_range
 from gantrywatch.sources.database import Database
 from gantrywatch.sources.partitioned import PartitionedTable
 
 FILED_DAY = "filed_day"
+DEFAULT_CATALOG_DATABASE = "traffic"
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,8 @@ class Warehouse:
     """A folder that holds each table as ``NAME.parquet``, a file or a folder of files.
 
     With ``catalog_database`` the passages and the registry are read by name from that database of
-    Spark's catalog instead. With ``database`` the tasks and area names come from a relational database.
+    Spark's catalog instead; a session whose catalog lacks them enters them from the folder first. With
+    ``database`` the tasks and area names come from a relational database.
     """
 
     spark: SparkSession
@@ -31,11 +35,18 @@ class Warehouse:
         """Where the folder keeps a table."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def enter_in_catalog(self) -> None:
+        """Make the names in ``catalog_database`` known if they are not, as in a session without a metastore."""
+        names = (f"{self.catalog_database}.{table}" for table in (schemas.PASSAGES, schemas.REGISTRY))
+        if self.catalog_database and not all(map(self.spark.catalog.tableExists, names)):
+            register_tables(self)
+
     def table(self, name: str) -> DataFrame:
         """One of the tables of ``gantrywatch.schemas``."""
         if self.database and name in (schemas.TASKS, schemas.AREAS):
             return self.database.read(name)
         if self.catalog_database and name in (schemas.PASSAGES, schemas.REGISTRY):
+            self.enter_in_catalog()
             return self.spark.table(f"{self.catalog_database}.{name}")
         return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self.path(name))
 
@@ -44,14 +55,20 @@ class Warehouse:
 
         ``late`` adds passages that have arrived but are not stored yet.
         """
+        return self.passages_within([days] if days else None, late)
+
+    def passages_within(self, ranges: Sequence[tuple[str, str]] | None, late: DataFrame | None = None) -> DataFrame:
+        """``passages`` for several ranges of days."""
+
+        def within(date: Column) -> Column:
+            return reduce(or_, (date.between(*days) for days in ranges or ()), F.lit(ranges is None))
+
         rows = self.table(schemas.PASSAGES)
-        if days and FILED_DAY in rows.columns:
+        if FILED_DAY in rows.columns:
             partition = F.col(FILED_DAY).cast("string")
-            rows = rows.where(partition.between(*days) | (partition == OTHER_DAYS))
+            rows = rows.where(within(partition) | (partition == OTHER_DAYS))
         rows = rows.select(*schemas.PASSAGE_FIELDS)
-        if late is not None:
-            rows = rows.unionByName(late)
-        return filter_date_range(rows, *days) if days else rows
+        return (rows if late is None else rows.unionByName(late)).where(within(F.col("date")))
 
     def registry(self) -> DataFrame:
         """The cameras that each monitor should have."""
@@ -71,6 +88,31 @@ class Warehouse:
         return PartitionedTable(self.spark, self.path(schemas.PASSAGES), schema, FILED_DAY)
 
 
+def register_tables(warehouse: Warehouse) -> None:
+    """Enter the warehouse's passages and registry in the catalog as external tables, or bring them up to date.
+
+    A managed table of the same name is never replaced, because dropping it would delete its data.
+    """
+    spark = warehouse.spark
+    database = warehouse.catalog_database or DEFAULT_CATALOG_DATABASE
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": warehouse.folder}
+    )
+    layouts = {
+        schemas.PASSAGES: f"({warehouse.passage_table().schema}) USING parquet PARTITIONED BY ({FILED_DAY})",
+        schemas.REGISTRY: f"({schemas.SCHEMAS[schemas.REGISTRY]}) USING parquet",
+    }
+    for table, layout in layouts.items():
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; choose another catalog database.")
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) {layout} LOCATION :path", {"name": name, "path": warehouse.path(table)}
+        )
+    spark.catalog.recoverPartitions(f"{database}.{schemas.PASSAGES}")
+
+
 def as_stored(passages: DataFrame, origin: str = "stored") -> DataFrame:
     """Passages with their partition and their ``origin``: 'stored' from a full load, 'upload' from a late file."""
     return passages.select(

@@ -110,11 +110,20 @@ def awkward_city(seed: int = 1) -> dict[str, list[tuple]]:
             (7, "0002", "2024-01-01 00:00~2024-01-01 00:05", "b|a|b"),
             (7, "", "no range", None),
         ],
+        schemas.ROAD_MAP: _road_map(),
         schemas.STATUS_REPORTS: _reports(chance),
         schemas.CAR_LABELS: [(car, chance.choice(["private", "taxi", None])) for car in [*CARS, "never seen"]],
     }
 
 
+def _road_map() -> list[tuple]:
+    """Sections between most neighbouring monitors, some entered twice or without a usable length or limit."""
+    chance = random.Random(0)
+    ends = [*zip(MONITORS, MONITORS[1:]), *zip(MONITORS[3:], MONITORS[2:]), (None, "0001"), ("0002", "0002")] * 2
+    measures = ((chance.choice([600, 2000, 2000, 0, None]), chance.choice([40, 72, 0, None])) for _ in ends)
+    return [(number, *pair, *measure) for number, (pair, measure) in enumerate(zip(ends, measures))]
+
+
 def _sighting(chance: random.Random, car: str, monitor: str, at: int) -> tuple:
     number = int(monitor)
     speed = chance.randrange(35) if number == 4 else chance.choice([0, 59, 60, 89, 90, 119, 120, 150])
@@ -202,7 +211,7 @@ def _uploads(chance: random.Random, stored: list[tuple]) -> list[tuple]:
 
 
 def _feed(chance: random.Random) -> list[tuple]:
-    """Three hours of messages in order of arrival; some are just timely, some just not, some sent twice."""
+    """Three hours of messages in no order; some are just timely, some just not, some sent twice."""
     timed = []
     for car in [*CARS, *[HEAVY_PLATE] * 18]:
         at = chance.randrange(10) * 600
@@ -216,7 +225,7 @@ def _feed(chance: random.Random) -> list[tuple]:
             [0, 0.5, 60, 120, -120, 120.5, -120.5, 4000], [9, 9, 9, 4, 4, 1, 1, 1], k=chance.choice([1, 1, 1, 2])
         )
         messages += [(at + delay, text) for delay in delays]
-    messages.sort(key=lambda message: message[0])
+    chance.shuffle(messages)
     ids = chance.sample(range(10**10, 10**10 + len(messages)), len(messages))
     return [(message_id, after(at), text) for message_id, (at, text) in zip(ids, messages, strict=True)]
 

@@ -38,14 +38,20 @@ def strained_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def city(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("city"), **awkward_city())
+
+
+def _sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

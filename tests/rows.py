@@ -1,6 +1,7 @@
 """Building small tables for tests. All plates, names and faults in them are made up."""
 
 import datetime
+import json
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -48,6 +49,14 @@ def drive(car: str, monitors: Iterable[str], start: int = 0, pace: int = 60) ->
     return [passage(car, monitor, start + step * pace) for step, monitor in enumerate(monitors)]
 
 
+def task(task_id: int, task_type: str, **parameters: str) -> tuple:
+    """A row of the task table, by default about the day of ``MORNING``."""
+    given = {"startDate": "2024-03-11", "endDate": "2024-03-11", **parameters}
+    return (
+        task_id, None, None, None, None, task_type, None, json.dumps({key: [value] for key, value in given.items()})
+    )
+
+
 def line(row: tuple) -> str:
     """A row as a line of a text file."""
     return "\t".join(value or "" for value in row)

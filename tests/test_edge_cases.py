@@ -95,11 +95,11 @@ def test_merging_buckets_again_changes_nothing(spark):
 
 
 def test_count_lists_add_up(spark):
-    lists = ["001=15|002=15|003=10", "001=25|002=15|003=20", "004=5|005", None]
+    lists = ["east=7|west=2", "west=11|north=4|east=1", "ramp=3|south", None]
     merged = packed.merge_count_lists(
         frame(spark, "road string, counts string", [("1", text) for text in lists]), ["road"], "counts"
     )
-    assert listed(merged) == [("1", "001=40|002=30|003=30|004=5|005=1", 106)]
+    assert listed(merged) == [("1", "east=8|north=4|ramp=3|south=1|west=13", 29)]
 
 
 def test_long_top_lists_are_numbered_across_partitions(spark):

@@ -1,6 +1,5 @@
 """Running tasks, ad hoc SQL and the command line."""
 
-import json
 import logging
 
 import pytest
@@ -14,14 +13,7 @@ from gantrywatch.queries import jobs
 from gantrywatch.sources.results import ResultStore
 from gantrywatch.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
-from tests.rows import after, drive, line, listed, passage, write_warehouse
-
-
-def task(task_id: int, task_type: str, **parameters: str) -> tuple:
-    given = {"startDate": "2024-03-11", "endDate": "2024-03-11", **parameters}
-    return (
-        task_id, None, None, None, None, task_type, None, json.dumps({key: [value] for key, value in given.items()})
-    )
+from tests.rows import after, drive, line, listed, passage, task, write_warehouse
 
 
 @pytest.fixture(scope="module")

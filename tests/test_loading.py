@@ -8,11 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from gantrywatch import schemas
-from gantrywatch.plans import loading, maintenance
+from gantrywatch.plans import adhoc, loading, maintenance
+from gantrywatch.plans.runner import run_task
+from gantrywatch.plans.tasks import load_task
+from gantrywatch.queries.exchange import camera_traffic_report
 from gantrywatch.sources.database import SETTINGS_PREFIX, Database
+from gantrywatch.sources.partitioned import PartitionedTable
 from gantrywatch.sources.results import ResultStore
-from gantrywatch.sources.warehouse import Warehouse, as_stored
-from tests.rows import drive, frame, in_order, line, listed, passage, passages, write_warehouse
+from gantrywatch.sources.warehouse import Warehouse, as_stored, register_tables
+from tests.rows import after, drive, frame, in_order, line, listed, passage, passages, task, write_warehouse
 
 
 def write_files(folder: Path, **files: list[str]) -> str:
@@ -48,11 +52,50 @@ def test_loading_replaces_the_tables_and_an_export_gives_the_lines_back(spark, t
     assert listed(spark.read.text(exported[schemas.PASSAGES])) == in_order((line(row),) for row in rows)
 
 
+def test_tables_are_found_by_name_after_the_catalog_has_forgotten_them(spark, tmp_path):
+    rows = [passage(camera_id="1"), passage(camera_id="10"), passage(camera_id="x"), passage(camera_id="1", at=86_400)]
+    registry = write_files(tmp_path / "registry", cameras=["0001\t1", "0001\t10"])
+    files = write_files(tmp_path / "in", day=[*map(line, rows)]), registry
+    loading.load_warehouse(Warehouse(spark, str(tmp_path / "tables"), "later"), *files, str(tmp_path / "aside"))
+    for table in (schemas.PASSAGES, schemas.REGISTRY):
+        spark.sql(f"DROP TABLE later.{table}")
+
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "tables"), "later")
+    assert listed(adhoc.run_sql(warehouse, "SELECT count(*) FROM later.monitor_camera_info")) == [(2,)]
+    assert listed(camera_traffic_report(warehouse)) == [
+        ("0001", None, 3, "1=2|10=1"),
+        ("0001", "2024-03-11", 2, "1=1|10=1"),
+        ("0001", "2024-03-12", 1, "1=1"),
+    ]
+
+
+def test_expired_passages_are_counted_once_whatever_stops_or_runs_again(spark, tmp_path, monkeypatch):
+    kept = [passage("watched"), passage(at=86_400), passage(date="2024-3-1")]
+    warehouse, first_kept = holding(spark, tmp_path, [passage(), passage(None), *kept]), datetime.date(2024, 3, 12)
+    frame(spark, schemas.WATCHLIST, [("watched",)] * 2).write.parquet(warehouse.path(schemas.WATCHLIST))
+    rewrite = PartitionedTable.rewrite
+
+    def stop_before_erasing(table, *arguments):
+        if table.path == warehouse.path(schemas.PASSAGES):
+            raise InterruptedError
+        rewrite(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "rewrite", stop_before_erasing)
+        maintenance.expire_passages(warehouse, first_kept)
+    for _ in range(2):
+        assert listed(maintenance.expire_passages(warehouse, first_kept)) == [("2024-03-11", "0001", 2)]
+        assert listed(warehouse.passages()) == in_order(kept)
+
+    frame(spark, schemas.WATCHLIST, []).write.parquet(warehouse.path(schemas.WATCHLIST), mode="overwrite")
+    assert listed(maintenance.expire_passages(warehouse, first_kept)) == [("2024-03-11", "0001", 3)]
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable(f"taken.{schemas.PASSAGES}")
     with pytest.raises(ValueError, match="not an external table"):
-        loading.register_tables(Warehouse(spark, str(tmp_path), catalog_database="taken"))
+        register_tables(Warehouse(spark, str(tmp_path), catalog_database="taken"))
     assert spark.table(f"taken.{schemas.PASSAGES}").count() == 3
 
 
@@ -140,3 +183,30 @@ def test_neither_a_retried_insert_nor_a_rerun_repeats_rows_in_the_database(datab
     for task_id, numbers in [(1, 2), (2, 3), (2, 1)]:
         store.write("numbers", task_id, database.spark.range(numbers))
     assert listed(database.read("numbers")) == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_a_rerun_of_a_sample_replaces_its_visits_in_the_folder_and_the_database(database, tmp_path):
+    spark, requests = database.spark, {schemas.TASKS: [task(1, "car_sample")]}
+    store = ResultStore(spark, str(tmp_path / "results"), database)
+    others = frame(spark, schemas.PRESENCE_INDEX, [(2, "9", "", "other")])
+    store.write(schemas.PRESENCE_INDEX, 2, others.drop("task_id"))
+    for car in ("first", "second"):
+        folder = write_warehouse(tmp_path / car, **{schemas.PASSAGES: [passage(car)]}, **requests)
+        run_task(Warehouse(spark, folder), store, 1)
+    for index in (spark.read.parquet(store.path(schemas.PRESENCE_INDEX)), database.read(schemas.PRESENCE_INDEX)):
+        assert listed(index, "task_id", "cars") == [(1, f"second={after(0)}"), (2, "other")]
+
+
+def test_the_index_in_the_database_is_extended_once(database):
+    spark, bucket, long_list = database.spark, "2024-03-11 08:00~2024-03-11 08:05", "x" * 100_000
+    stored = [(1, "0001", bucket, f"{long_list}||b"), (1, "0001", bucket, "b"), (2, "0001", bucket, None)]
+    database.append(frame(spark, schemas.PRESENCE_INDEX, stored), schemas.PRESENCE_INDEX)
+    request = load_task(frame(spark, schemas.TASKS, [task(1, "car_sample")]), 1)
+    uploaded = passages(spark, [passage("京A"), passage("a", "0002"), passage("late", at=86_400)])
+    for _ in range(2):
+        maintenance.extend_database_index(database, uploaded, request)
+    assert listed(maintenance.read_database_index(database)) == [
+        (1, "0001", bucket, f"b|{long_list}|京A={after(0)}"),
+        (1, "0002", bucket, f"a={after(0)}"),
+        (2, "0001", bucket, ""),
+    ]

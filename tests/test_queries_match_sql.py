@@ -4,6 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gantrywatch.cli import ready_made_queries
 from tests.comparison import assert_matches_sql
@@ -16,13 +17,38 @@ STATEMENTS = {
 }
 
 
-def compare(spark, folder: str, name: str):
+def assert_scalable(rows) -> None:
+    """A plan must pair rows by key and stay out of Python."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+
+
+def compare(spark, folder: str, name: str) -> int:
     result = QUERIES[name](spark, folder)
-    return result, assert_matches_sql(result, STATEMENTS[name], folder)
+    assert_scalable(result)
+    return assert_matches_sql(result, STATEMENTS[name], folder)
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_data, strained_spark, city):
+def stored_plans_checked(spark):
+    """Also hold every plan that ends in a checkpoint or a written table to ``assert_scalable``."""
+
+    def checking(store, rows_of):
+        def checked(self, *arguments, **options):
+            assert_scalable(rows_of(self))
+            return store(self, *arguments, **options)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, strained_spark, city, stored_plans_checked):
     """The selected tests' comparisons, several at a time: small queries mostly wait for Spark's scheduler."""
     inputs = {test_on_the_sample_data: (spark, small_data), test_on_awkward_data: (strained_spark, city)}
     pool = ThreadPoolExecutor(4)
@@ -40,11 +66,6 @@ def test_on_the_sample_data(comparisons, request, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data(comparisons, request, name, capsys):
-    """With the plans that large data gets, which must pair rows by key and stay out of Python."""
-    result, rows = comparisons[request.node].result()
-    assert rows > 0
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+def test_on_awkward_data(comparisons, request, name):
+    """With the plans that large data gets."""
+    assert comparisons[request.node].result() > 0

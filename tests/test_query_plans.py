@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import datetime
 import re
 
 import pytest
 
-from gantrywatch.operators import health, joins, speed
-from gantrywatch.queries import flow, jobs, quality, tracks
+from gantrywatch import schemas
+from gantrywatch.operators import filters, health, joins, speed
+from gantrywatch.queries import flow, jobs, quality, tasks, tracks
 from gantrywatch.sources.warehouse import Warehouse, as_stored
-from tests.rows import drive, listed, passage, passages
+from tests.rows import drive, frame, listed, passage, passages, task
 
 
 @pytest.fixture
@@ -32,6 +34,28 @@ def test_a_range_of_days_prunes_partitions_but_keeps_odd_dates_within_it(spark,
     assert listed(kept, "monitor_id") == [("2",), ("3",), ("5",)]
 
 
+def test_a_batch_of_tasks_reads_only_the_days_that_some_task_covers(spark, tmp_path, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.passage_table().overwrite(as_stored(passages(spark, drive("A", "1234", pace=86_400))))
+    requests = [task(1, "any", cars="A"), task(2, "any", cars="A", startDate="2024-03-13", endDate="2024-03-13")]
+    frame(spark, schemas.TASKS, [*requests, task(3, "any", endDate="2024-03-14")]).write.parquet(
+        warehouse.path(schemas.TASKS)
+    )
+    found = tasks.task_car_search(spark, warehouse.folder)
+    pruning = re.search(r"PartitionFilters: .*", plan_of(found))[0]
+    assert re.findall(r"2024-03-\d+", pruning) == ["2024-03-11", "2024-03-11", "2024-03-13", "2024-03-13"]
+    assert listed(found, "task_id", "monitor_id") == [(1, "1"), (2, "3")]
+
+
+def test_a_range_of_times_reaches_the_scan_and_keeps_rolled_over_hours(spark, tmp_path, plan_of):
+    times = ["2024-03-07 96:00:00", "2024-03-07 95:59:59", "2024-03-11 23:59:59", "2024-03-11 24:00:00"]
+    passages(spark, [passage(action_time=time) for time in times]).write.parquet(str(tmp_path / "rows"))
+    day = datetime.date(2024, 3, 11)
+    kept = filters.timed_within(spark.read.parquet(str(tmp_path / "rows")), day, day)
+    assert "GreaterThanOrEqual(action_time,2024-03-07), LessThan(action_time,2024-03-12)" in plan_of(kept)
+    assert listed(kept, "action_time") == [(times[0],), (times[2],)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data, plan_of):
     plan = plan_of(jobs.area_top_roads_job(spark, small_data))
     assert "GreaterThanOrEqual(date,2024-03-10)" in plan
