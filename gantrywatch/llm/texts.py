@@ -30,10 +30,11 @@ class TextBlock(NamedTuple):
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a task's input into blocks of whole texts, so that its memory does not depend on Spark's batch size."""
+    """Cut a task's input into even blocks of whole texts, so that its memory does not depend on the batch size."""
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
-        for part in portions(np.diff(bounds), block_bytes):
+        blocks = max(1, round(len(data) / block_bytes))
+        for part in portions(np.diff(bounds), len(data) // blocks + 1):
             own = bounds[part.start : part.stop + 1]
             yield TextBlock(batch[part], data[own[0] : own[-1]], own - own[0])
 

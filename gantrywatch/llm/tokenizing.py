@@ -60,16 +60,16 @@ class Encoder:
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
 
         # No cut may fall in a special token, or before one, where it would change how white space is encoded.
-        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        marks = set(string.punctuation) - set(special)
-        avoided = _MAYBE_SPACE + "".join(set(string.punctuation) - marks).encode()
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*special)
+        avoided = _MAYBE_SPACE + bytes(token.encode()[0] for token in special)
         self._opens_word = bytes(code not in avoided for code in range(256))
         self._is_mark = bytes(chr(code) in marks for code in range(256))
         self._spelling = self._model_spelling()
         self._is_plain = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+").fullmatch
         self._memo = WordMemo(lambda parts: _encoded(parts, self._part_ids))
 
-        probe = next(text_blocks([pa.record_batch({"text": [_PROBE, f"a\n\n{special} b"]})]))
+        probe = next(text_blocks([pa.record_batch({"text": [_PROBE, *(f"a\n\n{token} b" for token in special)]})]))
         self._cuts_are_safe = self._encode_cut(probe).equals(_encoded(probe.rows["text"], self._ids))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
