@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gantrywatch.functions.lines import accepted, rejected
@@ -89,13 +90,13 @@ class LiveJob(ABC):
 
     def _echo_batch(self, table: RunningTable, batch_id: int) -> None:
         if self.echo:
-            show_if_any(table.added_by(batch_id))
+            show_batch(table.added_by(batch_id), batch_id)
 
 
-def show_if_any(rows: DataFrame) -> None:
-    """Print the first rows, or nothing."""
+def show_batch(rows: DataFrame, batch_id: int) -> None:
+    """Print the first rows of a batch's output, if it has any."""
     if not rows.isEmpty():
-        rows.show(truncate=False)
+        rows.withColumn("batch_id", F.lit(batch_id)).show(truncate=False)
 
 
 def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], reads: int = 1) -> DataStreamWriter:

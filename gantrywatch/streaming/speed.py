@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from gantrywatch.operators.speed import SPEED_WINDOW, sliding_speed, summed_windows
 from gantrywatch.streaming.alerts import WatchlistAlerts
 from gantrywatch.streaming.feed import check_fields, check_speed, check_timely
-from gantrywatch.streaming.job import LiveJob, Writers, each_batch, show_if_any
+from gantrywatch.streaming.job import LiveJob, Writers, each_batch, show_batch
 from gantrywatch.streaming.running import RunningTable
 
 
@@ -31,7 +31,7 @@ class _SlidingSpeed(LiveJob):
             if self.echo:
                 changed = self._windows.added_by(batch_id)
                 totals = self._windows.read(self._windows.hours_of(changed))
-                show_if_any(totals.join(changed, list(SPEED_WINDOW), "left_semi"))
+                show_batch(totals.join(changed, list(SPEED_WINDOW), "left_semi"), batch_id)
 
         return {"windows": each_batch(readings.select("monitor_id", "speed", time_column), update)}
 
