@@ -21,13 +21,15 @@ from gantrywatch.llm.tables import Corpus, Workspace, stored
 from gantrywatch.llm.texts import TextBlock, text_blocks
 
 HORIZON = 20
-MAX_CHUNK_BYTES = 256
 MIN_PASSAGE_BYTES = 96
 
 # One fixed random number per byte value. The hash has 16 bits, so a byte is shifted out 16 bytes later.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 GEAR_WINDOW = 16
 
+# Without a local minimum for this many horizons, a cut is forced.
+FORCED_CUT_HORIZONS = 6
+
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -69,8 +71,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_bounds(block: TextBlock, horizon: int = HORIZON) -> np.ndarray:
     """The bounds of all chunks of a block. No chunk spans two texts or splits a character."""
     # The hash after a byte decides on the cut before the next one, unless that byte continues a character.
-    inner = block.data & 0xC0 == 0x80
-    hashes = gear_hashes(block.data)[:-1] | (inner[1:] * np.uint16(0xFFFF))
+    hashes = gear_hashes(block.data)[:-1] >> 1 | (block.data[1:] & 0xC0 == 0x80) * np.uint16(0xFFFF)
     least = sliding_min(hashes, horizon)
     around = np.minimum(least[: -horizon - 1], least[horizon + 1 :])
     cuts = np.flatnonzero(hashes[horizon : horizon + len(around)] < around) + horizon + 1
@@ -80,12 +81,13 @@ def chunk_bounds(block: TextBlock, horizon: int = HORIZON) -> np.ndarray:
     cuts = cuts[(cuts - horizon - GEAR_WINDOW >= block.bounds[row]) & (cuts + horizon < block.bounds[row + 1])]
     cuts = np.sort(np.append(cuts, block.bounds))
 
-    # Text with a short period has no strict minimum, and is cut at even distances.
-    parts = -(-np.diff(cuts) // MAX_CHUNK_BYTES)
+    # Text with a short period has no strict minimum. Its forced cuts move back to the least hash before them, and
+    # so to the same point of the period.
+    spacing = FORCED_CUT_HORIZONS * horizon
+    parts = -(-np.diff(cuts) // spacing)
     steps = ranges(0, parts)
-    starts = np.repeat(cuts[:-1], parts) + MAX_CHUNK_BYTES * steps
-    for _ in range(3):
-        starts -= inner[starts] & (steps > 0)
+    starts = np.repeat(cuts[:-1], parts) + spacing * steps
+    starts[steps > 0] -= hashes[starts[steps > 0, None] - 1 - np.arange(horizon)].argmin(axis=1)
     return np.append(starts, len(block.data))
 
 

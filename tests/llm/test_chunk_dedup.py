@@ -3,8 +3,9 @@ from itertools import groupby
 import numpy as np
 
 from gantrywatch.llm.chunk_dedup import (
+    FORCED_CUT_HORIZONS,
     GEAR,
-    MAX_CHUNK_BYTES,
+    HORIZON,
     MIN_PASSAGE_BYTES,
     chunk_bounds,
     dedup_chunks,
@@ -43,7 +44,7 @@ def test_chunks_make_up_the_text_and_do_not_depend_on_its_neighbours():
     texts = [prose(1, 300), "", "é", "路口" * 500, prose(2, 300), "a" * 1000]
     assert chunks(*texts) == [chunk for text in texts for chunk in chunks(text)]
     assert "".join(chunks(*texts)) == "".join(texts)
-    assert max(len(chunk.encode()) for chunk in chunks(*texts)) <= MAX_CHUNK_BYTES + 3
+    assert max(len(chunk.encode()) for chunk in chunks(*texts)) <= (FORCED_CUT_HORIZONS + 1) * HORIZON
 
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
@@ -51,6 +52,10 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
     assert len(set(chunks(f"{text[:3000]}INSERTED{text[3000:]}")) - set(chunks(text))) <= 3
 
 
+def test_a_word_said_over_and_over_gives_the_same_few_chunks():
+    assert len(set(chunks("onoure " * 500))) <= 4
+
+
 def test_later_copies_of_passages_go_and_clean_documents_stay(spark):
     clean = [(n, f"{prose(n, 80)} {prose(f'passage {n}', 52)} {prose(500 + n, 30)}") for n in range(60)]
     quoting = [(100 + n, f"{prose(100 + n, n)} {prose(f'passage {n}', 52)} {prose(200 + n, 9)}") for n in range(60)]
