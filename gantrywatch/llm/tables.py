@@ -8,8 +8,12 @@ from gantrywatch.scratch import materialize, new_folder, shared_folder, written
 from gantrywatch.session import temporary_settings
 from gantrywatch.sources.files import StagingFolder
 
-# A written table does not need the shuffles that made it, and these are as large as the corpus.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # A written table does not need the shuffles that made it, and these are as large as the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time. Larger batches only take memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def keyed(rows: DataFrame, id_column: str, content_column: str) -> DataFrame:
@@ -87,5 +91,5 @@ class Workspace:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with temporary_settings(rows.sparkSession, _DROP_SHUFFLES):
+    with temporary_settings(rows.sparkSession, _WHILE_WRITING):
         return written(rows, path)

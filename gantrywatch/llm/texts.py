@@ -37,6 +37,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         for part in portions(np.diff(bounds), len(data) // blocks + 1):
             own = bounds[part.start : part.stop + 1]
             yield TextBlock(batch[part], data[own[0] : own[-1]], own - own[0])
+            # Arrow's allocator would keep what the block has used, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

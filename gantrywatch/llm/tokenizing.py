@@ -80,6 +80,12 @@ class Encoder:
         return np.insert(data.view(TOKEN_ID), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _encode_cut(self, block: TextBlock) -> pa.Array:
+        cuts = self._cuts(block)
+        known, places = self._memo.lookup(binary_column(block.data, cuts))
+        ids, bounds = flat_bytes(known.take(places))
+        return binary_column(ids, bounds[np.searchsorted(cuts, block.bounds)])
+
+    def _cuts(self, block: TextBlock) -> np.ndarray:
         """Cut before a blank and around a line break that a word follows, and between a letter and punctuation."""
         data, raw = block.data, block.data.tobytes()
         opens_word, is_mark = (np.frombuffer(raw.translate(kind), bool) for kind in (self._opens_word, self._is_mark))
@@ -91,11 +97,7 @@ class Encoder:
         cut[:-2] = breaks | (data[:-1] == ord(" ")) & opens_word[1:]
         cut[1:-1] |= breaks | ends_letter[:-1] & is_mark[1:]
         cut[block.bounds] = True
-        cuts = np.flatnonzero(cut)
-
-        known, places = self._memo.lookup(binary_column(data, cuts))
-        ids, bounds = flat_bytes(known.take(places))
-        return binary_column(ids, bounds[np.searchsorted(cuts, block.bounds)])
+        return np.flatnonzero(cut)
 
     def _model_spelling(self) -> dict[int, str]:
         """What the tokenizer turns a leading blank and each plain letter into before its model sees a word."""
