@@ -4,8 +4,12 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 is written to the shared folder as Parquet and read again as the next stage's ``docs``. All stages but the last
 return the columns that they were given, whatever their names. No rows give no rows, texts of any length are
 processed whole, and a row with a null or repeated id is a document like any other.
+
+Run it with ``spark-submit --py-files gantrywatch.zip corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gantrywatch.llm.decontamination import drop_contaminated
@@ -15,6 +19,7 @@ from gantrywatch.llm.packing import pack_pieces
 from gantrywatch.llm.queries import language_model_of, read_table, training_pieces
 from gantrywatch.llm.suffix_dedup import drop_repeats
 from gantrywatch.llm.tables import stored
+from gantrywatch.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
