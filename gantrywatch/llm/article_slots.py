@@ -5,6 +5,7 @@ that is mostly links; and what is a list of records, such as comments, since tha
 structure. Where a site names its parts, the names are used too. The article is the part with the most other text.
 """
 
+import string
 from collections.abc import Iterator
 
 from gantrywatch.llm.html_tokens import HEADINGS
@@ -32,7 +33,7 @@ def article_marks(page: Part) -> list[int]:
     own = _used(page)
     if own is None:
         return []
-    body = _without_surroundings(own, in_article=False)
+    body = _without_surroundings(own, _weight(own), in_article=False)
     return [] if body is None else sorted(mark for slot in _prose(_article(body)) for mark in slot.marks)
 
 
@@ -42,20 +43,20 @@ def _used(part: Part) -> Part | None:
     return part._replace(parts=parts) if parts or part.marks else None
 
 
-def _without_surroundings(part: Part, in_article: bool) -> Part | None:
-    words = {word for name in part.label.split(".")[1:] for word in name.split("-")}
+def _without_surroundings(part: Part, page_weight: float, in_article: bool) -> Part | None:
+    words = {word.rstrip(string.digits) for name in part.label.split(".")[1:] for word in name.split("-")}
     if in_article and "header" in {part.tag, *words}:
         return next((inner for inner in _descendants(part) if inner.tag == "h1"), None)
     if part.tag in _SURROUNDING_TAGS:
         return None
     if part.tag == "form" or words & (_SURROUNDING_WORDS | _COMMENT_WORDS):
         # Names such as 'has-sidebar' or 'comments-open', and forms, can also enclose the article itself.
-        tags = {inner.tag for inner in _descendants(part)}
-        titled = "h1" in tags and any(inner.tag == "p" and inner.repeated for inner in _descendants(part))
-        if not titled and (words & _COMMENT_WORDS or in_article or not tags & _ARTICLE_TAGS):
+        bulky = _has_paragraphs(part) and 2 * _weight(part) > page_weight
+        encloses = not words & _COMMENT_WORDS and (bulky or not in_article and _declares_article(part))
+        if not (encloses or _is_titled_text(part)):
             return None
     in_article = in_article or part.tag == "article"
-    parts = tuple(filter(None, (_without_surroundings(inner, in_article) for inner in part.parts)))
+    parts = tuple(filter(None, (_without_surroundings(inner, page_weight, in_article) for inner in part.parts)))
     return part._replace(parts=parts) if parts or part.is_slot else None
 
 
@@ -64,7 +65,7 @@ def _article(part: Part) -> Part:
     containers = [inner for inner in part.parts if not _is_prose(inner)]
     if part.tag == "article" or not containers:
         return part
-    declared = [inner for inner in containers if _declares_article(inner)]
+    declared = list(filter(_declares_article, containers)) or list(filter(_is_titled_text, containers))
     best = max(declared or containers, key=_weight)
     if declared:
         return _article(best)
@@ -93,6 +94,17 @@ def _declares_article(part: Part) -> bool:
     return not part.repeated and (part.tag in _ARTICLE_TAGS or any(map(_declares_article, part.parts)))
 
 
+def _is_titled_text(part: Part) -> bool:
+    """Whether a part that is not one of a list has a main heading of its own and a run of paragraphs."""
+    titled = any(inner.tag == "h1" and _weight(inner) for inner in _descendants(part))
+    return titled and not part.repeated and _has_paragraphs(part)
+
+
+def _has_paragraphs(part: Part) -> bool:
+    lists = (inner.parts if inner.label == GROUP else [inner] for inner in _descendants(part) if inner.repeated)
+    return any(item.tag == "p" for items in lists for item in items)
+
+
 def _is_prose(part: Part) -> bool:
     return part.is_slot or part.tag in _PROSE_TAGS or part.label == GROUP and any(map(_is_prose, part.parts))
 

@@ -32,7 +32,8 @@ _MARKUP = re.compile(
 )
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for name in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_CLASS_WORD = re.compile("[A-Z]?[a-z][a-z0-9]*|[A-Z][A-Z0-9]*")
 # Python refuses to read numbers of thousands of digits. No character has one, so they stand for an unknown one.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -84,12 +85,16 @@ def _pieces(page: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _label(name: str, attributes: str) -> str:
-    """The name and the words that describe an element. Digits are left out, since they differ from page to page."""
+    """The name and the words that describe an element.
+
+    Numbers in ids, and those that stand alone as in 'post-12', differ from page to page and are left out.
+    """
     words = set()
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key in ("class", "id", "role", "itemprop"):
-            words.update("-".join(_NAME_PART.findall(word)).lower() for word in value.split())
+            pattern = _CLASS_WORD if key == "class" else _WORD
+            words.update("-".join(pattern.findall(word)).lower() for word in value.split())
         elif key == "hidden" or key == "style" and _INVISIBLE.search(value):
             words.add("hidden")
     return ".".join([name, *sorted(words - {""})])

@@ -24,6 +24,9 @@ PAGE, GROUP, TEXT, LINKS = "#page", "#group", "#text", "#links"
 RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote"}
 ITEMS = frozenset({"li", "dt", "dd"})
 
+# Outside running text, a text with more than this share of its characters in links is navigation.
+_LINKED_SHARE = 0.7
+
 _LONGEST_GROUP = 4
 _MOST_PARTS = 64
 
@@ -114,7 +117,7 @@ def expression_of(tokens: Iterable[Token]) -> Part:
                 open_elements[-1][1].append(Part(label, _folded(parts)))
         elif isinstance(token, Text):
             label, parts = open_elements[-1]
-            links = 2 * token.linked > len(token.content) and label.partition(".")[0] not in RUNNING_TEXT
+            links = token.linked > _LINKED_SHARE * len(token.content) and label.partition(".")[0] not in RUNNING_TEXT
             parts.append(Part(LINKS if links else TEXT, marks=(texts,)))
             texts += 1
         else:
@@ -179,8 +182,8 @@ def _aligned_all(parts: list[Part]) -> Part:
 
 
 def _outline(part: Part, depth: int = 2) -> str | tuple:
-    """What two parts must agree in to be repetitions. Plain containers are told apart by what is in them."""
-    if not depth or part.is_slot or part.tag in RUNNING_TEXT or part.tag in ITEMS or "." in part.label:
+    """What two parts must agree in to be repetitions. Containers are told apart by what is in them."""
+    if not depth or part.is_slot or part.tag in RUNNING_TEXT or part.tag in ITEMS:
         return part.label
     return part.label, frozenset(_outline(inner, depth - 1) for inner in _ungrouped(part.parts))
 

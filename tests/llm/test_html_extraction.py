@@ -23,6 +23,11 @@ SITES = {
         <div class="cc">{comments}</div></div><div class="ff">{teaser}</div>""",
     "bare": """<div>{menu}</div><div><h1>{title}</h1><div>{paragraphs}</div></div><div>{comments}</div>
         <div><p>{notice}</p></div>""",
+    "numbered": """<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{paragraphs}</div>
+        <div class="c3"><ul><li>{teaser} {teaser} {teaser}<li>{notice}<li>{notice} {notice} {teaser}</ul></div>""",
+    "one-form": """<form><div id="page" class="with-sidebar"><h2>{title}</h2><section>{paragraphs}</section>
+        <div class="promo">{teaser}</div><section><p>{last}</section></div><div id="footer">{teaser}</div></form>""",
+    "flat": "<div>{menu}</div><h1>{title}</h1>{paragraphs}<ul><li>{last}</ul><div>{comments}</div><div>{notice}</div>",
     "tables": "<table><tr><td>{menu}<td><h2>{title}</h2>{paragraphs}<tr><td>{notice}</table>",
 }
 
