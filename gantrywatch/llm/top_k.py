@@ -17,7 +17,7 @@ from gantrywatch.llm.arrays import as_numpy, flat_values, owners_of, ranges, run
 from gantrywatch.llm.tables import Workspace, keyed, stored
 
 BINS = 256
-BLOCK_VALUES = 1 << 18
+BLOCK_VALUES = 1 << 20
 
 _SCORES_AT_ONCE = 1 << 19
 _SCORE_LIMIT = 2**61
@@ -44,7 +44,7 @@ def top_k(
     the smaller id. Rows with a null id or vector take no part, repeated rows count each time, and shorter vectors
     are continued with zeros. No rows give no rows. Scores beyond 2**61 raise an error.
 
-    A block holds about ``block_values`` components. A larger one means less shuffling and longer tasks.
+    A block holds up to about ``block_values`` components. A larger one means less shuffling and longer tasks.
     """
     if k < 1 or bins < 2:
         raise ValueError("The search needs a k of at least 1 and at least 2 bins.")
@@ -83,7 +83,8 @@ class _Tiling:
     """Brings every block of queries together with every block of vectors."""
 
     def __init__(self, vectors: DataFrame, count: int, block_rows: int):
-        self._block_rows, self._blocks = block_rows, count // block_rows + 1
+        self._block_rows = block_rows
+        self._blocks = max(count // block_rows + 1, vectors.sparkSession.sparkContext.defaultParallelism)
         self._vectors = vectors.select("vec_id", "vector", _block_of(self._blocks).alias("vector_block"))
 
     def apply(self, queries: DataFrame, count: int, score: Callable, schema: str) -> DataFrame:
