@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gantrywatch.functions.times import HOUR, day_of, floor_to, hour_key, hour_of
 from gantrywatch.operators.filters import project_detail, timed
 from gantrywatch.operators.joins import broadcast_if_small
-from gantrywatch.operators.ranking import broadcast_if_short, rows_within_quota, tiers_within_quota
+from gantrywatch.operators.ranking import broadcast_if_short, rows_within_quota
 from gantrywatch.scratch import materialize
 
 DEFAULT_SAMPLE_SIZE = 50
@@ -30,7 +30,10 @@ def sample_quotas(hourly: DataFrame, size: int = DEFAULT_SAMPLE_SIZE) -> DataFra
 
     Both divisions drop the remainder, so the quotas usually add up to somewhat less than ``size``.
     """
-    return _quotas(materialize(hourly), size).drop("hour_start")
+    hourly, day = materialize(hourly), day_of("hour_start")
+    day_total = F.sum("car_count").over(Window.partitionBy(day)).alias("day_total")
+    shares = hourly.select(day.alias("day"), hour_of("hour_start").alias("hour"), "car_count", day_total)
+    return _with_quota(shares, hourly, size)
 
 
 def stratified_sample(passages: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -42,8 +45,17 @@ def stratified_sample(passages: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed
     ticket = F.md5(F.concat_ws("|", F.lit(str(seed)), hour_key("hour_start"), "car"))
     tier = F.substring(ticket, 1, _TIER_DIGITS).alias("tier")
     tiers = materialize(_car_hours(passages).distinct().groupBy("hour_start", tier).agg(F.count("*").alias("size")))
-    quotas = _quotas(tiers.groupBy("hour_start").agg(F.sum("size").alias("car_count")), size)
-    winning_tiers = broadcast_if_short(tiers_within_quota(tiers, quotas, ["hour_start"]), size)
+
+    # A day's tiers are few, so one shuffle by day serves all these sums.
+    hour = Window.partitionBy("day", "hour_start")
+    sums = {
+        "car_count": F.sum("size").over(hour),
+        "ahead": F.sum("size").over(hour.orderBy("tier")) - F.col("size"),
+        "day_total": F.sum("size").over(Window.partitionBy("day")),
+    }
+    summed = tiers.withColumn("day", day_of("hour_start")).repartition("day").withColumns(sums)
+    winning = _with_quota(summed, tiers, size).where("ahead < quota")
+    winning_tiers = broadcast_if_short(winning.select("hour_start", "tier", "ahead", "quota"), size)
     contenders = _car_hours(passages).select("*", tier).join(winning_tiers, ["hour_start", "tier"]).distinct()
     return rows_within_quota(contenders, ["hour_start"], [ticket, "car"]).select(
         day_of("hour_start").cast("string").alias("date"),
@@ -70,14 +82,9 @@ def _car_hours(passages: DataFrame) -> DataFrame:
     return timed(passages, "car").select(floor_to("second", HOUR).alias("hour_start"), "car")
 
 
-def _quotas(hourly: DataFrame, size: int) -> DataFrame:
-    days = hourly.agg(F.count_distinct(day_of("hour_start"))).scalar()
-    shares = hourly.select(
-        "hour_start",
-        day_of("hour_start").alias("day"),
-        hour_of("hour_start").alias("hour"),
-        "car_count",
-        F.sum("car_count").over(Window.partitionBy(day_of("hour_start"))).alias("day_total"),
-    ).withColumn("per_day", F.floor(F.try_divide(F.lit(size), days)))
+def _with_quota(shares: DataFrame, hours: DataFrame, size: int) -> DataFrame:
+    """Add ``per_day`` and ``quota`` to rows of ``car_count`` and ``day_total``, given all ``hours`` with traffic."""
+    days = hours.agg(F.size(F.collect_set(day_of("hour_start")))).scalar()
+    shares = shares.withColumn("per_day", F.floor(F.try_divide(F.lit(size), days)))
     quota = F.floor(F.col("car_count") / F.col("day_total") * F.col("per_day"))
     return shares.withColumn("quota", F.least("car_count", quota))

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -10,13 +12,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets its own until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="gantrywatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
