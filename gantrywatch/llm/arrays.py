@@ -94,4 +94,4 @@ def packed_by(buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Recor
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     bounds = run_bounds(buckets[order])
     lists = {name: list_column(values.take(order), bounds) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **lists})
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **lists})

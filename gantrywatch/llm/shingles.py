@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gantrywatch.llm.arrays import as_numpy, bounds_of, changes, flat_values, list_column, packed_by, ranges
@@ -85,12 +85,18 @@ def _lone_shingles(corpus: Corpus, words: int) -> DataFrame:
     """
     buckets = (corpus.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_BUCKET + 1
     dealt = corpus.texts.mapInArrow(
-        partial(_deal_shingles, words=words, buckets=buckets), "bucket long, marks array<int>, keys array<long>"
+        partial(_deal_shingles, words=words, buckets=buckets), "bucket int, marks array<int>, keys array<long>"
     )
-    counted = dealt.groupBy("bucket").applyInArrow(
-        lambda bucket: _count_lone(bucket, buckets), "bucket long, keys array<long>, counts array<int>"
+    counted = _by_bucket(dealt).applyInArrow(
+        lambda bucket: _count_lone(bucket, buckets), "bucket int, keys array<long>, counts array<int>"
     )
-    return counted.groupBy("bucket").applyInArrow(_add_counts, "key long, lone long")
+    return _by_bucket(counted).applyInArrow(_add_counts, "key long, lone long")
+
+
+def _by_bucket(rows: DataFrame) -> GroupedData:
+    """Buckets are equally large, so they are dealt out in turn. Hashing would give some tasks several too many."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, "bucket").groupBy("bucket")
 
 
 def _deal_shingles(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
