@@ -28,7 +28,7 @@ from gantrywatch.llm.arrays import (
     ranges,
 )
 from gantrywatch.llm.tables import Corpus, type_of
-from gantrywatch.llm.texts import ALPHANUMERIC_WORDS, text_blocks
+from gantrywatch.llm.texts import ALPHANUMERIC_WORDS, TextBlock, text_blocks
 from gantrywatch.operators.joins import broadcast_if_small
 
 SEGMENT_BYTES = 8 << 20
@@ -86,25 +86,28 @@ class PositionalIndex:
 
 
 def _index_segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, segment_bytes):
-        words = ALPHANUMERIC_WORDS.split(block)
-        coded = words.values.dictionary_encode()
-        terms, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-        positions = np.sort(terms << 32 | np.arange(len(terms))).astype(_POSITION)
-
-        # The last row has the documents and no term. A segment is named after its first document.
-        counts = np.bincount(terms, minlength=size + 1)
-        fields = {"key": block.rows["key"], "doc_id": block.rows["doc_id"], "n_words": np.diff(words.bounds)}
-        documents = pa.record_batch(fields).to_struct_array()
-        yield pa.record_batch(
-            {
-                "segment": pa.repeat(block.rows["key"][0], size + 1),
-                "term": pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.binary())]),
-                "count": counts.astype(np.int32),
-                "positions": binary_column(positions, bounds_of(counts)),
-                "documents": list_column(documents, np.append(np.zeros(size + 1, np.int64), len(documents))),
-            }
-        )
+    return map(_index_segment, text_blocks(batches, segment_bytes))
+
+
+def _index_segment(block: TextBlock) -> pa.RecordBatch:
+    terms, codes, bounds = ALPHANUMERIC_WORDS.encode(block)
+    positions = codes.astype(np.int64) << 32
+    positions |= np.arange(len(codes), dtype=_POSITION)
+    positions.sort()
+
+    # The last row has the documents and no term. A segment is named after its first document.
+    counts = np.bincount(codes, minlength=len(terms) + 1)
+    fields = {"key": block.rows["key"], "doc_id": block.rows["doc_id"], "n_words": np.diff(bounds)}
+    documents = pa.record_batch(fields).to_struct_array()
+    return pa.record_batch(
+        {
+            "segment": pa.repeat(block.rows["key"][0], len(counts)),
+            "term": pa.concat_arrays([terms, pa.nulls(1, pa.binary())]),
+            "count": counts.astype(np.int32),
+            "positions": binary_column(positions.astype(_POSITION), bounds_of(counts)),
+            "documents": list_column(documents, np.append(np.zeros_like(counts), len(documents))),
+        }
+    )
 
 
 class _Postings:

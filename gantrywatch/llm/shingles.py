@@ -37,12 +37,11 @@ def hashed_shingles(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarra
 
     A text of fewer words than a shingle has, but not of none, is one shingle.
     """
-    split = SPACED_WORDS.split(block)
-    codes, counts = split.values.dictionary_encode(), np.diff(split.bounds)
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, as_numpy(codes.dictionary)), np.uint64, len(codes.dictionary))
+    terms, codes, word_bounds = SPACED_WORDS.encode(block)
+    known, counts = np.fromiter(map(xxhash.xxh3_64_intdigest, as_numpy(terms)), np.uint64), np.diff(word_bounds)
 
     # Each text is followed by zeros, so that a short one is a single shingle padded with them.
-    padded = np.insert(known[codes.indices.to_numpy()], np.repeat(split.bounds[1:], words - 1), 0)
+    padded = np.insert(known[codes], np.repeat(word_bounds[1:], words - 1), 0)
     hashes = padded[: len(padded) - words + 1].copy()
     for step in range(1, words):
         hashes *= _MULTIPLIER

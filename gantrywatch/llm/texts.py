@@ -37,8 +37,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         for part in portions(np.diff(bounds), len(data) // blocks + 1):
             own = bounds[part.start : part.stop + 1]
             yield TextBlock(batch[part], data[own[0] : own[-1]], own - own[0])
-            # Arrow's allocator would keep what the block has used, and a worker outlives its task.
-            pa.default_memory_pool().release_unused()
+            # The allocators would keep what the block has used, and a worker outlives its task.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
 
 class Words(NamedTuple):
@@ -73,6 +74,12 @@ class WordRule:
         values = binary_column(letters, bounds_of(lasts - starts + 1))
         return Words(values, starts, np.searchsorted(starts, block.bounds))
 
+    def encode(self, block: TextBlock) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """A block's distinct words, the number of each of its words among these, and the bounds of the texts."""
+        values, _, bounds = self.split(block)
+        coded = values.dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy(), bounds
+
 
 SPACED_WORDS = WordRule(bytes.isspace)
 ALPHANUMERIC_WORDS = WordRule(lambda character: not character.isalnum())
