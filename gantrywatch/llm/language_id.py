@@ -8,7 +8,6 @@ are equally likely, stands for every language that was not learned.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -133,7 +133,7 @@ FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 
 
 def language_model_of(docs: DataFrame) -> LanguageModel:
-    """A model of the languages that ``docs`` are labelled with. A third of the ids is held out to judge it by."""
+    """A model of the languages that ``docs`` are labelled with. A third of the ids is held out to measure it on."""
     vocabulary = Vocabulary.read(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     return fit_language_model(docs.where(~F.expr(_HELD_OUT)), vocabulary)
 

@@ -4,7 +4,7 @@ from functools import reduce
 
 import pytest
 
-from gantrywatch.llm.html_extraction import extract_main_text
+from gantrywatch.llm.html_extraction import extract_main_text, infer_wrappers
 from gantrywatch.llm.html_tokens import Text, tokenize
 from gantrywatch.llm.wrappers import align, expression_of, from_json
 from tests.llm.corpora import documents, prose
@@ -97,5 +97,13 @@ def test_articles_are_found_on_sites_of_any_markup(spark):
     assert listed(extracted) == in_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def test_a_hosts_wrapper_tells_constant_text_from_data(spark):
+    rows = [(n, f"https://User@Example.org:80/{n}", "<h2>Site</h2>" + f"<p>article {n}" * n) for n in (1, 2)]
+    [(host, expression)] = listed(infer_wrappers(documents(spark, rows, PAGES)))
+    wrapper = from_json(expression)
+    assert (host, str(wrapper)) == ("example.org", "<h2>#text</h2>(<p>#text</p>)+")
+    assert [slot.usage.constant is not None for slot in wrapper.slots()] == [True, False]
+
+
 def test_no_pages(spark):
     assert not extract_main_text(documents(spark, [], PAGES)).collect()

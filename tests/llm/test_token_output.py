@@ -22,7 +22,8 @@ from tests.rows import in_order, listed
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 # Made-up fragments that are hard to cut between.
-FRAGMENTS = [*" \n  \n\t\r\x1e\x85\xa0\u2003\u3000.,'!|~09é×ßİΣς\u0301\u0338=路😀", "the", "Word", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n  \n\t\r\x1e\x85\xa0\u2003\u3000.,'!|~09é×ßİΣς\u0301\u0338=路😀"]
+FRAGMENTS += ["the", "Word", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
