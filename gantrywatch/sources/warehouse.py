@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch import schemas
 from gantrywatch.functions.times import OTHER_DAYS, day_partition
+from gantrywatch.sources import files
 from gantrywatch.sources.database import Database
 from gantrywatch.sources.partitioned import PartitionedTable
 
@@ -39,6 +40,8 @@ class Warehouse:
         """Make the names in ``catalog_database`` known if they are not, as in a session without a metastore."""
         names = (f"{self.catalog_database}.{table}" for table in (schemas.PASSAGES, schemas.REGISTRY))
         if self.catalog_database and not all(map(self.spark.catalog.tableExists, names)):
+            if not files.exists(self.spark, self.path(schemas.PASSAGES)):
+                raise FileNotFoundError(f"{self.folder} holds no passages to enter in the catalog; load them first.")
             register_tables(self)
 
     def table(self, name: str) -> DataFrame:
@@ -87,6 +90,13 @@ class Warehouse:
         schema = f"{schemas.SCHEMAS[schemas.PASSAGES]}, origin string, {FILED_DAY} string"
         return PartitionedTable(self.spark, self.path(schemas.PASSAGES), schema, FILED_DAY)
 
+    def partitioned_passages(self) -> PartitionedTable:
+        """The ``passage_table``, for work that relies on its partitions. Raises if the folder has plain files."""
+        table = self.passage_table()
+        if any(name.endswith(".parquet") for name in files.names_in(self.spark, table.path)):
+            raise ValueError(f"{table.path} is not partitioned by day; export and load it once.")
+        return table
+
 
 def register_tables(warehouse: Warehouse) -> None:
     """Enter the warehouse's passages and registry in the catalog as external tables, or bring them up to date.
@@ -99,7 +109,7 @@ def register_tables(warehouse: Warehouse) -> None:
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": warehouse.folder}
     )
     layouts = {
-        schemas.PASSAGES: f"({warehouse.passage_table().schema}) USING parquet PARTITIONED BY ({FILED_DAY})",
+        schemas.PASSAGES: f"({warehouse.partitioned_passages().schema}) USING parquet PARTITIONED BY ({FILED_DAY})",
         schemas.REGISTRY: f"({schemas.SCHEMAS[schemas.REGISTRY]}) USING parquet",
     }
     for table, layout in layouts.items():
