@@ -30,7 +30,8 @@ _HAS_LETTER = r"\p{L}"
 _SMOOTHING = 0.001
 # How likely a text is, before it is read, to be in none of the learned languages.
 _FOREIGN_PRIOR = 0.001
-_LATTICE_CELLS = 1 << 18
+_LATTICE_CELLS = 1 << 17
+_MEMO_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def _word_scorer(trie: tuple, log_probabilities: np.ndarray) -> WordMemo:
         scores = [log_probabilities[:0], *(lattice.log_likelihoods(log_probabilities) for lattice in lattices)]
         return pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(scores).ravel()), languages)
 
-    return WordMemo(score)
+    return WordMemo(score, _MEMO_BYTES)
 
 
 def _lattice_portions(words: pa.Array, models: int) -> Iterator[slice]:
