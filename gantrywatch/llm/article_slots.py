@@ -5,10 +5,9 @@ that is mostly links; and what is a list of records, such as comments, since tha
 structure. Where a site names its parts, the names are used too. The article is the part with the most other text.
 """
 
-import string
 from collections.abc import Iterator
 
-from gantrywatch.llm.html_tokens import HEADINGS
+from gantrywatch.llm.html_tokens import HEADINGS, UNWANTED_WORDS, label_words
 from gantrywatch.llm.wrappers import GROUP, ITEMS, LINKS, RUNNING_TEXT, Part
 
 # A text is template once it has been the only one in its slot beside this many different articles.
@@ -17,11 +16,12 @@ TEMPLATE_ARTICLES = 3
 # The elements and the words in classes, ids and roles by which sites mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside button dialog footer header menu nav".split())
 _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
-_SURROUNDING_WORDS = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie
-    cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+_SURROUNDING_WORDS = UNWANTED_WORDS | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup recommended related share
+    sharing sidebar signup social subscribe toolbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _PROSE_TAGS = RUNNING_TEXT | {"ul", "ol", "dl", "figure"}
 _CELL_TAGS = ITEMS | {"tr", "td", "th"}
@@ -33,7 +33,7 @@ def article_marks(page: Part) -> list[int]:
     own = _used(page)
     if own is None:
         return []
-    body = _without_surroundings(own, _weight(own), in_article=False)
+    body = _without_surroundings(own, _weight(own), within=None)
     return [] if body is None else sorted(mark for slot in _prose(_article(body)) for mark in slot.marks)
 
 
@@ -43,35 +43,44 @@ def _used(part: Part) -> Part | None:
     return part._replace(parts=parts) if parts or part.marks else None
 
 
-def _without_surroundings(part: Part, page_weight: float, in_article: bool) -> Part | None:
-    words = {word.rstrip(string.digits) for name in part.label.split(".")[1:] for word in name.split("-")}
-    if in_article and "header" in {part.tag, *words}:
-        return next((inner for inner in _descendants(part) if inner.tag == "h1"), None)
+def _without_surroundings(part: Part, page_weight: float, within: str | None) -> Part | None:
+    """``within`` is the nearest ``article`` or ``main`` tag around the part. Of a header there, the title stays."""
+    words = label_words(part.label)
+    if (within or words & _ARTICLE_WORDS) and "header" in {part.tag, *words}:
+        titles = (inner for inner in _descendants(part) if inner.tag == "h1")
+        return next((title for title in titles if within == "article" or _weight(title)), None)
     if part.tag in _SURROUNDING_TAGS:
         return None
     if part.tag == "form" or words & (_SURROUNDING_WORDS | _COMMENT_WORDS):
-        # Names such as 'has-sidebar' or 'comments-open', and forms, can also enclose the article itself.
+        # Names such as 'content-sidebar-wrap', and forms, can also enclose the article itself.
         bulky = _has_paragraphs(part) and 2 * _weight(part) > page_weight
-        encloses = not words & _COMMENT_WORDS and (bulky or not in_article and _declares_article(part))
+        encloses = not words & _COMMENT_WORDS and (bulky or within != "article" and _declares_article(part))
         if not (encloses or _is_titled_text(part)):
             return None
-    in_article = in_article or part.tag == "article"
-    parts = tuple(filter(None, (_without_surroundings(inner, page_weight, in_article) for inner in part.parts)))
+    within = part.tag if part.tag in _ARTICLE_TAGS else within
+    parts = tuple(filter(None, (_without_surroundings(inner, page_weight, within) for inner in part.parts)))
     return part._replace(parts=parts) if parts or part.is_slot else None
 
 
 def _article(part: Part) -> Part:
     """Descend to the part that holds the text itself, instead of having it in one of its containers."""
     containers = [inner for inner in part.parts if not _is_prose(inner)]
-    if part.tag == "article" or not containers:
+    if not containers:
         return part
-    declared = list(filter(_declares_article, containers)) or list(filter(_is_titled_text, containers))
-    best = max(declared or containers, key=_weight)
-    if declared:
-        return _article(best)
+    if part.tag == "article":
+        return part._replace(parts=part.parts[:-1]) if _is_discussion(part.parts[-1], part) else part
+
+    # Teasers and comments can be ``article`` elements too. One without a title must outweigh a titled text.
+    declared = [inner for inner in containers if _declares_article(inner) or _is_titled_text(inner)]
+    certain = [inner for inner in declared if _declares_article(inner) and _has_title(inner)]
+    best = max(certain or declared or containers, key=_weight)
     own = sum(_weight(inner) for inner in part.parts if _is_prose(inner))
-    twins = best.label != "div" and sum(inner.label == best.label for inner in containers) > 1
     titled = any(inner.tag == "h1" for inner in part.parts if _weight(inner))
+    if declared:
+        rest = part._replace(parts=tuple(inner for inner in part.parts if inner not in declared))
+        outweighed = titled and not certain and own > _weight(best) and _has_paragraphs(rest)
+        return _article(rest if outweighed else best)
+    twins = best.label != "div" and sum(inner.label == best.label for inner in containers) > 1
     if best.repeated or twins and best.tag not in _CELL_TAGS or titled or 2 * own >= _weight(best):
         # Of the containers beside the text, lists of records are comments or teasers.
         return part._replace(parts=tuple(inner for inner in part.parts if not _is_appendix(inner, part)))
@@ -85,6 +94,11 @@ def _is_appendix(part: Part, article: Part) -> bool:
     return bool(records) and not has_heading and 2 * _weight(part) < _weight(article)
 
 
+def _is_discussion(part: Part, article: Part) -> bool:
+    """Whether a part is an appendix that opens with template text, as comments under their heading do."""
+    return _is_appendix(part, article) and _is_template(next(part.slots()))
+
+
 def _is_record(part: Part) -> bool:
     return part.tag in ("div", "article") and len(part.parts) > 1
 
@@ -96,8 +110,11 @@ def _declares_article(part: Part) -> bool:
 
 def _is_titled_text(part: Part) -> bool:
     """Whether a part that is not one of a list has a main heading of its own and a run of paragraphs."""
-    titled = any(inner.tag == "h1" and _weight(inner) for inner in _descendants(part))
-    return titled and not part.repeated and _has_paragraphs(part)
+    return _has_title(part) and not part.repeated and _has_paragraphs(part)
+
+
+def _has_title(part: Part) -> bool:
+    return any(inner.tag == "h1" and _weight(inner) for inner in _descendants(part))
 
 
 def _has_paragraphs(part: Part) -> bool:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,7 +13,11 @@ _BLOCKS = HEADINGS | frozenset(
     footer form header hgroup legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 _BREAKS = frozenset("body br hr".split())
-_UNSEEN = "iframe noembed noframes noscript script select style svg template textarea title".split()
+_UNSEEN = "audio canvas iframe noembed noframes noscript script select style svg template textarea title video".split()
+_INLINE_CONTAINERS = frozenset("ins small span".split())
+
+# The words in a label that mark an advert or a text that is not shown, on inline elements too.
+UNWANTED_WORDS = frozenset("ad ads advert advertisement advertising hidden promo sponsor sponsored".split())
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -34,6 +39,7 @@ _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for name in
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _CLASS_WORD = re.compile("[A-Z]?[a-z][a-z0-9]*|[A-Z][A-Z0-9]*")
+_STATE_NAME = re.compile("^(?:category|has|no|tag|with)-|^comments-(?:closed|disabled|enabled|open)$")
 # Python refuses to read numbers of thousands of digits. No character has one, so they stand for an unknown one.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -53,7 +59,8 @@ Token = str | Text | None
 def tokenize(page: str) -> list[Token]:
     """The blocks of a page, with references decoded and white space folded.
 
-    Inline markup, comments, scripts and styles leave no token. Missing end tags are supplied and stray ones ignored.
+    Inline markup, comments, scripts and styles leave no token, nor do inline texts that are hidden or marked as
+    adverts. Missing end tags are supplied and stray ones ignored.
     """
     stream = _Stream()
     for text, closes, name, attributes in _pieces(page):
@@ -61,6 +68,10 @@ def tokenize(page: str) -> list[Token]:
             stream.add_text(text)
         if name == "a":
             stream.in_link = not closes and "href" in attributes.lower()
+        elif name in _INLINE_CONTAINERS and closes:
+            stream.close_inline()
+        elif name in _INLINE_CONTAINERS and not attributes.endswith("/"):
+            stream.open_inline(unwanted=not UNWANTED_WORDS.isdisjoint(label_words(_label(name, attributes))))
         elif name in _BREAKS:
             stream.end_text()
         elif name in _BLOCKS and closes:
@@ -71,6 +82,12 @@ def tokenize(page: str) -> list[Token]:
     return stream.tokens
 
 
+def label_words(label: str) -> set[str]:
+    """The words by which a label says what its element is. Names such as 'has-sidebar' only say something about it."""
+    names = (name for name in label.split(".")[1:] if not _STATE_NAME.search(name))
+    return {word.rstrip(string.digits) for name in names for word in name.split("-")}
+
+
 def _pieces(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of raw text with the tag after it: whether that closes, its name, and its attributes."""
     position = 0
@@ -107,8 +124,19 @@ class _Stream:
         self._open: list[str] = []
         self._text: list[str] = []
         self._linked = 0
+        # For an unwanted inline element and each one open within it, how many blocks were open at its start.
+        self._muted: list[int] = []
+
+    def open_inline(self, unwanted: bool) -> None:
+        if unwanted or self._muted:
+            self._muted.append(len(self._open))
+
+    def close_inline(self) -> None:
+        del self._muted[-1:]
 
     def add_text(self, raw: str) -> None:
+        if self._muted:
+            return
         text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
         self._text.append(text)
         if self.in_link:
@@ -142,4 +170,6 @@ class _Stream:
         self.end_text()
         self.tokens += [None] * (min(len(self._open), MAX_DEPTH) - depth)
         del self._open[depth:]
+        while self._muted and self._muted[-1] > depth:
+            self._muted.pop()
         self.in_link = False

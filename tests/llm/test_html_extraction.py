@@ -29,6 +29,19 @@ SITES = {
         <div class="promo">{teaser}</div><section><p>{last}</section></div><div id="footer">{teaser}</div></form>""",
     "flat": "<div>{menu}</div><h1>{title}</h1>{paragraphs}<ul><li>{last}</ul><div>{comments}</div><div>{notice}</div>",
     "tables": "<table><tr><td>{menu}<td><h2>{title}</h2>{paragraphs}<tr><td>{notice}</table>",
+    "comment-element": """<main><div class="post"><h1>{title}</h1>{paragraphs}</div>
+        <section><h3>Readers say</h3><article><b>Name</b><p>{teaser}</p></article></section></main>""",
+    "teaser-element": """<div class="col"><article><h3><a href="/more">More</a></h3><p>{teaser}</p></article></div>
+        <div class="entry"><h1>{title}</h1>{paragraphs}<div><article><p>{teaser}</p></article></div></div>""",
+    "inner-comments": "<article><h1>{title}</h1>{paragraphs}<section><h2>Your say</h2>{comments}</section></article>",
+    "inline-clutter": """<article><h1>{title}</h1><div role="alert">{teaser}</div><video>{teaser}</video>{paragraphs}
+        <ins class="ad"><div>{teaser}</div><div>{teaser}</div></ins><p>{last}<span hidden>{teaser}</span></article>""",
+    "main-header": """<main><header><h1>Site</h1></header><div><header><h1>{title}</h1><p>{teaser}</header>
+        {paragraphs}</div></main><footer>{teaser}</footer>""",
+    "post-header": """<div class="site-header"><h1>Site</h1></div><div class="post"><div class="post-header">
+        <h1>{title}</h1></div><div class="post-body">{paragraphs}</div></div><div class="comments">{comments}</div>""",
+    "state-names": """<article class="post comments-open tag-ads"><h2>{title}</h2>{paragraphs}</article>
+        <div id="comments">{comments}</div>""",
 }
 
 
@@ -64,8 +77,9 @@ def wrapper_of(*pages: str) -> str:
         ("<P title='>'>1 < 2<!-- <p>x --></P><STYLE>p{}</STYLE><script>'<p>x'", ["1 < 2"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
+        ("<p>a <span class=ad>x<span>y</span>z</span><span>b</span></span><span hidden>x<p>c", ["a b", "c"]),
     ],
-    ids=["inline", "unbalanced", "hidden", "deep", "huge reference"],
+    ids=["inline", "unbalanced", "hidden", "deep", "huge reference", "unwanted inline"],
 )
 def test_broken_markup_gives_a_balanced_stream(page, blocks):
     tokens = tokenize(page)
