@@ -6,6 +6,9 @@
    shingle in common, and holds the sets that have one. Every similar pair lies in exactly one tile.
 4. A task indexes one side of a tile in an R-tree of count vectors, probes it with the other side, and counts the
    overlap of the pairs that survive. It reports a spanning forest and link counts, never the pairs.
+
+One group of near copies may hold a large part of the corpus, and would need tiles in the square of its size. Such a
+group has a *core* whose links among themselves are settled in linear time, and which meets only the sets outside it.
 """
 
 from collections.abc import Callable
@@ -43,7 +46,8 @@ def similarity_groups(
 
     Null and wordless texts have an empty set and link with nothing; long ones count whole. Repeated rows link with
     each other. A null id names a component only if it has no other. Other columns are ignored, and no rows give
-    no rows. Counting links takes time in the square of a group of different near copies, though no task grows.
+    no rows. A huge group of close copies takes linear time. Those of its texts that differ from the group's usual
+    one by more than half of what a link allows are compared with all others, in tasks that do not grow.
     """
     corpus = Corpus(docs)
     with Workspace(corpus.spark) as work:
@@ -85,11 +89,7 @@ class _Join:
     def members(self, count_links: bool) -> DataFrame:
         """Each document with its ``component``, which is a key, and with ``n_links`` if these are counted."""
         homes = self.prefixes.groupBy("set_id", "n_shingles").agg(F.min("first_set").alias("group"))
-        pages = self._paged(homes)
-        if count_links:
-            forests = self._compare(self._meetings(pages, within_groups=True))
-        else:
-            forests = self._connect(pages)
+        forests = self._forests(self._paged(homes), self._cliques if count_links else self._largest_parts)
 
         links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
         found = self.sets.join(self._components(forests), "set_id", "left").join(links, "set_id", "left")
@@ -117,40 +117,65 @@ class _Join:
         return self.work.store(with_totals(prefixes, holders.where("sets > 1").drop("sets"), "shingle"))
 
     def _paged(self, groups: DataFrame) -> DataFrame:
-        """Deal each ``group`` of sets onto as many ``pages`` as it needs, and give each set its ``page``."""
+        """Deal each ``group`` of so many ``sets`` onto the ``pages`` that it needs, and give each set its ``page``."""
         places = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE)
         pages = F.least(F.ceil(places / self.page_sets), F.count("*"))
-        sized = with_totals(groups, groups.groupBy("group").agg(pages.alias("pages")), "group")
+        totals = groups.groupBy("group").agg(pages.alias("pages"), F.count("*").alias("sets"))
+        sized = with_totals(groups, totals, "group")
         return self.work.store(sized.withColumn("page", F.pmod(F.xxhash64("set_id"), F.col("pages"))))
 
-    def _meetings(self, pages: DataFrame, within_groups: bool) -> DataFrame:
+    def _meetings(self, pages: DataFrame) -> DataFrame:
         """Each set with every page of the groups that it shares a prefix shingle with."""
         placed = self.prefixes.select("shingle", "set_id").join(pages, "set_id")
         reached = placed.selectExpr("shingle", "group AS other_group", "pages AS other_pages").distinct()
-        met = with_totals(placed, reached, "shingle").where(F.lit(within_groups) | F.expr("group != other_group"))
-        met = met.select("set_id", "group", "page", "other_group", "other_pages").distinct()
-        return met.withColumn("other_page", _each(F.lit(0), F.col("other_pages") - 1))
+        met = with_totals(placed, reached, "shingle").select("set_id", "group", "page", "other_group", "other_pages")
+        return met.distinct().withColumn("other_page", _each(F.lit(0), F.col("other_pages") - 1))
 
-    def _connect(self, pages: DataFrame) -> DataFrame:
-        """Enough links to give the components.
+    def _forests(self, pages: DataFrame, find_cores: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+        """Compare all sets that meet, except within a core, which becomes a group of its own.
 
-        A group of many pages is first compared along a chain of neighbouring pages. Its largest connected part,
-        nearly all of a group of near copies, becomes a group of its own whose sets need not meet each other.
+        ``find_cores`` takes the groups of many pages, and gives the sets in their cores and the forests it has found.
         """
         large = pages.where("pages > 2")
         if large.isEmpty():
-            return self._compare(self._meetings(pages, within_groups=True))
+            return self._compare(self._meetings(pages))
+        cores, known = find_cores(large)
+        marked = pages.join(cores.select("set_id", F.lit(True).alias("core")), "set_id", "left")
+        group = F.struct(F.col("group").alias("home"), F.col("core").isNotNull().alias("core")).alias("group")
+        regrouped = self._paged(marked.select("set_id", "n_shingles", group))
+        open_meetings = self._meetings(regrouped).where("group != other_group OR NOT group.core")
+        return known.unionByName(self._compare(open_meetings))
+
+    def _largest_parts(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cores that are connected: the largest part of each group that a chain of neighbouring pages links."""
         neighbours = _each(F.greatest(F.col("page") - 1, F.lit(0)), F.least(F.col("page") + 1, F.col("pages") - 1))
         chained = self._compare(large.withColumns({"other_group": F.col("group"), "other_page": neighbours}))
-
         parts = self.work.store(large.join(self._components(chained), "set_id"))
         sizes = parts.groupBy("group", "component").count()
         cores = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-        in_core = with_totals(parts, cores, ["group", "component"]).select("set_id", F.lit(True).alias("core"))
-        group = F.struct(F.col("group").alias("home"), F.col("core").isNotNull().alias("core")).alias("group")
-        regrouped = self._paged(pages.join(in_core, "set_id", "left").select("set_id", "n_shingles", group))
-        outside = self._meetings(regrouped.where("NOT group.core"), within_groups=True).where("group = other_group")
-        return chained.unionByName(self._compare(self._meetings(regrouped, within_groups=False).unionByName(outside)))
+        return with_totals(parts, cores, ["group", "component"]), chained
+
+    def _cliques(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cores in which every two sets link: those close to the *centre*, the shingles that most of a group has.
+
+        Two sets share at least the centre less what each is ``missing`` of it, and their union is at most the centre
+        and what each has ``extra``. They link for certain if neither uses more than half of the room in that bound.
+        """
+        sets = large.select("set_id", "group", "sets").join(self.sets, "set_id")
+        uses = sets.select("group", "sets", F.explode("shingles").alias("shingle"))
+        usual = uses.groupBy("group", "sets", "shingle").count().where("2 * count > sets")
+        # A centre has fewer than twice the shingles of its group's average set.
+        centres = usual.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+
+        kept = F.size(F.array_intersect("shingles", "centre")).cast("long").alias("kept")
+        measured = with_totals(sets, centres, "group").select("*", kept, F.size("centre").cast("long").alias("size"))
+        missing, extra = F.col("size") - F.col("kept"), F.col("n_shingles") - F.col("kept")
+        above, below = self.threshold.as_integer_ratio()
+        close = measured.where(2 * (below * missing + above * extra) <= (below - above) * F.col("size"))
+        close = self.work.store(close.select("group", "set_id", "copies"))
+
+        totals = close.groupBy("group").agg(F.min("set_id").alias("root"), F.sum("copies").alias("rows"))
+        return close, with_totals(close, totals, "group").selectExpr("set_id", "root", "rows - copies AS links")
 
     def _compare(self, meetings: DataFrame) -> DataFrame:
         """Per tile and linked set: the ``root`` of its tree in the tile, and its ``links`` there."""

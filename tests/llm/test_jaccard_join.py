@@ -67,6 +67,23 @@ def test_groups_and_links_equal_brute_force_across_small_pages(spark, rows):
     assert [row[2] for row in found if row[0] in range(300, 308)] == [300, 300, 302, 303, 303, 305, 306, 307]
 
 
+def test_links_are_exact_on_both_sides_of_a_cores_edge(spark):
+    # The usual text has 48 shingles. Its core ends at 8 more or 6 fewer, where two texts only just link.
+    words = [f"w{n}" for n in range(52)]
+    longer = [words + [f"x{more}-{copy}"] + words[: more - 1] for more in (1, 8, 9) for copy in range(9)]
+    shorter = [part for fewer in (5, 6, 7, 12, 13) for part in (words[fewer:], words[:-fewer])]
+    rows = list(enumerate(map(" ".join, [*longer, *shorter, *longer[::4], words])))
+    found = listed(similarity_groups(documents(spark, rows), page_sets=4), "doc_id", "n_links")
+    assert found == [(doc_id, links) for doc_id, _, _, links in brute_force(rows)]
+
+
+def test_a_large_group_of_close_copies_needs_no_tiles_of_its_own(spark):
+    # On these pages, comparing the group with itself would take some two million tiles.
+    rows = [(n, f"{prose('before', 40)} number{n} {prose('after', 40)}") for n in range(4000)]
+    found = similarity_groups(documents(spark, rows), page_sets=2)
+    assert listed(found.groupBy("component_id", "n_links").count()) == [(0, 3999, 4000)]
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, page_sets=4)
