@@ -23,7 +23,6 @@ _SURROUNDING_WORDS = UNWANTED_WORDS | frozenset(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _ARTICLE_TAGS = frozenset({"article", "main"})
-_PROSE_TAGS = RUNNING_TEXT | {"ul", "ol", "dl", "figure"}
 _CELL_TAGS = ITEMS | {"tr", "td", "th"}
 _LABEL_TAGS = HEADINGS | _CELL_TAGS
 
@@ -64,7 +63,7 @@ def _without_surroundings(part: Part, page_weight: float, within: str | None) ->
 
 def _article(part: Part) -> Part:
     """Descend to the part that holds the text itself, instead of having it in one of its containers."""
-    containers = [inner for inner in part.parts if not _is_prose(inner)]
+    containers = [inner for inner in part.parts if not inner.is_prose]
     if not containers:
         return part
     if part.tag == "article":
@@ -74,7 +73,7 @@ def _article(part: Part) -> Part:
     declared = [inner for inner in containers if _declares_article(inner) or _is_titled_text(inner)]
     certain = [inner for inner in declared if _declares_article(inner) and _has_title(inner)]
     best = max(certain or declared or containers, key=_weight)
-    own = sum(_weight(inner) for inner in part.parts if _is_prose(inner))
+    own = sum(_weight(inner) for inner in part.parts if inner.is_prose)
     titled = any(inner.tag == "h1" for inner in part.parts if _weight(inner))
     if declared:
         rest = part._replace(parts=tuple(inner for inner in part.parts if inner not in declared))
@@ -122,10 +121,6 @@ def _has_paragraphs(part: Part) -> bool:
     return any(item.tag == "p" for items in lists for item in items)
 
 
-def _is_prose(part: Part) -> bool:
-    return part.is_slot or part.tag in _PROSE_TAGS or part.label == GROUP and any(map(_is_prose, part.parts))
-
-
 def _weight(part: Part, in_record: bool = False) -> float:
     """The characters per page that are neither template nor links. Of a list of records, one record counts."""
     if part.is_slot:

@@ -18,7 +18,7 @@ from gantrywatch.llm.article_slots import article_marks
 from gantrywatch.llm.html_tokens import Text, tokenize
 from gantrywatch.llm.tables import Workspace, stored, whole_text, with_totals
 from gantrywatch.llm.texts import text_blocks
-from gantrywatch.llm.wrappers import Part, Usage, align, expression_of, from_json, pruned
+from gantrywatch.llm.wrappers import Part, Usage, align, condensed, expression_of, from_json, pruned
 from gantrywatch.operators.joins import broadcast_if_small
 
 # About how many expressions one task aligns. A host with more layouts is merged in several levels.
@@ -140,7 +140,7 @@ def _wrappers(layouts: DataFrame, fan_in: int) -> DataFrame:
 def _align_lot(lot: pa.Table) -> pa.Table:
     """The most used expression goes first, and the order does not depend on that of the rows."""
     expressions = sorted(map(from_json, sorted(lot["expression"].to_pylist())), key=_articles, reverse=True)
-    wrapper = reduce(lambda known, new: pruned(align(known, new)), expressions)
+    wrapper = reduce(lambda known, new: pruned(condensed(align(known, new))), map(condensed, expressions))
     return lot.select(["host", "lot"]).slice(0, 1).append_column("expression", pa.array([wrapper.to_json()]))
 
 

@@ -24,6 +24,9 @@ PAGE, GROUP, TEXT, LINKS = "#page", "#group", "#text", "#links"
 RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote"}
 ITEMS = frozenset({"li", "dt", "dd"})
 
+_LISTS = frozenset({"ul", "ol", "dl"})
+_PROSE_TAGS = RUNNING_TEXT | _LISTS | {"figure"}
+
 # Outside running text, a text with more than this share of its characters in links is navigation.
 _LINKED_SHARE = 0.7
 
@@ -68,6 +71,11 @@ class Part(NamedTuple):
     def is_slot(self) -> bool:
         return self.label in (TEXT, LINKS)
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether the part is a piece of a text, as opposed to a container."""
+        return self.is_slot or self.tag in _PROSE_TAGS or self.label == GROUP and any(p.is_prose for p in self.parts)
+
     def slots(self) -> Iterator["Part"]:
         """The text slots in page order."""
         if self.is_slot:
@@ -132,6 +140,18 @@ def align(known: Part, new: Part) -> Part:
     return Part(known.label, parts, *flags, known.usage.plus(new.usage), known.marks + new.marks)
 
 
+def condensed(part: Part) -> Part:
+    """Of the parts of one kind in a list, keep the first and the last, and add up those between them in one.
+
+    The order of an article's blocks says nothing about its site, and would make the wrapper grow with every page.
+    """
+    kinds: dict[tuple, list[int]] = {}
+    for place, inner in enumerate(part.parts):
+        kinds.setdefault(_kind(inner), []).append(place)
+    lots = sorted(lot for places in kinds.values() for lot in (places[:1], places[1:-1], places[1:][-1:]) if lot)
+    return part._replace(parts=tuple(condensed(_aligned_all([part.parts[place] for place in lot])) for lot in lots))
+
+
 def pruned(part: Part) -> Part:
     """Forget the least used parts of very long lists. A page that has them brings them back when it is aligned."""
     uses = [sum(slot.usage.blocks for slot in inner.slots()) for inner in part.parts]
@@ -140,14 +160,14 @@ def pruned(part: Part) -> Part:
 
 
 def _folded(parts: list[Part]) -> tuple[Part, ...]:
-    """Turn each run of alike parts, or of alike short lists of parts, into one repeated part."""
+    """Turn each run of alike parts, or of alike short lists of them, into one repeated part. The rest keep their order."""
     for width in range(1, _LONGEST_GROUP + 1):
         if len(parts) < 2 * width:
             break
-        outlines, folded, start = [_outline(part) for part in parts], [], 0
+        kinds, folded, start = [_kind(part) for part in parts], [], 0
         while start < len(parts):
             end = start + width
-            while end < len(parts) and outlines[end : end + width] == outlines[start : start + width]:
+            while end < len(parts) and kinds[end : end + width] == kinds[start : start + width]:
                 end += width
             if end == start + width:
                 folded.append(parts[start])
@@ -156,12 +176,6 @@ def _folded(parts: list[Part]) -> tuple[Part, ...]:
                 folded.append(_repeated([_aligned_all(parts[start + place : end : width]) for place in range(width)]))
                 start = end
         parts = folded
-    if len(parts) > _MOST_PARTS:
-        # No short period: (a?b?c?)+ matches the kinds of parts in any order.
-        kinds: dict[str, list[Part]] = {}
-        for part in _ungrouped(parts):
-            kinds.setdefault(part.label, []).append(part)
-        parts = [_repeated([_aligned_all(alike)._replace(optional=True) for alike in kinds.values()])]
     return tuple(parts)
 
 
@@ -188,6 +202,16 @@ def _outline(part: Part, depth: int = 2) -> str | tuple:
     return part.label, frozenset(_outline(inner, depth - 1) for inner in _ungrouped(part.parts))
 
 
+def _kind(part: Part) -> tuple:
+    """The outline, and whether the part is a list of links, which is no repetition of a list of texts."""
+    return _outline(part), part.tag in _LISTS and all(slot.label == LINKS for slot in part.slots())
+
+
+def _container(part: Part) -> object:
+    """Prose is like nothing here, so that a chance match between two articles does not tear their template apart."""
+    return object() if part.is_prose else (_content(part), _outline(part))
+
+
 def _content(part: Part) -> tuple:
     return part.label, frozenset((inner.label, inner.usage.constant) for inner in _ungrouped(part.parts))
 
@@ -200,7 +224,7 @@ def _aligned_lists(known: tuple[Part, ...], new: tuple[Part, ...]) -> tuple[Part
     if len(known) == len(new) and all(_outline(own) == _outline(other) for own, other in zip(known, new)):
         return tuple(map(align, known, new))
     known, new = _with_groups_of(new, known), _with_groups_of(known, new)
-    return tuple(_paired(known, new, (_content, _outline, _name)))
+    return tuple(_paired(known, new, (_container, _content, _outline, _name)))
 
 
 def _with_groups_of(model: tuple[Part, ...], parts: tuple[Part, ...]) -> tuple[Part, ...]:

@@ -1,5 +1,6 @@
 """All sites, articles and reader comments in these tests are made up."""
 
+import random
 from functools import reduce
 
 import pytest
@@ -45,15 +46,19 @@ SITES = {
 }
 
 
-def site_pages(site: str, count: int = 8):
+BLOCKS = ("<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>")
+
+
+def site_pages(site: str, count: int = 8, blocks: int = 1, markups: tuple[str, ...] = BLOCKS[:1]):
     for number in range(count):
         seed = f"{site} {number}"
         title, last = prose(f"title {seed}", 4), prose(f"last {seed}", 9)
-        paragraphs = [prose(f"{seed} {n}", 25) for n in range(1 + number % 4)]
+        paragraphs = [prose(f"{seed} {n}", 25) for n in range(blocks + number % 4)]
+        chance = random.Random(seed)
         page = SITES[site].format(
             title=title,
             last=last,
-            paragraphs="".join(f"<p>{text}</p>" for text in paragraphs),
+            paragraphs="".join(chance.choice(markups).format(text) for text in paragraphs),
             menu="".join(f"<li><a href='/{n}'>{prose(f'menu {seed} {n}', 2)}</a>" for n in range(3)),
             teaser=prose(f"teaser {seed}", 8),
             notice=prose("notice", 20),
@@ -65,6 +70,13 @@ def site_pages(site: str, count: int = 8):
         yield f"https://{site}.example.org/{number}", page, "\n".join(article)
 
 
+def wrong_pages(spark, cases: list[tuple[str, str, str]], **options) -> list[str]:
+    """The URLs of the pages whose text is not the expected one."""
+    rows = [(number, url, page) for number, (url, page, _) in enumerate(cases)]
+    texts = {row.page_id: row.text for row in extract_main_text(documents(spark, rows, PAGES), **options).collect()}
+    return [url for number, (url, _, text) in enumerate(cases) if texts[number] != text]
+
+
 def wrapper_of(*pages: str) -> str:
     return str(from_json(reduce(align, (expression_of(tokenize(page)) for page in pages)).to_json()))
 
@@ -111,6 +123,16 @@ def test_articles_are_found_on_sites_of_any_markup(spark):
     assert listed(extracted) == in_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+@pytest.mark.parametrize(
+    "markups",
+    [BLOCKS, (*BLOCKS, "<div><p>{}</p></div>", "<ul><li>{}</ul><ul><li><a href='/more'>Read more</a></ul>")],
+    ids=["prose", "with containers and link lists"],
+)
+def test_long_irregular_articles_come_without_their_surroundings(spark, markups):
+    cases = [page for site in ("flat", "inner-comments") for page in site_pages(site, blocks=400, markups=markups)]
+    assert wrong_pages(spark, cases) == []
+
+
 def test_a_hosts_wrapper_tells_constant_text_from_data(spark):
     rows = [(n, f"https://User@Example.org:80/{n}", "<h2>Site</h2>" + f"<p>article {n}" * n) for n in (1, 2)]
     [(host, expression)] = listed(infer_wrappers(documents(spark, rows, PAGES)))
