@@ -5,10 +5,11 @@ that is mostly links; and what is a list of records, such as comments, since tha
 structure. Where a site names its parts, the names are used too. The article is the part with the most other text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 from gantrywatch.llm.html_tokens import HEADINGS, UNWANTED_WORDS, label_words
-from gantrywatch.llm.wrappers import GROUP, ITEMS, LINKS, RUNNING_TEXT, Part
+from gantrywatch.llm.wrappers import GROUP, ITEMS, LINKS, Part
 
 # A text is template once it has been the only one in its slot beside this many different articles.
 TEMPLATE_ARTICLES = 3
@@ -27,11 +28,26 @@ _CELL_TAGS = ITEMS | {"tr", "td", "th"}
 _LABEL_TAGS = HEADINGS | _CELL_TAGS
 
 
-def article_marks(page: Part) -> list[int]:
-    """The marks of the article's slots, in a wrapper that has been aligned with one page whose slots are marked."""
+class Recurrence(NamedTuple):
+    """A text, by its hash ``constant``, that a host shows under one path of labels beside enough ``articles``.
+
+    The path is ``varied`` if articles also put texts of their own there.
+    """
+
+    constant: int
+    articles: int
+    varied: bool
+
+
+def article_marks(page: Part, recurring: Mapping[int, Recurrence]) -> list[int]:
+    """The marks of the article's slots, in a wrapper that has been aligned with one page whose slots are marked.
+
+    ``recurring`` holds the marks of the slots whose text recurs on the host.
+    """
     own = _used(page)
     if own is None:
         return []
+    own = _with_template(own, recurring, in_text=False, beside_text=False)
     body = _without_surroundings(own, _weight(own), within=None)
     return [] if body is None else sorted(mark for slot in _prose(_article(body)) for mark in slot.marks)
 
@@ -42,6 +58,24 @@ def _used(part: Part) -> Part | None:
     return part._replace(parts=parts) if parts or part.marks else None
 
 
+def _with_template(part: Part, recurring: Mapping[int, Recurrence], in_text: bool, beside_text: bool) -> Part:
+    """Make the slots with recurring texts constant, and no others, however the pages were aligned.
+
+    Articles also share lines and quotations. Those stand within a text and have its markup, so they are left as is.
+    """
+    is_group = part.label == GROUP
+    in_text = in_text or part.tag in _LABEL_TAGS or beside_text and part.is_prose and not is_group
+    if part.is_slot:
+        text = recurring.get(part.marks[0])
+        if text is None:
+            return part._replace(usage=part.usage._replace(constant=None))
+        usage = part.usage._replace(constant=text.constant, articles=text.articles)
+        return part if in_text and text.varied else part._replace(usage=usage)
+    has_text = any(slot.marks[0] not in recurring for inner in part.parts if inner.is_prose for slot in inner.slots())
+    parts = (_with_template(inner, recurring, in_text, has_text or is_group and beside_text) for inner in part.parts)
+    return part._replace(parts=tuple(parts))
+
+
 def _without_surroundings(part: Part, page_weight: float, within: str | None) -> Part | None:
     """``within`` is the nearest ``article`` or ``main`` tag around the part. Of a header there, the title stays."""
     words = label_words(part.label)

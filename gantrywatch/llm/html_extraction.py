@@ -3,10 +3,10 @@
 Each page is read once, into its blocks of text and its *layout*: its own expression without the texts. Spark adds up
 what fills the slots of each layout of each host, so the work that follows grows with the layouts and not with the
 pages. A host's layouts are aligned into its wrapper, which tells for each layout the slots that hold the article.
+Which texts are template is counted by Spark over all pages, since alignment need not put equal texts into one slot.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -14,23 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gantrywatch.llm.article_slots import article_marks
+from gantrywatch.llm.article_slots import TEMPLATE_ARTICLES, Recurrence, article_marks
 from gantrywatch.llm.html_tokens import Text, tokenize
 from gantrywatch.llm.tables import Workspace, stored, whole_text, with_totals
 from gantrywatch.llm.texts import text_blocks
-from gantrywatch.llm.wrappers import Part, Usage, align, condensed, expression_of, from_json, pruned
+from gantrywatch.llm.wrappers import GROUP, Part, Usage, align, expression_of, from_json, merged
 from gantrywatch.operators.joins import broadcast_if_small
 
 # About how many expressions one task aligns. A host with more layouts is merged in several levels.
 FAN_IN = 256
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_RECURRING = "recurring array<struct<slot: int, constant: long, articles: long, varied: boolean>>"
 _PARSED = pa.schema(
     {
         "layout": pa.string(),
         "layout_id": pa.binary(),
         "article": pa.int64(),
-        "usages": pa.list_(pa.struct(dict.fromkeys(Usage._fields[1:], pa.int64()))),
+        "usages": pa.list_(pa.struct(dict.fromkeys((*Usage._fields[1:], "path"), pa.int64()))),
         "blocks": pa.list_(pa.string()),
         "slots": pa.list_(pa.int32()),
     }
@@ -52,8 +53,7 @@ def extract_main_text(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     with Workspace(pages.sparkSession) as work:
         layouts = work.store(_layouts(parsed))
         wrappers = work.store(_wrappers(layouts, fan_in)).withColumnRenamed("expression", "wrapper")
-        chosen = layouts.join(wrappers, "host").mapInArrow(_choose, "host string, layout_id binary, wanted array<int>")
-        chosen = broadcast_if_small(chosen)
+        chosen = broadcast_if_small(_chosen(layouts, wrappers, fan_in))
     kept = F.filter(F.arrays_zip("blocks", "slots"), lambda block: F.array_contains("wanted", block["slots"]))
     text = F.array_join(kept["blocks"], "\n")
     return parsed.join(chosen, ["host", "layout_id"]).select("page_id", "url", text.alias("text"))
@@ -84,10 +84,11 @@ def _parse_page(page: str) -> tuple:
     tokens = tokenize(page)
     texts, expression = [token for token in tokens if isinstance(token, Text)], expression_of(tokens)
     blocks, slots, usages = [text.content for text in texts], [0] * len(texts), []
-    for number, slot in enumerate(expression.slots()):
+    for number, (slot, path) in enumerate(zip(expression.slots(), expression.paths())):
         own = [blocks[mark] for mark in slot.marks]
         constant = _hash(own[0]) if own.count(own[0]) == len(own) else None
-        usages.append((len(own), sum(map(len, own)), sum(texts[mark].linked for mark in slot.marks), constant))
+        linked = sum(texts[mark].linked for mark in slot.marks)
+        usages.append((len(own), sum(map(len, own)), linked, constant, _hash(" ".join(path))))
         for mark in slot.marks:
             slots[mark] = number
     layout, article = expression.to_json(), _hash(max(blocks, key=len, default=""))
@@ -101,18 +102,32 @@ def _hash(text: str) -> int:
 def _layouts(parsed: DataFrame) -> DataFrame:
     """Each host's layouts as an ``expression`` whose slots tell how all pages with that layout fill them.
 
+    ``recurring`` lists the slots whose constant text recurs on the host, in this layout or others.
     Pages with the same longest text show the same article, and count as one.
     """
     layout = ["host", "layout_id"]
+    slot = [*layout, "slot", "path"]
     filled = parsed.select(*layout, "article", F.posexplode("usages").alias("slot", "usage")).select("*", "usage.*")
     same = (F.min("constant") == F.max("constant")) & (F.count("constant") == F.count("*"))
     constant, sizes = F.when(same, F.min("constant")).alias("constant"), Usage._fields[1:-1]
-    articles = filled.groupBy(*layout, "slot", "article").agg(*(F.max(size).alias(size) for size in sizes), constant)
+    articles = filled.groupBy(*slot, "article").agg(*(F.max(size).alias(size) for size in sizes), constant)
     totals = F.struct("slot", F.count("*").alias("articles"), *(F.sum(size).alias(size) for size in sizes), constant)
-    slots = articles.groupBy(*layout, "slot").agg(totals.alias("usage"))
-    usages = slots.groupBy(layout).agg(F.sort_array(F.collect_list("usage")).alias("usages"))
-    layouts = with_totals(parsed.select(*layout, "layout").distinct(), usages, layout, "left")
-    return layouts.mapInArrow(_fill_layouts, "host string, layout_id binary, expression string")
+    slots = articles.groupBy(slot).agg(totals.alias("usage"), constant)
+    slots = with_totals(slots, _recurring_texts(filled), ["host", "path", "constant"], "left")
+    recurring = F.collect_list(F.when(F.col("articles").isNotNull(), F.struct("slot", *Recurrence._fields)))
+    usages = F.sort_array(F.collect_list("usage"))
+    contents = slots.groupBy(layout).agg(usages.alias("usages"), recurring.alias("recurring"))
+    layouts = with_totals(parsed.select(*layout, "layout").distinct(), contents, layout, "left")
+    return layouts.mapInArrow(_fill_layouts, f"host string, layout_id binary, {_RECURRING}, expression string")
+
+
+def _recurring_texts(filled: DataFrame) -> DataFrame:
+    """For each ``host`` and ``path``, the ``Recurrence`` of every text that fills a slot beside enough articles."""
+    place = ["host", "path"]
+    texts = filled.groupBy(*place, "constant").agg(F.count_distinct("article").alias("articles"))
+    recurs = F.col("constant").isNotNull() & (F.col("articles") >= TEMPLATE_ARTICLES)
+    varied = F.sum(F.when(recurs, 0).otherwise(F.col("articles"))) >= TEMPLATE_ARTICLES
+    return with_totals(texts.where(recurs), texts.groupBy(place).agg(varied.alias("varied")), place)
 
 
 def _fill_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,26 +136,30 @@ def _fill_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for layout, usages in zip(batch["layout"].to_pylist(), batch["usages"].to_pylist()):
             changes = ({"usage": Usage(*(usage[name] for name in Usage._fields))} for usage in usages or ())
             expressions.append(from_json(layout).with_slots(changes).to_json())
-        yield batch.select(["host", "layout_id"]).append_column("expression", pa.array(expressions, pa.string()))
+        kept = batch.select(["host", "layout_id", "recurring"])
+        yield kept.append_column("expression", pa.array(expressions, pa.string()))
+
+
+def _in_lots(layouts: DataFrame, fan_in: int) -> DataFrame:
+    """Add the number of a ``lot`` that about ``fan_in`` layouts of a host share."""
+    lot = F.pmod(F.xxhash64("layout_id"), F.ceil(F.col("count") / fan_in))
+    return with_totals(layouts, layouts.groupBy("host").count(), "host").withColumn("lot", lot).drop("count")
 
 
 def _wrappers(layouts: DataFrame, fan_in: int) -> DataFrame:
     """Align each host's expressions in lots, then the lots' results in fewer lots, until one is left."""
-    sizes = layouts.groupBy("host").count()
-    lots = F.ceil(F.col("count") / fan_in)
-    most = sizes.agg(F.max(lots)).first()[0] or 1
-    merged = with_totals(layouts, sizes, "host").withColumn("lot", F.pmod(F.xxhash64("layout_id"), lots))
+    most = layouts.groupBy("host").count().agg(F.max(F.ceil(F.col("count") / fan_in))).first()[0] or 1
+    lots = _in_lots(layouts.drop("recurring"), fan_in)
     while True:
-        merged = merged.groupBy("host", "lot").applyInArrow(_align_lot, "host string, lot long, expression string")
+        lots = lots.groupBy("host", "lot").applyInArrow(_align_lot, "host string, lot long, expression string")
         if most == 1:
-            return merged.drop("lot")
-        merged, most = merged.withColumn("lot", F.expr(f"lot DIV {fan_in}")), -(-most // fan_in)
+            return lots.drop("lot")
+        lots, most = lots.withColumn("lot", F.expr(f"lot DIV {fan_in}")), -(-most // fan_in)
 
 
 def _align_lot(lot: pa.Table) -> pa.Table:
     """The most used expression goes first, and the order does not depend on that of the rows."""
-    expressions = sorted(map(from_json, sorted(lot["expression"].to_pylist())), key=_articles, reverse=True)
-    wrapper = reduce(lambda known, new: pruned(condensed(align(known, new))), map(condensed, expressions))
+    wrapper = merged(sorted(map(from_json, sorted(lot["expression"].to_pylist())), key=_articles, reverse=True))
     return lot.select(["host", "lot"]).slice(0, 1).append_column("expression", pa.array([wrapper.to_json()]))
 
 
@@ -148,18 +167,27 @@ def _articles(expression: Part) -> int:
     return max((slot.usage.articles for slot in expression.slots()), default=0)
 
 
-def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        wanted = []
-        for wrapper, expression in zip(batch["wrapper"], batch["expression"]):
-            wanted.append(article_marks(_matched(from_json(wrapper.as_py()), from_json(expression.as_py()))))
-        yield batch.select(["host", "layout_id"]).append_column("wanted", pa.array(wanted, pa.list_(pa.int32())))
+def _chosen(layouts: DataFrame, wrappers: DataFrame, fan_in: int) -> DataFrame:
+    """The ``wanted`` slots of each layout. A wrapper can be large, so it is sent and read once for a whole lot."""
+    lots = _in_lots(layouts, fan_in).groupBy("host", "lot")
+    copies = _in_lots(layouts, fan_in).select("host", "lot").distinct()
+    copies = wrappers.join(copies, "host").groupBy("host", "lot")
+    return lots.cogroup(copies).applyInArrow(_choose, "host string, layout_id binary, wanted array<int>")
+
+
+def _choose(lot: pa.Table, wrappers: pa.Table) -> pa.Table:
+    wrapper, wanted = from_json(wrappers["wrapper"][0].as_py()), []
+    for expression, texts in zip(lot["expression"], lot["recurring"]):
+        recurring = {text["slot"]: Recurrence(*map(text.get, Recurrence._fields)) for text in texts.as_py() or ()}
+        wanted.append(article_marks(_matched(wrapper, from_json(expression.as_py())), recurring))
+    return lot.select(["host", "layout_id"]).append_column("wanted", pa.array(wanted, pa.list_(pa.int32())))
 
 
 def _matched(wrapper: Part, layout: Part) -> Part:
-    """The wrapper, marked with the layout's slot numbers. It counts the layout's pages already, except where pruned."""
+    """The wrapper, marked with the layout's slot numbers. A slot that finds no partner keeps the layout's counts."""
     usages = [slot.usage for slot in layout.slots()]
-    matched = align(wrapper, layout.with_slots({"usage": Usage(), "marks": (slot,)} for slot in range(len(usages))))
+    marked = layout.with_slots({"usage": Usage(), "marks": (slot,)} for slot in range(len(usages)))
+    matched = align(wrapper.with_only({GROUP}.union(*layout.paths())), marked)
     return matched.with_slots(
         {} if slot.usage.blocks else {"usage": usages[slot.marks[0]]} for slot in list(matched.slots())
     )

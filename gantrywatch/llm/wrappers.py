@@ -31,7 +31,6 @@ _PROSE_TAGS = RUNNING_TEXT | _LISTS | {"figure"}
 _LINKED_SHARE = 0.7
 
 _LONGEST_GROUP = 4
-_MOST_PARTS = 64
 
 
 class Usage(NamedTuple):
@@ -83,6 +82,18 @@ class Part(NamedTuple):
         for part in self.parts:
             yield from part.slots()
 
+    def paths(self) -> Iterator[tuple[str, ...]]:
+        """For each slot in page order, the labels from this part down to it. Groups are no elements, and left out."""
+        own = () if self.label == GROUP else (self.label,)
+        if self.is_slot:
+            yield own
+        for part in self.parts:
+            yield from (own + path for path in part.paths())
+
+    def with_only(self, labels: set[str]) -> "Part":
+        """A copy without the inner parts that have other labels."""
+        return self._replace(parts=tuple(part.with_only(labels) for part in self.parts if part.label in labels))
+
     def with_slots(self, changes: Iterator[dict]) -> "Part":
         """A copy in which the slots, in page order, have their fields changed."""
         if self.is_slot:
@@ -152,11 +163,11 @@ def condensed(part: Part) -> Part:
     return part._replace(parts=tuple(condensed(_aligned_all([part.parts[place] for place in lot])) for lot in lots))
 
 
-def pruned(part: Part) -> Part:
-    """Forget the least used parts of very long lists. A page that has them brings them back when it is aligned."""
-    uses = [sum(slot.usage.blocks for slot in inner.slots()) for inner in part.parts]
-    kept = sorted(sorted(range(len(uses)), key=lambda place: -uses[place])[:_MOST_PARTS])
-    return part._replace(parts=tuple(pruned(part.parts[place]) for place in kept))
+def merged(expressions: list[Part]) -> Part:
+    """The wrapper of some expressions, with all their counts. Halving keeps it from being copied over and over."""
+    if len(expressions) > 16:
+        expressions = [merged(expressions[: len(expressions) // 2]), merged(expressions[len(expressions) // 2 :])]
+    return reduce(lambda known, new: condensed(align(known, new)), map(condensed, expressions))
 
 
 def _folded(parts: list[Part]) -> tuple[Part, ...]:
@@ -208,8 +219,9 @@ def _kind(part: Part) -> tuple:
 
 
 def _container(part: Part) -> object:
-    """Prose is like nothing here, so that a chance match between two articles does not tear their template apart."""
-    return object() if part.is_prose else (_content(part), _outline(part))
+    """Mere text is like nothing here, so that a chance match between articles does not tear their template apart."""
+    mere_text = part.is_prose or all(inner.is_slot for inner in part.parts)
+    return object() if mere_text else (_content(part), _outline(part))
 
 
 def _content(part: Part) -> tuple:
@@ -229,13 +241,20 @@ def _aligned_lists(known: tuple[Part, ...], new: tuple[Part, ...]) -> tuple[Part
 
 def _with_groups_of(model: tuple[Part, ...], parts: tuple[Part, ...]) -> tuple[Part, ...]:
     """Where ``model`` repeats a list that ``parts`` has only once, make that a group too, so that the two align."""
-    for group in (part for part in model if part.label == GROUP):
-        if any(_name(part) == _name(group) for part in parts):
+    groups = [part for part in model if part.label == GROUP]
+    names = set(map(_name, parts)) if groups else set()
+    for group in groups:
+        if _name(group) in names:
             continue
         wanted, labels = [part.label for part in group.parts], [part.label for part in parts]
         for start in range(len(parts) - len(wanted) + 1):
-            if labels[start : (end := start + len(wanted))] == wanted:
-                parts = (*parts[:start], Part(GROUP, parts[start:end]), *parts[end:])
+            if labels[start : (end := start + len(wanted))] != wanted:
+                continue
+            found = Part(GROUP, parts[start:end])
+            # By labels alone, an article's last paragraph and the comments after it would pass for two of its blocks.
+            if not group.is_prose or _name(found) == _name(group):
+                parts = (*parts[:start], found, *parts[end:])
+                names.add(_name(found))
                 break
     return parts
 

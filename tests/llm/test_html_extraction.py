@@ -133,6 +133,35 @@ def test_long_irregular_articles_come_without_their_surroundings(spark, markups)
     assert wrong_pages(spark, cases) == []
 
 
+def test_the_last_blocks_of_an_article_do_not_go_with_its_comments(spark):
+    assert wrong_pages(spark, list(site_pages("flat", blocks=30, markups=(*BLOCKS, "<div>{}</div>")))) == []
+
+
+def varied_page(number: int, addition: str = "") -> tuple[str, str, str]:
+    """A page with a layout of its own, made of 30 of the host's 100 kinds of paragraphs."""
+    kinds = random.Random(number).sample(range(100), 30)
+    title, *texts = (prose(f"varied {number} {n}", 25) for n in range(31))
+    paragraphs = "".join(f"<p class='k{kind}'>{text}</p>" for kind, text in zip(kinds, texts))
+    page = f"<article><h1>{title}</h1>{paragraphs}{addition}</article>"
+    return f"https://varied.example.org/{number}", page, "\n".join([title, *texts])
+
+
+@pytest.mark.parametrize("fan_in", [8, 256])
+def test_a_notice_beside_three_of_many_varied_articles_is_template(spark, fan_in):
+    notice = f"<div>{prose('notice', 12)}</div>"
+    cases = [varied_page(number, notice * (number % 40 == 7)) for number in range(120)]
+    assert wrong_pages(spark, cases, fan_in=fan_in) == []
+
+
+def test_quotations_that_articles_share_and_texts_of_only_two_stay(spark):
+    cases = []
+    for number in range(12):
+        quotation, remark = prose(f"quotation {max(number, 3)}", 8), prose("remark", 8) * (number < 2)
+        url, page, text = varied_page(number, f"<blockquote>{quotation}</blockquote><div>{remark}</div>")
+        cases.append((url, page, f"{text}\n{quotation}\n{remark}".strip()))
+    assert wrong_pages(spark, cases * 2) == []
+
+
 def test_a_hosts_wrapper_tells_constant_text_from_data(spark):
     rows = [(n, f"https://User@Example.org:80/{n}", "<h2>Site</h2>" + f"<p>article {n}" * n) for n in (1, 2)]
     [(host, expression)] = listed(infer_wrappers(documents(spark, rows, PAGES)))
