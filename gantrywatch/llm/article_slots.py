@@ -8,22 +8,20 @@ structure. Where a site names its parts, the names are used too. The article is
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from gantrywatch.llm.html_tokens import HEADINGS, UNWANTED_WORDS, label_words
+from gantrywatch.llm.html_tokens import (
+    ARTICLE_TAGS,
+    COMMENT_WORDS,
+    HEADINGS,
+    SURROUNDING_TAGS,
+    SURROUNDING_WORDS,
+    label_words,
+)
 from gantrywatch.llm.wrappers import GROUP, ITEMS, LINKS, Part
 
 # A text is template once it has been the only one in its slot beside this many different articles.
 TEMPLATE_ARTICLES = 3
 
-# The elements and the words in classes, ids and roles by which sites mark what surrounds an article.
-_SURROUNDING_TAGS = frozenset("aside button dialog footer header menu nav".split())
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
-_SURROUNDING_WORDS = UNWANTED_WORDS | frozenset(
-    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup recommended related share
-    sharing sidebar signup social subscribe toolbar widget""".split()
-)
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_ARTICLE_TAGS = frozenset({"article", "main"})
 _CELL_TAGS = ITEMS | {"tr", "td", "th"}
 _LABEL_TAGS = HEADINGS | _CELL_TAGS
 
@@ -82,15 +80,15 @@ def _without_surroundings(part: Part, page_weight: float, within: str | None) ->
     if (within or words & _ARTICLE_WORDS) and "header" in {part.tag, *words}:
         titles = (inner for inner in _descendants(part) if inner.tag == "h1")
         return next((title for title in titles if within == "article" or _weight(title)), None)
-    if part.tag in _SURROUNDING_TAGS:
+    if part.tag in SURROUNDING_TAGS:
         return None
-    if part.tag == "form" or words & (_SURROUNDING_WORDS | _COMMENT_WORDS):
+    if part.tag == "form" or words & (SURROUNDING_WORDS | COMMENT_WORDS):
         # Names such as 'content-sidebar-wrap', and forms, can also enclose the article itself.
         bulky = _has_paragraphs(part) and 2 * _weight(part) > page_weight
-        encloses = not words & _COMMENT_WORDS and (bulky or within != "article" and _declares_article(part))
+        encloses = not words & COMMENT_WORDS and (bulky or within != "article" and _declares_article(part))
         if not (encloses or _is_titled_text(part)):
             return None
-    within = part.tag if part.tag in _ARTICLE_TAGS else within
+    within = part.tag if part.tag in ARTICLE_TAGS else within
     parts = tuple(filter(None, (_without_surroundings(inner, page_weight, within) for inner in part.parts)))
     return part._replace(parts=parts) if parts or part.is_slot else None
 
@@ -138,7 +136,7 @@ def _is_record(part: Part) -> bool:
 
 def _declares_article(part: Part) -> bool:
     """Whether there is an ``article`` or ``main`` element in a part that is not one of a list."""
-    return not part.repeated and (part.tag in _ARTICLE_TAGS or any(map(_declares_article, part.parts)))
+    return not part.repeated and (part.tag in ARTICLE_TAGS or any(map(_declares_article, part.parts)))
 
 
 def _is_titled_text(part: Part) -> bool:

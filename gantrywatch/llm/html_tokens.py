@@ -3,6 +3,7 @@
 import html
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,18 @@ _INLINE_CONTAINERS = frozenset("ins small span".split())
 # The words in a label that mark an advert or a text that is not shown, on inline elements too.
 UNWANTED_WORDS = frozenset("ad ads advert advertisement advertising hidden promo sponsor sponsored".split())
 
+# The elements and the words in classes, ids and roles by which sites mark what surrounds an article.
+SURROUNDING_TAGS = frozenset("aside button dialog footer header menu nav".split())
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
+SURROUNDING_WORDS = UNWANTED_WORDS | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup recommended related share
+    sharing sidebar signup social subscribe toolbar widget""".split()
+)
+ARTICLE_TAGS = frozenset({"article", "main"})
+_ROLE_TAGS = SURROUNDING_TAGS | ARTICLE_TAGS | {"form"}
+_ROLE_WORDS = SURROUNDING_WORDS | COMMENT_WORDS
+
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -29,8 +42,9 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Deeper elements still separate blocks of text, but add no structure.
+# Trees are walked by recursion, so very deep ones are shortened between this many outer and inner levels.
 MAX_DEPTH = 48
+_INNER_LEVELS = 16
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""", re.I | re.S
@@ -79,7 +93,7 @@ def tokenize(page: str) -> list[Token]:
         elif name in _BLOCKS:
             stream.open(name, _label(name, attributes) if attributes else name)
     stream.close_down_to(0)
-    return stream.tokens
+    return _shortened(stream.tokens) if stream.deepest > MAX_DEPTH else stream.tokens
 
 
 def label_words(label: str) -> set[str]:
@@ -117,11 +131,53 @@ def _label(name: str, attributes: str) -> str:
     return ".".join([name, *sorted(words - {""})])
 
 
+def _shortened(tokens: list[Token]) -> list[Token]:
+    """The stream without the tags of the elements between the outer and the inner levels that have no new role.
+
+    All texts stay, each still within an element of every role that it was in, such as article, footer or advert.
+    """
+    heights, kept = _heights(tokens), []
+    around: list[tuple[bool, set[str]]] = [(True, set())]
+    for place, token in enumerate(tokens):
+        stays = True
+        if token is None:
+            stays, _ = around.pop()
+        elif isinstance(token, str):
+            _, roles = around[-1]
+            if len(around) > MAX_DEPTH and heights[place] > _INNER_LEVELS:
+                new = _roles(token) - roles
+                stays, roles = (True, roles | new) if new else (False, roles)
+            around.append((stays, roles))
+        if stays:
+            kept.append(token)
+    return kept
+
+
+def _heights(tokens: list[Token]) -> list[int]:
+    """For the place of each label, the number of levels from its element down to the deepest one in it."""
+    heights, around = [1] * len(tokens), []
+    for place, token in enumerate(tokens):
+        if isinstance(token, str):
+            around.append(place)
+        elif token is None:
+            height = heights[around.pop()]
+            if around:
+                heights[around[-1]] = max(heights[around[-1]], height + 1)
+    return heights
+
+
+def _roles(label: str) -> set[str]:
+    tag, words = label.partition(".")[0], label_words(label) & _ROLE_WORDS
+    return words | {f"<{tag}>"} if tag in _ROLE_TAGS else words
+
+
 class _Stream:
     def __init__(self):
         self.tokens: list[Token] = []
         self.in_link = False
+        self.deepest = 0
         self._open: list[str] = []
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._linked = 0
         # For an unwanted inline element and each one open within it, how many blocks were open at its start.
@@ -154,22 +210,24 @@ class _Stream:
             self.close_down_to(len(self._open) - 1)
         if name in _IMPLIED_ENDS:
             self.close(*_IMPLIED_ENDS[name])
-        if len(self._open) < MAX_DEPTH:
-            self.tokens.append(label)
+        self.tokens.append(label)
+        self._depths[name].append(len(self._open))
         self._open.append(name)
+        self.deepest = max(self.deepest, len(self._open))
 
     def close(self, names: set[str] | frozenset[str], fences: set[str] = frozenset()) -> None:
         self.end_text()
-        for depth in reversed(range(max(0, len(self._open) - MAX_DEPTH), len(self._open))):
-            if self._open[depth] in names:
-                self.close_down_to(depth)
-            if depth == len(self._open) or self._open[depth] in fences:
-                return
+        if (depth := self._innermost(names)) > self._innermost(fences):
+            self.close_down_to(depth)
+
+    def _innermost(self, names: set[str] | frozenset[str]) -> int:
+        return max((depths[-1] for name in names if (depths := self._depths[name])), default=-1)
 
     def close_down_to(self, depth: int) -> None:
         self.end_text()
-        self.tokens += [None] * (min(len(self._open), MAX_DEPTH) - depth)
-        del self._open[depth:]
+        while len(self._open) > depth:
+            self._depths[self._open.pop()].pop()
+            self.tokens.append(None)
         while self._muted and self._muted[-1] > depth:
             self._muted.pop()
         self.in_link = False

@@ -162,6 +162,25 @@ def test_quotations_that_articles_share_and_texts_of_only_two_stay(spark):
     assert wrong_pages(spark, cases * 2) == []
 
 
+def test_deep_nesting_does_not_let_surroundings_into_the_article(spark):
+    title, first, last, other = (prose(seed, 12) for seed in ("title", "first", "last", "other"))
+    templates = [
+        "<article><h1>{title}</h1><p>{first}</p>{deep}<p>{last}</p></article>{around}<div>{other}</div>",
+        "<article><h1>{title}</h1>{deep}<p>{first}</p>{around}<p>{last}</p></article>",
+        "<article><h1>{title}</h1>{deep}<p>{first}</p><aside>{deep}{other}</aside><p>{last}</p></article>",
+        "{deep}<form><div>{other}</div><article><h1>{title}</h1><p>{first}{deep}<p>{last}</article>{around}</form>",
+    ]
+    around = f"<footer>{other}</footer><aside>{other}</aside><div class='ad'>{other}</div><p class='share'>{other}</p>"
+    texts = {"title": title, "first": first, "last": last, "other": other, "around": around}
+    article = f"{title}\n{first}\n{last}"
+    cases = [
+        (f"https://deep-{number}-{depth}.example.org/", template.format(deep="<div>" * depth, **texts), article)
+        for number, template in enumerate(templates)
+        for depth in (3, 48, 70, 5000)
+    ]
+    assert wrong_pages(spark, cases) == []
+
+
 def test_a_hosts_wrapper_tells_constant_text_from_data(spark):
     rows = [(n, f"https://User@Example.org:80/{n}", "<h2>Site</h2>" + f"<p>article {n}" * n) for n in (1, 2)]
     [(host, expression)] = listed(infer_wrappers(documents(spark, rows, PAGES)))
