@@ -13,9 +13,12 @@ from gantrywatch.llm.html_extraction import extract_main_text
 from gantrywatch.llm.jaccard_join import similarity_groups
 from gantrywatch.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from gantrywatch.llm.licenses import scan_licenses
+from gantrywatch.llm.line_dedup import dedup_lines
 from gantrywatch.llm.packing import cut_pieces, pack_pieces
+from gantrywatch.llm.ranked_search import search
 from gantrywatch.llm.segmentations import Vocabulary
 from gantrywatch.llm.suffix_dedup import find_repeats
+from gantrywatch.llm.token_alignment import align_tokens
 from gantrywatch.llm.token_files import read_documents, write_token_files
 from gantrywatch.llm.tokenizing import vocabulary_file
 from gantrywatch.llm.top_k import quantize, top_k
@@ -174,3 +177,61 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages whose content-defined chunks have occurred before, and how much went."""
     return dedup_chunks(read_table(spark, folder, "documents")).drop("spans")
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because three or more documents hold them, and a digest of the rest."""
+    kept = dedup_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+SHARED_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS position, unnest(parts) AS text
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, regexp_replace({_LOWER_SQL}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM lines
+), judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3 AND doc_id < max(doc_id) OVER same AS goes
+    FROM keyed WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(text, chr(10) ORDER BY position) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, how usual its links are, and a digest of that."""
+    aligned = align_tokens(
+        read_table(spark, folder, "documents"),
+        vocabulary_file("byte_bpe_50k.json"),
+        vocabulary_file("piece_bpe_32k.model"),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.select(*aligned.drop("groups").columns, F.col("groups").alias("groups_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by its words."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+RANKED_DOCUMENTS_SQL = f"""
+WITH words AS (SELECT doc_id, unnest({_WORDS_SQL}) AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, count(*) AS terms FROM words),
+norms AS (
+    SELECT doc_id, 50 + (50 * count(*) * documents) // terms AS norm
+    FROM words, corpus GROUP BY doc_id, documents, terms
+), postings AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, documents
+), scored AS (
+    SELECT item_id, doc_id, sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_WORDS_SQL}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored QUALIFY rank <= 50
+"""

@@ -12,11 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from gantrywatch.llm import queries
-from tests.llm import test_chunk_dedup, test_suffix_dedup
+from tests.llm import test_chunk_dedup, test_suffix_dedup, test_token_alignment
 from tests.llm.test_decontamination import words_of
 from tests.llm.test_token_output import BYTES, WORDS, ids_of
 from tests.rows import listed
 
+STATEMENTS = [name for name in vars(queries) if name.endswith("_SQL") and not name.startswith("_")]
+
 
 def read(folder: str, table: str, *columns: str) -> list[tuple]:
     return sorted(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
@@ -31,7 +33,7 @@ def texts(small_data):
     return read(small_data, "documents", "doc_id", "text")
 
 
-@pytest.mark.parametrize("name", ["nearest_vectors", "near_duplicate_groups", "benchmark_contamination"])
+@pytest.mark.parametrize("name", [name.removesuffix("_SQL").lower() for name in STATEMENTS])
 def test_results_equal_their_sql(spark, small_data, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings", "benchmark"):
@@ -94,3 +96,11 @@ def test_base_notices_are_counted_exactly(spark, small_data, texts):
     scanned = listed(queries.license_notices(spark, small_data))
     assert [row[:6] for row in scanned] == expected and any(row[2] for row in expected)
     assert all(set(row[5].split(",")) <= {"", *row[6].split(",")} for row in scanned)
+
+
+def test_token_alignments(spark, small_data, texts):
+    expected = [
+        (*figures, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for *figures, groups in test_token_alignment.brute_force(texts)
+    ]
+    assert listed(queries.token_alignments(spark, small_data)) == expected
