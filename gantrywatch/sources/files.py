@@ -1,13 +1,20 @@
-"""The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
+"""The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system.
+
+The library removes nothing but folders that the same run has made: a ``StagingFolder``, or one passed to ``claim``.
+"""
 
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_COMPLETE_MARKER = "_COMPLETE"
+# How Hadoop reports a file that is missing or was left half written.
+_INCOMPLETE = ("FileNotFoundException", "ChecksumException", "EOFException")
+
+_made_by_this_run: set[str] = set()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,13 +29,20 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Like ``full_uri``, but without escapes, as Spark itself takes paths."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, listed only as far as they are asked for; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        entries = file_system.listStatusIterator(location)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
+    return (entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def parquet_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each Parquet file directly inside a folder."""
+    return [entry.getLen() for entry in _entries(spark, folder) if entry.getPath().getName().endswith(".parquet")]
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
@@ -41,19 +55,47 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Record that everything in a folder has been written."""
-    write_note(spark, f"{folder}/{_COMPLETE_MARKER}")
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or '' if it is missing or fails its checksum. Any other failure raises."""
+    file_system, location = _locate(spark, path)
+    try:
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _INCOMPLETE:
+            raise
+        return ""
+
+
+def claim(folder: str) -> None:
+    """Note that this run has just made a folder and all that is in it."""
+    _made_by_this_run.add(folder)
+
+
+def move_out(spark: SparkSession, own_folder: str, name: str, target: str) -> None:
+    """Move a subfolder of a claimed folder to a path that is not in use, and claim it there."""
+    if own_folder not in _made_by_this_run:
+        raise ValueError(f"{own_folder} was not made by this run.")
+    (file_system, source), (_, destination) = _locate(spark, f"{own_folder}/{name}"), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"{own_folder}/{name} cannot be moved to {target}.")
+    claim(target)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder has been marked complete."""
-    return exists(spark, f"{folder}/{_COMPLETE_MARKER}")
+def discard_if_claimed(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made. Any other is left as it is."""
+    if folder in _made_by_this_run:
+        _made_by_this_run.remove(folder)
+        _remove(spark, folder)
 
 
 @dataclass(frozen=True)
 class StagingFolder:
-    """A uniquely named folder that this run makes under ``parent``: the only thing the library ever removes."""
+    """A uniquely named folder that this run makes under ``parent``."""
 
     spark: SparkSession
     parent: str
@@ -64,12 +106,23 @@ class StagingFolder:
         return f"{self.parent}/{self.name}"
 
     def discard(self) -> None:
-        """Remove the folder, its marker first, so that a half-removed folder never looks complete."""
-        for path in (f"{self.path}/{_COMPLETE_MARKER}", self.path):
-            file_system, location = _locate(self.spark, path)
-            file_system.delete(location, True)
+        """Remove the folder."""
+        _remove(self.spark, self.path)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def _entries(spark: SparkSession, folder: str) -> Iterator[JavaObject]:
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

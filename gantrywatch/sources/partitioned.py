@@ -1,52 +1,81 @@
-"""A plain partitioned Parquet table that jobs change one partition at a time."""
+"""A partitioned Parquet table whose changes take effect all at once, through a commit record.
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+A partition has two homes: its plain folder ``COLUMN=VALUE``, and a spare one of the same name under ``_spare``. New
+content is written to the home that is not in use, and appended rows to a hidden *layer* in the one that is. Neither
+counts until the record lists it. Whatever earlier runs have left in a home goes when Spark next overwrites it.
+"""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+import time
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gantrywatch.sources import files
+from gantrywatch.sources.commits import Batch, Commit, CommitLog
+
+READ_SECONDS_SETTING = "spark.gantrywatch.readSeconds"
+DEFAULT_READ_SECONDS = 3600
 
 Partitions = Collection[str | int]
+Folders = Mapping[str, list[str]]
+Change = Callable[[DataFrame], DataFrame]
+
+_PLAIN, _SPARE = "", "_spare/"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet folder with one partition column, for one writer at a time.
+    """A Parquet folder with one partition column, for one writer at a time and any number of readers.
 
-    ``schema`` lists the partition column last. Its values are days, hours or ids that the library
-    derives itself: never null, safe in a path, and few enough to list.
+    ``schema`` lists the partition column last. Its values are days, hours or ids that the library derives itself:
+    never null, safe in a path, and few enough to list. ``on_commit`` is called after each commit, while the folders
+    of the one before are still there.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str
+    on_commit: Callable[[], None] = field(default=lambda: None, compare=False)
+
+    def last_commit(self) -> Commit:
+        """The record that readers follow now."""
+        return self._log.latest()
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The table, or some of its partitions without listing the others; empty before the first write.
+        """The table as last committed, or some of its partitions; empty before the first write.
 
-        A rewrite that was staged but stopped before its end reads as if it had finished.
+        The result stays readable through appends, and through compactions for ``spark.gantrywatch.readSeconds``.
+        A rewrite does not wait for it, so it may then fail, but it never gives a mixture of two states.
         """
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        rows = self._parquet(self.path, *folders) if folders else self._empty()
-        for staged in self._unfinished():
-            rows = rows.where(~self._within(self._staged_partitions(staged))).unionByName(self._parquet(staged))
-        return rows if partitions is None else rows.where(self._within(partitions))
+        while True:
+            commit = self.last_commit()
+            try:
+                rows = self._rows_in(self.folders(commit, partitions))
+            except AnalysisException:
+                if self.last_commit().swaps == commit.swaps:
+                    raise
+            else:
+                if self.last_commit().swaps == commit.swaps:
+                    return rows
+
+    def folders(self, commit: Commit, partitions: Partitions | None = None) -> Folders:
+        """The folders of all or some partitions under a commit, given from the table's own."""
+        if partitions is None:
+            prefix = self._home(_PLAIN, "")
+            names = files.names_in(self.spark, self.path)
+            values = {*commit.folders, *(name.removeprefix(prefix) for name in names if name.startswith(prefix))}
+        else:
+            values = {value for value in map(str, partitions) if value in commit.folders or self._has(_PLAIN, value)}
+        return {value: commit.folders.get(value, [self._home(_PLAIN, value)]) for value in sorted(values)}
 
     def partitions(self) -> list[str]:
-        """The names of the partitions that ``read`` would look at, from the folder alone."""
-        prefix = f"{self.partition}="
-        listed = (name for folder in (self.path, *self._unfinished()) for name in files.names_in(self.spark, folder))
-        return sorted({name.removeprefix(prefix) for name in listed if name.startswith(prefix)})
-
-    def version_of(self, partition: str | int) -> str:
-        """A name for the present content of a partition, which changes whenever the partition is replaced."""
-        self._finish_stopped_rewrites()
-        names = files.names_in(self.spark, self._folder(partition))
-        return min((name for name in names if name.endswith(".parquet")), default="")
+        """The names of the partitions that ``read`` would look at."""
+        return list(self.folders(self.last_commit()))
 
     def partitions_of(self, rows: DataFrame) -> list[str | int]:
         """The partitions that ``rows`` fall into."""
@@ -58,91 +87,171 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(self.balanced(rows)).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._finish_stopped_rewrites()
-        self._writer(self.balanced(rows)).parquet(self.path, "append")
+        if stored := self.partitions():
+            self.rewrite({*stored, *map(str, self.partitions_of(rows))}, lambda _: self.balanced(rows))
+        else:
+            self._writer(self.balanced(rows), "static").parquet(self.path)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add all rows or none, at a cost that does not depend on the stored ones. A repeated ``batch`` is skipped."""
+        commit = self.finish_stopped_rewrite()
+        if not commit.has(batch) and (layers := self._write_layers(self.balanced(rows), commit)):
+            stored = self.folders(commit, layers)
+            extended = {value: [*stored[value], layer] for value, layer in layers.items()}
+            self._commit(replace(commit.taking(batch), appended=sorted({*commit.appended, *layers})), extended)
 
     def replace(self, partitions: Partitions, rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``partitions``. The old content stays if computing them fails."""
-        self._finish_stopped_rewrites()
-        self._swap(partitions, self.balanced(rows) if len(partitions) > 1 else rows.hint("rebalance"))
+        """Make ``rows`` the content of ``partitions``, for results that can be computed again after a stop.
 
-    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``partitions`` by ``change`` of what they hold. Applying ``change`` twice must equal once.
+        They are written only once. The old content stays if computing them fails.
+        """
+        commit = self.finish_stopped_rewrite()
+        rows = self.balanced(rows) if len(partitions) > 1 else rows.hint("rebalance")
+        if commit.folders.keys() & map(str, partitions):
+            self.rewrite(partitions, lambda _: rows)
+        else:
+            self._swap(partitions, rows)
+
+    def rewrite(self, partitions: Partitions, change: Change, batch: Batch | None = None) -> None:
+        """Replace ``partitions`` by ``change`` of what they hold, so that none of their old files remains.
 
-        Spark swaps a partition by deleting it and then moving the new one in, so a stop in between would
-        lose rows that exist nowhere else. The new content is therefore staged in full first, and the next
-        writer finishes any swap that it finds unfinished.
+        Spark swaps a partition by deleting it and then moving the new one in. So the new content is committed in the
+        spare homes first, and copied from there; the next writer finishes a copy that was stopped.
 
         Rows that ``change`` merely passes on are never shuffled; it should make any others ``balanced``.
         """
-        self._finish_stopped_rewrites()
-        if not any(self._some_file(value) for value in partitions):
-            self._swap(partitions, change(self._empty()))
+        values, commit = sorted(map(str, partitions)), self.finish_stopped_rewrite()
+        if commit.has(batch) or not values:
             return
-        stage = files.StagingFolder(self.spark, self._staging)
-        self._writer(change(self.read(partitions))).parquet(stage.path)
-        files.write_note(self.spark, f"{stage.path}/_partitions/list", "".join(f"{value}\n" for value in partitions))
-        files.mark_complete(self.spark, stage.path)
-        self._swap(partitions, self._parquet(stage.path))
-        stage.discard()
-
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        commit = self._copy_to_plain([value for value in values if self._side_of(value, commit) == _SPARE], commit)
+        staged = self._overwrite_homes(_SPARE, values, change(self._rows_in(self.folders(commit, values))))
+        self._commit(replace(commit.taking(batch), unfinished=values, swaps=commit.swaps + 1), staged)
+        self.finish_stopped_rewrite()
+
+    def upsert(self, changes: DataFrame, combine: Change) -> None:
         """Merge ``changes`` into their partitions; ``combine`` folds old and new rows into one per key."""
 
         def merged(stored: DataFrame) -> DataFrame:
             return self.balanced(combine(stored.select(*changes.columns).union(changes)))
 
-        if partitions := self.partitions_of(changes):
-            self.rewrite(partitions, merged)
+        self.rewrite(self.partitions_of(changes), merged)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
+    def finish_stopped_rewrite(self) -> Commit:
+        """Complete a rewrite that has been committed but not copied, and return the last commit."""
+        commit = self.last_commit()
+        return self._copy_to_plain(commit.unfinished, commit)
 
-    def _unfinished(self) -> list[str]:
-        stages = (f"{self._staging}/{name}" for name in files.names_in(self.spark, self._staging))
-        return [
-            stage
-            for stage in stages
-            if files.is_complete(self.spark, stage) and not files.exists(self.spark, f"{stage}/_APPLIED")
-        ]
+    def settle(self) -> None:
+        """Bring all rows into the plain folders, where readers that know no commit record find them."""
+        self.rewrite(self.finish_stopped_rewrite().folders, self.balanced)
 
-    def _staged_partitions(self, stage: str) -> list[str]:
-        return [row.value for row in self.spark.read.text(f"{stage}/_partitions/list").collect()]
+    def merge(self, commit: Commit, chosen: Folders, arrange: Change) -> Commit:
+        """Replace the ``chosen`` folders of each partition by one, which holds ``arrange`` of their rows.
 
-    def _finish_stopped_rewrites(self) -> None:
-        for stage in self._unfinished():
-            self._swap(self._staged_partitions(stage), self._parquet(stage))
-            files.write_note(self.spark, f"{stage}/_APPLIED")
+        A whole partition goes to its other home, unless a read may still need that one. Nothing else is touched
+        that was in use during the last ``spark.gantrywatch.readSeconds``.
+        """
+        stored, commit = self.folders(commit, chosen), self._release_retired(commit)
+        merged = {}
+        for side in (_PLAIN, _SPARE):
+            whole = {
+                value: folders
+                for value, folders in chosen.items()
+                if folders == stored[value] and self._side_of(value, commit) != side
+                if not _any_within(commit.retired, self._home(side, value))
+            }
+            merged |= self._overwrite_homes(side, whole, arrange(self._rows_in(whole))) if whole else {}
+        if partly := {value: folders for value, folders in chosen.items() if value not in merged}:
+            layers = self._write_layers(arrange(self._rows_in(partly)), commit)
+            for value, folders in partly.items():
+                merged[value] = [folder for folder in stored[value] if folder not in folders]
+                merged[value] += [layers[value]] if value in layers else []
+        superseded = {folder: time.time() for folders in chosen.values() for folder in folders}
+        return self._commit(replace(commit, retired=commit.retired | superseded), merged)
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_commits")
+
+    def _commit(self, commit: Commit, changed: Folders) -> Commit:
+        folders = {**commit.folders, **changed}
+        listed = {value: own for value, own in folders.items() if own != [self._home(_PLAIN, value)]}
+        commit = self._log.add(replace(commit, folders=listed))
+        self.on_commit()
+        return commit
+
+    def _copy_to_plain(self, values: list[str], commit: Commit) -> Commit:
+        if not values:
+            return commit
+        self._swap(values, self._rows_in(self.folders(commit, values)))
+        others = {value: folders for value, folders in commit.folders.items() if value not in values}
+        commit = self._commit(replace(commit, folders=others, unfinished=[], swaps=commit.swaps + 1), {})
+        for value in values:
+            files.discard_if_claimed(self.spark, f"{self.path}/{self._home(_SPARE, value)}")
+        return commit
+
+    def _release_retired(self, commit: Commit) -> Commit:
+        """Forget the folders that no read needs any more, and discard those that this run has made."""
+        since = time.time() - float(self.spark.conf.get(READ_SECONDS_SETTING, str(DEFAULT_READ_SECONDS)))
+        waiting = {folder: retired_at for folder, retired_at in commit.retired.items() if retired_at > since}
+        needed = [*waiting, *(folder for folders in commit.folders.values() for folder in folders)]
+        for folder in commit.retired.keys() - waiting.keys():
+            if not _any_within(needed, folder):
+                files.discard_if_claimed(self.spark, f"{self.path}/{folder}")
+        return replace(commit, retired=waiting)
 
     def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
-        old_files = {value: self._some_file(value) for value in partitions}
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        self._overwrite_homes(_PLAIN, partitions, rows)
+
+    def _overwrite_homes(self, side: str, partitions: Partitions, rows: DataFrame) -> Folders:
+        homes = {str(value): self._home(side, value) for value in partitions}
+        old_files = {home: self._some_file(home) for home in homes.values()}
+        self._writer(rows, "dynamic").parquet(f"{self.path}/{side}")
         # A dynamic overwrite leaves a partition alone when there is no new row for it.
-        for value, old_file in old_files.items():
+        for home, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                self._empty().drop(self.partition).write.parquet(self._folder(value), mode="overwrite")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition)
-
-    def _within(self, partitions: Partitions) -> Column:
-        return F.col(self.partition).isin(list(partitions))
-
-    def _folder(self, value: str | int) -> str:
-        return f"{self.path}/{self.partition}={value}"
-
-    def _some_file(self, value: str | int) -> str | None:
-        folder = self._folder(value)
-        names = (name for name in files.names_in(self.spark, folder) if name.endswith(".parquet"))
-        return next((f"{folder}/{name}" for name in names), None)
-
-    def _parquet(self, root: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", root).parquet(*folders or [root])
+                self._empty().drop(self.partition).write.parquet(f"{self.path}/{home}", mode="overwrite")
+        written = {value: home for value, home in homes.items() if self._has(side, value)}
+        for home in written.values() if side == _SPARE else ():
+            files.claim(f"{self.path}/{home}")
+        return {value: [home] if value in written else [] for value, home in homes.items()}
+
+    def _write_layers(self, rows: DataFrame, commit: Commit) -> dict[str, str]:
+        """Write a new layer in each partition that has rows, and return these."""
+        incoming, prefix, layers = f"{self.path}/_incoming", self._home(_PLAIN, ""), {}
+        self._writer(rows, "static").parquet(incoming)
+        files.claim(incoming)
+        for name in [name for name in files.names_in(self.spark, incoming) if name.startswith(prefix)]:
+            value = name.removeprefix(prefix)
+            layers[value] = f"{self._home(self._side_of(value, commit), value)}/_layers/{uuid.uuid4().hex}"
+            files.move_out(self.spark, incoming, name, f"{self.path}/{layers[value]}")
+        files.discard_if_claimed(self.spark, incoming)
+        return layers
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+
+    def _home(self, side: str, value: str | int) -> str:
+        return f"{side}{self.partition}={value}"
+
+    def _has(self, side: str, value: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{self._home(side, value)}")
+
+    def _side_of(self, value: str, commit: Commit) -> str:
+        return _SPARE if _any_within(commit.folders.get(value, ()), self._home(_SPARE, value)) else _PLAIN
+
+    def _some_file(self, home: str) -> str | None:
+        """Something in a home whose name a new write would not repeat."""
+        names = files.names_in(self.spark, f"{self.path}/{home}")
+        return next((f"{self.path}/{home}/{name}" for name in names if name != "_SUCCESS"), None)
+
+    def _rows_in(self, folders: Folders) -> DataFrame:
+        paths = {_PLAIN: [], _SPARE: []}
+        for folder in (folder for own in folders.values() for folder in own):
+            paths[_SPARE if folder.startswith(_SPARE) else _PLAIN].append(f"{self.path}/{folder}")
+        reader = self.spark.read.schema(self.schema)
+        scans = [reader.option("basePath", f"{self.path}/{side}").parquet(*own) for side, own in paths.items() if own]
+        return reduce(DataFrame.union, scans) if scans else self._empty()
 
     def _empty(self) -> DataFrame:
         return empty_frame(self.spark, self.schema)
@@ -151,3 +260,7 @@ class PartitionedTable:
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").where("false")
+
+
+def _any_within(folders: Iterable[str], outer: str) -> bool:
+    return any(f"{folder}/".startswith(f"{outer}/") for folder in folders)

@@ -1,7 +1,7 @@
 """The input tables, wherever they are kept."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch import schemas
 from gantrywatch.functions.times import OTHER_DAYS, day_partition
-from gantrywatch.sources import files
+from gantrywatch.sources import catalog, files
 from gantrywatch.sources.database import Database
 from gantrywatch.sources.partitioned import PartitionedTable
 
@@ -25,6 +25,8 @@ class Warehouse:
     With ``catalog_database`` the passages and the registry are read by name from that database of
     Spark's catalog instead; a session whose catalog lacks them enters them from the folder first. With
     ``database`` the tasks and area names come from a relational database.
+
+    Once the passages are partitioned by day, every way of reading them follows their commit record.
     """
 
     spark: SparkSession
@@ -37,12 +39,20 @@ class Warehouse:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def enter_in_catalog(self) -> None:
-        """Make the names in ``catalog_database`` known if they are not, as in a session without a metastore."""
-        names = (f"{self.catalog_database}.{table}" for table in (schemas.PASSAGES, schemas.REGISTRY))
-        if self.catalog_database and not all(map(self.spark.catalog.tableExists, names)):
+        """Make the names in ``catalog_database`` known if they are not, and bring them up to date."""
+        if not self.catalog_database:
+            return
+        names = [self.catalog_name(table) for table in (schemas.PASSAGES, schemas.REGISTRY)]
+        if not all(map(self.spark.catalog.tableExists, names)):
             if not files.exists(self.spark, self.path(schemas.PASSAGES)):
                 raise FileNotFoundError(f"{self.folder} holds no passages to enter in the catalog; load them first.")
             register_tables(self)
+        elif path := catalog.entered_path(self.spark, names[0]):
+            catalog.follow_commits(replace(self.passage_table(), path=path), names[0])
+
+    def catalog_name(self, table: str) -> str:
+        """The name of a table in Spark's catalog."""
+        return f"{self.catalog_database or DEFAULT_CATALOG_DATABASE}.{table}"
 
     def table(self, name: str) -> DataFrame:
         """One of the tables of ``gantrywatch.schemas``."""
@@ -50,7 +60,9 @@ class Warehouse:
             return self.database.read(name)
         if self.catalog_database and name in (schemas.PASSAGES, schemas.REGISTRY):
             self.enter_in_catalog()
-            return self.spark.table(f"{self.catalog_database}.{name}")
+            return self.spark.table(self.catalog_name(name))
+        if name == schemas.PASSAGES and self.is_partitioned():
+            return self.passage_table().read()
         return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self.path(name))
 
     def passages(self, days: tuple[str, str] | None = None, late: DataFrame | None = None) -> DataFrame:
@@ -68,8 +80,7 @@ class Warehouse:
 
         rows = self.table(schemas.PASSAGES)
         if FILED_DAY in rows.columns:
-            partition = F.col(FILED_DAY).cast("string")
-            rows = rows.where(within(partition) | (partition == OTHER_DAYS))
+            rows = rows.where(within(F.col(FILED_DAY)) | (F.col(FILED_DAY) == OTHER_DAYS))
         rows = rows.select(*schemas.PASSAGE_FIELDS)
         return (rows if late is None else rows.unionByName(late)).where(within(F.col("date")))
 
@@ -88,43 +99,42 @@ class Warehouse:
     def passage_table(self) -> PartitionedTable:
         """The passage table as jobs write it; its rows have the layout of ``as_stored``."""
         schema = f"{schemas.SCHEMAS[schemas.PASSAGES]}, origin string, {FILED_DAY} string"
-        return PartitionedTable(self.spark, self.path(schemas.PASSAGES), schema, FILED_DAY)
+        return PartitionedTable(self.spark, self.path(schemas.PASSAGES), schema, FILED_DAY, self._update_catalog)
 
     def partitioned_passages(self) -> PartitionedTable:
         """The ``passage_table``, for work that relies on its partitions. Raises if the folder has plain files."""
-        table = self.passage_table()
-        if any(name.endswith(".parquet") for name in files.names_in(self.spark, table.path)):
-            raise ValueError(f"{table.path} is not partitioned by day; export and load it once.")
-        return table
+        if self._has_plain_files():
+            raise ValueError(f"{self.path(schemas.PASSAGES)} is not partitioned by day; export and load it once.")
+        return self.passage_table()
 
+    def is_partitioned(self) -> bool:
+        """Whether the passages are stored by day, so that reading fewer days costs less."""
+        if self.catalog_database:
+            return FILED_DAY in self.table(schemas.PASSAGES).columns
+        return not self._has_plain_files() and files.exists(self.spark, self.path(schemas.PASSAGES))
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Enter the warehouse's passages and registry in the catalog as external tables, or bring them up to date.
+    def _has_plain_files(self) -> bool:
+        names = files.names_in(self.spark, self.path(schemas.PASSAGES))
+        return not all(name.startswith(("_", ".", f"{FILED_DAY}=")) for name in names)
 
-    A managed table of the same name is never replaced, because dropping it would delete its data.
-    """
+    def _update_catalog(self) -> None:
+        name = self.catalog_name(schemas.PASSAGES)
+        if catalog.entered_path(self.spark, name) == files.full_path(self.spark, self.path(schemas.PASSAGES)):
+            catalog.enter_table(self.passage_table(), name)
+
+
+def register_tables(warehouse: Warehouse) -> None:
+    """Enter the warehouse's passages and registry in the catalog, in place of what their names stood for."""
     spark = warehouse.spark
-    database = warehouse.catalog_database or DEFAULT_CATALOG_DATABASE
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": warehouse.folder}
-    )
-    layouts = {
-        schemas.PASSAGES: f"({warehouse.partitioned_passages().schema}) USING parquet PARTITIONED BY ({FILED_DAY})",
-        schemas.REGISTRY: f"({schemas.SCHEMAS[schemas.REGISTRY]}) USING parquet",
-    }
-    for table, layout in layouts.items():
-        name = f"{database}.{table}"
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; choose another catalog database.")
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) {layout} LOCATION :path", {"name": name, "path": warehouse.path(table)}
-        )
-    spark.catalog.recoverPartitions(f"{database}.{schemas.PASSAGES}")
+    name, path = warehouse.catalog_database or DEFAULT_CATALOG_DATABASE, files.full_path(spark, warehouse.folder)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": name, "path": path})
+    catalog.enter_table(warehouse.partitioned_passages(), warehouse.catalog_name(schemas.PASSAGES))
+    registry = schemas.SCHEMAS[schemas.REGISTRY], warehouse.path(schemas.REGISTRY)
+    catalog.enter_folder(spark, warehouse.catalog_name(schemas.REGISTRY), *registry)
 
 
 def as_stored(passages: DataFrame, origin: str = "stored") -> DataFrame:
-    """Passages with their partition and their ``origin``: 'stored' from a full load, 'upload' from a late file."""
+    """Passages with their partition and their ``origin``: 'stored' by a load, from an 'upload' or the 'feed'."""
     return passages.select(
         *schemas.PASSAGE_FIELDS, F.lit(origin).alias("origin"), day_partition("date").alias(FILED_DAY)
     )

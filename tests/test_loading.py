@@ -57,8 +57,9 @@ def test_tables_are_found_by_name_after_the_catalog_has_forgotten_them(spark, tm
     registry = write_files(tmp_path / "registry", cameras=["0001\t1", "0001\t10"])
     files = write_files(tmp_path / "in", day=[*map(line, rows)]), registry
     loading.load_warehouse(Warehouse(spark, str(tmp_path / "tables"), "later"), *files, str(tmp_path / "aside"))
-    for table in (schemas.PASSAGES, schemas.REGISTRY):
-        spark.sql(f"DROP TABLE later.{table}")
+    for table in spark.catalog.listTables("later"):
+        if not table.isTemporary:
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} later.{table.name}")
 
     warehouse = Warehouse(spark.newSession(), str(tmp_path / "tables"), "later")
     assert listed(adhoc.run_sql(warehouse, "SELECT count(*) FROM later.monitor_camera_info")) == [(2,)]

@@ -41,7 +41,7 @@ def test_an_upsert_leaves_other_partitions_and_no_staging_behind(spark, table):
         ("d", 1, "wed"),
     ]
     assert set(Path(table.path, "day=tue").iterdir()) == untouched
-    assert not list(Path(table.path, "_staging").iterdir())
+    assert not list(Path(table.path).glob("_*/day=*"))
 
 
 def test_a_rewrite_can_empty_a_partition(table):
