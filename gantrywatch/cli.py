@@ -19,13 +19,14 @@ from gantrywatch.plans.analyses import ANALYSES
 from gantrywatch.plans.runner import run_task
 from gantrywatch.plans.tasks import TaskError, load_task
 from gantrywatch.session import build_session
+from gantrywatch.sources.compaction import DEFAULT_FILE_BYTES, Compacted, merge_small_files
 from gantrywatch.sources.database import Database
 from gantrywatch.sources.results import ResultStore
 from gantrywatch.sources.text import read_tsv
 from gantrywatch.sources.warehouse import Warehouse
 from gantrywatch.streaming import alerts, boards, ingest, journeys, speed
 from gantrywatch.streaming.feed import open_feed
-from gantrywatch.streaming.job import DEFAULT_INTERVAL, await_all
+from gantrywatch.streaming.job import DEFAULT_INTERVAL
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ LIVE_JOBS = {
     "event-time-speed": speed.EventTimeSpeed,
     "alerts": alerts.WatchlistAlerts,
     "edited-alerts": alerts.EditedWatchlistAlerts,
+    "warehouse": ingest.WarehouseIngest,
     "ingest": ingest.PassageIngest,
     "deduplicate": ingest.Deduplicate,
     "last-seen": ingest.CarLastSeen,
@@ -96,6 +98,15 @@ def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
     maintenance.expire_passages(warehouse, args.first_kept_day)
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge each day's small passage files, and report the files and bytes before and after."""
+    table = warehouse.partitioned_passages()
+    for row in (Compacted._fields, *merge_small_files(table, args.file_bytes)):
+        print(*row, sep="\t")
+    if args.settle:
+        table.settle()
+
+
 def _index(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge passage files into a task's buckets of the presence index in the configured database."""
     database, lines = Database.from_settings(warehouse.spark), read_tsv(warehouse.spark, args.passages)
@@ -148,7 +159,9 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         "edits": partial(warehouse.table, schemas.WATCHLIST_EDITS),
         "registry": warehouse.registry,
         "areas": warehouse.areas,
+        "warehouse": warehouse,
         "route": args.route,
+        "file_bytes": args.file_bytes,
         "echo": args.echo,
     }
     needed = inputs.keys() & inspect.signature(kind).parameters
@@ -157,7 +170,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.catch_up:
         adhoc.preview(job.catch_up(feed))
     else:
-        await_all(job.start(feed, args.interval))
+        job.run(feed, args.interval)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -185,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     pair = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    file_bytes = {"type": int, "default": DEFAULT_FILE_BYTES, "help": "up to what size small files are merged"}
 
     task = command(_task)
     task.add_argument("task_id", type=int)
@@ -194,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, "passages", "registry", "quarantine")
     command(_merge, "uploads", "quarantine")
     command(_expire).add_argument("first_kept_day", type=datetime.date.fromisoformat)
+    compact = command(_compact)
+    compact.add_argument("--file-bytes", **file_bytes)
+    compact.add_argument("--settle", action="store_true", help="also bring all rows into the plain folders")
     command(_index, "passages", "quarantine").add_argument("task_id", type=int)
     command(_normalize, "folder")
     command(_export, "folder")
@@ -213,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--watchlist", metavar="FILE", help="a text file of plates, instead of the warehouse's list")
     stream.add_argument("--route", nargs="+", default=queries.MAIN_ROUTE, metavar="MONITOR")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
+    stream.add_argument("--file-bytes", **file_bytes)
     stream.add_argument("--echo", action="store_true", help="print the first speeds or alerts of every batch")
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the feed and print the result")
     stream.add_argument("--option", help="an option for Spark's stream reader", **pair)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.measures import BAND_FLOORS, HIGH_SPEED, SPEED_BANDS, measured_speed, parse_speed, speed_band
-from gantrywatch.functions.times import QUARTER_HOUR, day_of, floor_to
+from gantrywatch.functions.times import QUARTER_HOUR, day_of, floor_to, hour_of
 from gantrywatch.operators.filters import having, project_detail, timed
 from gantrywatch.operators.ranking import (
     Order,
@@ -69,6 +69,12 @@ def speed_percentiles(passages: DataFrame) -> DataFrame:
     return summary.select("monitor_id", "car_count", "avg_speed", "p15", "p50", "p85", "max_speed")
 
 
+def usual_speeds(passages: DataFrame) -> DataFrame:
+    """Each monitor's ``median_speed`` in each ``hour`` of the day; of two middle speeds, the lower."""
+    readings = timed(with_measured_speed(passages), "monitor_id").withColumn("hour", hour_of("second"))
+    return exact_percentiles(readings, ["monitor_id", "hour"], "speed", {"median_speed": 50})
+
+
 def repeat_speeders(passages: DataFrame, limit: int = HIGH_SPEED, min_days: int = 3) -> DataFrame:
     """The cars that reach ``limit`` on at least ``min_days`` days, each with its worst passage.
 

@@ -8,7 +8,7 @@ from gantrywatch import schemas
 from gantrywatch.queries import MAIN_ROUTE, sql
 from gantrywatch.scratch import new_folder
 from gantrywatch.sources.warehouse import Warehouse
-from gantrywatch.streaming import alerts, boards, ingest, journeys, speed
+from gantrywatch.streaming import alerts, boards, incidents, ingest, journeys, speed
 from gantrywatch.streaming.feed import open_feed
 from gantrywatch.streaming.job import LiveJob
 
@@ -181,3 +181,26 @@ SELECT car, {sql.time("min(greatest(a.t, b.t))")} AS first_match
 FROM timely a JOIN timely b USING (car)
 WHERE car <> '' AND a.area_id = '01' AND b.area_id = '02' AND abs(a.t - b.t) <= 1800 GROUP BY car
 """
+
+
+def live_incident_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each monitor's traffic in the feed fell below half its usual speed, and when it recovered."""
+    warehouse = Warehouse(spark, folder)
+    return replay(warehouse, incidents.Incidents, warehouse.passages)
+
+
+LIVE_INCIDENT_JOB_SQL = f"""{sql.WITH},
+usual AS (
+    SELECT monitor_id, hour({sql.time("t")}) AS hour, list(kmh ORDER BY kmh)[(count(*) + 1) // 2] AS median
+    FROM passages WHERE kmh >= 0 GROUP BY monitor_id, hour),
+judged AS (
+    SELECT monitor_id, t, kmh, coalesce(kmh < median / 2, false) AS slow
+    FROM (SELECT DISTINCT line, monitor_id, t, kmh, hour({sql.time("t")}) AS hour FROM timely)
+    LEFT JOIN usual USING (monitor_id, hour) WHERE monitor_id <> '' AND kmh >= 0),
+runs AS (
+    SELECT *, min(if(slow, NULL, t)) OVER (PARTITION BY monitor_id ORDER BY t DESC, kmh DESC) AS cleared
+    FROM judged QUALIFY slow)
+SELECT monitor_id, {sql.time("min(t)")} AS start_time, {sql.time("list(t ORDER BY t)[3]")} AS alert_time,
+    {sql.time("cleared")} AS cleared_time, count(*) AS car_count, avg(kmh) AS avg_speed
+FROM runs GROUP BY monitor_id, cleared HAVING count(*) >= 3
+"""

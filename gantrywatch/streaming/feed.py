@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.columns import computed_once
@@ -18,12 +18,15 @@ from gantrywatch.schemas import FEED, SCHEMAS
 _PARTITION_BITS = 12
 _OFFSET_BITS = 44
 
+# Where a line of a text file was read, until it has its id.
+_SPLIT = ["file", "split_start"]
+
 
 def open_feed(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Open a feed; ``options`` go to Spark's reader, such as ``maxFilesPerTrigger`` or ``startingOffsets``.
 
     * ``kafka://host:port,host:port/topic,topic`` subscribes to topics, which needs Spark's Kafka connector;
-    * ``lines:PATH`` watches a folder for text files of passage lines;
+    * ``lines:PATH`` watches a folder for text files of passage lines, which get their ids from ``identified``;
     * any other path is a Parquet file of messages, or a folder in which such files appear.
     """
     reader = spark.readStream.options(**options)
@@ -48,6 +51,25 @@ def kafka_messages(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     )
 
 
+def identified(batch: DataFrame) -> DataFrame:
+    """A whole batch of any feed, with an id for each message.
+
+    The id of a line in a text file is a hash of the file's path plus the line's number. It rises through the file,
+    and is the same in every run however the file is split. A split does not know at which line it starts, so the
+    lines of all splits are counted first; only these counts are shuffled.
+    """
+    if "message_id" in batch.columns:
+        return batch
+    lines = batch.withColumn("row", F.monotonically_increasing_id())
+    splits = lines.groupBy(_SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
+    first_id = F.shiftrightunsigned(F.xxhash64("file"), 2) + lines_before
+    # One row per split, of which Spark's driver holds the list anyway.
+    starts = F.broadcast(splits.select(*_SPLIT, "first_row", first_id.alias("first_id")))
+    message_id = F.col("first_id") + (F.col("row") - F.col("first_row"))
+    return lines.join(starts, _SPLIT).select(message_id.alias("message_id"), "arrived_at", "line")
+
+
 def check_fields(messages: DataFrame, *required: str) -> DataFrame:
     """Split each line into the passage fields, and reject it if it is malformed or a required field is empty."""
     return reject_unless(split_lines(messages), **{field: is_present(field) for field in required})
@@ -75,12 +97,10 @@ def check_speed(checked: DataFrame) -> DataFrame:
 
 
 def _file_messages(lines: DataFrame) -> DataFrame:
-    """Each line as a message that arrived when its file was written.
-
-    Files are read in splits, which do not know their line numbers, so each line draws a random id.
-    """
+    """Each line as a message that arrived when its file was written."""
     return lines.select(
-        F.xxhash64(F.expr("uuid()")).alias("message_id"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
     )

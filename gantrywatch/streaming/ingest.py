@@ -1,5 +1,9 @@
 """Landing the feed in tables."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +13,41 @@ from gantrywatch.operators.cleaning import type_passages
 from gantrywatch.operators.presence import BUCKET, merge_by_time, presence_index
 from gantrywatch.plans.loading import TYPED_SCHEMA
 from gantrywatch.schemas import PASSAGE_FIELDS
+from gantrywatch.sources.compaction import merge_small_files
+from gantrywatch.sources.partitioned import PartitionedTable
+from gantrywatch.sources.warehouse import Warehouse, as_stored
 from gantrywatch.streaming.feed import check_time, check_timely
 from gantrywatch.streaming.job import LiveJob, Writers, each_batch
+from gantrywatch.streaming.keyed import DEFAULT_BUCKETS, KeyedTable
 from gantrywatch.streaming.running import RunningTable
 
 
+@dataclass(frozen=True)
+class WarehouseIngest(LiveJob):
+    """Appends every well-formed message, however late and as the text it came as, to the warehouse's passages.
+
+    Each batch is one commit, and the days that batches have touched are compacted as the job goes. Analyses can read
+    the warehouse at any moment, by folder or by name.
+    """
+
+    warehouse: Warehouse
+
+    def check(self, feed: DataFrame) -> DataFrame:
+        return split_lines(feed)
+
+    def writers(self, messages: DataFrame) -> Writers:
+        return {"passages": partial(self._append, self.warehouse.partitioned_passages(), as_stored(messages, "feed"))}
+
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        """Process what the feed holds now, compact all days, and return the passages."""
+        self.run(feed, interval=None)
+        merge_small_files(self.warehouse.partitioned_passages(), self.file_bytes)
+        return self.result()
+
+    def result(self) -> DataFrame:
+        return self.warehouse.passages()
+
+
 class PassageIngest(LiveJob):
     """Appends usable messages, however late, to a typed table partitioned by ``date``, and quarantines the rest."""
 
@@ -21,17 +55,16 @@ class PassageIngest(LiveJob):
         return type_passages(split_lines(feed))
 
     def writers(self, messages: DataFrame) -> Writers:
-        usable = messages.select("message_id", *PASSAGE_FIELDS)
-        return {"passages": self._append("passages", usable).partitionBy("date")}
+        return {"passages": partial(self._append, self.passages(), messages.select("message_id", *PASSAGE_FIELDS))}
 
-    def passages(self) -> DataFrame:
+    def passages(self) -> PartitionedTable:
         """The typed table."""
-        return self._appended("passages", f"message_id bigint, {TYPED_SCHEMA}")
+        return self._table("passages", f"message_id bigint, {TYPED_SCHEMA}", "date")
 
     def result(self) -> DataFrame:
         """Every message, from the table or the quarantine, with its typed fields and its ``reject_reason``."""
         unusable = type_passages(split_lines(self.quarantined())).select("message_id", *PASSAGE_FIELDS, "reject_reason")
-        return unusable.unionByName(self.passages(), allowMissingColumns=True)
+        return unusable.unionByName(self.passages().read(), allowMissingColumns=True)
 
 
 class Deduplicate(LiveJob):
@@ -58,9 +91,12 @@ class Deduplicate(LiveJob):
         self._echo_batch(self._passages, batch_id)
 
 
+@dataclass(frozen=True)
 class CarLastSeen(LiveJob):
     """Keeps one row per car with its latest passage and its number of sightings. Late messages count too."""
 
+    buckets: int = DEFAULT_BUCKETS
+
     def check(self, feed: DataFrame) -> DataFrame:
         return check_time(feed, "car", "monitor_id")
 
@@ -68,15 +104,20 @@ class CarLastSeen(LiveJob):
         sightings = messages.select(
             "car", F.col("passed_at").alias("last_time"), "monitor_id", "message_id", F.lit(1).alias("sightings")
         )
-        return {"last_seen": each_batch(sightings, self._cars.add)}
+        return {"last_seen": lambda batch_id: self._cars.add(sightings, self._batch(batch_id))}
 
     def result(self) -> DataFrame:
         return self._cars.read()
 
+    def look_up(self, cars: Collection[str]) -> DataFrame:
+        """The rows of a few cars, without reading those of most others."""
+        return self._cars.read(cars)
+
     @property
-    def _cars(self) -> RunningTable:
+    def _cars(self) -> KeyedTable:
         schema = "car string, last_time timestamp, monitor_id string, message_id bigint, sightings bigint"
-        return self._running("last_seen", schema, None, _latest_per_car)
+        path = f"{self.folder}/last_seen"
+        return KeyedTable(self.spark, path, schema, "car", _latest_per_car, self.fold_every, self.buckets)
 
 
 class PresenceIndex(LiveJob):

@@ -1,30 +1,40 @@
-"""What all live jobs share: checkpoints, triggers, stored state and the quarantine."""
+"""What all live jobs share: the checkpoint, the trigger, stored state and the quarantine."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from gantrywatch.functions.lines import accepted, rejected
+from gantrywatch.functions.times import day_of, day_partition
+from gantrywatch.parallel import run_together
 from gantrywatch.schemas import FEED, SCHEMAS
-from gantrywatch.sources.partitioned import PartitionedTable
+from gantrywatch.sources import files
+from gantrywatch.sources.commits import Batch
+from gantrywatch.sources.compaction import DEFAULT_FILE_BYTES, merge_small_files
+from gantrywatch.sources.partitioned import Change, PartitionedTable
+from gantrywatch.streaming.feed import identified
 from gantrywatch.streaming.running import DEFAULT_FOLD_EVERY, RunningTable, as_they_are
 
-Writers = dict[str, DataStreamWriter]
+# A writer stores some rows of a batch when it is called with the batch's id.
+Writer = Callable[[int], None]
+Writers = dict[str, Writer]
 
 DEFAULT_INTERVAL = "5 seconds"
 
 
 @dataclass(frozen=True)
 class LiveJob(ABC):
-    """Streaming queries over one feed that keep their tables and checkpoints under ``folder``.
+    """A streaming query over the feed that keeps its tables and its checkpoint under ``folder``.
 
     No job has a watermark. What a job must remember is stored as partial results that merge in any order, so its
-    answer depends neither on the order of the messages nor on how they fall into batches. Starting it again on the
+    answer depends neither on the order of the messages nor on how they fall into batches. Every ``fold_every``
+    batches these results are merged, and small files into files of up to ``file_bytes``. Starting a job again on the
     same folder, with the same ``fold_every``, resumes it without losing or repeating output. With ``echo``, jobs
     that report batch by batch also print the first rows of each.
     """
@@ -32,6 +42,7 @@ class LiveJob(ABC):
     spark: SparkSession
     folder: str
     fold_every: int = field(default=DEFAULT_FOLD_EVERY, kw_only=True)
+    file_bytes: int = field(default=DEFAULT_FILE_BYTES, kw_only=True)
     echo: bool = field(default=False, kw_only=True)
 
     @abstractmethod
@@ -40,52 +51,70 @@ class LiveJob(ABC):
 
     @abstractmethod
     def writers(self, messages: DataFrame) -> Writers:
-        """What the job does with the usable messages, by name."""
+        """What the job does with the usable messages of a batch, by name."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The answer for all messages processed so far, from what the job has stored."""
 
     def outputs(self, feed: DataFrame) -> Writers:
-        """The job's ``writers`` and its quarantine, ready to start."""
+        """The job's ``writers`` and its quarantine, for the messages of a batch."""
         checked = self.check(feed)
-        set_aside = rejected(checked).select("message_id", "arrived_at", "line", "reject_reason")
-        return {**self.writers(accepted(checked)), "quarantine": self._append("quarantine", set_aside)}
-
-    def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        """Start all outputs with a batch every ``interval``; with None they stop once they have caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        queries = []
-        with ExitStack() as unless_all_start:
-            for name, writer in self.outputs(feed).items():
-                checkpoint = f"{self.folder}/checkpoints/{name}"
-                queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
-                unless_all_start.callback(queries[-1].stop)
-            unless_all_start.pop_all()
-        return queries
+        arrival_day = day_partition(day_of(F.unix_seconds("arrived_at")).cast("string")).alias("day")
+        set_aside = rejected(checked).select("message_id", "arrived_at", "line", "reject_reason", arrival_day)
+        return {**self.writers(accepted(checked)), "quarantine": partial(self._append, self._quarantine, set_aside)}
+
+    def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Start with a batch every ``interval``; with None the query stops once it has caught up."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            run_together(self.spark, (partial(write, batch_id) for write in self.outputs(identified(batch)).values()))
+
+        writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", self._checkpoint)
+        return writer.trigger(**{"processingTime": interval} if interval else {"availableNow": True}).start()
+
+    def run(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> None:
+        """``start``, and wait until the query ends. A failure raises."""
+        query = self.start(feed, interval)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process what the feed holds now, stop, and return the result."""
-        await_all(self.start(feed, interval=None))
+        self.run(feed, interval=None)
         return self.result()
 
     def quarantined(self) -> DataFrame:
         """The messages that were set aside, each with its ``reject_reason``."""
-        return self._appended("quarantine", f"{SCHEMAS[FEED]}, reject_reason string")
+        return self._quarantine.read().drop("day")
 
-    def _append(self, name: str, stream: DataFrame) -> DataStreamWriter:
-        """Spark's file sink, whose log makes every row appear exactly once."""
-        return stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.folder}/checkpoints/feed"
 
-    def _appended(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+    @property
+    def _quarantine(self) -> PartitionedTable:
+        return self._table("quarantine", f"{SCHEMAS[FEED]}, reject_reason string, day string", "day")
+
+    def _batch(self, batch_id: int) -> Batch:
+        """A batch is named after the checkpoint's own id, since a new checkpoint counts from 0 again."""
+        return Batch(json.loads(files.read_note(self.spark, f"{self._checkpoint}/metadata"))["id"], batch_id)
+
+    def _append(self, table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch exactly once."""
+        table.append(rows, self._batch(batch_id))
+        if (batch_id + 1) % self.fold_every == 0:
+            self._compact(table)
+
+    def _compact(self, table: PartitionedTable) -> None:
+        merge_small_files(table, self.file_bytes, table.last_commit().appended)
 
     def _table(self, name: str, schema: str, partition: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def _running(
-        self, name: str, schema: str, time: str | None, combine: Callable[[DataFrame], DataFrame] = as_they_are
-    ) -> RunningTable:
+    def _running(self, name: str, schema: str, time: str, combine: Change = as_they_are) -> RunningTable:
         return RunningTable(self.spark, f"{self.folder}/{name}", schema, time, combine, self.fold_every)
 
     def _echo_batch(self, table: RunningTable, batch_id: int) -> None:
@@ -99,24 +128,13 @@ def show_batch(rows: DataFrame, batch_id: int) -> None:
         rows.withColumn("batch_id", F.lit(batch_id)).show(truncate=False)
 
 
-def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], reads: int = 1) -> DataStreamWriter:
-    """Hand each batch's rows to ``process``, cached if it ``reads`` them more than once."""
+def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None], reads: int = 1) -> Writer:
+    """Hand a batch's rows to ``process``, cached if it ``reads`` them more than once."""
 
-    def cached(batch: DataFrame, batch_id: int) -> None:
+    def cached(batch_id: int) -> None:
         try:
-            process(batch.persist(), batch_id)
+            process(rows.persist(), batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return stream.writeStream.foreachBatch(cached if reads > 1 else process)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop all and raise."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+    return cached if reads > 1 else partial(process, rows)

@@ -25,7 +25,7 @@ class RunningTable:
 
     ``combine`` turns any number of rows per key into one. It must not care about their order or about how they
     were grouped before, and so no message is ever too late. Rows are kept by the hour of the timestamp column
-    ``time``, which must be the same for all rows of a key; without one the table is a single partition.
+    ``time``, which must be the same for all rows of a key.
 
     A batch stores its rows in one of a ring of pending partitions, so a replay replaces its first attempt. Every
     ``fold_every`` batches these are merged into the hours that they touch and emptied, in one atomic rewrite.
@@ -34,7 +34,7 @@ class RunningTable:
     spark: SparkSession
     path: str
     schema: str
-    time: str | None = None
+    time: str
     combine: Callable[[DataFrame], DataFrame] = as_they_are
     fold_every: int = DEFAULT_FOLD_EVERY
 
@@ -57,6 +57,11 @@ class RunningTable:
         """The first seconds of the hours that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self._hour).distinct().collect())
 
+    def hours(self) -> list[int]:
+        """The first seconds of all hours that have rows."""
+        pending, settled = self._stored(leaving_out=None)
+        return sorted({*map(int, settled), *self.hours_of(self._rows(pending))})
+
     def read(self, hours: Collection[int] | None = None) -> DataFrame:
         """One row per key, of all or some ``hours``. Only the hours that have pending rows are merged again."""
         return self._read(hours, leaving_out=None)
@@ -77,7 +82,7 @@ class RunningTable:
 
     @property
     def _hour(self) -> Column:
-        return floor_to(F.unix_seconds(self.time), HOUR) if self.time else F.lit(0)
+        return floor_to(F.unix_seconds(self.time), HOUR)
 
     def _pending_partition(self, batch_id: int) -> str:
         """The ring has one place more than a fold empties, so a replayed batch never folds its own rows."""

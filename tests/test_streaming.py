@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from gantrywatch import schemas
 from gantrywatch.queries import MAIN_ROUTE, live, sql
 from gantrywatch.session import temporary_settings
-from gantrywatch.sources.warehouse import Warehouse
-from gantrywatch.streaming import alerts, boards, ingest, journeys, speed
+from gantrywatch.sources.warehouse import Warehouse, as_stored
+from gantrywatch.streaming import alerts, boards, incidents, ingest, journeys, speed
 from gantrywatch.streaming.feed import kafka_messages, open_feed
 from gantrywatch.streaming.job import LiveJob
 from tests.comparison import assert_matches_sql, fetch
-from tests.rows import after, arrow_table, frame, line, listed, passage
+from tests.rows import after, arrow_table, frame, in_order, line, listed, passage, passages
 
 # Each job with the tables that it reads besides the feed, and the SQL for its result.
 JOBS = [
@@ -28,6 +28,7 @@ JOBS = [
     (alerts.EditedWatchlistAlerts, [schemas.WATCHLIST, schemas.WATCHLIST_EDITS], live.STREAM_WATCHLIST_EDITS_SQL),
     (boards.SilentCameras, [schemas.REGISTRY], live.STREAM_MONITOR_STATE_SQL),
     (boards.AreaTopRoads, [schemas.AREAS], live.STREAM_AREA_TOP_ROADS_SQL),
+    (incidents.Incidents, [schemas.PASSAGES], live.LIVE_INCIDENT_JOB_SQL),
     (journeys.Trips, [], live.STREAM_TRIPS_SQL),
     (journeys.AreaOverlap, [], live.STREAM_AREA_OVERLAP_SQL),
 ]
@@ -108,17 +109,16 @@ class TestBatchesAndCrashes:
 def test_the_watchlist_is_read_anew_while_the_job_runs(spark, feed, tmp_path, caplog):
     watchlist = tmp_path / "watchlist.txt"
     job = alerts.WatchlistAlerts(spark, str(tmp_path / "job"), partial(alerts.read_watchlist, spark, str(watchlist)))
-    queries = job.start(feed.stream, "100 milliseconds")
+    query = job.start(feed.stream, "100 milliseconds")
     try:
         for plates in (None, "A\r\nA\r\n\r\n", "B\n"):
             if plates:
                 watchlist.write_text(plates, newline="")
             with caplog.at_level(logging.WARNING):
                 feed.send(on_time("A", "1", 0), on_time("B", "1", 0), on_time("", "1", 0))
-                queries[0].processAllAvailable()
+                query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     assert listed(job.result(), "message_id", "car") == [(3, "A"), (7, "B")]
     assert caplog.text.count("cannot be read") == 1
 
@@ -172,6 +172,70 @@ def test_text_files_are_a_feed(spark, tmp_path):
     assert result.select("message_id").distinct().count() == 3
 
 
+def test_a_line_has_the_same_id_in_every_run_and_output_however_its_file_is_split(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    tied = [line(passage(f"car {number % 100}", str(number))) if number % 7 else "cut" for number in range(300)]
+    for name, lines in (("station", tied), ("other", [line(passage("alone"))] * 2)):
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+
+    runs = []
+    for split_bytes in (700, 10**6):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        job = ingest.CarLastSeen(session, str(tmp_path / f"job {split_bytes}"))
+        last_seen = job.catch_up(open_feed(session, f"lines:{tmp_path}/in"))
+        runs.append((listed(last_seen, "car", "monitor_id", "message_id"), listed(job.quarantined(), "message_id")))
+    assert runs[0] == runs[1]
+
+    (_, *cars), set_aside = runs[0]
+    first_id = set_aside[0][0]
+    assert set_aside == [(first_id + number,) for number in range(0, 300, 7)]
+    last_lines = {f"car {number % 100}": number for number in range(300) if number % 7}
+    assert cars == sorted((car, str(number), first_id + number) for car, number in last_lines.items())
+    assert listed(job.look_up(["alone", "unknown"]), "car", "sightings") == [("alone", 2)]
+
+
+def test_the_feed_lands_in_the_warehouse_once_and_in_few_files(spark, feed, tmp_path):
+    warehouse, rows = Warehouse(spark, str(tmp_path / "warehouse"), "fed"), [passage(None), passage(date=None)]
+    warehouse.passage_table().overwrite(as_stored(passages(spark, rows)))
+    job = ingest.WarehouseIngest(spark, str(tmp_path / "job"), warehouse, fold_every=2)
+    for batch in range(4):
+        rows += (sent := [passage(" A", speed=""), passage(f"car {batch}", date="")])
+        feed.send(*((10**6, line(row)) for row in sent), (0, None), (0, "cut"))
+        job.run(feed.stream, interval=None)
+        assert listed(warehouse.passages()) == in_order(rows)
+        for commit in Path(job.folder).glob(f"checkpoints/*/commits/*{batch}*") if batch == 1 else ():
+            commit.unlink()
+    assert len(warehouse.passage_table().read().inputFiles()) == 2
+    assert job.quarantined().count() == 8 and len(job.quarantined().inputFiles()) == 1
+
+    anew = ingest.WarehouseIngest(spark, str(tmp_path / "another job"), warehouse)
+    assert anew.catch_up(feed.stream).count() == len(rows) + 8
+
+
+def test_an_incident_is_raised_while_open_and_late_messages_change_it(spark, feed, tmp_path):
+    def reading(at: int, kmh: int, monitor_id: str = "1") -> tuple[int, str]:
+        return at, line(passage("A", monitor_id, at, speed=str(kmh)))
+
+    usual = [passage("A", "1", 3600 * hour, speed=kmh) for hour in range(5) for kmh in ("60", "100", "-1", "-1")]
+    job = incidents.Incidents(spark, str(tmp_path / "job"), partial(passages, spark, usual))
+    feed.send(reading(0, 30), reading(10, 29), reading(10, 29), reading(20, -1), reading(3000, 10), reading(9, 0, "2"))
+    assert listed(job.catch_up(feed.stream)) == []
+
+    job = incidents.Incidents(spark, job.folder, partial(passages, spark, []))
+    feed.send(reading(4000, 50, "2"), reading(11_000, 0))
+    raised = "1", after(10), after(11_000)
+    assert listed(job.catch_up(feed.stream)) == listed(job.open_incidents()) == [(*raised, None, 3, 13)]
+
+    feed.send(reading(15_000, 90), reading(15_000, 1))
+    assert listed(job.catch_up(feed.stream)) == [(*raised, after(15_000), 4, 10)]
+    assert listed(job.open_incidents()) == []
+
+    feed.send(reading(2000, 80), reading(8000, 1))
+    assert listed(job.catch_up(feed.stream)) == [("1", after(3000), after(11_000), after(15_000), 4, 3)]
+    assert listed(job.quarantined(), "reject_reason") == [("speed",)]
+
+
 def test_kafka_records_get_distinct_ids(spark):
     places = [(topic, partition, offset) for topic in "ab" for partition in (0, 4095) for offset in (0, 2**44 - 1)]
     records = frame(spark, "topic string, partition int, offset bigint", places)
