@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantrywatch.models import faults, forecast, journeys, rhythms, usage
+from gantrywatch.models import faults, forecast, journeys, outages, rhythms, usage
 from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.plans.evaluation import store_and_score
 from gantrywatch.queries import REPORT_DAYS
@@ -36,6 +36,13 @@ def hourly_flow_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _scored("hourly-flow", predictions, forecast.forecast_error)
 
 
+def outage_flow_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly traffic that monitors missed on their silent days, and the same estimate for held-out days."""
+    days = map(datetime.date.fromisoformat, REPORT_DAYS)
+    estimates = outages.outage_flow_estimates(Warehouse(spark, folder).passages(), *days)
+    return _scored("outage-flow", estimates, outages.estimate_error)
+
+
 def car_usage_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted use of every car, next to its label if it has one."""
     warehouse = Warehouse(spark, folder)

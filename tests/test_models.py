@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gantrywatch import schemas
-from gantrywatch.models import faults, forecast, journeys, rhythms, usage
+from gantrywatch.models import faults, forecast, journeys, outages, rhythms, usage
 from gantrywatch.queries import predictions, sql
 from gantrywatch.sources.warehouse import Warehouse
 from tests.comparison import fetch
@@ -161,3 +161,38 @@ def test_faults_are_told_from_quiet_lanes_and_busy_days(spark):
 def test_every_day_of_a_long_history_is_counted(spark):
     features = usage.driving_features(passages(spark, [passage(at=day * DAY) for day in range(200)]))
     assert listed(features, "days", "passages_per_day") == [(200, 1.0)]
+
+
+def test_outage_estimates_beat_each_monitors_hourly_mean(spark, medium_data):
+    scores = f"""{sql.WITH},
+        counts AS (
+            SELECT monitor_id, {sql.time("t")}::DATE AS day, hour({sql.time("t")}) AS hour, count(*) AS n FROM passages
+            WHERE monitor_id <> '' AND day BETWEEN '2024-03-09' AND '2024-03-15' GROUP BY ALL),
+        days AS (
+            SELECT monitor_id, day, CASE WHEN (monitor_id, day) NOT IN (SELECT (monitor_id, day) FROM counts)
+                THEN 'silent' WHEN monitor_id[-1:] = strftime(day, '%d')[2] THEN 'held_out' ELSE 'known' END AS kind
+            FROM (SELECT DISTINCT monitor_id, DATE '2024-03-09' + unnest(range(7))::INT AS day FROM counts)),
+        hours AS (
+            SELECT monitor_id, day, hour, kind, coalesce(n, 0) AS actual_count,
+                avg(coalesce(n, 0)) FILTER (kind = 'known') OVER (PARTITION BY monitor_id, hour) AS mean
+            FROM (SELECT *, unnest(range(24)) AS hour FROM days) LEFT JOIN counts USING (monitor_id, day, hour)
+            QUALIFY kind <> 'known' AND mean IS NOT NULL)
+        SELECT count(*), count(*) FILTER (estimated_count >= 0 AND mean >= 0), sum(abs(mean - actual_count)) FILTER (
+            kind = 'held_out'), sum(abs(estimated_count - actual_count)) FILTER (kind = 'held_out')
+        FROM result FULL JOIN hours USING (monitor_id, day, hour, kind, actual_count)"""
+    estimates = predictions.outage_flow_estimates(spark, medium_data)
+    [(rows, sound, naive_error, error)] = fetch(medium_data, scores, result=estimates)
+    assert rows == sound > 1000
+    assert error < 0.65 * naive_error
+
+
+def test_a_held_out_day_is_estimated_like_a_silent_one_and_follows_the_neighbours(spark):
+    cars = [(f"car {day} {n}", day * DAY) for day in range(3) for n in range(40 if day == 1 else 10)]
+    rows = [row for car, at in cars for row in drive(car, ["a", "2", "b"], at)]
+    rows += [passage(None, "elsewhere", day * DAY) for day in range(3)] * 1000
+    without = [row for row in rows if row[:2] != ("2024-03-12", "2")]
+    days = datetime.date(2024, 3, 11), datetime.date(2024, 3, 13)
+    held_out, silent = (listed(outages.outage_flow_estimates(passages(spark, seen), *days)) for seen in (rows, without))
+    assert held_out[8][:5] == ("2", datetime.date(2024, 3, 12), 8, "held_out", 40) and silent[8][3:5] == ("silent", 0)
+    assert np.allclose([row[5] for row in held_out], [row[5] for row in silent])
+    assert len(silent) == 24 and 20 < silent[8][5] < 45 and silent[9][5] == 0
