@@ -54,34 +54,6 @@ def link_travel_times(passages: DataFrame) -> DataFrame:
     return timings.select(*LINK, "moves", share.alias("share"), *percents)
 
 
-def monitor_capture_rates(passages: DataFrame, road_map: DataFrame | None = None, min_drives: int = 20) -> DataFrame:
-    """The share of passing cars that each monitor records, judged by the monitors before and after it.
-
-    A monitor lies between two others if some car was ``seen`` at all three in a row, and ``road_map`` has no
-    section that joins the two directly. The cars that seem to go directly were then ``missed``; where several
-    monitors lie between, they share these in proportion. No rate is left out, however low, but one that rests
-    on fewer than ``min_drives`` cars has ``thin_evidence``.
-    """
-    direct = F.array("from_monitor", F.lit(None), "to_monitor")
-    drives = moves_of(passages).select(F.explode(F.array(direct, F.array("came_from", *LINK))).alias("drive"))
-    start, via, end = (F.get("drive", index) for index in range(3))
-    counts = drives.where((start != "") & (start != end)).groupBy("drive").count()
-    if road_map is not None:
-        joined = F.sort_array(F.array(start, end)) == F.sort_array(F.array(*LINK))
-        counts = counts.join(road_map.select(*LINK), joined, "left_anti")
-
-    stretch, count = Window.partitionBy(start, end), F.col("count")
-    passed = count * F.sum(count).over(stretch) / F.sum(F.when(via.isNotNull(), count)).over(stretch)
-    monitors = counts.withColumn("passed", passed).where(via.isNotNull()).groupBy(via.alias("monitor_id"))
-    seen, passed = F.sum(count), F.round(F.sum("passed"), 6)
-    return monitors.agg(
-        seen.alias("seen"),
-        (passed - seen).alias("missed"),
-        (seen / passed).alias("capture_rate"),
-        (passed < min_drives).alias("thin_evidence"),
-    )
-
-
 def monitor_clock_offsets(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     """How many seconds each monitor's clock is ahead, and on how many ``neighbours`` that estimate rests.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gantrywatch.operators.graphs import page_rank, relabelled, shortest_paths
 from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.moves import LINK, link_travel_times, links, steps
-from gantrywatch.scratch import materialize, materialize_as_table
+from gantrywatch.scratch import materialize, temporary_tables
 
 
 def monitor_importance(passages: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -59,18 +59,19 @@ def traffic_zones(passages: DataFrame, min_gain: float = 0.01) -> DataFrame:
     both_ways = F.explode(F.array(F.array(*LINK), F.array(*reversed(LINK)))).alias("ends")
     ends = links(passages).select(both_ways, "moves")
     ties = ends.select(F.get("ends", 0).alias("zone"), F.get("ends", 1).alias("peer"), "moves")
-    graph = materialize_as_table(_summed(ties))
-    zones = graph.select(F.col("zone").alias("monitor_id"), "zone").distinct()
-    total, quality = _modularity(graph)
-    for with_followers in (True, False):
-        gain = min_gain
-        while gain >= min_gain:
-            merges = materialize(_merges(graph, total, with_followers))
-            merged = materialize_as_table(_summed(relabelled(graph, merges, "zone", "peer")))
-            gain = _modularity(merged)[1] - quality
-            if gain > 0:
-                graph, zones, quality = merged, relabelled(zones, merges, "zone"), quality + gain
-    zones = materialize(zones)
+    with temporary_tables(passages.sparkSession) as store:
+        graph = store(_summed(ties))
+        zones = graph.select(F.col("zone").alias("monitor_id"), "zone").distinct()
+        total, quality = _modularity(graph)
+        for with_followers in (True, False):
+            gain = min_gain
+            while gain >= min_gain:
+                merges = materialize(_merges(graph, total, with_followers))
+                merged = store(_summed(relabelled(graph, merges, "zone", "peer")))
+                gain = _modularity(merged)[1] - quality
+                if gain > 0:
+                    graph, zones, quality = merged, relabelled(zones, merges, "zone"), quality + gain
+        zones = materialize(zones)
     return relabelled(zones, zones.groupBy("zone").agg(F.min("monitor_id")), "zone")
 
 

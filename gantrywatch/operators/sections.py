@@ -1,13 +1,15 @@
-"""Tracks held against the road map: average speeds over sections, and the ways through gaps."""
+"""Tracks held against the road map: speeds and delays on its sections, ways through gaps, and detours."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gantrywatch.functions.times import hour_of
 from gantrywatch.operators.filters import having
-from gantrywatch.operators.graphs import shortest_ways
 from gantrywatch.operators.joins import broadcast_if_small
-from gantrywatch.operators.moves import LINK, steps
+from gantrywatch.operators.moves import LINK, links, moves_of, steps
+from gantrywatch.operators.ranking import exact_percentiles, numbered
 from gantrywatch.operators.trips import TRIP_GAP
+from gantrywatch.operators.ways import detours, shortest_ways
 from gantrywatch.scratch import materialize
 
 # In km/h. A plate that moves faster is on two cars, or was misread.
@@ -47,6 +49,118 @@ def track_gap_routes(passages: DataFrame, road_map: DataFrame, within: int = TRI
     return filled.select(*jumps.columns, "distance_m", "via", _faster_than(TOP_POSSIBLE_SPEED).alias("impossible"))
 
 
+def section_travel_reliability(passages: DataFrame, road_map: DataFrame) -> DataFrame:
+    """For each section with a limit and each ``hour`` of the day in which moves start on it, how long these take.
+
+    The median and the 95th percentile are also given as a ratio to ``limit_seconds``, the time at the speed limit.
+    ``delay_seconds`` sums by how much the moves exceed that, and gives the sections their ``place`` in each hour.
+    """
+    moved = steps(passages).rows().where("is_move").withColumn("hour", hour_of("from_second"))
+    percents = {"median_seconds": 50, "p95_seconds": 95}
+    counts = F.sum("frequency").alias("moves"), F.collect_list(F.struct("seconds", "frequency")).alias("durations")
+    timings = exact_percentiles(moved, [*LINK, "hour"], "seconds", percents, *counts)
+
+    limit_seconds = 3.6 * F.col("distance_m") / F.col("speed_limit")
+    ratios = ((F.col(name) / limit_seconds).alias(name.replace("seconds", "ratio")) for name in percents)
+    figures = limit_seconds.alias("limit_seconds"), *ratios, _total_delay().alias("delay_seconds")
+    limited = timings.join(current_sections(road_map).where(F.col("speed_limit") > 0), list(LINK))
+    rows = materialize(limited.select("section_id", "hour", *LINK, "moves", *percents, *figures))
+
+    ranked = numbered(rows, ["hour", F.desc("delay_seconds"), "section_id"])
+    firsts = F.broadcast(ranked.groupBy("hour").agg(F.min("place").alias("first")))
+    return ranked.join(firsts, "hour").select(*rows.columns, F.expr("int(place - first + 1)").alias("place"))
+
+
+def road_map_gaps(passages: DataFrame, road_map: DataFrame, min_cars: int = 5) -> DataFrame:
+    """The directions between two monitors in which ``min_cars`` cars move although the map has no section.
+
+    Such a direction is a ``likely_road`` if it has more ``moves`` than ``indirect_drives``, which get there by two
+    moves within half an hour. Otherwise the monitor between has probably just missed some cars.
+    """
+    sections = broadcast_if_small(current_sections(road_map).select(*LINK, "distance_m"))
+    moved = steps(passages).where(F.col("is_move")).with_previous("from_second", *LINK).rows()
+    continues = F.expr(f"prev_to_monitor = from_monitor AND second - prev_from_second <= {TRIP_GAP}")
+    start = F.posexplode(F.array("from_monitor", F.when(continues, F.col("prev_from_monitor"))))
+    drives = moved.select(start.alias("stops", "from_monitor"), "to_monitor", "car", "seconds").dropna()
+    unmapped = materialize(drives.join(sections, list(LINK), "left_anti"))
+
+    direct = F.col("stops") == 0
+    counts = unmapped.groupBy(*LINK).agg(
+        F.count_if(direct).alias("moves"),
+        F.count_distinct(F.when(direct, F.col("car"))).alias("cars"),
+        F.count_if(~direct).alias("indirect_drives"),
+    )
+    medians = exact_percentiles(unmapped.where(direct), LINK, "seconds", {"median_seconds": 50})
+    opposite = sections.toDF(*reversed(LINK), "reverse_distance_m")
+    gaps = counts.where(F.col("cars") >= min_cars).join(medians, list(LINK)).join(opposite, list(LINK), "left")
+    likely = (F.col("moves") > F.col("indirect_drives")).alias("likely_road")
+    return gaps.select(*LINK, "moves", "cars", "median_seconds", "indirect_drives", likely, "reverse_distance_m")
+
+
+def section_closure_detours(passages: DataFrame, road_map: DataFrame) -> DataFrame:
+    """For each section, the shortest way around it if it closes, and the ``extra_m`` that all its moves would drive.
+
+    Without any other way, ``detour_m``, ``via`` and ``extra_m`` are null.
+    """
+    sections = materialize(current_sections(road_map).where(F.col("from_monitor") != F.col("to_monitor")))
+    ways = detours(sections.select(*LINK, "distance_m")).toDF(*LINK, "detour_m", "via")
+    closures = sections.join(links(passages), list(LINK), "left").fillna(0, "moves").join(ways, list(LINK), "left")
+    extra = F.col("moves") * (F.col("detour_m") - F.col("distance_m"))
+    return closures.select("section_id", *LINK, "distance_m", "moves", "detour_m", "via", extra.alias("extra_m"))
+
+
+def monitor_capture_rates(passages: DataFrame, road_map: DataFrame, min_drives: int = 20) -> DataFrame:
+    """The share of passing cars that each monitor records, judged by the monitors before and after it.
+
+    Where ``road_map`` has no section between two monitors, the cars that seem to go directly were ``missed`` by
+    another. The monitors at which cars were ``seen`` between the two share these in proportion. If there are none,
+    they all go to the monitor on the shortest way of two sections, so one that records nothing gets a rate of 0.
+    A rate that rests on fewer than ``min_drives`` cars has ``thin_evidence``.
+    """
+    direct = F.array("from_monitor", F.lit(None), "to_monitor")
+    drives = moves_of(passages).select(F.explode(F.array(direct, F.array("came_from", *LINK))).alias("drive"))
+    stops = drives.select(*(F.get("drive", index).alias(name) for index, name in enumerate(("start", "via", "end"))))
+    counts = stops.where("start <> '' AND start <> end").groupBy(stops.columns).count()
+    joined = F.sort_array(F.array("start", "end")) == F.sort_array(F.array(*LINK))
+    stretch, count, through = Window.partitionBy("start", "end"), F.col("count"), F.col("via").isNotNull()
+    passed = count * F.sum(count).over(stretch) / F.sum(F.when(through, count)).over(stretch)
+    shared = materialize(counts.join(road_map.select(*LINK), joined, "left_anti").withColumn("passed", passed))
+
+    unexplained = shared.where(F.col("passed").isNull()).select("start", "end", "count")
+    unseen = _with_monitor_between(unexplained, current_sections(road_map)).select("via", F.lit(0), count)
+    evidence = shared.where(through).select(F.col("via").alias("monitor_id"), count, "passed").union(unseen)
+    seen, passed = F.sum(count), F.round(F.sum("passed"), 6)
+    return evidence.groupBy("monitor_id").agg(
+        seen.alias("seen"),
+        (passed - seen).alias("missed"),
+        (seen / passed).alias("capture_rate"),
+        (passed < min_drives).alias("thin_evidence"),
+    )
+
+
+def _with_monitor_between(stretches: DataFrame, sections: DataFrame) -> DataFrame:
+    """The stretches that two sections join, ``via`` the monitor that makes the way from ``start`` to ``end`` shortest.
+
+    It is looked for from the end that has fewer sections, and so never among all the ramps of an expressway.
+    """
+    sections = materialize(sections.select(*LINK, "distance_m"))
+    first, second = sections.toDF("start", "via", "first_m"), sections.toDF("via", "end", "second_m")
+    sized = stretches.join(first.groupBy("start").agg(F.count("*").alias("exits")), "start").join(
+        second.groupBy("end").agg(F.count("*").alias("entries")), "end"
+    )
+    forwards = sized.where("exits <= entries").join(first, "start").join(second, ["via", "end"])
+    backwards = sized.where("exits > entries").join(second, "end").join(first, ["start", "via"])
+    shortest = F.min(F.struct(F.col("first_m").cast("long") + F.col("second_m"), "via"))["via"].alias("via")
+    return forwards.unionByName(backwards).groupBy(stretches.columns).agg(shortest)
+
+
+def _total_delay() -> Column:
+    """Summed exactly, in parts of a second that make the time at the limit a whole number, and then floored."""
+    excess = "greatest(5L * speed_limit * taken.seconds - 18L * distance_m, 0) * CAST(taken.frequency AS decimal(18))"
+    total = f"aggregate(durations, CAST(0 AS decimal(38)), (total, taken) -> total + {excess})"
+    return F.expr(f"{total} div (5L * speed_limit)")
+
+
 def _changes_of_place(passages: DataFrame) -> DataFrame:
     moved = steps(passages).rows().where(F.col("from_monitor") != F.col("to_monitor"))
     return moved.select("car", F.timestamp_seconds("from_second").alias("from_time"), *LINK, "seconds")

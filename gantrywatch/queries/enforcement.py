@@ -14,10 +14,7 @@ def section_speeders(spark: SparkSession, folder: str) -> DataFrame:
     return sections.section_speeders(warehouse.passages(), warehouse.table(ROAD_MAP))
 
 
-SECTION_SPEEDERS_SQL = f"""{sql.WITH},
-sections AS (
-    SELECT * FROM road_section WHERE distance_m > 0
-    QUALIFY section_id = max(section_id) OVER (PARTITION BY from_monitor, to_monitor))
+SECTION_SPEEDERS_SQL = f"""{sql.WITH}
 SELECT car, {sql.time("t - gap")} AS from_time, from_monitor, to_monitor, gap AS seconds, section_id, distance_m,
     speed_limit, 3.6::DOUBLE * distance_m / gap AS avg_speed
 FROM steps JOIN sections ON prev_monitor_id = from_monitor AND monitor_id = to_monitor

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantrywatch.operators import health, moves
+from gantrywatch.operators import health, moves, sections
 from gantrywatch.queries import REPORT_DAYS, sql
 from gantrywatch.schemas import ROAD_MAP
 from gantrywatch.sources.warehouse import Warehouse
@@ -116,7 +116,7 @@ FROM silent LEFT JOIN traffic USING (monitor_id, filed) GROUP BY monitor_id, cam
 def monitor_capture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the cars that must have passed each monitor it recorded."""
     warehouse = Warehouse(spark, folder)
-    return moves.monitor_capture_rates(warehouse.passages(), warehouse.table(ROAD_MAP))
+    return sections.monitor_capture_rates(warehouse.passages(), warehouse.table(ROAD_MAP))
 
 
 MONITOR_CAPTURE_RATES_SQL = f"""{sql.WITH},
@@ -128,11 +128,19 @@ stretches AS (
     SELECT monitor_id, count(*) AS through, sum(count(*)) OVER (PARTITION BY a, b) AS any_way,
         (SELECT count(*) FROM moves WHERE from_monitor = a AND to_monitor = b) AS direct
     FROM drives ANTI JOIN road_section ON list_sort([a, b]) = list_sort([from_monitor, to_monitor])
-    GROUP BY a, monitor_id, b)
+    GROUP BY a, monitor_id, b),
+unseen AS (
+    SELECT first(one.to_monitor ORDER BY one.distance_m::BIGINT + two.distance_m, one.to_monitor) AS monitor_id, direct
+    FROM (SELECT from_monitor AS a, to_monitor AS b, count(*) AS direct FROM moves GROUP BY ALL)
+    ANTI JOIN drives USING (a, b) ANTI JOIN road_section ON list_sort([a, b]) = list_sort([from_monitor, to_monitor])
+    JOIN sections one ON one.from_monitor = a
+    JOIN sections two ON two.from_monitor = one.to_monitor AND two.to_monitor = b
+    GROUP BY a, b, direct),
+evidence AS (
+    SELECT monitor_id, through, through * (any_way + direct) / any_way AS cars FROM stretches
+    UNION ALL SELECT monitor_id, 0, direct FROM unseen)
 SELECT monitor_id, seen, passed - seen AS missed, seen / passed AS capture_rate, passed < 20 AS thin_evidence
-FROM (
-    SELECT monitor_id, sum(through)::BIGINT AS seen, round(sum(through * (any_way + direct) / any_way), 6) AS passed
-    FROM stretches GROUP BY monitor_id)
+FROM (SELECT monitor_id, sum(through)::BIGINT AS seen, round(sum(cars), 6) AS passed FROM evidence GROUP BY ALL)
 """
 
 

@@ -70,6 +70,9 @@ steps AS (
 moves AS (
     SELECT car, t - gap AS t, prev_monitor_id AS from_monitor, monitor_id AS to_monitor, gap
     FROM steps WHERE prev_monitor_id <> monitor_id AND gap BETWEEN 1 AND 1800),
+sections AS (
+    SELECT * FROM road_section WHERE distance_m > 0 AND from_monitor <> '' AND to_monitor <> ''
+    QUALIFY section_id = max(section_id) OVER (PARTITION BY from_monitor, to_monitor)),
 trip_steps AS (
     SELECT *, sum((gap IS NULL OR gap > 1800)::INT) OVER (PARTITION BY car ORDER BY seq) AS trip_no,
         gap IS NULL OR gap > 1800 OR prev_monitor_id <> monitor_id AS new_stop

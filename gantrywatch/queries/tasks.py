@@ -79,4 +79,7 @@ SELECT task_id, step, monitor_id, count(n) AS match_count FROM asked LEFT JOIN r
 
 
 def _requested(warehouse: Warehouse, parameter: str) -> DataFrame:
+    """The passages, without the days that no task asks for where finding these saves reading them."""
+    if not warehouse.is_partitioned():
+        return warehouse.passages()
     return warehouse.passages_within(task_batches.requested_days(warehouse.tasks(), parameter))

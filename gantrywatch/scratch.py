@@ -1,13 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import itertools
 import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gantrywatch.sources.files import StagingFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,13 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the state of a loop that joins it with itself.
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``materialize``, for the state of a loop. Its tables go when the ``with`` block ends.
 
-    A checkpoint inherits Spark's size estimate, and a join multiplies estimates. In such a loop the number
-    of digits grows exponentially, until planning never ends. A written table has its true size.
+    A checkpoint inherits Spark's size estimate, and a join multiplies estimates. In a loop that joins its state with
+    itself the number of digits grows exponentially, until planning never ends. A written table has its true size.
     """
-    return written(rows, new_folder(rows.sparkSession, "state"))
+    folder, numbers = StagingFolder(spark, shared_folder(spark).rstrip("/")), itertools.count()
+    try:
+        yield lambda rows: written(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.discard()
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:

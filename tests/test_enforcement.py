@@ -1,11 +1,13 @@
 """The searches behind the enforcement queries equal brute force."""
 
+import heapq
 import itertools
 import random
 
 import pytest
 
-from gantrywatch.operators.graphs import shortest_ways
+from gantrywatch.operators import ways
+from gantrywatch.operators.ways import detours, shortest_ways
 from gantrywatch.operators.whereabouts import interception_monitors
 from tests.rows import frame, listed, passage, passages
 
@@ -24,6 +26,70 @@ def test_shortest_ways_with_and_without_hubs(spark):
     assert all(sum(map(costs.get, itertools.pairwise([a, *inner, b]))) == cost for a, b, cost, inner in found)
 
 
+def least_cost(costs: dict[tuple[str, str], int], source: str, target: str) -> int | None:
+    waiting, done = [(0, source)], set()
+    while waiting:
+        cost, node = heapq.heappop(waiting)
+        if node == target:
+            return cost
+        if node not in done:
+            done.add(node)
+            for (start, end), step in costs.items():
+                if start == node:
+                    heapq.heappush(waiting, (cost + step, end))
+    return None
+
+
+def streets(side: int) -> dict[tuple[str, str], int]:
+    """A grid with some one-way streets, an expressway of three hubs with ramps, a dead end and an island."""
+    chance, places = random.Random(side), list(itertools.product(range(side), repeat=2))
+    roads = [(f"{x} {y}", f"{x + dx} {y + 1 - dx}") for x, y in places for dx in (0, 1)]
+    roads += [(f"hub {3 * x // side}", f"{x} {y}") for x, y in places if chance.random() < 0.4]
+    roads += [("hub 0", "hub 1"), ("hub 1", "hub 2")]
+    costs = {ends: chance.randint(1, 9) for road in roads for ends in (road, road[::-1]) if chance.random() < 0.85}
+    return costs | dict.fromkeys([("1 1", "dead end"), ("dead end", "1 1"), ("island", "pier"), ("pier", "island")], 1)
+
+
+def edges_of(spark, costs: dict[tuple[str, str], int]):
+    return frame(spark, "a string, b string, cost int", [(*ends, cost) for ends, cost in costs.items()])
+
+
+@pytest.fixture
+def labels_per_pair(monkeypatch) -> dict[tuple[str, str], int]:
+    """The most labels and offers that the search has held for each pair at a time."""
+    most, judged = {}, ways._Network._judged
+
+    def counting(network, labels):
+        for source, target, count in labels.groupBy("source", "target").count().collect():
+            most[source, target] = max(most.get((source, target), 0), count)
+        return judged(network, labels)
+
+    monkeypatch.setattr(ways._Network, "_judged", counting)
+    return most
+
+
+@pytest.mark.parametrize("hubs", [0, 4])
+def test_detours_equal_a_search_without_each_edge(strained_spark, hubs):
+    costs = streets(7)
+    expected = {ends: least_cost({other: costs[other] for other in costs.keys() - {ends}}, *ends) for ends in costs}
+    found = listed(detours(edges_of(strained_spark, costs), hubs))
+    assert [row[:3] for row in found] == sorted((*ends, cost) for ends, cost in expected.items() if cost)
+    assert all(via and sum(map(costs.get, itertools.pairwise([a, *via, b]))) == cost for a, b, cost, via in found)
+
+
+def test_far_and_unreachable_targets_do_not_flood_the_map(spark, labels_per_pair):
+    costs, pairs = streets(30), [("0 1", "28 28"), ("15 15", "17 14"), ("3 3", "island"), ("island", "3 3")]
+    found = listed(shortest_ways(edges_of(spark, costs), frame(spark, "a string, b string", pairs), hubs=3))
+    assert [row[:3] for row in found] == [(*pair, least_cost(costs, *pair)) for pair in pairs[:2]]
+    assert labels_per_pair.keys() == set(pairs[:2]) and max(labels_per_pair.values()) < 40
+
+
+def test_closing_a_dead_end_or_a_ramp_does_not_flood_the_map(spark, labels_per_pair):
+    found = detours(edges_of(spark, streets(30)), hubs=3)
+    assert found.where("'dead end' IN (source, target)").isEmpty() and labels_per_pair["1 1", "dead end"] < 10
+    assert sum(labels_per_pair.values()) < 40 * len(labels_per_pair)
+
+
 @pytest.mark.parametrize(("cars", "pool_size"), [(60, 63), (60, 5), (0, 5)])
 def test_checks_are_placed_greedily(spark, cars, pool_size):
     chance = random.Random(2)
