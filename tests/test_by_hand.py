@@ -5,8 +5,20 @@ import datetime
 import pytest
 
 from gantrywatch import schemas
-from gantrywatch.queries import enforcement, flow, health, predictions, quality, speed, tasks, tracks
-from tests.rows import after, drive, listed, passage, task, write_warehouse
+from gantrywatch.queries import (
+    enforcement,
+    flow,
+    health,
+    network,
+    planning,
+    predictions,
+    quality,
+    reports,
+    speed,
+    tasks,
+    tracks,
+)
+from tests.rows import after, drive, line, listed, passage, task, write_warehouse
 
 DAY = 86_400
 MIDNIGHT = 16 * 3600
@@ -62,6 +74,13 @@ def test_capture_rates_go_down_to_the_worst_monitors(answer):
     assert found == [("2", 30, 70, 0.3, False), ("5", 1, 0, 1, True)]
 
 
+def test_a_dead_monitor_is_found_on_the_shortest_way_of_the_map(answer):
+    lengths = {"12": 500, "23": 500, "15": 500, "53": 501, "16": 1, "24": 1}
+    road_map = [(number, *ends, metres, 50) for number, (ends, metres) in enumerate(lengths.items())]
+    rows = [row for n in range(100) for row in drive(f"c{n}", "13")] + drive("turns off", "14") + drive("lost", "31")
+    assert answer(health.monitor_capture_rates, rows, road_map=road_map) == [("2", 0, 101, 0, False)]
+
+
 @pytest.mark.parametrize("down", [10, 19])
 def test_a_wide_outage_is_reported_and_leaves_healthy_monitors_alone(answer, down):
     monitors = [f"{number:02}" for number in range(20)]
@@ -174,3 +193,187 @@ def test_a_car_is_in_one_area_for_half_an_hour(answer):
     rows = [passage("A"), passage("A", area_id="02"), passage("B", at=1), passage("B", at=3000)]
     expected = [(0, "02", 1), (1, "01", 1), (1, "02", 0), (2, "01", 0), (2, "02", 0), (4, "01", 1), (5, "01", 0)]
     assert answer(enforcement.area_occupancy, rows) == [(after(900 * n), area, 1, new) for n, area, new in expected]
+
+
+def test_delays_are_summed_exactly_and_rank_the_sections_of_each_hour(answer):
+    road_map = [(7, "1", "2", 1000, 54), (3, "2", "3", 1000, 54), (4, "3", "4", 1000, 0), (1, "1", "2", 5, 5)]
+    rows = [row for pace in (60, 67, 67, 100, 1801) for row in drive(f"c{pace}", "1234", pace=pace)]
+    rows += drive("again", "1234", DAY, pace=67) + drive("last", "23", 7199, pace=1800)
+    found = answer(planning.section_travel_reliability, rows, road_map=road_map)
+    assert [(*row[:7], *row[10:]) for row in found] == [
+        (3, 8, "2", "3", 4, 67, 100, 34, 1),
+        (3, 9, "2", "3", 1, 1800, 1800, 1733, 1),
+        (7, 8, "1", "2", 4, 67, 100, 34, 2),
+    ]
+    assert found[0][7:10] == pytest.approx((200 / 3, 1.005, 1.5))
+
+
+def test_a_gap_in_the_map_is_a_road_if_more_cars_go_directly_than_not(answer):
+    rows = [row for n in range(5) for row in drive(f"a{n}", "13", pace=10 + n) + drive(f"b{n}", "46")]
+    rows += [row for n in range(5) for row in drive(f"c{n}", "1223", pace=600) + drive(f"d{n}", "456", pace=900)]
+    rows += drive("a0", "13", DAY, pace=99) + drive("slow", "123", pace=901) + drive("alone", "78" * 9)
+    road_map = [(n, *ends, 100 + n, None) for n, ends in enumerate(["12", "23", "45", "56", "31", "31"])]
+    road_map += [(8, "1", "3", 0, 50), (9, "3", "1", -1, 50)]
+    assert answer(planning.road_map_gaps, rows * 2, road_map=road_map) == [
+        ("1", "3", 6, 5, 12, 5, True, 105),
+        ("4", "6", 5, 5, 60, 5, False, None),
+    ]
+
+
+def test_a_detour_may_be_shorter_or_missing(answer):
+    lengths = {"12": 300, "23": 400, "13": 1000, "32": 50, "34": 1, "44": 1}
+    road_map = [(number, *ends, metres, 50) for number, (ends, metres) in enumerate(lengths.items())]
+    rows = drive("A", "134") * 2 + drive("B", "13") + drive("C", "23")
+    assert answer(planning.section_closure_detours, rows, road_map=road_map) == [
+        (0, "1", "2", 300, 0, 1050, ["3"], 0),
+        (1, "2", "3", 400, 1, None, None, None),
+        (2, "1", "3", 1000, 2, 700, ["2"], -600),
+        (3, "3", "2", 50, 0, None, None, None),
+        (4, "3", "4", 1, 1, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("query", [planning.section_closure_detours, planning.section_travel_reliability])
+def test_an_empty_map_has_no_sections(answer, query):
+    assert answer(query, drive("A", "12")) == []
+
+
+def test_task_parameters_survive_broken_json_bare_values_empty_arrays_and_stray_commas(answer):
+    days = '"startDate":["2024-03-09"],"endDate":["2024-03-10","2024-03-01"]'
+    absent = None, None, None, 50, None, None
+    cases = {
+        f'{{{days},"topNum":[7],"extractNum":["008"]}}': (march(9), march(10), 7, 8, None, None, True),
+        f'{{{days},"topNum":["7"]': (*absent, False),
+        f"{{{days}}} and more": (*absent, False),
+        "{'topNum':['7']}": (*absent, False),
+        None: (*absent, False),
+        '{"startDate":"2024-03-09","endDate":["2024-03-10"],"topNum":7}': (None, march(10), *absent[2:], False),
+        '{"startDate":[],"TopNum":["7"],"extractNum":["-1"],"roadFlow":[],"cars":[null,"A"]}': (*absent, False),
+        '{"roadFlow":[",1,,2 ,1,"],"cars":[","],"topNum":["1234567890"]}': (*absent[:4], ["1", "2 ", "1"], [], False),
+        '{"startDate":["2024-03-10"],"endDate":["2024-03-09"]}': (march(10), march(9), *absent[2:], False),
+        '{"startDate":["2024-3-9"],"endDate":["2024-02-30"]}': (*absent, False),
+    }
+    requests = [(task_id, *[None] * 6, text) for task_id, text in enumerate(cases)]
+    expected = [(task_id, *parameters) for task_id, parameters in enumerate(cases.values())]
+    assert answer(tasks.task_parameters, [], tasks=requests) == expected
+
+
+def test_repeated_keys_give_their_first_and_last_value_and_malformed_pieces_none(answer):
+    records = {1: "a=1|a=|b|c=1=2||a=2,3|A= 4|=5|a=0|", 2: "", 3: None, 4: "a=1|a=1"}
+    sent = [(report_id, "0001", after(0), infos, None) for report_id, infos in records.items()]
+    assert answer(reports.unpack_report_fields, [], status_reports=sent * 2) == [
+        (1, "", "5", "5", 1),
+        (1, "A", " 4", " 4", 1),
+        (1, "a", "1", "0", 3),
+        (4, "a", "1", "1", 2),
+    ]
+
+
+def test_a_monitor_in_two_areas_counts_passages_without_a_camera(answer):
+    seen = [("11", "10"), ("1", "9"), ("1", "9"), ("2", None), (None, ""), ("", "10")]
+    rows = [passage(None, "M", camera_id=camera, area_id=area) for camera, area in seen]
+    rows += [passage("A", "N", camera_id=None, area_id=""), passage("A", ""), passage("A", None)]
+    assert answer(health.monitor_traffic, rows) == [("M", "9", "1,11,2", 3, 6), ("N", None, "", 0, 1)]
+
+
+def test_salting_a_hot_road_changes_no_count(answer):
+    rows = [passage(f"car {n}", "10" if n % 4 else "9") for n in range(4000)] + [passage(None, "9")] * 500
+    rows += [passage("A", "9", area_id="02"), passage("A", "9", road_id="2"), passage(area_id="03"), passage("A", "")]
+    areas = [("01", "3_Dock:1"), ("01", "3_Dock:1"), ("02", "3_Dock:1"), ("03", None)]
+    columns = "area_name", "road_id", "car_count", "monitor_infos"
+    assert answer(flow.road_flow_salted, rows, *columns, areas=areas) == [
+        ("3_Dock:1", "1", 4501, "10=3000|9=1501"),
+        ("3_Dock:1", "2", 1, "9=1"),
+    ]
+
+
+def test_a_row_can_have_several_faults(answer):
+    rows = [passage(None), passage(None), passage(""), passage(action_time="2024-03-10 32:00:00", speed="7.5")]
+    rows += [passage("A", "", action_time="?", date=None, area_id="1"), passage("A", None, date=None, speed=None)]
+    found = answer(quality.passage_quality_report, rows, areas=[("01", None), ("01", "twice")])
+    assert found == [(None, 2, 0, 0, 1, 1, 1, 1), ("0001", 4, 1, 3, 0, 1, 1, 0)]
+
+
+def test_lateness_is_in_whole_seconds_and_may_be_negative(answer):
+    messages = [(n, after(delay), line(passage())) for n, delay in enumerate([-0.5, 0, 120.9, 121])]
+    assert answer(quality.feed_lateness, [], feed=[*messages, (9, after(0), "cut")]) == [("0001", 4, 1, 1, 0, 121, 121)]
+
+
+def test_a_level_is_compared_with_the_calendar_day_before(answer):
+    rows = [passage(at=day * DAY) for day, count in {0: 150, 1: 151, 2: 170, 4: 171}.items() for _ in range(count)]
+    assert answer(flow.daily_road_levels, rows, "day", "car_count", "flow_level", "previous_level") == [
+        (march(11), 150, "D LEVEL", None),
+        (march(12), 151, "C LEVEL", "D LEVEL"),
+        (march(13), 170, "B LEVEL", "C LEVEL"),
+        (march(15), 171, "A LEVEL", None),
+    ]
+
+
+def test_percentiles_are_speeds_that_were_driven(answer):
+    rows = [passage(speed=text) for text in ("9", "0010", "10", "+20", "100", "101", "-1", "N/A")]
+    assert answer(speed.speed_percentiles, rows) == [("0001", 6, 250 / 6, 9, 10, 101, 101)]
+
+
+def test_a_repeat_speeder_needs_three_days_and_shows_the_earliest_top_speed(answer):
+    offences = [("2", 0, "120"), ("3", DAY, "150"), ("10", DAY, "150"), ("1", 2 * DAY, "150"), ("1", 3 * DAY, "119")]
+    rows = [passage("A", monitor, at, speed=kmh) for monitor, at, kmh in offences]
+    rows += [passage("B", monitor, at, speed=kmh) for monitor, at, kmh in offences[1:]]
+    assert answer(speed.repeat_speeders, rows * 2) == [("A", 3, 4, 150, after(DAY), "10")]
+
+
+def test_a_car_is_new_once_in_each_area(answer):
+    rows = [passage(car, at=day * DAY) for car, day in zip("AAAAB", (0, 0, 1, 3, 1))]
+    assert answer(flow.new_and_returning_cars, [*rows, passage(at=DAY, area_id="02")]) == [
+        ("01", march(11), 1, 1, 0, 0),
+        ("01", march(12), 2, 1, 1, 1),
+        ("01", march(14), 1, 0, 1, 0),
+        ("02", march(12), 1, 1, 0, 0),
+    ]
+
+
+def test_areas_without_a_common_car_have_no_row(answer):
+    cars = {"01": "ABCC", "1": "BCD", "2": "D", "3": "E"}
+    rows = [passage(car, area_id=area) for area in cars for car in cars[area]]
+    assert answer(flow.area_overlap_matrix, rows) == [("01", "1", 3, 3, 2, 0.5), ("1", "2", 3, 1, 1, 1 / 3)]
+
+
+def test_round_trips_count_and_trips_that_stay_at_a_monitor_do_not(answer):
+    rows = drive("A", "121", pace=1800) + drive("A", "131", DAY + 3599)
+    rows += drive("B", "111") + drive("C", "12", pace=1801)
+    assert answer(tracks.origin_destination_matrix, rows * 2) == [("1", "1", 8, 2, 1, 1860)]
+
+
+def test_links_share_what_leaves_a_monitor(answer):
+    rows = [row for pace in (0, 10, 20, 1800, 1801) for row in drive(f"c{pace}", "12", pace=pace)] + drive("B", "113")
+    assert answer(tracks.link_travel_times, rows * 2) == [("1", "2", 3, 0.75, 20, 1800), ("1", "3", 1, 0.25, 60, 60)]
+
+
+def through_areas(car: str, *stops: tuple[str, str, int]) -> list[tuple]:
+    return [passage(car, monitor, at, area_id=area) for monitor, area, at in stops] * 2
+
+
+def test_a_crossing_counts_in_the_hour_of_its_arrival(answer):
+    rows = through_areas("A", ("1", "x", 3599), ("2", "y", 3600), ("1", "x", 3700), ("2", "y", 5500), ("2", "x", 5501))
+    rows += through_areas("B", ("1", "x", 0), ("2", "y", 0), ("1", "x", 1801))
+    assert answer(tracks.area_crossings, rows) == [(after(3600), "x", "y", 2, 1), (after(3600), "y", "x", 1, 1)]
+
+
+def test_a_plate_in_two_areas_within_half_a_minute_is_suspect(answer):
+    rows = through_areas("A", ("1", "x", 0), ("2", "y", 0), ("1", "x", 29), ("2", "y", 59), ("2", "x", 60))
+    rows += through_areas("B", ("1", "x", 0), ("2", "x", 1))
+    assert answer(tracks.cloned_plate_suspects, rows) == [("A", 2, 0, after(0), after(29))]
+
+
+def test_every_watched_plate_has_its_history(answer):
+    rows = [passage("A", "1"), passage("A", "9", 60), passage("A", "10", 60), passage("A", "1"), passage("A", "", 99)]
+    assert answer(tracks.watchlist_history, rows, watchlist=[("A",), ("A",), ("A ",), ("",)]) == [
+        ("A", 4, 3, after(0), after(60), "9"),
+        ("A ", 0, 0, None, None, None),
+    ]
+
+
+def test_a_convoy_is_a_chain_of_companions(answer):
+    behind = {"C": 0, "B": 5, "D": 10, "too far": 16}
+    rows = [row for car in behind for day in (0, 1) for row in drive(car, "123", day * DAY + behind[car])]
+    rows += drive("one day", "123") + drive("two monitors", "12") + drive("two monitors", "12", DAY)
+    assert answer(network.convoy_groups, rows) == [(car, "B", 3) for car in "BCD"]
