@@ -1,191 +1,209 @@
-"""Which slots of a site's wrapper hold the article.
+"""Which slots of a page hold the article.
 
-The wrapper shows what is template, since that text is the same beside different articles; what is navigation, since
-that is mostly links; and what is a list of records, such as comments, since that is a repeated part with an inner
-structure. Where a site names its parts, the names are used too. The article is the part with the most other text.
+What the site declares to be surroundings goes first. The *core* is then the part with most of the text that varies
+from article to article, and the article is the run of parts from its title to the last that continues the core.
+Within that run, every slot belongs to it that is neither template, navigation nor a discussion at its end.
 """
 
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
-
-from gantrywatch.llm.html_tokens import (
-    ARTICLE_TAGS,
-    COMMENT_WORDS,
-    HEADINGS,
-    SURROUNDING_TAGS,
-    SURROUNDING_WORDS,
-    label_words,
-)
-from gantrywatch.llm.wrappers import GROUP, ITEMS, LINKS, Part
-
-# A text is template once it has been the only one in its slot beside this many different articles.
-TEMPLATE_ARTICLES = 3
-
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_CELL_TAGS = ITEMS | {"tr", "td", "th"}
-_LABEL_TAGS = HEADINGS | _CELL_TAGS
-
-
-class Recurrence(NamedTuple):
-    """A text, by its hash ``constant``, that a host shows under one path of labels beside enough ``articles``.
-
-    The path is ``varied`` if articles also put texts of their own there.
-    """
-
-    constant: int
-    articles: int
-    varied: bool
-
-
-def article_marks(page: Part, recurring: Mapping[int, Recurrence]) -> list[int]:
-    """The marks of the article's slots, in a wrapper that has been aligned with one page whose slots are marked.
-
-    ``recurring`` holds the marks of the slots whose text recurs on the host.
-    """
-    own = _used(page)
-    if own is None:
-        return []
-    own = _with_template(own, recurring, in_text=False, beside_text=False)
-    body = _without_surroundings(own, _weight(own), within=None)
-    return [] if body is None else sorted(mark for slot in _prose(_article(body)) for mark in slot.marks)
-
-
-def _used(part: Part) -> Part | None:
-    """The wrapper without the parts that the page does not have."""
-    parts = tuple(filter(None, map(_used, part.parts)))
-    return part._replace(parts=parts) if parts or part.marks else None
-
-
-def _with_template(part: Part, recurring: Mapping[int, Recurrence], in_text: bool, beside_text: bool) -> Part:
-    """Make the slots with recurring texts constant, and no others, however the pages were aligned.
-
-    Articles also share lines and quotations. Those stand within a text and have its markup, so they are left as is.
-    """
-    is_group = part.label == GROUP
-    in_text = in_text or part.tag in _LABEL_TAGS or beside_text and part.is_prose and not is_group
-    if part.is_slot:
-        text = recurring.get(part.marks[0])
-        if text is None:
-            return part._replace(usage=part.usage._replace(constant=None))
-        usage = part.usage._replace(constant=text.constant, articles=text.articles)
-        return part if in_text and text.varied else part._replace(usage=usage)
-    has_text = any(slot.marks[0] not in recurring for inner in part.parts if inner.is_prose for slot in inner.slots())
-    parts = (_with_template(inner, recurring, in_text, has_text or is_group and beside_text) for inner in part.parts)
-    return part._replace(parts=tuple(parts))
-
-
-def _without_surroundings(part: Part, page_weight: float, within: str | None) -> Part | None:
-    """``within`` is the nearest ``article`` or ``main`` tag around the part. Of a header there, the title stays."""
-    words = label_words(part.label)
-    if (within or words & _ARTICLE_WORDS) and "header" in {part.tag, *words}:
-        titles = (inner for inner in _descendants(part) if inner.tag == "h1")
-        return next((title for title in titles if within == "article" or _weight(title)), None)
-    if part.tag in SURROUNDING_TAGS:
-        return None
-    if part.tag == "form" or words & (SURROUNDING_WORDS | COMMENT_WORDS):
-        # Names such as 'content-sidebar-wrap', and forms, can also enclose the article itself.
-        bulky = _has_paragraphs(part) and 2 * _weight(part) > page_weight
-        encloses = not words & COMMENT_WORDS and (bulky or within != "article" and _declares_article(part))
-        if not (encloses or _is_titled_text(part)):
-            return None
-    within = part.tag if part.tag in ARTICLE_TAGS else within
-    parts = tuple(filter(None, (_without_surroundings(inner, page_weight, within) for inner in part.parts)))
-    return part._replace(parts=parts) if parts or part.is_slot else None
-
-
-def _article(part: Part) -> Part:
+from collections.abc import Iterator
+
+from gantrywatch.llm.html_labels import AROUND, COMMENTS, HEADER, HEADINGS, HINTED, STORY, SURROUNDING_TAGS, UNWANTED
+from gantrywatch.llm.page_evidence import ARTICLE_TAGS, CELL_TAGS, LABEL_TAGS, Node
+from gantrywatch.llm.wrappers import COUNT, LINKS
+
+
+def article_slots(page: Node) -> set[int]:
+    """The numbers of the slots that make up a page's article."""
+    _drop_surroundings(page)
+    if not page.children:
+        return set()
+    core = _core(page)
+    _drop_discussion(core)
+    return {slot for part in _run_around(core, page) for slot in _prose(part)}
+
+
+def _drop_surroundings(page: Node) -> None:
+    for node in page.walk():
+        kept, after_advert = [], False
+        for child in node.children:
+            if child.tag == "header" or child.role == HEADER and child.tag not in CELL_TAGS:
+                kept += _headings_of_article(child)
+            elif _surrounds(child, page.weight):
+                after_advert |= child.role == UNWANTED
+            else:
+                child.after_advert, after_advert = after_advert, False
+                kept.append(child)
+        node.children = kept
+        for child in kept:
+            child.parent = node
+    page.add_up()
+
+
+def _headings_of_article(header: Node) -> list[Node]:
+    """Of an article's own header the headings stay. Of any other, a title that differs from page to page."""
+    headings = [node for node in header.walk() if node.tag in HEADINGS]
+    if header.within == "article":
+        return headings
+    if header.within or header.parent.role == STORY:
+        return [heading for heading in headings if heading.weight]
+    return [heading for heading in headings if heading.totals.titles and heading.totals.varying_slots]
+
+
+def _surrounds(node: Node, page_weight: float) -> bool:
+    totals = node.totals
+    if node.tag in SURROUNDING_TAGS:
+        return True
+    if node.tag != "form" and node.role not in (UNWANTED, COMMENTS, AROUND, HINTED) or _is_titled_text(node):
+        return False
+    # Names such as 'content-sidebar-wrap', and forms, can also enclose the article itself.
+    bulky = totals.has_text_run and 2 * node.weight > page_weight
+    if node.role != COMMENTS and (bulky or node.within != "article" and totals.declarations):
+        return False
+    if node.role == HINTED and node.tag != "form":
+        return not (node.tag in LABEL_TAGS or _reads_like_text(node))
+    return not (node.role != UNWANTED and totals.paragraphs and _is_chapter(node) and _reads_like_text(node))
+
+
+def _reads_like_text(node: Node) -> bool:
+    """Whether the wrapper shows a part to be mostly running text of the page's own, and no list of records."""
+    totals = node.totals
+    return 2 * totals.running > totals.weight + totals.linked and totals.records == totals.headed_records
+
+
+def _is_chapter(node: Node) -> bool:
+    """Whether a part is one of several sections under headings, such as a paper's 'discussion'."""
+    chapters = [other for other in node.parent.children if other.tag == "section" and _opens_with_heading(other)]
+    return node in chapters and any(not other.role for other in chapters)
+
+
+def _core(node: Node) -> Node:
     """Descend to the part that holds the text itself, instead of having it in one of its containers."""
-    containers = [inner for inner in part.parts if not inner.is_prose]
-    if not containers:
-        return part
-    if part.tag == "article":
-        return part._replace(parts=part.parts[:-1]) if _is_discussion(part.parts[-1], part) else part
-
-    # Teasers and comments can be ``article`` elements too. One without a title must outweigh a titled text.
-    declared = [inner for inner in containers if _declares_article(inner) or _is_titled_text(inner)]
-    certain = [inner for inner in declared if _declares_article(inner) and _has_title(inner)]
-    best = max(certain or declared or containers, key=_weight)
-    own = sum(_weight(inner) for inner in part.parts if inner.is_prose)
-    titled = any(inner.tag == "h1" for inner in part.parts if _weight(inner))
-    if declared:
-        rest = part._replace(parts=tuple(inner for inner in part.parts if inner not in declared))
-        outweighed = titled and not certain and own > _weight(best) and _has_paragraphs(rest)
-        return _article(rest if outweighed else best)
-    twins = best.label != "div" and sum(inner.label == best.label for inner in containers) > 1
-    if best.repeated or twins and best.tag not in _CELL_TAGS or titled or 2 * own >= _weight(best):
-        # Of the containers beside the text, lists of records are comments or teasers.
-        return part._replace(parts=tuple(inner for inner in part.parts if not _is_appendix(inner, part)))
-    return _article(best)
-
-
-def _is_appendix(part: Part, article: Part) -> bool:
-    """Whether a part is a list of records without headings that weighs less than the rest of the article."""
-    records = [inner for inner in _descendants(part) if inner.repeated and _is_record(inner)]
-    has_heading = any(inner.tag in HEADINGS for record in records for inner in _descendants(record))
-    return bool(records) and not has_heading and 2 * _weight(part) < _weight(article)
+    while node.tag != "article" and (containers := [child for child in node.children if not child.part.is_prose]):
+        # Teasers and comments can be ``article`` elements too. One without a title must outweigh a titled text.
+        declared = [child for child in containers if child.totals.declarations or _is_titled_text(child)]
+        certain = [child for child in declared if child.totals.declarations and child.totals.titles]
+        best = max(certain or declared or containers, key=lambda child: child.weight)
+        own = sum(child.weight for child in node.children if child.part.is_prose)
+        titled = any(child.tag == "h1" and child.weight for child in node.children)
+        if declared:
+            rest = [child for child in node.children if child not in declared]
+            if titled and not certain and own > best.weight and any(child.totals.has_text_run for child in rest):
+                node.children = rest
+                continue
+        elif best.repeated or titled or 2 * own >= best.weight:
+            break
+        node = best
+    return node
+
+
+def _drop_discussion(core: Node) -> None:
+    """Take the lists of records off the end of the core, with their headings."""
+    node, is_declared = core, core.tag == "article"
+    while weighty := [place for place, child in enumerate(node.children) if child.weight]:
+        last, start = node.children[weighty[-1]], weighty[-1]
+        if start and node.children[start - 1].tag in HEADINGS and not _opens_with_heading(last):
+            start -= 1
+        opening = node.children[start].first_slot()
+        announced = opening.is_template or opening.label == COUNT
+        listed = last.totals.records and not last.totals.headed_records and 2 * last.weight < core.weight
+        beside_text = last.role == HINTED and not last.part.is_prose and not node.parent and len(weighty) > 1
+        if listed and (announced or not (is_declared or last.part.is_prose)) or beside_text:
+            del node.children[start:]
+        elif last.part.is_prose:
+            return
+        else:
+            node = last
+
+
+def _run_around(core: Node, page: Node) -> list[Node]:
+    """The core, the parts that continue it, and those from its title on, at each level up to that title."""
+    title, run, node = _title_before(core, page), [core], core
+    leading = {title} if title else set()
+    while title and title.parent:
+        leading.add(title := title.parent)
+    is_closed = core.tag in ARTICLE_TAGS
+    while node.parent and node not in leading:
+        siblings = node.parent.children
+        before, after = siblings[: siblings.index(node)][::-1], siblings[siblings.index(node) + 1 :]
+        if not is_closed:
+            run += _continuation(node, after, after)
+            run += _continuation(node, before, [node, *before]) if not (leading or core.totals.titles) else []
+        if leading:
+            reach = next((place + 1 for place, other in enumerate(before) if other in leading), len(before))
+            run += (other for other in before[:reach] if other in leading or _may_lead_in(other))
+        else:
+            run += _lead_in(node, before, run) if not is_closed else []
+            if any(other.weight for other in before + after):
+                break
+        node = node.parent
+        is_closed |= node.tag in ARTICLE_TAGS
+    return run
+
+
+def _title_before(core: Node, page: Node) -> Node | None:
+    """The last main heading before a core that has none, unless it may as well be the name of the site."""
+    title = None
+    for node in page.walk() if not core.totals.titles else ():
+        if node is core:
+            break
+        if node.tag == "h1" and node.weight and (node.totals.varying_slots or not _opens_with_heading(core)):
+            title = node
+    return title
+
+
+def _continuation(node: Node, others: list[Node], beyond_gaps: list[Node]) -> list[Node]:
+    """Of a part's siblings on one side, nearest first, those up to the last that goes on with its text.
+
+    ``beyond_gaps`` has for each sibling the part that follows the gap before it, where an advert may have been.
+    """
+    reach = 0
+    for place, (other, beyond_gap) in enumerate(zip(others, beyond_gaps), 1):
+        totals = other.totals
+        if totals.records > totals.headed_records or totals.declarations or totals.titles:
+            break
+        if totals.paragraphs and _reads_like_text(other):
+            as_long = 2 * totals.in_paragraphs * node.totals.paragraphs >= node.totals.in_paragraphs * totals.paragraphs
+            is_twin = other.label == node.label and node.label != "div" and node.tag not in CELL_TAGS
+            resumes = as_long and beyond_gap.after_advert
+            goes_on = as_long and totals.paragraph_runs and totals.varying_slots and not node.totals.titles
+            if is_twin or (resumes or goes_on) and other.role != HINTED and not other.first_slot().is_template:
+                reach = place
+    return others[:reach]
 
 
-def _is_discussion(part: Part, article: Part) -> bool:
-    """Whether a part is an appendix that opens with template text, as comments under their heading do."""
-    return _is_appendix(part, article) and _is_template(next(part.slots()))
+def _lead_in(node: Node, before: list[Node], run: list[Node]) -> Iterator[Node]:
+    """Without a main heading: the parts before the text that vary with it, back to one that opens with a heading."""
+    for later, other in zip([node, *before], before):
+        if other in run or not other.weight:
+            continue
+        varies = other.totals.varying_slots or other.tag in HEADINGS
+        if _opens_with_heading(later) and other.tag not in HEADINGS or not (varies and _may_lead_in(other)):
+            return
+        yield other
 
 
-def _is_record(part: Part) -> bool:
-    return part.tag in ("div", "article") and len(part.parts) > 1
+def _may_lead_in(node: Node) -> bool:
+    return not (node.totals.records or node.totals.declarations)
 
 
-def _declares_article(part: Part) -> bool:
-    """Whether there is an ``article`` or ``main`` element in a part that is not one of a list."""
-    return not part.repeated and (part.tag in ARTICLE_TAGS or any(map(_declares_article, part.parts)))
+def _opens_with_heading(node: Node) -> bool:
+    return not node.part.is_slot and node.first_slot().parent.tag in HEADINGS
 
 
-def _is_titled_text(part: Part) -> bool:
+def _is_titled_text(node: Node) -> bool:
     """Whether a part that is not one of a list has a main heading of its own and a run of paragraphs."""
-    return _has_title(part) and not part.repeated and _has_paragraphs(part)
-
-
-def _has_title(part: Part) -> bool:
-    return any(inner.tag == "h1" and _weight(inner) for inner in _descendants(part))
-
-
-def _has_paragraphs(part: Part) -> bool:
-    lists = (inner.parts if inner.label == GROUP else [inner] for inner in _descendants(part) if inner.repeated)
-    return any(item.tag == "p" for items in lists for item in items)
-
-
-def _weight(part: Part, in_record: bool = False) -> float:
-    """The characters per page that are neither template nor links. Of a list of records, one record counts."""
-    if part.is_slot:
-        usage = part.usage
-        plain = 0 if _is_template(part) or part.label == LINKS else usage.characters - usage.linked
-        return plain / max(1, usage.blocks if in_record else usage.articles)
-    in_record = in_record or part.repeated and _is_record(part)
-    return sum(_weight(inner, in_record) for inner in part.parts)
-
-
-def _is_template(slot: Part) -> bool:
-    return slot.usage.constant is not None and slot.usage.articles >= TEMPLATE_ARTICLES
-
-
-def _prose(article: Part) -> Iterator[Part]:
-    """The slots of the article, without the template and the lists of links within it.
-
-    Headings and cells often are the same on every page, or are links, and still belong to what is around them.
-    """
-    for part in article.parts:
-        if part.is_slot:
-            if article.tag in _LABEL_TAGS or not (_is_template(part) or part.label == LINKS):
-                yield part
-        elif part.tag in _LABEL_TAGS or not (_is_mostly_links(part) or all(map(_is_template, part.slots()))):
-            yield from _prose(part)
+    return node.totals.titles > 0 and node.totals.has_text_run and not node.repeated
 
 
-def _is_mostly_links(part: Part) -> bool:
-    usages = [slot.usage for slot in part.slots() if not _is_template(slot)]
-    return part.label != "p" and 2 * sum(usage.linked for usage in usages) > sum(usage.characters for usage in usages)
+def _prose(part: Node) -> Iterator[int]:
+    """The slots of a part, without the template and the navigation within it."""
+    for node in part.walk():
+        if node.part.is_slot and (node.parent.tag in LABEL_TAGS or not (node.is_template or node.label == LINKS)):
+            yield node.slot
+        node.children = [child for child in node.children if _is_text(child)]
 
 
-def _descendants(part: Part) -> Iterator[Part]:
-    yield part
-    for inner in part.parts:
-        yield from _descendants(inner)
+def _is_text(node: Node) -> bool:
+    if node.part.is_slot or node.tag in LABEL_TAGS:
+        return True
+    return node.totals.own_slots > 0 and (node.tag == "p" or node.totals.linked <= node.weight)

@@ -6,7 +6,9 @@ pages. A host's layouts are aligned into its wrapper, which tells for each layou
 Which texts are template is counted by Spark over all pages, since alignment need not put equal texts into one slot.
 """
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -14,18 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gantrywatch.llm.article_slots import TEMPLATE_ARTICLES, Recurrence, article_marks
+from gantrywatch.llm.article_slots import article_slots
+from gantrywatch.llm.html_labels import HEADER, HEADINGS, SURROUNDING_TAGS, role_of, unnamed
 from gantrywatch.llm.html_tokens import Text, tokenize
+from gantrywatch.llm.page_evidence import matched
 from gantrywatch.llm.tables import Workspace, stored, whole_text, with_totals
 from gantrywatch.llm.texts import text_blocks
-from gantrywatch.llm.wrappers import GROUP, Part, Usage, align, expression_of, from_json, merged
+from gantrywatch.llm.wrappers import COUNT, GROUP, Part, Usage, expression_of, from_json, merged
 from gantrywatch.operators.joins import broadcast_if_small
 
 # About how many expressions one task aligns. A host with more layouts is merged in several levels.
 FAN_IN = 256
 
+# A text is template once a host shows it in the same place beside this many different articles.
+TEMPLATE_ARTICLES = 3
+
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_RECURRING = "recurring array<struct<slot: int, constant: long, articles: long, varied: boolean>>"
+_RECURRING = "recurring array<struct<slot: int, varied: boolean>>"
 _PARSED = pa.schema(
     {
         "layout": pa.string(),
@@ -46,15 +53,15 @@ def extract_main_text(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     Null and empty pages, and those without an article, give an empty text; long and broken ones are read whole.
     Pages without a URL count as one host. Of equally heavy parts of a page the first is the article. Every row gets
-    its text, also if its id is null or repeats, and copies of an article are not taken for template. Other columns
-    are ignored, and no rows give no rows.
+    its text, also if its id is null or repeats, and copies and revisions of an article are not taken for template.
+    Other columns are ignored, and no rows give no rows.
     """
     parsed = stored(_parse(pages), "parsed-pages")
     with Workspace(pages.sparkSession) as work:
         layouts = work.store(_layouts(parsed))
         wrappers = work.store(_wrappers(layouts, fan_in)).withColumnRenamed("expression", "wrapper")
         chosen = broadcast_if_small(_chosen(layouts, wrappers, fan_in))
-    kept = F.filter(F.arrays_zip("blocks", "slots"), lambda block: F.array_contains("wanted", block["slots"]))
+    kept = F.filter(F.arrays_zip("blocks", "slots"), lambda block: F.get("wanted", block["slots"]))
     text = F.array_join(kept["blocks"], "\n")
     return parsed.join(chosen, ["host", "layout_id"]).select("page_id", "url", text.alias("text"))
 
@@ -80,19 +87,57 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parse_page(page: str) -> tuple:
-    """A page's layout, the hash of its longest text, what fills each slot, and its blocks with their slots."""
+    """A page's layout, the hash of its article, what fills each slot, and its blocks with their slots."""
     tokens = tokenize(page)
     texts, expression = [token for token in tokens if isinstance(token, Text)], expression_of(tokens)
-    blocks, slots, usages = [text.content for text in texts], [0] * len(texts), []
-    for number, (slot, path) in enumerate(zip(expression.slots(), expression.paths())):
+    blocks, slots, usages, headings = [text.content for text in texts], [0] * len(texts), [], []
+    for number, (slot, place) in enumerate(_placed_slots(expression)):
         own = [blocks[mark] for mark in slot.marks]
-        constant = _hash(own[0]) if own.count(own[0]) == len(own) else None
-        linked = sum(texts[mark].linked for mark in slot.marks)
-        usages.append((len(own), sum(map(len, own)), linked, constant, _hash(" ".join(path))))
+        wording = re.sub(r"\d+", "0", own[0]) if slot.label == COUNT else own[0]
+        constant = _hash(wording) if own.count(own[0]) == len(own) else None
+        path = _hash(f"{place.path} {place.element.label} {slot.label}")
+        usages.append((len(own), sum(map(len, own)), sum(texts[mark].linked for mark in slot.marks), constant, path))
+        headings += slot.marks if place.element.tag in HEADINGS and not place.is_aside else ()
         for mark in slot.marks:
             slots[mark] = number
-    layout, article = expression.to_json(), _hash(max(blocks, key=len, default=""))
-    return layout, xxhash.xxh3_128_digest(layout.encode()), article, usages, blocks, slots
+    layout = expression.to_json()
+    return layout, xxhash.xxh3_128_digest(layout.encode()), _article_of(blocks, sorted(headings)), usages, blocks, slots
+
+
+class _Place(NamedTuple):
+    """An element, a hash of the tags and roles down to it, and whether one of these marks it as beside the article."""
+
+    element: Part
+    path: int = 0
+    is_aside: bool = False
+
+    def entering(self, part: Part) -> "_Place":
+        is_header = part.tag == "header" or role_of(part.label) == HEADER
+        is_aside = self.is_aside or part.tag in SURROUNDING_TAGS or is_header and self.element.tag != "article"
+        return self if part.label == GROUP else _Place(part, _hash(f"{self.path} {unnamed(part.label)}"), is_aside)
+
+
+def _placed_slots(expression: Part) -> Iterator[tuple[Part, _Place]]:
+    around = [_Place(expression)]
+    for depth, part in expression.walk():
+        del around[depth + 1 :]
+        if part.is_slot:
+            yield part, around[depth]
+        else:
+            around.append(around[depth].entering(part))
+
+
+def _article_of(blocks: list[str], headings: list[int]) -> int:
+    """A hash that the copies and revisions of an article share.
+
+    It is that of the first heading and all up to the longest text, or else that text's least hash of three words.
+    """
+    longest = max(blocks, key=len, default="")
+    if headings:
+        last = max(headings[0], blocks.index(longest))
+        return _hash("\n".join(blocks[heading] for heading in headings if heading <= last))
+    words = longest.split()
+    return min(_hash(" ".join(words[start : start + 3])) for start in range(max(len(words) - 2, 1)))
 
 
 def _hash(text: str) -> int:
@@ -103,7 +148,7 @@ def _layouts(parsed: DataFrame) -> DataFrame:
     """Each host's layouts as an ``expression`` whose slots tell how all pages with that layout fill them.
 
     ``recurring`` lists the slots whose constant text recurs on the host, in this layout or others.
-    Pages with the same longest text show the same article, and count as one.
+    Pages that show the same article count as one.
     """
     layout = ["host", "layout_id"]
     slot = [*layout, "slot", "path"]
@@ -114,7 +159,7 @@ def _layouts(parsed: DataFrame) -> DataFrame:
     totals = F.struct("slot", F.count("*").alias("articles"), *(F.sum(size).alias(size) for size in sizes), constant)
     slots = articles.groupBy(slot).agg(totals.alias("usage"), constant)
     slots = with_totals(slots, _recurring_texts(filled), ["host", "path", "constant"], "left")
-    recurring = F.collect_list(F.when(F.col("articles").isNotNull(), F.struct("slot", *Recurrence._fields)))
+    recurring = F.collect_list(F.when(F.col("varied").isNotNull(), F.struct("slot", "varied")))
     usages = F.sort_array(F.collect_list("usage"))
     contents = slots.groupBy(layout).agg(usages.alias("usages"), recurring.alias("recurring"))
     layouts = with_totals(parsed.select(*layout, "layout").distinct(), contents, layout, "left")
@@ -122,7 +167,10 @@ def _layouts(parsed: DataFrame) -> DataFrame:
 
 
 def _recurring_texts(filled: DataFrame) -> DataFrame:
-    """For each ``host`` and ``path``, the ``Recurrence`` of every text that fills a slot beside enough articles."""
+    """For each ``host`` and ``path``, the ``constant`` of every text that fills a slot beside enough articles.
+
+    The path is ``varied`` if articles also put texts of their own there.
+    """
     place = ["host", "path"]
     texts = filled.groupBy(*place, "constant").agg(F.count_distinct("article").alias("articles"))
     recurs = F.col("constant").isNotNull() & (F.col("articles") >= TEMPLATE_ARTICLES)
@@ -134,8 +182,8 @@ def _fill_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         expressions = []
         for layout, usages in zip(batch["layout"].to_pylist(), batch["usages"].to_pylist()):
-            changes = ({"usage": Usage(*(usage[name] for name in Usage._fields))} for usage in usages or ())
-            expressions.append(from_json(layout).with_slots(changes).to_json())
+            filling = [Usage(*map(usage.get, Usage._fields)) for usage in usages or ()]
+            expressions.append(from_json(layout, filling).to_json())
         kept = batch.select(["host", "layout_id", "recurring"])
         yield kept.append_column("expression", pa.array(expressions, pa.string()))
 
@@ -168,26 +216,18 @@ def _articles(expression: Part) -> int:
 
 
 def _chosen(layouts: DataFrame, wrappers: DataFrame, fan_in: int) -> DataFrame:
-    """The ``wanted`` slots of each layout. A wrapper can be large, so it is sent and read once for a whole lot."""
+    """Which slots of each layout are ``wanted``. The wrapper is sent and read once for a whole lot."""
     lots = _in_lots(layouts, fan_in).groupBy("host", "lot")
     copies = _in_lots(layouts, fan_in).select("host", "lot").distinct()
     copies = wrappers.join(copies, "host").groupBy("host", "lot")
-    return lots.cogroup(copies).applyInArrow(_choose, "host string, layout_id binary, wanted array<int>")
+    return lots.cogroup(copies).applyInArrow(_choose, "host string, layout_id binary, wanted array<boolean>")
 
 
 def _choose(lot: pa.Table, wrappers: pa.Table) -> pa.Table:
     wrapper, wanted = from_json(wrappers["wrapper"][0].as_py()), []
     for expression, texts in zip(lot["expression"], lot["recurring"]):
-        recurring = {text["slot"]: Recurrence(*map(text.get, Recurrence._fields)) for text in texts.as_py() or ()}
-        wanted.append(article_marks(_matched(wrapper, from_json(expression.as_py())), recurring))
-    return lot.select(["host", "layout_id"]).append_column("wanted", pa.array(wanted, pa.list_(pa.int32())))
-
-
-def _matched(wrapper: Part, layout: Part) -> Part:
-    """The wrapper, marked with the layout's slot numbers. A slot that finds no partner keeps the layout's counts."""
-    usages = [slot.usage for slot in layout.slots()]
-    marked = layout.with_slots({"usage": Usage(), "marks": (slot,)} for slot in range(len(usages)))
-    matched = align(wrapper.with_only({GROUP}.union(*layout.paths())), marked)
-    return matched.with_slots(
-        {} if slot.usage.blocks else {"usage": usages[slot.marks[0]]} for slot in list(matched.slots())
-    )
+        layout = from_json(expression.as_py())
+        recurring = {text["slot"]: text["varied"] for text in texts.as_py() or ()}
+        chosen = article_slots(matched(layout, wrapper, recurring))
+        wanted.append([number in chosen for number, _ in enumerate(layout.slots())])
+    return lot.select(["host", "layout_id"]).append_column("wanted", pa.array(wanted, pa.list_(pa.bool_())))

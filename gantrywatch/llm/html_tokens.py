@@ -2,13 +2,13 @@
 
 import html
 import re
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from gantrywatch.llm.html_labels import HEADINGS, UNWANTED, label_of, role_of
+
 # Element names of the HTML standard, by how they take part in a page's text.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup legend li main menu nav ol p pre section summary table td th tr ul""".split()
@@ -17,21 +17,6 @@ _BREAKS = frozenset("body br hr".split())
 _UNSEEN = "audio canvas iframe noembed noframes noscript script select style svg template textarea title video".split()
 _INLINE_CONTAINERS = frozenset("ins small span".split())
 
-# The words in a label that mark an advert or a text that is not shown, on inline elements too.
-UNWANTED_WORDS = frozenset("ad ads advert advertisement advertising hidden promo sponsor sponsored".split())
-
-# The elements and the words in classes, ids and roles by which sites mark what surrounds an article.
-SURROUNDING_TAGS = frozenset("aside button dialog footer header menu nav".split())
-COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
-SURROUNDING_WORDS = UNWANTED_WORDS | frozenset(
-    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup recommended related share
-    sharing sidebar signup social subscribe toolbar widget""".split()
-)
-ARTICLE_TAGS = frozenset({"article", "main"})
-_ROLE_TAGS = SURROUNDING_TAGS | ARTICLE_TAGS | {"form"}
-_ROLE_WORDS = SURROUNDING_WORDS | COMMENT_WORDS
-
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -50,13 +35,8 @@ _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""", re.I | re.S
 )
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for name in _UNSEEN}
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_CLASS_WORD = re.compile("[A-Z]?[a-z][a-z0-9]*|[A-Z][A-Z0-9]*")
-_STATE_NAME = re.compile("^(?:category|has|no|tag|with)-|^comments-(?:closed|disabled|enabled|open)$")
-# Python refuses to read numbers of thousands of digits. No character has one, so they stand for an unknown one.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Python refuses to read numbers of thousands of digits. Eight after the leading zeros are beyond all characters.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Text(NamedTuple):
@@ -66,7 +46,7 @@ class Text(NamedTuple):
     linked: int
 
 
-# A label such as 'div.main.story' opens an element, and None closes the innermost open one.
+# A label such as 'div.story' opens an element, and None closes the innermost open one.
 Token = str | Text | None
 
 
@@ -85,21 +65,15 @@ def tokenize(page: str) -> list[Token]:
         elif name in _INLINE_CONTAINERS and closes:
             stream.close_inline()
         elif name in _INLINE_CONTAINERS and not attributes.endswith("/"):
-            stream.open_inline(unwanted=not UNWANTED_WORDS.isdisjoint(label_words(_label(name, attributes))))
+            stream.open_inline(unwanted=role_of(label_of(name, attributes)) == UNWANTED)
         elif name in _BREAKS:
             stream.end_text()
         elif name in _BLOCKS and closes:
             stream.close(HEADINGS if name in HEADINGS else {name})
         elif name in _BLOCKS:
-            stream.open(name, _label(name, attributes) if attributes else name)
+            stream.open(name, label_of(name, attributes) if attributes else name)
     stream.close_down_to(0)
-    return _shortened(stream.tokens) if stream.deepest > MAX_DEPTH else stream.tokens
-
-
-def label_words(label: str) -> set[str]:
-    """The words by which a label says what its element is. Names such as 'has-sidebar' only say something about it."""
-    names = (name for name in label.split(".")[1:] if not _STATE_NAME.search(name))
-    return {word.rstrip(string.digits) for name in names for word in name.split("-")}
+    return stream.tokens
 
 
 def _pieces(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -115,67 +89,10 @@ def _pieces(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[position:], False, "", ""
 
 
-def _label(name: str, attributes: str) -> str:
-    """The name and the words that describe an element.
-
-    Numbers in ids, and those that stand alone as in 'post-12', differ from page to page and are left out.
-    """
-    words = set()
-    for key, value in _ATTRIBUTE.findall(attributes):
-        key = key.lower()
-        if key in ("class", "id", "role", "itemprop"):
-            pattern = _CLASS_WORD if key == "class" else _WORD
-            words.update("-".join(pattern.findall(word)).lower() for word in value.split())
-        elif key == "hidden" or key == "style" and _INVISIBLE.search(value):
-            words.add("hidden")
-    return ".".join([name, *sorted(words - {""})])
-
-
-def _shortened(tokens: list[Token]) -> list[Token]:
-    """The stream without the tags of the elements between the outer and the inner levels that have no new role.
-
-    All texts stay, each still within an element of every role that it was in, such as article, footer or advert.
-    """
-    heights, kept = _heights(tokens), []
-    around: list[tuple[bool, set[str]]] = [(True, set())]
-    for place, token in enumerate(tokens):
-        stays = True
-        if token is None:
-            stays, _ = around.pop()
-        elif isinstance(token, str):
-            _, roles = around[-1]
-            if len(around) > MAX_DEPTH and heights[place] > _INNER_LEVELS:
-                new = _roles(token) - roles
-                stays, roles = (True, roles | new) if new else (False, roles)
-            around.append((stays, roles))
-        if stays:
-            kept.append(token)
-    return kept
-
-
-def _heights(tokens: list[Token]) -> list[int]:
-    """For the place of each label, the number of levels from its element down to the deepest one in it."""
-    heights, around = [1] * len(tokens), []
-    for place, token in enumerate(tokens):
-        if isinstance(token, str):
-            around.append(place)
-        elif token is None:
-            height = heights[around.pop()]
-            if around:
-                heights[around[-1]] = max(heights[around[-1]], height + 1)
-    return heights
-
-
-def _roles(label: str) -> set[str]:
-    tag, words = label.partition(".")[0], label_words(label) & _ROLE_WORDS
-    return words | {f"<{tag}>"} if tag in _ROLE_TAGS else words
-
-
 class _Stream:
     def __init__(self):
         self.tokens: list[Token] = []
         self.in_link = False
-        self.deepest = 0
         self._open: list[str] = []
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
@@ -193,7 +110,7 @@ class _Stream:
     def add_text(self, raw: str) -> None:
         if self._muted:
             return
-        text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
+        text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw))
         self._text.append(text)
         if self.in_link:
             self._linked += len(text.strip())
@@ -213,7 +130,6 @@ class _Stream:
         self.tokens.append(label)
         self._depths[name].append(len(self._open))
         self._open.append(name)
-        self.deepest = max(self.deepest, len(self._open))
 
     def close(self, names: set[str] | frozenset[str], fences: set[str] = frozenset()) -> None:
         self.end_text()

@@ -4,33 +4,40 @@ An expression is a tree of elements, groups and text slots, any of which may be
 is such an expression once its repetitions are folded. Aligning two expressions gives one that covers both:
 
 - where their texts differ, the constant text becomes a data slot;
+- where their elements differ only in their names, any name is allowed;
 - where one has more of a part than the other, the part becomes repeated;
 - where one has a part that the other lacks, the part becomes optional.
 
-Doing that for all pages of a site gives the site's *wrapper*.
+Doing that for all pages of a site gives the site's *wrapper*. No step is limited by the depth of a page.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
 from typing import NamedTuple
 
-from gantrywatch.llm.html_tokens import HEADINGS, Text, Token
+from gantrywatch.llm.html_labels import HEADINGS, tag_of, unnamed
+from gantrywatch.llm.html_tokens import Text, Token
 
-PAGE, GROUP, TEXT, LINKS = "#page", "#group", "#text", "#links"
+PAGE, GROUP = "#page", "#group"
+
+# The labels of slots: any text, one that is mostly links, and a heading that counts something.
+TEXT, LINKS, COUNT = _SLOTS = "#text", "#links", "#count"
 
 # Elements that hold running text, or one item of a list. Two of them with one label are the same part.
 RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote"}
 ITEMS = frozenset({"li", "dt", "dd"})
 
-_LISTS = frozenset({"ul", "ol", "dl"})
-_PROSE_TAGS = RUNNING_TEXT | _LISTS | {"figure"}
+LISTS = frozenset({"ul", "ol", "dl"})
+_PROSE_TAGS = RUNNING_TEXT | LISTS | {"figure"}
 
 # Outside running text, a text with more than this share of its characters in links is navigation.
 _LINKED_SHARE = 0.7
 
-_LONGEST_GROUP = 4
+_COUNTING = re.compile(r"^\d+ \D|\(\d+\)$")
 
 
 class Usage(NamedTuple):
@@ -64,65 +71,52 @@ class Part(NamedTuple):
 
     @property
     def tag(self) -> str:
-        return self.label.partition(".")[0]
+        return tag_of(self.label)
 
     @property
     def is_slot(self) -> bool:
-        return self.label in (TEXT, LINKS)
+        return self.label in _SLOTS
 
     @property
     def is_prose(self) -> bool:
         """Whether the part is a piece of a text, as opposed to a container."""
         return self.is_slot or self.tag in _PROSE_TAGS or self.label == GROUP and any(p.is_prose for p in self.parts)
 
+    def walk(self) -> Iterator[tuple[int, "Part"]]:
+        """This part and all within it in page order, each with its depth."""
+        waiting = [(0, self)]
+        while waiting:
+            depth, part = waiting.pop()
+            yield depth, part
+            waiting += ((depth + 1, inner) for inner in reversed(part.parts))
+
     def slots(self) -> Iterator["Part"]:
         """The text slots in page order."""
-        if self.is_slot:
-            yield self
-        for part in self.parts:
-            yield from part.slots()
-
-    def paths(self) -> Iterator[tuple[str, ...]]:
-        """For each slot in page order, the labels from this part down to it. Groups are no elements, and left out."""
-        own = () if self.label == GROUP else (self.label,)
-        if self.is_slot:
-            yield own
-        for part in self.parts:
-            yield from (own + path for path in part.paths())
-
-    def with_only(self, labels: set[str]) -> "Part":
-        """A copy without the inner parts that have other labels."""
-        return self._replace(parts=tuple(part.with_only(labels) for part in self.parts if part.label in labels))
-
-    def with_slots(self, changes: Iterator[dict]) -> "Part":
-        """A copy in which the slots, in page order, have their fields changed."""
-        if self.is_slot:
-            return self._replace(**next(changes))
-        return self._replace(parts=tuple(part.with_slots(changes) for part in self.parts))
+        return (part for _, part in self.walk() if part.is_slot)
+
+    def members(self) -> Iterator["Part"]:
+        """The elements and slots directly in this part or in its groups."""
+        return _ungrouped(self.parts)
 
     def to_json(self) -> str:
-        """The expression without its marks."""
-        return json.dumps(_fields(self), separators=(",", ":"))
+        """The expression without its marks, as a flat list."""
+        fields = [
+            [part.label, part.optional + 2 * part.repeated, len(part.parts), *(part.usage if part.usage.blocks else ())]
+            for _, part in self.walk()
+        ]
+        return json.dumps(fields, separators=(",", ":"))
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.parts))
-        text = self.label if self.is_slot else inner if self.label[0] == "#" else f"<{self.label}>{inner}</{self.tag}>"
-        quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({text}){quantifier}" if quantifier else text
-
-
-def from_json(text: str) -> Part:
-    """The inverse of ``Part.to_json``."""
-
-    def build(label: str, flags: int, parts: list, *usage: int | None) -> Part:
-        return Part(label, tuple(build(*part) for part in parts), bool(flags & 1), bool(flags & 2), Usage(*usage))
+        return _unrolled(_shown(self))
 
-    return build(*json.loads(text))
 
-
-def _fields(part: Part) -> list:
-    usage = part.usage if part.usage.blocks else ()
-    return [part.label, part.optional + 2 * part.repeated, [_fields(inner) for inner in part.parts], *usage]
+def from_json(text: str, usages: Sequence[Usage] = ()) -> Part:
+    """The inverse of ``Part.to_json``. ``usages`` are given to the slots in page order."""
+    built, usages = [], list(usages)
+    for label, flags, count, *usage in reversed(json.loads(text)):
+        filling = usages.pop() if usages and label in _SLOTS else Usage(*usage)
+        built.append(Part(label, tuple(built.pop() for _ in range(count)), bool(flags & 1), bool(flags & 2), filling))
+    return built.pop()
 
 
 def expression_of(tokens: Iterable[Token]) -> Part:
@@ -136,8 +130,7 @@ def expression_of(tokens: Iterable[Token]) -> Part:
                 open_elements[-1][1].append(Part(label, _folded(parts)))
         elif isinstance(token, Text):
             label, parts = open_elements[-1]
-            links = token.linked > _LINKED_SHARE * len(token.content) and label.partition(".")[0] not in RUNNING_TEXT
-            parts.append(Part(LINKS if links else TEXT, marks=(texts,)))
+            parts.append(Part(_slot_label(token, tag_of(label)), marks=(texts,)))
             texts += 1
         else:
             open_elements.append((token, []))
@@ -145,53 +138,106 @@ def expression_of(tokens: Iterable[Token]) -> Part:
 
 
 def align(known: Part, new: Part) -> Part:
-    """An expression that matches whatever one of two parts with the same label matches."""
-    flags = known.optional or new.optional, known.repeated or new.repeated
-    parts = _aligned_lists(known.parts, new.parts)
-    return Part(known.label, parts, *flags, known.usage.plus(new.usage), known.marks + new.marks)
-
-
-def condensed(part: Part) -> Part:
-    """Of the parts of one kind in a list, keep the first and the last, and add up those between them in one.
-
-    The order of an article's blocks says nothing about its site, and would make the wrapper grow with every page.
-    """
-    kinds: dict[tuple, list[int]] = {}
-    for place, inner in enumerate(part.parts):
-        kinds.setdefault(_kind(inner), []).append(place)
-    lots = sorted(lot for places in kinds.values() for lot in (places[:1], places[1:-1], places[1:][-1:]) if lot)
-    return part._replace(parts=tuple(condensed(_aligned_all([part.parts[place] for place in lot])) for lot in lots))
+    """An expression that matches whatever one of two parts with the same tag and role matches."""
+    return _unrolled(_aligned(known, new))
 
 
 def merged(expressions: list[Part]) -> Part:
     """The wrapper of some expressions, with all their counts. Halving keeps it from being copied over and over."""
     if len(expressions) > 16:
         expressions = [merged(expressions[: len(expressions) // 2]), merged(expressions[len(expressions) // 2 :])]
-    return reduce(lambda known, new: condensed(align(known, new)), map(condensed, expressions))
+    condensed = (_unrolled(_condensed(expression)) for expression in expressions)
+    return reduce(lambda known, new: _unrolled(_condensed(align(known, new))), condensed)
+
+
+def _unrolled(call: Generator) -> Part | str:
+    """Run a recursion whose calls are generators, which yield each inner call to be sent its result."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            calls.pop()
+            result = finished.value
+    return result
+
+
+def _shown(part: Part) -> Generator:
+    inner = ""
+    for member in part.parts:
+        inner += yield _shown(member)
+    text = part.label if part.is_slot else inner if part.label[0] == "#" else f"<{part.label}>{inner}</{part.tag}>"
+    quantifier = ("", "?", "+", "*")[part.optional + 2 * part.repeated]
+    return f"({text}){quantifier}" if quantifier else text
+
+
+def _slot_label(text: Text, tag: str) -> str:
+    if tag in RUNNING_TEXT:
+        return COUNT if tag in HEADINGS and tag != "h1" and _COUNTING.search(text.content) else TEXT
+    return LINKS if text.linked > _LINKED_SHARE * len(text.content) else TEXT
+
+
+def _aligned(known: Part, new: Part) -> Generator:
+    parts = []
+    for own, other in _pairs(known.parts, new.parts):
+        parts.append((yield _aligned(own, other)) if own and other else (own or other)._replace(optional=True))
+    label = known.label if known.label == new.label else unnamed(known.label)
+    flags = known.optional or new.optional, known.repeated or new.repeated
+    return Part(label, tuple(parts), *flags, known.usage.plus(new.usage), known.marks + new.marks)
+
+
+def _condensed(part: Part) -> Generator:
+    """Where a list has many parts of one shape, allow those between its first and last in any order: ``(a?b?)*``.
+
+    The order of an article's blocks says nothing about its site, and would make the wrapper grow with every page.
+    """
+    parts, places = list(part.parts), defaultdict(list)
+    for place, inner in enumerate(parts if len(parts) > 3 else ()):
+        places[GROUP if inner.label == GROUP else _shape(inner)].append(place)
+    if crowded := [own for own in places.values() if len(own) > 3]:
+        mixed, alike = slice(min(own[1] for own in crowded), max(own[-2] for own in crowded) + 1), defaultdict(list)
+        for inner in _ungrouped(parts[mixed]):
+            alike[_shape(inner), _is_link_list(inner)].append(inner._replace(optional=True))
+        parts[mixed] = [Part(GROUP, tuple(map(_aligned_all, alike.values())), optional=True, repeated=True)]
+    for place, inner in enumerate(parts):
+        parts[place] = (yield _condensed(inner)) if inner.parts else inner
+    return part._replace(parts=tuple(parts))
 
 
 def _folded(parts: list[Part]) -> tuple[Part, ...]:
-    """Turn each run of alike parts, or of alike short lists of parts, into one repeated part."""
-    for width in range(1, _LONGEST_GROUP + 1):
-        if len(parts) < 2 * width:
-            break
-        kinds, folded, start = [_kind(part) for part in parts], [], 0
-        while start < len(parts):
-            end = start + width
-            while end < len(parts) and kinds[end : end + width] == kinds[start : start + width]:
-                end += width
-            if end == start + width:
-                folded.append(parts[start])
-                start += 1
-            else:
-                folded.append(_repeated([_aligned_all(parts[start + place : end : width]) for place in range(width)]))
-                start = end
-        parts = folded
+    """Turn each run of alike parts, or of alike lists of parts, into one repeated part, the shortest lists first."""
+    while len(parts) > 1 and (runs := _shortest_runs([(_outline(part), _is_link_list(part)) for part in parts])):
+        for run in reversed(runs):
+            columns = [_aligned_all(parts[run.start + place : run.stop : run.step]) for place in range(run.step)]
+            repeated = columns[0] if run.step == 1 else Part(GROUP, tuple(columns))
+            parts[run.start : run.stop] = [repeated._replace(repeated=True)]
     return tuple(parts)
 
 
-def _repeated(parts: list[Part]) -> Part:
-    return parts[0]._replace(repeated=True) if len(parts) == 1 else Part(GROUP, tuple(parts), repeated=True)
+def _shortest_runs(kinds: list[Hashable]) -> list[range]:
+    """Disjoint stretches that repeat with the least period. Periods are looked for where a kind next comes again."""
+    last_seen, recurrences = {}, defaultdict(list)
+    for place, kind in enumerate(kinds):
+        if kind in last_seen:
+            recurrences[place - last_seen[kind]].append(last_seen[kind])
+        last_seen[kind] = place
+    for period, places in sorted(recurrences.items()):
+        runs, end = [], 0
+        for start in places:
+            if start < end:
+                continue
+            taken, end = runs[-1].stop if runs else 0, start
+            while start > taken and kinds[start - 1] == kinds[start - 1 + period]:
+                start -= 1
+            while end + period < len(kinds) and kinds[end] == kinds[end + period]:
+                end += 1
+            if end - start >= period:
+                end += period - (end - start) % period
+                runs.append(range(start, end, period))
+        if runs:
+            return runs
+    return []
 
 
 def _ungrouped(parts: Iterable[Part]) -> Iterator[Part]:
@@ -206,37 +252,46 @@ def _aligned_all(parts: list[Part]) -> Part:
     return reduce(align, parts)
 
 
-def _outline(part: Part, depth: int = 2) -> str | tuple:
+def _outline(part: Part, depth: int = 2, spelled: Callable[[str], str] = str) -> Hashable:
     """What two parts must agree in to be repetitions. Containers are told apart by what is in them."""
-    if not depth or part.is_slot or part.tag in RUNNING_TEXT or part.tag in ITEMS:
-        return part.label
-    return part.label, frozenset(_outline(inner, depth - 1) for inner in _ungrouped(part.parts))
+    if not depth or not part.parts or part.tag in RUNNING_TEXT or part.tag in ITEMS:
+        return spelled(part.label)
+    return spelled(part.label), frozenset(_outline(inner, depth - 1, spelled) for inner in part.members())
+
 
+def _shape(part: Part) -> Hashable:
+    return _outline(part, spelled=unnamed)
 
-def _kind(part: Part) -> tuple:
-    """The outline, and whether the part is a list of links, which is no repetition of a list of texts."""
-    return _outline(part), part.tag in _LISTS and all(slot.label == LINKS for slot in part.slots())
 
+def _is_link_list(part: Part) -> bool:
+    """A list of links is no repetition of a list of texts."""
+    return part.tag in LISTS and all(slot.label == LINKS for slot in part.slots())
 
-def _container(part: Part) -> object:
+
+def _container(part: Part) -> Hashable:
     """Mere text is like nothing here, so that a chance match between articles does not tear their template apart."""
     mere_text = part.is_prose or all(inner.is_slot for inner in part.parts)
     return object() if mere_text else (_content(part), _outline(part))
 
 
-def _content(part: Part) -> tuple:
-    return part.label, frozenset((inner.label, inner.usage.constant) for inner in _ungrouped(part.parts))
+def _content(part: Part) -> Hashable:
+    return part.label, frozenset((inner.label, inner.usage.constant) for inner in part.members())
 
 
-def _name(part: Part) -> str | tuple:
+def _name(part: Part) -> Hashable:
     return _outline(part) if part.label == GROUP else part.label
 
 
-def _aligned_lists(known: tuple[Part, ...], new: tuple[Part, ...]) -> tuple[Part, ...]:
+def _tag_and_role(part: Part) -> Hashable:
+    return _shape(part) if part.label == GROUP else unnamed(part.label)
+
+
+def _pairs(known: tuple[Part, ...], new: tuple[Part, ...]) -> Iterable[tuple[Part | None, Part | None]]:
+    """The parts of two lists in their order, each with its partner if it has one."""
     if len(known) == len(new) and all(_outline(own) == _outline(other) for own, other in zip(known, new)):
-        return tuple(map(align, known, new))
+        return zip(known, new)
     known, new = _with_groups_of(new, known), _with_groups_of(known, new)
-    return tuple(_paired(known, new, (_container, _content, _outline, _name)))
+    return _paired(known, new, (_container, _content, _outline, _name, _shape, _tag_and_role))
 
 
 def _with_groups_of(model: tuple[Part, ...], parts: tuple[Part, ...]) -> tuple[Part, ...]:
@@ -259,12 +314,14 @@ def _with_groups_of(model: tuple[Part, ...], parts: tuple[Part, ...]) -> tuple[P
     return parts
 
 
-def _paired(known: tuple[Part, ...], new: tuple[Part, ...], likenesses: tuple) -> Iterator[Part]:
-    """Align the parts that agree in the strictest likeness, then those between them by the next, and so on."""
+def _paired(
+    known: tuple[Part, ...], new: tuple[Part, ...], likenesses: tuple
+) -> Iterator[tuple[Part | None, Part | None]]:
+    """Pair the parts that agree in the strictest likeness, then those between them by the next, and so on."""
     if not (known and new and likenesses):
-        yield from (part._replace(optional=True) for part in known + new)
+        yield from [*((part, None) for part in known), *((None, part) for part in new)]
         return
     keys = ([likenesses[0](part) for part in parts] for parts in (known, new))
     for kind, start, end, new_start, new_end in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
         own, other = known[start:end], new[new_start:new_end]
-        yield from map(align, own, other) if kind == "equal" else _paired(own, other, likenesses[1:])
+        yield from zip(own, other) if kind == "equal" else _paired(own, other, likenesses[1:])

@@ -6,8 +6,9 @@ from functools import reduce
 import pytest
 
 from gantrywatch.llm.html_extraction import extract_main_text, infer_wrappers
+from gantrywatch.llm.html_labels import unnamed
 from gantrywatch.llm.html_tokens import Text, tokenize
-from gantrywatch.llm.wrappers import align, expression_of, from_json
+from gantrywatch.llm.wrappers import GROUP, Part, align, expression_of, from_json, merged
 from tests.llm.corpora import documents, prose
 from tests.rows import in_order, listed
 
@@ -43,6 +44,33 @@ SITES = {
         <h1>{title}</h1></div><div class="post-body">{paragraphs}</div></div><div class="comments">{comments}</div>""",
     "state-names": """<article class="post comments-open tag-ads"><h2>{title}</h2>{paragraphs}</article>
         <div id="comments">{comments}</div>""",
+    "heading-anchor": "<article><h1>{title}</h1><h2 id='market-share'>{lead}</h2>{paragraphs}</article>",
+    "related-work": """<article><h1>{title}</h1>{paragraphs}<section id="related-work"><p>{last}</p></section>
+        <div class="related-reading"><ul>{menu}</ul></div><div class="quick-share">{teaser}</div></article>""",
+    "chapters": """<article><h1>{title}</h1><section id="method"><h2>{lead}</h2>{paragraphs}</section>
+        <section id="discussion"><h2>{middle}</h2><p>{last}</p></section>
+        <section id="comments"><h2>Your say</h2>{comments}</section></article>""",
+    "utility-class": """<div class="x"><h1>{title}</h1>{paragraphs}<div class="overflow-hidden"><p>{last}</p></div>
+        <div class="wide hidden"><p>{teaser}</p></div><div class="gpt-ad-300"><p>{teaser}</p></div></div>""",
+    "head-row": """<article><h1>{title}</h1>{paragraphs}<table><tr class="header"><th>{middle}</th></tr>
+        <tr class="odd"><td>{last}</td></tr></table></article>""",
+    "lesser-title": "<article><header><h2>{title}</h2></header>{paragraphs}</article><footer>{teaser}</footer>",
+    "split-body": """<div class="page"><div class="one"><h1>{title}</h1>{paragraphs}</div><div class="ad">{teaser}</div>
+        <div class="two"><p>{middle}</p><p>{last}</p></div><div class="three"><p>{teaser}</p></div></div>""",
+    "twin-bodies": """<div class="head"><h1>{title}</h1></div><div class="body">{paragraphs}</div><div>{notice}</div>
+        <div class="body"><p>{last}</p></div><div>{comments}</div>""",
+    "sibling-parts": """<div>{menu}</div><div><div class="a"><h1>{title}</h1></div><div class="b">{lead}</div>
+        <div class="c">{paragraphs}</div></div><div class="d">{teaser}</div>""",
+    "no-headings": """<div class="m">{teaser}</div><div class="w"><div class="a">{title}</div>
+        <div class="b"><p>{lead}</p></div><div class="c">{paragraphs}</div></div>""",
+    "linked-lead": "<article><h1>{title}</h1><p class='lead'><a href='/x'>{lead}</a></p>{paragraphs}</article>",
+    "plain-thoughts": "<article><h1>{title}</h1>{paragraphs}<h3>{count} thoughts</h3><ol>{thoughts}</ol></article>",
+    "signed-thoughts": """<div><h1>{title}</h1>{paragraphs}<ol><li>{last}</li></ol>
+        <div><h3>{count} thoughts on {title}</h3><ol>{signed_thoughts}</ol></div></div>""",
+    "side-column": """<div class="row"><div class="a"><h1>{title}</h1>{paragraphs}</div>
+        <div class="b"><p>{teaser}</p><p>{teaser} {teaser}</p></div></div>""",
+    "own-names": """<div class="{slug}"><div id="{slug}"><h1>{title}</h1>{paragraphs}<div>{notice}</div></div>
+        <div class="c{slug}">{comments}</div></div>""",
 }
 
 
@@ -55,8 +83,16 @@ def site_pages(site: str, count: int = 8, blocks: int = 1, markups: tuple[str, .
         title, last = prose(f"title {seed}", 4), prose(f"last {seed}", 9)
         paragraphs = [prose(f"{seed} {n}", 25) for n in range(blocks + number % 4)]
         chance = random.Random(seed)
+        lead, middle = prose(f"lead {seed}", 12), prose(f"middle {seed}", 25)
+        thoughts = [prose(f"thought {seed} {n}", 20) for n in range(1 + number % 7)]
         page = SITES[site].format(
             title=title,
+            lead=lead,
+            middle=middle,
+            slug=f"x{prose(seed, 3)}".replace(" ", ""),
+            count=len(thoughts),
+            thoughts="".join(f"<li>{text}</li>" for text in thoughts),
+            signed_thoughts="".join(f"<li><b>{text[:5]}</b><p>{text}</p></li>" for text in thoughts),
             last=last,
             paragraphs="".join(chance.choice(markups).format(text) for text in paragraphs),
             menu="".join(f"<li><a href='/{n}'>{prose(f'menu {seed} {n}', 2)}</a>" for n in range(3)),
@@ -66,7 +102,8 @@ def site_pages(site: str, count: int = 8, blocks: int = 1, markups: tuple[str, .
                 f"<div><div>{prose(n, 1)}</div><p>{prose(f'comment {seed} {n}', 20)}</p></div>" for n in range(number)
             ),
         )
-        article = [title, *paragraphs, *[last] * ("{last}" in SITES[site])]
+        has = {name: f"{{{name}}}" in SITES[site] for name in ("lead", "middle", "last")}
+        article = [title, *[lead] * has["lead"], *paragraphs, *[middle] * has["middle"], *[last] * has["last"]]
         yield f"https://{site}.example.org/{number}", page, "\n".join(article)
 
 
@@ -88,7 +125,7 @@ def wrapper_of(*pages: str) -> str:
         ("<p>a<p>b<br>c</div></p></p>d", ["a", "b", "c", "d"]),
         ("<P title='>'>1 < 2<!-- <p>x --></P><STYLE>p{}</STYLE><script>'<p>x'", ["1 < 2"]),
         ("<div>" * 5000 + "deep", ["deep"]),
-        (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER}A"]),
         ("<p>a <span class=ad>x<span>y</span>z</span><span>b</span></span><span hidden>x<p>c", ["a b", "c"]),
     ],
     ids=["inline", "unbalanced", "hidden", "deep", "huge reference", "unwanted inline"],
@@ -104,6 +141,44 @@ def test_mismatches_become_optional_and_repeated_parts():
     assert wrapper_of(*stories) == "<h1>#text</h1>(<h2>#text</h2>)?(<p>#text</p>)+"
     pair = "<dt>a<dd>b"
     assert wrapper_of(f"<dl>{pair}", f"<dl>{pair * 3}", "") == "(<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>)?"
+    assert wrapper_of("<p class=a>x", "<p class=a>y<p class=b>z", "<p class=c>x") == "<p>#text</p>(<p.b>#text</p>)?"
+    row = "".join(f"<h{level}>#text</h{level}>" for level in (1, 2, 3, 2, 4, 5, 6))
+    assert wrapper_of(row * 3) == f"({row})+"
+
+
+def ends_of(part: Part, tokens: list, starts: set[int]) -> set[int]:
+    """A plain matcher: the places in a token stream at which matches of a part from any of ``starts`` end."""
+
+    def step(places: set[int], fits) -> set[int]:
+        return {place + 1 for place in places if place < len(tokens) and fits(tokens[place])}
+
+    def once(places: set[int]) -> set[int]:
+        if part.is_slot:
+            return step(places, lambda token: isinstance(token, Text))
+        if part.label != GROUP:
+            places = step(places, lambda token: isinstance(token, str) and part.label in (token, unnamed(token)))
+        for inner in part.parts if places else ():
+            places = ends_of(inner, tokens, places)
+        return places if part.label == GROUP else step(places, lambda token: token is None)
+
+    ends = new = once(starts)
+    while part.repeated and (new := once(new) - ends):
+        ends = ends | new
+    return ends | starts if part.optional else ends
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_a_sites_wrapper_accepts_each_of_its_pages_and_no_foreign_one(site):
+    def accepts(page: str) -> bool:
+        tokens = []
+        for token in ["#page", *tokenize(page), None]:
+            closes_empty_element = token is None and isinstance(tokens[-1], str)
+            tokens[len(tokens) - closes_empty_element :] = [] if closes_empty_element else [token]
+        return len(tokens) in ends_of(wrapper, tokens, {0})
+
+    pages = [page for blocks in (1, 15) for _, page, _ in site_pages(site, blocks=blocks, markups=BLOCKS)]
+    wrapper = merged([expression_of(tokenize(page)) for page in pages])
+    assert all(map(accepts, pages)) and not accepts(f"<pre>foreign</pre>{pages[0]}")
 
 
 def test_articles_are_found_on_sites_of_any_markup(spark):
@@ -112,6 +187,7 @@ def test_articles_are_found_on_sites_of_any_markup(spark):
         *(page for site in SITES for page in site_pages(site)),
         *[("http://copies.example.org/", "<nav>Home</nav><div><p>The same article</p></div>", "The same article")] * 5,
         (None, "<article><p>No address</p></article>", "No address"),
+        ("http://tie.example.org/", "<div class=a><p>First</p></div><div class=b><p>Other</p></div>", "First"),
         (None, None, ""),
         ("not a url", "Plain text", "Plain text"),
         ("http://semantic.example.org/empty", "", ""),
@@ -181,6 +257,40 @@ def test_deep_nesting_does_not_let_surroundings_into_the_article(spark):
     assert wrong_pages(spark, cases) == []
 
 
+def test_no_depth_of_containers_changes_an_article(spark):
+    cases = [
+        (url.replace("example", f"deep-{depth}"), "<div>" * depth + page, text)
+        for site in ("side-column", "sibling-parts")
+        for url, page, text in site_pages(site, blocks=2, markups=("<div>" * 20 + "<p>{}</p>" + "</div>" * 20,))
+        for depth in (3, 60, 3000)
+    ]
+    assert wrong_pages(spark, cases) == []
+
+
+def test_revisions_of_an_article_do_not_make_its_other_paragraphs_template(spark):
+    title, lead, body, last = (prose(seed, words) for seed, words in enumerate((4, 12, 80, 10)))
+    cases = list(site_pages("linked-lead"))
+    for host, heading in (("linked-lead", title), ("only-revisions", title), ("untitled", "")):
+        for revision in range(5):
+            text = f"{body} {revision}" if not heading else prose(f"revision {revision}", 60)
+            page = f"<article><h1>{heading}</h1><div>{lead}</div><p>{text}</p><p class=end>{last}</p></article>"
+            cases.append((f"https://{host}.example.org/", page, f"{heading}\n{lead}\n{text}\n{last}".strip()))
+    assert wrong_pages(spark, cases) == []
+
+
+def test_names_that_differ_on_every_page_do_not_make_the_wrapper_grow(spark):
+    def own_page(host: str, number: int) -> tuple[str, str, str]:
+        name, texts = "".join("abcdefghij"[int(digit)] for digit in str(number)), [f"Title {number}", f"Text {number}"]
+        page = f"<nav>Home</nav><article id=x{name}><h1 class=y{name}>{texts[0]}</h1><p class=z{name}>{texts[1]}"
+        return f"https://{host}.example.org/{number}", f"{page}<div>The same notice</div></article>", "\n".join(texts)
+
+    cases = [own_page(host, number) for host, pages in (("few", 250), ("many", 16_000)) for number in range(pages)]
+    pages = documents(spark, [(number, *case[:2]) for number, case in enumerate(cases)], PAGES)
+    few, many = (str(from_json(expression)) for _, expression in listed(infer_wrappers(pages)))
+    assert few == many == "<nav>#text</nav><article><h1>#text</h1><p>#text</p><div>#text</div></article>"
+    assert wrong_pages(spark, cases) == []
+
+
 def test_a_hosts_wrapper_tells_constant_text_from_data(spark):
     rows = [(n, f"https://User@Example.org:80/{n}", "<h2>Site</h2>" + f"<p>article {n}" * n) for n in (1, 2)]
     [(host, expression)] = listed(infer_wrappers(documents(spark, rows, PAGES)))
