@@ -36,28 +36,63 @@ class Notice(NamedTuple):
     decisive: tuple[str, ...] = ()
 
 
+# The labels of common SPDX identifiers, by the words that these start with.
+_SPDX_LABELS = {
+    "agpl": "agpl",
+    "apache 2": "apache-2",
+    "bsd": "bsd",
+    "bsl 1": "boost",
+    "cc0": "public-domain",
+    "epl": "epl",
+    "gpl 2": "gpl-2",
+    "gpl 3": "gpl-3",
+    "isc": "isc",
+    "lgpl": "lgpl",
+    "mit": "mit",
+    "mpl 2": "mpl-2",
+    "unlicense": "public-domain",
+    "zlib": "zlib",
+}
+_GPL_HEADER = "gnu general public license as published by the free software foundation"
+
 # The wording by which common licenses are usually named.
 NOTICES = (
     Notice("mit", "under the mit license", 2, ("mit",)),
-    Notice("mit", "spdx license identifier mit", 2, ("mit",)),
-    Notice("mit", "permission is hereby granted free of charge", 4),
+    Notice("mit", "free of charge to any person obtaining a copy of this software", 4),
     Notice("apache-2", "apache license version 2", 2, ("2",)),
-    Notice("apache-2", "spdx license identifier apache 2", 2, ("2",)),
+    Notice("boost", "boost software license", 2, ("boost",)),
+    Notice("boost", "to any person or organization obtaining a copy of the software", 4),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
+    Notice("epl", "eclipse public license", 2),
+    Notice("isc", "distribute this software for any purpose with or without fee", 4),
     Notice("mpl-2", "mozilla public license version 2", 3, ("2",)),
+    Notice("mpl-2", "mozilla public license v 2", 2, ("2",)),
     Notice("gpl-2", "gnu general public license version 2", 3, ("2",)),
+    Notice("gpl-2", f"{_GPL_HEADER} either version 2", 4, ("2",)),
+    Notice("gpl-2", f"{_GPL_HEADER} version 2", 4, ("2",)),
     Notice("gpl-3", "gnu general public license version 3", 3, ("3",)),
+    Notice("gpl-3", f"{_GPL_HEADER} either version 3", 4, ("3",)),
+    Notice("gpl-3", f"{_GPL_HEADER} version 3", 4, ("3",)),
     Notice("lgpl", "gnu lesser general public license", 2),
+    Notice("lgpl", "gnu library general public license", 2),
     Notice("agpl", "gnu affero general public license", 2),
+    Notice("gfdl", "gnu free documentation license", 2),
+    Notice("cc-by", "creative commons attribution 3", 3, ("3",)),
     Notice("cc-by", "creative commons attribution 4", 3, ("4",)),
     Notice("cc-by", "cc by 4 0"),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
     Notice("cc-by-nc", "cc by nc"),
+    Notice("cc-by-nd", "creative commons attribution noderivatives", 3),
     Notice("cc-by-nd", "cc by nd"),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("cc-by-sa", "cc by sa"),
     Notice("public-domain", "released into the public domain", 3),
-    Notice("all-rights-reserved", "all rights reserved", 2),
+    Notice("public-domain", "cc0 1 0 universal", 1, ("cc0",)),
+    Notice("all-rights-reserved", "all rights reserved", 1),
+    *(
+        Notice(label, f"spdx license identifier {name}", 2, tuple(name.split()))
+        for name, label in _SPDX_LABELS.items()
+    ),
 )
 
 _POSITIONS = ("first_word", "last_word", "start", "end")

@@ -57,5 +57,24 @@ def test_notices_are_labelled_scored_and_located(spark):
     assert [(row.n_words, row.score) for row in scanned if row.doc_id in (900, 901, 903)] == [(0, 0), (0, 0), (2, 0)]
 
 
+def test_standard_headers_are_told_apart_from_each_other_and_from_ordinary_text(spark):
+    published = "General Public License as published by the Free Software Foundation, either version"
+    granted = "Permission is hereby granted, free of charge, to any person"
+    cases = {
+        f"under the terms of the GNU {published} 3 of the License, or any later version": ["gpl-3"],
+        f"under the terms of the GNU {published.replace('Softw', 'Sofw')} 2 of the License": ["gpl-2"],
+        f"under the terms of the GNU Lesser {published} 3 of the License": ["lgpl"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
+        "// SPDX-License-Identifier: LGPL-2.1-only": ["lgpl"],
+        "# SPDX-Licence-Identifier: BSD-3-Clause": ["bsd"],
+        f"{granted} obtaining a copy of this software and": ["mit"],
+        f"{granted} or organization obtaining a copy of the software and": ["boost"],
+        "(c) 2024. All right reserved.": ["all-rights-reserved"],
+        "We have all flights reserved for Monday.": [],
+    }
+    found = listed(scan_licenses(documents(spark, enumerate(cases))), "doc_id", "labels")
+    assert found == list(enumerate(cases.values()))
+
+
 def test_no_documents(spark):
     assert not listed(scan_licenses(documents(spark, [])))
