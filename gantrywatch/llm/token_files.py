@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ from gantrywatch.sources import files
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 
+# The file systems that PyArrow reaches, by their schemes in Hadoop and in PyArrow.
+_ARROW_SCHEMES = {
+    **{scheme: scheme for scheme in ("file", "hdfs", "viewfs", "gs", "abfs", "abfss")},
+    **dict.fromkeys(("s3", "s3a", "s3n"), "s3"),
+}
+
 
 def write_token_files(
     docs: DataFrame,
@@ -48,7 +55,8 @@ def write_token_files(
     corpus = Corpus(docs)
     if next(files.names_in(corpus.spark, folder), None):
         raise FileExistsError(f"{folder} is not empty.")
-    uri, encoder = files.full_uri(corpus.spark, folder), shared_encoder(corpus.spark, tokenizer_file, end_id)
+    uri = arrow_uri(files.full_uri(corpus.spark, folder))
+    encoder = shared_encoder(corpus.spark, tokenizer_file, end_id)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches, ENCODED_BLOCK_BYTES)
@@ -78,6 +86,14 @@ def write_token_files(
     shards.withColumns(starts).write.parquet(f"{folder}/manifest")
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI of Spark's, or a local path, as PyArrow names it. Raises for a file system that PyArrow cannot reach."""
+    scheme = urlsplit(uri).scheme
+    if scheme and scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Token files cannot be kept at {uri}; use one of {', '.join(_ARROW_SCHEMES)}.")
+    return _ARROW_SCHEMES.get(scheme, "") + uri[len(scheme) :]
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard: ``file``, ``first_doc_id``, ``n_tokens``, ``n_sequences``, ``first_token``, ``first_sequence``."""
     return spark.read.parquet(f"{folder}/manifest")
@@ -88,7 +104,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are binary: little-endian unsigned 32-bit integers.
     """
-    uri, manifest = files.full_uri(spark, folder), read_manifest(spark, folder)
+    uri, manifest = arrow_uri(files.full_uri(spark, folder)), read_manifest(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -103,7 +119,7 @@ class TokenShard:
     """Random access to one shard, without Spark. A local file is mapped into memory."""
 
     def __init__(self, uri: str):
-        file_system, path = fs.FileSystem.from_uri(uri)
+        file_system, path = fs.FileSystem.from_uri(arrow_uri(uri))
         local = isinstance(file_system, fs.LocalFileSystem)
         self._file = pa.ipc.open_file(pa.memory_map(path) if local else file_system.open_input_file(path))
         self._current = 0, self._file.get_batch(0)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gantrywatch.llm.packing import cut_pieces, fullest_combination, join_sequences, pack_pieces, plan_sequences
-from gantrywatch.llm.token_files import TokenShard, read_documents, read_manifest, write_token_files
+from gantrywatch.llm.token_files import TokenShard, arrow_uri, read_documents, read_manifest, write_token_files
 from gantrywatch.llm.tokenizing import TOKEN_ID, Encoder, vocabulary_file
 from gantrywatch.session import temporary_settings
 from tests.llm.corpora import block_of, documents, odd_rows, prose
@@ -124,3 +124,17 @@ def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary_file(BYTES), 0)
     assert not read_documents(spark, str(tmp_path)).collect()
     assert not pack_pieces(cut_pieces(documents(spark, []), vocabulary_file(WORDS), 1)).collect()
+
+
+def test_hadoop_schemes_are_given_their_arrow_names_or_refused():
+    assert arrow_uri("s3a://bucket/tokens") == "s3://bucket/tokens"
+    assert [arrow_uri(uri) for uri in ("file:/tokens", "/tokens")] == ["file:/tokens", "/tokens"]
+    with pytest.raises(ValueError, match="cannot be kept"):
+        arrow_uri("ftp://example.org/tokens")
+
+
+def test_packing_again_replaces_the_given_places(spark):
+    schema = "doc_id bigint, piece int, sequence_id string, offset string"
+    pieces = documents(spark, [(3, 0, "old", "old"), (5, 0, None, None)], schema)
+    packed = pack_pieces(pieces.withColumn("length", pieces.doc_id), capacity=8)
+    assert listed(packed, "length", "sequence_id", "offset", "rank") == [(3, 0, 5, "given"), (5, 0, 0, "given")]
