@@ -1,4 +1,4 @@
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -21,11 +21,29 @@ def chunks(*texts: str) -> list[str]:
     return [block.data[start:end].tobytes().decode() for start, end in zip(cuts, cuts[1:])]
 
 
+def plain_chunks(text: str) -> list[str]:
+    """Byte by byte: cut at each strict minimum of the gear hash within the horizon, and split long stretches."""
+    data, state, marks = text.encode(), 0, [None]
+    for byte, following in zip(data, data[1:]):
+        state = (2 * state + int(GEAR[byte])) % 2**16
+        marks.append(2**16 if 0x80 <= following < 0xC0 else state // 2)
+    minima = [
+        place
+        for place in range(HORIZON + 16, len(data) - HORIZON)
+        if marks[place] < min(marks[place - HORIZON : place] + marks[place + 1 : place + HORIZON + 1])
+    ]
+    cuts, spacing = [], FORCED_CUT_HORIZONS * HORIZON
+    for start, end in pairwise([0, *minima, len(data)] if data else []):
+        forced = range(start + spacing, end, spacing)
+        cuts += [start, *(min(range(place, place - HORIZON, -1), key=marks.__getitem__) for place in forced)]
+    return [data[start:end].decode() for start, end in pairwise([*cuts, len(data)])]
+
+
 def brute_force(rows):
     seen = set()
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         marked = []
-        for chunk in chunks(text or ""):
+        for chunk in plain_chunks(text or ""):
             marked.append((chunk in seen, chunk))
             seen.add(chunk)
         runs = [(again, "".join(chunk for _, chunk in run)) for again, run in groupby(marked, lambda pair: pair[0])]

@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gantrywatch.llm.top_k import quantize, top_k
@@ -43,6 +44,12 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert listed(top_k(vectors.where("vec_id = 0"), vectors, k=20, bins=1 << 20)) == list(brute_force(rows, 20))
 
 
+def test_scores_that_might_overflow_are_refused(spark):
+    vectors = table(spark, [(0, [2**31]), (1, [2**31])])
+    with pytest.raises(PythonException, match="scale the vectors down"):
+        top_k(vectors.where("vec_id = 0"), vectors, k=1).collect()
+
+
 def test_quantizing_rounds_down_and_skips_unusable_embeddings(spark):
     rows = [(1, [0.5, -0.01]), (2, None), (3, [None]), (4, [float("nan")]), (5, [1.0, float("-inf")])]
     assert listed(quantize(table(spark, rows, "embedding", pa.float32()), 64)) == [(1, [32, -1])]
