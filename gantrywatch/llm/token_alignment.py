@@ -23,7 +23,6 @@ from gantrywatch.llm.pair_bitmaps import SEGMENT_DOCUMENTS, PairBitmaps
 from gantrywatch.llm.tables import Workspace, stored, type_of, whole_text
 from gantrywatch.llm.texts import PerWorker, text_blocks
 from gantrywatch.llm.token_groups import ID_BITS, Aligner
-from gantrywatch.operators.joins import broadcast_if_small
 
 # A segment ends once its bitmaps have about this many words, which bounds the memory of every task.
 SEGMENT_WORDS = 1 << 20
@@ -89,7 +88,7 @@ class PairIndex:
 
     def document_scores(self) -> DataFrame:
         """The documents with their ``n_best`` and ``count_sum``."""
-        counts = broadcast_if_small(self.pair_counts().drop("n_links"))
+        counts = self.pair_counts().drop("n_links").hint("shuffle_hash")
         valued = self.postings.selectExpr("segment AS owner", *_PAIR, "planes").join(counts, _PAIR).drop(*_PAIR)
         schema = f"{self.documents.drop('segment', 'number').schema.toDDL()}, n_best long, count_sum long"
         return self.documents.groupBy("segment").cogroup(valued.groupBy("owner")).applyInArrow(_scored, schema)
