@@ -68,11 +68,11 @@ NOTICES = (
     Notice("mpl-2", "mozilla public license version 2", 3, ("2",)),
     Notice("mpl-2", "mozilla public license v 2", 2, ("2",)),
     Notice("gpl-2", "gnu general public license version 2", 3, ("2",)),
-    Notice("gpl-2", f"{_GPL_HEADER} either version 2", 4, ("2",)),
-    Notice("gpl-2", f"{_GPL_HEADER} version 2", 4, ("2",)),
+    Notice("gpl-2", f"{_GPL_HEADER} either version 2", 4, ("gnu", "2")),
+    Notice("gpl-2", f"{_GPL_HEADER} version 2", 4, ("gnu", "2")),
     Notice("gpl-3", "gnu general public license version 3", 3, ("3",)),
-    Notice("gpl-3", f"{_GPL_HEADER} either version 3", 4, ("3",)),
-    Notice("gpl-3", f"{_GPL_HEADER} version 3", 4, ("3",)),
+    Notice("gpl-3", f"{_GPL_HEADER} either version 3", 4, ("gnu", "3")),
+    Notice("gpl-3", f"{_GPL_HEADER} version 3", 4, ("gnu", "3")),
     Notice("lgpl", "gnu lesser general public license", 2),
     Notice("lgpl", "gnu library general public license", 2),
     Notice("agpl", "gnu affero general public license", 2),
