@@ -79,7 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is near 0 for a text in none of these languages. Nothing but the text is looked at, and all of it
     however long. Ties go to the label that sorts first. A text that is null, empty or without a letter gets 'und'
-    and 0, and so do all texts if the model has no languages.
+    and 0, and so do all texts if the model has no languages. No rows give no rows.
     Every row is kept, repeated ones too, and so is every column that does not have one of the two new names.
     """
     foreign = np.full((model.vocabulary.size, 1), -np.log(model.vocabulary.size))

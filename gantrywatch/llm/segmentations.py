@@ -9,10 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gantrywatch.llm.arrays import flat_bytes, owners_of, ranges, run_bounds
-
-# The forward pass takes a step per byte of the longest word, so longer ones are scored in parts of this size.
-PART_BYTES = 256
+from gantrywatch.llm.arrays import flat_bytes, owners_of, run_bounds
 
 
 class Vocabulary(NamedTuple):
@@ -43,20 +40,19 @@ class Vocabulary(NamedTuple):
 class Lattice:
     """The graph whose paths are the segmentations of some words, each with a blank in front.
 
-    Nodes are the places between bytes, and an edge is a piece. The edges of all words are worked through together,
-    in steps that hold those which end at one depth and have one length.
+    Nodes are the places between bytes, and an edge is a piece. Where no piece reaches across a place, every path goes
+    through it, so the sum over a word is exactly the product over the *parts* between such places. That keeps texts
+    without blanks quick: all parts are worked through together, in steps that hold the edges which end at one depth
+    and have one length.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         data, word_bounds = flat_bytes(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" "))
-        parts = -(-np.diff(word_bounds) // PART_BYTES)
-        self._size, self._word_of_part = len(words), np.repeat(np.arange(len(words)), parts)
-        bounds = np.append(word_bounds[self._word_of_part] + PART_BYTES * ranges(0, parts), len(data))
-        part_at = owners_of(bounds)
 
         # Walk the trie from all bytes at once, for as long as a longer piece may follow.
         found = [np.empty((3, 0), np.int64)]
-        start, node, limit = np.arange(len(data)), np.zeros(len(data), np.int64), bounds[part_at + 1]
+        start, node = np.arange(len(data)), np.zeros(len(data), np.int64)
+        limit = word_bounds[owners_of(word_bounds) + 1]
         while len(start):
             length = len(found)
             key = 256 * node + data[start + length - 1]
@@ -67,26 +63,30 @@ class Lattice:
             start, node, limit = start[onward], edge[onward] + 1, limit[onward]
         start, end, piece = np.concatenate(found, axis=1)
 
+        reach = np.zeros(len(data) + 1, np.int64)
+        np.maximum.at(reach, start + 1, end)
+        bounds = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
+        self._word_parts = np.searchsorted(bounds, word_bounds)
+
         # A part has one node more than bytes, so node numbers run ahead of byte positions by the part's number.
-        part = part_at[start]
-        step = ((end - bounds[part] - 1) * PART_BYTES + end - start - 1).astype(np.uint16)
+        part = owners_of(bounds)[start]
+        step = (end - bounds[part]) * len(found) + end - start
+        step = step.astype(np.min_scalar_type(step.max(initial=0)))
         order = np.argsort(step, kind="stable")
         self._sources, self._targets = (start + part)[order], (end + part)[order]
         self._pieces, self._parts = piece[order], part[order]
-        cuts = run_bounds(step[order]).tolist()
-        self._steps = list(map(slice, cuts, cuts[1:]))
+        self._steps = run_bounds(step[order])
         self._firsts, self._lasts = (ends + np.arange(len(ends)) for ends in (bounds[:-1], bounds[1:]))
         self._nodes = len(data) + len(bounds) - 1
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and model, the log of the summed probability of all segmentations. Models are columns."""
-        sums = np.zeros((self._size, log_probabilities.shape[1]), log_probabilities.dtype)
-        np.add.at(sums, self._word_of_part, self._forward(log_probabilities[self._pieces])[self._lasts])
-        return sums
+        parts = self._forward(log_probabilities[self._pieces])[self._lasts]
+        return np.add.reduceat(parts, self._word_parts[:-1]).astype(log_probabilities.dtype)
 
     def expected_counts(self, log_probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used under each model, given each word's model and count."""
-        word = self._word_of_part[self._parts]
+        word = owners_of(self._word_parts)[self._parts]
         weights = log_probabilities[self._pieces, models[word]]
         before, after = self._forward(weights), self._backward(weights)
         shares = np.exp(before[self._sources] + weights + after[self._targets] - before[self._lasts][self._parts])
@@ -94,16 +94,18 @@ class Lattice:
         return np.bincount(cells, shares * counts[word], log_probabilities.size).reshape(log_probabilities.shape)
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._path_sums(weights, self._firsts, self._sources, self._targets, self._steps)
+        steps = map(slice, self._steps, self._steps[1:])
+        return self._path_sums(weights, self._firsts, self._sources, self._targets, steps)
 
     def _backward(self, weights: np.ndarray) -> np.ndarray:
-        return self._path_sums(weights, self._lasts, self._targets, self._sources, self._steps[::-1])
+        steps = map(slice, self._steps[:-1][::-1], self._steps[::-1])
+        return self._path_sums(weights, self._lasts, self._targets, self._sources, steps)
 
     def _path_sums(
-        self, weights: np.ndarray, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: list[slice]
+        self, weights: np.ndarray, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: Iterable[slice]
     ) -> np.ndarray:
         """Per node, the log of the summed weight of all paths from its origin."""
-        sums = np.full((self._nodes, *weights.shape[1:]), -np.inf, weights.dtype)
+        sums = np.full((self._nodes, *weights.shape[1:]), -np.inf)
         sums[origins] = 0
         for step in steps:
             arriving = sums.take(tails[step], axis=0) + weights[step]

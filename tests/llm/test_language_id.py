@@ -1,4 +1,6 @@
+import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -50,6 +52,50 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(weights, np.arange(4) % 2, np.arange(1, 5)) == pytest.approx(uses)
 
 
+def path_sums(text: bytes, weights: dict[bytes, float]) -> list[float]:
+    """The plain forward algorithm: the log of the summed weight of all ways to cut each beginning of a text."""
+    sums = [0.0]
+    for end in range(1, len(text) + 1):
+        starts = (start for start in range(max(end - 4, 0), end) if text[start:end] in weights)
+        sums.append(np.logaddexp.reduce([sums[start] + weights[text[start:end]] for start in starts]))
+    return sums
+
+
+@pytest.mark.parametrize("word", ["ab" * 300, "abba" * 500 + "b", "路口路" * 400], ids=["uncut", "parts", "no blanks"])
+def test_long_words_are_summed_whole(word):
+    pieces = [*PIECES, "路".encode(), "口路".encode()[1:5], *(bytes([byte]) for byte in set("路口".encode()))]
+    vocabulary = Vocabulary.of(pieces)
+    weights = np.log(np.random.default_rng(2).random((vocabulary.size, 1)))
+    expected = path_sums(f" {word}".encode(), dict(zip(pieces, weights[:, 0])))[-1]
+    assert Lattice(vocabulary, pa.array(["a", word, "b"])).log_likelihoods(weights)[1] == pytest.approx(expected)
+
+
+def test_fit_and_scores_equal_plain_expectation_maximisation(spark):
+    pieces = list(dict.fromkeys([*PIECES, *(bytes([byte]) for byte in range(256))]))
+    labelled = [(n, speech(language, n), language) for language, size in (("one", 3), ("two", 1)) for n in range(size)]
+    even = dict.fromkeys(pieces, -np.log(len(pieces)))
+
+    def improved(weights: dict[bytes, float], language: str) -> dict[bytes, float]:
+        uses, mirrored = Counter(), {piece[::-1]: weight for piece, weight in weights.items()}
+        for word in (f" {word}".encode() for _, text, label in labelled if label == language for word in text.split()):
+            before, after = path_sums(word, weights), path_sums(word[::-1], mirrored)[::-1]
+            for start, end in itertools.combinations(range(len(word) + 1), 2):
+                if (piece := word[start:end]) in weights:
+                    uses[piece] += np.exp(before[start] + weights[piece] + after[end] - before[-1])
+        return {piece: np.log(0.999 * uses[piece] / uses.total() + 0.001 / len(pieces)) for piece in pieces}
+
+    models = [*(improved(improved(even, language), language) for language in ("one", "two")), even]
+    texts, expected = ["a", "ab", "Ba, b!", "bbb", "aab ba", "zz"], []
+    for text in texts:
+        words = [f" {word}".encode() for word in re.findall("[a-z]+", text.lower())]
+        joint = np.exp([sum(path_sums(word, model)[-1] for word in words) for model in models]) * [0.75, 0.25, 0.001]
+        expected.append((("one", "two")[joint[:2].argmax()], pytest.approx(joint[:2].max() / joint.sum(), rel=1e-4)))
+
+    fitted = fit_language_model(documents(spark, labelled, LABELLED), Vocabulary.of(PIECES), passes=2)
+    found = listed(identify_languages(documents(spark, enumerate(texts)), fitted), "doc_id", "lang_pred", "score")
+    assert [row[1:] for row in found] == expected
+
+
 def test_unseen_texts_get_their_language_and_odd_ones_a_defined_result(spark, model):
     rows = [(n, speech(language, n), language) for n in range(100, 130) for language in SYLLABLES]
     odd = [(doc_id, text, "any" if any(map(str.isalpha, text or "")) else "und") for doc_id, text in odd_rows()]
