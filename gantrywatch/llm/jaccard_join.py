@@ -5,10 +5,11 @@
 3. Sets that share prefix shingles are laid out on *pages* of bounded size. A *tile* is a pair of pages with such a
    shingle in common, and holds the sets that have one. Every similar pair lies in exactly one tile.
 4. A task indexes one side of a tile in an R-tree of count vectors, probes it with the other side, and counts the
-   overlap of the pairs that survive. It reports a spanning forest and link counts, never the pairs.
+   overlap of the pairs that survive. It reports a spanning forest of the verified pairs, never all of them.
 
-One group of near copies may hold a large part of the corpus, and would need tiles in the square of its size. Such a
-group has a *core* whose links among themselves are settled in linear time, and which meets only the sets outside it.
+One group of near copies may hold a large part of the corpus, and would need tiles in the square of its size. So the
+tiles of neighbouring pages come first. What these connect is the group's *core*, which then needs no further tiles
+with itself. Every link comes from the tree and is verified, whatever the size of its group.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.llm.arrays import as_numpy, flat_values, owners_of
@@ -35,26 +36,44 @@ _WORDS_AT_ONCE = 1 << 20
 
 
 def similarity_groups(
-    docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS, page_sets: int = PAGE_SETS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    words: int = SHINGLE_WORDS,
+    page_sets: int = PAGE_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are separated by ASCII white space and compared with A to Z in lower case. A document's set holds its
     distinct shingles of ``words`` words, compared by 64-bit hashes; a shorter text is one shingle. Two documents
     link if the Jaccard similarity of their sets is ``threshold`` or more. ``component_id`` is the smallest id that
-    links lead to, and ``n_links`` the number of other rows that the row links with directly.
+    links lead to. ``count_links`` adds ``n_links``, the number of other rows that the row links with directly; that
+    verifies every pair of a group's different texts, in tasks that do not grow but whose number does by the square.
 
     Null and wordless texts have an empty set and link with nothing; long ones count whole. Repeated rows link with
-    each other. A null id names a component only if it has no other. Other columns are ignored, and no rows give
-    no rows. A huge group of close copies takes linear time. Those of its texts that differ from the group's usual
-    one by more than half of what a link allows are compared with all others, in tasks that do not grow.
+    each other, and so does a pair exactly at the threshold. A null id names a component only if it has no other.
+    Other columns are ignored, and no rows give no rows.
     """
     corpus = Corpus(docs)
     with Workspace(corpus.spark) as work:
-        members = work.store(_Join(work, corpus, threshold, words, page_sets).members(count_links=True))
+        members = work.store(_Join(work, corpus, threshold, words, page_sets).members(count_links))
         names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = with_totals(members, names, "component")
-        return stored(named.select("doc_id", "n_shingles", "component_id", "n_links"), "similarity-groups")
+        columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+        return stored(with_totals(members, names, "component").select(columns), "similarity-groups")
+
+
+def similarity_links(
+    docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS, page_sets: int = PAGE_SETS
+) -> DataFrame:
+    """Why rows share a component of ``similarity_groups``: verified links of ``doc_id`` and ``other_id`` that span it.
+
+    A row links with the first row that has its set, and these first rows with each other. Odd rows count as there.
+    """
+    corpus = Corpus(docs)
+    with Workspace(corpus.spark) as work:
+        links = _Join(work, corpus, threshold, words, page_sets).links()
+        named = links.join(corpus.ids, "key").join(corpus.ids.toDF("other", "other_id"), "other")
+        return stored(named.select("doc_id", "other_id"), "similarity-links")
 
 
 def drop_near_duplicates(
@@ -88,9 +107,7 @@ class _Join:
 
     def members(self, count_links: bool) -> DataFrame:
         """Each document with its ``component``, which is a key, and with ``n_links`` if these are counted."""
-        homes = self.prefixes.groupBy("set_id", "n_shingles").agg(F.min("first_set").alias("group"))
-        forests = self._forests(self._paged(homes), self._cliques if count_links else self._largest_parts)
-
+        forests = self._forests(all_pairs=count_links)
         links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
         found = self.sets.join(self._components(forests), "set_id", "left").join(links, "set_id", "left")
         found = found.selectExpr(
@@ -101,6 +118,12 @@ class _Join:
         members = documents.join(found, "digest").unionByName(single).drop("digest")
         return members if count_links else members.drop("n_links")
 
+    def links(self) -> DataFrame:
+        """Pairs of a ``key`` and a smaller ``other`` that are verified or have equal sets."""
+        verified = self._forests(all_pairs=False).where("set_id != root").select("key", "other").distinct()
+        copies = self.documents.join(self.sets.select("digest", "set_id"), "digest").where("key != set_id")
+        return verified.union(copies.select("key", "set_id"))
+
     def _prefixes(self) -> DataFrame:
         """The shingles that are in the prefixes of several sets, with those sets and the first of them."""
         postings = self.sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -129,64 +152,47 @@ class _Join:
         placed = self.prefixes.select("shingle", "set_id").join(pages, "set_id")
         reached = placed.selectExpr("shingle", "group AS other_group", "pages AS other_pages").distinct()
         met = with_totals(placed, reached, "shingle").select("set_id", "group", "page", "other_group", "other_pages")
-        return met.distinct().withColumn("other_page", _each(F.lit(0), F.col("other_pages") - 1))
+        return met.distinct().withColumn("other_page", F.explode(F.sequence(F.lit(0), F.col("other_pages") - 1)))
 
-    def _forests(self, pages: DataFrame, find_cores: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
-        """Compare all sets that meet, except within a core, which becomes a group of its own.
-
-        ``find_cores`` takes the groups of many pages, and gives the sets in their cores and the forests it has found.
-        """
+    def _forests(self, all_pairs: bool) -> DataFrame:
+        """Compare the sets that meet: ``all_pairs``, or all but those within a core, which becomes a group itself."""
+        pages = self._paged(self.prefixes.groupBy("set_id", "n_shingles").agg(F.min("first_set").alias("group")))
+        # In a group of up to two pages, all are neighbours anyway.
         large = pages.where("pages > 2")
-        if large.isEmpty():
+        if all_pairs or large.isEmpty():
             return self._compare(self._meetings(pages))
-        cores, known = find_cores(large)
+        cores, known = self._cores(large)
         marked = pages.join(cores.select("set_id", F.lit(True).alias("core")), "set_id", "left")
         group = F.struct(F.col("group").alias("home"), F.col("core").isNotNull().alias("core")).alias("group")
         regrouped = self._paged(marked.select("set_id", "n_shingles", group))
         open_meetings = self._meetings(regrouped).where("group != other_group OR NOT group.core")
         return known.unionByName(self._compare(open_meetings))
 
-    def _largest_parts(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cores that are connected: the largest part of each group that a chain of neighbouring pages links."""
-        neighbours = _each(F.greatest(F.col("page") - 1, F.lit(0)), F.least(F.col("page") + 1, F.col("pages") - 1))
-        chained = self._compare(large.withColumns({"other_group": F.col("group"), "other_page": neighbours}))
+    def _cores(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The largest part of each group that the tiles of neighbouring pages connect, and their forests."""
+        # Pages of a few long texts each can be empty, and must not break the chain.
+        in_order = Window.partitionBy("group").orderBy("page")
+        beside = F.array_compact(F.array(F.lag("page").over(in_order), "page", F.lead("page").over(in_order)))
+        filled = large.select("group", "page").distinct().withColumn("beside", beside)
+        neighbours = {"other_group": F.col("group"), "other_page": F.explode("beside")}
+        chained = self._compare(with_totals(large, filled, ["group", "page"]).withColumns(neighbours))
         parts = self.work.store(large.join(self._components(chained), "set_id"))
         sizes = parts.groupBy("group", "component").count()
         cores = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
         return with_totals(parts, cores, ["group", "component"]), chained
 
-    def _cliques(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cores in which every two sets link: those close to the *centre*, the shingles that most of a group has.
+    def _compare(self, meetings: DataFrame) -> DataFrame:
+        """Per tile and linked set: its ``root`` and ``links`` there, and a verified pair of ``key`` and ``other``.
 
-        Two sets share at least the centre less what each is ``missing`` of it, and their union is at most the centre
-        and what each has ``extra``. They link for certain if neither uses more than half of the room in that bound.
+        The pairs of all sets but the roots span the trees.
         """
-        sets = large.select("set_id", "group", "sets").join(self.sets, "set_id")
-        uses = sets.select("group", "sets", F.explode("shingles").alias("shingle"))
-        usual = uses.groupBy("group", "sets", "shingle").count().where("2 * count > sets")
-        # A centre has fewer than twice the shingles of its group's average set.
-        centres = usual.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
-
-        kept = F.size(F.array_intersect("shingles", "centre")).cast("long").alias("kept")
-        measured = with_totals(sets, centres, "group").select("*", kept, F.size("centre").cast("long").alias("size"))
-        missing, extra = F.col("size") - F.col("kept"), F.col("n_shingles") - F.col("kept")
-        above, below = self.threshold.as_integer_ratio()
-        close = measured.where(2 * (below * missing + above * extra) <= (below - above) * F.col("size"))
-        close = self.work.store(close.select("group", "set_id", "copies"))
-
-        totals = close.groupBy("group").agg(F.min("set_id").alias("root"), F.sum("copies").alias("rows"))
-        return close, with_totals(close, totals, "group").selectExpr("set_id", "root", "rows - copies AS links")
-
-    def _compare(self, meetings: DataFrame) -> DataFrame:
-        """Per tile and linked set: the ``root`` of its tree in the tile, and its ``links`` there."""
         own, other = F.struct("group", "page"), F.expr("struct(other_group AS group, other_page AS page)")
         tile = F.concat_ws(" ", F.least(own, other).cast("string"), F.greatest(own, other).cast("string"))
         sides = (own <= other).alias("indexed"), (own >= other).alias("probes")
         tiles = meetings.select("set_id", tile.alias("tile"), *sides)
         tiles = tiles.join(self.sets.select("set_id", "copies", "shingles"), "set_id").groupBy("tile")
-        threshold = self.threshold
-        forests = tiles.applyInArrow(lambda sets: _link_tile(sets, threshold), "set_id long, root long, links long")
-        return self.work.store(forests)
+        threshold, schema = self.threshold, "set_id long, root long, links long, key long, other long"
+        return self.work.store(tiles.applyInArrow(lambda sets: _link_tile(sets, threshold), schema))
 
     @staticmethod
     def _components(forests: DataFrame) -> DataFrame:
@@ -194,10 +200,6 @@ class _Join:
         return connected_components(edges).select(F.col("node").alias("set_id"), "component")
 
 
-def _each(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first.cast("long"), last))
-
-
 def _link_tile(sets: pa.Table, threshold: Fraction) -> pa.Table:
     sets = sets.sort_by("set_id")
     ids, copies, is_indexed, is_probe = (as_numpy(sets[name]) for name in ("set_id", "copies", "indexed", "probes"))
@@ -206,6 +208,7 @@ def _link_tile(sets: pa.Table, threshold: Fraction) -> pa.Table:
     points, indexed, probes = count_vectors(shingles, bounds), np.flatnonzero(is_indexed), np.flatnonzero(is_probe)
 
     overlaps, roots, links = _overlap_counter(shingles, bounds), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    spanning = np.zeros((2, len(ids)), np.int64)
     for probe, point in CountTree(points[indexed]).search(points[probes], threshold):
         left, right = probes[probe], indexed[point]
         # Within one page each set is on both sides, and each pair is found twice.
@@ -214,8 +217,9 @@ def _link_tile(sets: pa.Table, threshold: Fraction) -> pa.Table:
         similar = reaches(overlaps(left, right), sizes[left], sizes[right], threshold)
         left, right = left[similar], right[similar]
         np.add.at(links, np.append(left, right), copies[np.append(right, left)])
-        roots = _united(roots, left, right)
-    return pa.table({"set_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
+        roots = _united(roots, left, right, spanning)
+    other, key = ids[np.sort(spanning, axis=0)]
+    return pa.table({"set_id": ids, "root": ids[roots], "links": links, "key": key, "other": other}).filter(links > 0)
 
 
 def _overlap_counter(shingles: np.ndarray, bounds: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -234,11 +238,18 @@ def _overlap_counter(shingles: np.ndarray, bounds: np.ndarray) -> Callable[[np.n
     return overlaps
 
 
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each element's smallest connected one, after these pairs have been connected too."""
+def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray, spanning: np.ndarray) -> np.ndarray:
+    """Each element's smallest connected one, after these pairs have been connected too.
+
+    When an element ceases to be a root, the pair that joined its tree to another is noted in ``spanning``.
+    """
     while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        left, right = left[apart], right[apart]
+        lower, higher = np.minimum(roots[left], roots[right]), np.maximum(roots[left], roots[right])
+        np.minimum.at(roots, higher, lower)
+        joining = np.flatnonzero(roots[higher] == lower)
+        joined, first = np.unique(higher[joining], return_index=True)
+        spanning[:, joined] = left[joining[first]], right[joining[first]]
         while not np.array_equal(roots, jumped := roots[roots]):
             roots = jumped
     return roots

@@ -76,7 +76,7 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies and its number of links, on 5-word shingles and a similarity of 0.75."""
+    """Each document's group of near copies, on 5-word shingles and a similarity of 0.75."""
     return similarity_groups(read_table(spark, folder, "documents"))
 
 
@@ -99,8 +99,7 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id FROM texts
     UNION SELECT reached.doc_id, links.peer FROM reached JOIN links ON reached.peer = links.doc_id
 )
-SELECT doc_id, n_shingles, (SELECT min(peer) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(peer) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -5,9 +5,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from gantrywatch.llm import jaccard_join
 from gantrywatch.llm.arrays import bounds_of
 from gantrywatch.llm.count_tree import CountTree, count_vectors
-from gantrywatch.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from gantrywatch.llm.jaccard_join import drop_near_duplicates, similarity_groups, similarity_links
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.rows import in_order, listed
 
@@ -58,22 +59,23 @@ def test_the_tree_finds_exactly_the_points_whose_bound_is_high_enough():
 
 
 def test_groups_and_links_equal_brute_force_across_small_pages(spark, rows):
-    found = listed(similarity_groups(documents(spark, rows), page_sets=8))
+    found = listed(similarity_groups(documents(spark, rows), page_sets=8, count_links=True))
     expected = [
         (doc_id, size, min({rows[j][0] for j in reached} - {None}, default=None), links)
         for doc_id, size, reached, links in brute_force(rows)
     ]
     assert found == in_order(expected)
+    assert listed(similarity_groups(documents(spark, rows), page_sets=8)) == [row[:3] for row in found]
     assert [row[2] for row in found if row[0] in range(300, 308)] == [300, 300, 302, 303, 303, 305, 306, 307]
 
 
-def test_links_are_exact_on_both_sides_of_a_cores_edge(spark):
-    # The usual text has 48 shingles. Its core ends at 8 more or 6 fewer, where two texts only just link.
+def test_links_are_exact_on_both_sides_of_the_threshold(spark):
+    # The usual text has 48 shingles. With 8 more or 6 fewer, two texts only just link.
     words = [f"w{n}" for n in range(52)]
     longer = [words + [f"x{more}-{copy}"] + words[: more - 1] for more in (1, 8, 9) for copy in range(9)]
     shorter = [part for fewer in (5, 6, 7, 12, 13) for part in (words[fewer:], words[:-fewer])]
     rows = list(enumerate(map(" ".join, [*longer, *shorter, *longer[::4], words])))
-    found = listed(similarity_groups(documents(spark, rows), page_sets=4), "doc_id", "n_links")
+    found = listed(similarity_groups(documents(spark, rows), page_sets=4, count_links=True), "doc_id", "n_links")
     assert found == [(doc_id, links) for doc_id, _, _, links in brute_force(rows)]
 
 
@@ -81,7 +83,32 @@ def test_a_large_group_of_close_copies_needs_no_tiles_of_its_own(spark):
     # On these pages, comparing the group with itself would take some two million tiles.
     rows = [(n, f"{prose('before', 40)} number{n} {prose('after', 40)}") for n in range(4000)]
     found = similarity_groups(documents(spark, rows), page_sets=2)
-    assert listed(found.groupBy("component_id", "n_links").count()) == [(0, 3999, 4000)]
+    assert listed(found.groupBy("component_id").count()) == [(0, 4000)]
+
+
+def test_a_family_of_edited_copies_is_spanned_by_verified_links_in_linear_work(spark, monkeypatch):
+    chance, texts, tile_rows, compare = random.Random(2), [], [], jaccard_join._Join._compare
+    for number in range(3000):
+        words = prose("family", 100).split()
+        for place in chance.sample(range(100), 2):
+            words[place] = f"edit{number}"
+        texts.append(words)
+    texts.append(texts[5])
+
+    def counting(join, meetings):
+        tile_rows.append(meetings.count())
+        return compare(join, meetings)
+
+    monkeypatch.setattr(jaccard_join._Join, "_compare", counting)
+    links = listed(similarity_links(documents(spark, enumerate(map(" ".join, texts))), page_sets=128))
+    assert sum(tile_rows) < 5 * len(texts)
+
+    sets = [{tuple(words[at : at + 5]) for at in range(96)} for words in texts]
+    assert all(4 * len(sets[own] & sets[other]) >= 3 * len(sets[own] | sets[other]) for own, other in links)
+    reached = {0}
+    while more := {end for link in links if reached.intersection(link) for end in link} - reached:
+        reached |= more
+    assert len(reached) == len(texts) and (3000, 5) in links
 
 
 def test_one_document_of_each_group_stays(spark, rows):
