@@ -95,3 +95,8 @@ def packed_by(buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Recor
     bounds = run_bounds(buckets[order])
     lists = {name: list_column(values.take(order), bounds) for name, values in columns.items()}
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **lists})
+
+
+def one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    """A column of one row that lists all the values."""
+    return list_column(values, np.array([0, len(values)]))

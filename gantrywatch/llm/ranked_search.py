@@ -16,15 +16,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gantrywatch.llm.arrays import as_array, as_numpy, bounds_of, list_column, owners_of, portions, ranges, run_bounds
+from gantrywatch.llm.arrays import as_array, as_numpy, bounds_of, one_list, owners_of, portions, ranges, run_bounds
 from gantrywatch.llm.k2_treap import BestFirstSearch, K2Treap, RowQueries
-from gantrywatch.llm.tables import Workspace, stored, type_of, whole_text
+from gantrywatch.llm.tables import (
+    QUERY_BLOCK_BYTES,
+    Workspace,
+    query_blocks,
+    stored,
+    type_of,
+    whole_text,
+    write_segments,
+)
 from gantrywatch.llm.texts import ALPHANUMERIC_WORDS, TextBlock, text_blocks
 
 SEGMENT_BYTES = 8 << 20
 
-# The terms of the queries that are broadcast together take about this much memory.
-QUERY_BLOCK_BYTES = 16 << 20
+# What a query's term takes in a block besides its own bytes.
 _TERM_OVERHEAD_BYTES = 24
 
 # The most query terms times documents that one search covers; its memory is proportional to that at worst.
@@ -64,7 +71,7 @@ def search(
     the terms of all. Other columns are left behind, and if either table is empty so is the result.
     """
     with Workspace(docs.sparkSession) as workspace:
-        index = SearchIndex(workspace.store(index_rows(docs, segment_bytes)))
+        index = SearchIndex(write_segments(index_rows(docs, segment_bytes), workspace.new_path()))
         return index.search(queries, k, block_bytes)
 
 
@@ -93,18 +100,16 @@ class SearchIndex:
         words = F.array_distinct(ALPHANUMERIC_WORDS.column(F.col("text").cast("string"))).cast("array<binary>")
         with Workspace(queries.sparkSession) as workspace:
             terms = workspace.store(queries.select("item_id", F.explode(words).alias("term")).distinct())
-            total_bytes = terms.agg(F.sum(F.length("term") + _TERM_OVERHEAD_BYTES)).first()[0] or 0
-            blocks = total_bytes // block_bytes + 1
-            block_of = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-            found = [workspace.store(self._ranked(terms.where(block_of == block), k)) for block in range(blocks)]
+            blocks = query_blocks(terms, "item_id", F.length("term") + _TERM_OVERHEAD_BYTES, block_bytes)
+            found = [workspace.store(self._ranked(block, type_of(terms, "item_id"), k)) for block in blocks]
             return stored(reduce(DataFrame.union, found), "search-results")
 
-    def _ranked(self, terms: DataFrame, k: int) -> DataFrame:
-        context = terms.sparkSession.sparkContext
-        block = context.broadcast(_QueryBlock.of(terms.toArrow()))
+    def _ranked(self, terms: pa.Table, item_id: str, k: int) -> DataFrame:
+        context = self.segments.sparkSession.sparkContext
+        block = context.broadcast(tuple(_QueryBlock.of(terms)))
         weights = context.broadcast(self.size.weights(self._document_frequencies(block)))
         doc_id = self.segments.schema["doc_ids"].dataType.elementType.simpleString()
-        schema = f"item_id {type_of(terms, 'item_id')}, doc_id {doc_id}, score long"
+        schema = f"item_id {item_id}, doc_id {doc_id}, score long"
         grids = self.segments.select("doc_ids", "terms", "treap")
         leaders = grids.mapInArrow(partial(_search_task, block, weights, k), schema)
         best_first = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
@@ -116,7 +121,7 @@ class SearchIndex:
         dictionaries = self.segments.select("terms", "frequencies")
         partial_counts = dictionaries.mapInArrow(partial(_frequency_task, block), "term long, documents long")
         counts = partial_counts.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-        frequencies = np.zeros(len(block.value.vocabulary), np.int64)
+        frequencies = np.zeros(len(_QueryBlock(*block.value).vocabulary), np.int64)
         frequencies[as_numpy(counts["term"])] = as_numpy(counts["documents"])
         return frequencies
 
@@ -210,14 +215,14 @@ def _segment(block: TextBlock, size: CorpusSize) -> pa.RecordBatch | None:
         {
             "n_documents": [np.count_nonzero(lengths)],
             "n_terms": [len(words)],
-            **{name: list_column(values, np.array([0, len(values)])) for name, values in lists.items()},
+            **{name: one_list(values) for name, values in lists.items()},
             "treap": [treap],
         }
     )
 
 
 def _frequency_task(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block: _QueryBlock = shared.value
+    block = _QueryBlock(*shared.value)
     totals = np.zeros(len(block.vocabulary), np.int64)
     for batch in batches:
         for dictionary, frequencies in zip(batch["terms"], batch["frequencies"]):
@@ -230,7 +235,7 @@ def _search_task(
     shared: Broadcast, weights: Broadcast, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each segment is searched with the floors that the task's earlier ones have set."""
-    block: _QueryBlock = shared.value
+    block = _QueryBlock(*shared.value)
     leaders, term_weights = _Leaders(len(block.item_ids), k), weights.value[block.terms]
     for batch in batches:
         for doc_ids, dictionary, packed in zip(batch["doc_ids"], batch["terms"], batch["treap"]):

@@ -1,5 +1,8 @@
 """What the corpus-wide jobs share on the Spark side: row keys, intermediate tables and joins that survive skew."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -15,6 +18,12 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# For tables with rows of megabytes. By default Parquet buffers a hundred rows, and reads back 128 MB at a time.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
+# About how much of a set of queries is broadcast at a time.
+QUERY_BLOCK_BYTES = 32 << 20
+
 
 def keyed(rows: DataFrame, id_column: str, content_column: str) -> DataFrame:
     """Add a long ``key`` that is unique and rises with the id. Null ids come last; equal ids sort by content hash.
@@ -62,6 +71,18 @@ def with_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: st
     return rows.join(totals.hint("rebalance"), on, how)
 
 
+def query_blocks(rows: DataFrame, key: str, row_bytes: Column, block_bytes: int) -> Iterator[pa.Table]:
+    """Fetch stored queries one block of about ``block_bytes`` at a time. Rows with one ``key`` stay together."""
+    blocks = (rows.agg(F.sum(row_bytes)).first()[0] or 0) // block_bytes + 1
+    return (rows.where(F.pmod(F.xxhash64(key), F.lit(blocks)) == block).toArrow() for block in range(blocks))
+
+
+def write_segments(segments: DataFrame, path: str) -> DataFrame:
+    """Write an index with one large row per segment to a new folder, and read it back."""
+    with temporary_settings(segments.sparkSession, _LARGE_ROWS):
+        return _written(segments, path)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, which outlives the job and any executor."""
     return _written(rows, new_folder(rows.sparkSession, purpose))
@@ -89,6 +110,14 @@ class Workspace:
         """Compute ``rows`` into a table and read it back."""
         return _written(rows, self.new_path())
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``store`` the rows, and then discard all earlier tables."""
+        earlier, self._folder = self._folder, StagingFolder(self._folder.spark, self._folder.parent)
+        try:
+            return self.store(rows)
+        finally:
+            earlier.discard()
+
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with temporary_settings(rows.sparkSession, _WHILE_WRITING):
