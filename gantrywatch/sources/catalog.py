@@ -2,10 +2,11 @@
 
 A partitioned table is entered as a view over an external table that has a partition for each of its folders. New
 folders are entered first, and one change of the view then switches to them. So whenever a job stops, the name stands
-for a whole committed state, never for a mixture.
+for a whole committed state, never for a mixture. Superseded folders stay entered for the reads that are under way.
 """
 
 import hashlib
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ from gantrywatch.sources.partitioned import PartitionedTable
 
 _PATH, _COMMIT = "gantrywatch.path", "gantrywatch.commit"
 
+_one_at_a_time = threading.Lock()
+
 
 def enter_folder(spark: SparkSession, name: str, schema: str, path: str) -> None:
     """Make ``name`` an external table over a plain Parquet folder."""
@@ -23,39 +26,53 @@ def enter_folder(spark: SparkSession, name: str, schema: str, path: str) -> None
 
 
 def enter_table(table: PartitionedTable, name: str) -> None:
-    """Make ``name`` stand for the table as last committed."""
-    spark, commit, path = table.spark, table.last_commit(), files.full_path(table.spark, table.path)
+    """Make ``name`` stand for the table as last committed, also if a writer commits meanwhile."""
+    with _one_at_a_time:
+        while _enter_last_commit(table, name) != table.last_commit().number:
+            pass
+
+
+def entered_path(spark: SparkSession, name: str) -> str | None:
+    """The folder of the table that ``name`` stands for, if ``enter_table`` has entered it."""
+    return _properties(spark, name).get(_PATH) if _kind_of(spark, name) == "VIEW" else None
+
+
+def follow_commits(table: PartitionedTable, name: str) -> None:
+    """Bring the name of an entered table up to date with what any session has committed since."""
+    if _properties(table.spark, name).get(_COMMIT) != str(table.last_commit().number):
+        enter_table(table, name)
+    table.spark.catalog.refreshTable(_FolderListing(table, name).name)
+
+
+def _enter_last_commit(table: PartitionedTable, name: str) -> int:
+    spark, path = table.spark, files.full_path(table.spark, table.path)
     is_view = _kind_of(spark, name) == "VIEW"
     if not is_view:
         _drop_external(spark, name)
-    locations = {
-        (value, hashlib.sha256(f"{path}/{folder}".encode()).hexdigest()[:16]): f"{path}/{folder}"
+    # The listing is read first, so that the folders of a later commit are never taken for obsolete ones.
+    listing = _FolderListing(table, name)
+    entered, commit = listing.open(path), table.last_commit()
+    in_use = {
+        (value, _id_of(f"{path}/{folder}")): f"{path}/{folder}"
         for value, folders in table.folders(commit).items()
         for folder in folders
     }
-    listing = _FolderListing(table, name)
-    entered = listing.open(path)
-    listing.add({key: location for key, location in locations.items() if key not in entered})
+    listing.add({key: location for key, location in in_use.items() if key not in entered})
 
-    in_use = ", ".join(["NULL", *(f"'{folder}'" for _, folder in locations)])
-    rows = f"SELECT * EXCEPT (folder) FROM {listing.name} WHERE folder IN ({in_use})"
+    ids = ", ".join(["NULL", *(f"'{folder}'" for _, folder in in_use)])
+    rows = f"SELECT * EXCEPT (folder) FROM {listing.name} WHERE folder IN ({ids})"
     spark.sql(f"{'ALTER' if is_view else 'CREATE'} VIEW {_quoted(name)} AS {rows}")
     source = f"'{_PATH}' = :path, '{_COMMIT}' = '{commit.number}'"
     spark.sql(f"ALTER VIEW {_quoted(name)} SET TBLPROPERTIES ({source})", {"path": path})
-    listing.forget(entered - locations.keys())
-    spark.catalog.refreshTable(listing.name)
 
-
-def entered_path(spark: SparkSession, name: str) -> str | None:
-    """The folder of the table that ``name`` stands for, if ``enter_table`` has entered it."""
-    return _properties(spark, name).get(_PATH) if _kind_of(spark, name) == "VIEW" else None
+    retired = {_id_of(f"{path}/{folder}") for folder in commit.retired}
+    listing.forget({(value, folder) for value, folder in entered - in_use.keys() if folder not in retired})
+    spark.catalog.refreshTable(listing.name)
+    return commit.number
 
 
-def follow_commits(table: PartitionedTable, name: str) -> None:
-    """Bring the name of an entered table up to date with what any session has committed since."""
-    if _properties(table.spark, name).get(_COMMIT) != str(table.last_commit().number):
-        enter_table(table, name)
-    table.spark.catalog.refreshTable(_FolderListing(table, name).name)
+def _id_of(location: str) -> str:
+    return hashlib.sha256(location.encode()).hexdigest()[:16]
 
 
 class _FolderListing:

@@ -12,6 +12,7 @@ from gantrywatch.functions.measures import parse_speed
 from gantrywatch.functions.text import is_present
 from gantrywatch.functions.times import parse_time
 from gantrywatch.operators.cleaning import LATE_AFTER_SECONDS
+from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.schemas import FEED, SCHEMAS
 
 # A Kafka message id packs the topic's position, the partition and the offset into 7, 12 and 44 bits.
@@ -64,8 +65,7 @@ def identified(batch: DataFrame) -> DataFrame:
     splits = lines.groupBy(_SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
     first_id = F.shiftrightunsigned(F.xxhash64("file"), 2) + lines_before
-    # One row per split, of which Spark's driver holds the list anyway.
-    starts = F.broadcast(splits.select(*_SPLIT, "first_row", first_id.alias("first_id")))
+    starts = broadcast_if_small(splits.select(*_SPLIT, "first_row", first_id.alias("first_id")))
     message_id = F.col("first_id") + (F.col("row") - F.col("first_row"))
     return lines.join(starts, _SPLIT).select(message_id.alias("message_id"), "arrived_at", "line")
 

@@ -108,6 +108,7 @@ class RunningTable:
             return self._table.balanced(self._combined(rows.drop("part")).withColumn("part", self._hour.cast("string")))
 
         if batch_id and batch_id % self.fold_every == 0:
+            self._table.finish_stopped_rewrite()
             pending, _ = self._stored(leaving_out=self._pending_partition(batch_id))
             if hours := self.hours_of(self._rows(pending)):
                 self._table.rewrite([*pending, *map(str, hours)], by_hour)

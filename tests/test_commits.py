@@ -129,6 +129,16 @@ def test_a_name_follows_commits_that_its_catalog_was_not_told_of(spark, tmp_path
     assert listed(adhoc.run_sql(reader, statement)) == [("B",)]
 
 
+def test_reads_by_name_that_are_under_way_outlast_compactions(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).passage_table().overwrite(stored(spark, [passage("0")]))
+    warehouse, reads = named(spark, tmp_path), []
+    for car in "123":
+        warehouse.passage_table().append(stored(spark, [passage(car)]))
+        reads.append(warehouse.passages())
+        merge_small_files(warehouse.passage_table())
+    assert ["".join(car for (car,) in listed(read, "car")) for read in reads] == ["01", "012", "0123"]
+
+
 def test_a_read_that_overlaps_a_swap_starts_again(spark, tmp_path, monkeypatch):
     table = Warehouse(spark, str(tmp_path)).passage_table()
     table.overwrite(stored(spark, [passage("A"), passage("B"), passage("A", at=DAY)]))

@@ -1,7 +1,9 @@
 """The live jobs give the same result however the feed is ordered and cut into batches, and after a crash."""
 
 import logging
+from collections import Counter
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -213,6 +215,23 @@ def test_the_feed_lands_in_the_warehouse_once_and_in_few_files(spark, feed, tmp_
     assert anew.catch_up(feed.stream).count() == len(rows) + 8
 
 
+def test_readers_see_whole_batches_while_the_warehouse_is_fed_and_compacted(spark, feed, tmp_path):
+    by_name, by_folder = (Warehouse(spark, str(tmp_path / "warehouse"), name) for name in ("busy", None))
+    by_name.passage_table().overwrite(as_stored(passages(spark, [passage("0"), passage("0", date="")])))
+    by_name.enter_in_catalog()
+    for batch in "12345678":
+        feed.send(on_time(batch, "1", 0), (0, line(passage(batch, date=""))))
+    job = ingest.WarehouseIngest(spark, str(tmp_path / "job"), by_name, fold_every=2)
+    query, seen = job.start(open_feed(spark, str(feed.folder), maxFilesPerTrigger="1"), interval=None), []
+    try:
+        while query.isActive:
+            seen += (Counter(listed(reader.passages(), "car")) for reader in (by_name, by_folder))
+    finally:
+        query.stop()
+    assert query.exception() is None and by_name.passages().count() == 18
+    assert all(set(cars.values()) == {2} for cars in seen) and all(a <= b for a, b in pairwise(seen))
+
+
 def test_an_incident_is_raised_while_open_and_late_messages_change_it(spark, feed, tmp_path):
     def reading(at: int, kmh: int, monitor_id: str = "1") -> tuple[int, str]:
         return at, line(passage("A", monitor_id, at, speed=str(kmh)))
