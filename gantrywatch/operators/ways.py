@@ -94,11 +94,11 @@ class _Network:
                 return reached
 
     def _marks(self) -> Column:
-        """A node's ``marks``: its costs ``to_hubs`` and ``from_hubs``."""
+        """A node's ``marks``: its costs ``to_hubs`` and ``from_hubs``. A missing one, less any other, is no way."""
 
         def costs(back: bool) -> Column:
             spokes = ((F.col("hub") == hub) & (F.col("back") == back) for hub in self._hubs)
-            return F.array(*(F.min(F.when(spoke, F.col("cost")).otherwise(_NO_WAY)) for spoke in spokes))
+            return F.array(*(F.min(F.when(spoke, F.col("cost")).otherwise(2 * _NO_WAY)) for spoke in spokes))
 
         marks = F.struct(costs(back=True), costs(back=False))
         return marks.cast("struct<to_hubs: array<long>, from_hubs: array<long>>").alias("marks")
