@@ -7,6 +7,7 @@ from gantrywatch.llm.positional_index import PositionalIndex
 from gantrywatch.llm.spans import merge_spans
 from gantrywatch.llm.tables import Corpus, Workspace, stored, whole_text
 from gantrywatch.llm.texts import ALPHANUMERIC_WORDS
+from gantrywatch.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 13
 HIT_PERCENT = 5
@@ -26,7 +27,9 @@ def find_contamination(
     but is not listed, and a repeated one is listed once. Every document row is judged by itself, also if its id is
     null or repeats. Other columns are ignored. No documents give no rows, and an empty benchmark no hits.
     """
-    return _indexed_and_judged(Corpus(docs), benchmark, window, hit_percent, slop).drop("key")
+    with Workspace(docs.sparkSession) as work:
+        index = PositionalIndex.build(Corpus(docs), work.new_path())
+        return judge_index(index, benchmark, window, hit_percent, slop).drop("key")
 
 
 def drop_contaminated(
@@ -34,7 +37,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, unchanged and in their own columns."""
     corpus = Corpus(docs)
-    return corpus.without(_indexed_and_judged(corpus, benchmark, window, hit_percent, slop).where("contaminated"))
+    with Workspace(corpus.spark) as work:
+        judged = _judged(work, PositionalIndex.build(corpus, work.new_path()), benchmark, window, hit_percent, slop)
+        return corpus.without(broadcast_if_small(judged.where("contaminated").select("key")))
 
 
 def judge_index(
@@ -46,31 +51,32 @@ def judge_index(
 ) -> DataFrame:
     """``find_contamination`` with each row's ``key``, from an index that is kept to check further benchmarks."""
     with Workspace(benchmark.sparkSession) as work:
-        windows = work.store(_windows(benchmark, window))
-        phrases = windows.select("phrase").distinct().withColumn("words", F.split("phrase", " "))
-        matches = work.store(index.search(phrases, slop))
-
-        hits = merge_spans(matches.select("key", "start", "end")).groupBy("key")
-        hits = hits.agg(
-            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        )
-        quoted = matches.select("key", "phrase").distinct().join(windows, "phrase")
-        items = quoted.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-        rows = index.documents().join(hits, "key", "left").join(items, "key", "left").fillna(0, ["n_hit"])
-        rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
-        contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= hit_percent * F.col("n_words"))
-        return stored(rows.withColumn("contaminated", contaminated), "contamination")
-
-
-def _indexed_and_judged(corpus: Corpus, benchmark: DataFrame, window: int, hit_percent: int, slop: int) -> DataFrame:
-    with Workspace(corpus.spark) as work:
-        return judge_index(PositionalIndex.build(corpus, work.new_path()), benchmark, window, hit_percent, slop)
+        return stored(_judged(work, index, benchmark, window, hit_percent, slop), "contamination")
+
+
+def _judged(
+    work: Workspace, index: PositionalIndex, benchmark: DataFrame, window: int, hit_percent: int, slop: int
+) -> DataFrame:
+    windows = work.store(_windows(benchmark, window))
+    phrases = work.store(windows.select("text").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    matches = index.search(phrases.select("phrase", F.split("text", " ").alias("words")), slop)
+
+    hits = merge_spans(matches.select("key", "start", "end")).groupBy("key")
+    hits = hits.agg(
+        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+    )
+    quoted = matches.select("key", "phrase").distinct().join(windows.join(phrases, "text").drop("text"), "phrase")
+    items = quoted.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    rows = index.documents().join(hits, "key", "left").join(items, "key", "left").fillna(0, ["n_hit"])
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
+    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= hit_percent * F.col("n_words"))
+    return rows.withColumn("contaminated", contaminated)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each ``item_id`` with each of its windows as a ``phrase`` of blank-separated words."""
+    """Each ``item_id`` with each of its windows as a ``text`` of blank-separated words."""
     items = benchmark.select("item_id", ALPHANUMERIC_WORDS.column(whole_text()).alias("words")).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    return items.select("item_id", F.explode(phrases).alias("phrase")).distinct()
+    return items.select("item_id", F.explode(phrases).alias("text")).distinct()

@@ -1,57 +1,49 @@
 """A stored positional inverted index, with search for exact phrases and for words near each other.
 
-The corpus is indexed in *segments* of a few megabytes of whole documents. The index has a row for each term of each
-segment, with the term's positions in the segment's run of words, and one row without a term that lists the
-segment's documents. Building it shuffles nothing, and the list of a very common word is split like the corpus.
-A search sends each phrase only to the segments that have its rarest term.
+The corpus is indexed in *segments* of a few megabytes of whole documents. A segment is one row, with its terms, the
+positions of each in the segment's run of words, and its documents. So the list of a very common word is split like
+the corpus. Phrases go to the segments in blocks of bounded size, and neither building nor searching shuffles any list.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantrywatch.llm.arrays import (
-    as_array,
-    binary_column,
-    bounds_of,
-    flat_bytes,
-    flat_values,
-    list_column,
-    owners_of,
-    portions,
-    ranges,
-)
-from gantrywatch.llm.tables import Corpus, type_of
+from gantrywatch.llm.arrays import as_array, as_numpy, bounds_of, flat_values, one_list, owners_of, portions, ranges
+from gantrywatch.llm.tables import QUERY_BLOCK_BYTES, Corpus, Workspace, query_blocks, type_of, write_segments
 from gantrywatch.llm.texts import ALPHANUMERIC_WORDS, TextBlock, text_blocks
-from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.scratch import materialize
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 
 _POSITION = np.dtype("<i4")
 _CANDIDATES_AT_ONCE = 1 << 19
 
+# What a word of a phrase takes in a block besides its own bytes.
+_WORD_OVERHEAD_BYTES = 4
+
 
 @dataclass(frozen=True)
 class PositionalIndex:
     """The index of a corpus. Its words consist of all but ASCII white space, controls and punctuation."""
 
-    rows: DataFrame
+    segments: DataFrame
 
     @classmethod
     def build(cls, corpus: Corpus, path: str, segment_bytes: int = SEGMENT_BYTES) -> "PositionalIndex":
         """Index every word of a corpus into a new Parquet folder."""
         texts = corpus.rows.select("key", "doc_id", "text")
         document = f"struct<key: long, doc_id: {type_of(texts, 'doc_id')}, n_words: long>"
-        schema = f"segment long, term binary, count int, positions binary, documents array<{document}>"
-        rows = texts.mapInArrow(partial(_index_segments, segment_bytes=segment_bytes), schema)
-        rows.write.option("parquet.enable.dictionary#positions", "false").parquet(path)
-        return cls.open(corpus.spark, path)
+        schema = f"terms array<binary>, counts array<int>, positions binary, documents array<{document}>"
+        return cls(write_segments(texts.mapInArrow(partial(_index_segments, segment_bytes), schema), path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":
@@ -60,32 +52,44 @@ class PositionalIndex:
 
     def documents(self) -> DataFrame:
         """The ``key``, ``doc_id`` and ``n_words`` of every indexed document."""
-        return self.rows.select(F.inline("documents"))
+        return self.segments.select(F.inline("documents"))
 
-    def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    def search(self, phrases: DataFrame, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
         """The ``phrase``, ``key``, ``doc_id``, ``start`` and ``end`` of each match of a ``phrase`` id's ``words``.
 
         A match has the words in their order within one document, with at most ``slop`` others among them in all.
         ``start`` and ``end`` count the document's words from 0, the end excluded. With slop, each place of the first
-        word gives one match, the shortest. A phrase without words matches nothing.
+        word gives one match, the shortest. A phrase without words matches nothing. The index is read once for each
+        ``block_bytes`` of phrases.
         """
-        phrases = phrases.select("phrase", F.col("words").cast("array<binary>"))
-        terms = phrases.select("phrase", F.explode(F.array_distinct("words")).alias("term"))
-        lists = self.rows.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
-
-        counted = terms.join(lists.groupBy("term").agg(F.sum("count").alias("count")), "term", "left")
-        rarest = counted.groupBy("phrase").agg(F.min(F.struct("count", "term"))["term"].alias("term"))
-        visits = phrases.join(rarest, "phrase").join(lists.select("term", F.col("segment").alias("visited")), "term")
+        spark, doc_id = phrases.sparkSession, type_of(self.documents(), "doc_id")
+        schema = f"phrase {type_of(phrases, 'phrase')}, key long, doc_id {doc_id}, start long, end long"
+        size = F.octet_length(F.concat_ws("", "phrase", "words")) + _WORD_OVERHEAD_BYTES * F.size("words")
+        with Workspace(spark) as work:
+            found = []
+            for block in query_blocks(work.store(phrases.where("size(words) > 0")), "phrase", size, block_bytes):
+                shared = spark.sparkContext.broadcast(tuple(_Phrases.of(block)))
+                found.append(work.store(self.segments.mapInArrow(partial(_search_segments, shared, slop), schema)))
+                shared.destroy()
+            return materialize(reduce(DataFrame.union, found))
+
+
+class _Phrases(NamedTuple):
+    """Phrases by their ids, as the numbers of their words in the block's ``vocabulary``."""
+
+    ids: pa.Array
+    vocabulary: pa.Array
+    words: np.ndarray
+    bounds: np.ndarray
 
-        segments = lists.unionByName(self.rows.where("term IS NULL")).groupBy("segment")
-        document = f"key long, doc_id {type_of(self.documents(), 'doc_id')}"
-        return segments.cogroup(visits.drop("term").groupBy("visited")).applyInArrow(
-            lambda segment, visiting: _search_segment(segment, visiting, slop),
-            f"phrase {type_of(phrases, 'phrase')}, {document}, start long, end long",
-        )
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Phrases":
+        words, bounds = flat_values(rows["words"])
+        coded = words.cast(pa.binary()).dictionary_encode(null_encoding="encode")
+        return cls(as_array(rows["phrase"]), coded.dictionary, as_numpy(coded.indices), bounds)
 
 
-def _index_segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+def _index_segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return map(_index_segment, text_blocks(batches, segment_bytes))
 
 
@@ -94,28 +98,25 @@ def _index_segment(block: TextBlock) -> pa.RecordBatch:
     positions = codes.astype(np.int64) << 32
     positions |= np.arange(len(codes), dtype=_POSITION)
     positions.sort()
-
-    # The last row has the documents and no term. A segment is named after its first document.
-    counts = np.bincount(codes, minlength=len(terms) + 1)
     fields = {"key": block.rows["key"], "doc_id": block.rows["doc_id"], "n_words": np.diff(bounds)}
-    documents = pa.record_batch(fields).to_struct_array()
     return pa.record_batch(
         {
-            "segment": pa.repeat(block.rows["key"][0], len(counts)),
-            "term": pa.concat_arrays([terms, pa.nulls(1, pa.binary())]),
-            "count": counts.astype(np.int32),
-            "positions": binary_column(positions.astype(_POSITION), bounds_of(counts)),
-            "documents": list_column(documents, np.append(np.zeros_like(counts), len(documents))),
+            "terms": one_list(terms),
+            "counts": one_list(np.bincount(codes, minlength=len(terms)).astype(np.int32)),
+            "positions": [positions.astype(_POSITION).tobytes()],
+            "documents": one_list(pa.record_batch(fields).to_struct_array()),
         }
     )
 
 
 class _Postings:
-    """A segment's position lists as one sorted array, in which the term is the upper half of each number."""
+    """A segment's position lists as one sorted array, in which the term is the upper half of each number.
 
-    def __init__(self, lists: pa.ChunkedArray):
-        data, bounds = flat_bytes(lists)
-        self.positions, self.bounds = data.view(_POSITION), bounds // _POSITION.itemsize
+    One more list, which is empty, stands for the terms that the segment lacks.
+    """
+
+    def __init__(self, counts: np.ndarray, positions: pa.Buffer):
+        self.positions, self.bounds = np.frombuffer(positions, _POSITION), bounds_of(np.append(counts, 0))
         self._codes = np.concatenate([[-(1 << 62)], owners_of(self.bounds) << 32 | self.positions, [1 << 62]])
 
     def at_or_after(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -123,21 +124,27 @@ class _Postings:
         return self._codes[np.searchsorted(self._codes, (terms << 32) + positions)] - (terms << 32)
 
 
-def _search_segment(segment: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
-    postings = _Postings(segment["positions"])
-    words, bounds = flat_values(phrases["words"])
-    # A word that the segment lacks is given the row without a term, whose list is empty.
-    no_term = pc.index(segment["term"].is_null(), True).as_py()
-    terms = pc.index_in(words, as_array(segment["term"])).fill_null(no_term).to_numpy().astype(np.int64)
-    found = [np.empty((3, 0), np.int64), *_intersect(postings, terms, bounds, slop)]
+def _search_segments(shared: Broadcast, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    phrases = _Phrases(*shared.value)
+    for batch in batches:
+        yield from (_search_segment(segment, phrases, slop) for segment in batch.to_struct_array())
+
+
+def _search_segment(segment: pa.StructScalar, phrases: _Phrases, slop: int) -> pa.RecordBatch:
+    dictionary, documents = segment["terms"].values, segment["documents"].values
+    postings = _Postings(as_numpy(segment["counts"].values), segment["positions"].as_buffer())
+    lists = as_numpy(pc.index_in(phrases.vocabulary, dictionary).fill_null(len(dictionary))).astype(np.int64)
+    hopeful = np.flatnonzero(np.logical_and.reduceat((lists < len(dictionary))[phrases.words], phrases.bounds[:-1]))
+    lengths = np.diff(phrases.bounds)[hopeful]
+    terms = lists[phrases.words[ranges(phrases.bounds[hopeful], lengths)]]
+    found = [np.empty((3, 0), np.int64), *_intersect(postings, terms, bounds_of(lengths), slop)]
     phrase, first, last = np.concatenate(found, axis=1)
 
-    documents, _ = flat_values(segment["documents"])
-    starts = bounds_of(documents.field("n_words").to_numpy())
+    starts = bounds_of(as_numpy(documents.field("n_words")))
     row = np.searchsorted(starts, first, "right") - 1
     ids = {name: documents.field(name).take(row) for name in ("key", "doc_id")}
     span = {"start": first - starts[row], "end": last + 1 - starts[row]}
-    return pa.table({"phrase": phrases["phrase"].take(phrase), **ids, **span}).filter(last < starts[row + 1])
+    return pa.record_batch({"phrase": phrases.ids.take(hopeful[phrase]), **ids, **span}).filter(last < starts[row + 1])
 
 
 def _intersect(postings: _Postings, terms: np.ndarray, bounds: np.ndarray, slop: int) -> Iterator[np.ndarray]:

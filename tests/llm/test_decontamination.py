@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gantrywatch.llm.decontamination import find_contamination
@@ -54,7 +55,7 @@ def test_phrase_and_proximity_search_over_many_segments(spark, tmp_path):
     phrases = ["a", "e a", "a a b", "a e a", "c b a d", "a z"]
     index = PositionalIndex.build(Corpus(documents(spark, rows)), str(tmp_path / "index"), segment_bytes=150)
     asked = frame(spark, "phrase string", zip(phrases)).withColumn("words", F.split("phrase", " "))
-    for slop in (0, 2):
+    for slop, block_bytes in ((0, 50), (2, 1 << 20)):
         expected = [
             (phrase, doc_id, *match.span(1))
             for phrase in phrases
@@ -62,7 +63,23 @@ def test_phrase_and_proximity_search_over_many_segments(spark, tmp_path):
             for match in re.finditer(f"(?=({phrase.replace(' ', '.*?')}))", text.replace(" ", ""))
             if len(match[1]) <= len(phrase.split()) + slop
         ]
-        assert listed(index.search(asked, slop), "phrase", "doc_id", "start", "end") == sorted(expected)
+        assert listed(index.search(asked, slop, block_bytes), "phrase", "doc_id", "start", "end") == sorted(expected)
+
+
+def test_half_a_million_phrases_are_searched_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rows = [(number, " ".join(map(str, range(1000 * number, 1000 * number + 14)))) for number in range(600)]
+    index = PositionalIndex.build(Corpus(documents(spark, rows)), str(tmp_path / "index"), segment_bytes=5000)
+    phrases = spark.range(500_000).selectExpr("id AS phrase", "sequence(id, id + 12)::array<string> AS words")
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    expected = [(1000 * number + start, number, start) for number in range(500) for start in (0, 1)]
+    assert listed(index.search(phrases), "phrase", "doc_id", "start") == expected
+    assert len(plans) > 2 and not any("Exchange" in plan for plan in plans)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])], ids=["documents", "items"])
