@@ -18,12 +18,12 @@ from gantrywatch.llm.language_id import keep_languages
 from gantrywatch.llm.packing import pack_pieces
 from gantrywatch.llm.queries import language_model_of, read_table, training_pieces
 from gantrywatch.llm.suffix_dedup import drop_repeats
-from gantrywatch.llm.tables import stored
+from gantrywatch.llm.tables import Workspace, stored
 from gantrywatch.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that ``docs`` are labelled with.
+    """Keep the documents that are at least as likely as not in one of the languages that ``docs`` are labelled with.
 
     Null, empty and letterless texts go. A null label only keeps a row from being learned from, and without any
     labels all texts with letters stay. Repeated rows share their fate.
@@ -42,7 +42,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of the passages of 200 bytes or more that occur twice, and update ``n_chars``.
 
-    A document that loses all its text goes, as long repeated rows do. Null and empty texts stay as they are.
+    No occurrence is preferred, so there are no ties. A document that loses all its text goes, as long repeated rows do.
+    Null and empty texts stay as they are.
     """
     return drop_repeats(docs)
 
@@ -58,7 +59,8 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of at most 4,096.
 
-    A null or empty text is one end id, repeated rows are each packed, and other columns are left behind.
+    A null or empty text is one end id, repeated rows are each packed, and other columns are left behind. Pieces of
+    equal length are placed in an order that their ids fix.
     """
     return pack_pieces(training_pieces(docs))
 
@@ -73,11 +75,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder."""
+    """Apply all stages to the table ``documents`` of a folder. A stage's table goes once the next is written."""
+    *filters, (name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with Workspace(spark) as work:
+        for _, stage in filters:
+            docs = work.advance(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), name)
 
 
 def main() -> None:

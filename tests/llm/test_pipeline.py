@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from gantrywatch.scratch import shared_folder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.rows import arrow_table, listed
 
@@ -40,6 +43,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert listed(shortened, "text", "n_chars") == [(f"{prose(4, 60)}A", len(prose(4, 60)) + 1)]
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_and_no_table_of_them_left_behind(spark, tmp_path):
+    earlier = set(Path(shared_folder(spark).removeprefix("file:")).rglob("*.parquet"))
     packed = corpus_pipeline.run(spark, write_inputs(tmp_path))
     assert "sequence_id" in packed.columns and not packed.collect()
+    left = set(Path(shared_folder(spark).removeprefix("file:")).rglob("*.parquet")) - earlier
+    assert left and not any("text" in pq.read_schema(path).names for path in left)
