@@ -7,7 +7,17 @@ Within that run, every slot belongs to it that is neither template, navigation n
 
 from collections.abc import Iterator
 
-from gantrywatch.llm.html_labels import AROUND, COMMENTS, HEADER, HEADINGS, HINTED, STORY, SURROUNDING_TAGS, UNWANTED
+from gantrywatch.llm.html_labels import (
+    AROUND,
+    COMMENTS,
+    HEADER,
+    HEADINGS,
+    HINTED,
+    STORY,
+    SURROUNDING_TAGS,
+    UNWANTED,
+    is_insert,
+)
 from gantrywatch.llm.page_evidence import ARTICLE_TAGS, CELL_TAGS, LABEL_TAGS, Node
 from gantrywatch.llm.wrappers import COUNT, LINKS
 
@@ -24,14 +34,15 @@ def article_slots(page: Node) -> set[int]:
 
 def _drop_surroundings(page: Node) -> None:
     for node in page.walk():
-        kept, after_advert = [], False
+        kept, after_insert = [], False
         for child in node.children:
             if child.tag == "header" or child.role == HEADER and child.tag not in CELL_TAGS:
                 kept += _headings_of_article(child)
             elif _surrounds(child, page.weight):
-                after_advert |= child.role == UNWANTED
+                after_insert |= child.after_insert or is_insert(child.label)
             else:
-                child.after_advert, after_advert = after_advert, False
+                child.after_insert |= after_insert
+                after_insert = is_insert(child.label)
                 kept.append(child)
         node.children = kept
         for child in kept:
@@ -154,30 +165,41 @@ def _title_before(core: Node, page: Node) -> Node | None:
 def _continuation(node: Node, others: list[Node], beyond_gaps: list[Node]) -> list[Node]:
     """Of a part's siblings on one side, nearest first, those up to the last that goes on with its text.
 
-    ``beyond_gaps`` has for each sibling the part that follows the gap before it, where an advert may have been.
+    ``beyond_gaps`` has for each sibling the part that follows the gap before it, where an insert may have been.
     """
     reach = 0
     for place, (other, beyond_gap) in enumerate(zip(others, beyond_gaps), 1):
         totals = other.totals
         if totals.records > totals.headed_records or totals.declarations or totals.titles:
             break
-        if totals.paragraphs and _reads_like_text(other):
-            as_long = 2 * totals.in_paragraphs * node.totals.paragraphs >= node.totals.in_paragraphs * totals.paragraphs
-            is_twin = other.label == node.label and node.label != "div" and node.tag not in CELL_TAGS
-            resumes = as_long and beyond_gap.after_advert
-            goes_on = as_long and totals.paragraph_runs and totals.varying_slots and not node.totals.titles
-            if is_twin or (resumes or goes_on) and other.role != HINTED and not other.first_slot().is_template:
-                reach = place
+        if totals.paragraphs and _reads_like_text(other) and _continues(other, node, beyond_gap.after_insert):
+            reach = place
     return others[:reach]
 
 
+def _continues(other: Node, body: Node, after_insert: bool) -> bool:
+    """Whether a sibling with running text is more of the ``body``, as opposed to a column beside it."""
+    if other.label == body.label and body.label != "div" and body.tag not in CELL_TAGS:
+        return True
+    if other.role == HINTED or other.first_slot().is_template:
+        return False
+    own, known = other.totals, body.totals
+    if other.tag == body.tag == "section" and own.varying_slots and _opens_with_heading(other):
+        return True
+    if 2 * own.in_paragraphs * known.paragraphs < known.in_paragraphs * own.paragraphs:
+        return False
+    # A body with its own title looks complete. But a column is a container, and stands outside the main content.
+    same_flow = other.part.is_prose or own.paragraph_runs and (body.within or not known.titles)
+    return after_insert or bool(same_flow and own.varying_slots)
+
+
 def _lead_in(node: Node, before: list[Node], run: list[Node]) -> Iterator[Node]:
     """Without a main heading: the parts before the text that vary with it, back to one that opens with a heading."""
     for later, other in zip([node, *before], before):
         if other in run or not other.weight:
             continue
         varies = other.totals.varying_slots or other.tag in HEADINGS
-        if _opens_with_heading(later) and other.tag not in HEADINGS or not (varies and _may_lead_in(other)):
+        if _always_opens_with_heading(later) and other.tag not in HEADINGS or not (varies and _may_lead_in(other)):
             return
         yield other
 
@@ -190,6 +212,20 @@ def _opens_with_heading(node: Node) -> bool:
     return not node.part.is_slot and node.first_slot().parent.tag in HEADINGS
 
 
+def _always_opens_with_heading(node: Node) -> bool:
+    """A heading that opens a part on only some pages of the site is a subheading, and the title is elsewhere."""
+    if node.tag in HEADINGS or not _opens_with_heading(node):
+        return node.tag in HEADINGS
+    heading = node.first_slot().parent
+    if heading.part not in heading.parent.part.members():
+        return True
+    for partner in heading.parent.partners:
+        first = next((part for part in partner.parts if part.is_prose), None)
+        if first and first.tag in HEADINGS and not first.optional:
+            return True
+    return not heading.totals.varying_slots
+
+
 def _is_titled_text(node: Node) -> bool:
     """Whether a part that is not one of a list has a main heading of its own and a run of paragraphs."""
     return node.totals.titles > 0 and node.totals.has_text_run and not node.repeated

@@ -12,6 +12,7 @@ UNWANTED, COMMENTS, HEADER, AROUND, HINTED, STORY = "unwanted", "comments", "hea
 # Element names of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SURROUNDING_TAGS = frozenset("aside button dialog footer menu nav".split())
+_INSERT_TAGS = frozenset("aside figure form".split())
 
 # The words by which sites name adverts, comments, what else surrounds an article, and the article itself.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
@@ -71,6 +72,11 @@ def role_of(label: str) -> str:
     return unnamed(label).partition(":")[2]
 
 
+def is_insert(label: str) -> bool:
+    """Whether an element is of a kind that sites put into the middle of a text, such as an advert or a picture."""
+    return role_of(label) == UNWANTED or tag_of(label) in _INSERT_TAGS
+
+
 def _role_of(name: str, is_id: bool) -> str | None:
     listed = [word.lower() for word in _WORD.findall(name)]
     words = set() if _STATE_NAME.search("-".join(listed)) else set(listed)

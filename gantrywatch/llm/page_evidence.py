@@ -6,11 +6,12 @@ mostly links; and what is a list of records, such as comments, since that is a r
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import pairwise
 from statistics import fmean
 from typing import NamedTuple
 
 from gantrywatch.llm.html_labels import HEADINGS, role_of, unnamed
-from gantrywatch.llm.wrappers import COUNT, GROUP, ITEMS, LINKS, LISTS, RUNNING_TEXT, Part, Usage
+from gantrywatch.llm.wrappers import COUNT, GAP, GROUP, ITEMS, LINKS, LISTS, RUNNING_TEXT, Part, Usage
 
 ARTICLE_TAGS = frozenset({"article", "main"})
 CELL_TAGS = ITEMS | {"tr", "td", "th"}
@@ -55,7 +56,7 @@ class Node:
         self.children: list[Node] = []
         self.label, self.tag, self.role = part.label, part.tag, role_of(part.label)
         self.repeated = in_group or part.repeated or any(partner.repeated for partner in partners)
-        self.is_record = self.in_record = self.is_template = self.after_advert = False
+        self.is_record = self.in_record = self.is_template = self.after_insert = False
         # The nearest ``article`` or ``main`` tag around the node, and a slot's number in the page.
         self.within = parent and (parent.tag if parent.tag in ARTICLE_TAGS else parent.within)
         self.slot: int | None = None
@@ -101,6 +102,9 @@ def matched(layout: Part, wrapper: Part, recurring: Mapping[int, bool]) -> Node:
         for part in node.part.parts:
             members = part.members() if part.label == GROUP else [part]
             node.children += (Node(own, _partners(own, known), node, part.label == GROUP) for own in members)
+        for before, child in pairwise(node.children):
+            child.after_insert = before.label == GAP
+        node.children = [child for child in node.children if child.label != GAP]
     _mark_template(page, recurring)
     _mark_records(page)
     page.add_up()

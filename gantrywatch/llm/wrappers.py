@@ -19,11 +19,14 @@ from difflib import SequenceMatcher
 from functools import reduce
 from typing import NamedTuple
 
-from gantrywatch.llm.html_labels import HEADINGS, tag_of, unnamed
+from gantrywatch.llm.html_labels import HEADINGS, is_insert, tag_of, unnamed
 from gantrywatch.llm.html_tokens import Text, Token
 
 PAGE, GROUP = "#page", "#group"
 
+# The place of an insert without text, such as a picture or an advert that a script fills in.
+GAP = "#gap"
+
 # The labels of slots: any text, one that is mostly links, and a heading that counts something.
 TEXT, LINKS, COUNT = _SLOTS = "#text", "#links", "#count"
 
@@ -110,6 +113,9 @@ class Part(NamedTuple):
         return _unrolled(_shown(self))
 
 
+_GAP = Part(GAP, optional=True)
+
+
 def from_json(text: str, usages: Sequence[Usage] = ()) -> Part:
     """The inverse of ``Part.to_json``. ``usages`` are given to the slots in page order."""
     built, usages = [], list(usages)
@@ -126,15 +132,17 @@ def expression_of(tokens: Iterable[Token]) -> Part:
     for token in tokens:
         if token is None:
             label, parts = open_elements.pop()
-            if parts:
-                open_elements[-1][1].append(Part(label, _folded(parts)))
+            if filled := _without_idle_gaps(parts):
+                open_elements[-1][1].append(Part(label, _folded(filled)))
+            elif parts or is_insert(label):
+                open_elements[-1][1].append(_GAP)
         elif isinstance(token, Text):
             label, parts = open_elements[-1]
             parts.append(Part(_slot_label(token, tag_of(label)), marks=(texts,)))
             texts += 1
         else:
             open_elements.append((token, []))
-    return Part(PAGE, _folded(open_elements[0][1]))
+    return Part(PAGE, _folded(_without_idle_gaps(open_elements[0][1])))
 
 
 def align(known: Part, new: Part) -> Part:
@@ -167,7 +175,10 @@ def _shown(part: Part) -> Generator:
     inner = ""
     for member in part.parts:
         inner += yield _shown(member)
-    text = part.label if part.is_slot else inner if part.label[0] == "#" else f"<{part.label}>{inner}</{part.tag}>"
+    if part.label[0] == "#":
+        text = inner if part.label in (PAGE, GROUP) else part.label
+    else:
+        text = f"<{part.label}>{inner}</{part.tag}>"
     quantifier = ("", "?", "+", "*")[part.optional + 2 * part.repeated]
     return f"({text}){quantifier}" if quantifier else text
 
@@ -178,6 +189,18 @@ def _slot_label(text: Text, tag: str) -> str:
     return LINKS if text.linked > _LINKED_SHARE * len(text.content) else TEXT
 
 
+def _without_idle_gaps(parts: list[Part]) -> list[Part]:
+    """A gap says something only between two different containers. Elsewhere it would hide a repetition."""
+    kept = []
+    for before, part in zip([None, *parts], parts):
+        if part is _GAP:
+            continue
+        if before is _GAP and kept and not (kept[-1].is_prose or part.is_prose):
+            kept += [_GAP] if _outline(kept[-1]) != _outline(part) else []
+        kept.append(part)
+    return kept
+
+
 def _aligned(known: Part, new: Part) -> Generator:
     parts = []
     for own, other in _pairs(known.parts, new.parts):

@@ -71,8 +71,28 @@ SITES = {
         <div class="b"><p>{teaser}</p><p>{teaser} {teaser}</p></div></div>""",
     "own-names": """<div class="{slug}"><div id="{slug}"><h1>{title}</h1>{paragraphs}<div>{notice}</div></div>
         <div class="c{slug}">{comments}</div></div>""",
+    "body-sections": """<nav>{menu}</nav><section class="intro"><h1>{title}</h1>{paragraphs}</section>
+        <section class="more"><h2>{middle}</h2><p>{last}</p></section><section><h2>Your say</h2>{comments}</section>""",
+    "main-halves": """<main><div class="one"><h1>{title}</h1>{paragraphs}</div>
+        <div class="two"><p>{middle}</p><p>{last}</p></div></main><div class="three"><p>{teaser}</p></div>""",
+    "closing-paragraph": """<div class="post"><div class="body"><h1>{title}</h1>{paragraphs}</div><p>{middle}</p>
+        <p class="small">{notice}</p></div><footer>{teaser}</footer>""",
+    "encyclopedia": """<div id="nav">{menu}</div><div id="content"><h1>{title}</h1><div><div id="sub">{notice}</div>
+        <div class="output"><p>{lead}</p><div class="toc"><ul>{menu}</ul></div>{paragraphs}
+        <dl><dt>{middle}</dt><dd>{last}</dd></dl></div></div></div><div id="footer">{teaser}</div>""",
 }
 
+# What may stand between two halves of a body.
+INSERTS = {
+    "picture": "<figure><img src='a.png'></figure>",
+    "empty-advert": "<div><div class='ad'><script>show()</script></div></div>",
+    "aside": "<aside>{teaser}</aside>",
+    "form": "<form><label>{notice}</label></form>",
+}
+SITES |= {
+    f"split-by-{name}": SITES["split-body"].replace('<div class="ad">{teaser}</div>', insert)
+    for name, insert in INSERTS.items()
+}
 
 BLOCKS = ("<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>")
 
@@ -146,6 +166,14 @@ def test_mismatches_become_optional_and_repeated_parts():
     assert wrapper_of(row * 3) == f"({row})+"
 
 
+def test_an_insert_without_text_shows_only_between_different_containers():
+    picture, first, second = INSERTS["picture"], "<div class=a>x</div>", "<div class=b>y</div>"
+    assert wrapper_of(first + picture * 2 + second) == "<div.a>#text</div>(#gap)?<div.b>#text</div>"
+    assert wrapper_of(picture + first + picture + first + picture) == "(<div.a>#text</div>)+"
+    assert wrapper_of(f"<p>x{picture}<p>y") == "(<p>#text</p>)+"
+    assert wrapper_of(picture) == ""
+
+
 def ends_of(part: Part, tokens: list, starts: set[int]) -> set[int]:
     """A plain matcher: the places in a token stream at which matches of a part from any of ``starts`` end."""
 
@@ -213,6 +241,10 @@ def test_the_last_blocks_of_an_article_do_not_go_with_its_comments(spark):
     assert wrong_pages(spark, list(site_pages("flat", blocks=30, markups=(*BLOCKS, "<div>{}</div>")))) == []
 
 
+def test_a_subheading_at_the_start_of_a_body_is_not_taken_for_its_title(spark):
+    assert wrong_pages(spark, list(site_pages("no-headings", count=14, blocks=7, markups=BLOCKS))) == []
+
+
 def varied_page(number: int, addition: str = "") -> tuple[str, str, str]:
     """A page with a layout of its own, made of 30 of the host's 100 kinds of paragraphs."""
     kinds = random.Random(number).sample(range(100), 30)
