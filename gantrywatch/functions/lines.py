@@ -16,10 +16,9 @@ def split_lines(lines: DataFrame, fields: Sequence[str] = PASSAGE_FIELDS) -> Dat
 
     A line with another number of fields, or a null one, has the reason 'fields' and null columns.
     """
-    values = F.col("_values")
-    fits = F.array_size(values) == len(fields)
-    columns = {field: F.when(fits, F.get(values, index)) for index, field in enumerate(fields)}
-    reason = F.when(fits, F.lit(None)).otherwise(WRONG_FIELD_COUNT)
+    fits = f"array_size(_values) = {len(fields)}"
+    columns = {field: F.expr(f"CASE WHEN {fits} THEN get(_values, {index}) END") for index, field in enumerate(fields)}
+    reason = F.expr(f"CASE WHEN {fits} THEN NULL ELSE '{WRONG_FIELD_COUNT}' END")
     split = computed_once(lines, _values=F.split("line", "\t"))
     return split.withColumns({**columns, "reject_reason": reason}).drop("_values")
 

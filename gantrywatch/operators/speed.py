@@ -125,13 +125,21 @@ def congestion_episodes(passages: DataFrame, crawl_speed: int = 30, min_passages
 def sliding_speed(readings: DataFrame, time_column: str, size: int = 60, slide: int = 10) -> DataFrame:
     """Each monitor's traffic and whole-number average speed in windows of ``size`` seconds, one every ``slide``.
 
-    ``readings`` has ``monitor_id``, a numeric ``speed`` and the timestamp ``time_column``. They are first added up
-    in the panes that windows consist of, so only these sums are copied into several windows.
+    ``readings`` has ``monitor_id``, a numeric ``speed`` and the timestamp ``time_column``.
+    """
+    return summed_windows(window_parts(readings, time_column, size, slide))
+
+
+def window_parts(readings: DataFrame, time_column: str, size: int = 60, slide: int = 10) -> DataFrame:
+    """The partial counts and sums that make up ``sliding_speed``.
+
+    Readings are first added up in the panes that windows consist of, so only these sums are copied into several.
     """
     pane = F.timestamp_seconds(floor_to(F.unix_seconds(time_column), math.gcd(size, slide))).alias("pane")
     panes = readings.groupBy(pane, "monitor_id").agg(F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum"))
     spread = panes.select("*", F.window("pane", f"{size} seconds", f"{slide} seconds"))
-    return summed_windows(spread.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}))
+    bounds = "window.start AS window_start", "window.end AS window_end"
+    return spread.selectExpr(*bounds, "monitor_id", "car_count", "speed_sum", "speed_sum div car_count AS avg_speed")
 
 
 def summed_windows(parts: DataFrame) -> DataFrame:

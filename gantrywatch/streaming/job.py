@@ -58,11 +58,12 @@ class LiveJob(ABC):
         """The answer for all messages processed so far, from what the job has stored."""
 
     def outputs(self, feed: DataFrame) -> Writers:
-        """The job's ``writers`` and its quarantine, for the messages of a batch."""
+        """The job's ``writers`` and its quarantine, for the messages of a batch.
+
+        They run side by side. Each builds its own plan when it is called, so that none waits for another's.
+        """
         checked = self.check(feed)
-        arrival_day = day_partition(day_of(F.unix_seconds("arrived_at")).cast("string")).alias("day")
-        set_aside = rejected(checked).select("message_id", "arrived_at", "line", "reject_reason", arrival_day)
-        return {**self.writers(accepted(checked)), "quarantine": partial(self._append, self._quarantine, set_aside)}
+        return {**self.writers(accepted(checked)), "quarantine": partial(self._set_aside, checked)}
 
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start with a batch every ``interval``; with None the query stops once it has caught up."""
@@ -102,6 +103,11 @@ class LiveJob(ABC):
         """A batch is named after the checkpoint's own id, since a new checkpoint counts from 0 again."""
         return Batch(json.loads(files.read_note(self.spark, f"{self._checkpoint}/metadata"))["id"], batch_id)
 
+    def _set_aside(self, checked: DataFrame, batch_id: int) -> None:
+        arrival_day = day_partition(day_of(F.unix_seconds("arrived_at")).cast("string")).alias("day")
+        unusable = rejected(checked).select("message_id", "arrived_at", "line", "reject_reason", arrival_day)
+        self._append(self._quarantine, unusable, batch_id)
+
     def _append(self, table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch exactly once."""
         table.append(rows, self._batch(batch_id))

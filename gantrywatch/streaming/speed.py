@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gantrywatch.operators.speed import SPEED_WINDOW, sliding_speed, summed_windows
+from gantrywatch.operators.speed import SPEED_WINDOW, summed_windows, window_parts
 from gantrywatch.streaming.alerts import WatchlistAlerts
 from gantrywatch.streaming.feed import check_fields, check_speed, check_timely
 from gantrywatch.streaming.job import LiveJob, Writers, each_batch, show_batch
@@ -27,7 +27,7 @@ class _SlidingSpeed(LiveJob):
 
     def _window_writers(self, readings: DataFrame, time_column: str) -> Writers:
         def update(batch: DataFrame, batch_id: int) -> None:
-            self._windows.add(sliding_speed(batch, time_column), batch_id)
+            self._windows.add(window_parts(batch, time_column), batch_id)
             if self.echo:
                 changed = self._windows.added_by(batch_id)
                 totals = self._windows.read(self._windows.hours_of(changed))
@@ -60,7 +60,7 @@ class LiveRoad(_SlidingSpeed):
 
     def outputs(self, feed: DataFrame) -> Writers:
         """A message without a monitor or a speed counts in no window, but still raises its alert."""
-        return {**super().outputs(feed), "alerts": self._alerting.outputs(feed)["alerts"]}
+        return {**super().outputs(feed), "alerts": lambda batch_id: self._alerting.outputs(feed)["alerts"](batch_id)}
 
     def alerts(self) -> DataFrame:
         """The alerts raised so far."""
