@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantrywatch.functions.columns import computed_once
 from gantrywatch.functions.text import parse_count, pieces
 from gantrywatch.functions.times import parse_day
 from gantrywatch.operators.sampling import DEFAULT_SAMPLE_SIZE
@@ -24,7 +25,7 @@ def task_requests(tasks: DataFrame) -> DataFrame:
     schema = ", ".join(f"{key} array<string>" for key in PARAMETER_KEYS)
     # The parser stops at the first closing brace; wrapped in an array, text after it is an error too.
     is_one_value = F.json_array_length(F.concat(F.lit("["), "task_param", F.lit(",0]"))) == 2
-    parsed = tasks.withColumn("given", F.when(is_one_value, F.from_json("task_param", schema, _STRICT_JSON)))
+    parsed = computed_once(tasks, given=F.when(is_one_value, F.from_json("task_param", schema, _STRICT_JSON)))
     given = {key: F.get(f"given.{key}", 0) for key in PARAMETER_KEYS}
     return parsed.select(
         "task_id",
