@@ -7,6 +7,7 @@ for a whole committed state, never for a mixture. Superseded folders stay entere
 
 import hashlib
 import threading
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -34,12 +35,19 @@ def enter_table(table: PartitionedTable, name: str) -> None:
 
 def entered_path(spark: SparkSession, name: str) -> str | None:
     """The folder of the table that ``name`` stands for, if ``enter_table`` has entered it."""
-    return _properties(spark, name).get(_PATH) if _kind_of(spark, name) == "VIEW" else None
+    return _properties(spark, name).get(_PATH) if spark.catalog.tableExists(name) else None
 
 
-def follow_commits(table: PartitionedTable, name: str) -> None:
-    """Bring the name of an entered table up to date with what any session has committed since."""
-    if _properties(table.spark, name).get(_COMMIT) != str(table.last_commit().number):
+def follow_commits(like: PartitionedTable, name: str) -> None:
+    """Bring a name up to date with what any session has committed to the folder that it stands for.
+
+    ``like`` gives the table's columns. A name that ``enter_table`` has not entered is left as it is.
+    """
+    entered = _properties(like.spark, name)
+    if _PATH not in entered:
+        return
+    table = replace(like, path=entered[_PATH])
+    if entered.get(_COMMIT) != str(table.last_commit().number):
         enter_table(table, name)
     table.spark.catalog.refreshTable(_FolderListing(table, name).name)
 

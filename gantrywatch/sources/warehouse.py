@@ -1,7 +1,7 @@
 """The input tables, wherever they are kept."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -47,8 +47,8 @@ class Warehouse:
             if not files.exists(self.spark, self.path(schemas.PASSAGES)):
                 raise FileNotFoundError(f"{self.folder} holds no passages to enter in the catalog; load them first.")
             register_tables(self)
-        elif path := catalog.entered_path(self.spark, names[0]):
-            catalog.follow_commits(replace(self.passage_table(), path=path), names[0])
+        else:
+            catalog.follow_commits(self.passage_table(), names[0])
 
     def catalog_name(self, table: str) -> str:
         """The name of a table in Spark's catalog."""
