@@ -7,7 +7,7 @@ from gantrywatch.operators.filters import timed
 from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.moves import LINK, links
 from gantrywatch.operators.ranking import top_per_group
-from gantrywatch.operators.timeline import Timeline, heavy_plates
+from gantrywatch.operators.timeline import Timeline, census
 from gantrywatch.operators.trips import TRIP_GAP
 from gantrywatch.scratch import materialize
 
@@ -51,7 +51,7 @@ def _placed_in_tracks(sightings: DataFrame, look_alikes: DataFrame) -> DataFrame
     foreign = foreign.selectExpr("likely_car AS car", "second", "monitor_id", "car AS suspect")
     mixed = own.unionByName(foreign, allowMissingColumns=True)
     stop = F.when(F.col("suspect").isNull(), F.struct("second", "monitor_id"))
-    timeline = Timeline.of(mixed, ["second", "monitor_id", "suspect"], heavy_plates(sightings))
+    timeline = Timeline.of(mixed, ["second", "monitor_id", "suspect"], *census(sightings))
     placed = timeline.running_max("before", stop).remaining_min("after", stop).rows().dropna(subset="suspect")
     return placed.withColumnsRenamed({"car": "likely_car", "suspect": "car"})
 

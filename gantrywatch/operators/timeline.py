@@ -14,11 +14,12 @@ sqrt(n). Which part a plate lands in affects the plan only, never the result.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gantrywatch.operators.filters import having, timed
 from gantrywatch.operators.joins import fits_broadcast
+from gantrywatch.operators.sizing import spread
 from gantrywatch.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.gantrywatch.heavyPlateRows"
@@ -35,14 +36,26 @@ _COPIES_PER_CHUNK = 10_000
 
 
 def heavy_plates(rows: DataFrame) -> list[str]:
-    """The plates with too many rows for one task.
+    """The plates with too many rows for one task."""
+    return census(rows)[0]
+
+
+def census(rows: DataFrame) -> tuple[list[str], int]:
+    """The ``heavy_plates``, and about how many rows have a plate.
 
     Like a range partitioner, this runs a job that estimates sizes from a thin sample of one column.
     """
-    fraction, enough = _probe(rows)
-    probed = having(rows.select("car").sample(fraction, seed=0), "car").groupBy("car").count()
-    heaviest = probed.where(F.col("count") >= enough).orderBy(F.desc("count"), "car")
-    return [row.car for row in heaviest.take(MOST_HEAVY_PLATES)]
+    fraction, _ = _probe(rows)
+    probed = having(rows.select("car").sample(fraction, seed=0), "car")
+    heaviest, size = _heaviest_and_size(probed.rollup("car").agg(F.count("*").alias("probes")))
+    return [plate.car for plate in heaviest], size
+
+
+def _heaviest_and_size(cars: DataFrame) -> tuple[list[Row], int]:
+    """Read the ``probes`` per ``car``, whose total stands under a null car."""
+    fraction, enough = _probe(cars)
+    top = cars.where(F.col("probes") >= enough).orderBy(F.desc("probes"), "car").take(MOST_HEAVY_PLATES + 1)
+    return top[1:], round(top[0].probes / fraction) if top else 0
 
 
 def _probe(rows: DataFrame) -> tuple[float, int]:
@@ -53,23 +66,27 @@ def _probe(rows: DataFrame) -> tuple[float, int]:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``. Each row stands for ``copies`` identical ones."""
+    """Rows grouped by ``keys`` and sorted by ``order``. Each row stands for ``copies`` identical ones.
+
+    ``size`` is about how many rows it was made from, and decides how many tasks share them.
+    """
 
     light: DataFrame
     heavy: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    size: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], heavy: Collection[str]) -> "Timeline":
+    def of(cls, rows: DataFrame, order: Sequence[str], heavy: Collection[str], size: int = 0) -> "Timeline":
         """Arrange rows that have ``car`` and ``second``, slicing the ``heavy`` plates.
 
         ``order`` starts with ``second`` and must tell apart any two different rows of a car.
         """
         is_heavy = F.col("car").isin(list(heavy)) if heavy else F.lit(False)
         single = {"copies": F.lit(1).cast("long"), "slice": F.lit(0).cast("long")}
-        light = rows.where(~is_heavy).repartition("car").withColumns(single)
-        return cls(light, _folded_and_sliced(rows.where(is_heavy)) if heavy else None, ("car",), tuple(order))
+        light = spread(rows.where(~is_heavy), size, "car").withColumns(single)
+        return cls(light, _folded_and_sliced(rows.where(is_heavy)) if heavy else None, ("car",), tuple(order), size)
 
     def rows(self) -> DataFrame:
         """Both parts as one DataFrame."""
@@ -158,7 +175,7 @@ class Timeline:
         numbered = self.heavy.withColumn("copy_no", F.explode(F.sequence(F.lit(1), restored)))
         weight = F.when(F.col("copy_no") == 1, F.col("copies") - restored + 1).otherwise(1)
         light = self.light.withColumn("copy_no", F.lit(1).cast("long"))
-        return Timeline(light, numbered.withColumn("copies", weight), self.keys, (*self.order, "copy_no"))
+        return replace(self, light=light, heavy=numbered.withColumn("copies", weight), order=(*self.order, "copy_no"))
 
     def _window(self, *finer: str, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*map(direction, self.order))
@@ -198,7 +215,7 @@ def car_timeline(passages: DataFrame, *extra: str) -> Timeline:
     """
     order = ("second", "monitor_id", *extra)
     sightings = timed(passages, "car", "monitor_id").select("car", *order)
-    return Timeline.of(sightings, order, heavy_plates(passages))
+    return Timeline.of(sightings, order, *census(passages))
 
 
 def cohort_timeline(passages: DataFrame, joins_cohort: Column) -> Timeline:
