@@ -1,8 +1,10 @@
 """Joining passages with a table that is derived from them, and whose size is only known once it is computed."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.scratch import materialize
@@ -13,6 +15,43 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # About what a row takes in a hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
 
+# A key sets one bit in each 64-bit word of its block. At this load, about one other key in a thousand finds all set.
+_WORDS = [f"_word{number}" for number in range(8)]
+_KEYS_PER_BLOCK = 32
+
+
+class KeyFilter:
+    """Tells, without a shuffle, which rows cannot match any of the materialized ``keys``, however many these are.
+
+    This is a blocked Bloom filter, held as a table that stays within the size limit for a broadcast. It never loses
+    a match. It lets some other rows pass, and more of them once it is full, so an exact join has to follow.
+    """
+
+    def __init__(self, keys: DataFrame):
+        most = _broadcast_limit(keys) // (8 * len(_WORDS) + _ROW_OVERHEAD_BYTES)
+        blocks = max(1, min(most, keys.count() // _KEYS_PER_BLOCK))
+        self._hash, self._block = F.xxhash64(*keys.columns).alias("_hash"), F.pmod("_hash", F.lit(blocks))
+        hashes = keys.select(self._hash).withColumn("_block", self._block).repartition("_block")
+        words = hashes.groupBy("_block").agg(*(F.bit_or(self._bit(word)).alias(word) for word in _WORDS))
+        self._words = F.broadcast(materialize(words))
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All rows that match a key, and a few others."""
+        return self._tested(rows).where("_possible").select(*rows.columns)
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``possible``."""
+        return self._tested(rows).where("NOT _possible").select(*rows.columns)
+
+    def _tested(self, rows: DataFrame) -> DataFrame:
+        placed = rows.select("*", self._hash).withColumn("_block", self._block).join(self._words, "_block", "left")
+        all_set = reduce(and_, (F.col(word).bitwiseAND(self._bit(word)) != 0 for word in _WORDS))
+        return placed.withColumn("_possible", F.coalesce(all_set, F.lit(False)))
+
+    @staticmethod
+    def _bit(word: str) -> Column:
+        return F.expr(f"shiftleft(1L, int(xxhash64(_hash, {_WORDS.index(word)}) & 63))")
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize and measure ``rows``, and mark them for broadcast only if they are under the size limit.
@@ -38,6 +77,9 @@ def summarize_only(rows: DataFrame, keys: DataFrame, summarize: Callable[[DataFr
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether materialized rows are under the size limit for a broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -4,15 +4,18 @@ Many tasks ask about the same days. Passages are therefore summarized once, by d
 are combined per distinct range of days. Tasks join in last, so their number never multiplies passages.
 """
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
+from gantrywatch.functions.columns import as_column, computed_once
 from gantrywatch.operators.filters import filter_date_range
 from gantrywatch.operators.health import registered_only
-from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.joins import KeyFilter, broadcast_if_small
 from gantrywatch.operators.ranking import rows_within_quota, tiers_within_quota
+from gantrywatch.operators.sizing import spread
 from gantrywatch.operators.tasks import task_requests
 from gantrywatch.operators.timeline import Timeline, car_timeline, upcoming
 from gantrywatch.schemas import PASSAGE_FIELDS
@@ -28,6 +31,9 @@ _MOST_RANGES = 32
 # Routes are matched together if their lengths lie between the same two powers of this number.
 _ROUTE_CLASS = 8
 
+# A track that is filed out of order is searched for skips as one array if its date changes less often than this.
+_MOST_SPELLS = 128
+
 
 def requested_days(tasks: DataFrame, parameter: str) -> list[tuple[str, str]]:
     """A few ranges of days that cover those of all tasks with a parameter, to prune the scan of passages by."""
@@ -73,44 +79,119 @@ def all_tasks_top_monitors(passages: DataFrame, registry: DataFrame, tasks: Data
 def all_tasks_route_counts(passages: DataFrame, tasks: DataFrame) -> DataFrame:
     """For every task with a route, how often each prefix of it was driven within the task's days.
 
-    Where a car's filing dates rise with time, a range of days keeps one unbroken piece of its track. A
-    run there is counted once, with its first and last date, and serves every range that covers both.
-    Near a row that is filed out of order, dropping other days can make new neighbours. Only these
-    stretches are filtered and matched again for each distinct range.
+    A run of passages that are consecutive in a car's whole track is counted once, with its least and greatest date,
+    and serves every range that covers both. Near a row that is filed out of order, dropping other days can also make
+    new neighbours. Few of these *skips* join two monitors that follow each other on a route, and only those few are
+    followed up for each distinct range.
 
-    Routes of very different lengths are matched in separate passes. Those for the long ones, which must look far
-    ahead, take only the cars that pass one of their first monitors.
+    The tracks of heavy plates, and those that are too intricate for this, are matched row by row instead.
     """
     length = F.array_size("route")
     kind = F.ceil(F.log(float(_ROUTE_CLASS), F.greatest(length, F.lit(2))))
     requests = materialize(_requests(tasks, "route").withColumn("kind", kind))
     kinds = requests.groupBy("kind").agg(F.min("start_date"), F.max("end_date"), F.max(length)).collect()
-    counts = []
-    for kind, first, last, longest in kinds or [(1, "", "", 0)]:
-        alike, kept = requests.where(F.col("kind") == kind), filter_date_range(passages, first, last)
-        if kind > 1:
-            entering = kept.join(alike.select(F.get("route", 0).alias("monitor_id")), "monitor_id", "left_semi")
-            kept = materialize(kept.join(broadcast_if_small(entering.select("car").distinct()), "car", "left_semi"))
-        counts.append(_route_counts(kept, alike, longest))
-    return reduce(DataFrame.union, counts)
-
-
-def _route_counts(passages: DataFrame, requests: DataFrame, longest: int) -> DataFrame:
+    _, firsts, lasts, lengths = zip(*kinds or [(1, "", "", 0)])
     steps = requests.select("*", F.posexplode("route").alias("n", "monitor_id")).withColumn("step", F.col("n") + 1)
     steps = steps.withColumn("prefix", F.slice("route", 1, F.col("step")))
-    asked = broadcast_if_small(steps.select("prefix", *RANGE).distinct())
+    asked = materialize(steps.select("kind", "prefix", *RANGE).distinct())
+
+    timeline = car_timeline(filter_date_range(passages, min(firsts), max(lasts)), "date")
+    tracks, longest = materialize(_tracks(timeline.light)), max(2, *lengths)
+    simple = tracks.where("skips IS NOT NULL")
+    runs = _unbroken_runs(simple, longest).unionByName(_skipping_runs(simple, asked, longest), allowMissingColumns=True)
+    matches = [_matches(runs.withColumn("copies", F.lit(1)), asked)]
+    matches += _matches_row_by_row(timeline, tracks.where("skips IS NULL"), asked, kinds)
+    counts = reduce(DataFrame.union, matches).groupBy(*asked.columns).agg(F.sum("copies").alias("match_count"))
+    return steps.join(counts, asked.columns, "left").select("task_id", "step", "monitor_id", "match_count").fillna(0)
 
-    runs = _wanted_prefixes(_runs(passages, requests, reach=max(longest, 2) - 1), asked)
-    spans = runs.groupBy("only_for", "prefix", "date", F.get("dates", F.col("step") - 1).alias("last_date"))
-    serves = F.coalesce(F.col("only_for") == _range_name(), _in_range("date") & _in_range("last_date"))
-    counts = (
-        spans.agg(F.sum("copies").alias("copies"))
-        .join(asked, "prefix")
-        .where(serves)
-        .groupBy(*asked.columns)
-        .agg(F.sum("copies").alias("match_count"))
+
+def _tracks(rows: DataFrame) -> DataFrame:
+    """Each car's ``monitors`` and ``dates`` in order, and its ``skips``: null if it has too many spells to list them.
+
+    A *spell* is a longest run of rows with one date. A skip ``leaves`` from the end of one and ``resumes`` at the
+    start of a later one, over spells whose dates do not lie between those of these two.
+    """
+    track = F.sort_array(F.collect_list(F.struct("second", "monitor_id", "date"))).alias("track")
+    monitors, dates, firsts, days = map(F.col, ("monitors", "dates", "firsts", "days"))
+
+    def skips_from(day: Column, spell: Column) -> Column:
+        def reachable(later: Column) -> Column:
+            def dropped(other: Column) -> Column:
+                return ~other.between(F.least(day, days[later]), F.greatest(day, days[later]))
+
+            inner = F.slice(days, spell + 2, later - spell - 1)
+            return (later > spell + 1) & dropped(days[later - 1]) & F.forall(inner, dropped)
+
+        def skip(later: Column) -> Column:
+            leaves, resumes = firsts[spell + 1] - 1, firsts[later]
+            link = F.array(monitors[leaves], monitors[resumes])
+            return F.struct(leaves.alias("leaves"), resumes.alias("resumes"), day.alias("date"), link.alias("link"))
+
+        return F.transform(F.filter(F.sequence(spell, F.size(days) - 1), reachable), skip)
+
+    changes = F.filter(F.sequence(F.lit(0), F.size(dates) - 1), lambda n: ~dates[n].eqNullSafe(F.get(dates, n - 1)))
+    tracks = rows.groupBy("car").agg(track)
+    tracks = computed_once(tracks, monitors=F.col("track.monitor_id"), dates=F.col("track.date"))
+    tracks = computed_once(computed_once(tracks, firsts=changes), days=F.transform(firsts, lambda n: dates[n]))
+    skips = F.when(days == F.sort_array(days), F.array())
+    skips = skips.when(F.size(days) <= _MOST_SPELLS, F.flatten(F.transform(days, skips_from)))
+    return tracks.select("car", monitors, dates, skips.alias("skips"))
+
+
+def _unbroken_runs(tracks: DataFrame, longest: int) -> DataFrame:
+    """The ``run`` of monitors that starts at each passage of the whole tracks, with its ``dates``."""
+    starts = tracks.withColumn("n", F.explode(F.sequence(F.lit(1), F.size("monitors"))))
+    run, dates = (F.slice(column, F.col("n"), longest) for column in ("monitors", "dates"))
+    return starts.select(run.alias("run"), dates.alias("dates"), F.lit(0).alias("counted"))
+
+
+def _skipping_runs(tracks: DataFrame, asked: DataFrame, longest: int) -> DataFrame:
+    """The runs that exist ``only_for`` a range, each at its first skip. The steps before it are ``counted``."""
+    monitors, dates, leaves, counted = map(F.col, ("monitors", "dates", "leaves", "counted"))
+    links = KeyFilter(asked.where(F.size("prefix") > 1).select(F.slice("prefix", -2, 2).alias("link")))
+    skips = links.possible(tracks.select(monitors, dates, F.inline("skips")))
+    ranged = skips.join(broadcast_if_small(dates_in_ranges(skips, asked)), "date")
+    ranged = ranged.where(_in_range(dates[F.col("resumes")]) & ~_in_range(dates[leaves + 1]))
+    kept = F.slice(F.filter(F.sequence(leaves + 1, F.size(dates) - 1), lambda n: _in_range(dates[n])), 1, longest - 1)
+    taken = computed_once(ranged, kept=kept).where(F.get("kept", 0) == F.col("resumes"))
+    starts = taken.withColumn("counted", F.explode(F.sequence(F.lit(1), F.least(leaves + 1, F.lit(longest - 1)))))
+    lead, lead_dates = (F.slice(column, leaves + 2 - counted, counted) for column in (monitors, dates))
+    run = F.concat(lead, F.transform("kept", lambda n: monitors[n]))
+    starts = starts.where(F.forall(lead_dates, _in_range))
+    return starts.select(run.alias("run"), counted, _range_name().alias("only_for"))
+
+
+def _matches_row_by_row(timeline: Timeline, tracks: DataFrame, asked: DataFrame, kinds: list[Row]) -> list[DataFrame]:
+    """The ``_matches`` of the timeline's heavy plates and of some ``tracks``.
+
+    Routes of very different lengths are matched in separate passes. Those for the long ones, which must look far
+    ahead, take only the cars that pass one of their first monitors.
+    """
+    size = tracks.agg(F.sum(F.size("dates"))).first()[0] or 0
+    if not size and timeline.heavy is None:
+        return []
+    stops = tracks.select("car", F.posexplode(F.arrays_zip("monitors", "dates"))).selectExpr(
+        "car", "bigint(pos) AS second", "col.monitors AS monitor_id", "col.dates AS date", "1L AS copies", "0L AS slice"
     )
-    return steps.join(counts, asked.columns, "left").select("task_id", "step", "monitor_id", "match_count").fillna(0)
+    stops = materialize(stops) if size else stops.limit(0)
+    timeline, matches = replace(timeline, light=spread(stops, size, "car")), []
+    for kind, first, last, longest in kinds:
+        alike, kept = asked.where(F.col("kind") == kind), timeline.where(F.col("date").between(first, last))
+        if kind > 1:
+            entering = kept.rows().join(alike.select(F.get("prefix", 0).alias("monitor_id")), "monitor_id", "left_semi")
+            cars = broadcast_if_small(entering.select("car").distinct())
+            kept = kept.transform(lambda rows, cars=cars: rows.join(cars, "car", "left_semi"))
+        matches.append(_matches(_runs(kept, alike, reach=max(longest, 2) - 1).withColumn("counted", F.lit(0)), alike))
+    return matches
+
+
+def _matches(runs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Numbers of ``copies`` that add up to how often the runs match each ``asked`` prefix within its range."""
+    dates = F.slice("dates", 1, F.col("step"))
+    span = F.array_min(dates).alias("date"), F.array_max(dates).alias("last_date")
+    spans = _wanted_prefixes(runs, asked).groupBy("only_for", "prefix", *span).agg(F.sum("copies").alias("copies"))
+    serves = F.coalesce(F.col("only_for") == _range_name(), _in_range("date") & _in_range("last_date"))
+    return spans.join(asked, "prefix").where(serves).select(*asked.columns, "copies")
 
 
 def dates_in_ranges(dates: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -131,20 +212,20 @@ def _requests(tasks: DataFrame, parameter: str) -> DataFrame:
     return task_requests(tasks).select("task_id", *RANGE, parameter).dropna()
 
 
-def _in_range(date: str) -> Column:
-    return F.col(date).between(F.col("start_date"), F.col("end_date"))
+def _in_range(date: Column | str) -> Column:
+    return as_column(date).between(F.col("start_date"), F.col("end_date"))
 
 
 def _range_name() -> Column:
     return F.concat_ws(" ", F.length("start_date"), *RANGE)
 
 
-def _runs(passages: DataFrame, ranges: DataFrame, reach: int) -> DataFrame:
+def _runs(timeline: Timeline, ranges: DataFrame, reach: int) -> DataFrame:
     """The ``run`` of monitors that starts at each passage.
 
     A plain run comes once, with its ``dates``. A tangled one comes once for each range, as ``only_for`` it.
     """
-    memberships = dates_in_ranges(passages, ranges).select("date", _range_name().alias("only_for"))
+    memberships = dates_in_ranges(timeline.rows(), ranges).select("date", _range_name().alias("only_for"))
     with_plain = F.explode(F.array("only_for", F.lit(None))).alias("only_for")
     views = broadcast_if_small(memberships.select("date", with_plain).distinct())
     is_plain = F.col("only_for").isNull()
@@ -153,7 +234,7 @@ def _runs(passages: DataFrame, ranges: DataFrame, reach: int) -> DataFrame:
         return {"run": upcoming("monitor_id", window, reach), "dates": upcoming("plain_date", window, reach)}
 
     return (
-        _with_disorder(car_timeline(passages, "date").unfolded_for_runs(reach + 1), reach)
+        _with_disorder(timeline.unfolded_for_runs(reach + 1), reach)
         .transform(lambda rows: rows.join(views, "date").where(is_plain | F.col("near_kink")))
         .with_columns({"plain_date": F.when(is_plain, F.col("date"))})
         .regrouped(["only_for"], ["position"])
@@ -189,12 +270,12 @@ def _with_disorder(timeline: Timeline, reach: int) -> Timeline:
 
 
 def _wanted_prefixes(starts: DataFrame, asked: DataFrame) -> DataFrame:
-    """One row per start and ``prefix`` of its run that some task asks for.
+    """One row per start and ``prefix`` of its run that is not yet ``counted`` and that some task may ask for.
 
     A run is only cut into as many prefixes as the longest route with the same first two monitors has.
     """
     depths = asked.groupBy(F.slice("prefix", 1, 2).alias("opening")).agg(F.max(F.size("prefix")).alias("depth"))
-    opened = starts.join(depths, F.slice("run", 1, 2) == F.col("opening"), "left")
+    opened = starts.join(broadcast_if_small(depths), F.slice("run", 1, 2) == F.col("opening"), "left")
     depth = F.least(F.coalesce("depth", F.lit(1)), F.size("run"))
-    cut = opened.withColumn("step", F.explode(F.sequence(F.lit(1), depth)))
-    return cut.withColumn("prefix", F.slice("run", 1, F.col("step"))).join(asked, "prefix", "left_semi")
+    cut = opened.withColumn("step", F.explode(F.sequence(F.lit(1), depth))).where("step > counted")
+    return KeyFilter(asked.select("prefix")).possible(cut.withColumn("prefix", F.slice("run", 1, F.col("step"))))
