@@ -11,11 +11,17 @@ from gantrywatch.functions.times import DAY, MINUTE, floor_to
 from gantrywatch.operators.filters import timed
 from gantrywatch.operators.graphs import connected_components
 from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.sizing import spread
 from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.scratch import materialize
 
-# More cars than this at one monitor within a few seconds are not paired there; that takes a stuck clock.
-SWAMPED_CARS = 128
+# More cars than this at one monitor within a few seconds are not paired there, as on an expressway or under a stuck
+# clock. So a sighting makes only a few pairs, however dense the traffic gets.
+SWAMPED_CARS = 8
+
+# So many of the most crowded days of monitors come first in their day's order, and all others follow by id. Every
+# order finds the same companions.
+_RANKED_MONITOR_DAYS = 100_000
 
 _PLACE = ["day", "monitor_id", "cell"]
 
@@ -35,23 +41,25 @@ def companion_cars(
     """
     # A passage just after midnight can still meet one of the day before.
     day = F.explode(F.array_distinct(F.array(floor_to("second", DAY), floor_to(F.col("second") - max_gap, DAY))))
-    crowding = broadcast_if_small(_crowding(timed(passages, "monitor_id").withColumn("day", day)))
     timeline = car_timeline(passages).with_columns({"day": day})
+    size = timeline.size
+    crowding = F.broadcast(materialize(_crowding(timed(passages, "monitor_id").withColumn("day", day), size)))
     sightings = materialize(_distinct_sightings(timeline, crowding, min_monitors))
 
     quiet = sightings.where("quiet").withColumn("cell", _cell(max_gap))
-    crowds = broadcast_if_small(quiet.groupBy(_PLACE).count().where((F.col("count") > swamped_cars) & (min_days > 1)))
+    cells = spread(quiet.select(_PLACE), size, *_PLACE).groupBy(_PLACE).count()
+    crowds = broadcast_if_small(cells.where((F.col("count") > swamped_cars) & (min_days > 1)))
     if crowds.isEmpty():
-        candidates = _days_met(quiet, quiet, max_gap, "car < other").where(F.col("days") >= min_days)
+        candidates = _days_met(quiet, quiet, size, max_gap, "car < other").where(F.col("days") >= min_days)
     else:
         swamped = F.col("count").isNotNull() & ~F.col("heavy")
         marked = quiet.join(crowds, _PLACE, "left").withColumn("swamped", swamped)
-        candidates = _candidates_beside_swamps(marked, max_gap, min_days, swamped_cars)
+        candidates = _candidates_beside_swamps(marked, size, max_gap, min_days, swamped_cars)
 
     candidates = broadcast_if_small(_rarer_car_first(candidates, sightings))
     partners = sightings.join(candidates.select(F.col("other").alias("car")), "car", "left_semi")
     shared_days = (
-        _meetings(sightings.join(candidates, "car"), partners, max_gap, "other")
+        _meetings(sightings.join(candidates, "car"), partners, size, max_gap, "other")
         .groupBy(F.least("car", "other").alias("car_a"), F.greatest("car", "other").alias("car_b"), "day")
         .agg(F.size(F.collect_set("monitor_id")).alias("monitors"))
         .where(F.col("monitors") >= min_monitors)
@@ -69,10 +77,12 @@ def convoy_groups(companions: DataFrame) -> DataFrame:
     return members.join(convoys, "component").select(F.col("node").alias("car"), "convoy", "convoy_size")
 
 
-def _crowding(rows: DataFrame) -> DataFrame:
-    """Per day and monitor, a figure that grows like the number of meetings there."""
-    minutes = rows.groupBy("day", "monitor_id", floor_to("second", MINUTE)).count()
-    return minutes.groupBy("day", "monitor_id").agg(F.sum(F.pow("count", 2)).alias("crowding"))
+def _crowding(rows: DataFrame, size: int) -> DataFrame:
+    """For the most crowded days of monitors, a figure that grows like the number of meetings there."""
+    minutes = rows.select("day", "monitor_id", floor_to("second", MINUTE).alias("minute"))
+    counts = spread(minutes, size, *minutes.columns).groupBy(minutes.columns).count()
+    days = counts.groupBy("day", "monitor_id").agg(F.sum(F.pow("count", 2)).alias("crowding"))
+    return days.orderBy(F.desc("crowding"), "day", "monitor_id").limit(_RANKED_MONITOR_DAYS)
 
 
 def _distinct_sightings(timeline: Timeline, crowding: DataFrame, min_monitors: int) -> DataFrame:
@@ -86,7 +96,7 @@ def _distinct_sightings(timeline: Timeline, crowding: DataFrame, min_monitors: i
     light = (
         timeline.light.select(*columns)
         .distinct()
-        .join(crowding, ["day", "monitor_id"])
+        .join(crowding, ["day", "monitor_id"], "left")
         .withColumn("quiet", F.dense_rank().over(car_day) >= min_monitors)
         .withColumn("enough_monitors", F.bool_or("quiet").over(whole_day))
         .where("enough_monitors")
@@ -95,32 +105,52 @@ def _distinct_sightings(timeline: Timeline, crowding: DataFrame, min_monitors: i
     return light if timeline.heavy is None else light.union(timeline.heavy.select(*columns, F.lit(True), F.lit(True)))
 
 
-def _candidates_beside_swamps(quiet: DataFrame, max_gap: int, min_days: int, block: int) -> DataFrame:
-    """The pairs whose ordinary meetings and swamped days together could be enough, and those in two swamps."""
-    swamped = quiet.where("swamped")
-    credits = swamped.groupBy("car").agg(F.count_distinct("day").alias("credit"))
-    met = _days_met(quiet.where("NOT swamped"), quiet, max_gap, "car != other")
-    met = met.join(credits, "car", "left").join(credits.toDF("other", "other_credit"), "other", "left").fillna(0)
-    ordinary = met.where(F.col("days") + F.least("credit", "other_credit") >= min_days).select("car", "other")
+def _candidates_beside_swamps(quiet: DataFrame, size: int, max_gap: int, min_days: int, block: int) -> DataFrame:
+    """The pairs with enough ordinary meetings, those that a shared swamp could complete, and those in two swamps."""
+
+    def place(shift: int) -> Column:
+        return F.struct("day", F.xxhash64("day", "monitor_id", _cell(max_gap, shift)).alias("id"))
+
+    swamps = materialize(
+        spread(quiet.where("swamped"), size, "car")
+        .groupBy("car")
+        .agg(
+            F.size(F.collect_set("day")).alias("credit"),
+            F.collect_set(place(0)).alias("places"),
+            F.array_union(F.collect_set(place(-max_gap)), F.collect_set(place(max_gap))).alias("reach"),
+        )
+    )
+    own = swamps.select("car", "credit", F.col("reach.id").alias("reach"))
+    others = swamps.selectExpr("car AS other", "credit AS other_credit", "places.id AS places")
+    met = _days_met(quiet.where("NOT swamped"), quiet, size, max_gap, "car != other")
+    for key, facts in (("other", others), ("car", own)):
+        met = spread(met, size, key).join(spread(facts, size, key), key, "left")
+    credit = F.when(F.arrays_overlap("reach", "places"), F.least("credit", "other_credit")).otherwise(0)
+    ordinary = met.where(F.col("days") + credit >= min_days).select("car", "other")
+    return ordinary.union(_swamped_together_twice(swamps, block)).distinct()
+
+
+def _swamped_together_twice(swamps: DataFrame, block: int) -> DataFrame:
+    """Pair cars on a key of two places on different days. Many with one key are paired in blocks, by many tasks."""
 
-    def two_places(rows: DataFrame) -> DataFrame:
-        places = rows.select("car", F.struct(*_PLACE).alias("first")).distinct()
-        return places.join(places.toDF("car", "then"), "car").where("first.day < `then`.day")
+    def two_places(places: str) -> DataFrame:
+        both = swamps.withColumn("first", F.explode(places)).withColumn("later", F.explode(places))
+        return both.where("first.day < later.day").select("car", F.xxhash64("first.id", "later.id").alias("key"))
 
-    # Cars that are swamped together twice are paired in blocks, so that many tasks share the work.
-    keys, others = ["first", "then"], two_places(swamped).withColumnRenamed("car", "other")
-    sizes = others.groupBy(keys).agg(F.ceil(F.count("*") / block).alias("blocks")).hint("rebalance")
-    others = others.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("other"), F.col("blocks")))
-    near = two_places(swamped.withColumn("cell", _cells_in_reach(max_gap))).join(sizes, keys)
-    near = near.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    twice = near.join(others, [*keys, "block"]).where("car < other").select("car", "other")
-    return ordinary.union(twice).distinct()
+    size, keys = int(swamps.agg(F.sum(F.pow(F.size("reach"), 2) / 2)).first()[0] or 0), ["key", "block"]
+    others, near = two_places("places").withColumnRenamed("car", "other"), two_places("reach")
+    sizes = spread(others.select("key"), size, "key").groupBy("key").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    large, blocks = broadcast_if_small(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
+    others = others.join(large, "key", "left").withColumn("block", F.pmod(F.xxhash64("other"), blocks)).drop("blocks")
+    near = near.join(large, "key", "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    pairs = spread(near.drop("blocks"), size, *keys).join(spread(others, size, *keys).hint("shuffle_hash"), keys)
+    return pairs.where("car < other").select("car", "other")
 
 
-def _days_met(these: DataFrame, those: DataFrame, max_gap: int, wanted: str) -> DataFrame:
-    meetings = _meetings(these, those, max_gap).where(wanted)
-    pairs = meetings.groupBy(F.least("car", "other").alias("car"), F.greatest("car", "other").alias("other"))
-    return pairs.agg(F.count_distinct("day").alias("days"))
+def _days_met(these: DataFrame, those: DataFrame, size: int, max_gap: int, wanted: str) -> DataFrame:
+    meetings = _meetings(these, those, size, max_gap).where(wanted)
+    pairs = meetings.select(F.least("car", "other").alias("car"), F.greatest("car", "other").alias("other"), "day")
+    return spread(pairs, size, "car", "other").groupBy("car", "other").agg(F.count_distinct("day").alias("days"))
 
 
 def _cell(max_gap: int, shift: int = 0) -> Column:
@@ -131,13 +161,15 @@ def _cells_in_reach(max_gap: int) -> Column:
     return F.explode(F.array_distinct(F.array(_cell(max_gap, -max_gap), _cell(max_gap, max_gap))))
 
 
-def _meetings(these: DataFrame, those: DataFrame, max_gap: int, *keys: str) -> DataFrame:
+def _meetings(these: DataFrame, those: DataFrame, size: int, max_gap: int, *keys: str) -> DataFrame:
     """Pair sightings with those of ``other`` cars that they meet, by an equi-join on short cells of time."""
     second, other_second = F.col("second"), F.col("other_second")
     others = those.select(
         "day", "monitor_id", _cell(max_gap).alias("cell"), F.col("car").alias("other"), second.alias("other_second")
     )
-    pairs = these.withColumn("cell", _cells_in_reach(max_gap)).join(others, [*_PLACE, *keys])
+    # The cell comes first because a sort is fastest when its first column tells most rows apart.
+    on = [*reversed(_PLACE), *keys]
+    pairs = spread(these.withColumn("cell", _cells_in_reach(max_gap)), size, *on).join(spread(others, size, *on), on)
     on_that_day = floor_to(F.least(second, other_second), DAY) == F.col("day")
     return pairs.where((F.abs(second - other_second) <= max_gap) & on_that_day)
 
