@@ -36,3 +36,9 @@ def meetings(monkeypatch) -> list[int]:
 def test_companions_are_found_with_fewer_pairs_than_cars(expressway, meetings):
     assert listed(companions.companion_cars(expressway)) == [("A", "B", 2, 6), ("B", "C", 2, 6)]
     assert sum(meetings) < CARS
+
+
+def test_convoys_are_found_with_fewer_pairs_than_cars(expressway, meetings):
+    convoys = companions.convoy_groups(companions.companion_cars(expressway))
+    assert listed(convoys) == [(car, "A", 3) for car in "ABC"]
+    assert sum(meetings) < CARS
