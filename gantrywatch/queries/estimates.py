@@ -18,7 +18,7 @@ def approx_range_cars(spark: SparkSession, folder: str) -> DataFrame:
     table = PartitionedTable(
         spark, new_folder(spark, "road-sketches"), "road_id string, sketch binary, day date", "day"
     )
-    table.overwrite(sketches.daily_road_sketches(Warehouse(spark, folder).passages()))
+    table.overwrite(sketches.daily_road_sketches(Warehouse(spark, folder).passages()), costly=True)
     return sketches.approx_range_cars(table.read())
 
 
