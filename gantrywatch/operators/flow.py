@@ -7,6 +7,7 @@ from gantrywatch.functions.measures import measured_speed
 from gantrywatch.functions.text import null_if_empty
 from gantrywatch.functions.times import DAY, HOUR, MINUTE, day_of, floor_to
 from gantrywatch.operators.filters import dated, having, timed
+from gantrywatch.operators.sizing import spread
 
 # The levels of the rollup by how many of area, road and monitor a row names.
 ROLLUP_LEVELS = ("city", "area", "road", "monitor")
@@ -98,9 +99,13 @@ def as_sightings(passages: DataFrame, late: bool) -> DataFrame:
     return rows.fillna("", identity).withColumn("late", F.lit(late))
 
 
-def sightings_per_car(sightings: DataFrame) -> DataFrame:
-    """Per date, monitor and car, the distinct ``as_sightings``, and those of them that only late rows have."""
-    distinct = sightings.groupBy(*CAR_DAY, "camera_id", "action_time").agg(F.every("late").alias("late"))
+def sightings_per_car(sightings: DataFrame, size: int = 0) -> DataFrame:
+    """Per date, monitor and car, the distinct ``as_sightings``, and those of them that only late rows have.
+
+    Nearly all of the about ``size`` sightings differ, so they are shuffled once, as they are, for both counts.
+    """
+    together = spread(sightings, size, *CAR_DAY)
+    distinct = together.groupBy(*CAR_DAY, "camera_id", "action_time").agg(F.every("late").alias("late"))
     return distinct.groupBy(*CAR_DAY).agg(F.count("*").alias("sightings"), F.count_if("late").alias("late_sightings"))
 
 

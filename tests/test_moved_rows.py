@@ -36,3 +36,21 @@ def test_uploads_too_many_to_broadcast_do_not_shuffle_the_stored_table(spark, tm
     kept = [(car, "stored") for car in (None, *map(str, range(900)))] * 2
     assert listed(merged, "car", "origin") == in_order(kept + [(str(car), "upload") for car in range(900, 1100)])
     assert "LeftAnti" not in plans and "BroadcastHashJoin [_block" in plans
+
+
+def test_keys_too_many_to_broadcast_still_thin_out_the_rows_to_summarize(spark):
+    session, summarized = narrow_session(spark), []
+    session.conf.set(joins.BROADCAST_BYTES_SETTING, "10000")
+
+    def summarize(rows):
+        summarized.append(rows.count())
+        return rows.groupBy("id").count()
+
+    summary = joins.summarize_only(session.range(50_000), session.range(1000), summarize)
+    assert listed(summary) == [(key, 1) for key in range(1000)] and summarized[0] < 1500
+
+
+def test_sightings_per_car_need_one_shuffle(spark):
+    counts = flow.sightings_per_car(flow.as_sightings(passages(spark, drive("A", "11") * 2), late=False))
+    assert plan_of(counts).count("Exchange") == 1
+    assert listed(counts, "car", "sightings") == [("A", 2)]
