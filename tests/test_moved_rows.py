@@ -54,3 +54,19 @@ def test_sightings_per_car_need_one_shuffle(spark):
     counts = flow.sightings_per_car(flow.as_sightings(passages(spark, drive("A", "11") * 2), late=False))
     assert plan_of(counts).count("Exchange") == 1
     assert listed(counts, "car", "sightings") == [("A", 2)]
+
+
+def test_a_compaction_keeps_files_open_instead_of_sorting_and_restores_the_session(spark, tmp_path, monkeypatch):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    table = PartitionedTable(session, str(tmp_path), "id bigint, day string", "day")
+    open_files, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        open_files.append(int(session.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for number in range(2):
+        table.append(session.range(number, number + 1).selectExpr("id", "'mon' AS day"))
+    assert merge_small_files(table)[0].files_after == 1 and listed(table.read(), "id") == [(0,), (1,)]
+    assert len(open_files) == 3 and min(open_files) > 1 and session.conf.get(setting, None) is None
