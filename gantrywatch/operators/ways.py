@@ -9,12 +9,14 @@ A* search meets graph theory", 2005). Only nodes that just improved make offers,
 
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.columns import computed_once
 from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.sizing import spread
 from gantrywatch.scratch import materialize, temporary_tables
 
 DEFAULT_HUBS = 16
@@ -27,6 +29,9 @@ _NO_WAY = 2**60
 # How many steps of the searches from the hubs run as one job.
 _RELAXATIONS = 4
 
+# About how many rows a label and its offers make at a street corner. It only decides how many tasks share them.
+_ROWS_PER_LABEL = 5
+
 
 def shortest_ways(edges: DataFrame, pairs: DataFrame, hubs: int = DEFAULT_HUBS) -> DataFrame:
     """For pairs of different nodes that a way joins: ``source``, ``target``, its least ``cost`` and its inner nodes.
@@ -55,57 +60,84 @@ class _Network:
         )
         nodes = self._steps.groupBy("node").count()
         self._hubs = [row.node for row in nodes.orderBy(F.desc("count"), "node").take(hubs)]
-        spokes = self._spokes(nodes.select("node"))
-        self._trunks = spokes.where(self._is_hub & ~F.col("back") & (F.col("node") != F.col("hub")))
-        self._landmarks = broadcast_if_small(nodes.join(spokes, "node", "left").groupBy("node").agg(self._marks()))
+        self._to_hubs, self._from_hubs = ([f"{side}_{n}" for n in range(len(self._hubs))] for side in ("to", "from"))
+        self._landmarks = broadcast_if_small(self._hub_costs(nodes.select("node")))
+        self._trunks = store(self._ways_between_hubs())
 
     def search(self, pairs: DataFrame, closed: bool) -> DataFrame:
         """The best way of each pair that has one. If ``closed``, the edge from its source to its target is not used."""
         moves, labels, meetings = self._moves(), self._ends(pairs, closed), []
+        count = labels.count()
         while True:
-            offers = self._offers(labels, moves, closed)
-            state = self._store(self._judged(labels.withColumn("open", F.lit(False)).union(offers)))
+            offered = labels.withColumn("open", F.lit(False)).union(self._offers(labels, moves, closed))
+            state = self._store(self._judged(spread(offered, count * _ROWS_PER_LABEL, *_PAIR)))
             meetings.append(state.where(~F.col("busy")))
             labels = state.where("busy").select(*labels.columns)
-            if labels.isEmpty():
+            if not (count := labels.count()):
                 return materialize(_joined_up(reduce(DataFrame.union, meetings)))
 
     @property
     def _is_hub(self) -> Column:
         return F.col("node").isin(self._hubs)
 
-    def _spokes(self, nodes: DataFrame) -> DataFrame:
-        """The least ``cost`` between each ``hub`` and ``node`` in both directions, and the ``way`` on from the hub."""
+    def _hub_costs(self, nodes: DataFrame) -> DataFrame:
+        """Each node's least costs to and from the hubs, a column each. A missing one, less any other, is no way.
+
+        The searches from all hubs share one row per node and direction, which holds nothing but numbers.
+        """
         nodes = nodes.withColumn("back", F.explode(F.lit([False, True])))
         options = broadcast_if_small(self._steps.union(nodes.selectExpr("back", "node", "node", "0L")))
-        stay = F.col("step") == 0
-        way = F.when(stay | F.col("back"), F.col("way")).otherwise(F.array_append("way", F.col("next")))
-        best = F.min(F.struct(F.expr("cost + step").alias("cost"), (~stay).alias("improved"), way.alias("way")))
-        reached = nodes.where(self._is_hub).selectExpr(
-            "node AS hub", "*", "0L AS cost", "true AS improved", "slice(array(node), 1, 0) AS way"
-        )
+        step, costs = F.col("step"), [f"cost_{n}" for n in range(len(self._hubs))]
+        best = {cost: F.min(F.col(cost) + step) for cost in costs}
+        changes = (~best[cost].eqNullSafe(F.min(F.when(step == 0, F.col(cost)))) for cost in costs)
+        outcome = reduce(or_, changes, F.lit(False)).alias("improved"), *(best[cost].alias(cost) for cost in costs)
+        at_hubs = {cost: F.when(F.col("node") == hub, 0).cast("long") for cost, hub in zip(costs, self._hubs)}
+        reached = nodes.withColumns({"improved": self._is_hub, **at_hubs})
         while True:
             for _ in range(_RELAXATIONS):
-                offers = reached.join(options, ["back", "node"]).where(stay | F.col("improved"))
-                reached = offers.groupBy("hub", "back", F.col("next").alias("node")).agg(best.alias("best"))
-                reached = reached.select("hub", "back", "node", "best.*")
+                offers = reached.join(options, ["back", "node"]).where((step == 0) | F.col("improved"))
+                reached = offers.groupBy("back", F.col("next").alias("node")).agg(*outcome)
             reached = self._store(reached)
             if reached.where("improved").isEmpty():
-                return reached
-
-    def _marks(self) -> Column:
-        """A node's ``marks``: its costs ``to_hubs`` and ``from_hubs``. A missing one, less any other, is no way."""
+                break
+        filled = reached.select("back", "node", *(F.coalesce(cost, F.lit(2 * _NO_WAY)).alias(cost) for cost in costs))
+        to_hubs = filled.where("back").drop("back").toDF("node", *self._to_hubs)
+        return to_hubs.join(filled.where("NOT back").drop("back").toDF("node", *self._from_hubs), "node")
 
-        def costs(back: bool) -> Column:
-            spokes = ((F.col("hub") == hub) & (F.col("back") == back) for hub in self._hubs)
-            return F.array(*(F.min(F.when(spoke, F.col("cost")).otherwise(2 * _NO_WAY)) for spoke in spokes))
+    def _ways_between_hubs(self) -> DataFrame:
+        """The least ``cost`` from each ``hub`` to each other one, the ``node``, and a ``way`` on from the first.
 
-        marks = F.struct(costs(back=True), costs(back=False))
-        return marks.cast("struct<to_hubs: array<long>, from_hubs: array<long>>").alias("marks")
+        A node lies on such a way if its costs from the one and to the other add up to the least. One pass over the
+        edges between these nodes, nearest first, follows a way to its end.
+        """
+        node_list = f"array<{self.edges.dtypes[0][1]}>"
+        hubs = F.lit(self._hubs).cast(node_list)
+
+        def per_hub(costs: list[str]) -> Column:
+            return F.explode(F.map_from_arrays(hubs, F.array(*costs).cast("array<long>")))
+
+        def extended(way: Column, leg: Column) -> Column:
+            return F.when(leg.source == F.element_at(way, -1), F.array_append(way, leg.target)).otherwise(way)
+
+        spokes = self._landmarks.select("node", *self._to_hubs, per_hub(self._from_hubs).alias("hub", "behind"))
+        ends = spokes.where(self._is_hub & F.expr(f"node <> hub AND behind < {_NO_WAY}"))
+        through = spokes.select("hub", "node", "behind", per_hub(self._to_hubs).alias("end", "ahead"))
+        through = through.join(F.broadcast(ends.selectExpr("hub", "node AS end", "behind AS cost")), ["hub", "end"])
+        stops = self._store(through.where("behind + ahead <= cost").select("hub", "end", "cost", "node", "behind"))
+        edges = self.edges.join(stops.select(F.col("node").alias("target")), "target", "left_semi")
+        legs = stops.withColumnRenamed("node", "source").join(edges, "source")
+        legs = legs.join(stops.toDF("hub", "end", "cost", "target", "arrival"), ["hub", "end", "cost", "target"])
+        in_order = F.sort_array(F.collect_list(F.struct("behind", *_PAIR)))
+        way = F.aggregate(in_order, F.array("hub").cast(node_list), extended, lambda way: F.slice(way, 2, F.size(way)))
+        trunks = legs.where("behind + step = arrival").groupBy("hub", F.col("end").alias("node"), "cost")
+        return trunks.agg(way.alias("way")).withColumn("back", F.lit(False))
 
     def _moves(self) -> DataFrame:
-        """Where a search can go from each node, by what ``path``. Only ``plain`` searches take the edges of hubs."""
-        single = self._steps.select("*", F.array("next").alias("path"), F.when(self._is_hub, True).alias("if_plain"))
+        """Where a search can go from each node, by what ``path``. Only ``plain`` searches take the edges of hubs.
+
+        That is part of the join key, ``off_hub``, or every label at a hub would be tried with all of its edges.
+        """
+        single = self._steps.select("*", F.array("next").alias("path"), self._is_hub.alias("off_hub"))
         shortcuts = self._trunks.selectExpr("back", "hub", "node", "cost", "way", "false")
         return broadcast_if_small(single.union(shortcuts))
 
@@ -124,7 +156,8 @@ class _Network:
         return self._store(self._with_bounds(ends).withColumn("limit", limit).where("least < limit"))
 
     def _offers(self, labels: DataFrame, moves: DataFrame, closed: bool) -> DataFrame:
-        onward = labels.where("open").join(moves, ["back", "node"]).where("coalesce(if_plain = plain, true)")
+        offering = labels.where("open").withColumn("off_hub", self._is_hub & F.col("plain"))
+        onward = offering.join(moves, ["node", "back", "off_hub"])
         if closed:
             onward = onward.where("cost > 0 OR size(path) > 1 OR next <> if(back, source, target)")
         arrived = {"node": F.col("next"), "cost": F.expr("cost + step"), "way": F.concat("way", "path")}
@@ -132,17 +165,17 @@ class _Network:
 
     def _with_bounds(self, labels: DataFrame) -> DataFrame:
         """Add the ``least`` that a whole way through each label can cost, and the least if it goes on ``by_hub``."""
-        marked = (
-            labels.withColumns({"start": F.expr("if(back, source, node)"), "end": F.expr("if(back, node, target)")})
-            .join(self._landmarks.toDF("start", "at_start"), "start")
-            .join(self._landmarks.toDF("end", "at_end"), "end")
-        )
-        nearer = F.zip_with("at_start.to_hubs", "at_end.to_hubs", lambda start, end: start - end)
-        further = F.zip_with("at_start.from_hubs", "at_end.from_hubs", lambda start, end: end - start)
-        through = F.zip_with("at_start.to_hubs", "at_end.from_hubs", lambda there, onward: there + onward)
-        least = F.col("cost") + F.greatest(F.array_max(nearer), F.array_max(further), F.lit(0))
-        by_hub = F.col("cost") + F.least(F.array_min(through), F.lit(_NO_WAY))
-        return computed_once(marked, least=least, by_hub=by_hub).drop("start", "end", "at_start", "at_end")
+        marked = labels.selectExpr("*", "if(back, source, node) AS start", "if(back, node, target) AS end")
+        for end in ("start", "end"):
+            costs = (f"{end}_{cost}" for cost in (*self._to_hubs, *self._from_hubs))
+            marked = marked.join(self._landmarks.toDF(end, *costs), end)
+        nearer = (f"start_{cost} - end_{cost}" for cost in self._to_hubs)
+        further = (f"end_{cost} - start_{cost}" for cost in self._from_hubs)
+        through = (f"start_{there} + end_{onward}" for there, onward in zip(self._to_hubs, self._from_hubs))
+        least = F.expr(f"cost + array_max(array({', '.join(['0L', *nearer, *further])}))")
+        by_hub = F.expr(f"cost + array_min(array({', '.join([str(_NO_WAY), *through])}))")
+        bounded = computed_once(marked, least=least, by_hub=by_hub)
+        return bounded.select(*dict.fromkeys([*labels.columns, "least", "by_hub"]))
 
     def _judged(self, labels: DataFrame) -> DataFrame:
         """The best labels of the pairs that are still ``busy``, and of the others those where the searches ``met``.
@@ -150,15 +183,21 @@ class _Network:
         A way without hubs is found once each search has covered half of it, and any other once both reach its hubs.
         There is no way if one search runs out without a hub or a meeting.
         """
-        best = F.min(F.struct("cost", "open", "way", "least", "by_hub", "limit")).alias("best")
-        merged = labels.repartition(*_PAIR).groupBy(*_PAIR, "plain", "back", "node").agg(best)
-        pair, node = Window.partitionBy(_PAIR), Window.partitionBy(*_PAIR, "node")
+        pair = Window.partitionBy(_PAIR)
+        ordered = pair.orderBy("node", "back", "cost", "open", "way")
+
+        def same(column: str, beside: Callable[[str], Column]) -> Column:
+            return beside(column).over(ordered).eqNullSafe(F.col(column))
+
+        opposite = F.coalesce(*(F.when(same("node", look), look("cost").over(ordered)) for look in (F.lag, F.lead)))
         hopeful = F.expr("open AND least < limit AND (2 * cost < limit OR NOT plain AND by_hub < limit)")
         goes_on = F.col("open") | self._is_hub & ~F.col("plain")
         both_go_on = F.bool_or(goes_on & F.col("back")).over(pair) & F.bool_or(goes_on & ~F.col("back")).over(pair)
         return (
-            merged.select(*_PAIR, "plain", "back", "node", "best.*")
-            .withColumn("met", F.when(F.count("*").over(node) == 2, F.sum("cost").over(node)))
+            labels.withColumn("beaten", same("node", F.lag) & same("back", F.lag))
+            .where("NOT beaten")
+            .drop("beaten")
+            .withColumn("met", F.col("cost") + opposite)
             .withColumn("limit", F.min(F.least("limit", "met")).over(pair))
             .withColumn("open", hopeful)
             .withColumn("busy", F.bool_or("open").over(pair) & ((F.col("limit") < _NO_WAY) | both_go_on))
