@@ -20,3 +20,18 @@ def test_a_label_at_a_hub_is_not_tried_with_all_its_edges(spark):
     found, plans = plans_of(spark, lambda: ways.detours(wheel(spark), hubs=1))
     assert listed(found.groupBy("cost").count()) == [(4, 2 * RIM), (5, 2 * RIM)]
     assert re.search(r"Join \[[^\]]*off_hub", plans) and not re.search(r"Join .*\bplain#", plans)
+
+
+def test_the_searches_from_all_hubs_share_their_rows(spark):
+    sizes = []
+    with temporary_tables(spark) as store:
+
+        def counting(rows):
+            stored = store(rows)
+            if "improved" in stored.columns:
+                sizes.append(stored.count())
+            return stored
+
+        pairs = frame(spark, "source string, target string", [("5", "25")])
+        found = ways._Network(wheel(spark), 6, counting).search(pairs, closed=False)
+    assert listed(found) == [("5", "25", 4, ["hub"])] and max(sizes) == 2 * (RIM + 1)
