@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gantrywatch.functions.times import day_of, hour_of
 from gantrywatch.operators.filters import timed_within
 from gantrywatch.operators.moves import LINK, links
+from gantrywatch.operators.sizing import spread
 from gantrywatch.scratch import materialize
 
 _HOUR = ["day", "hour"]
@@ -34,8 +35,11 @@ def outage_flow_estimates(passages: DataFrame, first: datetime.date, last: datet
     """
     sightings = timed_within(passages, first, last, "monitor_id").withColumn("day", day_of("second"))
     counts = materialize(sightings.groupBy("monitor_id", "day", hour_of("second").alias("hour")).count())
-    hours = materialize(_with_usual(_with_city_rhythm(_all_hours(counts, first, last))))
-    surplus = _from_neighbours(hours, links(sightings.where(~_is_held_out()).drop("second")))
+    monitors = materialize(counts.select("monitor_id").distinct())
+    size = monitors.count() * ((last - first).days + 1) * 24
+    hours = materialize(_all_hours(counts, _grid(monitors, first, last), size))
+    hours = materialize(_with_usual(spread(_with_city_rhythm(hours), size, "monitor_id")))
+    surplus = _from_neighbours(hours, links(sightings.where(~_is_held_out()).drop("second")), size)
     missed = hours.where(F.col("kind") != "known").join(surplus, ["monitor_id", *_HOUR], "left")
     estimate = F.greatest(F.col("usual") + _NEIGHBOUR_WEIGHT * F.coalesce("surplus", F.lit(0.0)), F.lit(0.0))
     return missed.select("monitor_id", *_HOUR, "kind", "actual_count", estimate.alias("estimated_count"))
@@ -57,15 +61,18 @@ def _if_known(value: Column) -> Column:
     return F.when(F.col("kind") == "known", value)
 
 
-def _all_hours(counts: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+def _grid(monitors: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    days = monitors.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+
+
+def _all_hours(counts: DataFrame, grid: DataFrame, size: int) -> DataFrame:
     """Every hour of the monitors that have a known day, with the ``level``, their mean over the known hours."""
-    days = counts.select("monitor_id").distinct().withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    grid = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    both = spread(grid.unionByName(counts, allowMissingColumns=True), size, "monitor_id")
+    filled = both.groupBy(grid.columns).agg(F.max("count").alias("count"))
     is_silent = F.count("count").over(Window.partitionBy("monitor_id", "day")) == 0
     kind = F.when(is_silent, "silent").when(_is_held_out(), "held_out").otherwise("known")
-    hours = grid.join(counts, grid.columns, "left").select(
-        *grid.columns, kind.alias("kind"), F.coalesce("count", F.lit(0)).alias("actual_count")
-    )
+    hours = filled.select(*grid.columns, kind.alias("kind"), F.coalesce("count", F.lit(0)).alias("actual_count"))
     level = F.avg(_if_known(F.col("actual_count"))).over(Window.partitionBy("monitor_id"))
     return hours.withColumn("level", level).where(F.col("level").isNotNull())
 
@@ -95,13 +102,14 @@ def _with_usual(hours: DataFrame) -> DataFrame:
     return hours.withColumn("usual", F.col("expected") * correction(of_such_days, _HOUR_PRIOR, "hour"))
 
 
-def _from_neighbours(hours: DataFrame, moves: DataFrame) -> DataFrame:
+def _from_neighbours(hours: DataFrame, moves: DataFrame, size: int) -> DataFrame:
     """Each monitor's hourly ``surplus``: that of its known neighbours, times the share of their cars that it sees."""
     ends = (F.struct(F.col(a).alias("monitor_id"), F.col(b).alias("neighbour")) for a, b in (LINK, LINK[::-1]))
     ties = moves.select(F.inline(F.array(*ends)), "moves")
     missed_days = hours.where((F.col("kind") != "known") & (F.col("hour") == 0)).select("monitor_id", "day")
     recorded = F.sum("actual_count").over(Window.partitionBy("monitor_id"))
     per_move = ((F.col("actual_count") - F.col("usual")) / recorded).alias("per_move")
-    seen = hours.where(F.col("kind") == "known").select(F.col("monitor_id").alias("neighbour"), *_HOUR, per_move)
-    shares = missed_days.join(ties, "monitor_id").join(seen, ["neighbour", "day"])
+    known, on = spread(hours.where(F.col("kind") == "known"), size, "monitor_id"), ["neighbour", "day"]
+    seen = known.select(F.col("monitor_id").alias("neighbour"), *_HOUR, per_move)
+    shares = spread(missed_days.join(ties, "monitor_id"), size, *on).join(spread(seen, size, *on), on)
     return shares.groupBy("monitor_id", *_HOUR).agg(F.sum(F.col("per_move") * F.col("moves")).alias("surplus"))

@@ -18,6 +18,14 @@ def traffic(spark):
     return passages(narrow_session(spark), rows)
 
 
+def test_outage_estimates(traffic):
+    days = datetime.date(2024, 3, 11), datetime.date(2024, 3, 12)
+    estimates, plans = plans_of(traffic.sparkSession, lambda: outages.outage_flow_estimates(traffic, *days))
+    assert listed(estimates.groupBy("kind").count()) == [("silent", 6 * 24)]
+    assert fewest_tasks(plans, "neighbour", "day") >= 3
+    assert all(fewest_tasks(below.split("Exchange")[1], "monitor_id") >= 3 for below in plans.split("Window [avg")[1:])
+
+
 def test_visits(traffic):
     visits, plans = plans_of(traffic.sparkSession, lambda: cleaning.collapse_double_reads(traffic.union(traffic)))
     assert listed(visits.groupBy("read_count").count()) == [(2, 400)]
