@@ -227,19 +227,20 @@ def cohort_timeline(passages: DataFrame, joins_cohort: Column) -> Timeline:
     fraction, enough = _probe(passages)
     marked = having(passages, "car").select("car", joins_cohort.alias("member"), (F.rand(0) < fraction).alias("probed"))
     facts = F.count_if("member").alias("visits"), F.count_if("probed").alias("probes")
-    cars = marked.where("member OR probed").groupBy("car").agg(*facts)
+    cars = marked.where("member OR probed").rollup("car").agg(*facts)
     cars = materialize(cars.where(f"visits > 0 OR probes >= {enough}"))
-    cohort = cars.where("visits > 0").select("car")
-    heaviest = cars.where(F.col("probes") >= enough).orderBy(F.desc("probes"), "car").take(MOST_HEAVY_PLATES)
+    cohort = cars.where("visits > 0 AND car IS NOT NULL").select("car")
+    heaviest, size = _heaviest_and_size(cars)
 
     def arranged(rows: DataFrame) -> Timeline:
         sightings = timed(rows, "car", "monitor_id").select("car", "second", "monitor_id")
-        return Timeline.of(sightings, ("second", "monitor_id"), [plate.car for plate in heaviest if plate.visits])
+        return Timeline.of(sightings, ("second", "monitor_id"), [plate.car for plate in heaviest if plate.visits], size)
 
     if fits_broadcast(cohort):
         return arranged(passages.join(F.broadcast(cohort), "car", "left_semi"))
     timeline = arranged(passages.where(~F.col("car").isin([plate.car for plate in heaviest if not plate.visits])))
-    return replace(timeline, light=timeline.light.join(cohort, "car", "left_semi"))
+    # Spark would move a semi join below the timeline's shuffle, into one of its own.
+    return replace(timeline, light=timeline.light.join(spread(cohort, size, "car").hint("shuffle_hash"), "car"))
 
 
 def _folded_and_sliced(rows: DataFrame) -> DataFrame | None:

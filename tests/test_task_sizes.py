@@ -30,3 +30,11 @@ def test_visits(traffic):
     visits, plans = plans_of(traffic.sparkSession, lambda: cleaning.collapse_double_reads(traffic.union(traffic)))
     assert listed(visits.groupBy("read_count").count()) == [(2, 400)]
     assert fewest_tasks(plans, "car") >= 8
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
+def test_route_counts_with_a_large_or_small_cohort(traffic, broadcast_bytes):
+    traffic.sparkSession.conf.set(joins.BROADCAST_BYTES_SETTING, broadcast_bytes)
+    counts, plans = plans_of(traffic.sparkSession, lambda: routes.route_prefix_counts(traffic, "234"))
+    assert listed(counts, "step", "match_count") == [(1, 100), (2, 100), (3, 75)]
+    assert fewest_tasks(plans, "car") >= 4
