@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gantrywatch.operators.sizing import spread, tasks_for
 from gantrywatch.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -14,12 +15,15 @@ Order = Sequence[Column | str]
 SHORT_LIST = 10_000
 
 
-def numbered(rows: DataFrame, order: Order) -> DataFrame:
+def numbered(rows: DataFrame, order: Order, size: int = 0) -> DataFrame:
     """Add each row's ``place`` in a total ``order``, from 1.
 
     The rows are cut into ranges that are numbered in parallel and offset by the sizes of the ranges before.
+    Given about how many rows there are, as ``size``, the number of ranges follows it.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    tasks = tasks_for(rows.sparkSession, size)
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     before = F.lit(list(offsets)).cast("array<long>")[F.col("_range")]
@@ -64,18 +68,19 @@ def rows_within_quota(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *others: Column
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *others: Column, size: int = 0
 ) -> DataFrame:
     """For each group and named percent, the smallest ``value`` that this percent of the rows do not exceed.
 
     Rows are counted by value first, so a group costs only as much as it has distinct values. The
     ``others`` are further aggregates over that histogram, whose counts are in ``frequency``.
+    Where the histogram is nearly as large as the rows, pass about how many these are as ``size``.
     """
     picks = (
         F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return _histogram(rows, keys, value).groupBy(*keys).agg(*others, *picks)
+    return _histogram(rows, keys, value, size).groupBy(*keys).agg(*others, *picks)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -85,11 +90,12 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return groups.agg(F.sum("frequency").alias("total"), ((lower + upper) / 2).alias("median"))
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str, size: int = 0) -> DataFrame:
+    def sized(part: DataFrame, *columns: str) -> DataFrame:
+        return spread(part, size, *columns) if size else part
+
     group = Window.partitionBy(*keys).orderBy(value)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("frequency"))
-        .withColumns({"_reached": F.sum("frequency").over(group), "_total": F.sum("frequency").over(whole)})
-    )
+    counts = sized(rows, *keys, value).groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+    sums = {"_reached": F.sum("frequency").over(group), "_total": F.sum("frequency").over(whole)}
+    return sized(counts, *keys).withColumns(sums)

@@ -8,6 +8,7 @@ from gantrywatch.operators.filters import having
 from gantrywatch.operators.joins import broadcast_if_small
 from gantrywatch.operators.moves import LINK, links, moves_of, steps
 from gantrywatch.operators.ranking import exact_percentiles, numbered
+from gantrywatch.operators.sizing import spread
 from gantrywatch.operators.trips import TRIP_GAP
 from gantrywatch.operators.ways import detours, shortest_ways
 from gantrywatch.scratch import materialize
@@ -55,18 +56,20 @@ def section_travel_reliability(passages: DataFrame, road_map: DataFrame) -> Data
     The median and the 95th percentile are also given as a ratio to ``limit_seconds``, the time at the speed limit.
     ``delay_seconds`` sums by how much the moves exceed that, and gives the sections their ``place`` in each hour.
     """
-    moved = steps(passages).rows().where("is_move").withColumn("hour", hour_of("from_second"))
+    timeline = steps(passages)
+    moved, size = timeline.rows().where("is_move").withColumn("hour", hour_of("from_second")), timeline.size
     percents = {"median_seconds": 50, "p95_seconds": 95}
     counts = F.sum("frequency").alias("moves"), F.collect_list(F.struct("seconds", "frequency")).alias("durations")
-    timings = exact_percentiles(moved, [*LINK, "hour"], "seconds", percents, *counts)
+    timings = exact_percentiles(moved, [*LINK, "hour"], "seconds", percents, *counts, size=size)
 
     limit_seconds = 3.6 * F.col("distance_m") / F.col("speed_limit")
     ratios = ((F.col(name) / limit_seconds).alias(name.replace("seconds", "ratio")) for name in percents)
     figures = limit_seconds.alias("limit_seconds"), *ratios, _total_delay().alias("delay_seconds")
-    limited = timings.join(current_sections(road_map).where(F.col("speed_limit") > 0), list(LINK))
+    sections = current_sections(road_map).where(F.col("speed_limit") > 0)
+    limited = spread(timings, size, *LINK).join(spread(sections, size, *LINK), list(LINK))
     rows = materialize(limited.select("section_id", "hour", *LINK, "moves", *percents, *figures))
 
-    ranked = numbered(rows, ["hour", F.desc("delay_seconds"), "section_id"])
+    ranked = numbered(rows, ["hour", F.desc("delay_seconds"), "section_id"], rows.count())
     firsts = F.broadcast(ranked.groupBy("hour").agg(F.min("place").alias("first")))
     return ranked.join(firsts, "hour").select(*rows.columns, F.expr("int(place - first + 1)").alias("place"))
 

@@ -38,3 +38,11 @@ def test_route_counts_with_a_large_or_small_cohort(traffic, broadcast_bytes):
     counts, plans = plans_of(traffic.sparkSession, lambda: routes.route_prefix_counts(traffic, "234"))
     assert listed(counts, "step", "match_count") == [(1, 100), (2, 100), (3, 75)]
     assert fewest_tasks(plans, "car") >= 4
+
+
+def test_travel_reliability(traffic):
+    road_map = frame(traffic.sparkSession, schemas.ROAD_MAP, [(1, "2", "3", 500, 60)])
+    hours, plans = plans_of(traffic.sparkSession, lambda: sections.section_travel_reliability(traffic, road_map))
+    assert listed(hours, "moves", "median_seconds", "delay_seconds", "place") == [(10, 60, 300, 1)] * 10
+    link = "from_monitor", "to_monitor"
+    assert all(fewest_tasks(plans, *keys) >= 4 for keys in (["car"], [*link, "hour"], [*link, "hour", "seconds"]))
