@@ -46,3 +46,10 @@ def test_travel_reliability(traffic):
     assert listed(hours, "moves", "median_seconds", "delay_seconds", "place") == [(10, 60, 300, 1)] * 10
     link = "from_monitor", "to_monitor"
     assert all(fewest_tasks(plans, *keys) >= 4 for keys in (["car"], [*link, "hour"], [*link, "hour", "seconds"]))
+
+
+def test_route_exits_with_a_large_cohort(traffic):
+    traffic.sparkSession.conf.set(joins.BROADCAST_BYTES_SETTING, "0")
+    exits, plans = plans_of(traffic.sparkSession, lambda: routes.route_exits(traffic, "234"))
+    assert listed(exits) == [(2, "6", 25, 0.25)]
+    assert fewest_tasks(plans, "car") >= 4
