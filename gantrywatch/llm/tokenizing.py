@@ -89,14 +89,16 @@ class Encoder:
         """Cut before a blank and around a line break that a word follows, and between a letter and punctuation."""
         data, raw = block.data, block.data.tobytes()
         opens_word, is_mark = (np.frombuffer(raw.translate(kind), bool) for kind in (self._opens_word, self._is_mark))
-        breaks = (data[:-1] == ord("\n")) & opens_word[1:]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[block.bounds] = True
+        # The first word of a text does not follow the white space that ends the text before it.
+        word_follows = opens_word[1:] & ~cut[1:-1]
+        breaks = (data[:-1] == ord("\n")) & word_follows
         # A to Z in either case, and the second byte of À to ÿ except × and ÷.
         ends_letter = (data | 0x20) - ord("a") < 26
         ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = breaks | (data[:-1] == ord(" ")) & opens_word[1:]
+        cut[:-2] |= breaks | (data[:-1] == ord(" ")) & word_follows
         cut[1:-1] |= breaks | ends_letter[:-1] & is_mark[1:]
-        cut[block.bounds] = True
         return np.flatnonzero(cut)
 
     def _model_spelling(self) -> dict[int, str]:

@@ -48,6 +48,12 @@ def test_encoding_in_parts_equals_the_tokenizer(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("texts", [("\n\n", "."), ("a  ", "", "b")])
+def test_white_space_that_ends_a_text_is_not_cut_for_the_next_text(texts):
+    ids, _ = encoder(BYTES).encode(block_of(*texts))
+    assert ids.tolist() == [token for text in texts for token in ids_of(BYTES, text, 7)]
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     prefixing, text = Tokenizer.from_str(tokenizer(BYTES).to_str()), "One,\ntwo."
     prefixing.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
