@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gantrywatch.functions.times import DAY, MINUTE, floor_to
 from gantrywatch.operators.filters import timed
 from gantrywatch.operators.graphs import connected_components
-from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.joins import KeyFilter, lookup_table
 from gantrywatch.operators.sizing import spread
 from gantrywatch.operators.timeline import Timeline, car_timeline
 from gantrywatch.scratch import materialize
@@ -23,7 +23,17 @@ SWAMPED_CARS = 8
 # order finds the same companions.
 _RANKED_MONITOR_DAYS = 100_000
 
+# Sightings are joined on spans of this many cells, so that few of them reach into a second span.
+_SPAN_CELLS = 4
+
+# The places of a car's day travel with each of its pairs, unless it has more than these, as a default reading does.
+_CARRIED_PLACES = 256
+
+# About how many rows the places of a car's day weigh. It only decides how many tasks share them.
+_ROWS_PER_DAY = 10
+
 _PLACE = ["day", "monitor_id", "cell"]
+_TWO_DAYS = ["first", "later"]
 
 
 def companion_cars(
@@ -38,6 +48,8 @@ def companion_cars(
 
     Where even a quiet monitor is swamped with cars at one moment, these are not paired. Companions share another
     day, and turn up there, unless it is swamped too: so only cars that share two swamped moments are paired.
+    Chance does that for a number of pairs that grows with the square of the traffic, so these become candidates only
+    if they come close at enough places on both days.
     """
     # A passage just after midnight can still meet one of the day before.
     day = F.explode(F.array_distinct(F.array(floor_to("second", DAY), floor_to(F.col("second") - max_gap, DAY))))
@@ -48,22 +60,18 @@ def companion_cars(
 
     quiet = sightings.where("quiet").withColumn("cell", _cell(max_gap))
     cells = spread(quiet.select(_PLACE), size, *_PLACE).groupBy(_PLACE).count()
-    crowds = broadcast_if_small(cells.where((F.col("count") > swamped_cars) & (min_days > 1)))
+    crowds = lookup_table(cells.where((F.col("count") > swamped_cars) & (min_days > 1)))
     if crowds.isEmpty():
         candidates = _days_met(quiet, quiet, size, max_gap, "car < other").where(F.col("days") >= min_days)
     else:
         swamped = F.col("count").isNotNull() & ~F.col("heavy")
         marked = quiet.join(crowds, _PLACE, "left").withColumn("swamped", swamped)
-        candidates = _candidates_beside_swamps(marked, size, max_gap, min_days, swamped_cars)
-
-    candidates = broadcast_if_small(_rarer_car_first(candidates, sightings))
-    partners = sightings.join(candidates.select(F.col("other").alias("car")), "car", "left_semi")
-    shared_days = (
-        _meetings(sightings.join(candidates, "car"), partners, size, max_gap, "other")
-        .groupBy(F.least("car", "other").alias("car_a"), F.greatest("car", "other").alias("car_b"), "day")
-        .agg(F.size(F.collect_set("monitor_id")).alias("monitors"))
-        .where(F.col("monitors") >= min_monitors)
-    )
+        swamps = materialize(_swamps(marked, size, max_gap))
+        twice = _swamped_together_twice(swamps, max_gap, swamped_cars * _SPAN_CELLS**2)
+        close = _close_on_both_days(materialize(twice), sightings, size, max_gap, min_monitors)
+        candidates = _pairs_beside_swamps(marked, swamps, size, max_gap, min_days).union(close)
+
+    shared_days = _monitors_met(materialize(candidates), sightings, max_gap).where(F.col("monitors") >= min_monitors)
     pairs = shared_days.groupBy("car_a", "car_b").agg(
         F.count("*").cast("int").alias("shared_days"), F.sum("monitors").alias("monitor_days")
     )
@@ -105,46 +113,94 @@ def _distinct_sightings(timeline: Timeline, crowding: DataFrame, min_monitors: i
     return light if timeline.heavy is None else light.union(timeline.heavy.select(*columns, F.lit(True), F.lit(True)))
 
 
-def _candidates_beside_swamps(quiet: DataFrame, size: int, max_gap: int, min_days: int, block: int) -> DataFrame:
-    """The pairs with enough ordinary meetings, those that a shared swamp could complete, and those in two swamps."""
+def _swamps(quiet: DataFrame, size: int, max_gap: int) -> DataFrame:
+    """Each car's swamped ``stays``, one per monitor and span, their places, and their number of days as ``credit``."""
+    stay = ["day", "monitor_id", "span"]
+    swamped = spread(quiet.where("swamped"), size, "car").withColumn("span", _span("second", max_gap))
+    times = F.min("second").alias("since"), F.max("second").alias("until")
+    stays = swamped.groupBy("car", *stay).agg(*times, *_places_and_reach(max_gap))
+    return stays.groupBy("car").agg(
+        F.size(F.collect_set("day")).alias("credit"),
+        F.collect_list(F.struct(*stay, "since", "until")).alias("stays"),
+        *(F.flatten(F.collect_list(places)).alias(places) for places in ("places", "reach")),
+    )
 
-    def place(shift: int) -> Column:
-        return F.struct("day", F.xxhash64("day", "monitor_id", _cell(max_gap, shift)).alias("id"))
 
-    swamps = materialize(
-        spread(quiet.where("swamped"), size, "car")
-        .groupBy("car")
-        .agg(
-            F.size(F.collect_set("day")).alias("credit"),
-            F.collect_set(place(0)).alias("places"),
-            F.array_union(F.collect_set(place(-max_gap)), F.collect_set(place(max_gap))).alias("reach"),
-        )
-    )
-    own = swamps.select("car", "credit", F.col("reach.id").alias("reach"))
-    others = swamps.selectExpr("car AS other", "credit AS other_credit", "places.id AS places")
+def _pairs_beside_swamps(quiet: DataFrame, swamps: DataFrame, size: int, max_gap: int, min_days: int) -> DataFrame:
+    """The pairs with enough ordinary meetings, and those that a shared swamp could complete."""
+    own = swamps.select("car", "credit", "reach")
+    others = swamps.selectExpr("car AS other", "credit AS other_credit", "places")
     met = _days_met(quiet.where("NOT swamped"), quiet, size, max_gap, "car != other")
     for key, facts in (("other", others), ("car", own)):
         met = spread(met, size, key).join(spread(facts, size, key), key, "left")
     credit = F.when(F.arrays_overlap("reach", "places"), F.least("credit", "other_credit")).otherwise(0)
-    ordinary = met.where(F.col("days") + credit >= min_days).select("car", "other")
-    return ordinary.union(_swamped_together_twice(swamps, block)).distinct()
+    return met.where(F.col("days") + credit >= min_days).select("car", "other")
 
 
-def _swamped_together_twice(swamps: DataFrame, block: int) -> DataFrame:
-    """Pair cars on a key of two places on different days. Many with one key are paired in blocks, by many tasks."""
+def _swamped_together_twice(swamps: DataFrame, max_gap: int, block: int) -> DataFrame:
+    """The cars whose stays meet on a ``first`` and a ``later`` day, with these days.
 
-    def two_places(places: str) -> DataFrame:
-        both = swamps.withColumn("first", F.explode(places)).withColumn("later", F.explode(places))
-        return both.where("first.day < later.day").select("car", F.xxhash64("first.id", "later.id").alias("key"))
+    They are paired on a key of both spans. Many with one key are paired in blocks, by many tasks.
+    """
 
-    size, keys = int(swamps.agg(F.sum(F.pow(F.size("reach"), 2) / 2)).first()[0] or 0), ["key", "block"]
-    others, near = two_places("places").withColumnRenamed("car", "other"), two_places("reach")
+    def two_stays(car: str, reach: int) -> DataFrame:
+        both = swamps.withColumn("first", F.explode("stays")).withColumn("later", F.explode("stays"))
+        both, key, times = both.where("first.day < later.day"), [], []
+        for stay in _TWO_DAYS:
+            ends, span = {"since": F.col(stay).since - reach, "until": F.col(stay).until + reach}, f"{stay}_span"
+            both = both.withColumn(span, _spans(*ends.values(), max_gap))
+            key += [f"{stay}.day", f"{stay}.monitor_id", span]
+            times += [(second - F.col(span)).alias(f"{car}_{stay}_{end}") for end, second in ends.items()]
+        days = (F.col(stay).day.alias(stay) for stay in _TWO_DAYS)
+        return both.select(F.col("car").alias(car), F.xxhash64(*key).alias("key"), *times, *days)
+
+    size, keys = int(swamps.agg(F.sum(F.pow(F.size("stays"), 2))).first()[0] or 0), ["key", "block"]
+    others, near = two_stays("other", 0), two_stays("car", max_gap).drop(*_TWO_DAYS)
     sizes = spread(others.select("key"), size, "key").groupBy("key").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    large, blocks = broadcast_if_small(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
+    large, blocks = lookup_table(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
     others = others.join(large, "key", "left").withColumn("block", F.pmod(F.xxhash64("other"), blocks)).drop("blocks")
     near = near.join(large, "key", "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = spread(near.drop("blocks"), size, *keys).join(spread(others, size, *keys).hint("shuffle_hash"), keys)
-    return pairs.where("car < other").select("car", "other")
+    for stay in _TWO_DAYS:
+        pairs = pairs.where(f"car_{stay}_since <= other_{stay}_until AND other_{stay}_since <= car_{stay}_until")
+    return pairs.where("car < other").select("car", "other", *_TWO_DAYS)
+
+
+def _close_on_both_days(pairs: DataFrame, sightings: DataFrame, size: int, max_gap: int, places: int) -> DataFrame:
+    """The pairs that are within reach at so many ``places`` on their ``first`` and on their ``later`` day.
+
+    Each pair stays one row, and meets the places of only these days. All pairs that share both days pass. So does a
+    day with too many places to carry, which leaves it to the exact count.
+    """
+    weight, both = pairs.count() * _ROWS_PER_DAY, ["car", "other"]
+    if not weight:
+        return pairs.select(both)
+    wanted = pairs.withColumn("day", F.explode(F.array(*_TWO_DAYS))).select(_each_car(), "day")
+    seen = KeyFilter(wanted).possible(sightings.where("NOT heavy"))
+    days = spread(seen, min(size, 4 * weight), "car", "day").groupBy("car", "day").agg(*_places_and_reach(max_gap))
+    carried = {name: F.when(F.size("places") <= _CARRIED_PLACES, F.col(name)) for name in ("places", "reach")}
+    days, pairs = materialize(days.withColumns(carried)), spread(pairs, weight, *both).distinct()
+    for day in _TWO_DAYS:
+        for car, seen_at in zip(both, carried):
+            facts = spread(days.select("car", "day", seen_at), weight, "car", "day").toDF(car, day, seen_at)
+            pairs = spread(pairs, weight, car, day).join(facts.hint("shuffle_hash"), [car, day])
+        shared = F.array_size(F.array_intersect("reach", "places"))
+        pairs = pairs.where(F.coalesce(shared >= places, F.lit(True))).drop(*carried)
+    return pairs.select(both)
+
+
+def _monitors_met(candidates: DataFrame, sightings: DataFrame, max_gap: int) -> DataFrame:
+    """At how many ``monitors`` each pair meets on each day. The tasks follow the sightings that are looked up."""
+    sightings = KeyFilter(candidates.select(_each_car())).possible(sightings)
+    distinct = spread(candidates, candidates.count(), "car", "other").distinct()
+    pairs = lookup_table(_rarer_car_first(distinct, sightings))
+    per_partner = pairs.groupBy("other").agg((F.sum("count") + F.max("other_count")).alias("rows"))
+    size = per_partner.agg(F.sum("rows")).first()[0] or 0
+    partners = sightings.join(pairs.select(F.col("other").alias("car")), "car", "left_semi")
+    meetings = _meetings(sightings.join(pairs.select("car", "other"), "car"), partners, size, max_gap, "other")
+    meetings = meetings.withColumns({"car_a": F.least("car", "other"), "car_b": F.greatest("car", "other")})
+    days = spread(meetings, size, "car_a", "car_b").groupBy("car_a", "car_b", "day")
+    return days.agg(F.count_distinct("monitor_id").alias("monitors"))
 
 
 def _days_met(these: DataFrame, those: DataFrame, size: int, max_gap: int, wanted: str) -> DataFrame:
@@ -157,26 +213,43 @@ def _cell(max_gap: int, shift: int = 0) -> Column:
     return floor_to(F.col("second") + shift, 2 * max_gap + 1)
 
 
-def _cells_in_reach(max_gap: int) -> Column:
-    return F.explode(F.array_distinct(F.array(_cell(max_gap, -max_gap), _cell(max_gap, max_gap))))
+def _span(second: Column | str, max_gap: int) -> Column:
+    return floor_to(second, _SPAN_CELLS * (2 * max_gap + 1))
+
+
+def _spans(since: Column, until: Column, max_gap: int) -> Column:
+    return F.explode(F.sequence(_span(since, max_gap), _span(until, max_gap), F.lit(_SPAN_CELLS * (2 * max_gap + 1))))
+
+
+def _places_and_reach(max_gap: int) -> tuple[Column, Column]:
+    """Aggregates: the ids of the cells that sightings lie in, and of those in which they can meet another."""
+    own, before, after = (
+        F.collect_set(F.xxhash64("day", "monitor_id", _cell(max_gap, shift))) for shift in (0, -max_gap, max_gap)
+    )
+    return own.alias("places"), F.array_union(before, after).alias("reach")
+
+
+def _each_car() -> Column:
+    return F.explode(F.array("car", "other")).alias("car")
 
 
 def _meetings(these: DataFrame, those: DataFrame, size: int, max_gap: int, *keys: str) -> DataFrame:
-    """Pair sightings with those of ``other`` cars that they meet, by an equi-join on short cells of time."""
+    """Pair sightings with those of ``other`` cars that they meet, by an equi-join on short spans of time."""
     second, other_second = F.col("second"), F.col("other_second")
-    others = those.select(
-        "day", "monitor_id", _cell(max_gap).alias("cell"), F.col("car").alias("other"), second.alias("other_second")
-    )
-    # The cell comes first because a sort is fastest when its first column tells most rows apart.
-    on = [*reversed(_PLACE), *keys]
-    pairs = spread(these.withColumn("cell", _cells_in_reach(max_gap)), size, *on).join(spread(others, size, *on), on)
+    others = those.selectExpr("day", "monitor_id", "car AS other", "second AS other_second")
+    others = others.withColumn("span", _span(other_second, max_gap))
+    near = these.withColumn("span", _spans(second - max_gap, second + max_gap, max_gap))
+    # The span comes first because a sort is fastest when its first column tells most rows apart.
+    on = ["span", "monitor_id", "day", *keys]
+    pairs = spread(near, size, *on).join(spread(others, size, *on), on)
     on_that_day = floor_to(F.least(second, other_second), DAY) == F.col("day")
     return pairs.where((F.abs(second - other_second) <= max_gap) & on_that_day)
 
 
 def _rarer_car_first(pairs: DataFrame, sightings: DataFrame) -> DataFrame:
     """Turn each pair so that ``car`` has fewer sightings than ``other``: a heavy plate is only ever looked up."""
-    sizes = sightings.groupBy("car").count()
+    sizes = lookup_table(sightings.groupBy("car").count())
     sized = pairs.join(sizes, "car").join(sizes.toDF("other", "other_count"), "other")
-    turned = F.when(F.col("count") <= F.col("other_count"), F.array("car", "other")).otherwise(F.array("other", "car"))
-    return sized.select(turned[0].alias("car"), turned[1].alias("other"))
+    ends = F.struct("count", "car"), F.struct(F.col("other_count").alias("count"), F.col("other").alias("car"))
+    turned = sized.select(F.least(*ends).alias("rarer"), F.greatest(*ends).alias("commoner"))
+    return turned.select("rarer.*", "commoner.*").toDF("count", "car", "other_count", "other")

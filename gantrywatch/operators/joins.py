@@ -63,6 +63,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, for a table with few rows per key that far more rows are joined with.
+
+    Above the limit it is hashed part by part, so the other side streams past it and is never sorted or held.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
+
+
 def summarize_only(rows: DataFrame, keys: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``summarize(rows)`` for just the distinct ``keys``, whose columns the summary is grouped by.
 

@@ -1,10 +1,12 @@
 """Cars that meet by chance in dense traffic are not all paired."""
 
 import random
+import re
 
 import pytest
 
-from gantrywatch.operators import companions
+from gantrywatch.operators import companions, joins
+from tests.plans import narrow_session, plans_of
 from tests.rows import drive, listed, passages
 
 CARS = 900
@@ -42,3 +44,35 @@ def test_convoys_are_found_with_fewer_pairs_than_cars(expressway, meetings):
     convoys = companions.convoy_groups(companions.companion_cars(expressway))
     assert listed(convoys) == [(car, "A", 3) for car in "ABC"]
     assert sum(meetings) < CARS
+
+
+@pytest.fixture
+def commuters() -> list[tuple]:
+    """Forty cars pass their quietest monitor at one moment on two days. Only two of them stay together after it."""
+    later = [*range(39), 0]
+    rows = []
+    for day in (0, 86_400):
+        rows += [row for car in range(40) for row in drive(str(car), "1", day)]
+        rows += [row for car in range(40) for row in drive(str(car), "23", day + 600 + 200 * later[car])]
+        rows += [row for car in range(50) for row in drive(f"{day} {car}", "23", day + 20_000)]
+    return rows
+
+
+def test_cars_that_only_share_two_crowded_moments_are_not_looked_up_everywhere(spark, commuters, meetings):
+    convoys = companions.convoy_groups(companions.companion_cars(passages(spark, commuters)))
+    assert listed(convoys) == [("0", "0", 2), ("39", "0", 2)]
+    assert sum(meetings) == 6
+
+
+def test_a_car_with_a_very_long_day_keeps_its_companion(spark, commuters):
+    shuttling = drive("0", "23" * 200, 30_000)
+    assert listed(companions.companion_cars(passages(spark, commuters + shuttling))) == [("0", "39", 2, 6)]
+
+
+def test_sightings_are_not_sorted_to_meet_a_table_too_large_to_broadcast(spark, commuters):
+    session = narrow_session(spark)
+    session.conf.set(joins.BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.gantrywatch.taskRows", "5000")
+    pairs, plans = plans_of(session, lambda: companions.companion_cars(passages(session, commuters)))
+    assert listed(pairs) == [("0", "39", 2, 6)]
+    assert not re.search(r"SortMergeJoin (\[day#|\[car#\d+\], \[\w+#\d+\], (Inner|LeftSemi))", plans)
