@@ -4,18 +4,19 @@ Both kinds of compaction merge some folders of a partition into one and leave al
 the sizes of the files alone, take effect in one commit, and change nothing that a reader sees.
 """
 
-import itertools
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantrywatch.session import session_with
 from gantrywatch.sources import files
-from gantrywatch.sources.partitioned import Change, Folders, PartitionedTable, Partitions
+from gantrywatch.sources.partitioned import Change, Folders, PartitionedTable, Partitions, empty_frame
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +61,8 @@ def merge_small_files(
     """Merge the small files of all or some partitions into files of up to about ``file_bytes``.
 
     Files that are half that size on average are left alone, and so is a partition that cannot have fewer.
+
+    No row is shuffled: a task reads as many files of one partition as fit that size, and writes them as one.
     """
     if file_bytes < 1:
         raise ValueError(f"Files cannot be limited to {file_bytes} bytes.")
@@ -70,10 +73,14 @@ def merge_small_files(
         return list(small) if total.files > total.files_needed(file_bytes) else []
 
     def arrange(rows: DataFrame, merged: Mapping[str, Size]) -> DataFrame:
-        counts = {value: size.files_needed(file_bytes) for value, size in merged.items() if size.files}
-        return _dealt_out(rows, table.partition, counts)
+        scans = (rows.where(F.col(table.partition) == value) for value, size in merged.items() if size.files)
+        # A scan keeps the settings of the session that made it, while the write belongs to the table's own.
+        return reduce(DataFrame.union, scans, empty_frame(table.spark, table.schema))
 
-    return _compact(table, partitions, choose, arrange)
+    # Spark fills a task up to the size only if it need not keep all cores busy, and counts nothing for opening a file.
+    packing = {"maxPartitionBytes": file_bytes, "minPartitionNum": 1, "openCostInBytes": 0}
+    session = session_with(table.spark, {f"spark.sql.files.{name}": str(value) for name, value in packing.items()})
+    return _compact(replace(table, spark=session), partitions, choose, arrange)
 
 
 def merge_levels(table: PartitionedTable, combine: Change, partitions: Partitions | None = None) -> list[Compacted]:
@@ -126,11 +133,3 @@ def _measured(table: PartitionedTable, folders: Folders) -> dict[str, Sizes]:
         return Size(len(sizes), sum(sizes))
 
     return {value: {folder: size_of(folder) for folder in own} for value, own in folders.items()}
-
-
-def _dealt_out(rows: DataFrame, partition: str, counts: Mapping[str, int]) -> DataFrame:
-    """Give each partition its count of tasks, each of which writes one file. Equal rows take no room there."""
-    place = F.array_position(F.lit(list(counts)), F.col(partition).cast("string")).cast("int") - 1
-    first_task = F.lit(list(itertools.accumulate(counts.values(), initial=0)))[place]
-    task = first_task + F.pmod(F.xxhash64(*rows.columns), F.lit(list(counts.values()))[place])
-    return rows.repartitionById(sum(counts.values()), task.cast("int"))

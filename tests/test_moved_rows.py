@@ -70,3 +70,21 @@ def test_a_compaction_keeps_files_open_instead_of_sorting_and_restores_the_sessi
         table.append(session.range(number, number + 1).selectExpr("id", "'mon' AS day"))
     assert merge_small_files(table)[0].files_after == 1 and listed(table.read(), "id") == [(0,), (1,)]
     assert len(open_files) == 3 and min(open_files) > 1 and session.conf.get(setting, None) is None
+
+
+def test_a_compaction_packs_files_up_to_their_size_without_a_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.gantrywatch.fileRows", "100")
+    table = PartitionedTable(session, str(tmp_path), "id bigint, text string, day int", "day")
+    rows = session.range(12_000, numPartitions=12).selectExpr("id", "sha1(string(id)) AS text", "int(id % 2) AS day")
+    table.overwrite(rows)
+    settings, report = session.conf.getAll, []
+
+    def compact():
+        report.extend(merge_small_files(table, file_bytes=110_000))
+        return table.read()
+
+    compacted, plans = plans_of(session, compact)
+    assert [(day.files_before, day.files_after) for day in report] == [(12, 3), (12, 3)]
+    assert compacted.where("_metadata.file_size > 110000").isEmpty() and listed(compacted) == listed(rows)
+    assert "Exchange" not in plans and session.conf.getAll == settings
