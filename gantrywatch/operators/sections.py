@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gantrywatch.functions.times import hour_of
 from gantrywatch.operators.filters import having
-from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.joins import broadcast_if_small, lookup_table
 from gantrywatch.operators.moves import LINK, links, moves_of, steps
 from gantrywatch.operators.ranking import exact_percentiles, numbered
 from gantrywatch.operators.sizing import spread
@@ -42,11 +42,11 @@ def track_gap_routes(passages: DataFrame, road_map: DataFrame, within: int = TRI
     The step is ``impossible`` if that way needs more than ``TOP_POSSIBLE_SPEED``. Ways are searched once per pair of
     monitors, however many cars skip between them. Without any way, ``distance_m``, ``via`` and the flag are null.
     """
-    sections = broadcast_if_small(current_sections(road_map).select(*LINK, "distance_m"))
+    sections = lookup_table(current_sections(road_map).select(*LINK, "distance_m"))
     jumps = _changes_of_place(passages).where(F.col("seconds") <= within)
     gaps = materialize(jumps.join(sections, list(LINK), "left_anti"))
     ways = shortest_ways(sections, gaps.select(*LINK)).toDF(*LINK, "distance_m", "via")
-    filled = gaps.join(broadcast_if_small(ways), list(LINK), "left")
+    filled = gaps.join(lookup_table(ways), list(LINK), "left")
     return filled.select(*jumps.columns, "distance_m", "via", _faster_than(TOP_POSSIBLE_SPEED).alias("impossible"))
 
 

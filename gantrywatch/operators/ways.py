@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.columns import computed_once
-from gantrywatch.operators.joins import broadcast_if_small
+from gantrywatch.operators.joins import lookup_table
 from gantrywatch.operators.sizing import spread
 from gantrywatch.scratch import materialize, temporary_tables
 
@@ -26,6 +26,9 @@ _PAIR = ["source", "target"]
 # The cost where there is no way. A few of these can be added without overflow.
 _NO_WAY = 2**60
 
+# A node's cheapest edge out and in, and the searches that would take it.
+_CHEAPEST_STEPS = {"exit": "NOT back", "entry": "back"}
+
 # How many steps of the searches from the hubs run as one job.
 _RELAXATIONS = 4
 
@@ -58,10 +61,11 @@ class _Network:
         self._steps = self.edges.selectExpr("false AS back", "source AS node", "target AS next", "step").union(
             self.edges.selectExpr("true", "target", "source", "step")
         )
-        nodes = self._steps.groupBy("node").count()
+        cheapest = (f"min(if({side}, step, {_NO_WAY})) AS {name}" for name, side in _CHEAPEST_STEPS.items())
+        nodes = store(self._steps.groupBy("node").agg(F.count("*").alias("count"), *map(F.expr, cheapest)))
         self._hubs = [row.node for row in nodes.orderBy(F.desc("count"), "node").take(hubs)]
         self._to_hubs, self._from_hubs = ([f"{side}_{n}" for n in range(len(self._hubs))] for side in ("to", "from"))
-        self._landmarks = broadcast_if_small(self._hub_costs(nodes.select("node")))
+        self._landmarks = lookup_table(self._hub_costs(nodes.select("node")).join(nodes.drop("count"), "node"))
         self._trunks = store(self._ways_between_hubs())
 
     def search(self, pairs: DataFrame, closed: bool) -> DataFrame:
@@ -86,7 +90,7 @@ class _Network:
         The searches from all hubs share one row per node and direction, which holds nothing but numbers.
         """
         nodes = nodes.withColumn("back", F.explode(F.lit([False, True])))
-        options = broadcast_if_small(self._steps.union(nodes.selectExpr("back", "node", "node", "0L")))
+        options = lookup_table(self._steps.union(nodes.selectExpr("back", "node", "node", "0L")))
         step, costs = F.col("step"), [f"cost_{n}" for n in range(len(self._hubs))]
         best = {cost: F.min(F.col(cost) + step) for cost in costs}
         changes = (~best[cost].eqNullSafe(F.min(F.when(step == 0, F.col(cost)))) for cost in costs)
@@ -139,7 +143,7 @@ class _Network:
         """
         single = self._steps.select("*", F.array("next").alias("path"), self._is_hub.alias("off_hub"))
         shortcuts = self._trunks.selectExpr("back", "hub", "node", "cost", "way", "false")
-        return broadcast_if_small(single.union(shortcuts))
+        return lookup_table(single.union(shortcuts))
 
     def _ends(self, pairs: DataFrame, closed: bool) -> DataFrame:
         """The two labels that each pair starts with. Only ways that cost less than its ``limit`` are looked for.
@@ -156,26 +160,37 @@ class _Network:
         return self._store(self._with_bounds(ends).withColumn("limit", limit).where("least < limit"))
 
     def _offers(self, labels: DataFrame, moves: DataFrame, closed: bool) -> DataFrame:
-        offering = labels.where("open").withColumn("off_hub", self._is_hub & F.col("plain"))
-        onward = offering.join(moves, ["node", "back", "off_hub"])
+        """The labels that the open ones lead to, other than by turning back.
+
+        A search takes an edge only if its middle lies in the ``near_half`` of the limit, or on the way to a hub. The
+        middle of every edge of a cheaper way is that near to one of its ends, so the two searches still meet on it.
+        """
+        to_hub, near_half = F.expr("NOT plain AND by_hub < limit"), F.col("near_half")
+        offering = labels.where("open").withColumns({"off_hub": self._is_hub & F.col("plain"), "to_hub": to_hub})
+        onward = offering.join(moves, ["node", "back", "off_hub"]).where("NOT next <=> try_element_at(way, -2)")
         if closed:
             onward = onward.where("cost > 0 OR size(path) > 1 OR next <> if(back, source, target)")
+        onward = onward.withColumn("near_half", F.expr("2 * cost + step < limit")).where(near_half | F.col("to_hub"))
         arrived = {"node": F.col("next"), "cost": F.expr("cost + step"), "way": F.concat("way", "path")}
-        return self._with_bounds(onward.withColumns(arrived)).where("least < limit").select(*labels.columns)
+        offers = self._with_bounds(onward.withColumns(arrived))
+        return offers.where((near_half | to_hub) & F.expr("least < limit")).select(*labels.columns)
 
     def _with_bounds(self, labels: DataFrame) -> DataFrame:
-        """Add the ``least`` that a whole way through each label can cost, and the least if it goes on ``by_hub``."""
+        """Add the ``least`` that a whole way through each label can cost, and the least if it goes on ``by_hub``.
+
+        Its ``stride`` is the least that one more step costs, which shows a pass early that it has nothing to offer.
+        """
         marked = labels.selectExpr("*", "if(back, source, node) AS start", "if(back, node, target) AS end")
         for end in ("start", "end"):
-            costs = (f"{end}_{cost}" for cost in (*self._to_hubs, *self._from_hubs))
+            costs = (f"{end}_{cost}" for cost in (*self._to_hubs, *self._from_hubs, *_CHEAPEST_STEPS))
             marked = marked.join(self._landmarks.toDF(end, *costs), end)
         nearer = (f"start_{cost} - end_{cost}" for cost in self._to_hubs)
         further = (f"end_{cost} - start_{cost}" for cost in self._from_hubs)
         through = (f"start_{there} + end_{onward}" for there, onward in zip(self._to_hubs, self._from_hubs))
         least = F.expr(f"cost + array_max(array({', '.join(['0L', *nearer, *further])}))")
         by_hub = F.expr(f"cost + array_min(array({', '.join([str(_NO_WAY), *through])}))")
-        bounded = computed_once(marked, least=least, by_hub=by_hub)
-        return bounded.select(*dict.fromkeys([*labels.columns, "least", "by_hub"]))
+        bounded = computed_once(marked, least=least, by_hub=by_hub, stride=F.expr("if(back, end_entry, start_exit)"))
+        return bounded.select(*dict.fromkeys([*labels.columns, "least", "by_hub", "stride"]))
 
     def _judged(self, labels: DataFrame) -> DataFrame:
         """The best labels of the pairs that are still ``busy``, and of the others those where the searches ``met``.
@@ -183,18 +198,20 @@ class _Network:
         A way without hubs is found once each search has covered half of it, and any other once both reach its hubs.
         There is no way if one search runs out without a hub or a meeting.
         """
-        pair = Window.partitionBy(_PAIR)
+        # The hash comes first because a sort is fastest when its first column tells most rows apart.
+        pair = Window.partitionBy("pair_hash", *_PAIR)
         ordered = pair.orderBy("node", "back", "cost", "open", "way")
 
         def same(column: str, beside: Callable[[str], Column]) -> Column:
             return beside(column).over(ordered).eqNullSafe(F.col(column))
 
         opposite = F.coalesce(*(F.when(same("node", look), look("cost").over(ordered)) for look in (F.lag, F.lead)))
-        hopeful = F.expr("open AND least < limit AND (2 * cost < limit OR NOT plain AND by_hub < limit)")
+        hopeful = F.expr("open AND least < limit AND (2 * cost + stride < limit OR NOT plain AND by_hub < limit)")
         goes_on = F.col("open") | self._is_hub & ~F.col("plain")
         both_go_on = F.bool_or(goes_on & F.col("back")).over(pair) & F.bool_or(goes_on & ~F.col("back")).over(pair)
         return (
-            labels.withColumn("beaten", same("node", F.lag) & same("back", F.lag))
+            labels.withColumn("pair_hash", F.xxhash64(*_PAIR))
+            .withColumn("beaten", same("node", F.lag) & same("back", F.lag))
             .where("NOT beaten")
             .drop("beaten")
             .withColumn("met", F.col("cost") + opposite)
@@ -202,6 +219,7 @@ class _Network:
             .withColumn("open", hopeful)
             .withColumn("busy", F.bool_or("open").over(pair) & ((F.col("limit") < _NO_WAY) | both_go_on))
             .where("busy OR met = limit")
+            .drop("pair_hash")
         )
 
 

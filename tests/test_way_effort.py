@@ -35,3 +35,20 @@ def test_the_searches_from_all_hubs_share_their_rows(spark):
         pairs = frame(spark, "source string, target string", [("5", "25")])
         found = ways._Network(wheel(spark), 6, counting).search(pairs, closed=False)
     assert listed(found) == [("5", "25", 4, ["hub"])] and max(sizes) == 2 * (RIM + 1)
+
+
+def test_searches_stop_at_the_middle_and_their_offers_are_not_sorted_for_joins(strained_spark, monkeypatch):
+    roads = [(a, b, 10) for a, b in ("ab", "bc", "cd", "de")] + [(node, f"far from {node}", 90) for node in "bcd"]
+    roads += [("hub", end, 25) for end in ("a", "e", "x", "y")]
+    edges = frame(strained_spark, "a string, b string, cost int", roads + [(b, a, cost) for a, b, cost in roads])
+    pairs, passes, judged = frame(strained_spark, "a string, b string", [("a", "e")]), [], ways._Network._judged
+
+    def watched(network, labels):
+        passes.append({row.node for row in labels.select("node").collect()})
+        return judged(network, labels)
+
+    monkeypatch.setattr(ways._Network, "_judged", watched)
+    found, plans = plans_of(strained_spark, lambda: ways.shortest_ways(edges, pairs, hubs=1))
+    assert listed(found) == [("a", "e", 40, ["b", "c", "d"])]
+    assert passes == [{"hub", *"abde"}, {"hub", *"abcde"}]
+    assert not re.search(r"SortMergeJoin \[(start#|end#|[^\]]*off_hub)", plans)
