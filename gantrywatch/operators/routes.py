@@ -7,11 +7,12 @@ so no track is ever assembled, and cars that never pass the first monitor need n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantrywatch.functions.measures import two_place_rate
 from gantrywatch.operators.timeline import Timeline, cohort_timeline, upcoming
+from gantrywatch.scratch import materialize
 
 
 def with_route_depth(timeline: Timeline, route: Sequence[str]) -> Timeline:
@@ -55,15 +56,17 @@ def route_conversion(counts: DataFrame) -> DataFrame:
 
 def route_exits(passages: DataFrame, route: Sequence[str]) -> DataFrame:
     """Where traffic goes when it leaves the route after each step; a null monitor is the end of the track."""
-    outcomes = (
+    outcomes = materialize(
         _starts(passages, route)
         .select("run", "depth", "copies", F.explode(F.sequence(F.lit(1), "depth")).alias("step"))
         .where(F.col("step") < len(route))
         .groupBy("step", F.get("run", "step").alias("next_monitor_id"), (F.col("depth") == F.col("step")).alias("left"))
         .agg(F.sum("copies").alias("exits"))
     )
-    share = F.col("exits") / F.sum("exits").over(Window.partitionBy("step"))
-    return outcomes.withColumn("share", share).where("left").drop("left")
+    # A step can be followed by any monitor of the network, so its outcomes are not gathered in one task to be summed.
+    matches = F.broadcast(outcomes.groupBy("step").agg(F.sum("exits").alias("matches")))
+    share = (F.col("exits") / F.col("matches")).alias("share")
+    return outcomes.where("left").join(matches, "step").select("step", "next_monitor_id", "exits", share)
 
 
 def _starts(passages: DataFrame, route: Sequence[str]) -> DataFrame:

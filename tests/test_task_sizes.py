@@ -53,3 +53,11 @@ def test_route_exits_with_a_large_cohort(traffic):
     exits, plans = plans_of(traffic.sparkSession, lambda: routes.route_exits(traffic, "234"))
     assert listed(exits) == [(2, "6", 25, 0.25)]
     assert fewest_tasks(plans, "car") >= 4
+
+
+def test_the_exits_of_one_step_are_not_gathered_in_one_task(spark):
+    rows = [row for car in range(400) for row in drive(str(car), ["a", "b" if car % 2 else f"exit {car}"])]
+    session = narrow_session(spark)
+    exits, plans = plans_of(session, lambda: routes.route_exits(passages(session, rows), "ab"))
+    assert listed(exits.groupBy("step", "exits", "share").count()) == [(1, 1, 1 / 400, 200)]
+    assert "windowspecdefinition(step#" not in plans
